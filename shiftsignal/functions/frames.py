@@ -13,6 +13,8 @@ def _named(expressions: Mapping[str, str]) -> list[str]:
 
 def derive(rows: DataFrame, /, **expressions: str) -> DataFrame:
     """Add or replace columns. All expressions see the columns as they were before the call."""
+    if expressions.keys().isdisjoint(rows.columns):
+        return project(rows, "*", **expressions)
     return rows.withColumns({name: F.expr(text) for name, text in expressions.items()})
 
 
@@ -39,6 +41,22 @@ def fan_out(
     return rows.selectExpr(*kept, f"inline(array({structs}))")
 
 
+def pinned(rows: DataFrame, free: Sequence[str] = ()) -> DataFrame:
+    """The same rows, with all but the ``free`` columns computed at this very point of the plan.
+
+    Spark pushes each reader's filters and choice of columns down into its own copy of a plan. That
+    repeats a costly expression for every mention in a filter, and makes the readers of one
+    aggregation differ, so that each shuffles for itself. Nothing is pushed through a generator.
+    """
+    fixed = {column: column for column in rows.columns if column not in free}
+    return fan_out(rows, free, [fixed])
+
+
+def shared(shuffled: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Let all readers in a query use one shuffle by never-null ``keys``, and keep its layout."""
+    return pinned(shuffled.where(" AND ".join(f"{key} IS NOT NULL" for key in keys)), keys)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name."""
     return reduce(DataFrame.unionByName, frames)

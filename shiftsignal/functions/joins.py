@@ -23,6 +23,11 @@ LOOKUP_SALTS = 16
 GROUP_SALTS = 1024
 
 
+def _salt(columns: str, salts: int) -> str:
+    """One of a power of two of values. Spark would guard ``pmod`` with a null check in each scan."""
+    return f"hash({columns}) & {salts - 1}"
+
+
 def hash_join(
     rows: DataFrame, smaller: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -64,7 +69,7 @@ def lookup_join(
         return rows.join(F.broadcast(lookup), list(on), how)
     if spread_by is None:
         return hash_join(rows, lookup, on, how)
-    salted = project(rows, "*", _salt=f"pmod(hash({spread_by}), {LOOKUP_SALTS})")
+    salted = project(rows, "*", _salt=_salt(spread_by, LOOKUP_SALTS))
     copies = project(lookup, "*", _salt=f"explode(sequence(0, {LOOKUP_SALTS - 1}))")
     return hash_join(salted, copies, [*on, "_salt"], how).drop("_salt")
 
@@ -77,7 +82,7 @@ def with_group_totals(
     Each grouping is a pair of keys, which must not be null, and named aggregates. ``employees`` is
     read once more per grouping, so it should be checkpointed or stored.
     """
-    salted = project(employees, "*", _salt=f"pmod(hash(emp_id), {GROUP_SALTS})")
+    salted = project(employees, "*", _salt=_salt("emp_id", GROUP_SALTS))
     joined = salted
     for keys, aggregates in groupings:
         totals = aggregate(salted, keys, **aggregates, _salt="collect_set(_salt)")

@@ -55,23 +55,18 @@ def parse_date(text: str, hint: str = "'auto'") -> str:
     return f"coalesce({', '.join(attempts)})"
 
 
-def _seconds_past_hour(clock: str) -> str:
-    """Minutes and seconds of a valid ``h:m[:s[.f]]``, with the fraction rounded half up."""
-    seconds = f"double(concat('0', split_part({clock}, ':', 3)))"
-    return f"int(split_part({clock}, ':', 2)) * 60 + int({seconds} + 0.5D)"
-
-
 def parse_time(text: str) -> str:
-    """A 24-hour or AM/PM time as seconds since midnight; rounding never reaches the next day."""
-    hour = f"int(substring_index({text}, ':', 1))"
-    hour_of_12 = f"({hour} % 12 + if({text} RLIKE '[Pp]', 12, 0))"
-    without_suffix = f"trim(TRAILING ' AaPpMm' FROM {text})"
-    return f"""CASE
-        WHEN {matches(text, _CLOCK_24)}
-            THEN least({hour} * 3600 + {_seconds_past_hour(text)}, 86399)
-        WHEN {matches(text, _CLOCK_12)}
-            THEN least({hour_of_12} * 3600 + {_seconds_past_hour(without_suffix)}, 86399)
-    END"""
+    """A 24-hour or AM/PM time as seconds since midnight.
+
+    A fraction of a second is rounded half up, but never into the next day.
+    """
+    clock = f"trim(TRAILING ' AaPpMm' FROM {text})"
+    hour, minute, second = (f"split_part({clock}, ':', {place})" for place in (1, 2, 3))
+    hours_on_dial = f"if({clock} = {text}, 24, 12)"
+    afternoon = f"if(contains({text}, 'P') OR contains({text}, 'p'), 12, 0)"
+    seconds = f"""(int({hour}) % {hours_on_dial} + {afternoon}) * 3600
+        + int({minute}) * 60 + int(double(concat('0', {second})) + 0.5D)"""
+    return f"if({matches(text, f'{_CLOCK_24}|{_CLOCK_12}')}, least({seconds}, 86399), NULL)"
 
 
 def parse_integer(text: str, sql_type: str = "int") -> str:

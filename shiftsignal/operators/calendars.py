@@ -23,11 +23,11 @@ def daily_presence(sessions: DataFrame) -> DataFrame:
     return aggregate(sessions, ["client_id", "work_day"], present_emp="int(count(*))")
 
 
-def with_coverage(days: DataFrame, settings: Settings) -> DataFrame:
-    """Judge days with ``present_emp`` and ``active_emp``: a workday is one that enough attended."""
+def with_coverage(days: DataFrame) -> DataFrame:
+    """A workday is one on which enough of ``active_emp`` came; rows carry the calendar's settings."""
     coverage = percent("present_emp", "active_emp")
     return derive(
-        settings.attach(days, parameters.ORG_CALENDAR),
+        days,
         coverage_pct=coverage,
         is_workday=f"int({coverage} >= calendar_work_threshold_pct)",
     )
@@ -38,18 +38,19 @@ def org_calendar(
 ) -> DataFrame:
     """The company calendar: every date from a client's first punch to its last, workday or not.
 
-    ``clients`` are ``client_spans``. Each attended day also yields the empty days up to the next.
+    ``clients`` are ``client_spans``.
     """
-    attended = derive(
-        hash_join(presence, clients, by),
-        next_day=f"lead(work_day) OVER (PARTITION BY {', '.join(by)} ORDER BY work_day)",
-    )
     dates = derive(
-        attended, calendar_date="explode(sequence(work_day, coalesce(next_day - 1, work_day)))"
+        settings.attach(clients, parameters.ORG_CALENDAR),
+        work_day="explode(sequence(calendar_start, calendar_end))",
+    )
+    days = derive(
+        hash_join(dates, presence, [*by, "work_day"], "left"),
+        calendar_date="work_day",
+        present_emp="coalesce(present_emp, 0)",
     )
-    days = derive(dates, present_emp="if(calendar_date = work_day, present_emp, 0)")
     return project(
-        with_coverage(days, settings),
+        with_coverage(days),
         *by,
         *COVERAGE_COLUMNS,
         day_of_week="date_format(calendar_date, 'EEEE')",
@@ -63,6 +64,7 @@ def workday_index(calendar: DataFrame, by: Sequence[str] = CLIENT) -> DataFrame:
     At a byte per day it can travel with each employee. ``is_workday`` and ``with_workdays`` then
     answer from the row itself, where a join by date would shuffle all sessions again.
     """
+    in_date_order = "sort_array(collect_list(unix_date(calendar_date) * 2 + is_workday))"
     packed = aggregate(
         calendar,
         by,
@@ -70,7 +72,7 @@ def workday_index(calendar: DataFrame, by: Sequence[str] = CLIENT) -> DataFrame:
         calendar_end="max(calendar_date)",
         first_workday="min(if(is_workday = 1, calendar_date, NULL))",
         last_workday="max(if(is_workday = 1, calendar_date, NULL))",
-        workday_flags="sort_array(collect_list(struct(calendar_date, is_workday = 1 AS flag))).flag",
+        workday_flags=f"transform({in_date_order}, day -> day % 2 != 0)",
     )
     return derive(packed, workday_flags=_flags("calendar_start", "first_workday", "last_workday"))
 

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from shiftsignal.functions.frames import aggregate, derive, project, summarize
+from shiftsignal.functions.frames import aggregate, derive, pinned, project, summarize
 from shiftsignal.functions.joins import join_by_employee
 from shiftsignal.schemas import ATTRIBUTES, CLIENT, EMPLOYEE
 
@@ -43,7 +43,8 @@ def postings(punches: DataFrame) -> DataFrame:
     Texts can only be compared by sorting, so they are compared on these few rows, not on punches.
     """
     moment = f"bigint(unix_date(event_date)) * {_SECONDS_PER_DAY} + event_time"
-    return aggregate(punches, [*EMPLOYEE, *ATTRIBUTES], last_moment=f"max({moment})")
+    posting = [*EMPLOYEE, *ATTRIBUTES]
+    return pinned(aggregate(punches, posting, last_moment=f"max({moment})"), free=posting)
 
 
 def _or_not_reported(text: str) -> str:

@@ -24,6 +24,18 @@ SESSION_COLUMNS = [
 # What has to be known about some punches of a day to merge them with the others.
 PART_COLUMNS = [*EMPLOYEE_DAY, "first_time", "last_time", "in_door", "out_door", "punches"]
 
+# What period metrics need. Unlike the doors, these are aggregated without sorting the punches.
+TIME_COLUMNS = ["first_time", "last_time", "punches"]
+
+# What pairing a day's punches finds out.
+PAIRED_COLUMNS = [
+    "sessions_cnt",
+    "minutes_sum",
+    "any_remote_day",
+    "door_mismatch_day",
+    "pingpong_day",
+]
+
 ARRIVAL_MINUTE = minute_of_day("first_time")
 DEPARTURE_MINUTE = minute_of_day("last_time")
 MINUTES_WORKED = f"({DEPARTURE_MINUTE} - {ARRIVAL_MINUTE})"
@@ -73,11 +85,6 @@ def daily_sessions(punches: DataFrame) -> DataFrame:
     return merge_sessions(session_parts(punches))
 
 
-def session_times(sessions: DataFrame) -> DataFrame:
-    """The columns that calendars and period metrics need. Without doors, nothing is sorted."""
-    return project(sessions, *EMPLOYEE_DAY, "first_time", "last_time", "punches")
-
-
 def single_session_days(sessions: DataFrame) -> DataFrame:
     """Daily sessions in the layout of ``paired_session_days``; such a day has no breaks."""
     return project(

@@ -15,9 +15,9 @@ from shiftsignal.schemas import CLIENT, OVERRIDABLE_KEYS, SETTING
 
 # How a stored text becomes a number under each type; a date becomes its day number.
 _AS_NUMBER = {
-    "int": parse_integer("config_value"),
-    "double": parse_decimal("config_value"),
-    "date": f"unix_date({parse_date_as('config_value', 'yyyy-mm-dd')})",
+    "int": parse_integer("text"),
+    "double": parse_decimal("text"),
+    "date": f"unix_date({parse_date_as('text', 'yyyy-mm-dd')})",
 }
 
 
@@ -25,13 +25,12 @@ class Settings:
     """The settings of all clients. A row of ``config`` with a null ``client_id`` is global."""
 
     def __init__(self, config: DataFrame):
-        self._config = project(config, *SETTING, config_value="trim(config_value)")
+        self._config = config
 
     def attach(self, rows: DataFrame, settings: Sequence[Setting]) -> DataFrame:
         """Add a column for each setting, with the value that holds for the row's client."""
-        joined, own_columns = self._with_own_values(rows, settings)
         values = {setting.name: self._typed_value(setting) for setting in settings}
-        return derive(joined, **values).drop(*own_columns)
+        return derive(self._with_own_values(rows, settings), **values).drop("_own")
 
     def attach_model(self, rows: DataFrame, model: tuple[Setting, ...]) -> DataFrame:
         """Like ``attach`` for a risk model, whose weights are scaled to total 100."""
@@ -39,7 +38,7 @@ class Settings:
 
     def explain(self, clients: DataFrame, settings: Sequence[Setting]) -> DataFrame:
         """One row per client and setting: the value that holds, and where it comes from."""
-        joined, _ = self._with_own_values(clients, settings)
+        joined = self._with_own_values(clients, settings)
         variants = (
             {
                 "config_key": literal(setting.key),
@@ -59,67 +58,66 @@ class Settings:
         )
         return fan_out(self.attach_model(clients, model), CLIENT, variants)
 
+    @cached_property
+    def _parsed(self) -> DataFrame:
+        """The rows of known keys, with the ``numbers`` that their text gives under each type."""
+        known = self._config.where(one_of("config_key", BY_KEY))
+        numbers = ", ".join(f"{number} AS as_{kind}" for kind, number in _AS_NUMBER.items())
+        return project(
+            project(known, *SETTING, text="trim(config_value)"),
+            *SETTING,
+            numbers=f"struct({numbers})",
+        )
+
     @cached_property
     def _stored(self) -> dict[str, Row]:
         """Per key its global value and how many clients have their own: one row per known key."""
-        per_key = aggregate(
-            self._config.where(one_of("config_key", BY_KEY)),
-            ["config_key"],
-            clients="count(client_id)",
-            config_value="max(if(client_id IS NULL, config_value, NULL))",
-        )
-        parsed = {f"as_{sql_type}": number for sql_type, number in _AS_NUMBER.items()}
-        rows = project(per_key, "config_key", "clients", **parsed).collect()
-        return {row.config_key: row for row in rows}
+        shared = {
+            f"as_{kind}": f"max(if(client_id IS NULL, numbers.as_{kind}, NULL))"
+            for kind in _AS_NUMBER
+        }
+        per_key = aggregate(self._parsed, ["config_key"], clients="count(client_id)", **shared)
+        return {row.config_key: row for row in per_key.collect()}
 
-    def _clients_with(self, key: str) -> int:
-        if key not in BY_KEY:
-            raise KeyError(f"{key} is not declared in shiftsignal.parameters.")
-        return self._stored[key].clients if key in self._stored else 0
+    @cached_property
+    def _own_values(self) -> DataFrame:
+        """A map from key to numbers for each client. All lookups of a query share this one table."""
+        entries = "collect_set(struct(config_key, numbers))"
+        return aggregate(self._parsed, CLIENT, _own=f"map_from_entries({entries})")
+
+    def _is_customized(self, setting: Setting) -> bool:
+        if setting.key not in BY_KEY:
+            raise KeyError(f"{setting.key} is not declared in shiftsignal.parameters.")
+        return setting.key in self._stored and self._stored[setting.key].clients > 0
 
     def _global_number(self, setting: Setting) -> float | None:
         if setting.policy is Policy.CLIENT_ONLY or setting.key not in self._stored:
             return None
         return self._stored[setting.key][f"as_{setting.sql_type}"]
 
-    def _with_own_values(
-        self, rows: DataFrame, settings: Sequence[Setting]
-    ) -> tuple[DataFrame, list[str]]:
-        """Join each client's own numbers: null if it has no row, NaN if its text does not parse."""
-        customized = [setting for setting in settings if self._clients_with(setting.key)]
-        if not customized:
-            return rows, []
-        keys = sorted({setting.key for setting in customized})
-        numbers = {
-            f"as_{setting.sql_type}": f"coalesce({_AS_NUMBER[setting.sql_type]}, double('NaN'))"
-            for setting in customized
-        }
-        pivoted = {
-            _own(setting): f"max(if(config_key = '{setting.key}', as_{setting.sql_type}, NULL))"
-            for setting in customized
-        }
-        parsed = project(self._config.where(one_of("config_key", keys)), *SETTING, **numbers)
-        joined = lookup_join(
+    def _with_own_values(self, rows: DataFrame, settings: Sequence[Setting]) -> DataFrame:
+        if not any(map(self._is_customized, settings)):
+            return rows
+        return lookup_join(
             rows,
-            aggregate(parsed, CLIENT, **pivoted),
+            self._own_values,
             how="left",
-            spread_by="emp_id" if "emp_id" in rows.columns else None,
-            lookup_rows=sum(map(self._clients_with, keys)),
+            spread_by=next((c for c in ("emp_id", "department") if c in rows.columns), None),
+            lookup_rows=sum(key.clients for key in self._stored.values()),
         )
-        return joined, list(pivoted)
 
     def _choose(self, setting: Setting, if_client: str, if_global: str, if_default: str) -> str:
         """Pick one of three expressions by where the setting's value comes from."""
         inherited = if_default if self._global_number(setting) is None else if_global
-        if not self._clients_with(setting.key):
+        if not self._is_customized(setting):
             return inherited
-        unparsable = inherited if setting.policy is Policy.CHAIN else if_default
-        own = _own(setting)
-        return f"if({own} IS NULL, {inherited}, if(isnan({own}), {unparsable}, {if_client}))"
+        if setting.policy is Policy.ORDERED:
+            inherited = f"if(_own['{setting.key}'] IS NULL, {inherited}, {if_default})"
+        return f"if({_own_number(setting)} IS NULL, {inherited}, {if_client})"
 
     def _number(self, setting: Setting) -> str:
         shared = double(self._global_number(setting))
-        return self._choose(setting, _own(setting), shared, double(setting.default))
+        return self._choose(setting, _own_number(setting), shared, double(setting.default))
 
     def _typed_value(self, setting: Setting) -> str:
         if setting.sql_type == "date":
@@ -127,8 +125,8 @@ class Settings:
         return f"{setting.sql_type}({self._number(setting)})"
 
 
-def _own(setting: Setting) -> str:
-    return f"_own_{setting.key}_{setting.sql_type}"
+def _own_number(setting: Setting) -> str:
+    return f"_own['{setting.key}'].as_{setting.sql_type}"
 
 
 def scale_weights(rows: DataFrame, model: tuple[Setting, ...]) -> DataFrame:

@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame
 from shiftsignal import parameters
 from shiftsignal.functions.arithmetic import percent, ratio, rounded
 from shiftsignal.functions.frames import derive
-from shiftsignal.functions.joins import lookup_join, with_group_totals
+from shiftsignal.functions.joins import with_group_totals
 from shiftsignal.functions.text import template
-from shiftsignal.operators.calendars import with_workdays
 from shiftsignal.operators.settings import Settings
 from shiftsignal.schemas import CLIENT, WINDOWS
 
@@ -29,13 +28,13 @@ def _describe_windows(details: str = "") -> str:
     return " ".join(window.replace("@", name).replace("#", x) for x, name in WINDOWS.items())
 
 
-def flight_scores(metrics: DataFrame, workdays: DataFrame, settings: Settings) -> DataFrame:
+def flight_scores(metrics: DataFrame, settings: Settings) -> DataFrame:
     """Score the fall in presence, short gaps and long absences; damped if recent days are few.
 
-    Presence is measured against the company's workdays, from its ``workday_index``. Where the
+    Presence is measured against the company's workdays (``company_workdays``). Where the
     metrics know of excused absences, those count neither as workdays nor as gaps or streaks.
     """
-    rows = settings.attach(with_workdays(lookup_join(metrics, workdays)), parameters.FLIGHT_SCORE)
+    rows = settings.attach(metrics, parameters.FLIGHT_SCORE)
     due = {x: f"greatest(workdays_{x} - coalesce(excused_days_{x}, 0), 0)" for x in WINDOWS}
     rows = derive(
         rows,

@@ -10,9 +10,9 @@ from shiftsignal import parameters
 from shiftsignal.functions.arithmetic import percent
 from shiftsignal.functions.dates import in_window
 from shiftsignal.functions.frames import aggregate, derive, project
-from shiftsignal.functions.joins import join_by_employee
+from shiftsignal.functions.joins import hash_join, join_by_employee
 from shiftsignal.operators.settings import Settings
-from shiftsignal.schemas import ATTRIBUTES, EMPLOYEE, WINDOW_BOUNDS, WINDOWS
+from shiftsignal.schemas import ATTRIBUTES, CLIENT, EMPLOYEE, WINDOW_BOUNDS, WINDOWS
 
 RECENT_DAYS = 60
 LONG_DAY_MINUTES = 540
@@ -71,23 +71,36 @@ def analysis_windows(clients: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def window_metrics(
-    days: DataFrame,
-    employee_windows: DataFrame,
-    long_day_minutes: int = LONG_DAY_MINUTES,
-    late_start_seconds: int = LATE_START_SECONDS,
-) -> DataFrame:
-    """The ``MEASURES`` of each employee, from single or paired session days, in one aggregation.
+def window_presence(days: DataFrame, employee_windows: DataFrame, **more: str) -> DataFrame:
+    """The part of the window metrics that needs to know only on which days an employee came.
 
     ``worked_days_*`` count all days at work in a window, and so do the working days
-    ``baseline_days`` and ``recent_days`` until a calendar of expected days replaces them. The other
-    measures leave out days before the baseline begins or after the recent window ends.
+    ``baseline_days`` and ``recent_days`` until a calendar of expected days replaces them.
+    ``pres_*`` leave out days before the baseline begins or after the recent window ends, and so do
+    the flags ``in_b`` and ``in_r``, which ``more`` aggregates may use.
     """
     covered = "work_day >= baseline_start AND work_day <= recent_end"
     marked = derive(
         join_by_employee(days, employee_windows),
         **{f"in_{x}": f"{in_window('work_day', w)} AND {covered}" for x, w in WINDOWS.items()},
     )
+    counts = {bound: f"min({bound})" for bound in WINDOW_BOUNDS}
+    shares = dict.fromkeys(OFF_RUN_MEASURES, "0")
+    for x, window in WINDOWS.items():
+        counts[f"worked_days_{x}"] = f"int(count_if({in_window('work_day', window)}))"
+        counts[f"pres_{x}"] = f"int(count_if(in_{x}))"
+        shares[f"{window}_days"] = f"worked_days_{x}"
+        shares[f"pres_{x}_norm"] = percent(f"pres_{x}", f"worked_days_{x}")
+    return derive(aggregate(marked, EMPLOYEE, **counts, **more), **shares, **_NOT_ADJUSTED)
+
+
+def window_metrics(
+    days: DataFrame,
+    employee_windows: DataFrame,
+    long_day_minutes: int = LONG_DAY_MINUTES,
+    late_start_seconds: int = LATE_START_SECONDS,
+) -> DataFrame:
+    """All ``MEASURES`` of each employee, from single or paired session days, in one aggregation."""
     notable_days = {
         "long_r": f"minutes_sum >= {long_day_minutes}",
         "late_r": f"first_in > {late_start_seconds}",
@@ -95,17 +108,21 @@ def window_metrics(
         "door_mis_pct_r": "door_mismatch_day = 1",
         "pingpong_pct_r": "pingpong_day = 1",
     }
-    measures = {bound: f"min({bound})" for bound in WINDOW_BOUNDS}
-    for rate, test in notable_days.items():
-        measures[rate] = percent(f"count_if(in_r AND {test})", "count_if(in_r)")
-    presence = dict.fromkeys(OFF_RUN_MEASURES, "0")
-    for x, window in WINDOWS.items():
-        measures[f"worked_days_{x}"] = f"int(count_if({in_window('work_day', window)}))"
-        measures[f"pres_{x}"] = f"int(count_if(in_{x}))"
-        measures[f"avg_min_{x}"] = f"avg(if(in_{x}, minutes_sum, NULL))"
-        presence[f"{window}_days"] = f"worked_days_{x}"
-        presence[f"pres_{x}_norm"] = percent(f"pres_{x}", f"worked_days_{x}")
-    return derive(aggregate(marked, EMPLOYEE, **measures), **presence, **_NOT_ADJUSTED)
+    rates = {
+        rate: percent(f"count_if(in_r AND {test})", "count_if(in_r)")
+        for rate, test in notable_days.items()
+    }
+    hours = {f"avg_min_{x}": f"avg(if(in_{x}, minutes_sum, NULL))" for x in WINDOWS}
+    return window_presence(days, employee_windows, **rates, **hours)
+
+
+def company_workdays(calendar: DataFrame, client_windows: DataFrame) -> DataFrame:
+    """How many workdays of its calendar lie in each of a client's windows."""
+    counts = {
+        f"workdays_{x}": f"int(count_if(is_workday = 1 AND {in_window('calendar_date', window)}))"
+        for x, window in WINDOWS.items()
+    }
+    return aggregate(hash_join(calendar, client_windows, CLIENT), CLIENT, **counts)
 
 
 def from_period_metrics(metrics: DataFrame) -> DataFrame:

@@ -37,10 +37,9 @@ def first_generation(workforce: Workforce, warehouse: Warehouse) -> dict[str, Da
     playbook = Playbook(warehouse.read("interventions"), warehouse.read("risk_interventions"))
     measured = employees.with_latest_attributes(workforce.window_metrics, workforce.profiles)
     metrics = windows.adjust_presence(checkpoint(measured))
-    flight = window_scores.flight_scores(metrics, workforce.workdays, settings)
     return {
         "window_metrics": windows.stored_layout(metrics),
-        "flight_report": playbook.report(flight),
+        "flight_report": playbook.report(workforce.flight_scores(metrics)),
         "burnout_report": playbook.report(window_scores.workload_scores(metrics, settings)),
         "fraud_report": playbook.report(window_scores.integrity_scores(metrics, settings)),
     }

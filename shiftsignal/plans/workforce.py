@@ -4,12 +4,22 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from shiftsignal.functions.frames import project, shared
 from shiftsignal.functions.joins import lookup_join
-from shiftsignal.operators import burnout, calendars, employees, flight, fraud, periods, windows
-from shiftsignal.operators.sessions import daily_sessions, session_times, single_session_days
+from shiftsignal.operators import (
+    burnout,
+    calendars,
+    employees,
+    flight,
+    fraud,
+    periods,
+    window_scores,
+    windows,
+)
+from shiftsignal.operators.sessions import daily_sessions, single_session_days
 from shiftsignal.operators.settings import Settings
-from shiftsignal.schemas import EMPLOYEE
-from shiftsignal.sources.scratch import checkpoint, materialize
+from shiftsignal.schemas import CLIENT, EMPLOYEE, EMPLOYEE_DAY
+from shiftsignal.sources.scratch import checkpoint
 from shiftsignal.sources.tables import empty_table
 
 
@@ -23,16 +33,17 @@ class Workforce:
     def __init__(self, punches: DataFrame, settings: Settings, roster: DataFrame | None = None):
         self.punches = punches
         self.settings = settings
-        self._roster = roster
+        if roster is not None:
+            self.roster = roster
 
-    def share_sessions(self) -> "Workforce":
-        """Store the session times once, for plans that read them repeatedly and need no doors."""
-        self.sessions = materialize(session_times(self.sessions))
-        return self
+    def share_sessions(self, *columns: str) -> None:
+        """Keep only these columns of the sessions, and lay them out by employee once for all stages."""
+        narrow = project(self.sessions, *EMPLOYEE_DAY, *columns)
+        self.sessions = shared(narrow.repartition(*EMPLOYEE), EMPLOYEE)
 
     def only(self, clients: DataFrame, client_count: int) -> "Workforce":
         """The same workforce for some of its clients, reusing sessions, calendar and postings."""
-        part = Workforce(of_clients(self.punches, clients, client_count), self.settings, self._roster)
+        part = Workforce(of_clients(self.punches, clients, client_count), self.settings, self.roster)
         part.sessions = of_clients(self.sessions, clients, client_count)
         part.calendar = self.calendar
         part.postings = self.postings
@@ -41,9 +52,7 @@ class Workforce:
     @cached_property
     def roster(self) -> DataFrame:
         """The employees' start dates. Without them, everyone starts with their first punch."""
-        if self._roster is None:
-            return empty_table(self.punches.sparkSession, "employees")
-        return self._roster
+        return empty_table(self.punches.sparkSession, "employees")
 
     @cached_property
     def sessions(self) -> DataFrame:
@@ -63,12 +72,12 @@ class Workforce:
     @cached_property
     def spans(self) -> DataFrame:
         """Each employee with their first and last day."""
-        return employees.employee_spans(self.sessions)
+        return shared(employees.employee_spans(self.sessions), EMPLOYEE)
 
     @cached_property
     def clients(self) -> DataFrame:
         """Each client with its first and last day and its headcount."""
-        return employees.client_spans(self.spans)
+        return shared(employees.client_spans(self.spans), CLIENT)
 
     @cached_property
     def calendar(self) -> DataFrame:
@@ -108,11 +117,21 @@ class Workforce:
         """Each employee with their client's windows."""
         return lookup_join(self.spans.select(*EMPLOYEE), self.client_windows)
 
+    @cached_property
+    def window_presence(self) -> DataFrame:
+        """The first-generation metrics that need neither times nor doors."""
+        return windows.window_presence(self.sessions, self.employee_windows)
+
     @cached_property
     def window_metrics(self) -> DataFrame:
         """The first-generation metrics."""
         return windows.window_metrics(single_session_days(self.sessions), self.employee_windows)
 
+    def flight_scores(self, metrics: DataFrame) -> DataFrame:
+        """The first-generation flight scores of window metrics, against the company's workdays."""
+        workdays = windows.company_workdays(self.calendar, self.client_windows)
+        return window_scores.flight_scores(lookup_join(metrics, workdays), self.settings)
+
     @cached_property
     def periods(self) -> DataFrame:
         """The eligible employees with their own periods."""

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftsignal.functions.frames import project
-from shiftsignal.operators import absences, leave, streaks, window_scores, windows
+from shiftsignal.operators import absences, employees, leave, streaks, windows
+from shiftsignal.operators.sessions import daily_sessions
 from shiftsignal.plans.workforce import Workforce
-from shiftsignal.queries.common import open_rostered_workforce, open_tables, open_workforce
+from shiftsignal.queries.common import open_tables, open_work_days, open_work_times
 from shiftsignal.schemas import EMPLOYEE
 from shiftsignal.sources.scratch import materialize
 
@@ -20,7 +21,7 @@ def _expected(workforce: Workforce) -> DataFrame:
 
 def _metrics_with_off_runs(workforce: Workforce) -> DataFrame:
     runs = streaks.off_day_runs(_missed(workforce))
-    return streaks.with_expected_days(workforce.window_metrics, _expected(workforce), runs)
+    return streaks.with_expected_days(workforce.window_presence, _expected(workforce), runs)
 
 
 def _inferred_days(workforce: Workforce) -> DataFrame:
@@ -30,38 +31,39 @@ def _inferred_days(workforce: Workforce) -> DataFrame:
 
 def off_day_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of consecutive expected working days that were missed in the recent window."""
-    return streaks.off_day_runs(_missed(open_workforce(spark, data_dir)))
+    return streaks.off_day_runs(_missed(open_work_days(spark, data_dir)))
 
 
 def flight_score_with_off_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first-generation flight score, with gaps and streaks from really missed working days."""
-    workforce = open_workforce(spark, data_dir)
-    metrics = _metrics_with_off_runs(workforce)
-    scores = window_scores.flight_scores(metrics, workforce.workdays, workforce.settings)
+    workforce = open_work_days(spark, data_dir)
+    scores = workforce.flight_scores(_metrics_with_off_runs(workforce))
     steps = ("recent_days", "presence_drop", "raw_score", "risk_score")
     return project(scores, *EMPLOYEE, *windows.OFF_RUN_MEASURES, *steps)
 
 
 def documented_leave_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Filed leave as one row per employee and day, with clients' codes mapped to standard ones."""
-    tables, workforce = open_tables(spark, data_dir), open_workforce(spark, data_dir)
+    tables = open_tables(spark, data_dir)
+    sessions = daily_sessions(tables["attendance"])
+    clients = employees.client_spans(employees.employee_spans(sessions))
     coded = leave.with_standard_codes(tables["absence"], tables["client_absence_type"])
-    days = leave.mark_punched(leave.leave_days(coded, workforce.clients), workforce.sessions)
+    days = leave.mark_punched(leave.leave_days(coded, clients), sessions)
     described = leave.with_descriptions(days, tables["absence_type"])
     return project(described, *leave.LEAVE_DAY, "absence_code", "description", "punched")
 
 
 def leave_adjusted_presence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Presence per window, with filed leave taken out of the expected working days."""
-    workforce = open_workforce(spark, data_dir).share_sessions()
-    filed = leave.leave_days(open_tables(spark, data_dir)["absence"], workforce.clients)
+    workforce = open_work_days(spark, data_dir)
+    filed = leave.leave_days(workforce.tables["absence"], workforce.clients)
     return leave.presence_net_of_leave(_expected(workforce), _missed(workforce), filed)
 
 
 def flight_risk_excluding_leave(spark: SparkSession, data_dir: str) -> DataFrame:
     """Second-generation flight risk without counting filed leave as absence."""
-    workforce = open_rostered_workforce(spark, data_dir)
-    filed = leave.leave_days(open_tables(spark, data_dir)["absence"], workforce.clients)
+    workforce = open_work_times(spark, data_dir)
+    filed = leave.leave_days(workforce.tables["absence"], workforce.clients)
     scores = leave.flight_risk_excluding_leave(
         workforce.period_metrics,
         workforce.periods,
@@ -73,12 +75,12 @@ def flight_risk_excluding_leave(spark: SparkSession, data_dir: str) -> DataFrame
 
 def detect_legit_absences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holidays, vacations and sick spells inferred from the punches alone, with a confidence."""
-    return absences.absence_spells(_inferred_days(open_workforce(spark, data_dir)))
+    return absences.absence_spells(_inferred_days(open_work_days(spark, data_dir)))
 
 
 def unfiled_absences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inferred vacations and sick spells for which no leave is on file, for HR to follow up."""
-    workforce = open_workforce(spark, data_dir)
-    filed = leave.leave_days(open_tables(spark, data_dir)["absence"], workforce.clients)
+    workforce = open_work_days(spark, data_dir)
+    filed = leave.leave_days(workforce.tables["absence"], workforce.clients)
     personal = _inferred_days(workforce).where(f"NOT {absences.IS_CLOSURE}")
     return absences.absence_spells(absences.not_filed(personal, filed))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shiftsignal.functions.frames import project
 from shiftsignal.operators import dashboards, employees, sessions
-from shiftsignal.queries.common import open_tables, open_workforce, publish
+from shiftsignal.queries.common import open_tables, open_work_days, open_workforce, publish
 from shiftsignal.schemas import ATTRIBUTES, EMPLOYEE
 
 
@@ -70,10 +70,10 @@ def dept_work_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def employee_work_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the employee-by-day calendar that marks presence and company days off."""
-    workforce = open_workforce(spark, data_dir)
+    workforce = open_work_days(spark, data_dir)
     return publish("employee_calendar", workforce.employee_calendar, workforce.punches)
 
 
 def weekday_pattern_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The employee calendar with usual weekdays as working days, so that missed days show."""
-    return open_workforce(spark, data_dir).pattern_calendar
+    return open_work_days(spark, data_dir).pattern_calendar

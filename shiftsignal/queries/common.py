@@ -1,12 +1,13 @@
 """How the ready-made jobs open their inputs and where they write."""
 
 from collections.abc import Mapping
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftsignal.operators.employees import clients_in
+from shiftsignal.operators.sessions import TIME_COLUMNS
 from shiftsignal.operators.settings import Settings
-from shiftsignal.plans import rescore
 from shiftsignal.plans.workforce import Workforce
 from shiftsignal.session import apply_defaults
 from shiftsignal.sources.scratch import scratch_path
@@ -19,17 +20,35 @@ def open_tables(spark: SparkSession, data_dir: str) -> Tables:
     return Tables(apply_defaults(spark), data_dir)
 
 
-def open_workforce(spark: SparkSession, data_dir: str) -> Workforce:
-    """The stages of the punches in a folder, all lazy."""
-    tables = open_tables(spark, data_dir)
-    return Workforce(tables["attendance"], Settings(tables["risk_config"]))
+class FolderWorkforce(Workforce):
+    """The stages of the punches in a folder, with the folder's other ``tables`` at hand."""
 
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self.tables = open_tables(spark, data_dir)
+        super().__init__(self.tables["attendance"], Settings(self.tables["risk_config"]))
 
-def open_rostered_workforce(spark: SparkSession, data_dir: str) -> Workforce:
-    """The same with the roster, for the second generation, whose stages share the session times."""
-    tables = open_tables(spark, data_dir)
-    settings = Settings(tables["risk_config"])
-    return Workforce(tables["attendance"], settings, tables["employees"]).share_sessions()
+    @cached_property
+    def roster(self) -> DataFrame:
+        return self.tables["employees"]
+
+
+def open_workforce(spark: SparkSession, data_dir: str) -> FolderWorkforce:
+    """For jobs that read the sessions once; Spark drops whatever they do not need."""
+    return FolderWorkforce(spark, data_dir)
+
+
+def open_work_days(spark: SparkSession, data_dir: str) -> FolderWorkforce:
+    """For jobs that ask several times on which days each employee came."""
+    workforce = FolderWorkforce(spark, data_dir)
+    workforce.share_sessions()
+    return workforce
+
+
+def open_work_times(spark: SparkSession, data_dir: str) -> FolderWorkforce:
+    """For jobs that also need the times of those days, as period metrics do."""
+    workforce = FolderWorkforce(spark, data_dir)
+    workforce.share_sessions(*TIME_COLUMNS)
+    return workforce
 
 
 def scratch_warehouse(

@@ -3,21 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftsignal.functions.frames import project
-from shiftsignal.operators import dashboards, flight, history, window_scores
+from shiftsignal.operators import dashboards, flight, history
 from shiftsignal.plans import history as history_jobs
-from shiftsignal.queries.common import (
-    open_rostered_workforce,
-    open_tables,
-    open_workforce,
-    scratch_warehouse,
-)
+from shiftsignal.queries.common import open_work_times, scratch_warehouse
 from shiftsignal.schemas import ATTRIBUTES, EMPLOYEE
 
 _SCORED = [*ATTRIBUTES, "risk_score", "risk_type"]
 
 
 def _all_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    risks = open_rostered_workforce(spark, data_dir).risks
+    risks = open_work_times(spark, data_dir).risks
     return dashboards.stack_models(risks, [*EMPLOYEE, *_SCORED])
 
 
@@ -34,40 +29,38 @@ def risk_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The factors behind each flight, burnout and fraud score, ranked by their points."""
-    return dashboards.ranked_factors(open_rostered_workforce(spark, data_dir).risks)
+    return dashboards.ranked_factors(open_work_times(spark, data_dir).risks)
 
 
 def flight_burnout_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employees who overwork and withdraw at once."""
-    workforce = open_rostered_workforce(spark, data_dir)
+    workforce = open_work_times(spark, data_dir)
     return dashboards.flight_burnout_overlap(workforce.flight_risk, workforce.burnout_risk)
 
 
 def flight_version_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the two generations' flight scores agree, for a client about to switch."""
-    workforce = open_workforce(spark, data_dir)
-    workforce.roster = open_tables(spark, data_dir)["employees"]
-    settings = workforce.settings
+    workforce = open_work_times(spark, data_dir)
     return dashboards.compare_generations(
-        window_scores.flight_scores(workforce.window_metrics, workforce.workdays, settings),
-        flight.flight_risk(workforce.period_metrics, settings),
+        workforce.flight_scores(workforce.window_presence),
+        flight.flight_risk(workforce.period_metrics, workforce.settings),
     )
 
 
 def risk_score_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write flight and burnout scores as they would have stood in each of the last six months."""
-    workforce = open_rostered_workforce(spark, data_dir)
+    workforce = open_work_times(spark, data_dir)
     return history_jobs.backfill_history(scratch_warehouse(spark), workforce).drop("computed_at")
 
 
 def risk_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each flight and burnout score rose or fell since the month before."""
-    workforce = open_rostered_workforce(spark, data_dir)
+    workforce = open_work_times(spark, data_dir)
     return history.risk_trend(history_jobs.past_scores(workforce, months=2))
 
 
 def risk_level_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write an alert for each time that an employee moved up to high or critical risk."""
-    workforce, warehouse = open_rostered_workforce(spark, data_dir), scratch_warehouse(spark)
+    workforce, warehouse = open_work_times(spark, data_dir), scratch_warehouse(spark)
     history_jobs.raise_alerts(warehouse, history_jobs.past_scores(workforce), workforce.profiles)
     return warehouse.read("risk_alerts").drop("computed_at")

@@ -11,9 +11,16 @@ from shiftsignal.operators.interventions import Playbook
 from shiftsignal.operators.sessions import paired_session_days
 from shiftsignal.plans import rescore
 from shiftsignal.plans.workforce import Workforce
-from shiftsignal.queries.common import open_tables, open_workforce, publish, scratch_warehouse
+from shiftsignal.queries.common import (
+    open_tables,
+    open_work_days,
+    open_work_times,
+    open_workforce,
+    publish,
+    scratch_warehouse,
+)
 from shiftsignal.schemas import EMPLOYEE
-from shiftsignal.sources.scratch import checkpoint, materialize
+from shiftsignal.sources.scratch import checkpoint
 
 _INTEGRITY_STEPS = ("rate_scale", "odd_pct", "door_pct", "ping_pct", "risk_score")
 
@@ -23,12 +30,6 @@ def _playbook(spark: SparkSession, data_dir: str) -> Playbook:
     return Playbook(tables["interventions"], tables["risk_interventions"])
 
 
-def _flight(workforce: Workforce) -> DataFrame:
-    return window_scores.flight_scores(
-        workforce.window_metrics, workforce.workdays, workforce.settings
-    )
-
-
 def _integrity(workforce: Workforce, metrics: DataFrame) -> DataFrame:
     adjusted = windows.adjust_presence(checkpoint(metrics))
     return window_scores.integrity_scores(adjusted, workforce.settings)
@@ -57,14 +58,12 @@ def window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def adjusted_presence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write both generations' window metrics, then restate presence against own working days."""
-    workforce = open_workforce(spark, data_dir)
-    workforce.roster = open_tables(spark, data_dir)["employees"]
-    workforce.sessions = materialize(workforce.sessions.drop("session_start", "session_end"))
+    workforce = open_work_times(spark, data_dir)
     metrics = {
-        "v1": workforce.window_metrics,
+        "v1": workforce.window_presence,
         "v2": windows.from_period_metrics(workforce.period_metrics),
     }
-    columns = workforce.window_metrics.columns
+    columns = workforce.window_presence.columns
     both = union_all(project(rows, *columns, generation=literal(g)) for g, rows in metrics.items())
 
     warehouse = scratch_warehouse(spark)
@@ -88,9 +87,10 @@ def report_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flight_score_v1(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the fall in presence from baseline to recent, damped when recent data is thin."""
+    workforce = open_work_days(spark, data_dir)
     paired = [f"{measure}_{x}" for measure in ("workdays", "present", "pct") for x in "br"]
     steps = ("presence_drop", "raw_score", "damping", "risk_score")
-    return project(_flight(open_workforce(spark, data_dir)), *EMPLOYEE, *paired, *steps)
+    return project(workforce.flight_scores(workforce.window_presence), *EMPLOYEE, *paired, *steps)
 
 
 def integrity_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +119,7 @@ def assign_interventions(spark: SparkSession, data_dir: str) -> DataFrame:
     workforce = open_workforce(spark, data_dir)
     metrics, settings = checkpoint(workforce.window_metrics), workforce.settings
     scores = (
-        window_scores.flight_scores(metrics, workforce.workdays, settings),
+        workforce.flight_scores(metrics),
         window_scores.integrity_scores(metrics, settings),
         window_scores.workload_scores(metrics, settings),
     )
@@ -131,8 +131,10 @@ def assign_interventions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flight_report_v1(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the flight report: score, suggested intervention and explanation per employee."""
-    workforce = open_workforce(spark, data_dir)
-    scores = with_latest_attributes(_flight(workforce), workforce.profiles)
+    workforce = open_work_days(spark, data_dir)
+    scores = workforce.flight_scores(
+        with_latest_attributes(workforce.window_presence, workforce.profiles)
+    )
     return publish("flight_report", _playbook(spark, data_dir).report(scores), workforce.punches)
 
 

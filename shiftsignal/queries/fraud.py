@@ -7,11 +7,11 @@ from shiftsignal.operators import buddies, fraud, peers, scoring
 from shiftsignal.operators.calendars import with_workdays
 from shiftsignal.operators.employees import clients_in, with_attributes
 from shiftsignal.operators.groups import connected_groups
-from shiftsignal.operators.sessions import paired_session_days
+from shiftsignal.operators.sessions import PAIRED_COLUMNS, paired_session_days
 from shiftsignal.plans import rescore
 from shiftsignal.queries.common import (
-    open_rostered_workforce,
     open_tables,
+    open_work_times,
     open_workforce,
     scratch_warehouse,
 )
@@ -22,7 +22,7 @@ _PEER_KEYS = [*EMPLOYEE, "department", "emp_role"]
 
 
 def _session_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    workforce = open_rostered_workforce(spark, data_dir)
+    workforce = open_work_times(spark, data_dir)
     described = with_attributes(workforce.period_metrics, workforce.profiles)
     return fraud.session_measures(described, workforce.settings)
 
@@ -30,8 +30,8 @@ def _session_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 def _paired_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paired days also say who was present when, so they stand in for the daily sessions."""
     workforce = open_workforce(spark, data_dir)
-    workforce.roster = open_tables(spark, data_dir)["employees"]
-    workforce.sessions = materialize(paired_session_days(workforce.punches))
+    workforce.sessions = paired_session_days(workforce.punches)
+    workforce.share_sessions(*PAIRED_COLUMNS)
     periods = with_workdays(workforce.periods)
     measures = fraud.paired_measures(workforce.sessions, periods, workforce.settings)
     return with_attributes(measures, workforce.profiles)
@@ -50,7 +50,7 @@ def peer_group_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_peer_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each measure against the narrowest large-enough peer group, as z-score and percentile."""
-    return fraud.zscores_by_measure(open_rostered_workforce(spark, data_dir).fraud_risk)
+    return fraud.zscores_by_measure(open_work_times(spark, data_dir).fraud_risk)
 
 
 def smooth_peer_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,11 +63,11 @@ def smooth_peer_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the fraud metrics and report: a score for standing out, its level and a breakdown."""
-    workforce = open_rostered_workforce(spark, data_dir)
+    workforce = open_work_times(spark, data_dir)
     tables = rescore.fraud_tables(workforce.fraud_risk)
     with scratch_warehouse(spark).run("fraud") as run:
-        report = rescore.store_tables(run, tables, clients_in(workforce.sessions))["fraud_report"]
-    rescore.warn_about_missing_clients(workforce.sessions, {"fraud_report": report})
+        report = rescore.store_tables(run, tables, clients_in(workforce.punches))["fraud_report"]
+    rescore.warn_about_missing_clients(workforce.punches, {"fraud_report": report})
     return project(report, *scoring.REPORT_COLUMNS)
 
 
@@ -85,7 +85,7 @@ def peer_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schedule_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who arrives or leaves unusually early or late compared with their peers."""
-    return fraud.schedule_outliers(open_rostered_workforce(spark, data_dir).fraud_measures)
+    return fraud.schedule_outliers(open_work_times(spark, data_dir).fraud_measures)
 
 
 def buddy_punch_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,25 +7,23 @@ from shiftsignal.functions.text import literal
 from shiftsignal.learning import anomalies, classifiers, weights
 from shiftsignal.learning.outcomes import OUTCOMES, validate_levels, with_label
 from shiftsignal.operators import burnout, flight, periods
-from shiftsignal.plans.workforce import Workforce
-from shiftsignal.queries.common import open_rostered_workforce, open_tables, scratch_warehouse
+from shiftsignal.queries.common import FolderWorkforce, open_work_times, scratch_warehouse
 from shiftsignal.schemas import EMPLOYEE
 from shiftsignal.sources.scratch import checkpoint
 
 _RULES = {"flight": flight.flight_risk, "burnout": burnout.burnout_risk}
 
 
-def _labelled(workforce: Workforce, data_dir: str, model: str) -> DataFrame:
-    outcomes = open_tables(workforce.punches.sparkSession, data_dir)["emp_outcomes"]
+def _labelled(workforce: FolderWorkforce, model: str) -> DataFrame:
     scores = _RULES[model](workforce.period_metrics, workforce.settings)
-    return with_label(scores, outcomes, OUTCOMES[model])
+    return with_label(scores, workforce.tables["emp_outcomes"], OUTCOMES[model])
 
 
 def validate_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hit rate, recall and AUC of the rule-based scores against departures and burnout cases."""
-    workforce = open_rostered_workforce(spark, data_dir)
+    workforce = open_work_times(spark, data_dir)
     workforce.period_metrics = checkpoint(workforce.period_metrics)
-    results = {model: validate_levels(_labelled(workforce, data_dir, model)) for model in OUTCOMES}
+    results = {model: validate_levels(_labelled(workforce, model)) for model in OUTCOMES}
     return union_all(
         project(rows, f"{literal(model)} AS model", "*") for model, rows in results.items()
     )
@@ -33,12 +31,12 @@ def validate_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refine_flight_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flight weights that fit actual departures best, as a proposal for the global settings."""
-    workforce = open_rostered_workforce(spark, data_dir)
-    return weights.refine_flight_weights(_labelled(workforce, data_dir, "flight"))
+    workforce = open_work_times(spark, data_dir)
+    return weights.refine_flight_weights(_labelled(workforce, "flight"))
 
 
 def _learn(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
-    labelled = _labelled(open_rostered_workforce(spark, data_dir), data_dir, model)
+    labelled = _labelled(open_work_times(spark, data_dir), model)
     needed = project(labelled, *EMPLOYEE, *periods.MEASURES, *periods.CHANGES, "risk_score", "label")
     predicted = classifiers.train(scratch_warehouse(spark), model, needed)
     return project(
@@ -58,5 +56,5 @@ def burnout_case_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def behaviour_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each employee's combined changes are: a second opinion that needs no labels."""
-    changes = periods.with_changes(open_rostered_workforce(spark, data_dir).period_metrics)
+    changes = periods.with_changes(open_work_times(spark, data_dir).period_metrics)
     return anomalies.anomaly_scores(checkpoint(project(changes, *EMPLOYEE, *periods.CHANGES)))

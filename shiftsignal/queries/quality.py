@@ -4,34 +4,33 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shiftsignal.operators import burnout, checks, flight, fraud
 from shiftsignal.operators.employees import clients_in
-from shiftsignal.queries.common import open_rostered_workforce, open_tables
+from shiftsignal.queries.common import open_work_times
 from shiftsignal.queries.second_generation import period_metrics
 from shiftsignal.sources.scratch import checkpoint
 
 
 def stage_guards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which stage lacked input or wrote nothing, for every client that any table knows."""
-    workforce = open_rostered_workforce(spark, data_dir)
+    workforce = open_work_times(spark, data_dir)
     metrics, settings = checkpoint(workforce.period_metrics), workforce.settings
-    # Window metrics and the fraud report add columns to these rows, but never add or drop a row.
     stages = {
         "attendance": workforce.punches,
         "daily_sessions": workforce.sessions,
         "org_work_calendar": workforce.calendar,
         "employee_work_calendar": workforce.employee_calendar,
-        "window_metrics": workforce.employee_windows,
+        "window_metrics": workforce.window_presence,
         "period_metrics": metrics,
         "flight_risk_report": flight.flight_risk(metrics, settings),
         "burnout_risk_report": burnout.burnout_risk(metrics, settings),
         "fraud_risk_report": fraud.session_measures(metrics, settings),
     }
-    known = clients_in(workforce.roster, open_tables(spark, data_dir)["risk_config"])
+    known = clients_in(workforce.roster, workforce.tables["risk_config"])
     return checks.stage_guards(known, stages)
 
 
 def check_period_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each client has the calendars and sessions for the period stage, and who qualifies."""
-    workforce = open_rostered_workforce(spark, data_dir)
+    workforce = open_work_times(spark, data_dir)
     return checks.check_period_inputs(
         workforce.roster,
         workforce.calendar,

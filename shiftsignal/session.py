@@ -8,6 +8,14 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Punches compress to a few bytes each, so even a file of some megabytes is worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
+    # Jobs share most stages; without the stage's number in it, they share the compiled code too.
+    "spark.sql.codegen.useIdInClassName": "false",
+}
+
+# These take effect only when the session is started.
+STARTUP_DEFAULTS = {
+    # One job generates more classes than the usual 100, and would evict code that is already hot.
+    "spark.sql.codegen.cache.maxEntries": "5000",
 }
 
 
@@ -21,7 +29,7 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
 
 def build_session(master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master`` it runs where ``spark-submit`` says."""
-    builder = SparkSession.builder.appName("shiftsignal").config(map=conf or {})
+    builder = SparkSession.builder.appName("shiftsignal").config(map=STARTUP_DEFAULTS | (conf or {}))
     if master:
         builder = builder.master(master)
     return apply_defaults(builder.getOrCreate())
