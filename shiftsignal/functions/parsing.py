@@ -60,9 +60,13 @@ def parse_time(text: str) -> str:
 
     A fraction of a second is rounded half up, but never into the next day.
     """
-    clock = f"trim(TRAILING ' AaPpMm' FROM {text})"
-    hour, minute, second = (f"split_part({clock}, ':', {place})" for place in (1, 2, 3))
-    hours_on_dial = f"if({clock} = {text}, 24, 12)"
+    has_suffix = f"(endswith({text}, 'M') OR endswith({text}, 'm'))"
+    clock = f"if({has_suffix}, rtrim(left({text}, length({text}) - 2)), {text})"
+    hour = f"substring_index({text}, ':', 1)"
+    up_to_minute = f"substring_index({clock}, ':', 2)"
+    minute = f"substring_index({up_to_minute}, ':', -1)"
+    second = f"substring({clock}, length({up_to_minute}) + 2)"
+    hours_on_dial = f"if({has_suffix}, 12, 24)"
     afternoon = f"if(contains({text}, 'P') OR contains({text}, 'p'), 12, 0)"
     seconds = f"""(int({hour}) % {hours_on_dial} + {afternoon}) * 3600
         + int({minute}) * 60 + int(double(concat('0', {second})) + 0.5D)"""

@@ -1,12 +1,13 @@
 """Text expressions."""
 
+import re
 from collections.abc import Iterable
 from string import Formatter
 
 
 def literal(text: str) -> str:
-    """``text`` as a SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """``text`` as a SQL string literal, in which Spark does not substitute ``${...}`` either."""
+    return "'" + re.sub(r"[\\']|(?<=\$)\{", r"\\\g<0>", text) + "'"
 
 
 def one_of(value: str, texts: Iterable[str]) -> str:

@@ -45,7 +45,7 @@ def org_calendar(
         work_day="explode(sequence(calendar_start, calendar_end))",
     )
     days = derive(
-        hash_join(dates, presence, [*by, "work_day"], "left"),
+        hash_join(dates, presence, ["client_id", "work_day"], "left"),
         calendar_date="work_day",
         present_emp="coalesce(present_emp, 0)",
     )

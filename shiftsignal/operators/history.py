@@ -36,22 +36,17 @@ def period_metrics_as_of(
     Headcount, calendar, eligibility and periods all differ between snapshots. Sessions are still
     not copied for each: they meet an employee's snapshots after the shuffle, inside an aggregation.
     """
-    hired = lookup_join(spans, snapshots).where("first_day <= as_of")
-    presence = hash_join(calendars.daily_presence(sessions), snapshots, CLIENT)
+    cutoffs = lookup_join(spans.select(*EMPLOYEE), snapshots)
+    days = join_by_employee(sessions.select(*EMPLOYEE_DAY), cutoffs).where("work_day <= as_of")
+    spans_then = employees.employee_spans(days, SNAPSHOT)
     calendar = calendars.org_calendar(
-        presence.where("work_day <= as_of"),
-        employees.client_spans(hired, SNAPSHOT),
-        settings,
-        SNAPSHOT,
-    )
-    known_days = join_by_employee(sessions.select(*EMPLOYEE_DAY), hired).where("work_day <= as_of")
-    eligible = periods.employee_periods(
-        employees.employee_spans(known_days, SNAPSHOT),
-        roster,
-        calendars.workday_index(calendar, SNAPSHOT),
+        calendars.daily_presence(sessions),
+        employees.client_spans(spans_then, SNAPSHOT),
         settings,
         SNAPSHOT,
     )
+    workdays = calendars.workday_index(calendar, SNAPSHOT)
+    eligible = periods.employee_periods(spans_then, roster, workdays, settings, SNAPSHOT)
     return periods.period_metrics(sessions, eligible, SNAPSHOT)
 
 

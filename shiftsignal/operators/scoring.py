@@ -10,7 +10,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from shiftsignal.functions.arithmetic import first_match, truncated
-from shiftsignal.functions.frames import derive, project
+from shiftsignal.functions.frames import derive, pinned, project
 from shiftsignal.functions.text import literal, template
 from shiftsignal.schemas import ATTRIBUTES, EMPLOYEE
 
@@ -64,10 +64,11 @@ def level_rank(level: str) -> str:
 def score_against_baseline(points: DataFrame, factors: Mapping[str, str]) -> DataFrame:
     """Total the points of the flight or burnout model; ``factors`` maps their names to labels."""
     rows = derive(points, bonus_pts=multi_factor_bonus((2, 3, 4)))
+    totalled = derive(rows, total_pts=total_points(factors))
     labels = {**factors, "bonus": "Multi-factor bonus"}
     breakdown = "; ".join(f"{label}: {{{name}_pts:1}}pts" for name, label in labels.items())
     return derive(
-        derive(rows, total_pts=total_points(factors)),
+        pinned(totalled, free=[column for column in totalled.columns if column != "total_pts"]),
         risk_score=f"least({truncated('total_pts')}, 100)",
         risk_type=risk_level("total_pts"),
         score_explanation=template(breakdown),

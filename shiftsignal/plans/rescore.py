@@ -15,6 +15,7 @@ from shiftsignal.functions.frames import aggregate, literal_rows
 from shiftsignal.functions.text import literal, one_of
 from shiftsignal.operators import checks, employees, fraud, periods, scoring, window_scores, windows
 from shiftsignal.operators.interventions import Playbook
+from shiftsignal.operators.sessions import TIME_COLUMNS
 from shiftsignal.operators.settings import Settings
 from shiftsignal.plans.parallel import parallel_actions
 from shiftsignal.plans.workforce import Workforce
@@ -86,6 +87,13 @@ def stored_workforce(warehouse: Warehouse, punches: DataFrame) -> Workforce:
     return Workforce(punches, Settings(warehouse.read("risk_config")), warehouse.read("employees"))
 
 
+def stored_work_times(warehouse: Warehouse) -> Workforce:
+    """The workforce of all stored punches, ready for period metrics without writing any table."""
+    workforce = stored_workforce(warehouse, warehouse.read("attendance"))
+    workforce.share_sessions(*TIME_COLUMNS)
+    return workforce
+
+
 def store_company_calendar(run: Run, workforce: Workforce, clients: DataFrame | None) -> None:
     """Write sessions and the company calendar, and let later stages read the written rows."""
     workforce.sessions = run.replace("sessions", workforce.sessions, clients)
