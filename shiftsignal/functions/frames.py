@@ -41,6 +41,16 @@ def fan_out(
     return rows.selectExpr(*kept, f"inline(array({structs}))")
 
 
+def partition_by(keys: Sequence[str]) -> str:
+    """A window's ``PARTITION BY`` clause, led by a hash of the keys, which changes no partition.
+
+    Spark sorts quickly by the first eight bytes of the first key, and ids tend to share those.
+    Repartition by the keys first if a later step is to reuse the window's shuffle.
+    """
+    listed = ", ".join(keys)
+    return f"PARTITION BY xxhash64({listed}), {listed}"
+
+
 def pinned(rows: DataFrame, free: Sequence[str] = ()) -> DataFrame:
     """The same rows, with all but the ``free`` columns computed at this very point of the plan.
 

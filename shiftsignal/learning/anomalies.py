@@ -2,7 +2,7 @@
 
 The score is a robust Mahalanobis distance from the typical employee of all clients. It allows for
 changes that go together, such as arriving and leaving later, so it also finds people whose changes
-are each modest but do not fit each other. Spark makes three passes, for quartiles, covariances and
+are each modest but do not fit each other. Spark makes three passes, for quantiles, covariances and
 the distances; only a six-by-six matrix is handled outside it.
 """
 
@@ -23,8 +23,9 @@ MIN_SPREADS = {
     "non_workday_change": 1.0,
 }
 
-# The interquartile range of a normal distribution, in standard deviations.
-_NORMAL_IQR = 1.349
+# The range that holds the middle 90% of a normal distribution, in standard deviations. Quartiles
+# would be too tight: most employees hardly change, and any ordinary change would look extreme.
+_NORMAL_RANGE = 3.29
 
 # Covariances are taken from values cut at this many spreads, so that outliers cannot mask
 # themselves, and are pulled this far toward independence, which keeps the matrix invertible.
@@ -38,14 +39,14 @@ ANOMALY_DISTANCE = 5.278
 def _standardized(changes: DataFrame) -> dict[str, str]:
     """Each change as its distance from the median, in robust standard deviations."""
     sketches = {
-        name: f"percentile_approx(double({name}), array(0.25, 0.5, 0.75), 100000)"
+        name: f"percentile_approx(double({name}), array(0.05, 0.5, 0.95), 100000)"
         for name in MIN_SPREADS
     }
-    quartiles = aggregate(changes, [], **sketches).first()
+    quantiles = aggregate(changes, [], **sketches).first()
     scaled = {}
     for name, min_spread in MIN_SPREADS.items():
-        lower, median, upper = quartiles[name] or (0, 0, 0)
-        spread = max((upper - lower) / _NORMAL_IQR, min_spread)
+        lower, median, upper = quantiles[name] or (0, 0, 0)
+        spread = max((upper - lower) / _NORMAL_RANGE, min_spread)
         scaled[f"{name}_z"] = f"({name} - {double(median)}) / {double(spread)}"
     return scaled
 

@@ -124,30 +124,41 @@ def absence_days(expected: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def not_filed(days: DataFrame, filed: DataFrame) -> DataFrame:
-    """Those ``absence_days`` that are not among the ``leave_days`` on file."""
-    return merge_join(days, filed, LEAVE_DAY, "anti")
-
-
 def excused(days: DataFrame, min_confidence: float = EXCUSED_CONFIDENCE) -> DataFrame:
     """Those ``absence_days`` that are certain enough not to be held against the employee."""
     return days.where(f"confidence >= {double(min_confidence)}").select(*LEAVE_DAY)
 
 
-def absence_spells(days: DataFrame) -> DataFrame:
-    """Join the ``absence_days`` of one type that follow each other within a gap into spells.
+def absence_spells(days: DataFrame, **more: str) -> DataFrame:
+    """Join ``absence_days`` into spells, with ``more`` aggregates over the days of each.
 
-    A holiday in the middle of a vacation cuts it in two, so an employee's spells never overlap.
+    A vacation runs on through a holiday in its middle. That holiday neither counts among its
+    ``missed_days`` nor is listed for the employee, so their spells never overlap.
     """
-    position = "row_number() OVER (PARTITION BY client_id, emp_id, {} ORDER BY leave_date)"
-    others_before = (
-        f"{position.format('last_worked')} - {position.format('last_worked, absence_type')}"
+    gap = "PARTITION BY client_id, emp_id, last_worked"
+    personal_day = f"if({IS_CLOSURE}, NULL, leave_date)"
+    placed = derive(
+        days,
+        enclosed=f"""leave_date > min({personal_day}) OVER ({gap})
+            AND leave_date < max({personal_day}) OVER ({gap})""",
+        piece=f"""if({IS_CLOSURE},
+            row_number() OVER ({gap} ORDER BY leave_date)
+            - row_number() OVER ({gap}, absence_type ORDER BY leave_date), 0)""",
     )
     return aggregate(
-        derive(days, others_before=others_before),
-        [*EMPLOYEE, "absence_type", "last_worked", "others_before"],
+        placed.where(f"NOT ({IS_CLOSURE} AND enclosed IS TRUE)"),
+        [*EMPLOYEE, "absence_type", "last_worked", "piece"],
         start_date="min(leave_date)",
         end_date="max(leave_date)",
         missed_days="int(count(*))",
         confidence="round(avg(confidence), 4)",
-    ).drop("last_worked", "others_before")
+        **more,
+    ).drop("last_worked", "piece")
+
+
+def unfiled_spells(days: DataFrame, filed: DataFrame) -> DataFrame:
+    """The personal spells among ``absence_days`` of which no day is in the filed ``leave_days``."""
+    personal = days.where(f"NOT {IS_CLOSURE}")
+    matched = merge_join(personal, project(filed, *LEAVE_DAY, on_file="true"), LEAVE_DAY, "left")
+    spells = absence_spells(matched, filed_days="count(on_file)")
+    return spells.where("filed_days = 0").drop("filed_days")

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from shiftsignal.functions.frames import aggregate, derive, project
+from shiftsignal.functions.frames import aggregate, derive, partition_by, project
 from shiftsignal.functions.joins import lookup_join, merge_join
 from shiftsignal.functions.text import is_remote
 from shiftsignal.schemas import EMPLOYEE, EMPLOYEE_DAY
@@ -19,7 +19,7 @@ MAX_GAP_SECONDS = 10
 MIN_DAYS_TOGETHER = 20
 CROWD_SIZE = 200
 
-_CELL = ["client_id", "work_day", "door_id", "slot"]
+_PLACE = ["client_id", "work_day", "door_id"]
 _PAIR = [*EMPLOYEE, "partner"]
 
 
@@ -30,7 +30,7 @@ def first_arrivals(punches: DataFrame) -> DataFrame:
         [*EMPLOYEE_DAY, "door_id"],
         arrival="min(event_time)",
     )
-    days = derive(per_door, earliest="min(arrival) OVER (PARTITION BY client_id, emp_id, work_day)")
+    days = derive(per_door, earliest=f"min(arrival) OVER ({partition_by(EMPLOYEE_DAY)})")
     on_site = days.where(f"arrival = earliest AND door_id != '' AND NOT {is_remote('door_id')}")
     return on_site.drop("earliest")
 
@@ -45,12 +45,11 @@ def buddy_pairs(
 
     ``crowd_size`` only decides how the work is divided, never the result.
     """
-    crowds = aggregate(_in_own_slot(arrivals, max_gap), _CELL, crowd="count(*)")
+    crowds = aggregate(_in_own_cell(arrivals, max_gap), ["cell"], crowd="count(*)")
     crowds = checkpoint(crowds.where(f"crowd > {crowd_size}"))
     if crowds.isEmpty():
-        meetings = _meet(
-            _in_nearby_slots(arrivals, max_gap), _in_own_slot(arrivals, max_gap), _CELL, max_gap
-        )
+        seekers, others = _in_nearby_cells(arrivals, max_gap), _in_own_cell(arrivals, max_gap)
+        meetings = _meet(seekers, others, ["cell"], max_gap)
     else:
         meetings = _meetings_among_crowds(arrivals, crowds, max_gap, min_days, crowd_size)
     pairs = aggregate(
@@ -69,20 +68,26 @@ def _slot(time: str, max_gap: int) -> str:
     return f"({time}) DIV {2 * max_gap + 1}"
 
 
-def _in_own_slot(arrivals: DataFrame, max_gap: int) -> DataFrame:
-    return derive(arrivals, slot=_slot("arrival", max_gap))
+def _cell(slot: str) -> str:
+    """A number for a place and slot, to count and sort by. Cells that collide merely share a task."""
+    return f"xxhash64({', '.join(_PLACE)}, {slot})"
+
 
+def _in_own_cell(arrivals: DataFrame, max_gap: int) -> DataFrame:
+    return derive(arrivals, cell=_cell(_slot("arrival", max_gap)))
 
-def _in_nearby_slots(arrivals: DataFrame, max_gap: int) -> DataFrame:
-    """Each arrival in the one or two slots where a partner could be."""
+
+def _in_nearby_cells(arrivals: DataFrame, max_gap: int) -> DataFrame:
+    """Each arrival in the one or two cells where a partner could be."""
     first, last = (_slot(f"arrival {sign} {max_gap}", max_gap) for sign in "-+")
-    return derive(arrivals, slot=f"explode(sequence({first}, {last}))")
+    slots = derive(arrivals, slot=f"explode(sequence({first}, {last}))")
+    return derive(slots, cell=_cell("slot")).drop("slot")
 
 
 def _meet(seekers: DataFrame, others: DataFrame, on: Sequence[str], max_gap: int) -> DataFrame:
     """The dates on which a seeker arrived together with a partner whose id sorts after theirs."""
     partners = others.withColumnsRenamed({"emp_id": "partner", "arrival": "partner_arrival"})
-    close = merge_join(seekers, partners, on).where(
+    close = merge_join(seekers, partners, [*on, *_PLACE]).where(
         f"emp_id < partner AND abs(arrival - partner_arrival) <= {max_gap}"
     )
     return close.select(*_PAIR, "work_day")
@@ -99,17 +104,18 @@ def _meetings_among_crowds(
     """
     crowd_count = crowds.count()
     seekers, others = (
-        lookup_join(place(arrivals, max_gap), crowds, _CELL, "left", lookup_rows=crowd_count)
-        for place in (_in_nearby_slots, _in_own_slot)
+        lookup_join(place(arrivals, max_gap), crowds, ["cell"], "left", lookup_rows=crowd_count)
+        for place in (_in_nearby_cells, _in_own_cell)
     )
     skipped = checkpoint(_days_to_skip(seekers, min_days))
     blocks = f"coalesce(int(ceil(crowd / {crowd_size})), 1)"
-    seeking = merge_join(seekers, skipped, EMPLOYEE_DAY, "anti")
+    skipped_count = skipped.count()
+    seeking = lookup_join(seekers, skipped, EMPLOYEE_DAY, "anti", lookup_rows=skipped_count)
     met = materialize(
         _meet(
             derive(seeking, block=f"explode(sequence(0, {blocks} - 1))"),
             derive(others, block=f"pmod(hash(emp_id), {blocks})"),
-            [*_CELL, "block"],
+            ["cell", "block"],
             max_gap,
         )
     )
@@ -120,11 +126,9 @@ def _meetings_among_crowds(
         EMPLOYEE,
         spread_by="partner",
     ).where(f"met_days + skipped_days >= {min_days}")
-    to_check = lookup_join(
-        candidates, merge_join(arrivals, skipped, EMPLOYEE_DAY), EMPLOYEE, spread_by="partner"
-    )
-    same_door = ["client_id", "partner", "work_day", "door_id"]
-    return met.unionByName(_meet(to_check, arrivals, same_door, max_gap))
+    unsought = lookup_join(arrivals, skipped, EMPLOYEE_DAY, lookup_rows=skipped_count)
+    to_check = lookup_join(candidates, unsought, EMPLOYEE, spread_by="partner")
+    return met.unionByName(_meet(to_check, arrivals, ["partner"], max_gap))
 
 
 def _days_to_skip(seekers: DataFrame, min_days: int) -> DataFrame:

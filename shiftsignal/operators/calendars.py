@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from shiftsignal import parameters
 from shiftsignal.functions.arithmetic import percent
-from shiftsignal.functions.frames import aggregate, derive, project
+from shiftsignal.functions.frames import aggregate, derive, partition_by, project
 from shiftsignal.functions.joins import hash_join, join_by_employee, lookup_join
 from shiftsignal.operators.settings import Settings
 from shiftsignal.schemas import CLIENT, EMPLOYEE, EMPLOYEE_DAY, WINDOWS
@@ -124,9 +124,9 @@ def dept_calendar(sessions: DataFrame, members: DataFrame, settings: Settings) -
 
 def with_neighbouring_days(sessions: DataFrame) -> DataFrame:
     """Each day at work with the employee's ``previous_day`` and ``next_day`` at work."""
-    in_order = "OVER (PARTITION BY client_id, emp_id ORDER BY work_day)"
+    in_order = f"OVER ({partition_by(EMPLOYEE)} ORDER BY work_day)"
     return project(
-        sessions,
+        sessions.repartition(*EMPLOYEE),
         *EMPLOYEE_DAY,
         previous_day=f"lag(work_day) {in_order}",
         next_day=f"lead(work_day) {in_order}",

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from shiftsignal.functions.frames import aggregate, derive, pinned, project, summarize
+from shiftsignal.functions.frames import aggregate, derive, pinned, project, summarize, union_all
 from shiftsignal.functions.joins import join_by_employee
 from shiftsignal.schemas import ATTRIBUTES, CLIENT, EMPLOYEE
 
@@ -15,9 +15,7 @@ _SECONDS_PER_DAY = 86_400
 
 def clients_in(*tables: DataFrame) -> DataFrame:
     """The distinct non-null client ids of some tables."""
-    ids = tables[0].select("client_id")
-    for table in tables[1:]:
-        ids = ids.union(table.select("client_id"))
+    ids = union_all(table.select("client_id") for table in tables)
     return ids.where("client_id IS NOT NULL").distinct()
 
 
@@ -38,13 +36,14 @@ def client_spans(spans: DataFrame, by: Sequence[str] = CLIENT) -> DataFrame:
 
 
 def postings(punches: DataFrame) -> DataFrame:
-    """Every department, role and site that an employee punched under, and the last time they did.
+    """Every department, role and site that an employee punched under, from when and until when.
 
     Texts can only be compared by sorting, so they are compared on these few rows, not on punches.
     """
     moment = f"bigint(unix_date(event_date)) * {_SECONDS_PER_DAY} + event_time"
     posting = [*EMPLOYEE, *ATTRIBUTES]
-    return pinned(aggregate(punches, posting, last_moment=f"max({moment})"), free=posting)
+    held = aggregate(punches, posting, first_day="min(event_date)", last_moment=f"max({moment})")
+    return pinned(held, free=posting)
 
 
 def _or_not_reported(text: str) -> str:
@@ -62,11 +61,11 @@ def profiles(employee_postings: DataFrame) -> DataFrame:
         last_moment,
         {_or_not_reported("trim(department)")} AS department,
         {_or_not_reported("trim(emp_role)")} AS emp_role))"""
-    smallest = {column: f"min({column})" for column in ATTRIBUTES}
+    smallest = {column: f"min({column})" for column in [*ATTRIBUTES, "first_day"]}
     return project(
         aggregate(employee_postings, EMPLOYEE, **smallest, latest=latest),
         *EMPLOYEE,
-        *ATTRIBUTES,
+        *smallest,
         latest_department="latest.department",
         latest_role="latest.emp_role",
         last_date=f"date_from_unix_date(int(floor(latest.last_moment / {_SECONDS_PER_DAY})))",
@@ -74,6 +73,11 @@ def profiles(employee_postings: DataFrame) -> DataFrame:
     )
 
 
+def spans_of_profiles(employee_profiles: DataFrame) -> DataFrame:
+    """``employee_spans`` without another pass over sessions, where profiles are at hand."""
+    return project(employee_profiles, *EMPLOYEE, "first_day", last_day="last_date")
+
+
 def latest_departments(employee_postings: DataFrame) -> DataFrame:
     """The departments on each employee's latest punches; several if punches tie."""
     ranked = derive(

@@ -45,7 +45,7 @@ def session_measures(metrics: DataFrame, settings: Settings) -> DataFrame:
 
     Period metrics hold no door rates, so those are 0. ``sessions_per_day`` weighs the punches per
     day by the number of sessions, which makes it the period's number of punches; the plain rate is
-    ``punches_per_day``. ``paired_measures`` has neither limitation.
+    ``punches_per_day``. ``with_window_rates`` and ``paired_measures`` lift both limitations.
     """
     return derive(
         _analyzable(metrics, settings),
@@ -56,6 +56,18 @@ def session_measures(metrics: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
+def with_window_rates(measures: DataFrame, window_metrics: DataFrame) -> DataFrame:
+    """``session_measures`` with the door rates of window metrics, and plain punches per day."""
+    rates = project(window_metrics, *EMPLOYEE, "door_mis_pct_r", "pingpong_pct_r", "odd_pct_r")
+    return derive(
+        join_by_employee(measures, rates),
+        door_mismatch="door_mis_pct_r",
+        pingpong="pingpong_pct_r",
+        odd_hours="odd_pct_r",
+        sessions_per_day="punches_per_day",
+    )
+
+
 def paired_measures(days: DataFrame, periods: DataFrame, settings: Settings) -> DataFrame:
     """The ``MEASURES`` really measured, on ``paired_session_days`` within periods with workdays."""
     recent = periods.select(*EMPLOYEE, "recent_start", "recent_end", "workdays_r")

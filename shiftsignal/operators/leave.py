@@ -25,19 +25,21 @@ def with_standard_codes(absences: DataFrame, client_codes: DataFrame) -> DataFra
 def leave_days(absences: DataFrame, clients: DataFrame) -> DataFrame:
     """One row per employee and date of leave, with the smallest ``absence_code`` if ranges have one.
 
-    Ranges are cut to the calendars of ``client_spans`` before they are expanded, so an open end
-    written as a far-off date costs nothing.
+    Before ranges are expanded, those that start together are merged and all are cut to the
+    calendars of ``client_spans``, so neither copies nor an open end in 2099 cost anything.
     """
-    ranges = derive(
-        lookup_join(absences, clients, spread_by="emp_id, from_date"),
-        first_date="greatest(date(from_date), calendar_start)",
-        last_date="least(date(to_date), calendar_end)",
+    code = ["absence_code"] if "absence_code" in absences.columns else []
+    starts = aggregate(
+        derive(absences, first_date="date(from_date)"),
+        [*EMPLOYEE, "first_date", *code],
+        last_date="date(max(to_date))",
     )
+    first, last = "greatest(first_date, calendar_start)", "least(last_date, calendar_end)"
     days = derive(
-        ranges,
-        leave_date="explode(if(first_date <= last_date, sequence(first_date, last_date), NULL))",
+        lookup_join(starts, clients, spread_by="emp_id, first_date"),
+        leave_date=f"explode(if({first} <= {last}, sequence({first}, {last}), NULL))",
     )
-    if "absence_code" in absences.columns:
+    if code:
         return aggregate(days, LEAVE_DAY, absence_code="min(absence_code)")
     return days.select(*LEAVE_DAY).distinct()
 
@@ -54,43 +56,53 @@ def with_descriptions(days: DataFrame, absence_types: DataFrame) -> DataFrame:
     return lookup_join(days, names, ["absence_code"], "left", lookup_rows=absence_types.count())
 
 
-def _match_excused(missed: DataFrame, excused: DataFrame, how: str) -> DataFrame:
-    dates = project(excused, *EMPLOYEE, calendar_date="leave_date")
-    return merge_join(missed, dates, [*EMPLOYEE, "calendar_date"], how)
+def mark_excused(missed: DataFrame, leave: DataFrame) -> DataFrame:
+    """Add ``excused`` to ``off_days``: whether the day is among the filed or inferred ``leave``."""
+    dates = project(leave, *EMPLOYEE, calendar_date="leave_date", excused="true")
+    matched = merge_join(missed, dates, [*EMPLOYEE, "calendar_date"], "left")
+    return derive(matched, excused="excused IS NOT NULL")
 
 
-def _with_leave_counts(rows: DataFrame, days: DataFrame, day: str) -> DataFrame:
-    """Add ``leave_b`` and ``leave_r``: how many of ``days``, which carry windows, lie in each."""
-    counts = {f"leave_{x}": f"int(count_if({in_window(day, w)}))" for x, w in WINDOWS.items()}
+def _with_day_counts(rows: DataFrame, days: DataFrame, day: str, **kinds: str) -> DataFrame:
+    """Add ``<kind>_b`` and ``<kind>_r``: how many of ``days``, which carry windows, are of a kind."""
+    counts = {
+        f"{kind}_{x}": f"int(count_if({test} AND {in_window(day, window)}))"
+        for kind, test in kinds.items()
+        for x, window in WINDOWS.items()
+    }
     joined = join_by_employee(rows, aggregate(days, EMPLOYEE, **counts), "left")
     return derive(joined, **{name: f"coalesce({name}, 0)" for name in counts})
 
 
-def presence_net_of_leave(expected: DataFrame, missed: DataFrame, excused: DataFrame) -> DataFrame:
-    """Presence in percent of ``expected_days``, less those ``off_days`` that are ``excused``."""
-    rows = _with_leave_counts(expected, _match_excused(missed, excused, "semi"), "calendar_date")
+def presence_net_of_leave(expected: DataFrame, missed: DataFrame) -> DataFrame:
+    """Presence in percent of the ``expected_days``, less those that ``mark_excused`` excuses."""
+    rows = _with_day_counts(expected, missed, "calendar_date", leave="excused")
     shares = {
         f"adjusted_pct_{x}": percent(f"present_{x}", f"expected_{x} - leave_{x}") for x in WINDOWS
     }
     return derive(rows, **shares)
 
 
-def with_adjusted_measures(
-    metrics: DataFrame, expected: DataFrame, missed: DataFrame, excused: DataFrame
-) -> DataFrame:
-    """Fill the ``*_adj`` columns of window metrics: presence, gaps and streaks net of ``excused``."""
-    presence = presence_net_of_leave(expected, missed, excused)
-    unexcused = streaks.off_day_runs(_match_excused(missed, excused, "anti"))
-    adjusted = project(
-        join_by_employee(presence, streaks.off_run_measures(unexcused), "left"),
-        *EMPLOYEE,
-        **{f"excused_days_{x}": f"leave_{x}" for x in WINDOWS},
-        **{f"pres_{x}_norm_adj": f"adjusted_pct_{x}" for x in WINDOWS},
+def with_adjusted_measures(metrics: DataFrame, missed: DataFrame) -> DataFrame:
+    """Fill in the excused days of ``with_expected_days`` metrics, and the measures net of them."""
+    rows = _with_day_counts(
+        metrics.drop("excused_days_b", "excused_days_r"),
+        missed,
+        "calendar_date",
+        leave="excused",
+        excused_days="excused AND source_reason != 'company_off'",
+    )
+    runs = streaks.off_run_measures(streaks.off_day_runs(missed.where("NOT excused")))
+    shares = {
+        f"pres_{x}_norm_adj": percent(f"pres_{x}", f"{window}_days - leave_{x}")
+        for x, window in WINDOWS.items()
+    }
+    return derive(
+        join_by_employee(rows, runs, "left"),
+        **shares,
         max_off_run_adj="coalesce(longest_run, 0)",
         short_gap_count_r_adj="coalesce(short_runs, 0)",
-    )
-    replaced = [column for column in adjusted.columns if column not in EMPLOYEE]
-    return join_by_employee(metrics.drop(*replaced), adjusted)
+    ).select(*metrics.columns)
 
 
 def flight_risk_excluding_leave(
@@ -100,8 +112,9 @@ def flight_risk_excluding_leave(
 
     ``days`` are ``leave_days`` after ``mark_punched``. ``plain_score`` is the score without this.
     """
-    away = join_by_employee(days.where("NOT punched"), periods).where(is_workday("leave_date"))
-    plain = flight.flight_risk(_with_leave_counts(metrics, away, "leave_date"), settings)
+    away = join_by_employee(days.where("NOT punched"), periods)
+    counted = _with_day_counts(metrics, away, "leave_date", leave=is_workday("leave_date"))
+    plain = flight.flight_risk(counted, settings)
     reduced = derive(
         plain,
         plain_score="risk_score",

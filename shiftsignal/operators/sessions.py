@@ -7,7 +7,7 @@ so a shared badge with millions of punches sends no more than a row per day from
 from pyspark.sql import DataFrame
 
 from shiftsignal.functions.dates import at_minute, minute_of_day
-from shiftsignal.functions.frames import aggregate, derive, project
+from shiftsignal.functions.frames import aggregate, derive, partition_by, project
 from shiftsignal.functions.text import is_remote
 from shiftsignal.schemas import EMPLOYEE, EMPLOYEE_DAY
 
@@ -111,9 +111,9 @@ def paired_session_days(
         [*EMPLOYEE_DAY, "event_time"],
         door="min(door_id)",
     )
-    in_order = "OVER (PARTITION BY client_id, emp_id, work_day ORDER BY event_time)"
+    in_order = f"OVER ({partition_by(EMPLOYEE_DAY)} ORDER BY event_time)"
     paired = derive(
-        moments,
+        moments.repartition(*EMPLOYEE_DAY),
         is_exit=f"row_number() {in_order} % 2 = 0",
         entry_time=f"lag(event_time) {in_order}",
         entry_door=f"lag(door) {in_order}",

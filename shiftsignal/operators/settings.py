@@ -12,6 +12,7 @@ from shiftsignal.functions.parsing import parse_date_as, parse_decimal, parse_in
 from shiftsignal.functions.text import literal, one_of
 from shiftsignal.parameters import BY_KEY, Policy, Setting, weights_of
 from shiftsignal.schemas import CLIENT, OVERRIDABLE_KEYS, SETTING
+from shiftsignal.sources.scratch import checkpoint
 
 # How a stored text becomes a number under each type; a date becomes its day number.
 _AS_NUMBER = {
@@ -27,6 +28,11 @@ class Settings:
     def __init__(self, config: DataFrame):
         self._config = config
 
+    def prepare(self) -> None:
+        """Read and parse the settings now, and not again in each action of a job that has many."""
+        if self._stored:
+            self._own_values = checkpoint(self._own_values)
+
     def attach(self, rows: DataFrame, settings: Sequence[Setting]) -> DataFrame:
         """Add a column for each setting, with the value that holds for the row's client."""
         values = {setting.name: self._typed_value(setting) for setting in settings}

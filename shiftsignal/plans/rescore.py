@@ -7,11 +7,11 @@ none; None stands for everyone.
 """
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from shiftsignal.functions.frames import aggregate, literal_rows
+from shiftsignal.functions.frames import aggregate, literal_rows, project
 from shiftsignal.functions.text import literal, one_of
 from shiftsignal.operators import checks, employees, fraud, periods, scoring, window_scores, windows
 from shiftsignal.operators.interventions import Playbook
@@ -28,41 +28,40 @@ log = logging.getLogger(__name__)
 REPORTS = {"flight": "flight_report", "burnout": "burnout_report", "fraud": "fraud_report"}
 SCORE_TABLES = ("window_metrics", "period_metrics", "fraud_metrics", *REPORTS.values())
 
-Generation = Callable[[Workforce, Warehouse], dict[str, DataFrame]]
-"""Computes some of the ``SCORE_TABLES`` for a workforce whose sessions and calendar are stored."""
+NamedTables = Iterable[tuple[str, DataFrame]]
 
+Generation = Callable[[Workforce, Warehouse], NamedTables]
+"""Yields some of the ``SCORE_TABLES``, so that one is written while the next is prepared."""
 
-def first_generation(workforce: Workforce, warehouse: Warehouse) -> dict[str, DataFrame]:
+
+def first_generation(workforce: Workforce, warehouse: Warehouse) -> NamedTables:
     """Window metrics with adjusted presence, and three reports with suggested interventions."""
     settings = workforce.settings
     playbook = Playbook(warehouse.read("interventions"), warehouse.read("risk_interventions"))
     measured = employees.with_latest_attributes(workforce.window_metrics, workforce.profiles)
     metrics = windows.adjust_presence(checkpoint(measured))
-    return {
-        "window_metrics": windows.stored_layout(metrics),
-        "flight_report": playbook.report(workforce.flight_scores(metrics)),
-        "burnout_report": playbook.report(window_scores.workload_scores(metrics, settings)),
-        "fraud_report": playbook.report(window_scores.integrity_scores(metrics, settings)),
-    }
+    yield "window_metrics", windows.stored_layout(metrics)
+    yield "flight_report", playbook.report(workforce.flight_scores(metrics))
+    yield "burnout_report", playbook.report(window_scores.workload_scores(metrics, settings))
+    yield "fraud_report", playbook.report(window_scores.integrity_scores(metrics, settings))
 
 
-def second_generation(workforce: Workforce, warehouse: Warehouse) -> dict[str, DataFrame]:
+def second_generation(workforce: Workforce, _: Warehouse) -> NamedTables:
     """Period metrics, window metrics rewritten from them, fraud metrics and three reports."""
     metrics = workforce.model_inputs
     restated = windows.adjust_presence(windows.from_period_metrics(metrics))
-    return {
-        "period_metrics": metrics.selectExpr(*EMPLOYEE, *WINDOW_BOUNDS, *periods.MEASURES),
-        "window_metrics": windows.stored_layout(restated),
-        "flight_report": scoring.report_rows(workforce.flight_risk),
-        "burnout_report": scoring.report_rows(workforce.burnout_risk),
-        **fraud_tables(workforce.fraud_risk),
-    }
+    yield "period_metrics", project(metrics, *EMPLOYEE, *WINDOW_BOUNDS, *periods.MEASURES)
+    yield "window_metrics", windows.stored_layout(restated)
+    yield "flight_report", scoring.report_rows(workforce.flight_risk)
+    yield "burnout_report", scoring.report_rows(workforce.burnout_risk)
+    yield from fraud_tables(workforce.fraud_risk)
 
 
-def fraud_tables(scores: DataFrame) -> dict[str, DataFrame]:
+def fraud_tables(scores: DataFrame) -> NamedTables:
     """The fraud report and the metrics behind it, from one comparison with peers."""
     scores = checkpoint(scores)
-    return {"fraud_metrics": fraud.evidence(scores), "fraud_report": scoring.report_rows(scores)}
+    yield "fraud_metrics", fraud.evidence(scores)
+    yield "fraud_report", scoring.report_rows(scores)
 
 
 GENERATIONS: dict[str, Generation] = {"v1": first_generation, "v2": second_generation}
@@ -94,9 +93,13 @@ def stored_work_times(warehouse: Warehouse) -> Workforce:
     return workforce
 
 
-def store_company_calendar(run: Run, workforce: Workforce, clients: DataFrame | None) -> None:
-    """Write sessions and the company calendar, and let later stages read the written rows."""
+def store_sessions(run: Run, workforce: Workforce, clients: DataFrame | None) -> None:
+    """Write the sessions, and let later stages read the written rows."""
     workforce.sessions = run.replace("sessions", workforce.sessions, clients)
+
+
+def store_org_calendar(run: Run, workforce: Workforce, clients: DataFrame | None) -> None:
+    """Write the company calendar, which drops dates no longer observed, for later stages to read."""
     stored = run.replace("org_calendar", run.stamped(workforce.calendar), clients)
     workforce.calendar = stored.drop("computed_at")
 
@@ -107,27 +110,25 @@ def rebuild(run: Run, workforce: Workforce, clients: DataFrame | None, score: Ge
     A table that this generation does not fill is cleared, so that no row of an earlier one stays.
     """
     with parallel_actions(run.warehouse.spark) as submit:
-        postings = submit(checkpoint, workforce.postings)
-        store_company_calendar(run, workforce, clients)
-        workforce.postings = postings.result()
-        submit(run.replace, "employee_calendar", run.stamped(workforce.employee_calendar), clients)
+        submit(workforce.settings.prepare)
+        submit(workforce.settle_employees)
+        store_sessions(run, workforce, clients)
+    with parallel_actions(run.warehouse.spark) as submit:
         submit(run.replace, "dept_calendar", run.stamped(workforce.dept_calendar), clients)
-        tables = score(workforce, run.warehouse)
-        for table in set(SCORE_TABLES) - tables.keys():
+        store_org_calendar(run, workforce, clients)
+        submit(run.replace, "employee_calendar", run.stamped(workforce.employee_calendar), clients)
+        written = store_tables(run, score(workforce, run.warehouse), clients)
+        for table in set(SCORE_TABLES) - written.keys():
             submit(run.delete, table, clients)
-        written = store_tables(run, tables, clients)
-        expected = workforce.calendar if clients is None else clients
+        expected = workforce.spans if clients is None else clients
         warn_about_missing_clients(expected, {table: written[table] for table in REPORTS.values()})
 
 
-def store_tables(
-    run: Run, tables: Mapping[str, DataFrame], clients: DataFrame | None
-) -> dict[str, DataFrame]:
+def store_tables(run: Run, tables: NamedTables, clients: DataFrame | None) -> dict[str, DataFrame]:
     """Replace the clients' rows in several tables at once, noting the run time in each row."""
     with parallel_actions(run.warehouse.spark) as submit:
         writes = {
-            table: submit(run.replace, table, run.stamped(rows), clients)
-            for table, rows in tables.items()
+            table: submit(run.replace, table, run.stamped(rows), clients) for table, rows in tables
         }
     return {table: write.result() for table, write in writes.items()}
 

@@ -1,6 +1,6 @@
 """How the stages between punches and metrics feed each other."""
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
@@ -41,12 +41,18 @@ class Workforce:
         narrow = project(self.sessions, *EMPLOYEE_DAY, *columns)
         self.sessions = shared(narrow.repartition(*EMPLOYEE), EMPLOYEE)
 
+    def settle_employees(self) -> None:
+        """Compute postings and profiles now, and take everything about employees from them."""
+        self.postings = checkpoint(self.postings)
+        self.profiles = checkpoint(self.profiles)
+        self.spans = employees.spans_of_profiles(self.profiles)
+
     def only(self, clients: DataFrame, client_count: int) -> "Workforce":
-        """The same workforce for some of its clients, reusing sessions, calendar and postings."""
-        part = Workforce(of_clients(self.punches, clients, client_count), self.settings, self.roster)
-        part.sessions = of_clients(self.sessions, clients, client_count)
-        part.calendar = self.calendar
-        part.postings = self.postings
+        """The same workforce for some of its clients, reusing the stages that are computed."""
+        restrict = partial(of_clients, clients=clients, client_count=client_count)
+        part = Workforce(restrict(self.punches), self.settings, self.roster)
+        part.sessions, part.spans = restrict(self.sessions), restrict(self.spans)
+        part.calendar, part.profiles = self.calendar, self.profiles
         return part
 
     @cached_property
@@ -174,7 +180,7 @@ class Workforce:
 
 
 def of_clients(rows: DataFrame, clients: DataFrame, client_count: int) -> DataFrame:
-    """The punches or sessions of the listed clients, of which there are ``client_count`` at most."""
-    day = "work_day" if "work_day" in rows.columns else "event_date"
+    """Those rows about employees that belong to the ``client_count`` listed clients."""
+    spread_by = ", ".join(c for c in ("emp_id", "event_date", "event_time") if c in rows.columns)
     ids = clients.select("client_id")
-    return lookup_join(rows, ids, how="semi", spread_by=f"emp_id, {day}", lookup_rows=client_count)
+    return lookup_join(rows, ids, how="semi", spread_by=spread_by, lookup_rows=client_count)

@@ -6,7 +6,7 @@ from shiftsignal.functions.frames import project
 from shiftsignal.operators import absences, employees, leave, streaks, windows
 from shiftsignal.operators.sessions import daily_sessions
 from shiftsignal.plans.workforce import Workforce
-from shiftsignal.queries.common import open_tables, open_work_days, open_work_times
+from shiftsignal.queries.common import FolderWorkforce, open_tables, open_work_days, open_work_times
 from shiftsignal.schemas import EMPLOYEE
 from shiftsignal.sources.scratch import materialize
 
@@ -19,8 +19,12 @@ def _expected(workforce: Workforce) -> DataFrame:
     return streaks.expected_days(workforce.pattern_calendar, workforce.employee_windows)
 
 
-def _metrics_with_off_runs(workforce: Workforce) -> DataFrame:
-    runs = streaks.off_day_runs(_missed(workforce))
+def _filed(workforce: FolderWorkforce) -> DataFrame:
+    return leave.leave_days(workforce.tables["absence"], workforce.clients)
+
+
+def _metrics_with_off_runs(workforce: Workforce, missed: DataFrame) -> DataFrame:
+    runs = streaks.off_day_runs(missed)
     return streaks.with_expected_days(workforce.window_presence, _expected(workforce), runs)
 
 
@@ -37,7 +41,7 @@ def off_day_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def flight_score_with_off_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first-generation flight score, with gaps and streaks from really missed working days."""
     workforce = open_work_days(spark, data_dir)
-    scores = workforce.flight_scores(_metrics_with_off_runs(workforce))
+    scores = workforce.flight_scores(_metrics_with_off_runs(workforce, _missed(workforce)))
     steps = ("recent_days", "presence_drop", "raw_score", "risk_score")
     return project(scores, *EMPLOYEE, *windows.OFF_RUN_MEASURES, *steps)
 
@@ -56,18 +60,17 @@ def documented_leave_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def leave_adjusted_presence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Presence per window, with filed leave taken out of the expected working days."""
     workforce = open_work_days(spark, data_dir)
-    filed = leave.leave_days(workforce.tables["absence"], workforce.clients)
-    return leave.presence_net_of_leave(_expected(workforce), _missed(workforce), filed)
+    missed = leave.mark_excused(_missed(workforce), _filed(workforce))
+    return leave.presence_net_of_leave(_expected(workforce), missed)
 
 
 def flight_risk_excluding_leave(spark: SparkSession, data_dir: str) -> DataFrame:
     """Second-generation flight risk without counting filed leave as absence."""
     workforce = open_work_times(spark, data_dir)
-    filed = leave.leave_days(workforce.tables["absence"], workforce.clients)
     scores = leave.flight_risk_excluding_leave(
         workforce.period_metrics,
         workforce.periods,
-        leave.mark_punched(filed, workforce.sessions),
+        leave.mark_punched(_filed(workforce), workforce.sessions),
         workforce.settings,
     )
     return project(scores, *EMPLOYEE, "leave_b", "leave_r", "risk_score", "risk_type", "plain_score")
@@ -81,6 +84,24 @@ def detect_legit_absences(spark: SparkSession, data_dir: str) -> DataFrame:
 def unfiled_absences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inferred vacations and sick spells for which no leave is on file, for HR to follow up."""
     workforce = open_work_days(spark, data_dir)
-    filed = leave.leave_days(workforce.tables["absence"], workforce.clients)
-    personal = _inferred_days(workforce).where(f"NOT {absences.IS_CLOSURE}")
-    return absences.absence_spells(absences.not_filed(personal, filed))
+    return absences.unfiled_spells(_inferred_days(workforce), _filed(workforce))
+
+
+def presence_net_of_inferred_absences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Presence per window without the absences that are likely legitimate, where none are filed."""
+    workforce = open_work_days(spark, data_dir)
+    missed = leave.mark_excused(_missed(workforce), absences.excused(_inferred_days(workforce)))
+    return leave.presence_net_of_leave(_expected(workforce), missed)
+
+
+def flight_score_net_of_leave(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flight score with off runs, in which filed leave counts as no drop, gap or streak."""
+    workforce = open_work_days(spark, data_dir)
+    missed = materialize(leave.mark_excused(_missed(workforce), _filed(workforce)))
+    metrics = leave.with_adjusted_measures(_metrics_with_off_runs(workforce, missed), missed)
+    return project(
+        workforce.flight_scores(metrics),
+        *EMPLOYEE,
+        *("pres_b_norm_adj", "pres_r_norm_adj", "max_off_run_adj", "short_gap_count_r_adj"),
+        *("presence_drop", "risk_score"),
+    )

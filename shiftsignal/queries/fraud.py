@@ -19,6 +19,7 @@ from shiftsignal.schemas import EMPLOYEE
 from shiftsignal.sources.scratch import checkpoint, materialize
 
 _PEER_KEYS = [*EMPLOYEE, "department", "emp_role"]
+_VERDICT = ["peer_group_type", "peer_group_size", "risk_score", "risk_type"]
 
 
 def _session_measures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,8 +75,14 @@ def fraud_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def fraud_risk_measured(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fraud model on real door-mismatch, ping-pong and remote rates from paired sessions."""
     scores = fraud.fraud_risk(checkpoint(_paired_measures(spark, data_dir)))
-    verdict = ("peer_group_type", "peer_group_size", "risk_score", "risk_type")
-    return project(scores, *_PEER_KEYS, *fraud.MEASURES, *verdict)
+    return project(scores, *_PEER_KEYS, *fraud.MEASURES, *_VERDICT)
+
+
+def fraud_risk_with_window_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fraud model on the door rates that the first generation measures on daily sessions."""
+    window_metrics = open_workforce(spark, data_dir).window_metrics
+    measures = fraud.with_window_rates(_session_measures(spark, data_dir), window_metrics)
+    return project(fraud.fraud_risk(checkpoint(measures)), *_PEER_KEYS, *fraud.MEASURES, *_VERDICT)
 
 
 def peer_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from shiftsignal.functions.frames import project, union_all
 from shiftsignal.functions.text import literal
 from shiftsignal.learning import anomalies, classifiers, weights
 from shiftsignal.learning.outcomes import OUTCOMES, validate_levels, with_label
-from shiftsignal.operators import burnout, flight, periods
+from shiftsignal.operators import burnout, dashboards, flight, periods
 from shiftsignal.queries.common import FolderWorkforce, open_work_times, scratch_warehouse
 from shiftsignal.schemas import EMPLOYEE
 from shiftsignal.sources.scratch import checkpoint
@@ -56,5 +56,10 @@ def burnout_case_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def behaviour_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each employee's combined changes are: a second opinion that needs no labels."""
-    changes = periods.with_changes(open_work_times(spark, data_dir).period_metrics)
-    return anomalies.anomaly_scores(checkpoint(project(changes, *EMPLOYEE, *periods.CHANGES)))
+    workforce = open_work_times(spark, data_dir)
+    metrics = checkpoint(workforce.period_metrics)
+    changes = project(periods.with_changes(metrics), *EMPLOYEE, *periods.CHANGES)
+    return dashboards.side_by_side(
+        anomalies.anomaly_scores(changes),
+        {model: rule(metrics, workforce.settings) for model, rule in _RULES.items()},
+    )

@@ -15,11 +15,4 @@ WITH recent AS (
            coalesce(r.sessions_per_day, 0) AS sessions_per_day
     FROM fraud_employee_metrics LEFT JOIN recent r USING (client_id, emp_id)
 )
-SELECT * FROM (
-    WITH fraud_employee_metrics AS (FROM measured)
-    SELECT measured.*, peer_group_type, peer_group_size, risk_score, risk_type
-    FROM measured
-    JOIN $fraud_peer_zscores z USING (client_id, emp_id)
-    JOIN $fraud_risk_report r USING (client_id, emp_id)
-    WHERE metric = 'pingpong'
-)
+SELECT * FROM $fraud_risk_of_measures

@@ -7,10 +7,10 @@ from shiftsignal.functions.frames import aggregate, derive, project
 from shiftsignal.functions.joins import hash_join, lookup_join
 from shiftsignal.operators import punches
 from shiftsignal.operators.requests import batch_date_hints
-from shiftsignal.plans import loads
-from shiftsignal.plans.rescore import store_company_calendar
+from shiftsignal.plans import loads, rescore
+from shiftsignal.plans.parallel import parallel_actions
+from shiftsignal.plans.workforce import Workforce
 from shiftsignal.schemas import BATCH
-from shiftsignal.sources.scratch import cached
 from shiftsignal.sources.warehouse import Run, Warehouse
 from shiftsignal.streaming import runner
 
@@ -28,8 +28,8 @@ def ingest_staged_rows(
         raw = punches.staged_as_raw(batch)
         hinted = lookup_join(raw, hints, BATCH, "left", spread_by="row_no", lookup_rows=call_count)
         judged = punches.judge_rows(derive(hinted, request_id="bigint(NULL)", entry_point="'v2'"))
-        with cached(judged):
-            run.append("ingested_punches", punches.accepted_punches(judged, "batch_id"))
+        with parallel_actions(warehouse.spark) as submit:
+            submit(run.append, "ingested_punches", punches.accepted_punches(judged, "batch_id"))
             run.append("ingested_rejects", run.stamped(punches.rejected_rows(judged), "created_at"))
 
     handle = runner.once_per_batch(warehouse, "staged-rows", write)
@@ -72,8 +72,12 @@ def serve_load_calls(
     The slower reports are left to the next ``finish_loads``.
     """
 
+    def rebuild(run: Run, workforce: Workforce, clients: DataFrame) -> None:
+        rescore.store_sessions(run, workforce, clients)
+        rescore.store_org_calendar(run, workforce, clients)
+
     def handle(batch: DataFrame, _: int) -> None:
-        loads.ingest(warehouse, batch, lines, also=store_company_calendar)
+        loads.ingest(warehouse, batch, lines, also=rebuild)
         for table in ("load_log", "risk_config", "org_calendar"):
             warehouse.compact(table, runner.MAX_RUNS_PER_TABLE)
 

@@ -2,12 +2,16 @@
 
 from shiftsignal.operators import absences
 from shiftsignal.operators.seasonality import net_of_season
-from shiftsignal.queries.absences import detect_legit_absences, unfiled_absences
+from shiftsignal.queries.absences import (
+    detect_legit_absences,
+    presence_net_of_inferred_absences,
+    unfiled_absences,
+)
 from shiftsignal.queries.expected import expected_sql, with_stated_results
 from shiftsignal.queries.second_generation import seasonal_flight_risk
 from shiftsignal.sources.scratch import materialize
 from tests.builders import dates, day, punch, shifts, values, workforce
-from tests.compare import connect
+from tests.compare import assert_same_rows, connect
 
 
 def test_planted_absences_are_found_and_told_apart(spark):
@@ -32,12 +36,11 @@ def test_planted_absences_are_found_and_told_apart(spark):
 
     found = {(s.emp_id, s.absence_type, s.start_date, s.missed_days) for s in spells}
     assert found == {
-        ("rested", "vacation", day("2025-03-10"), 2),
-        ("rested", "vacation", day("2025-03-13"), 7),
+        ("rested", "vacation", day("2025-03-10"), 9),
         ("ill", "sick", day("2025-02-07"), 2),
         ("parent", "long_leave", day("2025-03-17"), 45),
         *((emp, "department_holiday", outing, 1) for emp in "xyz"),
-        *((emp, "holiday", holiday, 1) for emp in {*away, *"xyz"} - {"joiner"}),
+        *((emp, "holiday", holiday, 1) for emp in {*away, *"xyz"} - {"joiner", "rested"}),
     }
     assert all(absences.EXCUSED_CONFIDENCE <= spell.confidence < 1 for spell in spells)
 
@@ -80,6 +83,18 @@ def test_unfiled_absences_share_no_day_with_filed_leave(spark, odd_dir, odd_data
     assert not any("holiday" in spell.absence_type for spell in spells)
 
 
+def test_inferred_absences_only_ever_raise_presence(spark, odd_dir, odd_database):
+    rows = presence_net_of_inferred_absences(spark, odd_dir).toArrow()
+    unchanged = ["client_id", "emp_id", "expected_b", "expected_r", "present_b", "present_r"]
+    stated = odd_database.sql(expected_sql("leave_adjusted_presence")).to_arrow_table()
+    assert_same_rows(rows.select(unchanged), stated.select(unchanged))
+    assert any(rows["leave_r"].to_pylist())
+    for row in rows.to_pylist():
+        due = row["expected_r"] - row["leave_r"]
+        assert row["present_r"] <= due <= row["expected_r"]
+        assert row["adjusted_pct_r"] == 100 * row["present_r"] / max(due, 1)
+
+
 def test_a_quiet_season_is_no_withdrawal_but_withdrawal_still_shows(spark):
     busy, quiet = dates("2024-05-01", "2025-02-27"), dates("2025-02-28", "2025-05-30")
     punches = []

@@ -13,6 +13,7 @@ TESTED_ELSEWHERE = {
     "burnout_case_model",
     "detect_legit_absences",
     "peer_percentiles_approx",
+    "presence_net_of_inferred_absences",
     "refine_flight_weights",
     "seasonal_flight_risk",
     "smooth_peer_percentiles",
