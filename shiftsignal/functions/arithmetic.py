@@ -1,4 +1,4 @@
-"""Numeric expressions. All compute in doubles and none can raise an error, whatever a client sets."""
+"""Numeric expressions. They compute in doubles and raise no error, whatever a client sets."""
 
 from collections.abc import Iterable
 

@@ -24,7 +24,7 @@ GROUP_SALTS = 1024
 
 
 def _salt(columns: str, salts: int) -> str:
-    """One of a power of two of values. Spark would guard ``pmod`` with a null check in each scan."""
+    """``salts`` is a power of two. Spark would guard a ``pmod`` with a null check in each scan."""
     return f"hash({columns}) & {salts - 1}"
 
 

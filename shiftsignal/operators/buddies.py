@@ -41,7 +41,7 @@ def buddy_pairs(
     min_days: int = MIN_DAYS_TOGETHER,
     crowd_size: int = CROWD_SIZE,
 ) -> DataFrame:
-    """The pairs who arrived together on at least ``min_days`` dates, from stored ``first_arrivals``.
+    """The pairs who arrived together on ``min_days`` dates or more, from stored ``first_arrivals``.
 
     ``crowd_size`` only decides how the work is divided, never the result.
     """
@@ -69,7 +69,7 @@ def _slot(time: str, max_gap: int) -> str:
 
 
 def _cell(slot: str) -> str:
-    """A number for a place and slot, to count and sort by. Cells that collide merely share a task."""
+    """A number for a place and slot, to count and sort by. Colliding cells merely share a task."""
     return f"xxhash64({', '.join(_PLACE)}, {slot})"
 
 

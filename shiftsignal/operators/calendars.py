@@ -24,7 +24,7 @@ def daily_presence(sessions: DataFrame) -> DataFrame:
 
 
 def with_coverage(days: DataFrame) -> DataFrame:
-    """A workday is one on which enough of ``active_emp`` came; rows carry the calendar's settings."""
+    """A workday is one on which enough of ``active_emp`` came; rows carry the threshold."""
     coverage = percent("present_emp", "active_emp")
     return derive(
         days,

@@ -102,7 +102,7 @@ def check_period_inputs(
 
 
 def check_period_metrics(metrics: DataFrame) -> DataFrame:
-    """Audit each client's ``CRITICAL_FIELDS`` for nulls, and fractions for values outside 0 to 1."""
+    """Audit each client's ``CRITICAL_FIELDS`` for nulls, and for fractions outside 0 to 1."""
     fields = (
         {
             "field_name": literal(field),

@@ -17,7 +17,7 @@ _ACTION = "struct(intervention_id, short_text, long_description)"
 
 
 class Playbook:
-    """The catalogue of ``interventions``, and the prioritized score ``bands`` that call for them."""
+    """The catalogue of ``interventions``, and the prioritized score ``bands`` that name them."""
 
     def __init__(self, interventions: DataFrame, bands: DataFrame):
         self._interventions = interventions

@@ -23,7 +23,7 @@ def with_standard_codes(absences: DataFrame, client_codes: DataFrame) -> DataFra
 
 
 def leave_days(absences: DataFrame, clients: DataFrame) -> DataFrame:
-    """One row per employee and date of leave, with the smallest ``absence_code`` if ranges have one.
+    """One row per employee and date of leave, with the smallest ``absence_code`` of coded ranges.
 
     Before ranges are expanded, those that start together are merged and all are cut to the
     calendars of ``client_spans``, so neither copies nor an open end in 2099 cost anything.
@@ -64,7 +64,7 @@ def mark_excused(missed: DataFrame, leave: DataFrame) -> DataFrame:
 
 
 def _with_day_counts(rows: DataFrame, days: DataFrame, day: str, **kinds: str) -> DataFrame:
-    """Add ``<kind>_b`` and ``<kind>_r``: how many of ``days``, which carry windows, are of a kind."""
+    """Add ``<kind>_b`` and ``<kind>_r``: how many ``days``, which carry windows, are of a kind."""
     counts = {
         f"{kind}_{x}": f"int(count_if({test} AND {in_window(day, window)}))"
         for kind, test in kinds.items()

@@ -76,7 +76,7 @@ def score_against_baseline(points: DataFrame, factors: Mapping[str, str]) -> Dat
 
 
 def report_rows(scores: DataFrame) -> DataFrame:
-    """Scores with attributes as the rows of a report table; these models suggest no intervention."""
+    """Scores with attributes as the rows of a report; these models suggest no intervention."""
     return project(
         scores,
         *REPORT_COLUMNS[:-1],

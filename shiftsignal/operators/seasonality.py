@@ -32,7 +32,7 @@ def net_of_season(scores: DataFrame, min_cohort: int = MIN_COHORT) -> DataFrame:
     """Score the rows of ``flight_risk`` anew, against baselines that follow the season.
 
     A cohort is the employees of a client who share a recent period. Adds ``plain_score``,
-    ``plain_type``, ``cohort_size``, and the cohort's median of each change as ``seasonal_<change>``.
+    ``plain_type``, ``cohort_size``, and the cohort's median changes as ``seasonal_<change>``.
     ``scores`` is read twice.
     """
     seasonal = {

@@ -1,4 +1,4 @@
-"""Turning the key/value rows of ``risk_config`` into typed columns, and merging changes into them."""
+"""Reading the key/value rows of ``risk_config`` as typed columns, and merging changes into them."""
 
 from collections.abc import Sequence
 from functools import cached_property
@@ -87,7 +87,7 @@ class Settings:
 
     @cached_property
     def _own_values(self) -> DataFrame:
-        """A map from key to numbers for each client. All lookups of a query share this one table."""
+        """A map from key to numbers for each client. All lookups of a query share this table."""
         entries = "collect_set(struct(config_key, numbers))"
         return aggregate(self._parsed, CLIENT, _own=f"map_from_entries({entries})")
 

@@ -56,7 +56,8 @@ def off_run_measures(runs: DataFrame, short_gap_days: int = SHORT_GAP_DAYS) -> D
 def expected_days(calendar: DataFrame, employee_windows: DataFrame) -> DataFrame:
     """Per window, an employee calendar's working days (``expected_*``) and those ``present_*``."""
     counts = {}
-    for measure, test in (("expected", "is_working = 1"), ("present", "source_reason = 'presence'")):
+    kinds = {"expected": "is_working = 1", "present": "source_reason = 'presence'"}
+    for measure, test in kinds.items():
         for x, window in WINDOWS.items():
             inside = in_window("calendar_date", window)
             counts[f"{measure}_{x}"] = f"int(count_if({test} AND {inside}))"

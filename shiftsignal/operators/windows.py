@@ -157,7 +157,7 @@ def stored_layout(metrics: DataFrame) -> DataFrame:
 
 
 def presence_denominators(zero_recent_if_no_baseline: bool = True) -> dict[str, str]:
-    """The employee's own working days per window; without a baseline there is nothing to compare."""
+    """The employee's own working days per window; without a baseline, nothing can be compared."""
     recent = "if(worked_days_b = 0, 0, worked_days_r)"
     return {
         "denom_b": "worked_days_b",

@@ -40,7 +40,7 @@ def load_playbook(warehouse: Warehouse, interventions: DataFrame, named_bands: D
 
 
 def seed(warehouse: Warehouse) -> None:
-    """Store the shipped settings, and the shipped interventions unless the warehouse has its own."""
+    """Store the shipped settings, and the shipped interventions unless there are some already."""
     set_values(warehouse, seeds.GENERAL_SETTINGS | seeds.MODEL_SETTINGS)
     if not warehouse.has("interventions"):
         spark = warehouse.spark

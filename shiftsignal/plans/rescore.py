@@ -99,7 +99,7 @@ def store_sessions(run: Run, workforce: Workforce, clients: DataFrame | None) ->
 
 
 def store_org_calendar(run: Run, workforce: Workforce, clients: DataFrame | None) -> None:
-    """Write the company calendar, which drops dates no longer observed, for later stages to read."""
+    """Write the company calendar, dropping dates no longer observed, for later stages to read."""
     stored = run.replace("org_calendar", run.stamped(workforce.calendar), clients)
     workforce.calendar = stored.drop("computed_at")
 

@@ -37,7 +37,7 @@ class Workforce:
             self.roster = roster
 
     def share_sessions(self, *columns: str) -> None:
-        """Keep only these columns of the sessions, and lay them out by employee once for all stages."""
+        """Keep only these columns of the sessions, laid out by employee once for all stages."""
         narrow = project(self.sessions, *EMPLOYEE_DAY, *columns)
         self.sessions = shared(narrow.repartition(*EMPLOYEE), EMPLOYEE)
 

@@ -73,7 +73,8 @@ def flight_risk_excluding_leave(spark: SparkSession, data_dir: str) -> DataFrame
         leave.mark_punched(_filed(workforce), workforce.sessions),
         workforce.settings,
     )
-    return project(scores, *EMPLOYEE, "leave_b", "leave_r", "risk_score", "risk_type", "plain_score")
+    results = ("leave_b", "leave_r", "risk_score", "risk_type", "plain_score")
+    return project(scores, *EMPLOYEE, *results)
 
 
 def detect_legit_absences(spark: SparkSession, data_dir: str) -> DataFrame:

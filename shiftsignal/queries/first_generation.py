@@ -81,7 +81,7 @@ def adjusted_presence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The windows each employee was judged on; ``client_calls.windows_report`` orders one client's."""
+    """The windows each employee was judged on; ``client_calls`` lists one client's in order."""
     return dashboards.window_listing(_described(open_workforce(spark, data_dir)))
 
 

@@ -37,7 +37,8 @@ def refine_flight_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _learn(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
     labelled = _labelled(open_work_times(spark, data_dir), model)
-    needed = project(labelled, *EMPLOYEE, *periods.MEASURES, *periods.CHANGES, "risk_score", "label")
+    inputs = (*periods.MEASURES, *periods.CHANGES)
+    needed = project(labelled, *EMPLOYEE, *inputs, "risk_score", "label")
     predicted = classifiers.train(scratch_warehouse(spark), model, needed)
     return project(
         predicted, *EMPLOYEE, "risk_score AS rule_score", "label", "held_out", "probability"

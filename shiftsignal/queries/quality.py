@@ -29,7 +29,7 @@ def stage_guards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_period_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each client has the calendars and sessions for the period stage, and who qualifies."""
+    """Whether each client has calendars and sessions for the period stage, and who qualifies."""
     workforce = open_work_times(spark, data_dir)
     return checks.check_period_inputs(
         workforce.roster,

@@ -124,7 +124,7 @@ def seasonal_flight_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rescore_clients_v2(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild every second-generation table, and list each eligible employee's scores and levels."""
+    """Rebuild every second-generation table, and list each eligible employee's three risks."""
     inputs = open_tables(spark, data_dir).pick("attendance", "risk_config", "employees")
     warehouse = scratch_warehouse(spark, inputs)
     rescore.rescore(warehouse, "v2")

@@ -33,7 +33,9 @@ def resolve_config(spark: SparkSession, data_dir: str) -> DataFrame:
     config = tables["risk_config"]
     defaults = {key: parameters.BY_KEY[key].default for key in _COMPARED_KEYS}
     settings = [
-        setting for policy in parameters.Policy for setting in parameters.declare(policy, **defaults)
+        setting
+        for policy in parameters.Policy
+        for setting in parameters.declare(policy, **defaults)
     ]
     return Settings(config).explain(clients_in(tables["attendance"], config), settings)
 

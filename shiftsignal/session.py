@@ -29,7 +29,8 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
 
 def build_session(master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master`` it runs where ``spark-submit`` says."""
-    builder = SparkSession.builder.appName("shiftsignal").config(map=STARTUP_DEFAULTS | (conf or {}))
+    settings = STARTUP_DEFAULTS | (conf or {})
+    builder = SparkSession.builder.appName("shiftsignal").config(map=settings)
     if master:
         builder = builder.master(master)
     return apply_defaults(builder.getOrCreate())

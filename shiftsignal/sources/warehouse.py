@@ -28,7 +28,7 @@ from shiftsignal.sources.tables import empty_table
 
 
 class Warehouse:
-    """The tables under ``root``. ``opening`` holds existing tables to start from; they stay as is."""
+    """The tables under ``root``, starting from the ``opening`` tables, which are only read."""
 
     def __init__(
         self, spark: SparkSession, root: str, opening: Mapping[str, DataFrame] | None = None
@@ -81,7 +81,7 @@ class Warehouse:
                 run.rewrite(table, self.read(table))
 
     def unused_folders(self, table: str) -> list[str]:
-        """The folders of failed runs and of runs before the last rewrite; no new reader needs them."""
+        """The folders of failed runs and of those before the last rewrite, which are not read."""
         live = self._live_runs(table)
         return [
             self.root / f"{table}/{part}/run={run}"

@@ -1,4 +1,4 @@
-"""Odd rows for every input table. All ids, names and damaged texts here are made up for the tests."""
+"""Odd rows for every input table. All ids, names and damaged texts are made up for the tests."""
 
 import random
 from collections.abc import Iterator
@@ -63,18 +63,20 @@ DEPARTMENTS = ["Lab", "Lab", "Lab", "lab", " Lab", "", "  ", "Ｌａｂ", "🍳"
 DOORS = ["main"] * 12 + ["Main", "side", "", None, "vpn-ReMoTe"]
 
 DATE_TEXTS = (
-    "2025-1-5|02/03/2025|13/02/2025|31.12.2024|31-12-2024|2025-02-30|2024-02-29|29.02.2023| 2025-01-06 |"
+    "2025-1-5|02/03/2025|13/02/2025|31.12.2024|31-12-2024|"
+    "2025-02-30|2024-02-29|29.02.2023| 2025-01-06 |"
     "0000-01-01|25-01-05|2025/01/05|2025-01-05 x|\t2025-01-05|٢٠٢٥-01-05|2025-001-05|00/10/2025|"
 ).split("|")
 TIME_TEXTS = (
-    "9:5|09:05:07|23:59:59.5|08:00:00.4999999|08:00:00.12345678|12:00 AM|12:30pm|1:02:03.5 Pm|0:30 AM|"
+    "9:5|09:05:07|23:59:59.5|08:00:00.4999999|08:00:00.12345678|"
+    "12:00 AM|12:30pm|1:02:03.5 Pm|0:30 AM|"
     "13:00 PM|24:00|9:60|9:00:60|9|9:00  AM|9:00.5|9:00:|11:59:59.9 PM| 7:00 |"
 ).split("|")
 SOURCE_TEXTS = [None, "", " 7 ", "+3", "-32768", "32768", "1.0", "x", "0" * 30 + "1"]
 
 GOOD_LINE = "other,e1,2025-01-06,08:00,North,Lab,Clerk,b1,main"
 LINES = [
-    "﻿" + GOOD_LINE,
+    "\ufeff" + GOOD_LINE,
     GOOD_LINE + "\r",
     GOOD_LINE + "\r",
     GOOD_LINE + "\r\r",
@@ -133,7 +135,8 @@ def _attendance(draw: random.Random) -> Iterator[dict]:
                 chance = 0.97 - 0.08 * number * recent if each.weekday() < 5 else 0.1
                 if draw.random() > chance:
                     continue
-                start = 30_000 + 8 * number + drift * recent + draw.randrange(2 + 600 * (number > 3))
+                jitter = draw.randrange(2 + 600 * (number > 3))
+                start = 30_000 + 8 * number + drift * recent + jitter
                 times = [start, start + 30_000 - 2 * drift * recent + draw.randrange(3600)]
                 times += draw.choice([[], [], [], times, range(start + 999, start + 5000, 900)])
                 for at in times:
@@ -150,12 +153,13 @@ def _staging() -> Iterator[dict]:
     changes = [{"t3": text} for text in [*DATE_TEXTS, None, "2025-01-05\n"]]
     changes += [{"t4": text} for text in [*TIME_TEXTS, None, "9:00\n"]]
     changes += [{"t10": text} for text in SOURCE_TEXTS]
-    changes += [{"t2": None}, {"t2": "  "}, {"t2": " "}, {"t5": None}, {"t9": "x" * 201}]
+    changes += [{"t2": None}, {"t2": "  "}, {"t2": "\u00a0"}, {"t5": None}, {"t9": "x" * 201}]
     changes += [{"t9": f" {'x' * 200} "}]
     numbers = count(FIRST_ID)
     for client in ("ODD", "odd ", "  ", "never called"):
         for change in changes:
-            yield good | change | {"row_no": next(numbers), "client_id": client, "batch_id": "batch"}
+            origin = {"row_no": next(numbers), "client_id": client, "batch_id": "batch"}
+            yield good | change | origin
     for text in ("0001-01-01", "10/10/1582", "31.12.9999"):
         yield good | {"row_no": next(numbers), "client_id": "odd", "batch_id": "old", "t3": text}
 
@@ -163,7 +167,10 @@ def _staging() -> Iterator[dict]:
 def _requests() -> Iterator[dict]:
     columns = ("client_id", "entry_point", "csv_path", "batch_id", "has_header", "date_hint")
     for number, call in enumerate(CALLS):
-        passed = {"calendar_work_threshold_pct": f" {number}", "flight_w_drop": ["", None][number % 2]}
+        passed = {
+            "calendar_work_threshold_pct": f" {number}",
+            "flight_w_drop": None if number % 2 else "",
+        }
         row = dict(zip(columns, call, strict=True))
         yield row | {"request_id": FIRST_ID + number, "overrides": passed}
 

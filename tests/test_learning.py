@@ -11,9 +11,11 @@ from hypothesis.extra.numpy import arrays
 from shiftsignal.functions.frames import derive
 from shiftsignal.learning import anomalies, classifiers, weights
 from shiftsignal.queries import learning
-from shiftsignal.queries.expected import with_stated_results
+from shiftsignal.queries.expected import expected_sql, with_stated_results
 from tests.builders import records, values
 
+SIGNAL_VALUES = st.sampled_from([0, 0.3, 1])
+
 
 def auc(scores, labels):
     scores, labels = np.array(scores), np.array(labels)
@@ -45,7 +47,7 @@ def employees(spark, count, label=lambda row, draw: 0, extra=()):
 
 
 @settings(max_examples=60, deadline=None, database=None, derandomize=True)
-@given(arrays(float, st.tuples(st.integers(1, 12), st.just(7)), elements=st.sampled_from([0, 0.3, 1])))
+@given(arrays(float, st.tuples(st.integers(1, 12), st.just(7)), elements=SIGNAL_VALUES))
 def test_no_shift_of_weight_improves_the_best_shares(rows):
     moments = rows.T @ rows / len(rows)
     shares = weights.best_shares(moments)
@@ -54,7 +56,7 @@ def test_no_shift_of_weight_improves_the_best_shares(rows):
     assert slope @ shares - slope.min() < 1e-6
 
 
-def test_refined_weights_have_the_loss_they_claim_and_beat_random_ones(spark, odd_dir, odd_database):
+def test_refined_weights_have_their_claimed_loss_and_beat_random_ones(spark, odd_dir, odd_database):
     known = """
         SELECT -presence_change, absence_change, -hours_change, arrival_change / 60,
                -departure_change / 60, non_workday_change / 5, label
@@ -129,7 +131,7 @@ def test_one_class_or_none_gives_a_constant(warehouse, label, probability):
 )
 def test_every_scored_employee_gets_a_probability(spark, odd_dir, odd_database, query, report):
     rows = query(spark, odd_dir).collect()
-    scored = odd_database.sql(with_stated_results(f"SELECT client_id, emp_id, risk_score FROM {report}"))
+    scored = odd_database.sql(expected_sql(report)).select("client_id, emp_id, risk_score")
     assert sorted(row[:3] for row in rows) == sorted(scored.fetchall())
     for row in rows:
         assert 0 <= row.probability <= 1

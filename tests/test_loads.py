@@ -42,7 +42,8 @@ def test_a_reload_leaves_nothing_of_the_earlier_load_and_spares_others(warehouse
     quoted = write_csv(tmp_path / "quoted.csv", STAFF, quote='"')
     for client in ("acme", "other"):
         summary = client_calls.upload_client_file(warehouse, client, quoted)
-    assert values(summary, "loaded_rows", "rejected_rows", "date_max") == [(len(STAFF), 1, YEAR[-1])]
+    figures = values(summary, "loaded_rows", "rejected_rows", "date_max")
+    assert figures == [(len(STAFF), 1, YEAR[-1])]
     assert warehouse.read("attendance_staging").count() == 0
     untouched = values(client_calls.risk_report(warehouse, "other", "flight"))
 
@@ -71,7 +72,8 @@ def test_a_reload_leaves_nothing_of_the_earlier_load_and_spares_others(warehouse
     ],
 )
 def test_a_refused_call_changes_nothing(spark, warehouse, call, status):
-    opened = Warehouse(spark, warehouse.root.path, {"attendance": table(spark, "attendance", STAFF)})
+    stored = {"attendance": table(spark, "attendance", STAFF)}
+    opened = Warehouse(spark, warehouse.root.path, stored)
     with pytest.raises(client_calls.LoadRefused, match=status):
         client_calls.load_client_data(opened, **call, overrides={"flight_w_drop": 1})
     assert opened.read("attendance").count() == len(STAFF)
@@ -87,7 +89,7 @@ def test_bad_arguments_are_refused_before_anything_runs(warehouse):
         rescore.rescore(warehouse, client_ids=[""])
 
 
-def test_a_load_that_fails_while_scoring_is_finished_by_the_next_start(spark, tmp_path, monkeypatch):
+def test_a_load_that_fails_in_scoring_is_finished_by_the_next_start(spark, tmp_path, monkeypatch):
     opening = {"attendance_staging": table(spark, "attendance_staging", staged("acme", "b", STAFF))}
     call = {"request_id": 1, "client_id": "acme", "entry_point": "v2", "batch_id": "b"}
     calls, lines = table(spark, "load_requests", [call]), table(spark, "csv_lines")

@@ -27,7 +27,8 @@ def test_pairing_leaves_out_breaks_and_finds_ping_pong(spark):
     staff = workforce(spark, [punch("e", "2025-01-06", at) for at in times])
     days = paired_session_days(staff.punches)
     assert values(days, "sessions_cnt", "minutes_sum", "first_in") == [(3, 210, seconds("08:00"))]
-    assert values(windows.window_metrics(days, staff.employee_windows), "pingpong_pct_r") == [(100,)]
+    metrics = windows.window_metrics(days, staff.employee_windows)
+    assert values(metrics, "pingpong_pct_r") == [(100,)]
 
 
 def test_long_days_include_their_limit_and_late_starts_do_not(spark):
@@ -85,8 +86,9 @@ def test_wild_settings_of_one_client_fail_nobody(spark):
     ]
     staff = workforce(spark, punches, config)
     first_generation = staff.flight_scores(staff.window_presence)
-    assert values(first_generation, "max(risk_score)", "count(score_explanation)") == [(2**31 - 1, 3)]
-    assert values(staff.flight_risk, "min(risk_score)", "count(score_explanation)") == [(-(2**31), 2)]
+    explained = "count(score_explanation)"
+    assert values(first_generation, "max(risk_score)", explained) == [(2**31 - 1, 3)]
+    assert values(staff.flight_risk, "min(risk_score)", explained) == [(-(2**31), 2)]
 
 
 def test_the_audit_finds_nulls_and_stray_fractions(spark):

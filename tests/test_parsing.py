@@ -31,7 +31,8 @@ def test_detection_tries_month_first_and_takes_only_real_dates(spark):
 
 
 def test_a_hint_allows_one_format_and_an_unknown_hint_none(spark):
-    hints = {"dd/mm/yyyy": day("2025-03-02"), None: day("2025-02-03"), "yyyy-mm-dd": None, "x": None}
+    hints = {"dd/mm/yyyy": day("2025-03-02"), None: day("2025-02-03")}
+    hints |= dict.fromkeys(["yyyy-mm-dd", "x"])
     assert read_all(spark, hints, parse_date("'02/03/2025'", "text")) == hints
 
 
@@ -47,7 +48,8 @@ def test_every_minute_reads_back_from_both_clocks(spark):
 
 
 def test_times_out_of_range_are_null_and_rounding_stays_in_the_day(spark):
-    expected = dict.fromkeys(["24:00", "25:99", "9:60", "0:10 AM", "13:00 PM", "9:00  AM", "9", None])
+    invalid = ["24:00", "25:99", "9:60", "0:10 AM", "13:00 PM", "9:00  AM", "9", None]
+    expected = dict.fromkeys(invalid)
     expected["23:59:59.9"] = seconds("23:59:59")
     assert read_all(spark, expected, parse_time("text")) == expected
 
@@ -96,7 +98,7 @@ def test_stray_quotes_spoil_only_uploaded_lines(spark):
 def test_each_file_loses_exactly_its_header_however_it_is_split(spark, tmp_path):
     body = [f"acme,e{n},2025-01-06,08:00,,,,,door" for n in range(300)]
     (tmp_path / "unix.csv").write_bytes("\n".join(["header", *body]).encode())
-    (tmp_path / "dos.csv").write_bytes("\r\n".join(["﻿header", "", *body, ""]).encode())
+    (tmp_path / "dos.csv").write_bytes("\r\n".join(["\ufeffheader", "", *body, ""]).encode())
     with sql_conf(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         rows = read_punch_csv(spark, str(tmp_path))
         assert values(rows, "t2", "t9") == sorted([(f"e{n}", "door") for n in range(300)] * 2)

@@ -50,7 +50,9 @@ def test_the_top_employees_are_cut_down_before_the_shuffle(spark, odd_dir):
     assert any(step.startswith("WindowGroupLimit") and "Partial" in step for step in steps)
 
 
-@pytest.mark.parametrize("name", ["normalize_punches", "assign_interventions", "dept_work_calendar"])
+@pytest.mark.parametrize(
+    "name", ["normalize_punches", "assign_interventions", "dept_work_calendar"]
+)
 def test_results_are_the_same_when_nothing_is_small_enough_to_broadcast(
     spark, odd_dir, odd_database, monkeypatch, name
 ):

@@ -151,7 +151,8 @@ def test_percentile_steps(spark, defaults):
 
 
 def test_peers_without_spread_give_way_to_the_whole_client(spark):
-    rows = [("acme", emp, dept, "Clerk", 3, x) for emp, dept, x in zip("abcd", "LLLM", [0.1] * 3 + [0.5])]
+    rows = [("acme", emp, "Lab", "Clerk", 3, 0.1) for emp in "abc"]
+    rows.append(("acme", "d", "Sales", "Clerk", 3, 0.5))
     columns = "client_id string, emp_id string, department string, emp_role string"
     employees = frame(spark, f"{columns}, min_peer_group_size int, x double", rows)
     assert values(peers.with_peer_zscores(employees, ["x"]), "peer_group_type", "x_zscore") == [
