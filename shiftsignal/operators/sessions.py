@@ -24,8 +24,9 @@ SESSION_COLUMNS = [
 # What has to be known about some punches of a day to merge them with the others.
 PART_COLUMNS = [*EMPLOYEE_DAY, "first_time", "last_time", "in_door", "out_door", "punches"]
 
-# What period metrics need. Unlike the doors, these are aggregated without sorting the punches.
+# What metrics need. Unlike the doors, the times are aggregated without sorting the punches.
 TIME_COLUMNS = ["first_time", "last_time", "punches"]
+DOOR_COLUMNS = ["in_door", "out_door", "any_remote"]
 
 # What pairing a day's punches finds out.
 PAIRED_COLUMNS = [
@@ -91,7 +92,7 @@ def single_session_days(sessions: DataFrame) -> DataFrame:
         sessions,
         *EMPLOYEE_DAY,
         sessions_cnt="1",
-        minutes_sum="minutes_worked",
+        minutes_sum=MINUTES_WORKED,
         first_in=f"{ARRIVAL_MINUTE} * 60",
         any_remote_day="any_remote",
         door_mismatch_day="if(in_door != out_door, 1, 0)",

@@ -111,7 +111,7 @@ def rebuild(run: Run, workforce: Workforce, clients: DataFrame | None, score: Ge
     """
     with parallel_actions(run.warehouse.spark) as submit:
         submit(workforce.settings.prepare)
-        submit(workforce.settle_employees)
+        submit(_describe_employees, workforce)
         store_sessions(run, workforce, clients)
     with parallel_actions(run.warehouse.spark) as submit:
         submit(run.replace, "dept_calendar", run.stamped(workforce.dept_calendar), clients)
@@ -124,6 +124,11 @@ def rebuild(run: Run, workforce: Workforce, clients: DataFrame | None, score: Ge
         warn_about_missing_clients(expected, {table: written[table] for table in REPORTS.values()})
 
 
+def _describe_employees(workforce: Workforce) -> None:
+    workforce.postings = checkpoint(workforce.postings)
+    workforce.settle_profiles()
+
+
 def store_tables(run: Run, tables: NamedTables, clients: DataFrame | None) -> dict[str, DataFrame]:
     """Replace the clients' rows in several tables at once, noting the run time in each row."""
     with parallel_actions(run.warehouse.spark) as submit:

@@ -41,9 +41,8 @@ class Workforce:
         narrow = project(self.sessions, *EMPLOYEE_DAY, *columns)
         self.sessions = shared(narrow.repartition(*EMPLOYEE), EMPLOYEE)
 
-    def settle_employees(self) -> None:
-        """Compute postings and profiles now, and take everything about employees from them."""
-        self.postings = checkpoint(self.postings)
+    def settle_profiles(self) -> None:
+        """Compute the profiles now. They also hold the spans, which saves a scan of the punches."""
         self.profiles = checkpoint(self.profiles)
         self.spans = employees.spans_of_profiles(self.profiles)
 
@@ -77,8 +76,9 @@ class Workforce:
 
     @cached_property
     def spans(self) -> DataFrame:
-        """Each employee with their first and last day."""
-        return shared(employees.employee_spans(self.sessions), EMPLOYEE)
+        """Each employee's first and last day, from the punches, so as not to wait for sessions."""
+        days = self.punches.withColumnRenamed("event_date", "work_day")
+        return shared(employees.employee_spans(days), EMPLOYEE)
 
     @cached_property
     def clients(self) -> DataFrame:
@@ -99,7 +99,7 @@ class Workforce:
     @cached_property
     def dept_calendar(self) -> DataFrame:
         """The department calendars."""
-        members = employees.latest_departments(self.postings)
+        members = shared(employees.latest_departments(self.postings), EMPLOYEE)
         return calendars.dept_calendar(self.sessions, members, self.settings)
 
     @cached_property
@@ -133,10 +133,13 @@ class Workforce:
         """The first-generation metrics."""
         return windows.window_metrics(single_session_days(self.sessions), self.employee_windows)
 
+    def with_company_workdays(self, metrics: DataFrame) -> DataFrame:
+        """Add to window metrics the company's workdays in each window, for the flight score."""
+        return lookup_join(metrics, windows.company_workdays(self.calendar, self.client_windows))
+
     def flight_scores(self, metrics: DataFrame) -> DataFrame:
-        """The first-generation flight scores of window metrics, against the company's workdays."""
-        workdays = windows.company_workdays(self.calendar, self.client_windows)
-        return window_scores.flight_scores(lookup_join(metrics, workdays), self.settings)
+        """The first-generation flight scores of window metrics."""
+        return window_scores.flight_scores(self.with_company_workdays(metrics), self.settings)
 
     @cached_property
     def periods(self) -> DataFrame:

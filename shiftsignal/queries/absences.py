@@ -79,18 +79,18 @@ def flight_risk_excluding_leave(spark: SparkSession, data_dir: str) -> DataFrame
 
 def detect_legit_absences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holidays, vacations and sick spells inferred from the punches alone, with a confidence."""
-    return absences.absence_spells(_inferred_days(open_work_days(spark, data_dir)))
+    return absences.absence_spells(_inferred_days(open_work_days(spark, data_dir, described=True)))
 
 
 def unfiled_absences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inferred vacations and sick spells for which no leave is on file, for HR to follow up."""
-    workforce = open_work_days(spark, data_dir)
+    workforce = open_work_days(spark, data_dir, described=True)
     return absences.unfiled_spells(_inferred_days(workforce), _filed(workforce))
 
 
 def presence_net_of_inferred_absences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Presence per window without the absences that are likely legitimate, where none are filed."""
-    workforce = open_work_days(spark, data_dir)
+    workforce = open_work_days(spark, data_dir, described=True)
     missed = leave.mark_excused(_missed(workforce), absences.excused(_inferred_days(workforce)))
     return leave.presence_net_of_leave(_expected(workforce), missed)
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shiftsignal.operators.employees import clients_in
 from shiftsignal.operators.sessions import TIME_COLUMNS
 from shiftsignal.operators.settings import Settings
+from shiftsignal.plans.parallel import parallel_actions
 from shiftsignal.plans.workforce import Workforce
 from shiftsignal.session import apply_defaults
 from shiftsignal.sources.scratch import scratch_path
@@ -32,25 +33,35 @@ class FolderWorkforce(Workforce):
         return self.tables["employees"]
 
 
-def open_workforce(spark: SparkSession, data_dir: str) -> FolderWorkforce:
-    """For jobs that read the sessions once; Spark drops whatever they do not need."""
-    return FolderWorkforce(spark, data_dir)
+def open_workforce(spark: SparkSession, data_dir: str, described: bool = False) -> FolderWorkforce:
+    """For jobs that read the sessions once; ``described`` if they also need the profiles."""
+    workforce = FolderWorkforce(spark, data_dir)
+    if described:
+        with parallel_actions(spark) as submit:
+            submit(workforce.settings.prepare)
+            workforce.settle_profiles()
+    return workforce
 
 
-def open_work_days(spark: SparkSession, data_dir: str) -> FolderWorkforce:
+def open_work_days(spark: SparkSession, data_dir: str, described: bool = False) -> FolderWorkforce:
     """For jobs that ask several times on which days each employee came."""
-    workforce = FolderWorkforce(spark, data_dir)
+    workforce = open_workforce(spark, data_dir, described)
     workforce.share_sessions()
     return workforce
 
 
-def open_work_times(spark: SparkSession, data_dir: str) -> FolderWorkforce:
+def open_work_times(spark: SparkSession, data_dir: str, described: bool = False) -> FolderWorkforce:
     """For jobs that also need the times of those days, as period metrics do."""
-    workforce = FolderWorkforce(spark, data_dir)
+    workforce = open_workforce(spark, data_dir, described)
     workforce.share_sessions(*TIME_COLUMNS)
     return workforce
 
 
+def open_risks(spark: SparkSession, data_dir: str) -> FolderWorkforce:
+    """For jobs on the second-generation reports, which need times and profiles."""
+    return open_work_times(spark, data_dir, described=True)
+
+
 def scratch_warehouse(
     spark: SparkSession, opening: Mapping[str, DataFrame] | None = None
 ) -> Warehouse:

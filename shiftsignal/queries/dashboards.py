@@ -5,14 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from shiftsignal.functions.frames import project
 from shiftsignal.operators import dashboards, flight, history
 from shiftsignal.plans import history as history_jobs
-from shiftsignal.queries.common import open_work_times, scratch_warehouse
+from shiftsignal.queries.common import open_risks, open_work_times, scratch_warehouse
 from shiftsignal.schemas import ATTRIBUTES, EMPLOYEE
 
 _SCORED = [*ATTRIBUTES, "risk_score", "risk_type"]
 
 
 def _all_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    risks = open_work_times(spark, data_dir).risks
+    risks = open_risks(spark, data_dir).risks
     return dashboards.stack_models(risks, [*EMPLOYEE, *_SCORED])
 
 
@@ -29,12 +29,12 @@ def risk_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The factors behind each flight, burnout and fraud score, ranked by their points."""
-    return dashboards.ranked_factors(open_work_times(spark, data_dir).risks)
+    return dashboards.ranked_factors(open_risks(spark, data_dir).risks)
 
 
 def flight_burnout_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employees who overwork and withdraw at once."""
-    workforce = open_work_times(spark, data_dir)
+    workforce = open_risks(spark, data_dir)
     return dashboards.flight_burnout_overlap(workforce.flight_risk, workforce.burnout_risk)
 
 
@@ -61,6 +61,6 @@ def risk_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_level_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write an alert for each time that an employee moved up to high or critical risk."""
-    workforce, warehouse = open_work_times(spark, data_dir), scratch_warehouse(spark)
+    workforce, warehouse = open_risks(spark, data_dir), scratch_warehouse(spark)
     history_jobs.raise_alerts(warehouse, history_jobs.past_scores(workforce), workforce.profiles)
     return warehouse.read("risk_alerts").drop("computed_at")

@@ -8,10 +8,11 @@ from shiftsignal.functions.text import literal
 from shiftsignal.operators import dashboards, window_scores, windows
 from shiftsignal.operators.employees import with_latest_attributes
 from shiftsignal.operators.interventions import Playbook
-from shiftsignal.operators.sessions import paired_session_days
+from shiftsignal.operators.sessions import DOOR_COLUMNS, TIME_COLUMNS, paired_session_days
 from shiftsignal.plans import rescore
 from shiftsignal.plans.workforce import Workforce
 from shiftsignal.queries.common import (
+    FolderWorkforce,
     open_tables,
     open_work_days,
     open_work_times,
@@ -25,9 +26,12 @@ from shiftsignal.sources.scratch import checkpoint
 _INTEGRITY_STEPS = ("rate_scale", "odd_pct", "door_pct", "ping_pct", "risk_score")
 
 
-def _playbook(spark: SparkSession, data_dir: str) -> Playbook:
-    tables = open_tables(spark, data_dir)
-    return Playbook(tables["interventions"], tables["risk_interventions"])
+def _playbook(workforce: FolderWorkforce) -> Playbook:
+    return Playbook(workforce.tables["interventions"], workforce.tables["risk_interventions"])
+
+
+def _publish_report(workforce: FolderWorkforce, table: str, scores: DataFrame) -> DataFrame:
+    return publish(table, _playbook(workforce).report(scores), workforce.punches)
 
 
 def _integrity(workforce: Workforce, metrics: DataFrame) -> DataFrame:
@@ -51,7 +55,7 @@ def analysis_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each employee's presence, hours, long and late days and door anomalies per window."""
-    workforce = open_workforce(spark, data_dir)
+    workforce = open_workforce(spark, data_dir, described=True)
     rows = windows.stored_layout(_described(workforce))
     return project(publish("window_metrics", rows, workforce.punches), *EMPLOYEE, *windows.MEASURES)
 
@@ -82,7 +86,7 @@ def adjusted_presence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The windows each employee was judged on; ``client_calls`` lists one client's in order."""
-    return dashboards.window_listing(_described(open_workforce(spark, data_dir)))
+    return dashboards.window_listing(_described(open_workforce(spark, data_dir, described=True)))
 
 
 def flight_score_v1(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,45 +121,48 @@ def workload_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_interventions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest one intervention for each of an employee's three scores."""
     workforce = open_workforce(spark, data_dir)
-    metrics, settings = checkpoint(workforce.window_metrics), workforce.settings
+    workforce.share_sessions(*TIME_COLUMNS, *DOOR_COLUMNS)
+    metrics = checkpoint(workforce.with_company_workdays(workforce.window_metrics))
+    settings = workforce.settings
     scores = (
-        workforce.flight_scores(metrics),
+        window_scores.flight_scores(metrics, settings),
         window_scores.integrity_scores(metrics, settings),
         window_scores.workload_scores(metrics, settings),
     )
     scored = [*EMPLOYEE, "risk_type", "risk_score"]
     stacked = union_all(project(rows, *scored, "min_score_to_act") for rows in scores)
     suggestion = ("intervention_id", "priority", "intervention_short", "intervention_detail")
-    return project(_playbook(spark, data_dir).suggest(stacked), *scored, *suggestion)
+    return project(_playbook(workforce).suggest(stacked), *scored, *suggestion)
+
+
+def _flight_report(workforce: FolderWorkforce) -> DataFrame:
+    described = with_latest_attributes(workforce.window_presence, workforce.profiles)
+    return _publish_report(workforce, "flight_report", workforce.flight_scores(described))
 
 
 def flight_report_v1(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the flight report: score, suggested intervention and explanation per employee."""
-    workforce = open_work_days(spark, data_dir)
-    scores = workforce.flight_scores(
-        with_latest_attributes(workforce.window_presence, workforce.profiles)
-    )
-    return publish("flight_report", _playbook(spark, data_dir).report(scores), workforce.punches)
+    return _flight_report(open_work_days(spark, data_dir, described=True))
 
 
 def integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the integrity report: score, suggested intervention and explanation per employee."""
-    workforce = open_workforce(spark, data_dir)
+    workforce = open_workforce(spark, data_dir, described=True)
     scores = _integrity(workforce, _described(workforce))
-    return publish("fraud_report", _playbook(spark, data_dir).report(scores), workforce.punches)
+    return _publish_report(workforce, "fraud_report", scores)
 
 
 def workload_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the workload report: score, suggested intervention and explanation per employee."""
-    workforce = open_workforce(spark, data_dir)
+    workforce = open_workforce(spark, data_dir, described=True)
     scores = _workload(workforce, _described(workforce))
-    return publish("burnout_report", _playbook(spark, data_dir).report(scores), workforce.punches)
+    return _publish_report(workforce, "burnout_report", scores)
 
 
 def flight_report_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written flight report as applications show it; ``client_calls`` has it for one client."""
-    report = flight_report_v1(spark, data_dir)
-    return dashboards.flight_listing(report, analysis_windows(spark, data_dir))
+    workforce = open_work_days(spark, data_dir, described=True)
+    return dashboards.flight_listing(_flight_report(workforce), workforce.client_windows)
 
 
 def rescore_clients_v1(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,14 +7,15 @@ from shiftsignal.operators import buddies, fraud, peers, scoring
 from shiftsignal.operators.calendars import with_workdays
 from shiftsignal.operators.employees import clients_in, with_attributes
 from shiftsignal.operators.groups import connected_groups
-from shiftsignal.operators.sessions import PAIRED_COLUMNS, paired_session_days
-from shiftsignal.plans import rescore
-from shiftsignal.queries.common import (
-    open_tables,
-    open_work_times,
-    open_workforce,
-    scratch_warehouse,
+from shiftsignal.operators.sessions import (
+    DOOR_COLUMNS,
+    PAIRED_COLUMNS,
+    TIME_COLUMNS,
+    paired_session_days,
 )
+from shiftsignal.plans import rescore
+from shiftsignal.plans.workforce import Workforce
+from shiftsignal.queries.common import open_risks, open_tables, open_workforce, scratch_warehouse
 from shiftsignal.schemas import EMPLOYEE
 from shiftsignal.sources.scratch import checkpoint, materialize
 
@@ -22,15 +23,14 @@ _PEER_KEYS = [*EMPLOYEE, "department", "emp_role"]
 _VERDICT = ["peer_group_type", "peer_group_size", "risk_score", "risk_type"]
 
 
-def _session_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    workforce = open_work_times(spark, data_dir)
+def _session_measures(workforce: Workforce) -> DataFrame:
     described = with_attributes(workforce.period_metrics, workforce.profiles)
     return fraud.session_measures(described, workforce.settings)
 
 
 def _paired_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paired days also say who was present when, so they stand in for the daily sessions."""
-    workforce = open_workforce(spark, data_dir)
+    workforce = open_workforce(spark, data_dir, described=True)
     workforce.sessions = paired_session_days(workforce.punches)
     workforce.share_sessions(*PAIRED_COLUMNS)
     periods = with_workdays(workforce.periods)
@@ -40,18 +40,18 @@ def _paired_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_employee_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five measures per employee that the fraud model compares with peers."""
-    measures = _session_measures(spark, data_dir)
+    measures = _session_measures(open_risks(spark, data_dir))
     return project(measures, *_PEER_KEYS, "days_analyzed", *fraud.MEASURES, "punches_per_day")
 
 
 def peer_group_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The norms of the fraud measures by department and role, by department, and by client."""
-    return peers.peer_group_stats(_session_measures(spark, data_dir), fraud.MEASURES)
+    return peers.peer_group_stats(_session_measures(open_risks(spark, data_dir)), fraud.MEASURES)
 
 
 def fraud_peer_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each measure against the narrowest large-enough peer group, as z-score and percentile."""
-    return fraud.zscores_by_measure(open_work_times(spark, data_dir).fraud_risk)
+    return fraud.zscores_by_measure(open_risks(spark, data_dir).fraud_risk)
 
 
 def smooth_peer_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,11 +64,11 @@ def smooth_peer_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the fraud metrics and report: a score for standing out, its level and a breakdown."""
-    workforce = open_work_times(spark, data_dir)
+    workforce = open_risks(spark, data_dir)
     tables = rescore.fraud_tables(workforce.fraud_risk)
     with scratch_warehouse(spark).run("fraud") as run:
-        report = rescore.store_tables(run, tables, clients_in(workforce.punches))["fraud_report"]
-    rescore.warn_about_missing_clients(workforce.punches, {"fraud_report": report})
+        report = rescore.store_tables(run, tables, clients_in(workforce.profiles))["fraud_report"]
+    rescore.warn_about_missing_clients(workforce.profiles, {"fraud_report": report})
     return project(report, *scoring.REPORT_COLUMNS)
 
 
@@ -80,8 +80,9 @@ def fraud_risk_measured(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_risk_with_window_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fraud model on the door rates that the first generation measures on daily sessions."""
-    window_metrics = open_workforce(spark, data_dir).window_metrics
-    measures = fraud.with_window_rates(_session_measures(spark, data_dir), window_metrics)
+    workforce = open_workforce(spark, data_dir, described=True)
+    workforce.share_sessions(*TIME_COLUMNS, *DOOR_COLUMNS)
+    measures = fraud.with_window_rates(_session_measures(workforce), workforce.window_metrics)
     return project(fraud.fraud_risk(checkpoint(measures)), *_PEER_KEYS, *fraud.MEASURES, *_VERDICT)
 
 
@@ -92,7 +93,7 @@ def peer_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schedule_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who arrives or leaves unusually early or late compared with their peers."""
-    return fraud.schedule_outliers(open_work_times(spark, data_dir).fraud_measures)
+    return fraud.schedule_outliers(open_risks(spark, data_dir).fraud_measures)
 
 
 def buddy_punch_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,15 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftsignal.operators import burnout, checks, flight, fraud
-from shiftsignal.operators.employees import clients_in
-from shiftsignal.queries.common import open_work_times
+from shiftsignal.operators.employees import clients_in, employee_spans
+from shiftsignal.operators.sessions import TIME_COLUMNS
+from shiftsignal.queries.common import open_work_times, open_workforce
 from shiftsignal.queries.second_generation import period_metrics
-from shiftsignal.sources.scratch import checkpoint
+from shiftsignal.schemas import EMPLOYEE_DAY
+from shiftsignal.sources.scratch import checkpoint, materialize
 
 
 def stage_guards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which stage lacked input or wrote nothing, for every client that any table knows."""
-    workforce = open_work_times(spark, data_dir)
+    workforce = open_workforce(spark, data_dir)
+    workforce.sessions = materialize(workforce.sessions.select(*EMPLOYEE_DAY, *TIME_COLUMNS))
+    workforce.spans = checkpoint(employee_spans(workforce.sessions))
+    workforce.calendar = checkpoint(workforce.calendar)
     metrics, settings = checkpoint(workforce.period_metrics), workforce.settings
     stages = {
         "attendance": workforce.punches,

@@ -9,6 +9,7 @@ from shiftsignal.operators.seasonality import net_of_season
 from shiftsignal.plans import rescore
 from shiftsignal.plans.workforce import Workforce
 from shiftsignal.queries.common import (
+    open_risks,
     open_tables,
     open_work_times,
     open_workforce,
@@ -39,7 +40,7 @@ def period_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the window metrics table from period metrics, for readers of the older layout."""
-    workforce = open_work_times(spark, data_dir)
+    workforce = open_risks(spark, data_dir)
     described = with_attributes(workforce.period_metrics, workforce.profiles)
     rows = windows.stored_layout(windows.from_period_metrics(described))
     return project(
@@ -88,19 +89,19 @@ def burnout_factor_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _publish_report(workforce: Workforce, table: str, scores: DataFrame) -> DataFrame:
     report = publish(table, scoring.report_rows(scores), workforce.punches)
-    rescore.warn_about_missing_clients(workforce.punches, {table: report})
+    rescore.warn_about_missing_clients(workforce.profiles, {table: report})
     return project(report, *scoring.REPORT_COLUMNS)
 
 
 def flight_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the flight report: a score for withdrawal, its level and a breakdown."""
-    workforce = open_work_times(spark, data_dir)
+    workforce = open_risks(spark, data_dir)
     return _publish_report(workforce, "flight_report", workforce.flight_risk)
 
 
 def burnout_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the burnout report: a score for overwork, its level and a breakdown."""
-    workforce = open_work_times(spark, data_dir)
+    workforce = open_risks(spark, data_dir)
     return _publish_report(workforce, "burnout_report", workforce.burnout_risk)
 
 

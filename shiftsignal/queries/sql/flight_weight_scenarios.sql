@@ -1,37 +1,37 @@
 -- Every scenario is scored as a client of its own, whose id begins with the scenario's number.
-WITH scenarios (n, scenario) AS (
-    VALUES (0, 'current'), (1, 'more_sensitive'), (2, 'less_sensitive'), (3, 'more_attendance'),
-           (4, 'more_absence'), (5, 'less_time')
-), tunings (n, setting, config_value) AS (
+WITH tunings (n, setting, config_value) AS (
     VALUES (1, 'threshold_low', '15'), (1, 'attendance_threshold_moderate', '0.05'),
            (1, 'multi_factor_threshold_pct', '0.03'), (2, 'threshold_low', '30'),
            (2, 'attendance_threshold_moderate', '0.15'), (2, 'multi_factor_threshold_pct', '0.08'),
            (3, 'w_attendance_decline', '40'), (4, 'w_absence_increase', '25'),
            (5, 'w_arrival_change', '5'), (5, 'w_departure_change', '5')
-), tuned AS (
-    SELECT n || client_id AS client_id, 'flight_risk_' || setting AS config_key, config_value
+), layers AS (
+    SELECT n || client_id AS client_id, config_key, config_value, 0 AS layer
+    FROM risk_config, range(6) copies (n)
+    UNION ALL
+    SELECT n || client_id, 'flight_risk_' || setting, config_value, 1
     FROM tunings, (SELECT DISTINCT client_id FROM attendance)
-), copied_config AS MATERIALIZED (
-    SELECT client_id, config_key, coalesce(tuned.config_value, stored.config_value) AS config_value
-    FROM (SELECT DISTINCT c.* REPLACE (n || client_id AS client_id) FROM risk_config c, scenarios) stored
-    FULL JOIN tuned USING (client_id, config_key)
+), tuned_config AS MATERIALIZED (
+    SELECT client_id, config_key, arg_max(config_value, layer) AS config_value FROM layers GROUP BY ALL
 ), copied_punches AS MATERIALIZED (
-    SELECT a.* REPLACE (n || client_id AS client_id) FROM attendance a, scenarios
+    SELECT * REPLACE (unnest(range(6)) || client_id AS client_id) FROM attendance
 ), copied_roster AS MATERIALIZED (
-    SELECT e.* REPLACE (n || client_id AS client_id) FROM employees e, scenarios
-), scored AS MATERIALIZED (
+    SELECT * REPLACE (unnest(range(6)) || client_id AS client_id) FROM employees
+), scored AS (
     WITH attendance AS (FROM copied_punches), employees AS (FROM copied_roster),
-         risk_config AS (FROM copied_config)
-    SELECT client_id[1]::INT AS n, client_id[2:] AS client_id, emp_id, risk_score, risk_type
-    FROM $flight_risk_report
+         risk_config AS (FROM tuned_config)
+    SELECT r.client_id[1]::INT AS n, r.client_id[2:] AS client_id, risk_score, risk_type,
+           first(risk_type) OVER (PARTITION BY r.client_id[2:], emp_id ORDER BY r.client_id)
+               AS current_type
+    FROM $flight_risk_report r
 )
-SELECT client_id, scenario,
-       count(*) FILTER (t.risk_type = 'Low Risk') AS low_count,
-       count(*) FILTER (t.risk_type = 'Medium Risk') AS medium_count,
-       count(*) FILTER (t.risk_type = 'High Risk') AS high_count,
-       count(*) FILTER (t.risk_type = 'Critical Risk') AS critical_count,
-       avg(t.risk_score) AS avg_score, count(*) FILTER (t.risk_type != c.risk_type) AS changed_level
-FROM scored t
-JOIN scenarios USING (n)
-JOIN (SELECT client_id, emp_id, risk_type FROM scored WHERE n = 0) c USING (client_id, emp_id)
+SELECT client_id,
+       ['current', 'more_sensitive', 'less_sensitive', 'more_attendance', 'more_absence',
+        'less_time'][n + 1] AS scenario,
+       count(*) FILTER (risk_type = 'Low Risk') AS low_count,
+       count(*) FILTER (risk_type = 'Medium Risk') AS medium_count,
+       count(*) FILTER (risk_type = 'High Risk') AS high_count,
+       count(*) FILTER (risk_type = 'Critical Risk') AS critical_count,
+       avg(risk_score) AS avg_score, count(*) FILTER (risk_type != current_type) AS changed_level
+FROM scored
 GROUP BY ALL

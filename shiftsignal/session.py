@@ -10,6 +10,8 @@ SQL_DEFAULTS = {
     "spark.sql.files.openCostInBytes": "512k",
     # Jobs share most stages; without the stage's number in it, they share the compiled code too.
     "spark.sql.codegen.useIdInClassName": "false",
+    # On text keys, the extra hash map that Spark generates for each aggregation only costs time.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
 }
 
 # These take effect only when the session is started.

@@ -13,7 +13,7 @@ One job writes to a warehouse at a time. Nothing is ever deleted: ``compact`` re
 has gathered many runs, and ``unused_folders`` lists what a retention policy may then remove.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timezone
 
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shiftsignal.functions.frames import derive, project, union_all
+from shiftsignal.functions.joins import BROADCAST_ROWS
 from shiftsignal.schemas import INPUT_TABLES
 from shiftsignal.sources.folders import Folder
 from shiftsignal.sources.tables import empty_table
@@ -69,6 +70,7 @@ class Warehouse:
         earlier = self._rows(table, [run for run in runs if run < replacing[-1]])
         latest = self._rows(table, [run for run in runs if run >= replacing[-1]])
         keys = self._scan(f"{table}/replaced", replacing)
+        keys = keys.hint("broadcast" if keys.count() <= BROADCAST_ROWS else "merge")
         same_key = [f"kept.{key} <=> gone.{key}" for key in keys.columns if key != "run"]
         outdated = F.expr(" AND ".join([*same_key, "kept.run < gone.run"]))
         kept = earlier.alias("kept").join(keys.alias("gone"), outdated, "left_anti")
@@ -152,10 +154,15 @@ class Run:
         """
         if keys is None:
             return self.rewrite(table, rows)
-        if self.warehouse.has(table):
-            self.warehouse._write(f"{table}/replaced", self.number, keys)
+        self._retire(table, keys)
         return self.append(table, rows)
 
+    def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Add ``rows`` in place of the stored rows that have the same ``key``."""
+        stored = self.append(table, rows)
+        self._retire(table, stored.select(*key))
+        return stored
+
     def delete(self, table: str, keys: DataFrame | None) -> None:
         """Replace the matching rows by none; a table that does not exist is left so."""
         if self.warehouse.has(table):
@@ -164,3 +171,7 @@ class Run:
     def stamped(self, rows: DataFrame, column: str = "computed_at") -> DataFrame:
         """``rows`` with the time of this run, in UTC."""
         return derive(rows, **{column: f"TIMESTAMP_NTZ '{self.started_at:%Y-%m-%d %H:%M:%S}'"})
+
+    def _retire(self, table: str, keys: DataFrame) -> None:
+        if self.warehouse.has(table):
+            self.warehouse._write(f"{table}/replaced", self.number, keys)

@@ -37,10 +37,10 @@ def fullest_task(rows) -> int:
 @pytest.mark.parametrize(
     "name", ["behaviour_changes", "flight_score_with_off_runs", "flight_version_comparison"]
 )
-def test_punches_are_read_and_shuffled_once_however_many_stages_need_them(spark, odd_dir, name):
+def test_sessions_and_spans_are_computed_once_for_all_stages(spark, odd_dir, name):
     steps = executed_steps(all_queries()[name](spark, odd_dir))
     scans = [step for step in steps if step.startswith("FileScan") and "event_date" in step]
-    assert len(scans) == 1 and "door_id" not in scans[0]
+    assert len(scans) == 2 and not any("door_id" in scan for scan in scans)
     assert sum(step.startswith(DAY_SHUFFLE) for step in steps) == 1
     assert not any(re.match("Cartesian|BroadcastNestedLoop|.*EvalPython", step) for step in steps)
 
