@@ -71,7 +71,7 @@ def lookup_join(
         return hash_join(rows, lookup, on, how)
     salted = project(rows, "*", _salt=_salt(spread_by, LOOKUP_SALTS))
     copies = project(lookup, "*", _salt=f"explode(sequence(0, {LOOKUP_SALTS - 1}))")
-    return hash_join(salted, copies, [*on, "_salt"], how).drop("_salt")
+    return merge_join(salted, copies, [*on, "_salt"], how).drop("_salt")
 
 
 def with_group_totals(

@@ -1,16 +1,15 @@
 """Working days of companies, departments and employees, inferred from who was present.
 
-Where a function takes ``by``, those columns identify one calendar: the client, or for past scores
-the client and an as-of date.
+A company calendar is built packed into one row, with an array entry per day. It is bounded by time,
+not by the client's size, and small enough to travel with each employee. ``is_workday`` and
+``with_workdays`` then answer from the row itself, where a join by date would shuffle all sessions.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from shiftsignal import parameters
 from shiftsignal.functions.arithmetic import percent
-from shiftsignal.functions.frames import aggregate, derive, partition_by, project
+from shiftsignal.functions.frames import aggregate, derive, partition_by, pinned, project
 from shiftsignal.functions.joins import hash_join, join_by_employee, lookup_join
 from shiftsignal.operators.settings import Settings
 from shiftsignal.schemas import CLIENT, EMPLOYEE, EMPLOYEE_DAY, WINDOWS
@@ -23,63 +22,67 @@ def daily_presence(sessions: DataFrame) -> DataFrame:
     return aggregate(sessions, ["client_id", "work_day"], present_emp="int(count(*))")
 
 
+def _is_enough(present: str) -> str:
+    return f"{percent(present, 'active_emp')} >= calendar_work_threshold_pct"
+
+
 def with_coverage(days: DataFrame) -> DataFrame:
     """A workday is one on which enough of ``active_emp`` came; rows carry the threshold."""
-    coverage = percent("present_emp", "active_emp")
     return derive(
         days,
-        coverage_pct=coverage,
-        is_workday=f"int({coverage} >= calendar_work_threshold_pct)",
+        coverage_pct=percent("present_emp", "active_emp"),
+        is_workday=f"int({_is_enough('present_emp')})",
     )
 
 
-def org_calendar(
-    presence: DataFrame, clients: DataFrame, settings: Settings, by: Sequence[str] = CLIENT
-) -> DataFrame:
-    """The company calendar: every date from a client's first punch to its last, workday or not.
+def packed_calendars(presence: DataFrame, clients: DataFrame, settings: Settings) -> DataFrame:
+    """Add to ``client_spans`` the threshold, and ``present_by_day`` for each date of the span.
 
-    ``clients`` are ``client_spans``.
+    A client may have several spans from its first day, such as one for each past month.
     """
-    dates = derive(
-        settings.attach(clients, parameters.ORG_CALENDAR),
-        work_day="explode(sequence(calendar_start, calendar_end))",
+    attended = "sort_array(collect_list(struct(work_day, present_emp)))"
+    empty_days_before = "coalesce(datediff(day.work_day, get(attended, i - 1).work_day) - 1, 0)"
+    stretch = f"array_append(array_repeat(0, {empty_days_before}), day.present_emp)"
+    every_day = project(
+        aggregate(presence, CLIENT, attended=attended),
+        "client_id",
+        present_by_day=f"flatten(transform(attended, (day, i) -> {stretch}))",
     )
-    days = derive(
-        hash_join(dates, presence, ["client_id", "work_day"], "left"),
-        calendar_date="work_day",
-        present_emp="coalesce(present_emp, 0)",
+    return derive(
+        hash_join(every_day, settings.attach(clients, parameters.ORG_CALENDAR), CLIENT),
+        present_by_day="slice(present_by_day, 1, datediff(calendar_end, calendar_start) + 1)",
     )
+
+
+def org_calendar(packed: DataFrame) -> DataFrame:
+    """The company calendar as a table: every date from a client's first punch to its last."""
+    days = packed.selectExpr("*", "posexplode(present_by_day) AS (day_number, present_emp)")
     return project(
-        with_coverage(days),
-        *by,
+        with_coverage(derive(days, calendar_date="calendar_start + day_number")),
+        "client_id",
         *COVERAGE_COLUMNS,
         day_of_week="date_format(calendar_date, 'EEEE')",
         detection_method="'auto'",
     )
 
 
-def workday_index(calendar: DataFrame, by: Sequence[str] = CLIENT) -> DataFrame:
-    """Pack each company calendar into one row, with a flag per day from first to last workday.
+def workday_index(packed: DataFrame) -> DataFrame:
+    """``workday_flags`` from ``first_workday`` to ``last_workday``; all null without workdays.
 
-    At a byte per day it can travel with each employee. ``is_workday`` and ``with_workdays`` then
-    answer from the row itself, where a join by date would shuffle all sessions again.
+    Cutting the flags there keeps them short even if a reset clock stretched the calendar by years.
     """
-    in_date_order = "sort_array(collect_list(unix_date(calendar_date) * 2 + is_workday))"
-    packed = aggregate(
-        calendar,
-        by,
-        calendar_start="min(calendar_date)",
-        calendar_end="max(calendar_date)",
-        first_workday="min(if(is_workday = 1, calendar_date, NULL))",
-        last_workday="max(if(is_workday = 1, calendar_date, NULL))",
-        workday_flags=f"transform({in_date_order}, day -> day % 2 != 0)",
+    flagged = derive(packed, flags=f"transform(present_by_day, present -> {_is_enough('present')})")
+    flagged = derive(
+        pinned(flagged.drop("present_by_day"), free=CLIENT),
+        days_before="nullif(int(array_position(flags, true)), 0) - 1",
+        days_after="nullif(int(array_position(reverse(flags), true)), 0) - 1",
     )
-    return derive(packed, workday_flags=_flags("calendar_start", "first_workday", "last_workday"))
-
-
-def _flags(origin: str, first: str, last: str) -> str:
-    """The flags from ``first`` to ``last``, out of flags that begin on ``origin``."""
-    return f"slice(workday_flags, datediff({first}, {origin}) + 1, datediff({last}, {first}) + 1)"
+    return derive(
+        flagged,
+        first_workday="calendar_start + days_before",
+        last_workday="calendar_end - days_after",
+        workday_flags="slice(flags, days_before + 1, size(flags) - days_before - days_after)",
+    ).drop("flags", "days_before", "days_after")
 
 
 def is_workday(day: str) -> str:
@@ -93,7 +96,8 @@ def with_workdays(rows: DataFrame) -> DataFrame:
     for suffix, window in WINDOWS.items():
         first = f"greatest({window}_start, first_workday)"
         last = f"least({window}_end, last_workday)"
-        workdays = f"size(array_remove({_flags('first_workday', first, last)}, false))"
+        place, days = f"datediff({first}, first_workday) + 1", f"datediff({last}, {first}) + 1"
+        workdays = f"size(array_remove(slice(workday_flags, {place}, {days}), false))"
         counts[f"workdays_{suffix}"] = (
             f"if(last_workday IS NOT NULL AND {first} <= {last}, {workdays}, 0)"
         )

@@ -39,13 +39,9 @@ def period_metrics_as_of(
     cutoffs = lookup_join(spans.select(*EMPLOYEE), snapshots)
     days = join_by_employee(sessions.select(*EMPLOYEE_DAY), cutoffs).where("work_day <= as_of")
     spans_then = employees.employee_spans(days, SNAPSHOT)
-    calendar = calendars.org_calendar(
-        calendars.daily_presence(sessions),
-        employees.client_spans(spans_then, SNAPSHOT),
-        settings,
-        SNAPSHOT,
-    )
-    workdays = calendars.workday_index(calendar, SNAPSHOT)
+    presence = calendars.daily_presence(sessions)
+    clients_then = employees.client_spans(spans_then, SNAPSHOT)
+    workdays = calendars.workday_index(calendars.packed_calendars(presence, clients_then, settings))
     eligible = periods.employee_periods(spans_then, roster, workdays, settings, SNAPSHOT)
     return periods.period_metrics(sessions, eligible, SNAPSHOT)
 

@@ -5,7 +5,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, Row
 
-from shiftsignal.functions.arithmetic import double
+from shiftsignal.functions.arithmetic import double, first_match
 from shiftsignal.functions.frames import aggregate, derive, fan_out, project
 from shiftsignal.functions.joins import lookup_join
 from shiftsignal.functions.parsing import parse_date_as, parse_decimal, parse_integer
@@ -142,6 +142,26 @@ def scale_weights(rows: DataFrame, model: tuple[Setting, ...]) -> DataFrame:
     return derive(derive(rows, _weights=" + ".join(weights)), **scaled).drop("_weights")
 
 
+def ignored_settings(config: DataFrame) -> DataFrame:
+    """The stored rows that jobs silently pass over, each with its ``problem``."""
+    unparsable = [
+        (
+            f"{one_of('config_key', (s.key for s in BY_KEY.values() if s.sql_type == kind))}"
+            f" AND {number} IS NULL",
+            f"'not a valid {kind}'",
+        )
+        for kind, number in _AS_NUMBER.items()
+    ]
+    client_only = (s.key for s in BY_KEY.values() if s.policy is Policy.CLIENT_ONLY)
+    problems = [
+        (f"NOT {one_of('config_key', BY_KEY)}", "'no job reads this key'"),
+        (f"client_id IS NULL AND {one_of('config_key', client_only)}", "'only read per client'"),
+        *unparsable,
+    ]
+    judged = derive(derive(config, text="trim(config_value)"), problem=first_match(problems))
+    return judged.where("problem IS NOT NULL").drop("text")
+
+
 def latest_overrides(accepted: DataFrame) -> DataFrame:
     """The settings that accepted load calls pass, the last call winning. Uploads pass none."""
     passed = fan_out(

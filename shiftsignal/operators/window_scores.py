@@ -31,7 +31,7 @@ def _describe_windows(details: str = "") -> str:
 def flight_scores(metrics: DataFrame, settings: Settings) -> DataFrame:
     """Score the fall in presence, short gaps and long absences; damped if recent days are few.
 
-    Presence is measured against the company's workdays (``company_workdays``). Where the
+    Presence is measured against the company's workdays (``with_workdays``). Where the
     metrics know of excused absences, those count neither as workdays nor as gaps or streaks.
     """
     rows = settings.attach(metrics, parameters.FLIGHT_SCORE)

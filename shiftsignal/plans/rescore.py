@@ -93,17 +93,6 @@ def stored_work_times(warehouse: Warehouse) -> Workforce:
     return workforce
 
 
-def store_sessions(run: Run, workforce: Workforce, clients: DataFrame | None) -> None:
-    """Write the sessions, and let later stages read the written rows."""
-    workforce.sessions = run.replace("sessions", workforce.sessions, clients)
-
-
-def store_org_calendar(run: Run, workforce: Workforce, clients: DataFrame | None) -> None:
-    """Write the company calendar, dropping dates no longer observed, for later stages to read."""
-    stored = run.replace("org_calendar", run.stamped(workforce.calendar), clients)
-    workforce.calendar = stored.drop("computed_at")
-
-
 def rebuild(run: Run, workforce: Workforce, clients: DataFrame | None, score: Generation) -> None:
     """Write sessions, the three calendars and the ``SCORE_TABLES``.
 
@@ -112,10 +101,11 @@ def rebuild(run: Run, workforce: Workforce, clients: DataFrame | None, score: Ge
     with parallel_actions(run.warehouse.spark) as submit:
         submit(workforce.settings.prepare)
         submit(_describe_employees, workforce)
-        store_sessions(run, workforce, clients)
+        workforce.sessions = run.replace("sessions", workforce.sessions, clients)
     with parallel_actions(run.warehouse.spark) as submit:
         submit(run.replace, "dept_calendar", run.stamped(workforce.dept_calendar), clients)
-        store_org_calendar(run, workforce, clients)
+        workforce.packed_calendars = checkpoint(workforce.packed_calendars)
+        submit(run.replace, "org_calendar", run.stamped(workforce.calendar), clients)
         submit(run.replace, "employee_calendar", run.stamped(workforce.employee_calendar), clients)
         written = store_tables(run, score(workforce, run.warehouse), clients)
         for table in set(SCORE_TABLES) - written.keys():

@@ -5,7 +5,7 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame
 
 from shiftsignal.functions.frames import project, shared
-from shiftsignal.functions.joins import lookup_join
+from shiftsignal.functions.joins import hash_join, lookup_join
 from shiftsignal.operators import (
     burnout,
     calendars,
@@ -51,7 +51,7 @@ class Workforce:
         restrict = partial(of_clients, clients=clients, client_count=client_count)
         part = Workforce(restrict(self.punches), self.settings, self.roster)
         part.sessions, part.spans = restrict(self.sessions), restrict(self.spans)
-        part.calendar, part.profiles = self.calendar, self.profiles
+        part.packed_calendars, part.profiles = self.packed_calendars, self.profiles
         return part
 
     @cached_property
@@ -86,15 +86,20 @@ class Workforce:
         return shared(employees.client_spans(self.spans), CLIENT)
 
     @cached_property
-    def calendar(self) -> DataFrame:
-        """The company calendars."""
+    def packed_calendars(self) -> DataFrame:
+        """The company calendars, one row each."""
         presence = calendars.daily_presence(self.sessions)
-        return calendars.org_calendar(presence, self.clients, self.settings)
+        return calendars.packed_calendars(presence, self.clients, self.settings)
+
+    @cached_property
+    def calendar(self) -> DataFrame:
+        """The company calendars, one row per date."""
+        return calendars.org_calendar(self.packed_calendars)
 
     @cached_property
     def workdays(self) -> DataFrame:
-        """The company calendars, packed into a row each."""
-        return calendars.workday_index(self.calendar)
+        """The workdays of each company, as flags."""
+        return calendars.workday_index(self.packed_calendars)
 
     @cached_property
     def dept_calendar(self) -> DataFrame:
@@ -135,7 +140,8 @@ class Workforce:
 
     def with_company_workdays(self, metrics: DataFrame) -> DataFrame:
         """Add to window metrics the company's workdays in each window, for the flight score."""
-        return lookup_join(metrics, windows.company_workdays(self.calendar, self.client_windows))
+        counts = calendars.with_workdays(hash_join(self.workdays, self.client_windows, CLIENT))
+        return lookup_join(metrics, counts.select("client_id", "workdays_b", "workdays_r"))
 
     def flight_scores(self, metrics: DataFrame) -> DataFrame:
         """The first-generation flight scores of window metrics."""

@@ -16,7 +16,7 @@ def stage_guards(spark: SparkSession, data_dir: str) -> DataFrame:
     workforce = open_workforce(spark, data_dir)
     workforce.sessions = materialize(workforce.sessions.select(*EMPLOYEE_DAY, *TIME_COLUMNS))
     workforce.spans = checkpoint(employee_spans(workforce.sessions))
-    workforce.calendar = checkpoint(workforce.calendar)
+    workforce.packed_calendars = checkpoint(workforce.packed_calendars)
     metrics, settings = checkpoint(workforce.period_metrics), workforce.settings
     stages = {
         "attendance": workforce.punches,

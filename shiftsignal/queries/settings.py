@@ -8,7 +8,7 @@ from shiftsignal.functions.parsing import parse_decimal
 from shiftsignal.operators import seeds
 from shiftsignal.operators.employees import clients_in
 from shiftsignal.operators.requests import judge_requests
-from shiftsignal.operators.settings import Settings, latest_overrides
+from shiftsignal.operators.settings import Settings, ignored_settings, latest_overrides
 from shiftsignal.plans import configure
 from shiftsignal.queries.common import open_tables, scratch_warehouse
 from shiftsignal.schemas import SETTING
@@ -40,6 +40,11 @@ def resolve_config(spark: SparkSession, data_dir: str) -> DataFrame:
     return Settings(config).explain(clients_in(tables["attendance"], config), settings)
 
 
+def audit_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored settings that have no effect, such as mistyped keys and values, and why."""
+    return ignored_settings(open_tables(spark, data_dir)["risk_config"])
+
+
 def _model_settings(
     spark: SparkSession, data_dir: str, model: tuple[parameters.Setting, ...]
 ) -> DataFrame:

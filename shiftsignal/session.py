@@ -18,6 +18,8 @@ SQL_DEFAULTS = {
 STARTUP_DEFAULTS = {
     # One job generates more classes than the usual 100, and would evict code that is already hot.
     "spark.sql.codegen.cache.maxEntries": "5000",
+    # A stream checkpoints in every micro-batch; let Spark drop the files that it has finished with.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

@@ -7,7 +7,7 @@ from shiftsignal.functions.frames import aggregate, derive, project
 from shiftsignal.functions.joins import hash_join, lookup_join
 from shiftsignal.operators import punches
 from shiftsignal.operators.requests import batch_date_hints
-from shiftsignal.plans import loads, rescore
+from shiftsignal.plans import loads
 from shiftsignal.plans.parallel import parallel_actions
 from shiftsignal.plans.workforce import Workforce
 from shiftsignal.schemas import BATCH
@@ -73,8 +73,8 @@ def serve_load_calls(
     """
 
     def rebuild(run: Run, workforce: Workforce, clients: DataFrame) -> None:
-        rescore.store_sessions(run, workforce, clients)
-        rescore.store_org_calendar(run, workforce, clients)
+        workforce.sessions = run.replace("sessions", workforce.sessions, clients)
+        run.replace("org_calendar", run.stamped(workforce.calendar), clients)
 
     def handle(batch: DataFrame, _: int) -> None:
         loads.ingest(warehouse, batch, lines, also=rebuild)
