@@ -22,10 +22,9 @@ _MEDIAN_ACCURACY = 10_000
 
 def _median(value: str) -> str:
     """The mean of the lower and the upper median, each from a sketch of bounded size."""
-    lower, upper = (
-        f"{sign}percentile_approx({sign}double({value}), 0.5, {_MEDIAN_ACCURACY})" for sign in "+-"
-    )
-    return f"({lower} {upper}) / 2"
+    lower = f"percentile_approx(double({value}), 0.5, {_MEDIAN_ACCURACY})"
+    upper = f"-percentile_approx(-double({value}), 0.5, {_MEDIAN_ACCURACY})"
+    return f"({lower} + {upper}) / 2"
 
 
 def net_of_season(scores: DataFrame, min_cohort: int = MIN_COHORT) -> DataFrame:

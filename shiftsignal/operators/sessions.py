@@ -44,33 +44,17 @@ MINUTES_WORKED = f"({DEPARTURE_MINUTE} - {ARRIVAL_MINUTE})"
 PINGPONG_SESSIONS = 3
 
 
-def session_parts(punches: DataFrame) -> DataFrame:
-    """Each punch as a session of its own, for ``merge_sessions``."""
-    return project(
-        punches,
-        *EMPLOYEE,
-        work_day="event_date",
-        first_time="event_time",
-        last_time="event_time",
-        in_door="door_id",
-        out_door="door_id",
-        punches="1L",
-    )
-
-
-def merge_sessions(parts: DataFrame) -> DataFrame:
-    """Merge the parts of each employee's day into a session from the first punch to the last.
-
-    Punches in the same second are told apart by their doors, so row order never matters.
-    """
+def _sessions(
+    rows: DataFrame, first_time: str, last_time: str, in_door: str, out_door: str, punches: str
+) -> DataFrame:
     days = aggregate(
-        parts,
+        rows,
         EMPLOYEE_DAY,
-        first_time="min(first_time)",
-        last_time="max(last_time)",
-        in_door="min(struct(first_time, in_door)).in_door",
-        out_door="max(struct(last_time, out_door)).out_door",
-        punches="sum(punches)",
+        first_time=f"min({first_time})",
+        last_time=f"max({last_time})",
+        in_door=f"min(struct({first_time}, {in_door} AS door)).door",
+        out_door=f"max(struct({last_time}, {out_door} AS door)).door",
+        punches=punches,
     )
     return derive(
         days,
@@ -82,8 +66,29 @@ def merge_sessions(parts: DataFrame) -> DataFrame:
 
 
 def daily_sessions(punches: DataFrame) -> DataFrame:
-    """One session per employee and date, with ``PART_COLUMNS`` and ``SESSION_COLUMNS``."""
-    return merge_sessions(session_parts(punches))
+    """One session per employee and date, from the first punch to the last.
+
+    It has the ``PART_COLUMNS`` and ``SESSION_COLUMNS``. Punches in the same second are told apart
+    by their doors, so row order never matters.
+    """
+    days = punches.withColumnRenamed("event_date", "work_day")
+    return _sessions(days, "event_time", "event_time", "door_id", "door_id", "count(*)")
+
+
+def revise_sessions(sessions: DataFrame, punches: DataFrame) -> DataFrame:
+    """What ``daily_sessions`` would give for the punches behind ``sessions`` and these ones."""
+    lone_punches = project(
+        punches,
+        *EMPLOYEE,
+        work_day="event_date",
+        first_time="event_time",
+        last_time="event_time",
+        in_door="door_id",
+        out_door="door_id",
+        punches="1L",
+    )
+    parts = lone_punches.unionByName(sessions.select(*PART_COLUMNS))
+    return _sessions(parts, "first_time", "last_time", "in_door", "out_door", "sum(punches)")
 
 
 def single_session_days(sessions: DataFrame) -> DataFrame:

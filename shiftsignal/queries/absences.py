@@ -103,6 +103,10 @@ def flight_score_net_of_leave(spark: SparkSession, data_dir: str) -> DataFrame:
     return project(
         workforce.flight_scores(metrics),
         *EMPLOYEE,
-        *("pres_b_norm_adj", "pres_r_norm_adj", "max_off_run_adj", "short_gap_count_r_adj"),
-        *("presence_drop", "risk_score"),
+        "pres_b_norm_adj",
+        "pres_r_norm_adj",
+        "max_off_run_adj",
+        "short_gap_count_r_adj",
+        "presence_drop",
+        "risk_score",
     )

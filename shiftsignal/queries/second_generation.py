@@ -48,8 +48,14 @@ def backfill_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
         *EMPLOYEE,
         *ATTRIBUTES,
         *WINDOW_BOUNDS,
-        *("baseline_days", "recent_days", "pres_b", "pres_r", "pres_b_norm", "pres_r_norm"),
-        *("avg_min_b", "avg_min_r"),
+        "baseline_days",
+        "recent_days",
+        "pres_b",
+        "pres_r",
+        "pres_b_norm",
+        "pres_r_norm",
+        "avg_min_b",
+        "avg_min_r",
         *windows.OFF_RUN_MEASURES,
         *windows.WORKLOAD_RATES,
         *windows.INTEGRITY_RATES,
@@ -118,9 +124,16 @@ def seasonal_flight_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return project(
         net_of_season(plain),
         *EMPLOYEE,
-        *("cohort_size", "seasonal_presence_change", "seasonal_hours_change"),
-        *("presence_change", "hours_change"),
-        *("risk_score", "risk_type", "plain_score", "plain_type", "score_explanation"),
+        "cohort_size",
+        "seasonal_presence_change",
+        "seasonal_hours_change",
+        "presence_change",
+        "hours_change",
+        "risk_score",
+        "risk_type",
+        "plain_score",
+        "plain_type",
+        "score_explanation",
     )
 
 

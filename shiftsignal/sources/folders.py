@@ -9,6 +9,8 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._file_util = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+        self._strings = getattr(spark._jvm, "org.apache.commons.lang3.StringUtils")
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> str:
@@ -23,7 +25,9 @@ class Folder:
         path = self._hadoop_path(self / subfolder)
         if not self._files.exists(path):
             return []
-        return [entry.getPath().getName() for entry in self._files.listStatus(path)]
+        # Joined in the JVM: asking for the entries one by one would take several calls for each.
+        listing = self._strings.join(self._file_util.stat2Paths(self._files.listStatus(path)), "\n")
+        return [entry.rpartition("/")[2] for entry in listing.splitlines()]
 
     def create_marker(self, name: str) -> bool:
         """Create an empty file; false if it was there already."""

@@ -13,6 +13,8 @@ One job writes to a warehouse at a time. Nothing is ever deleted: ``compact`` re
 has gathered many runs, and ``unused_folders`` lists what a retention policy may then remove.
 """
 
+import logging
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timezone
@@ -27,9 +29,14 @@ from shiftsignal.schemas import INPUT_TABLES
 from shiftsignal.sources.folders import Folder
 from shiftsignal.sources.tables import empty_table
 
+log = logging.getLogger(__name__)
+
 
 class Warehouse:
-    """The tables under ``root``, starting from the ``opening`` tables, which are only read."""
+    """The tables under ``root``, starting from the ``opening`` tables, which are only read.
+
+    Give the same ``opening`` tables each time: the runs only record what changed since.
+    """
 
     def __init__(
         self, spark: SparkSession, root: str, opening: Mapping[str, DataFrame] | None = None
@@ -42,11 +49,12 @@ class Warehouse:
     @contextmanager
     def run(self, label: str) -> Iterator["Run"]:
         """Write any number of tables. They change together, and only if the block succeeds."""
-        number = max(map(int, self.root.names_in("_started")), default=0) + 1
-        if not self.root.create_marker(f"_started/{number}"):
+        number = max(self._runs_in("_started"), default=0) + 1
+        if not self.root.create_marker(f"_started/run={number}"):
             raise RuntimeError(f"Another job is writing to {self.root.path}.")
         yield Run(self, number)
         self.root.create_marker(f"_committed/{number}-{label}")
+        log.info("Committed run %d (%s) in %s.", number, label, self.root.path)
 
     def last_run(self, label: str) -> int:
         """The number of the latest committed run with this label; 0 if there is none."""
@@ -93,11 +101,12 @@ class Warehouse:
         ]
 
     def _committed(self) -> dict[int, str]:
-        markers = (name.partition("-") for name in self.root.names_in("_committed"))
-        return {int(number): label for number, _, label in markers}
+        markers = (re.fullmatch(r"(\d+)-(.+)", name) for name in self.root.names_in("_committed"))
+        return {int(marker[1]): marker[2] for marker in markers if marker}
 
     def _runs_in(self, folder: str) -> set[int]:
-        return {int(name.removeprefix("run=")) for name in self.root.names_in(folder)}
+        runs = (re.fullmatch(r"run=(\d+)", name) for name in self.root.names_in(folder))
+        return {int(run[1]) for run in runs if run}
 
     def _live_runs(self, table: str) -> list[int]:
         """The committed runs since the table was last rewritten. Run 0 is the opening table."""
