@@ -1,5 +1,7 @@
 """Folders on whatever file system the cluster uses: HDFS, an object store or a shared mount."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -10,7 +12,7 @@ class Folder:
         self.path = str(path).rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._file_util = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
-        self._strings = getattr(spark._jvm, "org.apache.commons.lang3.StringUtils")
+        self._arrays = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils")
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> str:
@@ -21,13 +23,13 @@ class Folder:
         return self._files.exists(self._hadoop_path(self / name))
 
     def names_in(self, subfolder: str) -> list[str]:
-        """The entries of a subfolder; none if it does not exist."""
+        """The plainly named entries of a subfolder; none if it does not exist."""
         path = self._hadoop_path(self / subfolder)
         if not self._files.exists(path):
             return []
-        # Joined in the JVM: asking for the entries one by one would take several calls for each.
-        listing = self._strings.join(self._file_util.stat2Paths(self._files.listStatus(path)), "\n")
-        return [entry.rpartition("/")[2] for entry in listing.splitlines()]
+        # As one text, "{path,path}": fetching the entries singly takes several JVM calls for each.
+        listing = self._arrays.toString(self._file_util.stat2Paths(self._files.listStatus(path)))
+        return re.findall(rf"/{re.escape(subfolder)}/([\w=.-]+)[,}}]", listing)
 
     def create_marker(self, name: str) -> bool:
         """Create an empty file; false if it was there already."""

@@ -49,6 +49,8 @@ class Warehouse:
     @contextmanager
     def run(self, label: str) -> Iterator["Run"]:
         """Write any number of tables. They change together, and only if the block succeeds."""
+        if not re.fullmatch(r"[\w.-]+", label):
+            raise ValueError(f"{label!r} cannot be part of a file name.")
         number = max(self._runs_in("_started"), default=0) + 1
         if not self.root.create_marker(f"_started/run={number}"):
             raise RuntimeError(f"Another job is writing to {self.root.path}.")
