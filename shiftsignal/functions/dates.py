@@ -9,6 +9,12 @@ def in_window(day: str, window: str) -> str:
     return f"({day} >= {window}_start AND {day} <= {window}_end)"
 
 
+def weekday_count(weekday: str | int, first: str, last: str) -> str:
+    """How many dates from ``first`` to ``last`` fall on a weekday, Monday being 0."""
+    days_until_it = f"pmod({weekday} - weekday({first}), 7)"
+    return f"greatest((datediff({last}, {first}) - {days_until_it} + 7) DIV 7, 0)"
+
+
 def months_before(day: str, months: str | int) -> str:
     """The same day some months earlier, or the last day of that month if it is shorter."""
     return f"add_months({day}, -int(least(greatest({months}, -{_MAX_MONTHS}), {_MAX_MONTHS})))"

@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame
 
 from shiftsignal import parameters
 from shiftsignal.functions.arithmetic import double, first_match
-from shiftsignal.functions.frames import aggregate, derive, project
+from shiftsignal.functions.frames import aggregate, derive, partition_by, pinned, project
 from shiftsignal.functions.joins import join_by_employee, lookup_join, merge_join
 from shiftsignal.functions.text import literal
-from shiftsignal.operators.calendars import weekday_presence, with_neighbouring_days
+from shiftsignal.operators.calendars import is_usual, weekday_presence
 from shiftsignal.operators.leave import LEAVE_DAY
 from shiftsignal.operators.settings import Settings
-from shiftsignal.schemas import EMPLOYEE
+from shiftsignal.schemas import EMPLOYEE, EMPLOYEE_DAY
 
 # A weekday is usual from this share of the employee's days on their most frequent weekday. Unlike
 # a share of the calendar, this does not depend on when they joined or left.
@@ -50,13 +50,14 @@ def expected_attendance(sessions: DataFrame, profiles: DataFrame) -> DataFrame:
         department="latest_department",
         usual_weekdays=f"transform(days_by_weekday, days -> {usual})",
     )
+    next_day = f"lead(work_day) OVER ({partition_by(EMPLOYEE)} ORDER BY work_day)"
     gap_end = f"if(datediff(next_day, work_day) <= {MAX_GAP_DAYS}, next_day - 1, work_day)"
     days = derive(
-        join_by_employee(with_neighbouring_days(sessions), habits),
+        join_by_employee(project(sessions, *EMPLOYEE_DAY, next_day=next_day), habits),
         leave_date=f"explode(sequence(work_day, {gap_end}))",
     )
     return project(
-        days.where("usual_weekdays[weekday(leave_date)]"),
+        days.where(is_usual("leave_date")),
         *LEAVE_DAY,
         "department",
         "work_day",
@@ -81,6 +82,7 @@ def absence_days(expected: DataFrame, settings: Settings) -> DataFrame:
     """
     company_day, dept_day = ["client_id", "leave_date"], ["client_id", "department", "leave_date"]
     by_dept = aggregate(expected, dept_day, expected="count(*)", present="count_if(came)")
+    by_dept = pinned(by_dept)
     by_company = aggregate(by_dept, company_day, expected="sum(expected)", present="sum(present)")
 
     missed = expected.where("NOT came")

@@ -1,6 +1,6 @@
 """Colleagues who keep arriving within seconds of each other at one door: a sign of proxy clocking.
 
-Arrivals meet only in cells of one client, date, door and slot of a few seconds, so the work follows
+Arrivals meet only in cells of one client, date, door and minute or so, and the work follows
 the number of real coincidences. Crowded cells, as from a reset clock or a fire drill, get the extra
 care of ``_meetings_among_crowds``. The result is exact either way.
 """
@@ -65,7 +65,8 @@ def buddy_pairs(
 
 
 def _slot(time: str, max_gap: int) -> str:
-    return f"({time}) DIV {2 * max_gap + 1}"
+    """Slots are wide enough that most arrivals have all their possible partners in their own."""
+    return f"({time}) DIV {6 * max_gap + 1}"
 
 
 def _cell(slot: str) -> str:

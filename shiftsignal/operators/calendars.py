@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame
 
 from shiftsignal import parameters
 from shiftsignal.functions.arithmetic import percent
-from shiftsignal.functions.frames import aggregate, derive, partition_by, pinned, project
+from shiftsignal.functions.dates import weekday_count
+from shiftsignal.functions.frames import aggregate, derive, pinned, project
 from shiftsignal.functions.joins import hash_join, join_by_employee, lookup_join
+from shiftsignal.operators.day_sets import came_on, work_days
 from shiftsignal.operators.settings import Settings
-from shiftsignal.schemas import CLIENT, EMPLOYEE, EMPLOYEE_DAY, WINDOWS
+from shiftsignal.schemas import CLIENT, EMPLOYEE, WINDOWS
 
 COVERAGE_COLUMNS = ["calendar_date", "present_emp", "active_emp", "coverage_pct", "is_workday"]
 
@@ -104,12 +106,12 @@ def with_workdays(rows: DataFrame) -> DataFrame:
     return derive(rows, **counts)
 
 
-def dept_calendar(sessions: DataFrame, members: DataFrame, settings: Settings) -> DataFrame:
+def dept_calendar(day_sets: DataFrame, members: DataFrame, settings: Settings) -> DataFrame:
     """The calendar of each department of ``members``, for the days on which any of them came."""
     department = ["client_id", "department"]
     sizes = aggregate(members, department, dept_active="int(count(*))")
     present = aggregate(
-        join_by_employee(sessions.select(*EMPLOYEE_DAY), members),
+        work_days(join_by_employee(day_sets, members), "department"),
         [*department, "work_day"],
         dept_present="int(count(*))",
     )
@@ -126,37 +128,32 @@ def dept_calendar(sessions: DataFrame, members: DataFrame, settings: Settings) -
     )
 
 
-def with_neighbouring_days(sessions: DataFrame) -> DataFrame:
-    """Each day at work with the employee's ``previous_day`` and ``next_day`` at work."""
-    in_order = f"OVER ({partition_by(EMPLOYEE)} ORDER BY work_day)"
-    return project(
-        sessions.repartition(*EMPLOYEE),
-        *EMPLOYEE_DAY,
-        previous_day=f"lag(work_day) {in_order}",
-        next_day=f"lead(work_day) {in_order}",
-    )
+def employee_calendar(day_sets: DataFrame, workdays: DataFrame) -> DataFrame:
+    """Every employee on every date of the client's calendar; only presence makes a working day."""
+    return _day_by_day(day_sets, workdays, usual="false")
 
 
-def employee_calendar(sessions: DataFrame, employees: DataFrame, workdays: DataFrame) -> DataFrame:
-    """Every employee on every date of the client's calendar; only presence makes a working day.
+def weekday_pattern_calendar(schedules: DataFrame, workdays: DataFrame) -> DataFrame:
+    """The same with each employee's usual weekdays as working days, so that missed ones show."""
+    employees = schedules.select(*EMPLOYEE, "day_set", "usual_weekdays")
+    return _day_by_day(employees, workdays, usual=is_usual("calendar_date"))
 
-    Each session yields the dates up to the next one, so the full grid is never shuffled.
-    """
-    calendars = lookup_join(employees.select(*EMPLOYEE), workdays)
+
+def _day_by_day(employees: DataFrame, workdays: DataFrame, usual: str) -> DataFrame:
+    """Employees are joined and spread evenly before they unfold, so the grid is never shuffled."""
     dates = derive(
-        join_by_employee(with_neighbouring_days(sessions), calendars),
-        calendar_date="""explode(sequence(
-            if(previous_day IS NULL, calendar_start, work_day),
-            coalesce(next_day - 1, calendar_end)))""",
+        lookup_join(employees, workdays).repartition(*EMPLOYEE),
+        calendar_date="explode(sequence(calendar_start, calendar_end))",
     )
     return project(
-        dates,
+        derive(dates, came=came_on("calendar_date"), usual=usual),
         *EMPLOYEE,
         "calendar_date",
-        is_working="int(calendar_date = work_day)",
-        source_reason=f"""CASE WHEN calendar_date = work_day THEN 'presence'
-                               WHEN {is_workday("calendar_date")} THEN 'init'
-                               ELSE 'company_off' END""",
+        is_working="int(came OR usual)",
+        source_reason=f"""CASE WHEN came THEN 'presence'
+                               WHEN NOT {is_workday("calendar_date")} THEN 'company_off'
+                               WHEN usual THEN 'baseline_weekday_pattern'
+                               ELSE 'init' END""",
     )
 
 
@@ -166,30 +163,25 @@ def weekday_presence(sessions: DataFrame) -> DataFrame:
     return aggregate(sessions, EMPLOYEE, days_by_weekday=f"array({counts})")
 
 
-def usual_weekdays(sessions: DataFrame, clients: DataFrame, settings: Settings) -> DataFrame:
-    """Seven flags per employee: the weekdays they attended on enough of the calendar's dates."""
-    occurrences = (
-        "(datediff(calendar_end, calendar_start) - pmod(i - weekday(calendar_start), 7) + 7) DIV 7"
-    )
+def employee_schedules(day_sets: DataFrame, clients: DataFrame, settings: Settings) -> DataFrame:
+    """Each employee's day set, with their row of ``client_spans`` and their ``usual_weekdays``.
+
+    Those are seven flags, for the weekdays that they attended on enough of the calendar's dates.
+    """
+    occurrences = weekday_count("i", "calendar_start", "calendar_end")
     usual = f"{percent('days', occurrences)} >= calendar_work_threshold_pct"
-    return project(
-        lookup_join(
-            weekday_presence(sessions), settings.attach(clients, parameters.WEEKDAY_PATTERN)
-        ),
-        *EMPLOYEE,
+    counted = join_by_employee(day_sets, weekday_presence(work_days(day_sets)))
+    return derive(
+        lookup_join(counted, settings.attach(clients, parameters.WEEKDAY_PATTERN)),
         usual_weekdays=f"transform(days_by_weekday, (days, i) -> {usual})",
     )
 
 
-def weekday_pattern_calendar(calendar: DataFrame, weekdays: DataFrame) -> DataFrame:
-    """Make each employee's ``usual_weekdays`` working days too, so that missed ones show."""
-    usual = "usual_weekdays[weekday(calendar_date)]"
-    return project(
-        join_by_employee(calendar, weekdays),
-        *EMPLOYEE,
-        "calendar_date",
-        is_working=f"if({usual}, 1, is_working)",
-        source_reason=(
-            f"if({usual} AND source_reason = 'init', 'baseline_weekday_pattern', source_reason)"
-        ),
-    )
+def is_usual(day: str) -> str:
+    """Whether ``day`` falls on one of the row's ``usual_weekdays``."""
+    return f"usual_weekdays[weekday({day})]"
+
+
+def is_missed(day: str) -> str:
+    """Whether the employee of a row of ``employee_schedules`` was expected but did not come."""
+    return f"({is_usual(day)} AND NOT {came_on(day)})"

@@ -32,10 +32,12 @@ CRITICAL_FIELDS = ("emp_id", "recent_start", *_NUMBERS)
 
 def rows_per_client(clients: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per client that occurs anywhere, with its number of rows in each named table."""
-    tagged = [project(rows, "client_id", origin=literal(name)) for name, rows in tables.items()]
-    tagged.append(project(clients, "client_id", origin="string(NULL)"))
-    counts = {name: f"count_if(origin = {literal(name)})" for name in tables}
-    return aggregate(union_all(tagged), CLIENT, **counts)
+    sizes = union_all(
+        aggregate(rows, CLIENT, origin=literal(name), size="count(*)")
+        for name, rows in {**tables, "": clients}.items()
+    )
+    counts = {name: f"sum(if(origin = {literal(name)}, size, 0))" for name in tables}
+    return aggregate(sizes, CLIENT, **counts)
 
 
 def stage_guards(clients: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:

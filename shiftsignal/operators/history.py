@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 
 from shiftsignal.functions.dates import months_before
-from shiftsignal.functions.frames import aggregate, derive, project
-from shiftsignal.functions.joins import join_by_employee, lookup_join
+from shiftsignal.functions.frames import aggregate, derive, pinned, project
+from shiftsignal.functions.joins import lookup_join
 from shiftsignal.functions.text import one_of
 from shiftsignal.operators import calendars, employees, periods, scoring
+from shiftsignal.operators.day_sets import last_day_until
 from shiftsignal.operators.settings import Settings
-from shiftsignal.schemas import EMPLOYEE, EMPLOYEE_DAY
+from shiftsignal.schemas import EMPLOYEE
 
 MONTHS_OF_HISTORY = 6
 
@@ -26,7 +27,7 @@ def monthly_snapshots(clients: DataFrame, months: int = MONTHS_OF_HISTORY) -> Da
 
 def period_metrics_as_of(
     sessions: DataFrame,
-    spans: DataFrame,
+    day_sets: DataFrame,
     roster: DataFrame,
     snapshots: DataFrame,
     settings: Settings,
@@ -36,9 +37,10 @@ def period_metrics_as_of(
     Headcount, calendar, eligibility and periods all differ between snapshots. Sessions are still
     not copied for each: they meet an employee's snapshots after the shuffle, inside an aggregation.
     """
-    cutoffs = lookup_join(spans.select(*EMPLOYEE), snapshots)
-    days = join_by_employee(sessions.select(*EMPLOYEE_DAY), cutoffs).where("work_day <= as_of")
-    spans_then = employees.employee_spans(days, SNAPSHOT)
+    hired = lookup_join(day_sets, snapshots).where("first_day <= as_of")
+    spans_then = pinned(
+        project(hired, *SNAPSHOT, "emp_id", "first_day", last_day=last_day_until("as_of"))
+    )
     presence = calendars.daily_presence(sessions)
     clients_then = employees.client_spans(spans_then, SNAPSHOT)
     workdays = calendars.workday_index(calendars.packed_calendars(presence, clients_then, settings))

@@ -7,7 +7,8 @@ from shiftsignal.functions.dates import in_window
 from shiftsignal.functions.frames import aggregate, derive, project
 from shiftsignal.functions.joins import join_by_employee, lookup_join, merge_join
 from shiftsignal.operators import flight, streaks
-from shiftsignal.operators.calendars import is_workday
+from shiftsignal.operators.calendars import is_missed, is_workday
+from shiftsignal.operators.day_sets import came_on
 from shiftsignal.operators.periods import with_presence_shares
 from shiftsignal.operators.settings import Settings
 from shiftsignal.schemas import EMPLOYEE, WINDOWS
@@ -44,10 +45,10 @@ def leave_days(absences: DataFrame, clients: DataFrame) -> DataFrame:
     return days.select(*LEAVE_DAY).distinct()
 
 
-def mark_punched(days: DataFrame, sessions: DataFrame) -> DataFrame:
+def mark_punched(days: DataFrame, day_sets: DataFrame) -> DataFrame:
     """Add ``punched``: whether the employee came to work although on leave."""
-    worked = project(sessions, *EMPLOYEE, leave_date="work_day", punched="true")
-    return derive(merge_join(days, worked, LEAVE_DAY, "left"), punched="punched IS NOT NULL")
+    matched = join_by_employee(days, day_sets, "left")
+    return project(matched, *days.columns, punched=came_on("leave_date"))
 
 
 def with_descriptions(days: DataFrame, absence_types: DataFrame) -> DataFrame:
@@ -56,17 +57,10 @@ def with_descriptions(days: DataFrame, absence_types: DataFrame) -> DataFrame:
     return lookup_join(days, names, ["absence_code"], "left", lookup_rows=absence_types.count())
 
 
-def mark_excused(missed: DataFrame, leave: DataFrame) -> DataFrame:
-    """Add ``excused`` to ``off_days``: whether the day is among the filed or inferred ``leave``."""
-    dates = project(leave, *EMPLOYEE, calendar_date="leave_date", excused="true")
-    matched = merge_join(missed, dates, [*EMPLOYEE, "calendar_date"], "left")
-    return derive(matched, excused="excused IS NOT NULL")
-
-
-def _with_day_counts(rows: DataFrame, days: DataFrame, day: str, **kinds: str) -> DataFrame:
+def _with_day_counts(rows: DataFrame, days: DataFrame, **kinds: str) -> DataFrame:
     """Add ``<kind>_b`` and ``<kind>_r``: how many ``days``, which carry windows, are of a kind."""
     counts = {
-        f"{kind}_{x}": f"int(count_if({test} AND {in_window(day, window)}))"
+        f"{kind}_{x}": f"int(count_if({test} AND {in_window('leave_date', window)}))"
         for kind, test in kinds.items()
         for x, window in WINDOWS.items()
     }
@@ -74,25 +68,30 @@ def _with_day_counts(rows: DataFrame, days: DataFrame, day: str, **kinds: str) -
     return derive(joined, **{name: f"coalesce({name}, 0)" for name in counts})
 
 
-def presence_net_of_leave(expected: DataFrame, missed: DataFrame) -> DataFrame:
-    """Presence in percent of the ``expected_days``, less those that ``mark_excused`` excuses."""
-    rows = _with_day_counts(expected, missed, "calendar_date", leave="excused")
+def presence_net_of_leave(schedules: DataFrame, leave: DataFrame) -> DataFrame:
+    """Presence in percent of the expected days, less those missed on filed or inferred leave."""
+    away = join_by_employee(leave, schedules)
+    rows = _with_day_counts(streaks.expected_days(schedules), away, leave=is_missed("leave_date"))
     shares = {
         f"adjusted_pct_{x}": percent(f"present_{x}", f"expected_{x} - leave_{x}") for x in WINDOWS
     }
     return derive(rows, **shares)
 
 
-def with_adjusted_measures(metrics: DataFrame, missed: DataFrame) -> DataFrame:
+def with_adjusted_measures(
+    metrics: DataFrame, schedules: DataFrame, workdays: DataFrame, leave: DataFrame
+) -> DataFrame:
     """Fill in the excused days of ``with_expected_days`` metrics, and the measures net of them."""
+    flags = workdays.select("client_id", "first_workday", "workday_flags")
     rows = _with_day_counts(
         metrics.drop("excused_days_b", "excused_days_r"),
-        missed,
-        "calendar_date",
-        leave="excused",
-        excused_days="excused AND source_reason != 'company_off'",
+        join_by_employee(leave, lookup_join(schedules, flags)).where(is_missed("leave_date")),
+        leave="true",
+        excused_days=is_workday("leave_date"),
     )
-    runs = streaks.off_run_measures(streaks.off_day_runs(missed.where("NOT excused")))
+    excused = project(leave, *EMPLOYEE, calendar_date="leave_date")
+    unexcused = merge_join(streaks.off_days(schedules), excused, excused.columns, "anti")
+    runs = streaks.off_run_measures(streaks.off_day_runs(unexcused))
     shares = {
         f"pres_{x}_norm_adj": percent(f"pres_{x}", f"{window}_days - leave_{x}")
         for x, window in WINDOWS.items()
@@ -113,7 +112,7 @@ def flight_risk_excluding_leave(
     ``days`` are ``leave_days`` after ``mark_punched``. ``plain_score`` is the score without this.
     """
     away = join_by_employee(days.where("NOT punched"), periods)
-    counted = _with_day_counts(metrics, away, "leave_date", leave=is_workday("leave_date"))
+    counted = _with_day_counts(metrics, away, leave=is_workday("leave_date"))
     plain = flight.flight_risk(counted, settings)
     reduced = derive(
         plain,

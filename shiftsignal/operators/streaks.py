@@ -5,17 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from shiftsignal.functions.arithmetic import double, percent
-from shiftsignal.functions.dates import in_window
+from shiftsignal.functions.dates import in_window, weekday_count
 from shiftsignal.functions.frames import aggregate, derive
 from shiftsignal.functions.joins import join_by_employee
-from shiftsignal.schemas import EMPLOYEE, EMPLOYEE_DAY, WINDOWS
+from shiftsignal.operators.calendars import is_missed, is_usual
+from shiftsignal.operators.day_sets import work_days
+from shiftsignal.schemas import EMPLOYEE, EMPLOYEE_DAY, WINDOW_BOUNDS, WINDOWS
 
 SHORT_GAP_DAYS = 2
 EXTENDED_WORKDAYS = 60
 EXTENDED_PRESENCE = 0.9
 
-MISSED = "is_working = 1 AND source_reason != 'presence'"
-
 
 def consecutive_runs(days: DataFrame, day: str, carried: Sequence[str] = ()) -> DataFrame:
     """Each employee's maximal runs of consecutive dates: ``run_start``, ``run_end``, ``run_len``.
@@ -33,14 +33,23 @@ def consecutive_runs(days: DataFrame, day: str, carried: Sequence[str] = ()) ->
     ).drop("anchor")
 
 
-def off_days(calendar: DataFrame, employee_windows: DataFrame) -> DataFrame:
-    """The working days of an employee calendar that were missed, with the employee's windows."""
-    return join_by_employee(calendar.where(MISSED), employee_windows)
+def _covered(window: str) -> tuple[str, str]:
+    """The first and last date of a window that the client's calendar covers."""
+    return f"greatest({window}_start, calendar_start)", f"least({window}_end, calendar_end)"
+
+
+def off_days(schedules: DataFrame) -> DataFrame:
+    """Each ``calendar_date`` of the recent window that ``employee_schedules`` show as missed."""
+    first, last = _covered("recent")
+    dates = derive(
+        schedules.where(f"{first} <= {last}"), calendar_date=f"explode(sequence({first}, {last}))"
+    )
+    return dates.where(is_missed("calendar_date")).select(*EMPLOYEE, "calendar_date")
 
 
 def off_day_runs(missed: DataFrame) -> DataFrame:
-    """The runs of ``off_days`` in the recent window. A free weekend ends a run."""
-    return consecutive_runs(missed.where(in_window("calendar_date", "recent")), "calendar_date")
+    """The runs among ``off_days``. Any other date ends a run, a free weekend too."""
+    return consecutive_runs(missed, "calendar_date")
 
 
 def off_run_measures(runs: DataFrame, short_gap_days: int = SHORT_GAP_DAYS) -> DataFrame:
@@ -53,15 +62,20 @@ def off_run_measures(runs: DataFrame, short_gap_days: int = SHORT_GAP_DAYS) -> D
     )
 
 
-def expected_days(calendar: DataFrame, employee_windows: DataFrame) -> DataFrame:
-    """Per window, an employee calendar's working days (``expected_*``) and those ``present_*``."""
-    counts = {}
-    kinds = {"expected": "is_working = 1", "present": "source_reason = 'presence'"}
-    for measure, test in kinds.items():
-        for x, window in WINDOWS.items():
-            inside = in_window("calendar_date", window)
-            counts[f"{measure}_{x}"] = f"int(count_if({test} AND {inside}))"
-    return aggregate(join_by_employee(calendar, employee_windows), EMPLOYEE, **counts)
+def expected_days(schedules: DataFrame) -> DataFrame:
+    """Per window, the days that were usual or attended (``expected_*``) and those ``present_*``."""
+    usual_dates, counts = {}, {}
+    for x, window in WINDOWS.items():
+        usual_dates[f"usual_dates_{x}"] = " + ".join(
+            f"if(usual_weekdays[{weekday}], {weekday_count(weekday, *_covered(window))}, 0)"
+            for weekday in range(7)
+        )
+        unusual = f"count_if({in_window('work_day', window)} AND NOT {is_usual('work_day')})"
+        counts[f"expected_{x}"] = f"int(min(usual_dates_{x}) + {unusual})"
+    for x, window in WINDOWS.items():
+        counts[f"present_{x}"] = f"int(count_if({in_window('work_day', window)}))"
+    kept = ("usual_weekdays", *WINDOW_BOUNDS, *usual_dates)
+    return aggregate(work_days(derive(schedules, **usual_dates), *kept), EMPLOYEE, **counts)
 
 
 def with_expected_days(metrics: DataFrame, expected: DataFrame, runs: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ def past_scores(workforce: Workforce, months: int = history.MONTHS_OF_HISTORY) -
     metrics = checkpoint(
         history.period_metrics_as_of(
             workforce.sessions,
-            workforce.spans,
+            workforce.day_sets,
             workforce.roster,
             history.monthly_snapshots(workforce.clients, months),
             workforce.settings,

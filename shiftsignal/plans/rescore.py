@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from shiftsignal.functions.frames import aggregate, literal_rows, project
 from shiftsignal.functions.text import literal, one_of
 from shiftsignal.operators import checks, employees, fraud, periods, scoring, window_scores, windows
+from shiftsignal.operators.day_sets import day_sets
 from shiftsignal.operators.interventions import Playbook
 from shiftsignal.operators.sessions import TIME_COLUMNS
 from shiftsignal.operators.settings import Settings
@@ -103,10 +104,10 @@ def rebuild(run: Run, workforce: Workforce, clients: DataFrame | None, score: Ge
         submit(_describe_employees, workforce)
         workforce.sessions = run.replace("sessions", workforce.sessions, clients)
     with parallel_actions(run.warehouse.spark) as submit:
-        submit(run.replace, "dept_calendar", run.stamped(workforce.dept_calendar), clients)
+        stored_days = submit(checkpoint, day_sets(workforce.sessions))
         workforce.packed_calendars = checkpoint(workforce.packed_calendars)
-        submit(run.replace, "org_calendar", run.stamped(workforce.calendar), clients)
-        submit(run.replace, "employee_calendar", run.stamped(workforce.employee_calendar), clients)
+        workforce.day_sets = stored_days.result()
+        submit(store_tables, run, _calendars(workforce), clients)
         written = store_tables(run, score(workforce, run.warehouse), clients)
         for table in set(SCORE_TABLES) - written.keys():
             submit(run.delete, table, clients)
@@ -119,6 +120,12 @@ def _describe_employees(workforce: Workforce) -> None:
     workforce.settle_profiles()
 
 
+def _calendars(workforce: Workforce) -> NamedTables:
+    yield "employee_calendar", workforce.employee_calendar
+    yield "dept_calendar", workforce.dept_calendar
+    yield "org_calendar", workforce.calendar
+
+
 def store_tables(run: Run, tables: NamedTables, clients: DataFrame | None) -> dict[str, DataFrame]:
     """Replace the clients' rows in several tables at once, noting the run time in each row."""
     with parallel_actions(run.warehouse.spark) as submit:

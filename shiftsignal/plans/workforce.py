@@ -16,6 +16,7 @@ from shiftsignal.operators import (
     window_scores,
     windows,
 )
+from shiftsignal.operators.day_sets import day_sets, work_days
 from shiftsignal.operators.sessions import daily_sessions, single_session_days
 from shiftsignal.operators.settings import Settings
 from shiftsignal.schemas import CLIENT, EMPLOYEE, EMPLOYEE_DAY
@@ -41,6 +42,10 @@ class Workforce:
         narrow = project(self.sessions, *EMPLOYEE_DAY, *columns)
         self.sessions = shared(narrow.repartition(*EMPLOYEE), EMPLOYEE)
 
+    def skip_sessions(self) -> None:
+        """Stand bare days in for the sessions, for plans that need neither times nor doors."""
+        self.sessions = work_days(self.day_sets)
+
     def settle_profiles(self) -> None:
         """Compute the profiles now. They also hold the spans, which saves a scan of the punches."""
         self.profiles = checkpoint(self.profiles)
@@ -74,11 +79,15 @@ class Workforce:
         """One description per employee."""
         return employees.profiles(self.postings)
 
+    @cached_property
+    def day_sets(self) -> DataFrame:
+        """The days on which each employee came, from the punches, without waiting for sessions."""
+        return shared(day_sets(self.punches.withColumnRenamed("event_date", "work_day")), EMPLOYEE)
+
     @cached_property
     def spans(self) -> DataFrame:
-        """Each employee's first and last day, from the punches, so as not to wait for sessions."""
-        days = self.punches.withColumnRenamed("event_date", "work_day")
-        return shared(employees.employee_spans(days), EMPLOYEE)
+        """Each employee's first and last day."""
+        return self.day_sets.drop("day_set")
 
     @cached_property
     def clients(self) -> DataFrame:
@@ -105,18 +114,24 @@ class Workforce:
     def dept_calendar(self) -> DataFrame:
         """The department calendars."""
         members = shared(employees.latest_departments(self.postings), EMPLOYEE)
-        return calendars.dept_calendar(self.sessions, members, self.settings)
+        return calendars.dept_calendar(self.day_sets, members, self.settings)
 
     @cached_property
     def employee_calendar(self) -> DataFrame:
         """The employee calendars, in which only presence makes a working day."""
-        return calendars.employee_calendar(self.sessions, self.spans, self.workdays)
+        return calendars.employee_calendar(self.day_sets, self.workdays)
 
     @cached_property
     def pattern_calendar(self) -> DataFrame:
         """The employee calendars, in which usual weekdays are working days too."""
-        usual = calendars.usual_weekdays(self.sessions, self.clients, self.settings)
-        return calendars.weekday_pattern_calendar(self.employee_calendar, usual)
+        return calendars.weekday_pattern_calendar(self.schedules, self.workdays)
+
+    @cached_property
+    def schedules(self) -> DataFrame:
+        """When each employee is expected and when they came, with their client's windows."""
+        clients = hash_join(self.clients, self.client_windows, CLIENT)
+        schedules = calendars.employee_schedules(self.day_sets, clients, self.settings)
+        return shared(schedules.repartition(*EMPLOYEE), EMPLOYEE)
 
     @cached_property
     def client_windows(self) -> DataFrame:

@@ -2,30 +2,27 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shiftsignal.functions.frames import project
+from shiftsignal.functions.frames import project, shared
 from shiftsignal.operators import absences, employees, leave, streaks, windows
+from shiftsignal.operators.day_sets import day_sets
 from shiftsignal.operators.sessions import daily_sessions
 from shiftsignal.plans.workforce import Workforce
 from shiftsignal.queries.common import FolderWorkforce, open_tables, open_work_days, open_work_times
 from shiftsignal.schemas import EMPLOYEE
-from shiftsignal.sources.scratch import materialize
-
-
-def _missed(workforce: Workforce) -> DataFrame:
-    return streaks.off_days(workforce.pattern_calendar, workforce.employee_windows)
-
-
-def _expected(workforce: Workforce) -> DataFrame:
-    return streaks.expected_days(workforce.pattern_calendar, workforce.employee_windows)
+from shiftsignal.sources.scratch import checkpoint, materialize
 
 
 def _filed(workforce: FolderWorkforce) -> DataFrame:
     return leave.leave_days(workforce.tables["absence"], workforce.clients)
 
 
-def _metrics_with_off_runs(workforce: Workforce, missed: DataFrame) -> DataFrame:
-    runs = streaks.off_day_runs(missed)
-    return streaks.with_expected_days(workforce.window_presence, _expected(workforce), runs)
+def _off_day_runs(workforce: Workforce) -> DataFrame:
+    return streaks.off_day_runs(streaks.off_days(workforce.schedules))
+
+
+def _metrics_with_off_runs(workforce: Workforce) -> DataFrame:
+    expected = streaks.expected_days(workforce.schedules)
+    return streaks.with_expected_days(workforce.window_presence, expected, _off_day_runs(workforce))
 
 
 def _inferred_days(workforce: Workforce) -> DataFrame:
@@ -35,13 +32,13 @@ def _inferred_days(workforce: Workforce) -> DataFrame:
 
 def off_day_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of consecutive expected working days that were missed in the recent window."""
-    return streaks.off_day_runs(_missed(open_work_days(spark, data_dir)))
+    return _off_day_runs(open_work_days(spark, data_dir))
 
 
 def flight_score_with_off_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first-generation flight score, with gaps and streaks from really missed working days."""
     workforce = open_work_days(spark, data_dir)
-    scores = workforce.flight_scores(_metrics_with_off_runs(workforce, _missed(workforce)))
+    scores = workforce.flight_scores(_metrics_with_off_runs(workforce))
     steps = ("recent_days", "presence_drop", "raw_score", "risk_score")
     return project(scores, *EMPLOYEE, *windows.OFF_RUN_MEASURES, *steps)
 
@@ -49,10 +46,9 @@ def flight_score_with_off_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def documented_leave_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Filed leave as one row per employee and day, with clients' codes mapped to standard ones."""
     tables = open_tables(spark, data_dir)
-    sessions = daily_sessions(tables["attendance"])
-    clients = employees.client_spans(employees.employee_spans(sessions))
+    came = shared(day_sets(daily_sessions(tables["attendance"])), EMPLOYEE)
     coded = leave.with_standard_codes(tables["absence"], tables["client_absence_type"])
-    days = leave.mark_punched(leave.leave_days(coded, clients), sessions)
+    days = leave.mark_punched(leave.leave_days(coded, employees.client_spans(came)), came)
     described = leave.with_descriptions(days, tables["absence_type"])
     return project(described, *leave.LEAVE_DAY, "absence_code", "description", "punched")
 
@@ -60,8 +56,7 @@ def documented_leave_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def leave_adjusted_presence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Presence per window, with filed leave taken out of the expected working days."""
     workforce = open_work_days(spark, data_dir)
-    missed = leave.mark_excused(_missed(workforce), _filed(workforce))
-    return leave.presence_net_of_leave(_expected(workforce), missed)
+    return leave.presence_net_of_leave(workforce.schedules, _filed(workforce))
 
 
 def flight_risk_excluding_leave(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +65,7 @@ def flight_risk_excluding_leave(spark: SparkSession, data_dir: str) -> DataFrame
     scores = leave.flight_risk_excluding_leave(
         workforce.period_metrics,
         workforce.periods,
-        leave.mark_punched(_filed(workforce), workforce.sessions),
+        leave.mark_punched(_filed(workforce), workforce.day_sets),
         workforce.settings,
     )
     results = ("leave_b", "leave_r", "risk_score", "risk_type", "plain_score")
@@ -91,15 +86,18 @@ def unfiled_absences(spark: SparkSession, data_dir: str) -> DataFrame:
 def presence_net_of_inferred_absences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Presence per window without the absences that are likely legitimate, where none are filed."""
     workforce = open_work_days(spark, data_dir, described=True)
-    missed = leave.mark_excused(_missed(workforce), absences.excused(_inferred_days(workforce)))
-    return leave.presence_net_of_leave(_expected(workforce), missed)
+    excused = absences.excused(_inferred_days(workforce))
+    return leave.presence_net_of_leave(workforce.schedules, excused)
 
 
 def flight_score_net_of_leave(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flight score with off runs, in which filed leave counts as no drop, gap or streak."""
     workforce = open_work_days(spark, data_dir)
-    missed = materialize(leave.mark_excused(_missed(workforce), _filed(workforce)))
-    metrics = leave.with_adjusted_measures(_metrics_with_off_runs(workforce, missed), missed)
+    workforce.day_sets = checkpoint(workforce.day_sets)
+    metrics = _metrics_with_off_runs(workforce)
+    metrics = leave.with_adjusted_measures(
+        metrics, workforce.schedules, workforce.workdays, _filed(workforce)
+    )
     return project(
         workforce.flight_scores(metrics),
         *EMPLOYEE,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shiftsignal.functions.frames import project
 from shiftsignal.operators import dashboards, employees, sessions
-from shiftsignal.queries.common import open_tables, open_work_days, open_workforce, publish
+from shiftsignal.queries.common import open_tables, open_work_days, publish
 from shiftsignal.schemas import ATTRIBUTES, EMPLOYEE
 
 
@@ -58,13 +58,13 @@ def active_headcount_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def org_work_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each client's working days, inferred from the share of its employees present."""
-    workforce = open_workforce(spark, data_dir)
+    workforce = open_work_days(spark, data_dir)
     return publish("org_calendar", workforce.calendar, workforce.punches)
 
 
 def dept_work_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each department's working days, inferred from the share of its members present."""
-    workforce = open_workforce(spark, data_dir)
+    workforce = open_work_days(spark, data_dir)
     return publish("dept_calendar", workforce.dept_calendar, workforce.punches)
 
 

@@ -44,9 +44,9 @@ def open_workforce(spark: SparkSession, data_dir: str, described: bool = False)
 
 
 def open_work_days(spark: SparkSession, data_dir: str, described: bool = False) -> FolderWorkforce:
-    """For jobs that ask several times on which days each employee came."""
+    """For jobs that only ask on which days each employee came."""
     workforce = open_workforce(spark, data_dir, described)
-    workforce.share_sessions()
+    workforce.skip_sessions()
     return workforce
 
 

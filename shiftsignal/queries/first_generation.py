@@ -86,7 +86,9 @@ def adjusted_presence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The windows each employee was judged on; ``client_calls`` lists one client's in order."""
-    return dashboards.window_listing(_described(open_workforce(spark, data_dir, described=True)))
+    workforce = open_work_days(spark, data_dir, described=True)
+    described = with_latest_attributes(workforce.window_presence, workforce.profiles)
+    return dashboards.window_listing(described)
 
 
 def flight_score_v1(spark: SparkSession, data_dir: str) -> DataFrame:

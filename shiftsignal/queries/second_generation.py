@@ -11,8 +11,8 @@ from shiftsignal.plans.workforce import Workforce
 from shiftsignal.queries.common import (
     open_risks,
     open_tables,
+    open_work_days,
     open_work_times,
-    open_workforce,
     publish,
     scratch_warehouse,
 )
@@ -22,13 +22,13 @@ from shiftsignal.sources.scratch import checkpoint
 
 def employee_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The employees with enough tenure and recent activity, with their own two periods."""
-    eligible = open_workforce(spark, data_dir).periods
+    eligible = open_work_days(spark, data_dir).periods
     return project(eligible, *EMPLOYEE, "work_start", "last_worked", "full_history", *WINDOW_BOUNDS)
 
 
 def modal_analysis_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recent period that most of each client's eligible employees share."""
-    return periods.modal_period(open_workforce(spark, data_dir).periods)
+    return periods.modal_period(open_work_days(spark, data_dir).periods)
 
 
 def period_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

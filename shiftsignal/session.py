@@ -6,6 +6,8 @@ SQL_DEFAULTS = {
     # Joins on a client rely on Spark splitting the partitions that salting leaves too large.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A row per employee or client unfolds into hundreds of days, so small shuffles need tasks too.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Punches compress to a few bytes each, so even a file of some megabytes is worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
     # Jobs share most stages; without the stage's number in it, they share the compiled code too.

@@ -2,7 +2,8 @@
 
 from datetime import datetime
 
-from shiftsignal.operators import checks, streaks, windows
+from shiftsignal.functions.frames import derive
+from shiftsignal.operators import checks, day_sets, streaks, windows
 from shiftsignal.operators.sessions import paired_session_days
 from tests.builders import dates, day, punch, records, seconds, setting, shifts, values, workforce
 
@@ -44,10 +45,24 @@ def test_without_a_baseline_adjusted_presence_is_zero_unless_asked_otherwise(spa
     assert values(windows.adjust_presence(metrics, False), "pres_r_norm") == [(100,)]
 
 
+def test_day_sets_hold_exactly_their_days_across_block_boundaries(spark):
+    every_day = dates("1969-10-01", "1970-06-01", range(7))
+    edges = map(day, ["1969-12-31", "1970-01-01", "1970-03-05", "1970-03-06"])
+    days = sorted({*every_day[3:150:7], *edges})
+    sets = workforce(spark, shifts("e", days)).day_sets
+    assert values(day_sets.work_days(sets), "work_day") == [(each,) for each in days]
+
+    probes = derive(sets, probe="explode(sequence(DATE '1969-10-01', DATE '1970-06-01'))")
+    assert values(probes, "probe", day_sets.came_on("probe"), day_sets.last_day_until("probe")) == [
+        (probe, probe in days, max((each for each in days if each <= probe), default=None))
+        for probe in every_day
+    ]
+
+
 def test_a_weekend_splits_runs_of_off_days(spark):
     missed = set(map(day, ["2025-02-03", "2025-02-04", "2025-02-06", "2025-02-14", "2025-02-17"]))
     staff = workforce(spark, shifts("e", set(dates("2025-01-06", "2025-02-28")) - missed))
-    runs = streaks.off_day_runs(streaks.off_days(staff.pattern_calendar, staff.employee_windows))
+    runs = streaks.off_day_runs(streaks.off_days(staff.schedules))
     assert values(runs, "day(run_start)", "run_len") == [(3, 2), (6, 1), (14, 1), (17, 1)]
 
 

@@ -35,13 +35,20 @@ def fullest_task(rows) -> int:
 
 
 @pytest.mark.parametrize(
-    "name", ["behaviour_changes", "flight_score_with_off_runs", "flight_version_comparison"]
+    ("name", "punch_scans", "day_shuffles"),
+    [
+        ("behaviour_changes", 2, 1),
+        ("flight_version_comparison", 2, 1),
+        ("flight_score_with_off_runs", 1, 0),
+        ("leave_adjusted_presence", 1, 0),
+        ("weekday_pattern_calendar", 1, 0),
+    ],
 )
-def test_sessions_and_spans_are_computed_once_for_all_stages(spark, odd_dir, name):
+def test_stages_share_their_scans_and_shuffles(spark, odd_dir, name, punch_scans, day_shuffles):
     steps = executed_steps(all_queries()[name](spark, odd_dir))
     scans = [step for step in steps if step.startswith("FileScan") and "event_date" in step]
-    assert len(scans) == 2 and not any("door_id" in scan for scan in scans)
-    assert sum(step.startswith(DAY_SHUFFLE) for step in steps) == 1
+    assert len(scans) == punch_scans and not any("door_id" in scan for scan in scans)
+    assert sum(step.startswith(DAY_SHUFFLE) for step in steps) == day_shuffles
     assert not any(re.match("Cartesian|BroadcastNestedLoop|.*EvalPython", step) for step in steps)
 
 
