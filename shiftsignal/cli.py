@@ -87,14 +87,14 @@ def _report(warehouse: Warehouse, options: Options) -> DataFrame:
 
 def _history(warehouse: Warehouse, options: Options) -> DataFrame:
     """Backfill monthly scores, and list the alerts that are new."""
-    workforce = rescore.stored_work_times(warehouse)
+    workforce = rescore.stored_workforce(warehouse)
     scores = history.backfill_history(warehouse, workforce, options.months)
     return history.raise_alerts(warehouse, scores, workforce.profiles, options.months)
 
 
 def _train(warehouse: Warehouse, options: Options) -> DataFrame:
     """Learn a model from emp_outcomes, save it, and list the held-out quality of all so far."""
-    scores = rescore.stored_work_times(warehouse).risks[options.model]
+    scores = rescore.stored_workforce(warehouse).risks[options.model]
     labelled = with_label(scores, warehouse.read("emp_outcomes"), OUTCOMES[options.model])
     classifiers.train(warehouse, options.model, labelled)
     return warehouse.read("model_quality")
@@ -103,7 +103,7 @@ def _train(warehouse: Warehouse, options: Options) -> DataFrame:
 def _predict(warehouse: Warehouse, options: Options) -> DataFrame:
     """Apply the saved model to the stored punches, without training."""
     fitted = classifiers.load_model(warehouse, options.model)
-    scores = rescore.stored_work_times(warehouse).risks[options.model]
+    scores = rescore.stored_workforce(warehouse).risks[options.model]
     return classifiers.predict(fitted, scores).select(*EMPLOYEE, "risk_score", "probability")
 
 

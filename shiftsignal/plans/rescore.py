@@ -16,7 +16,6 @@ from shiftsignal.functions.text import literal, one_of
 from shiftsignal.operators import checks, employees, fraud, periods, scoring, window_scores, windows
 from shiftsignal.operators.day_sets import day_sets
 from shiftsignal.operators.interventions import Playbook
-from shiftsignal.operators.sessions import TIME_COLUMNS
 from shiftsignal.operators.settings import Settings
 from shiftsignal.plans.parallel import parallel_actions
 from shiftsignal.plans.workforce import Workforce
@@ -82,18 +81,12 @@ def rescore(
         rebuild(run, stored_workforce(warehouse, punches), clients, GENERATIONS[generation])
 
 
-def stored_workforce(warehouse: Warehouse, punches: DataFrame) -> Workforce:
-    """The workforce behind ``punches``, under the warehouse's settings and roster."""
+def stored_workforce(warehouse: Warehouse, punches: DataFrame | None = None) -> Workforce:
+    """The workforce behind some or all stored punches, under the stored settings and roster."""
+    punches = warehouse.read("attendance") if punches is None else punches
     return Workforce(punches, Settings(warehouse.read("risk_config")), warehouse.read("employees"))
 
 
-def stored_work_times(warehouse: Warehouse) -> Workforce:
-    """The workforce of all stored punches, ready for period metrics without writing any table."""
-    workforce = stored_workforce(warehouse, warehouse.read("attendance"))
-    workforce.share_sessions(*TIME_COLUMNS)
-    return workforce
-
-
 def rebuild(run: Run, workforce: Workforce, clients: DataFrame | None, score: Generation) -> None:
     """Write sessions, the three calendars and the ``SCORE_TABLES``.
 
@@ -102,7 +95,7 @@ def rebuild(run: Run, workforce: Workforce, clients: DataFrame | None, score: Ge
     with parallel_actions(run.warehouse.spark) as submit:
         submit(workforce.settings.prepare)
         submit(_describe_employees, workforce)
-        workforce.sessions = run.replace("sessions", workforce.sessions, clients)
+        workforce.use_sessions(run.replace("sessions", workforce.sessions, clients))
     with parallel_actions(run.warehouse.spark) as submit:
         stored_days = submit(checkpoint, day_sets(workforce.sessions))
         workforce.packed_calendars = checkpoint(workforce.packed_calendars)

@@ -37,14 +37,14 @@ class Workforce:
         if roster is not None:
             self.roster = roster
 
+    def use_sessions(self, sessions: DataFrame) -> None:
+        """Let all stages read these sessions, also to learn who came when."""
+        self.sessions = self.days = sessions
+
     def share_sessions(self, *columns: str) -> None:
         """Keep only these columns of the sessions, laid out by employee once for all stages."""
         narrow = project(self.sessions, *EMPLOYEE_DAY, *columns)
-        self.sessions = shared(narrow.repartition(*EMPLOYEE), EMPLOYEE)
-
-    def skip_sessions(self) -> None:
-        """Stand bare days in for the sessions, for plans that need neither times nor doors."""
-        self.sessions = work_days(self.day_sets)
+        self.use_sessions(shared(narrow.repartition(*EMPLOYEE), EMPLOYEE))
 
     def settle_profiles(self) -> None:
         """Compute the profiles now. They also hold the spans, which saves a scan of the punches."""
@@ -55,7 +55,8 @@ class Workforce:
         """The same workforce for some of its clients, reusing the stages that are computed."""
         restrict = partial(of_clients, clients=clients, client_count=client_count)
         part = Workforce(restrict(self.punches), self.settings, self.roster)
-        part.sessions, part.spans = restrict(self.sessions), restrict(self.spans)
+        part.use_sessions(restrict(self.sessions))
+        part.spans = restrict(self.spans)
         part.packed_calendars, part.profiles = self.packed_calendars, self.profiles
         return part
 
@@ -84,6 +85,11 @@ class Workforce:
         """The days on which each employee came, from the punches, without waiting for sessions."""
         return shared(day_sets(self.punches.withColumnRenamed("event_date", "work_day")), EMPLOYEE)
 
+    @cached_property
+    def days(self) -> DataFrame:
+        """One row per employee and day at work, for stages that need neither times nor doors."""
+        return work_days(self.day_sets)
+
     @cached_property
     def spans(self) -> DataFrame:
         """Each employee's first and last day."""
@@ -97,7 +103,7 @@ class Workforce:
     @cached_property
     def packed_calendars(self) -> DataFrame:
         """The company calendars, one row each."""
-        presence = calendars.daily_presence(self.sessions)
+        presence = calendars.daily_presence(self.days)
         return calendars.packed_calendars(presence, self.clients, self.settings)
 
     @cached_property
@@ -146,7 +152,7 @@ class Workforce:
     @cached_property
     def window_presence(self) -> DataFrame:
         """The first-generation metrics that need neither times nor doors."""
-        return windows.window_presence(self.sessions, self.employee_windows)
+        return windows.window_presence(self.days, self.employee_windows)
 
     @cached_property
     def window_metrics(self) -> DataFrame:

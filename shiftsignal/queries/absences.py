@@ -7,7 +7,7 @@ from shiftsignal.operators import absences, employees, leave, streaks, windows
 from shiftsignal.operators.day_sets import day_sets
 from shiftsignal.operators.sessions import daily_sessions
 from shiftsignal.plans.workforce import Workforce
-from shiftsignal.queries.common import FolderWorkforce, open_tables, open_work_days, open_work_times
+from shiftsignal.queries.common import FolderWorkforce, open_tables, open_workforce
 from shiftsignal.schemas import EMPLOYEE
 from shiftsignal.sources.scratch import checkpoint, materialize
 
@@ -26,18 +26,18 @@ def _metrics_with_off_runs(workforce: Workforce) -> DataFrame:
 
 
 def _inferred_days(workforce: Workforce) -> DataFrame:
-    expected = absences.expected_attendance(workforce.sessions, workforce.profiles)
+    expected = absences.expected_attendance(workforce.days, workforce.profiles)
     return absences.absence_days(materialize(expected), workforce.settings)
 
 
 def off_day_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of consecutive expected working days that were missed in the recent window."""
-    return _off_day_runs(open_work_days(spark, data_dir))
+    return _off_day_runs(open_workforce(spark, data_dir))
 
 
 def flight_score_with_off_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first-generation flight score, with gaps and streaks from really missed working days."""
-    workforce = open_work_days(spark, data_dir)
+    workforce = open_workforce(spark, data_dir)
     scores = workforce.flight_scores(_metrics_with_off_runs(workforce))
     steps = ("recent_days", "presence_drop", "raw_score", "risk_score")
     return project(scores, *EMPLOYEE, *windows.OFF_RUN_MEASURES, *steps)
@@ -55,13 +55,13 @@ def documented_leave_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leave_adjusted_presence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Presence per window, with filed leave taken out of the expected working days."""
-    workforce = open_work_days(spark, data_dir)
+    workforce = open_workforce(spark, data_dir)
     return leave.presence_net_of_leave(workforce.schedules, _filed(workforce))
 
 
 def flight_risk_excluding_leave(spark: SparkSession, data_dir: str) -> DataFrame:
     """Second-generation flight risk without counting filed leave as absence."""
-    workforce = open_work_times(spark, data_dir)
+    workforce = open_workforce(spark, data_dir)
     scores = leave.flight_risk_excluding_leave(
         workforce.period_metrics,
         workforce.periods,
@@ -74,25 +74,25 @@ def flight_risk_excluding_leave(spark: SparkSession, data_dir: str) -> DataFrame
 
 def detect_legit_absences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holidays, vacations and sick spells inferred from the punches alone, with a confidence."""
-    return absences.absence_spells(_inferred_days(open_work_days(spark, data_dir, described=True)))
+    return absences.absence_spells(_inferred_days(open_workforce(spark, data_dir, described=True)))
 
 
 def unfiled_absences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inferred vacations and sick spells for which no leave is on file, for HR to follow up."""
-    workforce = open_work_days(spark, data_dir, described=True)
+    workforce = open_workforce(spark, data_dir, described=True)
     return absences.unfiled_spells(_inferred_days(workforce), _filed(workforce))
 
 
 def presence_net_of_inferred_absences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Presence per window without the absences that are likely legitimate, where none are filed."""
-    workforce = open_work_days(spark, data_dir, described=True)
+    workforce = open_workforce(spark, data_dir, described=True)
     excused = absences.excused(_inferred_days(workforce))
     return leave.presence_net_of_leave(workforce.schedules, excused)
 
 
 def flight_score_net_of_leave(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flight score with off runs, in which filed leave counts as no drop, gap or streak."""
-    workforce = open_work_days(spark, data_dir)
+    workforce = open_workforce(spark, data_dir)
     workforce.day_sets = checkpoint(workforce.day_sets)
     metrics = _metrics_with_off_runs(workforce)
     metrics = leave.with_adjusted_measures(

@@ -34,7 +34,7 @@ class FolderWorkforce(Workforce):
 
 
 def open_workforce(spark: SparkSession, data_dir: str, described: bool = False) -> FolderWorkforce:
-    """For jobs that read the sessions once; ``described`` if they also need the profiles."""
+    """The stages of the punches in a folder; ``described`` for jobs that need the profiles."""
     workforce = FolderWorkforce(spark, data_dir)
     if described:
         with parallel_actions(spark) as submit:
@@ -43,25 +43,13 @@ def open_workforce(spark: SparkSession, data_dir: str, described: bool = False)
     return workforce
 
 
-def open_work_days(spark: SparkSession, data_dir: str, described: bool = False) -> FolderWorkforce:
-    """For jobs that only ask on which days each employee came."""
-    workforce = open_workforce(spark, data_dir, described)
-    workforce.skip_sessions()
-    return workforce
-
-
-def open_work_times(spark: SparkSession, data_dir: str, described: bool = False) -> FolderWorkforce:
-    """For jobs that also need the times of those days, as period metrics do."""
-    workforce = open_workforce(spark, data_dir, described)
+def open_risks(spark: SparkSession, data_dir: str) -> FolderWorkforce:
+    """For the second-generation reports: one scan for the profiles, and one for all the rest."""
+    workforce = open_workforce(spark, data_dir, described=True)
     workforce.share_sessions(*TIME_COLUMNS)
     return workforce
 
 
-def open_risks(spark: SparkSession, data_dir: str) -> FolderWorkforce:
-    """For jobs on the second-generation reports, which need times and profiles."""
-    return open_work_times(spark, data_dir, described=True)
-
-
 def scratch_warehouse(
     spark: SparkSession, opening: Mapping[str, DataFrame] | None = None
 ) -> Warehouse:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shiftsignal.functions.frames import project
 from shiftsignal.operators import dashboards, flight, history
 from shiftsignal.plans import history as history_jobs
-from shiftsignal.queries.common import open_risks, open_work_times, scratch_warehouse
+from shiftsignal.queries.common import open_risks, open_workforce, scratch_warehouse
 from shiftsignal.schemas import ATTRIBUTES, EMPLOYEE
 
 _SCORED = [*ATTRIBUTES, "risk_score", "risk_type"]
@@ -40,7 +40,7 @@ def flight_burnout_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flight_version_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the two generations' flight scores agree, for a client about to switch."""
-    workforce = open_work_times(spark, data_dir)
+    workforce = open_workforce(spark, data_dir)
     return dashboards.compare_generations(
         workforce.flight_scores(workforce.window_presence),
         flight.flight_risk(workforce.period_metrics, workforce.settings),
@@ -49,18 +49,18 @@ def flight_version_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_score_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write flight and burnout scores as they would have stood in each of the last six months."""
-    workforce = open_work_times(spark, data_dir)
+    workforce = open_workforce(spark, data_dir)
     return history_jobs.backfill_history(scratch_warehouse(spark), workforce).drop("computed_at")
 
 
 def risk_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each flight and burnout score rose or fell since the month before."""
-    workforce = open_work_times(spark, data_dir)
+    workforce = open_workforce(spark, data_dir)
     return history.risk_trend(history_jobs.past_scores(workforce, months=2))
 
 
 def risk_level_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write an alert for each time that an employee moved up to high or critical risk."""
-    workforce, warehouse = open_risks(spark, data_dir), scratch_warehouse(spark)
+    workforce, warehouse = open_workforce(spark, data_dir), scratch_warehouse(spark)
     history_jobs.raise_alerts(warehouse, history_jobs.past_scores(workforce), workforce.profiles)
     return warehouse.read("risk_alerts").drop("computed_at")

@@ -8,14 +8,12 @@ from shiftsignal.functions.text import literal
 from shiftsignal.operators import dashboards, window_scores, windows
 from shiftsignal.operators.employees import with_latest_attributes
 from shiftsignal.operators.interventions import Playbook
-from shiftsignal.operators.sessions import DOOR_COLUMNS, TIME_COLUMNS, paired_session_days
+from shiftsignal.operators.sessions import paired_session_days
 from shiftsignal.plans import rescore
 from shiftsignal.plans.workforce import Workforce
 from shiftsignal.queries.common import (
     FolderWorkforce,
     open_tables,
-    open_work_days,
-    open_work_times,
     open_workforce,
     publish,
     scratch_warehouse,
@@ -62,7 +60,7 @@ def window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def adjusted_presence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write both generations' window metrics, then restate presence against own working days."""
-    workforce = open_work_times(spark, data_dir)
+    workforce = open_workforce(spark, data_dir)
     metrics = {
         "v1": workforce.window_presence,
         "v2": windows.from_period_metrics(workforce.period_metrics),
@@ -86,14 +84,14 @@ def adjusted_presence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The windows each employee was judged on; ``client_calls`` lists one client's in order."""
-    workforce = open_work_days(spark, data_dir, described=True)
+    workforce = open_workforce(spark, data_dir, described=True)
     described = with_latest_attributes(workforce.window_presence, workforce.profiles)
     return dashboards.window_listing(described)
 
 
 def flight_score_v1(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the fall in presence from baseline to recent, damped when recent data is thin."""
-    workforce = open_work_days(spark, data_dir)
+    workforce = open_workforce(spark, data_dir)
     paired = [f"{measure}_{x}" for measure in ("workdays", "present", "pct") for x in "br"]
     steps = ("presence_drop", "raw_score", "damping", "risk_score")
     return project(workforce.flight_scores(workforce.window_presence), *EMPLOYEE, *paired, *steps)
@@ -123,7 +121,6 @@ def workload_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_interventions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest one intervention for each of an employee's three scores."""
     workforce = open_workforce(spark, data_dir)
-    workforce.share_sessions(*TIME_COLUMNS, *DOOR_COLUMNS)
     metrics = checkpoint(workforce.with_company_workdays(workforce.window_metrics))
     settings = workforce.settings
     scores = (
@@ -144,7 +141,7 @@ def _flight_report(workforce: FolderWorkforce) -> DataFrame:
 
 def flight_report_v1(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the flight report: score, suggested intervention and explanation per employee."""
-    return _flight_report(open_work_days(spark, data_dir, described=True))
+    return _flight_report(open_workforce(spark, data_dir, described=True))
 
 
 def integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,7 +160,7 @@ def workload_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flight_report_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written flight report as applications show it; ``client_calls`` has it for one client."""
-    workforce = open_work_days(spark, data_dir, described=True)
+    workforce = open_workforce(spark, data_dir, described=True)
     return dashboards.flight_listing(_flight_report(workforce), workforce.client_windows)
 
 

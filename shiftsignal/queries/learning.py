@@ -7,7 +7,7 @@ from shiftsignal.functions.text import literal
 from shiftsignal.learning import anomalies, classifiers, weights
 from shiftsignal.learning.outcomes import OUTCOMES, validate_levels, with_label
 from shiftsignal.operators import burnout, dashboards, flight, periods
-from shiftsignal.queries.common import FolderWorkforce, open_work_times, scratch_warehouse
+from shiftsignal.queries.common import FolderWorkforce, open_workforce, scratch_warehouse
 from shiftsignal.schemas import EMPLOYEE
 from shiftsignal.sources.scratch import checkpoint
 
@@ -21,7 +21,7 @@ def _labelled(workforce: FolderWorkforce, model: str) -> DataFrame:
 
 def validate_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hit rate, recall and AUC of the rule-based scores against departures and burnout cases."""
-    workforce = open_work_times(spark, data_dir)
+    workforce = open_workforce(spark, data_dir)
     workforce.period_metrics = checkpoint(workforce.period_metrics)
     results = {model: validate_levels(_labelled(workforce, model)) for model in OUTCOMES}
     return union_all(
@@ -31,12 +31,12 @@ def validate_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refine_flight_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flight weights that fit actual departures best, as a proposal for the global settings."""
-    workforce = open_work_times(spark, data_dir)
+    workforce = open_workforce(spark, data_dir)
     return weights.refine_flight_weights(_labelled(workforce, "flight"))
 
 
 def _learn(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
-    labelled = _labelled(open_work_times(spark, data_dir), model)
+    labelled = _labelled(open_workforce(spark, data_dir), model)
     inputs = (*periods.MEASURES, *periods.CHANGES)
     needed = project(labelled, *EMPLOYEE, *inputs, "risk_score", "label")
     predicted = classifiers.train(scratch_warehouse(spark), model, needed)
@@ -57,7 +57,7 @@ def burnout_case_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def behaviour_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each employee's combined changes are: a second opinion that needs no labels."""
-    workforce = open_work_times(spark, data_dir)
+    workforce = open_workforce(spark, data_dir)
     metrics = checkpoint(workforce.period_metrics)
     changes = project(periods.with_changes(metrics), *EMPLOYEE, *periods.CHANGES)
     return dashboards.side_by_side(

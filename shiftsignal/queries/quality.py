@@ -3,25 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftsignal.operators import burnout, checks, flight, fraud
-from shiftsignal.operators.day_sets import day_sets
 from shiftsignal.operators.employees import clients_in
-from shiftsignal.operators.sessions import TIME_COLUMNS
-from shiftsignal.queries.common import open_work_days, open_workforce
+from shiftsignal.queries.common import open_workforce
 from shiftsignal.queries.second_generation import period_metrics
-from shiftsignal.schemas import EMPLOYEE_DAY
-from shiftsignal.sources.scratch import checkpoint, materialize
+from shiftsignal.sources.scratch import checkpoint
 
 
 def stage_guards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which stage lacked input or wrote nothing, for every client that any table knows."""
     workforce = open_workforce(spark, data_dir)
-    workforce.sessions = materialize(workforce.sessions.select(*EMPLOYEE_DAY, *TIME_COLUMNS))
-    workforce.day_sets = checkpoint(day_sets(workforce.sessions))
+    workforce.day_sets = checkpoint(workforce.day_sets)
     workforce.packed_calendars = checkpoint(workforce.packed_calendars)
     metrics, settings = checkpoint(workforce.period_metrics), workforce.settings
     stages = {
         "attendance": workforce.punches,
-        "daily_sessions": workforce.sessions,
+        "daily_sessions": workforce.days,
         "org_work_calendar": workforce.calendar,
         "employee_work_calendar": workforce.employee_calendar,
         "window_metrics": workforce.window_presence,
@@ -36,11 +32,11 @@ def stage_guards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_period_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each client has calendars and sessions for the period stage, and who qualifies."""
-    workforce = open_work_days(spark, data_dir)
+    workforce = open_workforce(spark, data_dir)
     return checks.check_period_inputs(
         workforce.roster,
         workforce.calendar,
-        workforce.sessions,
+        workforce.days,
         workforce.employee_calendar,
         workforce.periods,
     )

@@ -11,8 +11,7 @@ from shiftsignal.plans.workforce import Workforce
 from shiftsignal.queries.common import (
     open_risks,
     open_tables,
-    open_work_days,
-    open_work_times,
+    open_workforce,
     publish,
     scratch_warehouse,
 )
@@ -22,18 +21,18 @@ from shiftsignal.sources.scratch import checkpoint
 
 def employee_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The employees with enough tenure and recent activity, with their own two periods."""
-    eligible = open_work_days(spark, data_dir).periods
+    eligible = open_workforce(spark, data_dir).periods
     return project(eligible, *EMPLOYEE, "work_start", "last_worked", "full_history", *WINDOW_BOUNDS)
 
 
 def modal_analysis_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recent period that most of each client's eligible employees share."""
-    return periods.modal_period(open_work_days(spark, data_dir).periods)
+    return periods.modal_period(open_workforce(spark, data_dir).periods)
 
 
 def period_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each eligible employee's presence, absence, hours, arrival and departure per period."""
-    workforce = open_work_times(spark, data_dir)
+    workforce = open_workforce(spark, data_dir)
     rows = project(workforce.period_metrics, *EMPLOYEE, *WINDOW_BOUNDS, *periods.MEASURES)
     return publish("period_metrics", rows, workforce.punches)
 
@@ -64,14 +63,14 @@ def backfill_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def behaviour_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each employee's behaviour changed from their own baseline: what both models weigh."""
-    changes = periods.with_changes(open_work_times(spark, data_dir).period_metrics)
+    changes = periods.with_changes(open_workforce(spark, data_dir).period_metrics)
     return project(changes, *EMPLOYEE, "workdays_b", "workdays_r", *periods.CHANGES)
 
 
 def extended_work_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employees who kept very high presence over a long recent stretch, and so lack recovery."""
-    workforce = open_work_times(spark, data_dir)
-    return streaks.extended_work_periods(workforce.period_metrics, workforce.sessions)
+    workforce = open_workforce(spark, data_dir)
+    return streaks.extended_work_periods(workforce.period_metrics, workforce.days)
 
 
 def _points(scores: DataFrame, factors: dict[str, str]) -> DataFrame:
@@ -81,14 +80,14 @@ def _points(scores: DataFrame, factors: dict[str, str]) -> DataFrame:
 
 def flight_factor_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each employee's signs of withdrawal as weighted points, with the multi-factor bonus."""
-    workforce = open_work_times(spark, data_dir)
+    workforce = open_workforce(spark, data_dir)
     scores = flight.flight_risk(workforce.period_metrics, workforce.settings)
     return _points(scores, flight.FACTORS)
 
 
 def burnout_factor_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each employee's signs of overwork as weighted points, with the multi-factor bonus."""
-    workforce = open_work_times(spark, data_dir)
+    workforce = open_workforce(spark, data_dir)
     scores = burnout.burnout_risk(workforce.period_metrics, workforce.settings)
     return _points(scores, burnout.FACTORS)
 
@@ -113,13 +112,13 @@ def burnout_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flight_weight_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try the recommended tunings of the flight model, and count who would change level."""
-    workforce = open_work_times(spark, data_dir)
+    workforce = open_workforce(spark, data_dir)
     return flight.compare_scenarios(workforce.period_metrics, workforce.settings)
 
 
 def seasonal_flight_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flight risk net of what changed for the whole company, beside the plain score."""
-    workforce = open_work_times(spark, data_dir)
+    workforce = open_workforce(spark, data_dir)
     plain = flight.flight_risk(checkpoint(workforce.period_metrics), workforce.settings)
     return project(
         net_of_season(plain),

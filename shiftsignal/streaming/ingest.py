@@ -73,7 +73,7 @@ def serve_load_calls(
     """
 
     def rebuild(run: Run, workforce: Workforce, clients: DataFrame) -> None:
-        workforce.sessions = run.replace("sessions", workforce.sessions, clients)
+        workforce.use_sessions(run.replace("sessions", workforce.sessions, clients))
         run.replace("org_calendar", run.stamped(workforce.calendar), clients)
 
     def handle(batch: DataFrame, _: int) -> None:

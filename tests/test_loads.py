@@ -142,7 +142,7 @@ def test_rescoring_some_clients_replaces_only_theirs_even_by_no_rows(spark, tmp_
 
 def test_rerunning_history_replaces_its_dates_and_repeats_no_alert(spark, odd_dir, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), Tables(spark, odd_dir).present())
-    workforce = rescore.stored_work_times(warehouse)
+    workforce = rescore.stored_workforce(warehouse)
     scores = history.backfill_history(warehouse, workforce)
     raised = history.raise_alerts(warehouse, scores, workforce.profiles).count()
 
