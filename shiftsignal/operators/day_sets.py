@@ -19,17 +19,21 @@ def _bit(day: str) -> str:
     return f"(unix_date({day}) & 63)"
 
 
-def day_sets(sessions: DataFrame) -> DataFrame:
-    """Each employee's ``day_set``, with the ``first_day`` and ``last_day`` in it."""
-    blocks = aggregate(
+def day_blocks(sessions: DataFrame) -> DataFrame:
+    """One row per employee and ``block`` with a ``work_day``, and the ``bits`` of its days."""
+    return aggregate(
         derive(sessions, block=_block("work_day")),
         [*EMPLOYEE, "block"],
         bits=f"bit_or(shiftleft(1L, {_bit('work_day')}))",
         first_day="min(work_day)",
         last_day="max(work_day)",
     )
+
+
+def day_sets(sessions: DataFrame) -> DataFrame:
+    """Each employee's ``day_set``, with the ``first_day`` and ``last_day`` in it."""
     return aggregate(
-        blocks,
+        day_blocks(sessions),
         EMPLOYEE,
         day_set="map_from_entries(collect_list(struct(block, bits)))",
         first_day="min(first_day)",
@@ -51,8 +55,13 @@ def last_day_until(cutoff: str) -> str:
     return f"date_from_unix_date(array_max(transform(map_entries(day_set), entry -> {latest})))"
 
 
-def work_days(sets: DataFrame, *kept: str) -> DataFrame:
-    """One row per employee and ``work_day`` in their set, with the ``kept`` columns."""
-    blocks = project(sets, *EMPLOYEE, *kept, "explode(day_set) AS (block, bits)")
+def days_of_blocks(blocks: DataFrame, *kept: str) -> DataFrame:
+    """One row per employee and ``work_day`` in ``day_blocks``, with the ``kept`` columns."""
     days = derive(blocks, bit="explode(sequence(0, 63))").where("bit_get(bits, bit) = 1")
     return project(days, *EMPLOYEE, *kept, work_day="date_from_unix_date(block * 64 + bit)")
+
+
+def work_days(sets: DataFrame, *kept: str) -> DataFrame:
+    """The same for whole ``day_sets``."""
+    blocks = project(sets, *EMPLOYEE, *kept, "explode(day_set) AS (block, bits)")
+    return days_of_blocks(blocks, *kept)

@@ -176,8 +176,8 @@ class Run:
 
     def delete(self, table: str, keys: DataFrame | None) -> None:
         """Replace the matching rows by none; a table that does not exist is left so."""
-        if self.warehouse.has(table):
-            self.replace(table, self.warehouse.read(table).where("false"), keys)
+        if runs := self.warehouse._live_runs(table):
+            self.replace(table, self.warehouse._rows(table, runs[-1:]).drop("run").limit(0), keys)
 
     def stamped(self, rows: DataFrame, column: str = "computed_at") -> DataFrame:
         """``rows`` with the time of this run, in UTC."""
