@@ -7,9 +7,11 @@ so a shared badge with millions of punches sends no more than a row per day from
 from pyspark.sql import DataFrame
 
 from shiftsignal.functions.dates import at_minute, minute_of_day
-from shiftsignal.functions.frames import aggregate, derive, partition_by, project
+from shiftsignal.functions.frames import aggregate, derive, project
+from shiftsignal.functions.joins import lookup_join
 from shiftsignal.functions.text import is_remote
 from shiftsignal.schemas import EMPLOYEE, EMPLOYEE_DAY
+from shiftsignal.sources.scratch import checkpoint
 
 # What a session says in reports.
 SESSION_COLUMNS = [
@@ -43,6 +45,9 @@ MINUTES_WORKED = f"({DEPARTURE_MINUTE} - {ARRIVAL_MINUTE})"
 
 PINGPONG_SESSIONS = 3
 
+# A badge with more punches than this, such as one shared by all visitors, gets special handling.
+BUSY_BADGE_PUNCHES = 100_000
+
 
 def _sessions(
     rows: DataFrame, first_time: str, last_time: str, in_door: str, out_door: str, punches: str
@@ -105,21 +110,42 @@ def single_session_days(sessions: DataFrame) -> DataFrame:
     )
 
 
+def _one_punch_a_second_if_busy(punches: DataFrame, busy_punches: int) -> DataFrame:
+    """Reduce the punches of very busy badges to one per second, which bounds the size of a day.
+
+    For everyone else that would shuffle nearly every punch once more, and remove next to nothing.
+    """
+    counts = aggregate(punches, EMPLOYEE, punches="count(*)")
+    busy = checkpoint(counts.where(f"punches > {busy_punches}").drop("punches"))
+    busy_count = busy.count()
+    if busy_count == 0:
+        return punches
+    of_busy, of_others = (
+        lookup_join(punches, busy, EMPLOYEE, how, spread_by="event_time", lookup_rows=busy_count)
+        for how in ("semi", "anti")
+    )
+    thinned = aggregate(of_busy, ["event_time", "work_day", *EMPLOYEE], door="min(door)")
+    return of_others.unionByName(thinned)
+
+
 def paired_session_days(
-    punches: DataFrame, pingpong_sessions: int = PINGPONG_SESSIONS
+    punches: DataFrame,
+    pingpong_sessions: int = PINGPONG_SESSIONS,
+    busy_punches: int = BUSY_BADGE_PUNCHES,
 ) -> DataFrame:
     """Pair each day's distinct punch times into in-and-out sessions, and sum up the day.
 
-    Punches are first reduced to one per second, which bounds the rows that a day's window sorts.
+    A time's door is the smallest among its punches. ``busy_punches`` never affects the result.
     """
-    moments = aggregate(
-        punches.withColumnRenamed("event_date", "work_day"),
-        [*EMPLOYEE_DAY, "event_time"],
-        door="min(door_id)",
-    )
-    in_order = f"OVER ({partition_by(EMPLOYEE_DAY)} ORDER BY event_time)"
+    rows = project(punches, *EMPLOYEE, "event_time", work_day="event_date", door="door_id")
+    rows = _one_punch_a_second_if_busy(rows, busy_punches).repartition(*EMPLOYEE_DAY)
+    # Leading with a hash makes the sort fast, and naming it lets both windows use the same sort.
+    day = ", ".join(EMPLOYEE_DAY)
+    rows = derive(rows, day_hash=f"xxhash64({day})")
+    in_order = f"OVER (PARTITION BY day_hash, {day} ORDER BY event_time, door NULLS LAST)"
+    moments = derive(rows, repeated=f"event_time <=> lag(event_time) {in_order}")
     paired = derive(
-        moments.repartition(*EMPLOYEE_DAY),
+        moments.where("NOT repeated"),
         is_exit=f"row_number() {in_order} % 2 = 0",
         entry_time=f"lag(event_time) {in_order}",
         entry_door=f"lag(door) {in_order}",

@@ -52,17 +52,23 @@ def weights_of(model: tuple[Setting, ...]) -> list[Setting]:
     return [setting for setting in model if setting.name.startswith("w_")]
 
 
+# Calendars: the percentage of employees, or of dates, from which a day counts as a working day.
 ORG_CALENDAR = declare(calendar_work_threshold_pct=50)
 DEPT_CALENDAR = declare(Policy.ORDERED, dept_holiday_threshold_pct=25)
 WEEKDAY_PATTERN = declare(Policy.ORDERED, calendar_work_threshold_pct=50.0)
+
+# What is compared with what: fixed dates in the first generation, numbers of months in the second.
 ANALYSIS_WINDOWS = declare(
     Policy.ORDERED, baseline_start=None, baseline_end=None, recent_start=None, recent_end=None
 )
 PERIODS = declare(Policy.ORDERED, baseline_months=9, recent_months=3)
+
+# Inferred absences: the turnout below which a day is a holiday, and the lengths of spells.
 ABSENCE_DETECTION = DEPT_CALENDAR + declare(
     holiday_coverage_threshold_pct=15, pto_min_block_days=5, sick_max_block_days=3
 )
 
+# First-generation scores: weights (``_w_``), and the lowest score that calls for an intervention.
 FLIGHT_SCORE = declare(
     flight_w_drop=0.7,
     flight_w_short=0.1,
@@ -85,6 +91,9 @@ WORKLOAD_SCORE = declare(
     workload_intervention_min_score=10,
 )
 
+# Second-generation models. Weights (``w_``) are scaled to total 100. A factor that passes one of its
+# thresholds, given as a fraction or in minutes or days, is multiplied by the ``mult`` of that tier.
+# ``threshold_low``, ``_medium`` and ``_high`` are the scores at which those levels end.
 FLIGHT_MODEL = declare(
     prefix="flight_risk_",
     w_attendance_decline=35.0,

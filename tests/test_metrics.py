@@ -5,7 +5,10 @@ from datetime import datetime
 from shiftsignal.functions.frames import derive
 from shiftsignal.operators import checks, day_sets, streaks, windows
 from shiftsignal.operators.sessions import paired_session_days
+from shiftsignal.queries.expected import expected_sql
+from shiftsignal.sources.tables import Tables
 from tests.builders import dates, day, punch, records, seconds, setting, shifts, values, workforce
+from tests.compare import assert_same_rows
 
 
 def test_sessions_drop_seconds_and_break_ties_by_door(spark):
@@ -32,6 +35,12 @@ def test_pairing_leaves_out_breaks_and_finds_ping_pong(spark):
     assert values(metrics, "pingpong_pct_r") == [(100,)]
 
 
+def test_pairing_is_the_same_when_some_badges_count_as_busy(spark, odd_dir, odd_database):
+    days = paired_session_days(Tables(spark, odd_dir)["attendance"], busy_punches=800)
+    expected = odd_database.sql(expected_sql("paired_session_days")).to_arrow_table()
+    assert_same_rows(days.toArrow(), expected)
+
+
 def test_long_days_include_their_limit_and_late_starts_do_not(spark):
     monday, tuesday = dates("2025-01-06", "2025-01-07")
     punches = shifts("e", [monday], "09:30:59", "18:30") + shifts("e", [tuesday], "09:31", "18:30")
