@@ -91,8 +91,8 @@ WORKLOAD_SCORE = declare(
     workload_intervention_min_score=10,
 )
 
-# Second-generation models. Weights (``w_``) are scaled to total 100. A factor that passes one of its
-# thresholds, given as a fraction or in minutes or days, is multiplied by the ``mult`` of that tier.
+# Second-generation models. Weights (``w_``) are scaled to total 100. A factor that passes a
+# threshold, given as a fraction or in minutes or days, is multiplied by the ``mult`` of that tier.
 # ``threshold_low``, ``_medium`` and ``_high`` are the scores at which those levels end.
 FLIGHT_MODEL = declare(
     prefix="flight_risk_",
