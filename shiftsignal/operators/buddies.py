@@ -52,8 +52,9 @@ def buddy_pairs(
         meetings = _meet(seekers, others, ["cell"], max_gap)
     else:
         meetings = _meetings_among_crowds(arrivals, crowds, max_gap, min_days, crowd_size)
+    # A pair meets at most once per date and door, so one shuffle serves the distinct count too.
     pairs = aggregate(
-        meetings,
+        meetings.repartition(*_PAIR),
         _PAIR,
         together_days="int(count(DISTINCT work_day))",
         first_day="min(work_day)",

@@ -5,6 +5,9 @@ FROM (VALUES ('calendar_work_threshold_pct', 'chain', true, 50),
              ('dept_holiday_threshold_pct', 'ordered', true, 25),
              ('baseline_months', 'ordered', true, 9),
              ('recent_months', 'ordered', true, 3),
+             ('holiday_coverage_threshold_pct', 'chain', true, 15),
+             ('pto_min_block_days', 'chain', true, 5),
+             ('sick_max_block_days', 'chain', true, 3),
              ('flight_w_drop', 'chain', false, 0.7),
              ('flight_w_short', 'chain', false, 0.1),
              ('flight_w_streak', 'chain', false, 0.2),

@@ -18,6 +18,8 @@ CLIENT_SETTINGS = {
         "calendar_work_threshold_pct": " +40 ",
         "workload_w_bonus": "-1.5e0",
         "integrity_w_odd": "1.",
+        "pto_min_block_days": "4",
+        "sick_max_block_days": "two",
         "fraud_risk_min_peer_group_size": "2",
         "flight_risk_w_absence_increase": "-20",
         "burnout_risk_threshold_medium": "5",
