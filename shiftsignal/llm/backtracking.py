@@ -11,8 +11,13 @@ from collections.abc import Iterable, Mapping
 
 import ahocorasick
 
+from shiftsignal.llm.memo import Memo
+
 _NONE = -1
 
+# The number of pairs whose compatibility is kept; the full table would have billions.
+_CACHED_PAIRS = 250_000
+
 
 class BacktrackingEncoder:
     """Encodes strings over an alphabet of single characters.
@@ -23,29 +28,30 @@ class BacktrackingEncoder:
 
     def __init__(self, alphabet: Mapping[str, int], merges: Iterable[tuple[int, int, int]]):
         spellings = {token: character for character, token in alphabet.items()}
-        # The compatibility table: when a pair merges, and when and from what a token was merged.
+        # When a pair merges, and when and from what a token was merged.
         self._pair_ranks: dict[tuple[int, int], int] = {}
         self._origins = dict.fromkeys(spellings, (_NONE, _NONE, _NONE))
         for rank, (left, right, merged) in enumerate(merges):
             # A merge of tokens that never stand side by side never happens.
-            if left in spellings and right in spellings and self.compatible(left, right):
+            if left in spellings and right in spellings and self._stay_apart((left, right)):
                 spellings[merged] = spellings[left] + spellings[right]
                 self._pair_ranks[left, right] = rank
                 self._origins[merged] = (rank, left, right)
 
         tokens = {spelling: token for token, spelling in spellings.items()}
-        self._lengths = {token: len(spelling) for token, spelling in spellings.items()}
-        self._shorter = {}
+        self._lengths = [len(spellings.get(token, "")) for token in range(max(spellings) + 1)]
+        self._shorter = [_NONE] * len(self._lengths)
         self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for spelling, token in tokens.items():
             prefixes = (spelling[:end] for end in range(len(spelling) - 1, 0, -1))
             self._shorter[token] = next((tokens[p] for p in prefixes if p in tokens), _NONE)
             self._automaton.add_word(spelling, token)
         self._automaton.make_automaton()
+        self._compatible = Memo(self._stay_apart, _CACHED_PAIRS)
 
-    def compatible(self, left: int, right: int) -> bool:
+    def _stay_apart(self, pair: tuple[int, int]) -> bool:
         """Undo the tokens' merges, latest first; no merge across their border may come earlier."""
-        before = math.inf
+        (left, right), before = pair, math.inf
         while self._pair_ranks.get((left, right), math.inf) >= before:
             left_rank, _, left_end = self._origins[left]
             right_rank, right_start, _ = self._origins[right]
@@ -60,22 +66,20 @@ class BacktrackingEncoder:
 
     def encode(self, word: str) -> list[int]:
         """The tokens of a word whose characters are all in the alphabet."""
-        lengths, shorter = self._lengths, self._shorter
+        lengths, shorter, compatible = self._lengths, self._shorter, self._compatible
         longest = [_NONE] * (len(word) + 1)
         for last, token in self._automaton.iter(word):
             longest[last + 1 - lengths[token]] = token
 
         tokens: list[int] = []
-        dead_ends = set()
+        dead = set()
         place, token = 0, longest[0]
         while place < len(word):
             if token == _NONE:
-                dead_ends.add(place)
+                dead.add(place)
                 undone = tokens.pop()
                 place, token = place - lengths[undone], shorter[undone]
-            elif place + lengths[token] in dead_ends or (
-                tokens and not self.compatible(tokens[-1], token)
-            ):
+            elif (tokens and not compatible[tokens[-1], token]) or place + lengths[token] in dead:
                 token = shorter[token]
             else:
                 tokens.append(token)

@@ -1,14 +1,14 @@
 """Encoding texts to the token ids of a byte-level BPE vocabulary, and decoding them again.
 
-The vocabulary comes from a ``tokenizers`` JSON file. That library only normalises and splits words,
-so that its Unicode tables apply; the merging is ``BacktrackingEncoder``'s. Nothing is shuffled.
+The vocabulary comes from a ``tokenizers`` JSON file, and the results are that library's. Words are
+merged by ``BacktrackingEncoder``, and ids are spelled out from an offset table. Nothing is shuffled.
 """
 
 import json
 import re
 from array import array
 from collections.abc import Callable
-from functools import lru_cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -20,19 +20,15 @@ from tokenizers import Tokenizer
 
 from shiftsignal.llm.arrays import bounds_of, to_struct
 from shiftsignal.llm.backtracking import BacktrackingEncoder
+from shiftsignal.llm.memo import Memo
+from shiftsignal.llm.pretokenizer import Pretokenizer, byte_alphabet
 from shiftsignal.llm.texts import text_udf
 
-# The characters with the Unicode property White_Space.
-_SPACE = r"\t-\r \x85\xa0  -     　"
+# The number of words whose tokens a task remembers, at some 150 bytes each.
+_CACHED_WORDS = 500_000
 
-# No token reaches from a word into the white space after it, so these chunks encode on their own.
-_CHUNK = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
-
-# The number of chunks whose tokens a task remembers.
-_CACHED_CHUNKS = 1 << 18
-
-# Added to the last character of a word, if the vocabulary has separate tokens for word ends.
-_WORD_END = 0x1000
+# The encoder's characters are bytes. This is added to the last of a word, if word ends have tokens.
+_WORD_END = 256
 
 
 class Codec:
@@ -41,18 +37,18 @@ class Codec:
     def __init__(self, path: str | Path):
         tokenizer = Tokenizer.from_file(str(path))
         spec = json.loads(tokenizer.to_str())
-        _require_byte_level_bpe(spec)
-        self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+        _require_plain_bpe(spec)
+        self._words = Pretokenizer(tokenizer, spec)
         self._added = {token["content"]: token["id"] for token in spec["added_tokens"]}
         longest_first = sorted(self._added, key=len, reverse=True)
         self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
         vocabulary, suffix = spec["model"]["vocab"], spec["model"]["end_of_word_suffix"]
-        byte_of = _byte_alphabet()
+        byte_of = byte_alphabet()
         self._word_end = _WORD_END if suffix else 0
-        alphabet = {character: vocabulary[character] for character in byte_of}
+        alphabet = {chr(byte): vocabulary[c] for c, byte in byte_of.items()}
         if suffix:
-            alphabet |= {self._as_word(c): vocabulary[c + suffix] for c in byte_of}
+            alphabet |= {chr(_WORD_END + byte): vocabulary[c + suffix] for c, byte in byte_of.items()}
         self._encoder = BacktrackingEncoder(
             alphabet,
             (
@@ -74,12 +70,12 @@ class Codec:
 
     def text_encoder(self) -> Callable[[list[str]], pa.Array]:
         """A function from texts to their lists of ids, with a cache of its own."""
-        packed_chunk = lru_cache(_CACHED_CHUNKS)(self._packed_chunk)
+        packed_word = Memo(self._packed_word, _CACHED_WORDS).__getitem__
 
         def packed_text(text: str) -> bytes:
             parts = self._added_pattern.split(text)
             parts[1::2] = [array("i", [self._added[token]]) for token in parts[1::2]]
-            parts[::2] = [b"".join(map(packed_chunk, _CHUNK.findall(part))) for part in parts[::2]]
+            parts[::2] = [b"".join(map(packed_word, self._words(part))) for part in parts[::2]]
             return b"".join(parts)
 
         def encode_texts(texts: list[str]) -> pa.Array:
@@ -98,20 +94,14 @@ class Codec:
         _, token_offsets, spelled = tokens.buffers()
         first_tokens = bounds_of(pc.list_value_length(lists).fill_null(0).to_numpy())
         cuts = np.frombuffer(token_offsets, np.int64, len(tokens) + 1)[first_tokens]
-        texts = (spelled[start:stop].to_pybytes() for start, stop in zip(cuts, cuts[1:]))
+        texts = (spelled[start:stop].to_pybytes() for start, stop in pairwise(cuts))
         decoded = [text.removesuffix(self._separator).decode(errors="replace") for text in texts]
         return pa.array(decoded, pa.string())
 
-    def _packed_chunk(self, chunk: str) -> bytes:
-        if self._normalizer is not None:
-            chunk = self._normalizer.normalize_str(chunk)
-        ids = array("i")
-        for word, _ in self._splitter.pre_tokenize_str(chunk):
-            ids.extend(self._encoder.encode(self._as_word(word)))
-        return ids.tobytes()
-
-    def _as_word(self, characters: str) -> str:
-        return characters[:-1] + chr(ord(characters[-1]) + self._word_end)
+    def _packed_word(self, word: str) -> bytes:
+        raw = word.encode()
+        characters = raw[:-1].decode("latin-1") + chr(raw[-1] + self._word_end)
+        return array("i", self._encoder.encode(characters)).tobytes()
 
 
 def encode(docs: DataFrame, codec: Codec) -> DataFrame:
@@ -152,29 +142,16 @@ def round_trip(docs: DataFrame, codec: Codec) -> DataFrame:
     return docs.select("doc_id", both("text").alias("both")).select("doc_id", "both.*")
 
 
-def _byte_alphabet() -> dict[str, int]:
-    """The character that stands for each byte: itself if visible, else one from U+0100 on."""
-    visible = [byte for byte in range(256) if chr(byte).isprintable() and byte != ord(" ")]
-    hidden = sorted(set(range(256)).difference(visible))
-    return {chr(byte): byte for byte in visible} | {
-        chr(256 + place): byte for place, byte in enumerate(hidden)
-    }
-
-
-def _require_byte_level_bpe(spec: dict) -> None:
-    model, splitter = spec["model"], spec["pre_tokenizer"] or {}
-    last_splitter = splitter.get("pretokenizers", [splitter])[-1]
+def _require_plain_bpe(spec: dict) -> None:
+    model, added = spec["model"], spec["added_tokens"]
     model_options = ("dropout", "continuing_subword_prefix", "ignore_merges")
     token_options = ("single_word", "lstrip", "rstrip")
     unsupported = {
         "a model other than BPE": model["type"] != "BPE",
-        "words that are not split into bytes": last_splitter.get("type") != "ByteLevel",
-        "a prefix space": last_splitter.get("add_prefix_space"),
-        "another decoder": spec["decoder"] and spec["decoder"]["type"] != "ByteLevel",
-        "normalised added tokens": spec["normalizer"]
-        and any(token["normalized"] for token in spec["added_tokens"]),
+        "a decoder other than ByteLevel": spec["decoder"] and spec["decoder"]["type"] != "ByteLevel",
+        "normalised added tokens": spec["normalizer"] and any(t["normalized"] for t in added),
         **{option: model.get(option) for option in model_options},
-        **{option: any(t[option] for t in spec["added_tokens"]) for option in token_options},
+        **{option: any(token[option] for token in added) for option in token_options},
     }
     if found := [feature for feature, present in unsupported.items() if present]:
         raise ValueError(f"The tokenizer uses what is not supported: {', '.join(found)}.")
