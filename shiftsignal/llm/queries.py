@@ -4,11 +4,30 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shiftsignal.functions.frames import project
-from shiftsignal.llm import bpe, decontamination, jaccard, neighbours
+from shiftsignal.functions.frames import aggregate, derive, project
+from shiftsignal.llm import (
+    bpe,
+    chat,
+    decontamination,
+    jaccard,
+    language,
+    neighbours,
+    pii,
+    quality,
+    toxicity,
+    urls,
+)
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 
+URL_RULES = (
+    urls.Rule("allow", "org", "/"),
+    urls.Rule("block", "example.org", "/es/"),
+    urls.Rule("block", "example.org", "/en/1"),
+    urls.Rule("allow", "com", "/fr/"),
+    urls.Rule("block", "com", "/de/"),
+)
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``<folder>/<name>.parquet``."""
@@ -53,3 +72,81 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
         similarity="coalesce(array_max(leaks.similarity), 0D)",
         items="array_join(CAST(leaks.item_id AS array<string>), ',')",
     )
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page is allowed, by ``URL_RULES`` or else by the purity of its path template.
+
+    A page whose path ends in a document's number takes that document's label: it is bad if of low
+    quality or toxic. Other pages are unlabelled.
+    """
+    number = "regexp_extract(url, '://[^/?#]*[^?#]*/([0-9]+)(/|[.]html?)?([?#]|$)', 1)"
+    pages = project(
+        read_table(spark, folder, "pages"),
+        "page_id",
+        "url",
+        # Pages without a number get keys of their own, so that they do not meet in one task.
+        doc_id=f"coalesce(try_cast({number} AS long), xxhash64(page_id) | {-(1 << 63)}L)",
+    )
+    labels = aggregate(
+        read_table(spark, folder, "labels"), ["doc_id"], bad="int(max(quality = 0 OR toxic = 1))"
+    )
+    return urls.judge_urls(pages.join(labels, "doc_id", "left"), URL_RULES)
+
+
+def chat_digests(records: DataFrame) -> DataFrame:
+    """Format JSON records, and give counts and digests of what can be read back from the result."""
+    listing = "array_join(transform(turns, turn -> turn.role || '\\n' || turn.text || '\\n'), '')"
+    return project(
+        chat.read_back(chat.format_records(records)),
+        "conv_id",
+        n_turns="bigint(size(turns))",
+        turns_sha256=f"sha2({listing}, 256)",
+        loss_chars="bigint(length(loss_text))",
+        loss_sha256="sha2(loss_text, 256)",
+        formatted_chars="bigint(length(text))",
+        layout="layout",
+    )
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of good quality, overall and by view, and whether it is kept."""
+    docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    return quality.train(docs, labels).score(docs)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of being toxic. The labels of a fifth are held out."""
+    docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    held_out = _in_fold(0, folds=5)
+    scores = toxicity.train(docs, labels.where(f"NOT {held_out}")).score(docs)
+    return scores.selectExpr("doc_id", f"{held_out} AS held_out", "score", "predicted", "log_ratio")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of those of base kinds."""
+
+    def listing(spans: str) -> str:
+        return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+
+    found = pii.find_personal_data(read_table(spark, folder, "documents"))
+    kinds = ("email", "ip", "card", "phone")
+    return project(
+        derive(found, base="filter(spans, span -> span.base)"),
+        "doc_id",
+        **{f"n_{kind}": f"bigint(size(filter(base, s -> s.kind = '{kind}')))" for kind in kinds},
+        base_sha256=f"sha2({listing('base')}, 256)",
+        spans=listing("spans"),
+    )
+
+
+def language_guesses(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's most likely language and its probability. A quarter is held out."""
+    docs = read_table(spark, folder, "documents")
+    held_out = _in_fold(2, folds=4)
+    guesses = language.train(docs.where(f"NOT {held_out}")).predict(docs)
+    return guesses.selectExpr("doc_id", f"{held_out} AS held_out", "lang_pred", "score")
+
+
+def _in_fold(fold: int, folds: int) -> str:
+    return f"(crc32(string(doc_id)) % {folds} = {fold})"
