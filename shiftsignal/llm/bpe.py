@@ -7,7 +7,7 @@ merged by ``BacktrackingEncoder``, and ids are spelled out from an offset table.
 import json
 import re
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from itertools import pairwise
 from pathlib import Path
 
@@ -126,8 +126,8 @@ def decode(encoded: DataFrame, codec: Codec) -> DataFrame:
     return encoded.withColumn("decoded", F.arrow_udf(decode_ids, "string")("ids"))
 
 
-def round_trip(docs: DataFrame, codec: Codec) -> DataFrame:
-    """``doc_id``, ``ids`` and ``decoded``, as by ``encode`` and ``decode`` but in a single step."""
+def round_trip(docs: DataFrame, codec: Codec, kept: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The ``kept`` columns with ``ids`` and ``decoded``: ``encode`` and ``decode`` in one step."""
 
     def prepare() -> Callable[[list[str]], pa.Array]:
         encode_texts = codec.text_encoder()
@@ -139,7 +139,7 @@ def round_trip(docs: DataFrame, codec: Codec) -> DataFrame:
         return there_and_back
 
     both = text_udf(prepare, "ids array<int>, decoded string")
-    return docs.select("doc_id", both("text").alias("both")).select("doc_id", "both.*")
+    return docs.select(*kept, both("text").alias("both")).select(*kept, "both.*")
 
 
 def _require_plain_bpe(spec: dict) -> None:
