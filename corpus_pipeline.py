@@ -33,9 +33,14 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its token ``ids`` and their number; a null text has none."""
-    encoded = bpe.encode(docs.select("doc_id", "lang", "source", "text"), load_codec())
-    return encoded.drop("text").withColumn("n_tokens", F.size("ids").cast("long"))
+    """Replace each text by its token ``ids``, their number, and a digest of what they decode to.
+
+    A null text has no tokens.
+    """
+    described = ("doc_id", "lang", "source")
+    return bpe.round_trip(docs, load_codec(), described).selectExpr(
+        *described, "ids", "bigint(size(ids)) AS n_tokens", "sha2(decoded, 256) AS decoded_sha256"
+    )
 
 
 STAGES = [
