@@ -23,7 +23,7 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def locate(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The places in ``wanted`` of the values found among sorted ``keys``, and their places there."""
+    """The places in ``wanted`` of the values found in sorted ``keys``, and their places there."""
     places = np.searchsorted(keys, wanted)
     inside = np.flatnonzero(places < len(keys))
     found = inside[keys[places[inside]] == wanted[inside]]

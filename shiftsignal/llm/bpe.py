@@ -1,7 +1,8 @@
 """Encoding texts to the token ids of a byte-level BPE vocabulary, and decoding them again.
 
 The vocabulary comes from a ``tokenizers`` JSON file, and the results are that library's. Words are
-merged by ``BacktrackingEncoder``, and ids are spelled out from an offset table. Nothing is shuffled.
+merged by ``BacktrackingEncoder``, and ids are spelled out from an offset table. Nothing is
+shuffled.
 """
 
 import json
@@ -48,7 +49,7 @@ class Codec:
         self._word_end = _WORD_END if suffix else 0
         alphabet = {chr(byte): vocabulary[c] for c, byte in byte_of.items()}
         if suffix:
-            alphabet |= {chr(_WORD_END + byte): vocabulary[c + suffix] for c, byte in byte_of.items()}
+            alphabet |= {chr(_WORD_END + b): vocabulary[c + suffix] for c, b in byte_of.items()}
         self._encoder = BacktrackingEncoder(
             alphabet,
             (
@@ -143,12 +144,12 @@ def round_trip(docs: DataFrame, codec: Codec, kept: Sequence[str] = ("doc_id",))
 
 
 def _require_plain_bpe(spec: dict) -> None:
-    model, added = spec["model"], spec["added_tokens"]
+    model, added, decoder = spec["model"], spec["added_tokens"], spec["decoder"]
     model_options = ("dropout", "continuing_subword_prefix", "ignore_merges")
     token_options = ("single_word", "lstrip", "rstrip")
     unsupported = {
         "a model other than BPE": model["type"] != "BPE",
-        "a decoder other than ByteLevel": spec["decoder"] and spec["decoder"]["type"] != "ByteLevel",
+        "a decoder other than ByteLevel": decoder and decoder["type"] != "ByteLevel",
         "normalised added tokens": spec["normalizer"] and any(t["normalized"] for t in added),
         **{option: model.get(option) for option in model_options},
         **{option: any(token[option] for token in added) for option in token_options},

@@ -60,7 +60,8 @@ def gather_turns(rows: DataFrame) -> DataFrame:
     are ordered by role and text, and repeated rows stay. Rows without an id are one conversation.
     """
     row = "struct(turn IS NULL AS last, turn, nvl(role, '') AS role, nvl(text, '') AS text)"
-    turns = f"transform(sort_array(collect_list({row})), r -> struct(r.role AS role, r.text AS text))"
+    in_order = f"sort_array(collect_list({row}))"
+    turns = f"transform({in_order}, r -> struct(r.role AS role, r.text AS text))"
     return aggregate(rows, ["conv_id"], turns=turns)
 
 

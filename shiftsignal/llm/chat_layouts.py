@@ -56,7 +56,8 @@ class TurnList:
 
     def paths(self) -> dict[str, bool]:
         """The paths that it reads, and whether a record must have them."""
-        return {self.path: True} | {f"{self.path}[].{k}": True for k in (self.role_key, self.text_key)}
+        nested = (f"{self.path}[].{key}" for key in (self.role_key, self.text_key))
+        return dict.fromkeys([self.path, *nested], True)
 
     def turns(self) -> str:
         """An expression for its turns in the variant ``record``."""
@@ -96,7 +97,7 @@ LAYOUTS: Layouts = {
 
 
 def canonical_turns(records: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame:
-    """For every row with ``conv_id`` and ``record``: ``conv_id``, ``fingerprint``, ``layout``, ``turns``.
+    """``conv_id``, ``fingerprint``, ``layout`` and ``turns`` for every row's ``record``.
 
     Fields that no layout reads, such as ids and ratings, are no part of the fingerprint. A null
     role or text is empty. A record that is null, is not JSON, or has the fields of no layout or of

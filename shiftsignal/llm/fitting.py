@@ -51,8 +51,8 @@ def fit_logistic(
 ) -> np.ndarray:
     """The weights of a logistic regression on counted rows with targets from 0 to 1.
 
-    A quadratic penalty of strength ``pull`` draws the weights to ``prior``, which is thus the result
-    without any rows, and keeps them finite where the classes can be separated.
+    A quadratic penalty of strength ``pull`` draws the weights to ``prior``, which is thus the
+    result without any rows, and keeps them finite where the classes can be separated.
     """
 
     def loss(weights: np.ndarray) -> float:

@@ -3,10 +3,10 @@
 1. One pass signs every document. Copies collapse into one *text*, named by its smallest id.
 2. The band hashes are shuffled. Texts that share one form a bucket, anchored at its smallest id.
 3. All buckets with the same anchor form a *cell*, so that a text travels once per anchor rather
-   than once per band or partner. A large cell is cut into blocks, and every two blocks are a *tile*.
-4. A tile verifies, on the full n-gram sets, the pairs whose first common bucket is in its cell. Each
-   candidate pair is thus verified exactly once. Pairs never become rows: a tile returns only a link
-   count and one spanning edge per text.
+   than once per band or partner. A large cell is cut into blocks; every two blocks are a *tile*.
+4. A tile verifies, on the full n-gram sets, the pairs whose first common bucket is in its cell.
+   Each candidate pair is thus verified exactly once. Pairs never become rows: a tile returns only
+   a link count and one spanning edge per text.
 5. The spanning edges are joined into classes.
 
 Copies cost linear work, however many there are. Counting the links among n *different* texts of one
@@ -101,16 +101,15 @@ def _classes(docs: DataFrame, settings: JaccardSettings) -> DataFrame:
     )
     texts = materialize(copies.select("copies", "first.*"))
     tiles = _tiles(materialize(_cells(texts)), docs, settings).groupBy("anchor", "low", "high")
-    verified = materialize(
-        tiles.applyInArrow(lambda tile: _verify(settings, tile), "node long, other long, links long")
-    )
+    edges = "node long, other long, links long"
+    verified = materialize(tiles.applyInArrow(lambda tile: _verify(settings, tile), edges))
 
     linked = aggregate(verified, ["node"], own_links="sum(links)")
     found = linked.join(connected_components(verified), "node").withColumnRenamed("node", "doc_id")
-    documents = signed.select("doc_id", "digest", "shingles", "n_rows").join(found, "doc_id", "left")
+    documents = signed.select("doc_id", "digest", "shingles", "n_rows")
     # What was found for a text holds for all of its copies.
     shared = with_totals(
-        materialize(documents),
+        materialize(documents.join(found, "doc_id", "left")),
         ["digest"],
         spread_by="doc_id",
         smallest="min(coalesce(component, doc_id))",

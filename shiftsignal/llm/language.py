@@ -1,10 +1,11 @@
 """Language identification by sparse multinomial logistic regression on character n-grams.
 
-A text is the unit-length TF-IDF vector of its hashed n-grams of one to three characters within words.
-Document frequencies are counted over all labelled texts. The weights are fitted on a bounded sample
-by FTRL-Proximal (McMahan and others, "Ad Click Prediction", 2013), whose L1 penalty leaves most of
-them zero, and a temperature is then fitted on a held-out part of that sample. Each sampled text also
-serves in short excerpts, because whole texts are too easy to teach anything about short ones.
+A text is the unit-length TF-IDF vector of its hashed n-grams of one to three characters within
+words. Document frequencies are counted over all labelled texts. The weights are fitted on a bounded
+sample by FTRL-Proximal (McMahan and others, "Ad Click Prediction", 2013), whose L1 penalty leaves
+most of them zero, and a temperature is then fitted on a held-out part of that sample. Each sampled
+text also serves in short excerpts, because whole texts are too easy to teach anything about short
+ones.
 """
 
 from collections.abc import Sequence
@@ -92,7 +93,7 @@ class LanguageModel:
     temperature: float
 
     def predict(self, docs: DataFrame) -> DataFrame:
-        """For every row ``doc_id``, ``lang_pred`` and its probability ``score``, from ``text`` only.
+        """For every row ``doc_id``, ``lang_pred`` and its probability ``score``, from ``text``.
 
         A null text, one without a letter, and any text under a model without languages, is ``und``
         with a score of 0. A tie goes to the language that sorts first.
@@ -194,7 +195,7 @@ def _add_document_frequencies(frequencies: np.ndarray, batch: pa.RecordBatch) ->
 def _sample(labelled: DataFrame, chars: dict[str, int], settings: LanguageSettings) -> list[tuple]:
     """Rows of a random draw, language and text, in the order of the draw."""
     budget = settings.sample_chars / len(chars)
-    # A first draw leaves about twice the budget, so the window below sorts a bounded number of rows.
+    # A first draw leaves about twice the budget, so the window below sorts a bounded amount.
     rates = F.create_map(*(F.lit(x) for lang in chars for x in (lang, 2 * budget / chars[lang])))
     draw = f"pmod(xxhash64({settings.seed}, doc_id, text), {1 << 52}) / {1 << 52}"
     drawn = derive(labelled, draw=draw).where(F.col("draw") < rates[F.col("lang")])
@@ -234,7 +235,8 @@ def _fit_ftrl(
         return shrunk / ((settings.smoothing + norms) / settings.rate + settings.l2)
 
     for _ in range(settings.epochs):
-        for features, values, language in map(examples.__getitem__, random.permutation(len(examples))):
+        for place in random.permutation(len(examples)):
+            features, values, language = examples[place]
             sums, squares = adjusted.take(features, axis=0), squared.take(features, axis=0)
             norms = np.sqrt(squares)
             weights = leader(sums, norms)
@@ -242,7 +244,8 @@ def _fit_ftrl(
             errors[language] -= 1
             gradients = np.outer(values, errors)
             squares += gradients**2
-            adjusted[features] = sums + gradients - (np.sqrt(squares) - norms) / settings.rate * weights
+            pull = (np.sqrt(squares) - norms) / settings.rate
+            adjusted[features] = sums + gradients - pull * weights
             squared[features] = squares
     return leader(adjusted, np.sqrt(squared))
 

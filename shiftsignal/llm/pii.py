@@ -2,8 +2,9 @@
 
 Patterns propose candidate spans, and a regex, a gazetteer and a context labeler vote on each.
 Expectation-maximisation estimates from their agreement how reliable each labeler is for each kind
-(Dawid and Skene, 1979; Ratner and others, "Data Programming", 2016). The resulting soft labels train
-a logistic classifier on the votes and the span's surroundings, which decides. No true label is used.
+(Dawid and Skene, 1979; Ratner and others, "Data Programming", 2016). The resulting soft labels
+train a logistic classifier on the votes and the span's surroundings, which decides. No true label
+is used.
 
 E-mail and IP addresses, card numbers and international phone numbers are *base* kinds: they stay
 exactly if they pass their check, whatever the classifier says.
@@ -12,6 +13,7 @@ Only the candidates leave the scan. Both models are fitted on the counts of thei
 over the whole corpus, of which there is a fixed number.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -39,8 +41,8 @@ _UNSUPPORTED = 0.05
 # Further features of a candidate, each of which is 0, 1 or 2.
 _SURROUNDINGS = {
     "extent": "int(length(value) > 12) + int(length(value) > 24)",
-    "opening": "CASE WHEN before RLIKE '(^|[.!?] |\\n)$' THEN 0 WHEN before LIKE '% ' THEN 1 ELSE 2 END",
-    "closing": "CASE WHEN after RLIKE '^($|[.,;!?\\n])' THEN 0 WHEN after LIKE ' %' THEN 1 ELSE 2 END",
+    "opening": r"if(before RLIKE '(^|[.!?] |\n)$', 0, if(endswith(before, ' '), 1, 2))",
+    "closing": r"if(after RLIKE '^($|[.,;!?\n])', 0, if(startswith(after, ' '), 1, 2))",
 }
 
 _DOCUMENT = ["doc_id", "text_hash"]
@@ -100,12 +102,17 @@ def candidates(docs: DataFrame) -> DataFrame:
             regexp_extract_all(text, {literal(kind.pattern)}, 0), array()) AS matches)"""
         for number, kind in enumerate(KINDS.values())
     )
-    texts = project(docs, "doc_id", "text", text_hash="xxhash64(text)", has_digit="text RLIKE '[0-9]'")
-    found = project(texts, "*", f"inline(filter(array({searches}), kind -> size(kind.matches) > 0))")
+    texts = project(
+        docs, "doc_id", "text", text_hash="xxhash64(text)", has_digit="text RLIKE '[0-9]'"
+    )
+    found = project(
+        texts, "*", f"inline(filter(array({searches}), kind -> size(kind.matches) > 0))"
+    )
     # The texts between the matches give each match its context and, summed up, its place.
     each_match = f"""inline(transform(matches, (value, i) -> struct(
         i AS number, value AS value, length(gaps[i]) + length(value) AS advance,
-        right(gaps[i], {_CONTEXT_CHARS}) AS before, left(gaps[i + 1], {_CONTEXT_CHARS}) AS after)))"""
+        right(gaps[i], {_CONTEXT_CHARS}) AS before,
+        left(gaps[i + 1], {_CONTEXT_CHARS}) AS after)))"""
     matches = project(derive(found, gaps="split(text, pattern)"), *_DOCUMENT, "kind", each_match)
 
     votes = {
@@ -129,14 +136,15 @@ def candidates(docs: DataFrame) -> DataFrame:
 
 
 def fit_span_model(voted: DataFrame) -> SpanModel:
-    """Estimate the reliabilities from ``candidates``, and train the classifier on the soft labels."""
+    """Estimate the reliabilities from ``candidates``, and train the classifier on soft labels."""
     patterns = histogram(voted.select("kind", *LABELERS, *_SURROUNDINGS))
     reliabilities, weights = [], []
     for kind in range(len(KINDS)):
         own = patterns[patterns[:, 0] == kind, 1:]
-        votes, surroundings, counts = own[:, : len(LABELERS)], own[:, len(LABELERS) : -1], own[:, -1]
+        (votes, surroundings), counts = np.hsplit(own[:, :-1], [len(LABELERS)]), own[:, -1]
         reliability = _estimate_reliabilities(votes, counts)
-        soft_labels = np.where(votes.any(axis=1), sigmoid(votes @ _logit(reliability)), _UNSUPPORTED)
+        posterior = sigmoid(votes @ _logit(reliability))
+        soft_labels = np.where(votes.any(axis=1), posterior, _UNSUPPORTED)
 
         marks = [column == value for column in surroundings.T for value in (1, 2)]
         features = np.column_stack([np.ones(len(votes)), votes, *marks])
@@ -160,7 +168,7 @@ def _estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray
 
 
 def _with_spans(rows: DataFrame, docs: DataFrame) -> DataFrame:
-    """Join the accepted spans. Each also says up to where earlier ones have ``covered`` the text."""
+    """Join the accepted spans. Each also says how far earlier ones have ``covered`` the text."""
     voted = materialize(candidates(docs))
     scored = derive(voted, probability=fit_span_model(voted).probability())
     earlier = """PARTITION BY doc_id, text_hash ORDER BY start, kind
@@ -174,10 +182,11 @@ def _with_spans(rows: DataFrame, docs: DataFrame) -> DataFrame:
     ordered = f"sort_array(collect_list(struct(start, kind, {span} AS span))).span"
     spans = aggregate(accepted, _DOCUMENT, spans=ordered).toDF("own_id", "own_hash", "spans")
     own = F.expr("doc_id <=> own_id AND text_hash = own_hash")
-    return derive(rows.join(spans.hint("shuffle_hash"), own, "left"), spans="coalesce(spans, array())")
+    joined = rows.join(spans.hint("shuffle_hash"), own, "left")
+    return derive(joined, spans="coalesce(spans, array())")
 
 
-def _by_kind(expressions) -> str:
+def _by_kind(expressions: Iterable[str]) -> str:
     cases = " ".join(f"WHEN {number} THEN {text}" for number, text in enumerate(expressions))
     return f"CASE kind {cases} END"
 

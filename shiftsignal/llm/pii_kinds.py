@@ -27,7 +27,9 @@ _NOT_PERSONS = """
     county foundation hospital hotel institute island library licence license museum park public
     river road saint school society square station street university
 """
-_TOP_LEVEL_DOMAINS = "at au be br ca ch cn com de edu es eu fr gov in info io it jp net nl org ru uk us"
+_TOP_LEVEL_DOMAINS = """
+    at au be br ca ch cn com de edu es eu fr gov in info io it jp net nl org ru uk us
+"""
 _FILE_EXTENSIONS = "css gif jpeg jpg js png svg webp"
 _SECRET_PREFIXES = "AIza AKIA ASIA ghp_ gho_ github_pat_ glpat- sk- sk_live_ xoxb- xoxp-"
 _STREET_TYPES = "Avenue Ave Boulevard Blvd Court Drive Lane Place Road Rd Square Street St Way"
@@ -155,7 +157,7 @@ KINDS = {
         _HAS_DIGIT,
         Vote(no=_is("(?:19|20)[0-9]{2} .* (?:Court|Drive|Place|Way)")),
         Vote(_has_word(_CERTAIN_STREET_TYPES)),
-        Vote(_follows("address live lives resides") + " OR " + _beside("after", r"^,? (?:apt|suite)\b")),
+        Vote(_follows("address live lives") + " OR " + _beside("after", r"^,? (?:apt|suite)\b")),
     ),
     "secret": Kind(
         r"(?<![\w-])(?=[\w-]{18})(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[\w-]++",

@@ -138,7 +138,7 @@ def train(
         class_sizes = moments[:, [-2, -1], [-2, -1]]
         if not class_sizes.all():
             break
-        discriminants = [_discriminant(m, view, settings.shrinkage) for m, view in zip(moments, VIEWS)]
+        discriminants = [_discriminant(*own, settings.shrinkage) for own in zip(moments, VIEWS)]
         fitted_on = tuple(int(size) for size in class_sizes.sum(axis=1))
         model = replace(model, discriminants=np.array(discriminants), fitted_on=fitted_on)
         model = _calibrated(model, calibrating)

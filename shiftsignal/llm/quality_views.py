@@ -19,7 +19,8 @@ _SIZE_KNOTS = 4.0 ** np.arange(1, 10)
 _WORD_LENGTH_KNOTS = np.array([2, 4, 5, 6, 7, 8, 9, 12, 20])
 
 _CONTENT_WIDTH = _CHARACTER_BUCKETS + _WORD_BUCKETS + 6 * (len(_SHARE_KNOTS) - 1)
-WIDTH = _CONTENT_WIDTH + _CATEGORY_BUCKETS + 3 * (len(_SIZE_KNOTS) - 1) + len(_WORD_LENGTH_KNOTS) - 1
+_METADATA_WIDTH = _CATEGORY_BUCKETS + 3 * (len(_SIZE_KNOTS) - 1) + len(_WORD_LENGTH_KNOTS) - 1
+WIDTH = _CONTENT_WIDTH + _METADATA_WIDTH
 
 # The columns of the content view and of the metadata view.
 VIEWS = (slice(0, _CONTENT_WIDTH), slice(_CONTENT_WIDTH, WIDTH))

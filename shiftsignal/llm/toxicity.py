@@ -5,8 +5,8 @@ For class c, a word w after the word h has the probability
     P_c(w | h) = kept_c(h, w) / count_c(h) + backoff_c(h) * P_c(w)
     P_c(w)     = kept_c(w) / continuations_c + backoff_c * P_shared(w)
 
-``kept`` is a count less its discount. In the second line, as usual for Kneser-Ney, a word's count is
-the number of different words that it follows. All that either class gives up there is pooled in
+``kept`` is a count less its discount. In the second line, as usual for Kneser-Ney, a word's count
+is the number of different words that it follows. All that either class gives up there is pooled in
 ``P_shared``, so an expression too rare to tell the classes apart is equally likely in both.
 
 A discount has a fixed part, and a part that follows the other class's count of the same expression.
@@ -34,7 +34,7 @@ from shiftsignal.llm.joins import join_by_id
 from shiftsignal.llm.texts import Hashes, plain_words, slices, text_udf
 from shiftsignal.sources.scratch import materialize
 
-# A bigram is one long, with a hash of its word above a hash of the word before. Two hashes are taken:
+# A bigram is one long: a hash of its word above a hash of the word before. Two hashes are reserved.
 _ANY_WORD = 0
 _TEXT_BORDER = 1
 _WORD_MASK = -(1 << 32)
@@ -101,10 +101,11 @@ def train(
 ) -> ToxicityModel:
     """Learn from the ``text`` of the documents that ``labels`` marks as ``toxic`` 0 or 1.
 
-    Null and contradictory labels are ignored. Without labels of both classes the table of weights is
-    empty, and all texts get the same score.
+    Null and contradictory labels are ignored. Without labels of both classes the table of weights
+    is empty, and all texts get the same score.
     """
-    labelled = join_by_id(docs.select("doc_id", "text"), materialize(binary_labels(labels, "toxic")))
+    known = materialize(binary_labels(labels, "toxic"))
+    labelled = join_by_id(docs.select("doc_id", "text"), known)
     # Split by text, so that no copy of a counted text flatters the calibration.
     calibrates = F.expr(f"pmod(xxhash64(text), {settings.calibration_share}) = 0")
     counts = materialize(_counts(labelled.where(~calibrates), settings))
@@ -119,7 +120,7 @@ def train(
 
 
 def _bigrams(texts: list[str]) -> Hashes:
-    """The bigrams of each text, from its first word after the border to the border after its last."""
+    """The bigrams of each text, with a border before its first word and after its last."""
     words = plain_words(texts)
     hashes = np.maximum(words.values >> 32, _TEXT_BORDER + 1)
     closed = np.insert(hashes, words.bounds[1:], _TEXT_BORDER)
@@ -128,7 +129,7 @@ def _bigrams(texts: list[str]) -> Hashes:
 
 
 def _count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Bigrams with a class and a number of documents; a text counts once for each of its bigrams."""
+    """Bigrams with a class and a number of documents; a text counts once per bigram."""
     pending: tuple[list[np.ndarray], ...] = ([], [])
 
     def flush() -> Iterator[pa.RecordBatch]:
@@ -233,11 +234,11 @@ def _bigram_weights(bigrams: DataFrame, words: DataFrame) -> DataFrame:
     ends = bigrams.selectExpr("before AS feature", "ordinary_kept", "toxic_kept").unionByName(
         bigrams.selectExpr("word AS feature"), allowMissingColumns=True
     )
-    spent = aggregate(ends, ["feature"], **{f"{c}_spent": f"nvl(sum({c}_kept), 0)" for c in _CLASSES})
+    spent = {f"{c}_spent": f"nvl(sum({c}_kept), 0)" for c in _CLASSES}
     # A text counts once per bigram, so a word may start a few more bigrams than it ends.
     involved = materialize(
         project(
-            words.join(spent, "feature"),
+            words.join(aggregate(ends, ["feature"], **spent), "feature"),
             "feature",
             *(f"{c}_{part}" for c in _CLASSES for part in ("alone", "spent")),
             **{f"{c}_count": f"greatest({c}, {c}_spent) + 1" for c in _CLASSES},
@@ -261,7 +262,8 @@ def _bigram_weights(bigrams: DataFrame, words: DataFrame) -> DataFrame:
 
 def _sums(rows: DataFrame, columns: list[str], start: int = 1) -> dict[str, float]:
     """Totals by column. They start from 1, so that a class without texts divides nothing by 0."""
-    return rows.selectExpr(*(f"{start} + nvl(sum({c}), 0) AS {c}" for c in columns)).first().asDict()
+    totals = {column: f"{start} + nvl(sum({column}), 0)" for column in columns}
+    return aggregate(rows, [], **totals).first().asDict()
 
 
 def _evidence(docs: DataFrame, weights: DataFrame, settings: ToxicitySettings) -> DataFrame:
@@ -283,7 +285,8 @@ def _evidence_by_lookup(docs: DataFrame, weights: DataFrame) -> DataFrame:
             sums += np.bincount(owners[found], values[places], len(texts))
         return pa.array(sums / bigrams.lengths)
 
-    return docs.withColumn("evidence", text_udf(lambda: mean_weights, "double")("text")).drop("text")
+    evidence = text_udf(lambda: mean_weights, "double")("text")
+    return docs.withColumn("evidence", evidence).drop("text")
 
 
 def _evidence_by_join(docs: DataFrame, weights: DataFrame) -> DataFrame:

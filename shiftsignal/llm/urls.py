@@ -62,7 +62,7 @@ class TemplateSettings:
 def judge_urls(
     pages: DataFrame, rules: Sequence[Rule] = (), settings: TemplateSettings = TemplateSettings()
 ) -> DataFrame:
-    """For every row ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``template``, ``purity``.
+    """Per row ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``template`` and ``purity``.
 
     ``pages`` has ``page_id``, ``url`` and the label ``bad``: 1, 0, or anything else for unknown.
     The host follows the first ``://``, with A to Z in lower case. A null URL, or one without
@@ -113,7 +113,8 @@ def _templates(shapes: DataFrame, settings: TemplateSettings) -> DataFrame:
     tree = with_totals(tree, ["host", "template"], spread_by="shape, part", **_sums("own"))
     tree = with_totals(tree, ["host"], spread_by="shape, part", **_sums("host"))
     weight = f"{settings.smoothing}D"
-    rest = f"(host_bad - own_bad + {weight} * {corpus_share}D) / (host_labelled - own_labelled + {weight})"
+    prior = f"{weight} * {corpus_share}D"
+    rest = f"(host_bad - own_bad + {prior}) / (host_labelled - own_labelled + {weight})"
     purity = f"(own_bad + {weight} * {rest}) / (own_labelled + {weight})"
     return project(tree, "host", "shape", "part", "template", purity=purity)
 
@@ -127,8 +128,10 @@ def _grown(tree: DataFrame, level: int, settings: TemplateSettings) -> DataFrame
 
     # The variance of the branch's bad labels, had it drawn its labels from the parent's at random.
     share = "try_divide(all_bad, all_labelled)"
-    variance = f"own_labelled * {share} * (1 - {share}) * (1 - try_divide(own_labelled, all_labelled))"
-    differs = f"abs(own_bad - own_labelled * {share}) - 0.5 > {settings.significance} * sqrt({variance})"
+    undrawn = "(1 - try_divide(own_labelled, all_labelled))"
+    variance = f"own_labelled * {share} * (1 - {share}) * {undrawn}"
+    surprise = f"abs(own_bad - own_labelled * {share}) - 0.5"
+    differs = f"{surprise} > {settings.significance} * sqrt({variance})"
     branch = f"""CASE
         WHEN segment = '' THEN ''
         WHEN own_urls < {settings.min_urls} THEN '/*'
@@ -144,8 +147,8 @@ def _sums(prefix: str) -> dict[str, str]:
 def _longest_rule(rules: Sequence[Rule]) -> str:
     fits = ["CAST(NULL AS struct<length: int, verdict: string, rule: string>)"]
     for verdict, host, path in rules:
-        name = host.lower() + path
-        applies = f"endswith('.' || host, {literal('.' + host.lower())}) AND startswith(path, {literal(path)})"
-        fit = f"struct({len(name)} AS length, {literal(verdict)} AS verdict, {literal(name)} AS rule)"
+        domain, name = literal(f".{host.lower()}"), literal(host.lower() + path)
+        applies = f"endswith('.' || host, {domain}) AND startswith(path, {literal(path)})"
+        fit = f"struct(length({name}) AS length, {literal(verdict)} AS verdict, {name} AS rule)"
         fits.append(f"if({applies}, {fit}, NULL)")
     return f"array_max(array({', '.join(fits)}))"

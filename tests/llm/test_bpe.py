@@ -102,10 +102,14 @@ def test_unknown_ids_are_skipped(spark, pair):
 
 def test_digests_of_the_documents(spark, data_root):
     folder = str(data_root / "sf0.001")
-    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], queries.VOCABULARY_FILE))
+    library = Tokenizer.from_file(
+        os.path.join(os.environ["TOKENIZER_DIR"], queries.VOCABULARY_FILE)
+    )
     expected = []
     for doc_id, text in values(queries.read_table(spark, folder, "documents"), "doc_id", "text"):
         ids, decoded = by_library(library, text)
-        digests = (hashlib.sha256(s.encode()).hexdigest() for s in (" ".join(map(str, ids)), decoded))
+        digests = (
+            hashlib.sha256(s.encode()).hexdigest() for s in (" ".join(map(str, ids)), decoded)
+        )
         expected.append((doc_id, len(ids), *digests))
     assert values(queries.bpe_round_trip(spark, folder)) == expected

@@ -14,7 +14,9 @@ EXCHANGE = [("user", "Q"), ("assistant", "A")]
 
 
 def records(spark, listed):
-    rows = [(n, r if r is None or isinstance(r, str) else json.dumps(r)) for n, r in enumerate(listed)]
+    rows = [
+        (n, r if r is None or isinstance(r, str) else json.dumps(r)) for n, r in enumerate(listed)
+    ]
     return frame(spark, "conv_id long, record string", rows)
 
 
@@ -33,7 +35,11 @@ def test_each_layout_is_selected_by_its_field_paths(spark):
         ({"completion": "A", "prompt": "Q", "system": None, "id": 3}, "completion", EXCHANGE),
         ({"prompt": "Q", "response": "A"}, "response", EXCHANGE),
         ({"instruction": "Q", "input": "", "output": "A"}, "instruction", EXCHANGE),
-        ({"question": "Q", "context": "C", "answer": 4}, "question", [("user", "Q\n\nC"), ("assistant", "4")]),
+        (
+            {"question": "Q", "context": "C", "answer": 4},
+            "question",
+            [("user", "Q\n\nC"), ("assistant", "4")],
+        ),
         ({"prompt": "Q"}, None, None),
         ({"prompt": "Q", "completion": "A", "response": "B"}, None, None),
         ({"messages": [{"speaker": "user"}]}, None, None),
@@ -41,7 +47,9 @@ def test_each_layout_is_selected_by_its_field_paths(spark):
         ([1], None, None),
         (None, None, None),
     ]
-    rows = with_clashes(records(spark, [record for record, _, _ in cases]), "layout", "turns", "turn")
+    rows = with_clashes(
+        records(spark, [record for record, _, _ in cases]), "layout", "turns", "turn"
+    )
     found = values(canonical_turns(rows), "conv_id", "layout", "turns")
     assert found == [(n, layout, turns) for n, (_, layout, turns) in enumerate(cases)]
 
@@ -55,10 +63,14 @@ def test_a_layout_of_nested_fields_can_be_declared(spark):
 def test_any_turns_come_back_and_only_the_assistant_is_under_the_mask(spark):
     template, draw = Template(), random.Random(0)
     markers = [template.start, template.separator, template.end]
-    pieces = [*markers, *template.reserved, "\\", "<", "<\\/s>", "<|im_", "\n", "$1", "\U0001f600", "x"]
+    pieces = [*markers, *template.reserved, "\\", "<", "<\\/s>", "<|im_"]
+    pieces += ["\n", "$1", "\U0001f600", "x"]
     roles = ["user", "assistant", "assistant", "", template.end]
     chats = [
-        [(draw.choice(roles), "".join(draw.choices(pieces, k=draw.randint(0, 6)))) for _ in range(size)]
+        [
+            (draw.choice(roles), "".join(draw.choices(pieces, k=draw.randint(0, 6))))
+            for _ in range(size)
+        ]
         for size in [*range(1, 9)] * 20 + [20_000]
     ]
     chats += [chats[0], [("assistant", "long " * 500_000)]]
@@ -74,7 +86,12 @@ def test_any_turns_come_back_and_only_the_assistant_is_under_the_mask(spark):
 
 
 def test_rows_of_turns_are_ordered_whatever_is_missing(spark):
-    rows = [(1, None, "user", "last"), (1, 2, "user", "b"), (1, 2, "user", "a"), (1, -1, None, None)]
+    rows = [
+        (1, None, "user", "last"),
+        (1, 2, "user", "b"),
+        (1, 2, "user", "a"),
+        (1, -1, None, None),
+    ]
     rows += [(None, 0, "user", "twice")] * 2
     gathered = gather_turns(frame(spark, "conv_id long, turn long, role string, text string", rows))
     assert values(gathered) == [
@@ -85,7 +102,9 @@ def test_rows_of_turns_are_ordered_whatever_is_missing(spark):
 
 def test_empty_tables_and_unreadable_records(spark):
     assert values(format_records(records(spark, []))) == []
-    assert values(read_back(format_records(records(spark, [None]))), "text", "turns") == [(None, None)]
+    assert values(
+        read_back(format_records(records(spark, [None]))), "text", "turns"
+    ) == [(None, None)]
 
 
 @pytest.mark.parametrize("markers", [{"start": "#"}, {"end": "a\\b"}, {"start": "<<"}])

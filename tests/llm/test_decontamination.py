@@ -25,12 +25,16 @@ def test_window_fingerprints_equal_a_plain_count_of_votes():
     random = np.random.default_rng(0)
     hashes = random.integers(0, 2**64, 20_000, np.uint64)
     weights = random.integers(1, MAX_WEIGHT + 1, len(hashes))
-    votes = (2 * np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).astype(int) - 1) * weights[:, None]
+    votes = (
+        2 * np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).astype(int) - 1
+    ) * weights[:, None]
     sizes = [1, 17, MAX_WINDOW]
     for size, found in zip(sizes, window_fingerprints(hashes, weights, sizes)):
         assert len(found) == len(hashes) - size + 1
         for start in (0, 9_000, len(found) - 1):
-            assert found[start] == np.packbits(votes[start : start + size].sum(0) > 0).view(np.uint64)
+            assert found[start] == np.packbits(
+                votes[start : start + size].sum(0) > 0
+            ).view(np.uint64)
 
 
 @pytest.mark.parametrize("radius", [0, 3, 8])
@@ -50,7 +54,10 @@ def test_verbatim_items_are_found_anywhere_and_under_any_sharding(spark, items):
         for n, item in ITEMS.items()
     ]
     # Half an item at the end of one document and half at the start of the next are no leak.
-    rows += [(100, " ".join(words(1, 70) + ITEMS[20][:34])), (101, " ".join(ITEMS[20][34:] + words(2, 70)))]
+    rows += [
+        (100, " ".join(words(1, 70) + ITEMS[20][:34])),
+        (101, " ".join(ITEMS[20][34:] + words(2, 70))),
+    ]
     rows += [(200 + n, prose(f"clean{n}", 500)) for n in range(100)]
     expected = [(n, n, places[n], 1.0) for n in ITEMS]
     for settings in (LeakSettings(), LeakSettings(shard_chars=3000)):
@@ -59,7 +66,9 @@ def test_verbatim_items_are_found_anywhere_and_under_any_sharding(spark, items):
 
 
 def test_most_items_with_a_changed_word_are_found(spark, items):
-    rows = [(n, " ".join(words(n, 40) + edited(ITEMS[n], n, 1) + words(-n, 9))) for n in range(8, 30)]
+    rows = [
+        (n, " ".join(words(n, 40) + edited(ITEMS[n], n, 1) + words(-n, 9))) for n in range(8, 30)
+    ]
     found = values(find_leaks(texts(spark, rows).coalesce(1), items), "doc_id", "inline(leaks)")
     assert len(found) >= 20
     assert all(doc == item and 0.5 <= similarity < 1 for doc, item, _, similarity in found)
@@ -68,7 +77,10 @@ def test_most_items_with_a_changed_word_are_found(spark, items):
 def test_an_instruction_that_all_items_share_is_no_leak(spark):
     instruction = " ".join(words("instruction", 40))
     shared = benchmark(spark, [(n, f"{instruction} {prose(n, 12, 'bb')}") for n in range(200)])
-    rows = [(1, f"{instruction} {prose('other', 12, 'bb')}"), (2, f"{instruction} {prose(7, 12, 'bb')}")]
+    rows = [
+        (1, f"{instruction} {prose('other', 12, 'bb')}"),
+        (2, f"{instruction} {prose(7, 12, 'bb')}"),
+    ]
     found = find_leaks(texts(spark, rows), shared)
     assert values(found, "doc_id", "leaks.item_id") == [(1, []), (2, [7])]
 

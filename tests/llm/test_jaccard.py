@@ -35,7 +35,8 @@ def test_links_and_classes_equal_brute_force_when_cells_are_tiled(spark):
     # 36 shared 5-grams of 45 are exactly at the threshold, and 36 of 46 just below it.
     listed += [words(5, 40), words(5, 49), words(6, 40), words(6, 50), long, edited(long, 0, 300)]
     bodies = [" ".join(each) for each in listed]
-    bodies += [None, None, "", " \n", "Two words", "two\tWORDS ", "two words more", "a " * 9, "a " * 5]
+    bodies += [None, None, "", " \n", "Two words", "two\tWORDS ", "two words more"]
+    bodies += ["a " * 9, "a " * 5]
     random.Random(0).shuffle(bodies)
     rows = list(enumerate(bodies, -20))
 

@@ -57,7 +57,9 @@ def test_odd_rows(spark, model):
     ]
 
 
-@pytest.mark.parametrize("rows, guess", [([], ("und", 0.0)), ([(1, "one text", "aa")], ("aa", 1.0))])
+@pytest.mark.parametrize(
+    "rows, guess", [([], ("und", 0.0)), ([(1, "one text", "aa")], ("aa", 1.0))]
+)
 def test_too_little_to_learn_from(spark, rows, guess):
     model = language.train(labelled(spark, rows))
     assert values(model.predict(texts(spark, [(1, "other")]))) == [(1, *guess)]

@@ -37,7 +37,9 @@ def test_clustered_vectors_need_few_candidates(monkeypatch):
     matrix = np.repeat(random.standard_normal((100, 32)), 40, 0) + random.normal(0, 0.2, (4000, 32))
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
     scored, best = set(), neighbours._best
-    monkeypatch.setattr(neighbours, "_best", lambda ids, *rest: scored.update(ids) or best(ids, *rest))
+    monkeypatch.setattr(
+        neighbours, "_best", lambda ids, *rest: scored.update(ids) or best(ids, *rest)
+    )
     forest = Forest(np.arange(4000), matrix, ForestSettings())
     [(ids, _)] = forest.search(np.array([0]), matrix[:1], 10)
     assert len(ids) == 10 and set(ids) < set(range(1, 40))
@@ -45,8 +47,14 @@ def test_clustered_vectors_need_few_candidates(monkeypatch):
 
 
 def test_ties_and_odd_vectors(spark):
-    usable = [(0, [1.0, 0.0]), (5, [2.0, 1.0]), (3, [2.0, -1.0]), (3, [2.0, -1.0]), (4, [-1.0, 0.0])]
-    unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [9.0, 9.0, 9.0]]
+    usable = [
+        (0, [1.0, 0.0]),
+        (5, [2.0, 1.0]),
+        (3, [2.0, -1.0]),
+        (3, [2.0, -1.0]),
+        (4, [-1.0, 0.0]),
+    ]
+    unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [9.0] * 3]
     rows = [*usable, *enumerate(unusable, 10), (None, [9.0, 9.0])]
     vectors = with_clashes(table(spark, rows), "shard", "score", "vector", "rank")
     queries = vectors.where("vec_id = 0 OR vec_id >= 10")

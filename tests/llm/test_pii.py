@@ -43,9 +43,16 @@ def base_spans(text):
 
 def test_base_spans_equal_plain_regular_expressions(spark):
     draw = random.Random(0)
-    pieces = [*"@@...  --+()_a0\n\U0001f600", "1.2", "255", "256", "0000", "4111", "b.c", "+49 30 1234"]
+    pieces = [*"@@...  --+()_a0\n\U0001f600", "1.2", "255", "256", "0000"]
+    pieces += ["4111", "b.c", "+49 30 1234"]
     bodies = ["".join(draw.choices(pieces, k=80)) for _ in range(3000)]
-    bodies += ["a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "999.1.2.3.4", "0" * 30 + "1.2.3.4", "4111 1111 1111 1111"]
+    bodies += [
+        "a@b.c_d@e.f",
+        "1.2.3.4.5.6.7.8",
+        "999.1.2.3.4",
+        "0" * 30 + "1.2.3.4",
+        "4111 1111 1111 1111",
+    ]
     found = pii.find_personal_data(texts(spark, enumerate(bodies))).orderBy("doc_id").collect()
     spans = [[(s.kind, s.start, s.end) for s in row.spans if s.base] for row in found]
     assert spans == list(map(base_spans, bodies))
@@ -66,7 +73,9 @@ def test_the_classifier_adds_spans_and_leaves_their_lookalikes(spark):
         "See commit 0123456789abcdef0123 of 2024-05-17, order 123456789.": "",
     }
     redacted = pii.redact(texts(spark, enumerate(cases)))
-    assert values(redacted) == [(n, result or text) for n, (text, result) in enumerate(cases.items())]
+    assert values(redacted) == [
+        (n, result or text) for n, (text, result) in enumerate(cases.items())
+    ]
     assert not runs_python(redacted) and not runs_python(pii.candidates(redacted))
 
 
@@ -76,7 +85,9 @@ def test_reliabilities_are_recovered_without_true_labels(spark):
     votes = np.where(draw.random((20_000, 3)) < reliabilities, truth, -truth)
     votes *= draw.random((20_000, 3)) < 0.7
     kind = list(KINDS).index("name")
-    voted = frame(spark, "regex int, gazetteer int, context int", map(tuple, votes.tolist())).selectExpr(
+    voted = frame(
+        spark, "regex int, gazetteer int, context int", map(tuple, votes.tolist())
+    ).selectExpr(
         "*", f"{kind} AS kind", "0 AS extent", "0 AS opening", "0 AS closing"
     )
     model = pii.fit_span_model(voted)
@@ -91,7 +102,9 @@ def test_odd_rows_and_empty_tables(spark):
     rows += [(4, long_runs), (5, "\u00e9 a@b.co " * 20_000), (6, prose(1, 100_000))]
     docs = with_clashes(texts(spark, rows), "spans", "kind", "row", "text_hash", "value")
     expected = [
-        (doc_id, text and re.sub(r"a@[b.]+co?", "[EMAIL]", text), *["own"] * 5) for doc_id, text in rows
+        (
+            doc_id, text and re.sub(r"a@[b.]+co?", "[EMAIL]", text), *["own"] * 5
+        ) for doc_id, text in rows
     ]
     redacted = pii.redact(docs)
     assert redacted.columns == docs.columns

@@ -20,8 +20,12 @@ BLANK = {500: None, 501: ""}
 
 
 def write_tables(spark, folder, bodies):
-    rows = [(n, text, *(("aa", "web", len(text or "")) if n % 9 else [None] * 3)) for n, text in bodies]
-    documents = frame(spark, "doc_id long, text string, lang string, source string, n_chars long", rows)
+    rows = [
+        (n, text, *(("aa", "web", len(text or "")) if n % 9 else [None] * 3)) for n, text in bodies
+    ]
+    documents = frame(
+        spark, "doc_id long, text string, lang string, source string, n_chars long", rows
+    )
     known = [(n, int(n in CLEAN), 0) for n in range(0, 130, 2)]
     tables = {
         "documents": with_clashes(documents, "score", "leaks", "spans", "ids"),

@@ -56,7 +56,9 @@ def plain_models(rows, settings):
 
     def kept(tables, c, discount):
         scale = settings.tolerance * (tables[c].total() + 1) / (tables[1 - c].total() + 1)
-        return +Counter({k: n - discount - scale * (tables[1 - c][k] + 1) for k, n in tables[c].items()})
+        return +Counter(
+            {k: n - discount - scale * (tables[1 - c][k] + 1) for k, n in tables[c].items()}
+        )
 
     kept_words = [kept(follows, c, settings.word_discount) for c in (0, 1)]
     kept_bigrams = [kept(counts, c, settings.bigram_discount) for c in (0, 1)]
