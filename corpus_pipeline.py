@@ -28,7 +28,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders; ``n_chars`` becomes the new length, null for no text."""
+    """Replace personal data by placeholders; ``n_chars`` follows, and is null for a null text."""
     return pii.redact(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
