@@ -1,8 +1,8 @@
 """Finding the items of a benchmark inside documents, verbatim or lightly edited.
 
-Windows of the items' sizes slide over every document, word by word. A window whose SimHash is within
-a Hamming radius of an item's is a candidate, and the passage of exactly the item's length around it
-is then compared with the item by the weighted Jaccard similarity of their word shingles.
+Windows of the items' sizes slide over every document, word by word. A window whose SimHash is
+within a Hamming radius of an item's is a candidate, and the passage of exactly the item's length
+around it is then compared with the item by the weighted Jaccard similarity of their word shingles.
 
 Items of similar length share one window size, at least four fifths of their own, and are indexed by
 all their windows of that size. The cost thus follows the logarithm of the range of lengths, and a
@@ -14,7 +14,7 @@ cut into shards, with one pass for each; the result is the same.
 """
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -31,9 +31,6 @@ from shiftsignal.llm.texts import Hashes, plain_words, text_udf
 _LEAK = pa.struct({"item_id": pa.int64(), "first_word": pa.int64(), "similarity": pa.float64()})
 _LEAKS = "array<struct<item_id: long, first_word: long, similarity: double>>"
 
-# Windows that are fingerprinted together; their running sums stay in the processor's cache.
-_STRETCH = 4096
-
 
 @dataclass(frozen=True)
 class LeakSettings:
@@ -142,19 +139,11 @@ class _Matcher:
         self._weights, self._settings = weights, settings
         self._item_ids = [item_id for item_id, _ in items]
         self._items = plain_words([text for _, text in items])
-        searched = np.flatnonzero(self._items.lengths >= max(settings.min_words, 1))
-        sizes = [_window_size(length) for length in self._items.lengths[searched]]
-        fingerprints = [
-            window_fingerprints(words, weights(words), [size])[0]
-            for words, size in zip(map(self._items.of, searched), sizes)
-        ]
-        counts = np.array([len(windows) for windows in fingerprints], np.int64)
-        self._sizes = sorted(set(sizes))
-        self._window_items = np.repeat(searched, counts)
-        self._window_offsets = ranges(np.zeros_like(counts), counts)
-        self._window_sizes = np.repeat(np.array(sizes, np.int64), counts)
-        every_window = np.concatenate([np.empty(0, np.uint64), *fingerprints])
-        self._index = HammingIndex(every_window, settings.radius)
+        by_size = defaultdict(list)
+        for item, length in enumerate(self._items.lengths):
+            if length >= max(settings.min_words, 1):
+                by_size[_window_size(length)].append(item)
+        self._windows = {size: self._index(size, members) for size, members in by_size.items()}
 
     def __call__(self, texts: list[str]) -> pa.Array:
         words = plain_words(texts)
@@ -169,23 +158,27 @@ class _Matcher:
                 best[text][item] = (self._item_ids[item], start, similarity)
         return pa.array([list(leaks.values()) for leaks in best], pa.list_(_LEAK))
 
+    def _index(self, size: int, items: list[int]) -> tuple[HammingIndex, np.ndarray, np.ndarray]:
+        """All windows of one size of some items, with the item and the offset of each."""
+        fingerprints = [
+            window_fingerprints(words, self._weights(words), [size])[0]
+            for words in map(self._items.of, items)
+        ]
+        counts = np.array([len(windows) for windows in fingerprints])
+        index = HammingIndex(np.concatenate(fingerprints), self._settings.radius)
+        return index, np.repeat(items, counts), ranges(np.zeros_like(counts), counts)
+
     def _candidates(self, words: Hashes) -> Iterator[tuple[int, int, int]]:
         """A text, an item, and the word at which the item would start, for every near window."""
-        if not self._sizes:
+        if not self._windows:
             return
-        for first in range(0, len(words.values), _STRETCH):
-            stretch = words.values[first : first + _STRETCH + self._sizes[-1] - 1]
-            by_size = window_fingerprints(stretch, self._weights(stretch), self._sizes)
-            asked, found = self._index.near(np.concatenate(by_size))
-
-            bounds = bounds_of([len(fingerprints) for fingerprints in by_size])
-            rungs = np.searchsorted(bounds, asked, "right") - 1
-            sizes, places = np.take(self._sizes, rungs), first + asked - bounds[rungs]
+        by_size = window_fingerprints(words.values, self._weights(words.values), [*self._windows])
+        for fingerprints, (size, (index, items, offsets)) in zip(by_size, self._windows.items()):
+            places, found = index.near(fingerprints)
             texts = np.searchsorted(words.bounds, places, "right") - 1
-            real = (sizes == self._window_sizes[found]) & (places + sizes <= words.bounds[texts + 1])
-            starts = np.maximum(places - self._window_offsets[found] - words.bounds[texts], 0)
-            columns = (texts, self._window_items[found], starts)
-            yield from zip(*(column[real].tolist() for column in columns))
+            in_one_text = places + size <= words.bounds[texts + 1]
+            starts = np.maximum(places - offsets[found] - words.bounds[texts], 0)
+            yield from zip(*(each[in_one_text].tolist() for each in (texts, items[found], starts)))
 
     def _similarity(self, passage: np.ndarray, item: np.ndarray) -> float:
         """The weight of the shingles in both, over that of the shingles in either."""

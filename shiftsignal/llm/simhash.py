@@ -1,6 +1,6 @@
 """SimHash fingerprints of sliding windows, and an index that finds all fingerprints near one."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from itertools import combinations
 
 import numpy as np
@@ -12,6 +12,9 @@ MAX_WEIGHT = 8
 # The longest window whose votes for a bit still fit into 16 bits.
 MAX_WINDOW = 0xFFFF // (2 * MAX_WEIGHT)
 
+# Windows that are fingerprinted together; their running sums stay in the processor's cache.
+_STRETCH = 2048
+
 # The lowest bit and the width of each block of a fingerprint.
 _BLOCKS = ((0, 22), (22, 21), (43, 21))
 
@@ -27,18 +30,26 @@ _VOTES = _vote_table()
 
 
 def window_fingerprints(
-    words: np.ndarray, weights: np.ndarray, sizes: Iterable[int]
+    words: np.ndarray, weights: np.ndarray, sizes: Sequence[int]
 ) -> list[np.ndarray]:
     """For each size, the weighted 64-bit SimHash of every window of that many hashed words.
 
     The votes of a window are a difference of two running sums, so its cost does not depend on its
     size. Four 16-bit sums share one integer; what overflows between them cancels in the difference.
     """
-    entries = weights[:, None] * 256 + words.view(np.uint8).reshape(-1, 8)
-    sums = np.zeros((len(words) + 1, 16), np.uint64)
-    np.cumsum(_VOTES.take(entries, axis=0).reshape(-1, 16), axis=0, out=sums[1:])
-    votes = ((size, (sums[size:] - sums[:-size]).view(np.uint16)) for size in sizes)
-    return [np.packbits(bits > size * MAX_WEIGHT).view(np.uint64) for size, bits in votes]
+    found = [np.empty(max(len(words) - size + 1, 0), np.uint64) for size in sizes]
+    longest = max(sizes)
+    stretch = max(_STRETCH, longest)
+    entries = (np.repeat(weights * 256, 8) + words.view(np.uint8)).reshape(-1, 8)
+    sums = np.zeros((min(stretch + longest, len(words) + 1), 16), np.uint64)
+    for first in range(0, len(words), stretch):
+        votes = _VOTES.take(entries[first : first + len(sums) - 1], axis=0).reshape(-1, 16)
+        np.cumsum(votes, axis=0, out=sums[1 : len(votes) + 1])
+        for size, fingerprints in zip(sizes, found):
+            part = fingerprints[first : first + stretch]
+            totals = (sums[size : size + len(part)] - sums[: len(part)]).view(np.uint16)
+            part[:] = np.packbits(totals > size * MAX_WEIGHT).view(np.uint64)
+    return found
 
 
 class HammingIndex:
@@ -52,33 +63,40 @@ class HammingIndex:
     def __init__(self, fingerprints: np.ndarray, radius: int):
         self._fingerprints = fingerprints
         self._radius = radius
-        self._tables = []
-        for shift, width in _BLOCKS:
-            flips = _masks(width, radius // len(_BLOCKS))
-            keys = (_block(fingerprints, shift, width)[:, None] ^ flips).ravel()
-            counts = np.bincount(keys, minlength=1 << width)
-            listed = (np.argsort(keys) // len(flips)).astype(np.int32)
-            self._tables.append((counts > 0, bounds_of(counts).astype(np.int32), listed))
+        self._tables = [_BlockTable(fingerprints, *b, radius // len(_BLOCKS)) for b in _BLOCKS]
 
     def near(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The places of queries and of fingerprints within the radius; a pair may come again."""
-        asked, found = [], []
-        for block, (occupied, bounds, listed) in zip(_BLOCKS, self._tables):
-            keys = _block(queries, *block)
-            hits = np.flatnonzero(occupied.take(keys))
-            keys = keys[hits]
-            starts = bounds.take(keys)
-            counts = bounds.take(keys + 1) - starts
-            hits, others = np.repeat(hits, counts), listed.take(ranges(starts, counts))
-            distances = np.bitwise_count(queries.take(hits) ^ self._fingerprints.take(others))
-            close = np.flatnonzero(distances <= self._radius)
-            asked.append(hits[close])
-            found.append(others[close])
-        return np.concatenate(asked), np.concatenate(found)
-
-
-def _block(fingerprints: np.ndarray, shift: int, width: int) -> np.ndarray:
-    return ((fingerprints >> shift) & ((1 << width) - 1)).view(np.int64)
+        asked, found = map(np.concatenate, zip(*(table.listed(queries) for table in self._tables)))
+        close = np.bitwise_count(queries[asked] ^ self._fingerprints[found]) <= self._radius
+        return asked[close], found[close]
+
+
+class _BlockTable:
+    """Lists each fingerprint under all values within ``flips`` bits of one of its blocks.
+
+    Most queries end at a small bitmap of the values in use. The others go on to a hash table with
+    about one entry per slot.
+    """
+
+    def __init__(self, fingerprints: np.ndarray, shift: int, width: int, flips: int):
+        self._shift = shift
+        masks = _masks(width, flips)
+        keys = (((fingerprints >> shift).view(np.int64) % (1 << width))[:, None] ^ masks).ravel()
+        self._bitmap = np.zeros(1 << (width - 3), np.uint8)
+        np.bitwise_or.at(self._bitmap, keys >> 3, (128 >> (keys & 7)).astype(np.uint8))
+        self._slots = 1 << min(len(keys).bit_length(), width)
+        self._bounds = bounds_of(np.bincount(keys % self._slots, minlength=self._slots))
+        self._entries = (np.argsort(keys % self._slots) // len(masks)).astype(np.int32)
+
+    def listed(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of places that include every query with all fingerprints listed under its block."""
+        keys = (queries >> self._shift).view(np.int64)
+        eights = self._bitmap.take((keys >> 3) & (len(self._bitmap) - 1))
+        hits = np.flatnonzero(((eights << (keys.astype(np.uint32) & 7)) & 128) > 0)
+        slots = keys[hits] & (self._slots - 1)
+        counts = self._bounds[slots + 1] - self._bounds[slots]
+        return np.repeat(hits, counts), self._entries[ranges(self._bounds[slots], counts)]
 
 
 def _masks(width: int, most_bits: int) -> np.ndarray:
