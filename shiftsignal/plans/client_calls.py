@@ -112,15 +112,18 @@ def _lines_of(spark: SparkSession, csv_path: str | None) -> DataFrame:
     return empty_table(spark, "csv_lines")
 
 
-def _is_client(client_id: str) -> str:
+def _required(client_id: str) -> str:
     if not client_id or not client_id.strip(" "):
         raise ValueError("A client id is required.")
-    return f"client_id = {literal(client_id)}"
+    return client_id
+
+
+def _is_client(client_id: str) -> str:
+    return f"client_id = {literal(_required(client_id))}"
 
 
 def _client_rows(warehouse: Warehouse, table: str, client_id: str) -> DataFrame:
-    condition = _is_client(client_id)
-    return warehouse.read(table).where(condition)
+    return warehouse.read_clients(table, [_required(client_id)])
 
 
 def sessions_report(warehouse: Warehouse, client_id: str) -> DataFrame:

@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from shiftsignal.functions.frames import aggregate, literal_rows, project
-from shiftsignal.functions.text import literal, one_of
+from shiftsignal.functions.text import literal
 from shiftsignal.operators import checks, employees, fraud, periods, scoring, window_scores, windows
 from shiftsignal.operators.day_sets import day_sets
 from shiftsignal.operators.interventions import Playbook
@@ -71,13 +71,14 @@ def rescore(
     warehouse: Warehouse, generation: str = "v2", client_ids: Sequence[str] | None = None
 ) -> None:
     """Rebuild every derived table from the stored punches, for the named clients or for all."""
-    punches, clients = warehouse.read("attendance"), None
-    if client_ids is not None:
-        if not client_ids or not all(client_id.strip(" ") for client_id in client_ids):
-            raise ValueError("Name at least one client, and no blank one.")
-        punches = punches.where(one_of("client_id", client_ids))
-        clients = literal_rows(warehouse.spark, ({"client_id": literal(c)} for c in client_ids))
+    if client_ids is not None and not (client_ids and all(c.strip(" ") for c in client_ids)):
+        raise ValueError("Name at least one client, and no blank one.")
     with warehouse.run(f"rescore-{generation}") as run:
+        if client_ids is None:
+            punches, clients = warehouse.read("attendance"), None
+        else:
+            punches = warehouse.read_clients("attendance", client_ids)
+            clients = literal_rows(warehouse.spark, ({"client_id": literal(c)} for c in client_ids))
         rebuild(run, stored_workforce(warehouse, punches), clients, GENERATIONS[generation])
 
 

@@ -7,15 +7,18 @@ needs a folder per client. So each run only adds folders, and readers skip what
     <table>/rows/run=7/        the rows that run 7 wrote
     <table>/replaced/run=7/    the keys whose earlier rows no longer count
     <table>/rewritten/run=7    present if none of the earlier rows count
+    <table>/merged/7-from-3    present if run 7 holds all that still counts of runs 3 to 6
     _committed/7-<label>       created last; until then all of the above is ignored
 
-One job writes to a warehouse at a time. Nothing is ever deleted: ``compact`` rewrites a table that
-has gathered many runs, and ``unused_folders`` lists what a retention policy may then remove.
+The tables in ``PARTS`` are further split into folders by client bucket or month, which readers of a
+few clients or days skip. A run fails if another one committed to any of its tables meanwhile.
+Nothing is ever deleted: ``compact`` and ``merge_recent`` join a table's runs, and
+``unused_folders`` lists what a retention policy may then remove.
 """
 
 import logging
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timezone
 
@@ -23,14 +26,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shiftsignal.functions.frames import derive, project, union_all
-from shiftsignal.functions.joins import BROADCAST_ROWS
+from shiftsignal.functions.frames import derive, literal_rows, project, union_all
+from shiftsignal.functions.joins import BROADCAST_ROWS, LOOKUP_SALTS
+from shiftsignal.functions.text import literal
 from shiftsignal.schemas import INPUT_TABLES
 from shiftsignal.sources.folders import Folder
 from shiftsignal.sources.tables import empty_table
 
 log = logging.getLogger(__name__)
 
+CLIENT_BUCKETS = 16
+
+# The tables that are read by client or by date, and the number of the part that a row belongs to.
+PARTS = {
+    "live_sessions": "year(work_day) * 100 + month(work_day)",
+    **dict.fromkeys(
+        (
+            *("attendance", "sessions", "seen_days", "live_calendar"),
+            *("flight_report", "burnout_report", "fraud_report", "risk_dashboard"),
+        ),
+        f"pmod(hash(client_id), {CLIENT_BUCKETS})",
+    ),
+}
+
+
+class ConflictingRun(RuntimeError):
+    """Another job changed a table while this one was writing it. Nothing was committed."""
+
 
 class Warehouse:
     """The tables under ``root``, starting from the ``opening`` tables, which are only read.
@@ -51,12 +73,17 @@ class Warehouse:
         """Write any number of tables. They change together, and only if the block succeeds."""
         if not re.fullmatch(r"[\w.-]+", label):
             raise ValueError(f"{label!r} cannot be part of a file name.")
-        number = max(self._runs_in("_started"), default=0) + 1
-        if not self.root.create_marker(f"_started/run={number}"):
-            raise RuntimeError(f"Another job is writing to {self.root.path}.")
-        yield Run(self, number)
-        self.root.create_marker(f"_committed/{number}-{label}")
-        log.info("Committed run %d (%s) in %s.", number, label, self.root.path)
+        seen = self._committed().keys()
+        run = Run(self, max(self._runs_in("_started"), default=0) + 1)
+        if not self.root.create_marker(f"_started/run={run.number}"):
+            raise ConflictingRun(f"Another job is writing to {self.root.path}.")
+        yield run
+        if meanwhile := self._committed().keys() - seen:
+            for table in sorted(run.tables):
+                if meanwhile & self._runs_in(f"{table}/rows"):
+                    raise ConflictingRun(f"Another job changed {table}; run {label} again.")
+        self.root.create_marker(f"_committed/{run.number}-{label}")
+        log.info("Committed run %d (%s) in %s.", run.number, label, self.root.path)
 
     def last_run(self, label: str) -> int:
         """The number of the latest committed run with this label; 0 if there is none."""
@@ -66,25 +93,34 @@ class Warehouse:
         """Whether the table exists, or with ``since``, was written by that run or a later one."""
         return any(run >= since for run in self._live_runs(table))
 
-    def read(self, table: str, since: int = 0) -> DataFrame:
-        """The table's current rows; with ``since`` only those from that run or a later one."""
+    def read(self, table: str, since: int = 0, near: DataFrame | None = None) -> DataFrame:
+        """The table's current rows; with ``since`` only those from that run or a later one.
+
+        With ``near``, only the ``PARTS`` that these rows would be stored in need to be returned.
+        """
         runs = [run for run in self._live_runs(table) if run >= since]
         if not runs:
             if table in INPUT_TABLES:
                 return empty_table(self.spark, table)
             raise LookupError(f"No job has written {table} to {self.root.path} yet.")
+        wanted = "true"
+        if near is not None and table in PARTS:
+            parts = near.selectExpr(f"collect_set({PARTS[table]})").first()[0]
+            wanted = f"{{}} IN ({', '.join(map(str, sorted(parts))) or 'NULL'})"
         replacing = sorted(self._runs_in(f"{table}/replaced").intersection(runs[1:]))
         if not replacing:
-            return self._rows(table, runs).drop("run")
+            return self._rows(table, runs, wanted).drop("run")
+
+        earlier = self._rows(table, [run for run in runs if run < replacing[-1]], wanted)
+        latest = self._rows(table, [run for run in runs if run >= replacing[-1]], wanted)
+        keys = self._scan(f"{table}/replaced", replacing).where(wanted.format(PARTS.get(table)))
+        return _without_replaced(earlier, keys).unionByName(latest).drop("run")
 
-        earlier = self._rows(table, [run for run in runs if run < replacing[-1]])
-        latest = self._rows(table, [run for run in runs if run >= replacing[-1]])
-        keys = self._scan(f"{table}/replaced", replacing)
-        keys = keys.hint("broadcast" if keys.count() <= BROADCAST_ROWS else "merge")
-        same_key = [f"kept.{key} <=> gone.{key}" for key in keys.columns if key != "run"]
-        outdated = F.expr(" AND ".join([*same_key, "kept.run < gone.run"]))
-        kept = earlier.alias("kept").join(keys.alias("gone"), outdated, "left_anti")
-        return kept.unionByName(latest).drop("run")
+    def read_clients(self, table: str, client_ids: Collection[str]) -> DataFrame:
+        """The current rows of a few clients, read from their buckets only."""
+        listed = ({"client_id": literal(client_id)} for client_id in client_ids)
+        near = literal_rows(self.spark, listed) if client_ids else None
+        return self.read(table, near=near).where(F.col("client_id").isin(*client_ids))
 
     def compact(self, table: str, max_runs: int = 1) -> None:
         """Rewrite the table as one run, if reading it takes more than ``max_runs``."""
@@ -92,6 +128,28 @@ class Warehouse:
             with self.run("compact") as run:
                 run.rewrite(table, self.read(table))
 
+    def merge_recent(self, table: str, max_runs: int) -> None:
+        """Join the runs since the last merge once there are more than ``max_runs``.
+
+        That costs only what they wrote. The whole table is compacted after ``max_runs`` merges.
+        """
+        live = self._live_runs(table)
+        merged = self._merges(table).keys() & live
+        recent = [run for run in live[1:] if run > max(merged, default=0)]
+        if len(recent) <= max_runs:
+            return
+        if len(merged) >= max_runs:
+            self.compact(table)
+            return
+        with self.run("merge") as run:
+            self.root.create_marker(f"{table}/merged/{run.number}-from-{recent[0]}")
+            rows = self.read(table, since=recent[0])
+            if replacing := sorted(self._runs_in(f"{table}/replaced").intersection(recent)):
+                keys = self._scan(f"{table}/replaced", replacing).drop("run").distinct()
+                run.replace(table, rows, keys)
+            else:
+                run.append(table, rows)
+
     def unused_folders(self, table: str) -> list[str]:
         """The folders of failed runs and of those before the last rewrite, which are not read."""
         live = self._live_runs(table)
@@ -110,22 +168,37 @@ class Warehouse:
         runs = (re.fullmatch(r"run=(\d+)", name) for name in self.root.names_in(folder))
         return {int(run[1]) for run in runs if run}
 
+    def _merges(self, table: str) -> dict[int, int]:
+        """The runs that merged earlier ones, each with the first of those."""
+        names = self.root.names_in(f"{table}/merged")
+        markers = (re.fullmatch(r"(\d+)-from-(\d+)", name) for name in names)
+        return {int(marker[1]): int(marker[2]) for marker in markers if marker}
+
     def _live_runs(self, table: str) -> list[int]:
-        """The committed runs since the table was last rewritten. Run 0 is the opening table."""
+        """The committed runs that no later one rewrote or merged. Run 0 is the opening table."""
         runs = self._runs_in(f"{table}/rows")
-        first = 0
+        covers = {}
         if runs:
             runs &= self._committed().keys()
-            first = max(self._runs_in(f"{table}/rewritten") & runs, default=0)
+            covers = self._merges(table) | dict.fromkeys(self._runs_in(f"{table}/rewritten"), 0)
         if table in self._opening:
             runs.add(0)
-        return sorted(run for run in runs if run >= first)
-
-    def _rows(self, table: str, runs: list[int]) -> DataFrame:
-        parts = [project(self._opening[table], "*", run="0")] if 0 in runs else []
+        live = []
+        for run in sorted(runs, reverse=True):
+            if not live or run < covers.get(live[-1], live[-1]):
+                live.append(run)
+        return live[::-1]
+
+    def _rows(self, table: str, runs: list[int], wanted: str = "true") -> DataFrame:
+        """The rows of some runs; ``wanted`` is a condition in which ``{}`` is a row's part."""
+        found = []
+        if 0 in runs:
+            opening = self._opening[table].where(wanted.format(PARTS.get(table)))
+            found.append(project(opening, "*", run="0"))
         if written := [run for run in runs if run > 0]:
-            parts.append(self._scan(f"{table}/rows", written))
-        return union_all(parts)
+            stored = self._scan(f"{table}/rows", written)
+            found.append(stored.where(wanted.format("part")).drop("part"))
+        return union_all(found)
 
     def _scan(self, folder: str, runs: list[int]) -> DataFrame:
         reader = self.spark.read.option("basePath", self.root / folder)
@@ -133,11 +206,36 @@ class Warehouse:
             reader = reader.schema(self._schemas[folder])
         return reader.parquet(*(self.root / f"{folder}/run={run}" for run in runs))
 
-    def _write(self, folder: str, run: int, rows: DataFrame) -> DataFrame:
-        path = self.root / f"{folder}/run={run}"
-        rows.write.parquet(path)
+    def _write(self, folder: str, run: int, rows: DataFrame, part: str | None = None) -> DataFrame:
+        own = f"{folder}/run={run}"
+        if part is None:
+            rows.write.parquet(self.root / own)
+        else:
+            # Rebalancing gives a part few files, and spreads one that is too large over several.
+            spread = derive(rows, part=part).hint("rebalance", "part")
+            in_order = spread.sortWithinPartitions("part", "client_id")
+            in_order.write.partitionBy("part").parquet(self.root / own)
+            if not any(name.startswith("part=") for name in self.root.names_in(own)):
+                rows.limit(0).write.parquet(self.root / f"{own}/part=0")
         self._schemas[folder] = rows.schema
-        return self.spark.read.schema(rows.schema).parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(self.root / own).drop("part")
+
+
+def _without_replaced(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose key no later ``run`` has replaced."""
+    names = [name for name in keys.columns if name != "run"]
+    if keys.count() <= BROADCAST_ROWS:
+        keys = keys.hint("broadcast")
+    elif "emp_id" in names:
+        keys = keys.hint("merge")
+    else:
+        # A client or batch may hold much of the table, so its rows are spread by their content.
+        rows = derive(rows, salt=f"hash(*) & {LOOKUP_SALTS - 1}")
+        keys = derive(keys, salt=f"explode(sequence(0, {LOOKUP_SALTS - 1}))").hint("merge")
+        names.append("salt")
+    same_key = [f"kept.{key} <=> gone.{key}" for key in names]
+    outdated = F.expr(" AND ".join([*same_key, "kept.run < gone.run"]))
+    return rows.alias("kept").join(keys.alias("gone"), outdated, "left_anti").drop("salt")
 
 
 class Run:
@@ -146,11 +244,13 @@ class Run:
     def __init__(self, warehouse: Warehouse, number: int):
         self.warehouse = warehouse
         self.number = number
+        self.tables: set[str] = set()
         self.started_at = datetime.now(timezone.utc)
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows to those that the table has."""
-        return self.warehouse._write(f"{table}/rows", self.number, rows)
+        self.tables.add(table)
+        return self.warehouse._write(f"{table}/rows", self.number, rows, PARTS.get(table))
 
     def rewrite(self, table: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table."""

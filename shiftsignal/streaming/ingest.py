@@ -11,6 +11,7 @@ from shiftsignal.plans import loads
 from shiftsignal.plans.parallel import parallel_actions
 from shiftsignal.plans.workforce import Workforce
 from shiftsignal.schemas import BATCH
+from shiftsignal.sources.scratch import materialize
 from shiftsignal.sources.warehouse import Run, Warehouse
 from shiftsignal.streaming import runner
 
@@ -27,12 +28,14 @@ def ingest_staged_rows(
     def write(run: Run, batch: DataFrame) -> None:
         raw = punches.staged_as_raw(batch)
         hinted = lookup_join(raw, hints, BATCH, "left", spread_by="row_no", lookup_rows=call_count)
-        judged = punches.judge_rows(derive(hinted, request_id="bigint(NULL)", entry_point="'v2'"))
+        uncalled = derive(hinted, request_id="bigint(NULL)", entry_point="'v2'")
+        judged = materialize(punches.judge_rows(uncalled))
         with parallel_actions(warehouse.spark) as submit:
             submit(run.append, "ingested_punches", punches.accepted_punches(judged, "batch_id"))
             run.append("ingested_rejects", run.stamped(punches.rejected_rows(judged), "created_at"))
 
-    handle = runner.once_per_batch(warehouse, "staged-rows", write)
+    grown = ["ingested_punches", "ingested_rejects"]
+    handle = runner.once_per_batch(warehouse, "staged-rows", write, grown)
     return runner.start(warehouse, "staged-rows", staged, handle, every)
 
 
@@ -78,7 +81,7 @@ def serve_load_calls(
 
     def handle(batch: DataFrame, _: int) -> None:
         loads.ingest(warehouse, batch, lines, also=rebuild)
-        for table in ("load_log", "risk_config", "org_calendar"):
-            warehouse.compact(table, runner.MAX_RUNS_PER_TABLE)
+        for table in (*loads.INGEST_TABLES, "sessions", "org_calendar"):
+            warehouse.merge_recent(table, runner.MAX_RUNS_PER_TABLE)
 
     return runner.start(warehouse, "load-calls", calls, handle, every)

@@ -100,6 +100,16 @@ def values(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
 
 
+def files_read(rows: DataFrame) -> int:
+    """How many files the scans of a query open, by Spark's own metrics."""
+    with sql_conf(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        fresh = rows.select("*")
+        fresh.collect()
+    leaves = fresh._jdf.queryExecution().executedPlan().collectLeaves()
+    counts = (leaves.apply(n).metrics().get("numFiles") for n in range(leaves.size()))
+    return sum(count.get().value() for count in counts if count.isDefined())
+
+
 @contextmanager
 def sql_conf(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

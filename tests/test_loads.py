@@ -153,3 +153,24 @@ def test_rerunning_history_replaces_its_dates_and_repeats_no_alert(spark, odd_di
     assert values(stored.drop("computed_at")) == values(scores.drop("computed_at"))
     assert history.raise_alerts(warehouse, stored, workforce.profiles).count() == 0
     assert warehouse.read("risk_alerts").count() == raised > 0
+
+
+@pytest.mark.parametrize("few_calls", [0, loads.FEW_CALLS])
+def test_superseded_calls_are_staged_parsed_and_counted(spark, warehouse, monkeypatch, few_calls):
+    monkeypatch.setattr(loads, "FEW_CALLS", few_calls)
+    calls, lines = [], []
+    for number, entry_point in enumerate(["upload", "v1", "upload"], 1):
+        path = f"{number}.csv"
+        call = {"request_id": number, "client_id": "acme", "entry_point": entry_point}
+        calls.append(call | {"csv_path": path})
+        texts = ["header", "cut,short", *(",".join(cells(row)) for row in STAFF[: 2 * number])]
+        lines += [
+            {"line_id": 100 * number + n, "csv_path": path, "line_text": t}
+            for n, t in enumerate(texts)
+        ]
+    loads.ingest(warehouse, table(spark, "load_requests", calls), table(spark, "csv_lines", lines))
+
+    logged = values(warehouse.read("load_log"), "request_id", "rows_loaded", "rows_rejected")
+    assert logged == [(1, 2, 1), (2, 4, 1), (3, 6, 1)]
+    assert spark.read.parquet(warehouse.root / "attendance_staging/rows/run=1").count() == 2 + 6
+    assert [warehouse.read(name).count() for name in ("attendance", "attendance_rejects")] == [6, 1]

@@ -9,7 +9,13 @@ from shiftsignal.functions.frames import derive
 from shiftsignal.functions.parsing import parse_date, parse_decimal, parse_integer, parse_time
 from shiftsignal.functions.text import fixed, literal
 from shiftsignal.schemas import CSV_FIELDS
-from shiftsignal.sources.csv_files import read_punch_csv, split_plain, split_quoted
+from shiftsignal.sources.csv_files import (
+    file_sizes,
+    read_lines,
+    read_punch_csv,
+    split_plain,
+    split_quoted,
+)
 from tests.builders import day, frame, seconds, sql_conf, values
 
 
@@ -104,3 +110,22 @@ def test_each_file_loses_exactly_its_header_however_it_is_split(spark, tmp_path)
         assert values(rows, "t2", "t9") == sorted([(f"e{n}", "door") for n in range(300)] * 2)
         headless = derive(read_punch_csv(spark, str(tmp_path), has_header=False), bad="malformed")
         assert values(headless, "count(*)", "count_if(bad)") == [(602, 2)]
+
+
+def test_headers_are_dropped_however_later_jobs_pack_the_files(spark, tmp_path):
+    for number in range(12):
+        (tmp_path / f"{number}.csv").write_text(f"header\nx,{number},,,,,,,\n")
+    with sql_conf(spark, {"spark.sql.files.maxPartitionBytes": "16"}):
+        rows = read_punch_csv(spark, str(tmp_path))
+        lines = read_lines(spark, str(tmp_path))
+        first_ids = values(file_sizes(lines), "first_line_id")
+    assert values(lines.where("line_text = 'header'"), "line_id") == first_ids
+    assert values(rows, "int(t2)") == [(number,) for number in range(12)]
+
+
+def test_a_byte_order_mark_stays_part_of_the_text(spark, tmp_path):
+    contents = ["\ufeffa\nb\n", "\ufeffc", "d\r\ne", "f\n"]
+    for number, content in enumerate(contents):
+        (tmp_path / f"{number}.csv").write_bytes(content.encode())
+    found = {row.line_text for row in read_lines(spark, str(tmp_path)).collect()}
+    assert found == {"\ufeffa", "b", "\ufeffc", "d\r", "e", "f"}

@@ -5,8 +5,8 @@ from pathlib import Path
 import pytest
 
 from shiftsignal.plans.parallel import parallel_actions
-from shiftsignal.sources.warehouse import Warehouse
-from tests.builders import frame, values
+from shiftsignal.sources.warehouse import ConflictingRun, Warehouse
+from tests.builders import files_read, frame, sql_conf, values
 
 
 def rows(warehouse, *pairs):
@@ -79,3 +79,59 @@ def test_a_missing_input_is_empty_and_a_missing_result_an_error(warehouse):
     assert warehouse.read("employees").count() == 0
     with pytest.raises(LookupError):
         warehouse.read("flight_report")
+
+
+def test_an_append_that_a_compaction_overtook_fails_and_can_be_repeated(warehouse):
+    replace(warehouse, [], ("a", 1))
+    replace(warehouse, [], ("b", 2))
+    with pytest.raises(ConflictingRun), warehouse.run("slow") as run:
+        run.append("numbers", rows(warehouse, ("c", 3)))
+        warehouse.compact("numbers")
+    with warehouse.run("slow") as run:
+        run.append("numbers", rows(warehouse, ("c", 3)))
+        with warehouse.run("elsewhere") as other:
+            other.append("others", rows(warehouse))
+    assert values(warehouse.read("numbers")) == [("a", 1), ("b", 2), ("c", 3)]
+
+
+def test_merging_recent_runs_leaves_the_older_ones_alone(warehouse):
+    replace(warehouse, [], ("a", 1), ("b", 2), ("c", 3))
+    [(oldest, _), *_] = files_of(warehouse)
+    expected = {"a": 1, "b": 2, "c": 3}
+    for number, client in enumerate("aabdddaee", 10):
+        expected[client] = number
+        replace(warehouse, [client], *[(client, number)] * (client != "b"))
+        warehouse.merge_recent("numbers", max_runs=2)
+        current = warehouse.read("numbers")
+        assert values(current) == sorted(row for row in expected.items() if row != ("b", 12))
+        # Only the third merge is due to compact the whole table.
+        assert any(
+            str(oldest.parent) + "/" in file for file in current.inputFiles()
+        ) == (number < 18)
+
+
+def test_reading_one_client_skips_the_other_buckets(warehouse):
+    with warehouse.run("test") as run:
+        run.append("flight_report", rows(warehouse, *((f"client {n}", n) for n in range(200))))
+        run.append("fraud_report", rows(warehouse))
+    reopened = Warehouse(warehouse.spark, warehouse.root.path)
+    one = reopened.read_clients("flight_report", ["client 7"])
+    assert values(one) == [("client 7", 7)]
+    assert (files_read(one), files_read(reopened.read("flight_report"))) == (1, 16)
+    assert reopened.read("fraud_report").columns == ["client_id", "n"]
+
+
+def test_a_large_client_is_spread_when_many_clients_were_replaced(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("shiftsignal.sources.warehouse.BROADCAST_ROWS", 0)
+    skewed = spark.range(60_000).selectExpr(
+        "string(id * sign(id % 3)) AS client_id", "int(id) AS n"
+    )
+    with warehouse.run("test") as run:
+        run.append("numbers", skewed)
+    replace(warehouse, ["1.0"])
+    with sql_conf(
+        spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}
+    ):
+        tasks = warehouse.read("numbers").selectExpr("spark_partition_id() AS task")
+        sizes = [size for _, size in values(tasks.groupBy("task").count())]
+    assert sum(sizes) == 59_999 and max(sizes) < 6_000
