@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shiftsignal.learning import classifiers
 from shiftsignal.learning.outcomes import OUTCOMES, with_label
+from shiftsignal.operators.dashboards import FILTERS
 from shiftsignal.operators.settings import Settings
-from shiftsignal.plans import client_calls, configure, history, loads, rescore
+from shiftsignal.plans import absences, client_calls, configure, dashboard, history, loads, rescore
 from shiftsignal.queries.catalog import all_queries
 from shiftsignal.schemas import EMPLOYEE
 from shiftsignal.session import build_session
@@ -92,6 +93,24 @@ def _history(warehouse: Warehouse, options: Options) -> DataFrame:
     return history.raise_alerts(warehouse, scores, workforce.profiles, options.months)
 
 
+def _publish_dashboard(warehouse: Warehouse, _: Options) -> None:
+    """Score the stored punches under all three models, and publish the scores with their trends."""
+    dashboard.publish_dashboard(warehouse, rescore.stored_workforce(warehouse))
+
+
+def _dashboard(warehouse: Warehouse, options: Options) -> DataFrame:
+    """List the published dashboard; each filter takes the exact texts that it accepts."""
+    filters = {name: getattr(options, name) for name in FILTERS if getattr(options, name)}
+    return dashboard.list_dashboard(warehouse, **filters).orderBy("client_id", "model", "list_rank")
+
+
+def _absences(warehouse: Warehouse, _: Options) -> DataFrame:
+    """Infer and store absences, and list how well each run so far agreed with the filed leave."""
+    workforce = rescore.stored_workforce(warehouse)
+    absences.detect_absences(warehouse, workforce, warehouse.read("absence"))
+    return warehouse.read("absence_quality")
+
+
 def _train(warehouse: Warehouse, options: Options) -> DataFrame:
     """Learn a model from emp_outcomes, save it, and list the held-out quality of all so far."""
     scores = rescore.stored_workforce(warehouse).risks[options.model]
@@ -180,6 +199,11 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("report", choices=[*rescore.REPORTS, *_LISTINGS])
     report.add_argument("client")
     command("history", _history).add_argument("--months", type=int, default=6)
+    command("publish-dashboard", _publish_dashboard)
+    listing = command("dashboard", _dashboard)
+    for name in FILTERS:
+        listing.add_argument(f"--{name.replace('_', '-')}", nargs="+", metavar="TEXT")
+    command("absences", _absences)
     command("train", _train).add_argument("model", choices=OUTCOMES)
     command("predict", _predict).add_argument("model", choices=OUTCOMES)
 

@@ -1,7 +1,7 @@
 """Date and time expressions. A time of day is an int: the seconds since midnight."""
 
-# Shifts beyond two thousand years are cut there, so that a wild setting cannot overflow a date.
-_MAX_MONTHS = 24_000
+# Two dates further than so many months from now cannot be subtracted: days are 32-bit numbers.
+_MAX_MONTHS = 2**30 // 31
 
 
 def in_window(day: str, window: str) -> str:

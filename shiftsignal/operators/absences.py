@@ -1,129 +1,133 @@
-"""Inferring why someone was away from the gaps in their punches, for leave that was never filed.
+"""Inferring why someone was away from the gaps in their punches, whether or not leave was filed.
 
-A day is missed if it lies between two days at work and on a weekday that the employee usually
-works. If nearly everyone who was expected missed it, the company or department was closed. The
-other missed days of a gap form a personal spell, which is told by its length.
+A day is missed if it lies after the employee's first punch, up to the client's last, and on a
+weekday that they usually work. It is a holiday if hardly anyone at the client came, and otherwise
+personal. The missed days between two days at work are one spell, however long, and the same rules
+hold for a client of any size.
 """
 
 from pyspark.sql import DataFrame
 
 from shiftsignal import parameters
-from shiftsignal.functions.arithmetic import double, first_match
-from shiftsignal.functions.frames import aggregate, derive, partition_by, pinned, project
+from shiftsignal.functions.arithmetic import double, first_match, percent
+from shiftsignal.functions.frames import aggregate, derive, project
 from shiftsignal.functions.joins import join_by_employee, lookup_join, merge_join
-from shiftsignal.functions.text import literal
 from shiftsignal.operators.calendars import is_usual, weekday_presence
+from shiftsignal.operators.day_sets import came_on, work_days
 from shiftsignal.operators.leave import LEAVE_DAY
 from shiftsignal.operators.settings import Settings
-from shiftsignal.schemas import EMPLOYEE, EMPLOYEE_DAY
+from shiftsignal.schemas import EMPLOYEE
 
 # A weekday is usual from this share of the employee's days on their most frequent weekday. Unlike
 # a share of the calendar, this does not depend on when they joined or left.
 USUAL_SHARE = 0.5
 
-# A longer gap is a break in employment or a punch from a reset clock, not an absence.
-MAX_GAP_DAYS = 180
+# An employee's habit is the share of their days that they lose to spells of less than a week. It
+# halves the confidence of a spell of n days when it reaches HABIT_PER_DAY * (n - HABIT_OFFSET):
+# someone who often skips a day soon skips two in a row by chance, but hardly ever ten.
+WEEK_DAYS = 5
+HABIT_PER_DAY = 0.065
+HABIT_OFFSET = 0.6
 
-MAX_VACATION_DAYS = 25
-MIN_CLOSURE_HEADCOUNT = 3
+BEST_CONFIDENCE = 0.9
 
-# How likely each kind of spell is to be legitimate; short ones lose this as they become a habit.
-CONFIDENCE = {"vacation": 0.9, "long_leave": 0.7, "short_leave": 0.7, "sick": 0.8}
+# Someone who has not come back may have left. So many personal days halve that spell's confidence.
+OPEN_ENDED_HALF_LIFE = 15
 
-# The share of expected days lost to short spells at which their confidence is halved.
-HABITUAL_SHARE = 0.15
+# A lone first punch so long before the rest, or so many closed days, come from a reset clock.
+RESET_CLOCK_DAYS = 365
+RESET_CLOCK_CONFIDENCE = 0.05
 
 EXCUSED_CONFIDENCE = 0.6
 
-IS_CLOSURE = "absence_type IN ('holiday', 'department_holiday')"
-
+SPELL_COLUMNS = [
+    *EMPLOYEE,
+    "spell_start",
+    "spell_end",
+    "holiday_days",
+    "personal_days",
+    "open_ended",
+    "spell_type",
+    "confidence",
+]
+
+
+def absence_spells(day_sets: DataFrame, calendars: DataFrame, settings: Settings) -> DataFrame:
+    """The ``SPELL_COLUMNS`` of every spell, and its ``missed`` days, from ``packed_calendars``."""
+    gaps = aggregate(
+        _expected_days(day_sets, calendars, settings),
+        [*EMPLOYEE, "days_worked"],
+        spell_start="min(if(came, NULL, leave_date))",
+        spell_end="max(leave_date)",
+        holiday_days="int(count_if(NOT came AND holiday))",
+        personal_days="int(count_if(NOT came AND NOT holiday))",
+        missed="collect_list(if(came, NULL, struct(leave_date, holiday)))",
+        headcount="min(active_emp)",
+    )
+    own = "OVER (PARTITION BY client_id, emp_id)"
+    lost = f"sum(if(personal_days < {WEEK_DAYS}, personal_days, 0)) {own}"
+    spells = derive(
+        gaps,
+        open_ended=f"days_worked = max(days_worked) {own}",
+        habit=f"{lost} / sum(1 + personal_days) {own}",
+    ).where("spell_start IS NOT NULL")
+    kinds = [
+        ("personal_days = 0", "'holiday'"),
+        ("personal_days <= sick_max_block_days", "'sick'"),
+        ("personal_days >= pto_min_block_days", "'leave_block'"),
+    ]
+    return derive(
+        settings.attach(spells, parameters.ABSENCE_DETECTION),
+        spell_type=first_match(kinds, "'unclear'"),
+        confidence=f"round({_confidence()}, 4)",
+    ).select(*SPELL_COLUMNS, "missed")
 
-def expected_attendance(sessions: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Each employee's usual weekdays between their first and last punch, and whether they came.
 
-    ``work_day`` is the last day at work up to ``leave_date``, and so names the gap.
-    """
+def _expected_days(day_sets: DataFrame, calendars: DataFrame, settings: Settings) -> DataFrame:
+    """The days at work and the missed ones. ``days_worked`` so far is the same within a gap."""
     usual = f"days >= {double(USUAL_SHARE)} * array_max(days_by_weekday)"
-    habits = project(
-        join_by_employee(weekday_presence(sessions), profiles),
-        *EMPLOYEE,
-        department="latest_department",
+    habits = derive(
+        join_by_employee(day_sets, weekday_presence(work_days(day_sets))),
         usual_weekdays=f"transform(days_by_weekday, days -> {usual})",
     )
-    next_day = f"lead(work_day) OVER ({partition_by(EMPLOYEE)} ORDER BY work_day)"
-    gap_end = f"if(datediff(next_day, work_day) <= {MAX_GAP_DAYS}, next_day - 1, work_day)"
-    days = derive(
-        join_by_employee(project(sessions, *EMPLOYEE_DAY, next_day=next_day), habits),
-        leave_date=f"explode(sequence(work_day, {gap_end}))",
+    closed = f"{percent('present', 'active_emp')} < holiday_coverage_threshold_pct"
+    closures = project(
+        settings.attach(calendars, parameters.ABSENCE_DETECTION),
+        *("client_id", "calendar_start", "calendar_end", "active_emp"),
+        holiday_flags=f"transform(present_by_day, present -> {closed})",
+    )
+    dates = derive(
+        lookup_join(habits, closures).repartition(*EMPLOYEE),
+        leave_date="explode(sequence(first_day, calendar_end))",
     )
-    return project(
-        days.where(is_usual("leave_date")),
+    days = project(
+        dates.where(f"{came_on('leave_date')} OR {is_usual('leave_date')}"),
         *LEAVE_DAY,
-        "department",
-        "work_day",
-        came="leave_date = work_day",
+        "active_emp",
+        came=came_on("leave_date"),
+        holiday="holiday_flags[datediff(leave_date, calendar_start)]",
     )
+    so_far = "OVER (PARTITION BY client_id, emp_id ORDER BY leave_date)"
+    return derive(days, days_worked=f"count_if(came) {so_far}")
+
+
+def _confidence() -> str:
+    stray = f"days_worked = 1 AND datediff(spell_end, spell_start) > {RESET_CLOCK_DAYS}"
+    tolerated = f"{double(HABIT_PER_DAY)} * (personal_days - {double(HABIT_OFFSET)})"
+    stayed = f"pow(0.5, if(open_ended, personal_days / {OPEN_ENDED_HALF_LIFE}, 0))"
+    best = double(BEST_CONFIDENCE)
+    cases = [
+        (f"holiday_days > {RESET_CLOCK_DAYS} OR {stray}", double(RESET_CLOCK_CONFIDENCE)),
+        # Each further employee who stayed away halves the doubt that the client was closed.
+        ("personal_days = 0", f"{best} * (1 - pow(0.5, headcount))"),
+    ]
+    return first_match(cases, f"{best} * {stayed} / (1 + pow(habit / ({tolerated}), 2))")
 
 
-def _closures(turnout: DataFrame, threshold: str, confidence: str) -> DataFrame:
-    """The days with a turnout below the threshold; each further absentee halves the doubt."""
-    closed = turnout.where(
-        f"expected >= {MIN_CLOSURE_HEADCOUNT} AND present * 100D / expected < {threshold}"
-    )
-    belief = "(1 - present / expected) * (1 - pow(0.5, greatest(expected - present - 1, 0)))"
-    keys = [key for key in ("client_id", "department", "leave_date") if key in turnout.columns]
-    return project(closed, *keys, **{confidence: belief})
-
-
-def absence_days(expected: DataFrame, settings: Settings) -> DataFrame:
-    """Each missed day of ``expected_attendance``, with an ``absence_type`` and a ``confidence``.
-
-    ``expected`` is read several times, so it should be stored.
-    """
-    company_day, dept_day = ["client_id", "leave_date"], ["client_id", "department", "leave_date"]
-    by_dept = aggregate(expected, dept_day, expected="count(*)", present="count_if(came)")
-    by_dept = pinned(by_dept)
-    by_company = aggregate(by_dept, company_day, expected="sum(expected)", present="sum(present)")
-
-    missed = expected.where("NOT came")
-    for turnout, key, threshold, confidence in (
-        (by_company, company_day, "holiday_coverage_threshold_pct", "holiday"),
-        (by_dept, dept_day, "dept_holiday_threshold_pct", "dept_closed"),
-    ):
-        judged = settings.attach(turnout, parameters.ABSENCE_DETECTION)
-        missed = lookup_join(missed, _closures(judged, threshold, confidence), key, "left")
-
-    totals = aggregate(expected, EMPLOYEE, expected_days="count(*)")
-    missed = derive(
-        join_by_employee(missed, settings.attach(totals, parameters.ABSENCE_DETECTION)),
-        personal="holiday IS NULL AND dept_closed IS NULL",
-    )
-    missed = derive(
-        missed, spell_days="count_if(personal) OVER (PARTITION BY client_id, emp_id, work_day)"
-    )
-    missed = derive(
-        missed,
-        short_spell_share="""count_if(personal AND spell_days < pto_min_block_days)
-            OVER (PARTITION BY client_id, emp_id) / expected_days""",
-    )
-
-    prior = {kind: double(value) for kind, value in CONFIDENCE.items()}
-    rarity = f"pow(0.5, short_spell_share / {double(HABITUAL_SHARE)})"
-    kinds = [
-        ("holiday", "holiday IS NOT NULL", "holiday"),
-        ("department_holiday", "dept_closed IS NOT NULL", "dept_closed"),
-        ("long_leave", f"spell_days > {MAX_VACATION_DAYS}", prior["long_leave"]),
-        ("vacation", "spell_days >= pto_min_block_days", prior["vacation"]),
-        ("sick", "spell_days <= sick_max_block_days", f"{prior['sick']} * {rarity}"),
-        ("short_leave", "true", f"{prior['short_leave']} * {rarity}"),
-    ]
-    return project(
-        missed,
-        *LEAVE_DAY,
-        last_worked="work_day",
-        absence_type=first_match((test, literal(kind)) for kind, test, _ in kinds),
-        confidence=first_match((test, confidence) for _, test, confidence in kinds),
-    )
+def absence_days(spells: DataFrame) -> DataFrame:
+    """The single missed days of ``absence_spells``, with their spell's type and confidence."""
+    described = ("spell_start", "open_ended", "spell_type", "confidence")
+    return spells.selectExpr(*EMPLOYEE, "inline(missed)", *described)
 
 
 def excused(days: DataFrame, min_confidence: float = EXCUSED_CONFIDENCE) -> DataFrame:
@@ -131,36 +135,30 @@ def excused(days: DataFrame, min_confidence: float = EXCUSED_CONFIDENCE) -> Data
     return days.where(f"confidence >= {double(min_confidence)}").select(*LEAVE_DAY)
 
 
-def absence_spells(days: DataFrame, **more: str) -> DataFrame:
-    """Join ``absence_days`` into spells, with ``more`` aggregates over the days of each.
-
-    A vacation runs on through a holiday in its middle. That holiday neither counts among its
-    ``missed_days`` nor is listed for the employee, so their spells never overlap.
-    """
-    gap = "PARTITION BY client_id, emp_id, last_worked"
-    personal_day = f"if({IS_CLOSURE}, NULL, leave_date)"
-    placed = derive(
-        days,
-        enclosed=f"""leave_date > min({personal_day}) OVER ({gap})
-            AND leave_date < max({personal_day}) OVER ({gap})""",
-        piece=f"""if({IS_CLOSURE},
-            row_number() OVER ({gap} ORDER BY leave_date)
-            - row_number() OVER ({gap}, absence_type ORDER BY leave_date), 0)""",
-    )
+def agreement_with_filed_leave(days: DataFrame, filed: DataFrame) -> DataFrame:
+    """One row: how well the excused among the closed spells' personal days match ``leave_days``."""
+    judged = days.where("NOT holiday AND NOT open_ended")
+    matched = merge_join(judged, project(filed, *LEAVE_DAY, on_file="true"), LEAVE_DAY, "left")
+    sure = f"confidence >= {double(EXCUSED_CONFIDENCE)}"
     return aggregate(
-        placed.where(f"NOT ({IS_CLOSURE} AND enclosed IS TRUE)"),
-        [*EMPLOYEE, "absence_type", "last_worked", "piece"],
-        start_date="min(leave_date)",
-        end_date="max(leave_date)",
-        missed_days="int(count(*))",
-        confidence="round(avg(confidence), 4)",
-        **more,
-    ).drop("last_worked", "piece")
-
-
-def unfiled_spells(days: DataFrame, filed: DataFrame) -> DataFrame:
-    """The personal spells among ``absence_days`` of which no day is in the filed ``leave_days``."""
-    personal = days.where(f"NOT {IS_CLOSURE}")
-    matched = merge_join(personal, project(filed, *LEAVE_DAY, on_file="true"), LEAVE_DAY, "left")
-    spells = absence_spells(matched, filed_days="count(on_file)")
-    return spells.where("filed_days = 0").drop("filed_days")
+        matched,
+        [],
+        personal_days="count(*)",
+        filed_days="count(on_file)",
+        recall=f"try_divide(count_if({sure} AND on_file), count(on_file))",
+        precision=f"try_divide(count_if({sure} AND on_file), count_if({sure}))",
+    )
+
+
+def unfiled_spells(spells: DataFrame, filed: DataFrame) -> DataFrame:
+    """The spells with personal days that no range of the ``absence`` table overlaps on any date."""
+    ranges = filed.where("date(from_date) <= date(to_date)").selectExpr(
+        *EMPLOYEE, "date(from_date) AS filed_start", "date(to_date) AS filed_end"
+    )
+    personal = spells.where("personal_days > 0").select(*SPELL_COLUMNS)
+    counted = aggregate(
+        merge_join(personal, ranges.distinct(), EMPLOYEE, "left"),
+        SPELL_COLUMNS,
+        overlapping="count_if(filed_start <= spell_end AND filed_end >= spell_start)",
+    )
+    return counted.where("overlapping = 0").drop("overlapping")

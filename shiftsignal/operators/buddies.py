@@ -45,13 +45,7 @@ def buddy_pairs(
 
     ``crowd_size`` only decides how the work is divided, never the result.
     """
-    crowds = aggregate(_in_own_cell(arrivals, max_gap), ["cell"], crowd="count(*)")
-    crowds = checkpoint(crowds.where(f"crowd > {crowd_size}"))
-    if crowds.isEmpty():
-        seekers, others = _in_nearby_cells(arrivals, max_gap), _in_own_cell(arrivals, max_gap)
-        meetings = _meet(seekers, others, ["cell"], max_gap)
-    else:
-        meetings = _meetings_among_crowds(arrivals, crowds, max_gap, min_days, crowd_size)
+    meetings = _meetings(arrivals, max_gap, min_days, crowd_size)
     # A pair meets at most once per date and door, so one shuffle serves the distinct count too.
     pairs = aggregate(
         meetings.repartition(*_PAIR),
@@ -65,6 +59,31 @@ def buddy_pairs(
     )
 
 
+def shared_arrivals(
+    arrivals: DataFrame, max_gap: int = MAX_GAP_SECONDS, min_days: int = MIN_DAYS_TOGETHER
+) -> DataFrame:
+    """The employee days on which someone arrived together with a partner of ``buddy_pairs``."""
+    meetings = _meetings(arrivals, max_gap, min_days, CROWD_SIZE).repartition(*_PAIR).distinct()
+    counted = derive(meetings, together_days=f"count(*) OVER ({partition_by(_PAIR)})")
+    both = project(
+        counted.where(f"together_days >= {min_days}"),
+        "client_id",
+        "work_day",
+        emp_id="explode(array(emp_id, partner))",
+    )
+    return both.distinct()
+
+
+def _meetings(arrivals: DataFrame, max_gap: int, min_days: int, crowd_size: int) -> DataFrame:
+    """The dates on which two met; complete for every pair that reaches ``min_days``."""
+    crowds = aggregate(_in_own_cell(arrivals, max_gap), ["cell"], crowd="count(*)")
+    crowds = checkpoint(crowds.where(f"crowd > {crowd_size}"))
+    if not crowds.isEmpty():
+        return _meetings_among_crowds(arrivals, crowds, max_gap, min_days, crowd_size)
+    seekers, others = _in_nearby_cells(arrivals, max_gap), _in_own_cell(arrivals, max_gap)
+    return _meet(seekers, others, ["cell"], max_gap)
+
+
 def _slot(time: str, max_gap: int) -> str:
     """Slots are wide enough that most arrivals have all their possible partners in their own."""
     return f"({time}) DIV {6 * max_gap + 1}"

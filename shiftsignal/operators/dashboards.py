@@ -1,12 +1,12 @@
 """Views over the scores for managers: who, why, where, and how models compare."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from shiftsignal.functions.arithmetic import percent, truncated
 from shiftsignal.functions.frames import aggregate, derive, fan_out, project, union_all
-from shiftsignal.functions.joins import join_by_employee, lookup_join
+from shiftsignal.functions.joins import hash_join, join_by_employee, lookup_join
 from shiftsignal.functions.text import literal, one_of, template
 from shiftsignal.operators import burnout, flight, fraud, scoring
 from shiftsignal.operators.sessions import SESSION_COLUMNS
@@ -14,6 +14,8 @@ from shiftsignal.schemas import ATTRIBUTES, CLIENT, EMPLOYEE
 
 TOP_EMPLOYEES = 20
 
+FILTERS = ("client_id", "model", *ATTRIBUTES, "risk_type", "trend")
+
 FACTORS = {"flight": flight.FACTORS, "burnout": burnout.FACTORS, "fraud": fraud.MEASURES}
 
 
@@ -89,6 +91,32 @@ def top_employees(stacked: DataFrame, count: int = TOP_EMPLOYEES) -> DataFrame:
     return derive(stacked, risk_rank=rank).where(f"risk_rank <= {count}")
 
 
+def listings(
+    dashboard: DataFrame, named_filters: Mapping[str, Mapping[str, Collection[str]]]
+) -> DataFrame:
+    """Each ``listing`` with the dashboard rows that pass all its filters, and their ``list_rank``.
+
+    A filter is one of ``FILTERS`` with the exact texts that it accepts. Ranks count within client
+    and model, from the highest score. Only those with equal scores are ever sorted in one task.
+    """
+    passed = []
+    for name, filters in named_filters.items():
+        if unknown := filters.keys() - FILTERS:
+            raise ValueError(f"The dashboard cannot be filtered by {', '.join(sorted(unknown))}.")
+        tests = [one_of(column, texts) for column, texts in filters.items()]
+        passed.append(f"if({' AND '.join(tests) or 'true'}, {literal(name)}, NULL)")
+    rows = derive(dashboard, listing=f"explode(array_compact(array({', '.join(passed)})))")
+
+    tie = ["listing", "client_id", "model", "risk_score"]
+    from_top = "OVER (PARTITION BY listing, client_id, model ORDER BY risk_score DESC)"
+    ties = derive(aggregate(rows, tie, tied="count(*)"), above=f"sum(tied) {from_top} - tied")
+    place = f"row_number() OVER (PARTITION BY {', '.join(tie)} ORDER BY emp_id)"
+    return hash_join(rows, ties, tie).selectExpr(
+        *("listing", "client_id", "model", "emp_id", f"int(above + {place}) AS list_rank"),
+        *(*ATTRIBUTES, "risk_score", "risk_type", "previous_score", "trend"),
+    )
+
+
 def level_distribution(stacked: DataFrame) -> DataFrame:
     """Employees per level in every department, role and site, and in the whole client."""
     views = [{"dimension": literal(name), "dimension_value": name} for name in ATTRIBUTES]

@@ -1,5 +1,7 @@
 """The fraud model: how far an employee's punching stands out from their peers'."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from shiftsignal.functions.arithmetic import (
@@ -19,15 +21,14 @@ from shiftsignal.functions.text import literal, template
 from shiftsignal.operators import scoring
 from shiftsignal.operators.peers import with_peer_zscores
 from shiftsignal.operators.settings import Settings
-from shiftsignal.parameters import FRAUD_MODEL
+from shiftsignal.parameters import FRAUD_CONVERSION, FRAUD_MODEL, PERCENTILE_STEPS
 from shiftsignal.schemas import EMPLOYEE
 
 # The measures in the order of their weights. The rates, in percent of days, count for the bonus.
 RATES = ("door_mismatch", "pingpong", "odd_hours")
 MEASURES = (*RATES, "session_length", "sessions_per_day")
 
-# The percentile that a z-score earns from each step upward.
-PERCENTILE_STEPS = {3.0: 100.0, 2.5: 99.4, 2.0: 97.7, 1.5: 93.3, 1.0: 84.1, 0.5: 69.1}
+CONVERSIONS = ("linear", "stepped", "strict", "normal")
 
 OUTLIER_ZSCORE = 2.0
 
@@ -70,12 +71,13 @@ def with_window_rates(measures: DataFrame, window_metrics: DataFrame) -> DataFra
 
 def paired_measures(days: DataFrame, periods: DataFrame, settings: Settings) -> DataFrame:
     """The ``MEASURES`` really measured, on ``paired_session_days`` within periods with workdays."""
-    recent = periods.select(*EMPLOYEE, "recent_start", "recent_end", "workdays_r")
+    period = ("recent_start", "recent_end", "workdays_r")
+    recent = periods.select(*EMPLOYEE, *period)
     rows = derive(join_by_employee(days, recent), counts=f"int({in_window('work_day', 'recent')})")
     measured = aggregate(
         rows,
         EMPLOYEE,
-        workdays_r="min(workdays_r)",
+        **{name: f"min({name})" for name in period},
         door_mismatch=percent("sum(counts * door_mismatch_day)", "sum(counts)"),
         pingpong=percent("sum(counts * pingpong_day)", "sum(counts)"),
         odd_hours=percent("sum(counts * any_remote_day)", "sum(counts)"),
@@ -89,11 +91,31 @@ def _linear_percentile(zscore: str) -> str:
     return f"50 + 20 * {zscore}"
 
 
-def stepped_percentile(measure: str) -> str:
+def _stepped_percentile(zscore: str) -> str:
+    steps = reversed(PERCENTILE_STEPS.items())
+    reached = ((f"{zscore} >= {double(z)}", double(rank)) for z, rank in steps)
+    return first_match(reached, _linear_percentile(zscore))
+
+
+def _configured_percentile(zscore: str) -> str:
+    """The percentile under the row's ``conversion`` and ``FRAUD_CONVERSION`` settings."""
+    strict = "conversion = 'strict'"
+    line = f"if({strict}, 0D, base) + slope * {zscore}"
+    cases = [
+        ("conversion = 'normal'", f"round(100 * {normal_cdf(zscore)}, 1)"),
+        ("conversion = 'linear'", line),
+        *(
+            (f"{zscore} >= z_{step} + if({strict}, 1D, 0D)", f"value_{step}")
+            for step in range(len(PERCENTILE_STEPS), 0, -1)
+        ),
+    ]
+    return clamp(first_match(cases, line), 0, 100)
+
+
+def _percentile(measure: str, convert: Callable[[str], str]) -> str:
     """The percentile of a measure's z-score. Only excess counts, and very short sessions."""
     zscore = f"{measure}_zscore"
-    cases = [(f"{zscore} >= {double(z)}", double(rank)) for z, rank in PERCENTILE_STEPS.items()]
-    cases.append((f"{zscore} > 0", _linear_percentile(zscore)))
+    cases = [(f"{zscore} > 0", convert(zscore))]
     if measure == "session_length":
         cases.append((f"{zscore} <= session_length_negative_threshold", "100D"))
     return first_match(cases, "0D")
@@ -104,9 +126,11 @@ def fraud_risk(measures: DataFrame) -> DataFrame:
     return score_zscores(with_peer_zscores(measures, MEASURES))
 
 
-def score_zscores(compared: DataFrame) -> DataFrame:
+def score_zscores(
+    compared: DataFrame, convert: Callable[[str], str] = _stepped_percentile
+) -> DataFrame:
     """Weigh the percentiles of peer z-scores, with a bonus where several rates stand out."""
-    rows = derive(compared, **{f"{name}_percentile": stepped_percentile(name) for name in MEASURES})
+    rows = derive(compared, **{f"{m}_percentile": _percentile(m, convert) for m in MEASURES})
     rows = derive(
         rows,
         **{f"{name}_pts": f"{name}_percentile * w_{name} / 100" for name in MEASURES},
@@ -129,6 +153,24 @@ def score_zscores(compared: DataFrame) -> DataFrame:
     )
 
 
+def by_conversion(scores: DataFrame, settings: Settings) -> DataFrame:
+    """Fraud scores anew from their z-scores under each of the ``CONVERSIONS``, beside the plain.
+
+    ``strict`` is ``stepped`` with a line from 0, and with every step one deviation further out.
+    """
+    variants = derive(
+        settings.attach(scores, FRAUD_CONVERSION),
+        plain_score="risk_score",
+        plain_type="risk_type",
+        conversion=f"explode(array({', '.join(map(literal, CONVERSIONS))}))",
+    )
+    return project(
+        score_zscores(variants, _configured_percentile),
+        *(*EMPLOYEE, "conversion", "risk_score", "risk_type", "plain_score"),
+        level_changed="risk_type != plain_type",
+    )
+
+
 def evidence(scores: DataFrame) -> DataFrame:
     """Everything that a fraud score rests on, as the ``fraud_metrics`` table holds it."""
     return project(

@@ -56,9 +56,14 @@ def risk_trend(history: DataFrame) -> DataFrame:
         risk_score="max(if(months_back = 0, risk_score, NULL))",
         previous_score="max(if(months_back = 1, risk_score, NULL))",
     )
+    scored = pairs.where("risk_score IS NOT NULL")
+    return with_trend(derive(scored, score_change="try_subtract(risk_score, previous_score)"))
+
+
+def with_trend(scores: DataFrame) -> DataFrame:
+    """Add the ``trend`` from ``previous_score`` to ``risk_score``."""
     return derive(
-        pairs.where("risk_score IS NOT NULL"),
-        score_change="try_subtract(risk_score, previous_score)",
+        scores,
         trend="""CASE WHEN previous_score IS NULL THEN 'new'
                       WHEN risk_score > previous_score THEN 'increasing'
                       WHEN risk_score < previous_score THEN 'decreasing'

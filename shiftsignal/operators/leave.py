@@ -81,7 +81,10 @@ def presence_net_of_leave(schedules: DataFrame, leave: DataFrame) -> DataFrame:
 def with_adjusted_measures(
     metrics: DataFrame, schedules: DataFrame, workdays: DataFrame, leave: DataFrame
 ) -> DataFrame:
-    """Fill in the excused days of ``with_expected_days`` metrics, and the measures net of them."""
+    """Fill in the excused days of ``with_expected_days`` metrics, and the measures net of them.
+
+    Excused days are company workdays; ``leave_r`` is added, and counts all expected days on leave.
+    """
     flags = workdays.select("client_id", "first_workday", "workday_flags")
     rows = _with_day_counts(
         metrics.drop("excused_days_b", "excused_days_r"),
@@ -101,7 +104,7 @@ def with_adjusted_measures(
         **shares,
         max_off_run_adj="coalesce(longest_run, 0)",
         short_gap_count_r_adj="coalesce(short_runs, 0)",
-    ).select(*metrics.columns)
+    ).select(*metrics.columns, "leave_r")
 
 
 def flight_risk_excluding_leave(

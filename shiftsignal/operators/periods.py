@@ -49,6 +49,11 @@ CHANGES = {
 }
 
 
+def roster_starts(roster: DataFrame) -> DataFrame:
+    """Each listed employee's earliest ``work_start``, as a date."""
+    return aggregate(roster, EMPLOYEE, work_start="date(min(work_start))")
+
+
 def employee_periods(
     spans: DataFrame,
     roster: DataFrame,
@@ -62,10 +67,9 @@ def employee_periods(
     Periods end on the company's last workday. Someone who joined too late for a full baseline gets
     a shorter recent period, and a baseline from their first day.
     """
-    starts = aggregate(roster, EMPLOYEE, work_start="date(min(work_start))")
     rows = lookup_join(spans, settings.attach(workdays, parameters.PERIODS), by)
     rows = derive(
-        join_by_employee(rows, starts, "left"),
+        join_by_employee(rows, roster_starts(roster), "left"),
         work_start="coalesce(work_start, first_day)",
         last_worked="last_day",
         history_months="bigint(baseline_months) + recent_months",
@@ -94,11 +98,13 @@ def period_metrics(
 ) -> DataFrame:
     """The periods and ``MEASURES`` of each row of ``employee_periods``, in one pass over sessions.
 
-    ``punches_r`` and ``minutes_r``, the totals of the recent period, serve the fraud model.
+    ``punches_r`` and ``minutes_r``, the totals of the recent period, serve the fraud model. Periods
+    with an ``as_of`` date see no session after it, even if a setting makes them reach further.
     """
+    known = " AND work_day <= as_of" if "as_of" in by else ""
     days = derive(
         join_by_employee(sessions, with_workdays(periods)),
-        **{f"in_{x}": in_window("work_day", window) for x, window in WINDOWS.items()},
+        **{f"in_{x}": in_window("work_day", window) + known for x, window in WINDOWS.items()},
         on_workday=is_workday("work_day"),
         arrival=ARRIVAL_MINUTE,
         departure=DEPARTURE_MINUTE,

@@ -2,22 +2,26 @@
 
 A quiet season moves all of a company's employees the same way, while withdrawal moves one against
 the rest. The median change among a client's employees therefore stands for the season, and each
-baseline is moved by it before the employee is compared with it. That needs no earlier year of data,
-and the few who really withdraw do not move a median.
+baseline is moved by it before the employee is compared with it. The fewer colleagues someone has,
+the more that figure leans on the median of all clients in the same calendar month.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from shiftsignal.functions.arithmetic import clamp
-from shiftsignal.functions.frames import derive
-from shiftsignal.functions.joins import with_group_totals
+from shiftsignal.functions.frames import aggregate, derive
+from shiftsignal.functions.joins import lookup_join, with_group_totals
 from shiftsignal.operators import flight
 from shiftsignal.operators.periods import CHANGES
+from shiftsignal.schemas import CLIENT
 
-# Among fewer employees, the median is one person's story rather than a season.
-MIN_COHORT = 5
+# The pooled median weighs as much as this many colleagues; clients differ too much for more.
+POOL_WEIGHT = 0.25
 
 _MEDIAN_ACCURACY = 10_000
+_SEASONAL = [change for change in CHANGES if change != "absence_change"]
 
 
 def _median(value: str) -> str:
@@ -27,20 +31,36 @@ def _median(value: str) -> str:
     return f"({lower} + {upper}) / 2"
 
 
-def net_of_season(scores: DataFrame, min_cohort: int = MIN_COHORT) -> DataFrame:
+def with_industries(rows: DataFrame, industries: DataFrame) -> DataFrame:
+    """Add each client's ``industry``, trimmed and in lower case; empty where it is not known."""
+    named = aggregate(industries, CLIENT, industry="min(lower(trim(industry)))")
+    return derive(lookup_join(rows, named, how="left"), industry="coalesce(industry, '')")
+
+
+def net_of_season(scores: DataFrame, pooled_by: Sequence[str] = ()) -> DataFrame:
     """Score the rows of ``flight_risk`` anew, against baselines that follow the season.
 
-    A cohort is the employees of a client who share a recent period. Adds ``plain_score``,
-    ``plain_type``, ``cohort_size``, and the cohort's median changes as ``seasonal_<change>``.
-    ``scores`` is read twice.
+    A cohort is the employees of a client who share a recent period. The pool is all rows, of any
+    year, whose period ends in the same calendar month and that agree in the ``pooled_by`` columns.
+    Adds ``plain_score``, ``plain_type``, ``cohort_size``, ``pool_size``, and the blended changes as
+    ``seasonal_<change>``. ``scores`` is read three times.
     """
-    seasonal = {
-        f"seasonal_{change}": f"if(count(*) >= {min_cohort}, {_median(change)}, 0D)"
-        for change in CHANGES
-        if change != "absence_change"
-    }
+
+    def medians(group: str) -> dict[str, str]:
+        figures = {f"{group}_{change}": _median(change) for change in _SEASONAL}
+        return {f"{group}_size": "int(count(*))", **figures}
+
     rows = with_group_totals(
-        scores, [(["client_id", "recent_start"], {"cohort_size": "int(count(*))", **seasonal})]
+        derive(scores, season="month(recent_end)"),
+        [
+            (["client_id", "recent_start"], medians("cohort")),
+            ([*pooled_by, "season"], medians("pool")),
+        ],
+    )
+    lean = f"{POOL_WEIGHT}D / (cohort_size - 1 + {POOL_WEIGHT}D)"
+    rows = derive(
+        rows,
+        **{f"seasonal_{c}": f"cohort_{c} + {lean} * (pool_{c} - cohort_{c})" for c in _SEASONAL},
     )
     presence = clamp("presence_pct_b * (1 + seasonal_presence_change)")
     in_season = derive(

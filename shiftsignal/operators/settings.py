@@ -6,11 +6,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Row
 
 from shiftsignal.functions.arithmetic import double, first_match
-from shiftsignal.functions.frames import aggregate, derive, fan_out, project
+from shiftsignal.functions.frames import aggregate, derive, fan_out, pinned, project
 from shiftsignal.functions.joins import lookup_join
 from shiftsignal.functions.parsing import parse_date_as, parse_decimal, parse_integer
 from shiftsignal.functions.text import literal, one_of
-from shiftsignal.parameters import BY_KEY, Policy, Setting, weights_of
+from shiftsignal.parameters import BY_KEY, READERS, Policy, Setting, weights_of
 from shiftsignal.schemas import CLIENT, OVERRIDABLE_KEYS, SETTING
 from shiftsignal.sources.scratch import checkpoint
 
@@ -143,23 +143,32 @@ def scale_weights(rows: DataFrame, model: tuple[Setting, ...]) -> DataFrame:
 
 
 def ignored_settings(config: DataFrame) -> DataFrame:
-    """The stored rows that jobs silently pass over, each with its ``problem``."""
-    unparsable = [
-        (
-            f"{one_of('config_key', (s.key for s in BY_KEY.values() if s.sql_type == kind))}"
-            f" AND {number} IS NULL",
-            f"'not a valid {kind}'",
-        )
-        for kind, number in _AS_NUMBER.items()
-    ]
-    client_only = (s.key for s in BY_KEY.values() if s.policy is Policy.CLIENT_ONLY)
-    problems = [
-        (f"NOT {one_of('config_key', BY_KEY)}", "'no job reads this key'"),
-        (f"client_id IS NULL AND {one_of('config_key', client_only)}", "'only read per client'"),
-        *unparsable,
-    ]
-    judged = derive(derive(config, text="trim(config_value)"), problem=first_match(problems))
-    return judged.where("problem IS NOT NULL").drop("text")
+    """The stored rows that a job silently passes over, with the ``problem`` and who is affected.
+
+    ``ignored_by`` is ``every job``, or else names those of the key's readers that ignore the row.
+    """
+    opinions = []
+    for reader, own in READERS.items():
+        per_client = (s.key for s in own if s.policy is Policy.CLIENT_ONLY)
+        problems = [
+            (f"client_id IS NULL AND {one_of('config_key', per_client)}", "'only read per client'")
+        ]
+        for kind in _AS_NUMBER:
+            typed = one_of("config_key", (s.key for s in own if s.sql_type == kind))
+            problems.append((f"{typed} AND as_{kind} IS NULL", f"'not a valid {kind}'"))
+        opinion = f"struct({literal(reader)} AS reader, {first_match(problems)} AS problem)"
+        opinions.append(f"if({one_of('config_key', (s.key for s in own))}, {opinion}, NULL)")
+
+    numbers = {f"as_{kind}": number for kind, number in _AS_NUMBER.items()}
+    rows = pinned(derive(derive(config, text="trim(config_value)"), **numbers))
+    rows = pinned(derive(rows, readers=f"array_compact(array({', '.join(opinions)}))"))
+    rows = derive(rows, ignoring="filter(readers, reader -> reader.problem IS NOT NULL)")
+    return project(
+        rows.where("size(readers) = 0 OR size(ignoring) > 0"),
+        *config.columns,
+        problem="coalesce(get(ignoring, 0).problem, 'no job reads this key')",
+        ignored_by="if(ignoring = readers, 'every job', array_join(ignoring.reader, ', '))",
+    )
 
 
 def latest_overrides(accepted: DataFrame) -> DataFrame:

@@ -32,10 +32,13 @@ def flight_scores(metrics: DataFrame, settings: Settings) -> DataFrame:
     """Score the fall in presence, short gaps and long absences; damped if recent days are few.
 
     Presence is measured against the company's workdays (``with_workdays``). Where the
-    metrics know of excused absences, those count neither as workdays nor as gaps or streaks.
+    metrics know of excused absences, those count neither as workdays nor as gaps or streaks, and
+    someone who is excused for all of the recent window has no drop.
     """
     rows = settings.attach(metrics, parameters.FLIGHT_SCORE)
     due = {x: f"greatest(workdays_{x} - coalesce(excused_days_{x}, 0), 0)" for x in WINDOWS}
+    on_leave = "leave_r" if "leave_r" in metrics.columns else "coalesce(excused_days_r, 0)"
+    judged_days = f"(recent_days - {on_leave})"
     rows = derive(
         rows,
         **{f"workdays_{x}": due[x] for x in WINDOWS},
@@ -44,10 +47,11 @@ def flight_scores(metrics: DataFrame, settings: Settings) -> DataFrame:
         short_gaps="coalesce(short_gap_count_r_adj, short_gap_count_r)",
         streak="coalesce(max_off_run_adj, max_off_run)",
         adjusted="if(excused_days_r IS NULL, 'N', 'Y')",
-        damping=f"""if(recent_days >= flight_scale_min_recent_days, 1D,
-                       {ratio("recent_days", "flight_scale_min_recent_days")})""",
+        damping=f"""if({judged_days} >= flight_scale_min_recent_days, 1D,
+                       {ratio(judged_days, "flight_scale_min_recent_days")})""",
     )
-    drop = "greatest(0D, pct_b - pct_r)"
+    nothing_due = f"{on_leave} > 0 AND least(workdays_r, {judged_days}) <= 0"
+    drop = f"if({nothing_due}, 0D, greatest(0D, pct_b - pct_r))"
     points = f"""flight_w_drop * {drop}
         + flight_w_short * ({POINTS_PER_SHORT_GAP} * short_gaps)
         + flight_w_streak * if(streak >= {STREAK_DAYS}, {STREAK_POINTS}, 0)"""

@@ -64,7 +64,7 @@ ANALYSIS_WINDOWS = declare(
 PERIODS = declare(Policy.ORDERED, baseline_months=9, recent_months=3)
 
 # Inferred absences: the turnout below which a day is a holiday, and the lengths of spells.
-ABSENCE_DETECTION = DEPT_CALENDAR + declare(
+ABSENCE_DETECTION = declare(
     holiday_coverage_threshold_pct=15, pto_min_block_days=5, sick_max_block_days=3
 )
 
@@ -196,20 +196,32 @@ FRAUD_MODEL = declare(
     threshold_high=80,
 )
 
-BY_KEY = {
-    setting.key: setting
-    for group in (
-        ORG_CALENDAR,
-        DEPT_CALENDAR,
-        ANALYSIS_WINDOWS,
-        PERIODS,
-        ABSENCE_DETECTION,
-        FLIGHT_SCORE,
-        INTEGRITY_SCORE,
-        WORKLOAD_SCORE,
-        FLIGHT_MODEL,
-        BURNOUT_MODEL,
-        FRAUD_MODEL,
-    )
-    for setting in group
+# From z-score to percentile: a line, and the percentile that a z-score earns from each step upward.
+PERCENTILE_STEPS = {0.5: 69.1, 1.0: 84.1, 1.5: 93.3, 2.0: 97.7, 2.5: 99.4, 3.0: 100.0}
+FRAUD_CONVERSION = declare(
+    prefix="fraud_risk_percentile_",
+    base=50.0,
+    slope=20.0,
+    **{f"z_{step}": z for step, z in enumerate(PERCENTILE_STEPS, 1)},
+    **{f"value_{step}": value for step, value in enumerate(PERCENTILE_STEPS.values(), 1)},
+)
+
+# What reads the settings. A key may have several readers, each with a type and policy of its own.
+READERS = {
+    "company calendar": ORG_CALENDAR,
+    "department calendar": DEPT_CALENDAR,
+    "weekday pattern": WEEKDAY_PATTERN,
+    "analysis windows": ANALYSIS_WINDOWS,
+    "periods": PERIODS,
+    "absence detection": ABSENCE_DETECTION,
+    "flight score": FLIGHT_SCORE,
+    "integrity score": INTEGRITY_SCORE,
+    "workload score": WORKLOAD_SCORE,
+    "flight model": FLIGHT_MODEL,
+    "burnout model": BURNOUT_MODEL,
+    "fraud model": FRAUD_MODEL,
+    "fraud conversions": FRAUD_CONVERSION,
 }
+
+# Each key with the setting of its first reader.
+BY_KEY = {setting.key: setting for group in reversed(READERS.values()) for setting in group}

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from shiftsignal.functions.frames import project, shared
 from shiftsignal.functions.joins import hash_join, lookup_join
 from shiftsignal.operators import (
+    absences,
     burnout,
     calendars,
     employees,
@@ -139,6 +140,11 @@ class Workforce:
         schedules = calendars.employee_schedules(self.day_sets, clients, self.settings)
         return shared(schedules.repartition(*EMPLOYEE), EMPLOYEE)
 
+    @cached_property
+    def absence_spells(self) -> DataFrame:
+        """The spells of missed days that the punches show."""
+        return absences.absence_spells(self.day_sets, self.packed_calendars, self.settings)
+
     @cached_property
     def client_windows(self) -> DataFrame:
         """Each client's baseline and recent window."""

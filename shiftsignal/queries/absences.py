@@ -3,13 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftsignal.functions.frames import project, shared
-from shiftsignal.operators import absences, employees, leave, streaks, windows
+from shiftsignal.operators import absences, employees, flight, leave, reviews, streaks, windows
 from shiftsignal.operators.day_sets import day_sets
 from shiftsignal.operators.sessions import daily_sessions
+from shiftsignal.plans.absences import detect_absences
 from shiftsignal.plans.workforce import Workforce
-from shiftsignal.queries.common import FolderWorkforce, open_tables, open_workforce
+from shiftsignal.queries.common import (
+    FolderWorkforce,
+    open_tables,
+    open_workforce,
+    scratch_warehouse,
+)
 from shiftsignal.schemas import EMPLOYEE
-from shiftsignal.sources.scratch import checkpoint, materialize
+from shiftsignal.sources.scratch import checkpoint
 
 
 def _filed(workforce: FolderWorkforce) -> DataFrame:
@@ -25,11 +31,6 @@ def _metrics_with_off_runs(workforce: Workforce) -> DataFrame:
     return streaks.with_expected_days(workforce.window_presence, expected, _off_day_runs(workforce))
 
 
-def _inferred_days(workforce: Workforce) -> DataFrame:
-    expected = absences.expected_attendance(workforce.days, workforce.profiles)
-    return absences.absence_days(materialize(expected), workforce.settings)
-
-
 def off_day_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of consecutive expected working days that were missed in the recent window."""
     return _off_day_runs(open_workforce(spark, data_dir))
@@ -73,20 +74,21 @@ def flight_risk_excluding_leave(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def detect_legit_absences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Holidays, vacations and sick spells inferred from the punches alone, with a confidence."""
-    return absences.absence_spells(_inferred_days(open_workforce(spark, data_dir, described=True)))
+    """Write the holidays, sick spells and leave that the punches show, each with a confidence."""
+    workforce = open_workforce(spark, data_dir)
+    return detect_absences(scratch_warehouse(spark), workforce, workforce.tables["absence"])
 
 
 def unfiled_absences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The inferred vacations and sick spells for which no leave is on file, for HR to follow up."""
-    workforce = open_workforce(spark, data_dir, described=True)
-    return absences.unfiled_spells(_inferred_days(workforce), _filed(workforce))
+    """The inferred personal spells that no filed leave overlaps, for HR to follow up."""
+    workforce = open_workforce(spark, data_dir)
+    return absences.unfiled_spells(workforce.absence_spells, workforce.tables["absence"])
 
 
 def presence_net_of_inferred_absences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Presence per window without the absences that are likely legitimate, where none are filed."""
-    workforce = open_workforce(spark, data_dir, described=True)
-    excused = absences.excused(_inferred_days(workforce))
+    workforce = open_workforce(spark, data_dir)
+    excused = absences.excused(absences.absence_days(workforce.absence_spells))
     return leave.presence_net_of_leave(workforce.schedules, excused)
 
 
@@ -108,3 +110,17 @@ def flight_score_net_of_leave(spark: SparkSession, data_dir: str) -> DataFrame:
         "presence_drop",
         "risk_score",
     )
+
+
+def flight_risk_context_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each flight score with what else might explain it: a recent change of role, or illness."""
+    workforce = open_workforce(spark, data_dir)
+    workforce.periods = checkpoint(workforce.periods)
+    scores = flight.flight_risk(workforce.period_metrics, workforce.settings)
+    flagged = reviews.with_context_flags(
+        scores.select(*EMPLOYEE, "risk_score", "risk_type", "absence_r"),
+        workforce.periods,
+        reviews.role_changes(workforce.punches),
+        documented_leave_days(spark, data_dir),
+    )
+    return flagged.selectExpr("* EXCEPT (absence_r)", "absence_r")

@@ -3,13 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftsignal.functions.frames import project
-from shiftsignal.operators import dashboards, flight, history
+from shiftsignal.operators import dashboards, flight, history, reviews, scoring
 from shiftsignal.plans import history as history_jobs
+from shiftsignal.plans.dashboard import publish_dashboard
 from shiftsignal.queries.common import open_risks, open_workforce, scratch_warehouse
 from shiftsignal.schemas import ATTRIBUTES, EMPLOYEE
+from shiftsignal.sources.scratch import checkpoint
 
 _SCORED = [*ATTRIBUTES, "risk_score", "risk_type"]
 
+STANDING_LISTINGS = {
+    "all": {},
+    "escalating": {"risk_type": scoring.ALARMING_LEVELS, "trend": ["increasing"]},
+    "team": {"department": ["Assembly", "Logistics"], "emp_role": ["Associate"]},
+    "site": {"site_name": ["Annex", ""]},
+}
+
 
 def _all_models(spark: SparkSession, data_dir: str) -> DataFrame:
     risks = open_risks(spark, data_dir).risks
@@ -27,6 +36,35 @@ def risk_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboards.level_distribution(_all_models(spark, data_dir))
 
 
+def risk_level_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every score with the action recommended for its model and level, and when to review it."""
+    shown = ["department", "risk_score", "risk_type"]
+    risks = open_risks(spark, data_dir).risks
+    rows = reviews.with_actions(dashboards.stack_models(risks, [*EMPLOYEE, *shown, "recent_end"]))
+    return rows.select(*EMPLOYEE, "model", *shown, "recommended_action", "review_due")
+
+
+def unscored_employees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everyone whom a model did not score, and why, so that nobody drops out unseen."""
+    workforce = open_workforce(spark, data_dir)
+    workforce.spans = checkpoint(workforce.spans)
+    workforce.workdays = checkpoint(workforce.workdays)
+    return reviews.unscored_employees(
+        workforce.spans,
+        workforce.roster,
+        workforce.workdays,
+        workforce.period_metrics,
+        workforce.settings,
+    )
+
+
+def risk_dashboard_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the dashboard of all scores and trends, and serve the standing listings from it."""
+    warehouse = scratch_warehouse(spark)
+    publish_dashboard(warehouse, open_workforce(spark, data_dir))
+    return dashboards.listings(warehouse.read("risk_dashboard"), STANDING_LISTINGS)
+
+
 def risk_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The factors behind each flight, burnout and fraud score, ranked by their points."""
     return dashboards.ranked_factors(open_risks(spark, data_dir).risks)

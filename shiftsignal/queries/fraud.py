@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftsignal.functions.frames import project
-from shiftsignal.operators import buddies, fraud, peers, scoring
+from shiftsignal.operators import buddies, cases, fraud, peers, scoring
 from shiftsignal.operators.calendars import with_workdays
 from shiftsignal.operators.employees import clients_in, with_attributes
 from shiftsignal.operators.groups import connected_groups
@@ -15,7 +15,13 @@ from shiftsignal.operators.sessions import (
 )
 from shiftsignal.plans import rescore
 from shiftsignal.plans.workforce import Workforce
-from shiftsignal.queries.common import open_risks, open_tables, open_workforce, scratch_warehouse
+from shiftsignal.queries.common import (
+    open_risks,
+    open_tables,
+    open_workforce,
+    publish,
+    scratch_warehouse,
+)
 from shiftsignal.schemas import EMPLOYEE
 from shiftsignal.sources.scratch import checkpoint, materialize
 
@@ -28,16 +34,24 @@ def _session_measures(workforce: Workforce) -> DataFrame:
     return fraud.session_measures(described, workforce.settings)
 
 
-def _paired_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+def _paired_workforce(spark: SparkSession, data_dir: str) -> Workforce:
     """Paired days also say who was present when, so they stand in for the daily sessions."""
     workforce = open_workforce(spark, data_dir, described=True)
     workforce.sessions = paired_session_days(workforce.punches)
     workforce.share_sessions(*PAIRED_COLUMNS)
+    return workforce
+
+
+def _paired_measures(workforce: Workforce) -> DataFrame:
     periods = with_workdays(workforce.periods)
     measures = fraud.paired_measures(workforce.sessions, periods, workforce.settings)
     return with_attributes(measures, workforce.profiles)
 
 
+def _measured_risk(workforce: Workforce) -> DataFrame:
+    return fraud.fraud_risk(checkpoint(_paired_measures(workforce)))
+
+
 def fraud_employee_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five measures per employee that the fraud model compares with peers."""
     measures = _session_measures(open_risks(spark, data_dir))
@@ -74,10 +88,26 @@ def fraud_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_risk_measured(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fraud model on real door-mismatch, ping-pong and remote rates from paired sessions."""
-    scores = fraud.fraud_risk(checkpoint(_paired_measures(spark, data_dir)))
+    scores = _measured_risk(_paired_workforce(spark, data_dir))
     return project(scores, *_PEER_KEYS, *fraud.MEASURES, *_VERDICT)
 
 
+def fraud_risk_by_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The measured fraud risk under four conversions of z-scores, and whose level depends on it."""
+    workforce = _paired_workforce(spark, data_dir)
+    return fraud.by_conversion(checkpoint(_measured_risk(workforce)), workforce.settings)
+
+
+def fraud_case_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each flagged employee's suspicious days and punches, and how many peers did alike."""
+    workforce = _paired_workforce(spark, data_dir)
+    workforce.use_sessions(materialize(workforce.sessions))
+    together = buddies.shared_arrivals(materialize(buddies.first_arrivals(workforce.punches)))
+    scores = checkpoint(_measured_risk(workforce))
+    findings = cases.case_evidence(scores, workforce.sessions, together, workforce.punches)
+    return publish("fraud_findings", findings, workforce.profiles)
+
+
 def fraud_risk_with_window_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fraud model on the door rates that the first generation measures on daily sessions."""
     workforce = open_workforce(spark, data_dir, described=True)
@@ -88,7 +118,8 @@ def fraud_risk_with_window_rates(spark: SparkSession, data_dir: str) -> DataFram
 
 def peer_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 25th to 99th percentiles of the really measured fraud measures in every peer group."""
-    return peers.peer_percentiles(_paired_measures(spark, data_dir), fraud.MEASURES)
+    measures = _paired_measures(_paired_workforce(spark, data_dir))
+    return peers.peer_percentiles(measures, fraud.MEASURES)
 
 
 def schedule_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

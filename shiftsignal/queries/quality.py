@@ -2,29 +2,27 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shiftsignal.operators import burnout, checks, flight, fraud
+from shiftsignal.operators import checks
 from shiftsignal.operators.employees import clients_in
 from shiftsignal.queries.common import open_workforce
 from shiftsignal.queries.second_generation import period_metrics
-from shiftsignal.sources.scratch import checkpoint
+from shiftsignal.sources.scratch import checkpoint, materialize
 
 
 def stage_guards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which stage lacked input or wrote nothing, for every client that any table knows."""
-    workforce = open_workforce(spark, data_dir)
-    workforce.day_sets = checkpoint(workforce.day_sets)
+    workforce = open_workforce(spark, data_dir, described=True)
+    workforce.use_sessions(materialize(workforce.sessions))
     workforce.packed_calendars = checkpoint(workforce.packed_calendars)
-    metrics, settings = checkpoint(workforce.period_metrics), workforce.settings
+    workforce.period_metrics = checkpoint(workforce.period_metrics)
     stages = {
         "attendance": workforce.punches,
-        "daily_sessions": workforce.days,
+        "daily_sessions": workforce.sessions,
         "org_work_calendar": workforce.calendar,
         "employee_work_calendar": workforce.employee_calendar,
-        "window_metrics": workforce.window_presence,
-        "period_metrics": metrics,
-        "flight_risk_report": flight.flight_risk(metrics, settings),
-        "burnout_risk_report": burnout.burnout_risk(metrics, settings),
-        "fraud_risk_report": fraud.session_measures(metrics, settings),
+        "window_metrics": workforce.window_metrics,
+        "period_metrics": workforce.period_metrics,
+        **{f"{model}_risk_report": scores for model, scores in workforce.risks.items()},
     }
     known = clients_in(workforce.roster, workforce.tables["risk_config"])
     return checks.stage_guards(known, stages)

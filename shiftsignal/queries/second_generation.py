@@ -3,9 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftsignal.functions.frames import project
-from shiftsignal.operators import burnout, dashboards, flight, periods, scoring, streaks, windows
+from shiftsignal.operators import (
+    burnout,
+    dashboards,
+    flight,
+    history,
+    periods,
+    scoring,
+    streaks,
+    windows,
+)
 from shiftsignal.operators.employees import with_attributes
-from shiftsignal.operators.seasonality import net_of_season
+from shiftsignal.operators.seasonality import net_of_season, with_industries
+from shiftsignal.operators.settings import Settings
 from shiftsignal.plans import rescore
 from shiftsignal.plans.workforce import Workforce
 from shiftsignal.queries.common import (
@@ -18,6 +28,20 @@ from shiftsignal.queries.common import (
 from shiftsignal.schemas import ATTRIBUTES, EMPLOYEE, WINDOW_BOUNDS
 from shiftsignal.sources.scratch import checkpoint
 
+_SEASONAL_COLUMNS = [
+    "cohort_size",
+    "pool_size",
+    "seasonal_presence_change",
+    "seasonal_hours_change",
+    "presence_change",
+    "hours_change",
+    "risk_score",
+    "risk_type",
+    "plain_score",
+    "plain_type",
+    "score_explanation",
+]
+
 
 def employee_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The employees with enough tenure and recent activity, with their own two periods."""
@@ -120,20 +144,20 @@ def seasonal_flight_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flight risk net of what changed for the whole company, beside the plain score."""
     workforce = open_workforce(spark, data_dir)
     plain = flight.flight_risk(checkpoint(workforce.period_metrics), workforce.settings)
-    return project(
-        net_of_season(plain),
-        *EMPLOYEE,
-        "cohort_size",
-        "seasonal_presence_change",
-        "seasonal_hours_change",
-        "presence_change",
-        "hours_change",
-        "risk_score",
-        "risk_type",
-        "plain_score",
-        "plain_type",
-        "score_explanation",
+    return net_of_season(plain).select(*EMPLOYEE, *_SEASONAL_COLUMNS)
+
+
+def industry_seasonal_flight_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flight risk net of how each client's trade moved in these months, this year and last."""
+    tables = open_tables(spark, data_dir)
+    workforce = Workforce(tables["seasonal_attendance"], Settings(tables["risk_config"]))
+    snapshots = history.monthly_snapshots(workforce.clients, 13).where("months_back IN (0, 12)")
+    metrics = history.period_metrics_as_of(
+        workforce.sessions, workforce.day_sets, workforce.roster, snapshots, workforce.settings
     )
+    described = checkpoint(with_industries(metrics, tables["client_industries"]))
+    scores = net_of_season(flight.flight_risk(described, workforce.settings), ["industry"])
+    return scores.where("months_back = 0").select(*EMPLOYEE, "industry", *_SEASONAL_COLUMNS)
 
 
 def rescore_clients_v2(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,7 +41,7 @@ def resolve_config(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_settings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored settings that have no effect, such as mistyped keys and values, and why."""
+    """The stored settings that jobs ignore, such as mistyped keys and values: which, and why."""
     return ignored_settings(open_tables(spark, data_dir)["risk_config"])
 
 

@@ -23,13 +23,14 @@ SELECT client_id, emp_id,
        100 * pres_b / greatest(expected_b - leave_b, 1) AS pres_b_norm_adj,
        100 * pres_r / greatest(expected_r - leave_r, 1) AS pres_r_norm_adj,
        coalesce(longest, 0) AS max_off_run_adj, coalesce(short, 0)::INT AS short_gap_count_r_adj,
-       greatest(0, if(due_b = 0, 0, 100 * present_b / due_b)
-                   - if(due_r = 0, 0, 100 * present_r / due_r)) AS presence_drop,
+       if(leave_r > 0 AND (due_r = 0 OR leave_r = expected_r), 0,
+          greatest(0, if(due_b = 0, 0, 100 * present_b / due_b)
+                      - if(due_r = 0, 0, 100 * present_r / due_r))) AS presence_drop,
        round(round(s['flight_w_drop'] * presence_drop
                    + s['flight_w_short'] * (5 * short_gap_count_r_adj)
                    + s['flight_w_streak'] * if(max_off_run_adj >= 3, 10, 0))
-             * if(expected_r >= s['flight_scale_min_recent_days'], 1,
-                  expected_r / s['flight_scale_min_recent_days']))::INT AS risk_score
+             * if(expected_r - leave_r >= s['flight_scale_min_recent_days'], 1,
+                  (expected_r - leave_r) / s['flight_scale_min_recent_days']))::INT AS risk_score
 FROM leave_adjusted_presence
 JOIN window_metrics USING (client_id, emp_id)
 JOIN due USING (client_id, emp_id)

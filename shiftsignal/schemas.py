@@ -120,4 +120,6 @@ INPUT_TABLES = {
     "emp_outcomes": _columns(
         client_id=_TEXT, emp_id=_TEXT, reviewed_on=_DATE, left_company=_INT, burnout_case=_INT
     ),
+    "client_industries": _columns(client_id=_TEXT, industry=_TEXT),
 }
+INPUT_TABLES["seasonal_attendance"] = INPUT_TABLES["attendance"]

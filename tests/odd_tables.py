@@ -34,6 +34,10 @@ CLIENT_SETTINGS = {
         "flight_scale_min_recent_days": "200",
         "fraud_risk_min_peer_group_size": "1",
         "fraud_risk_multi_factor_threshold_percentile": "0",
+        "fraud_risk_percentile_slope": "-70",
+        "fraud_risk_percentile_z_5": "0.8",
+        "fraud_risk_percentile_value_5": "140",
+        "fraud_risk_percentile_base": "much",
     },
     "odd ": {
         "calendar_work_threshold_pct": "101",

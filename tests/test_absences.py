@@ -1,86 +1,153 @@
 """Inferred absences and seasons: planted cases, and accuracy against leave that was filed."""
 
-from shiftsignal.operators import absences
+from datetime import datetime, timedelta
+
+import pytest
+
+from shiftsignal.functions.frames import derive
+from shiftsignal.operators import absences, leave, streaks
 from shiftsignal.operators.seasonality import net_of_season
+from shiftsignal.plans.absences import detect_absences
 from shiftsignal.queries.absences import (
     detect_legit_absences,
     presence_net_of_inferred_absences,
     unfiled_absences,
 )
+from shiftsignal.queries.common import open_workforce
 from shiftsignal.queries.expected import expected_sql, with_stated_results
-from shiftsignal.queries.second_generation import seasonal_flight_risk
-from shiftsignal.sources.scratch import materialize
-from tests.builders import dates, day, punch, shifts, values, workforce
+from shiftsignal.queries.second_generation import (
+    industry_seasonal_flight_risk,
+    seasonal_flight_risk,
+)
+from tests.builders import dates, day, punch, shifts, table, values, workforce
 from tests.compare import assert_same_rows, connect
 
 
+def filed(spark, *ranges):
+    rows = (
+        {"client_id": "acme", "emp_id": emp_id}
+        | {"from_date": datetime.fromisoformat(first), "to_date": datetime.fromisoformat(last)}
+        for emp_id, first, last in ranges
+    )
+    return table(spark, "absence", rows)
+
+
 def test_planted_absences_are_found_and_told_apart(spark):
-    holiday, outing = day("2025-03-12"), day("2025-04-04")
-    open_days = set(dates("2025-01-06", "2025-05-30")) - {holiday}
+    holiday = day("2025-03-12")
+    open_days = set(dates("2024-07-01", "2025-05-30")) - {holiday}
     away = {
         "rested": dates("2025-03-10", "2025-03-21"),
         "ill": dates("2025-02-07", "2025-02-10"),
-        "parent": dates("2025-03-17", "2025-05-16"),
-        "part-time": dates("2025-01-06", "2025-05-30", weekdays=[4]),
-        "joiner": dates("2025-01-06", "2025-04-30"),
+        "unsure": dates("2025-02-03", "2025-02-06"),
+        "parent": dates("2024-08-01", "2025-02-28"),
+        "part-time": dates("2024-07-01", "2025-05-30", weekdays=[4]),
+        "joiner": dates("2024-07-01", "2025-04-30"),
+        "leaver": dates("2025-04-01", "2025-05-30"),
     }
     punches = [punch("ill", "2021-01-01")]
     for emp, days in away.items():
         punches += shifts(emp, open_days - set(days))
-    for emp in "xyz":
-        punches += shifts(emp, open_days - {outing}, department="Lab")
-
-    staff = workforce(spark, punches * 2)
-    expected = materialize(absences.expected_attendance(staff.sessions, staff.profiles))
-    spells = absences.absence_spells(absences.absence_days(expected, staff.settings)).collect()
-
-    found = {(s.emp_id, s.absence_type, s.start_date, s.missed_days) for s in spells}
-    assert found == {
-        ("rested", "vacation", day("2025-03-10"), 9),
-        ("ill", "sick", day("2025-02-07"), 2),
-        ("parent", "long_leave", day("2025-03-17"), 45),
-        *((emp, "department_holiday", outing, 1) for emp in "xyz"),
-        *((emp, "holiday", holiday, 1) for emp in {*away, *"xyz"} - {"joiner", "rested"}),
+
+    columns = ("emp_id", "spell_type", "spell_start", "holiday_days", "personal_days", "open_ended")
+    found = values(workforce(spark, punches * 2).absence_spells, *columns, "confidence >= 0.6")
+    assert set(found) == {
+        ("rested", "leave_block", day("2025-03-10"), 1, 9, False, True),
+        ("ill", "sick", day("2025-02-07"), 0, 2, False, True),
+        ("ill", "holiday", day("2021-01-04"), 910, 0, False, False),
+        ("unsure", "unclear", day("2025-02-03"), 0, 4, False, True),
+        ("parent", "leave_block", day("2024-08-01"), 0, 152, False, True),
+        ("leaver", "leave_block", day("2025-04-01"), 0, 44, True, False),
+        *(
+            (emp, "holiday", holiday, 1, 0, False, True)
+            for emp in away.keys() - {"joiner", "rested"}
+        ),
     }
-    assert all(absences.EXCUSED_CONFIDENCE <= spell.confidence < 1 for spell in spells)
+
+
+def test_a_closure_of_two_people_is_a_holiday(spark):
+    days = set(dates("2024-11-01", "2025-01-31")) - {day("2024-12-25")}
+    spells = workforce(spark, shifts("a", days) + shifts("b", days)).absence_spells
+    assert values(spells, "spell_type", "confidence") == [("holiday", 0.675)] * 2
 
 
 def test_habitual_short_absences_are_not_excused(spark):
     days = dates("2025-01-06", "2025-05-30")
-    punches = shifts("once", days[:9] + days[10:]) + shifts("often", set(days) - set(days[1::4]))
-    staff = workforce(spark, punches)
-    expected = materialize(absences.expected_attendance(staff.sessions, staff.profiles))
-    excused = absences.excused(absences.absence_days(expected, staff.settings))
-    assert values(excused, "emp_id", "leave_date") == [("once", days[9])]
+    punches = shifts("once", days[:8] + days[9:]) + shifts("often", set(days) - set(days[1::4]))
+    excused = absences.excused(absences.absence_days(workforce(spark, punches).absence_spells))
+    assert values(excused, "emp_id", "leave_date") == [("once", days[8])]
+
 
+def test_spells_are_as_stated(spark, odd_dir, odd_database):
+    stated = odd_database.sql(expected_sql("absence_spells")).to_arrow_table()
+    spells = detect_legit_absences(spark, odd_dir).toArrow()
+    assert_same_rows(spells.drop_columns("confidence"), stated)
+    assert all(0 <= confidence <= 1 for confidence in spells["confidence"].to_pylist())
 
-def test_detection_recovers_filed_leave_that_it_never_saw(spark, data_root):
-    data_dir = str(data_root / "sf0.01")
+
+def test_confident_spells_recover_filed_leave_that_they_never_saw(spark, data_root, warehouse):
+    data_dir = str(data_root / "sf0.1")
+    staff = open_workforce(spark, data_dir)
+    detect_absences(warehouse, staff, staff.tables["absence"])
     database = connect(data_dir)
-    database.register("spells", detect_legit_absences(spark, data_dir).toArrow())
-    within = """s.client_id = d.client_id AND s.emp_id = d.emp_id
-                AND leave_date BETWEEN start_date AND end_date"""
-    recall = f"""
-        SELECT avg((EXISTS (SELECT 1 FROM spells s WHERE {within}))::INT)
-        FROM documented_leave_days d
-        JOIN weekday_pattern_calendar c USING (client_id, emp_id)
-        JOIN (SELECT client_id, emp_id, min(event_date) AS joined, max(event_date) AS last_seen
-              FROM attendance GROUP BY ALL) USING (client_id, emp_id)
-        WHERE calendar_date = leave_date AND is_working = 1 AND NOT punched
-          AND leave_date BETWEEN joined AND last_seen"""
-    precision = f"""
-        SELECT avg((EXISTS (SELECT 1 FROM documented_leave_days d WHERE {within}))::INT)
-        FROM spells s WHERE absence_type = 'vacation'"""
-    assert database.sql(with_stated_results(recall)).fetchall()[0][0] > 0.95
-    assert database.sql(with_stated_results(precision)).fetchall()[0][0] > 0.6
+    database.register("stored", warehouse.read("absence_days").toArrow())
+    agreement = """
+        SELECT avg((confidence >= 0.6)::INT) FILTER (punched IS NOT NULL),
+               avg((punched IS NOT NULL)::INT) FILTER (confidence >= 0.6)
+        FROM stored LEFT JOIN documented_leave_days USING (client_id, emp_id, leave_date)
+        WHERE NOT holiday AND NOT open_ended"""
+    [(recall, precision)] = database.sql(with_stated_results(agreement)).fetchall()
+    assert recall >= 0.75 and precision >= 0.6
+    [reported] = values(warehouse.read("absence_quality"), "recall", "precision")
+    assert reported == pytest.approx((recall, precision))
+
+
+def test_leave_filed_for_a_weekend_inside_a_spell_counts_as_filed(spark):
+    days = dates("2024-05-01", "2024-09-30")
+    away = set(days) - set(dates("2024-07-04", "2024-07-10"))
+    staff = workforce(spark, shifts("filer", away) + shifts("silent", away) + shifts("in", days))
+    ranges = filed(
+        spark, ("filer", "2024-07-06", "2024-07-07"), ("silent", "2024-07-09", "2024-07-05")
+    )
+    assert values(absences.unfiled_spells(staff.absence_spells, ranges), "emp_id") == [("silent",)]
 
 
 def test_unfiled_absences_share_no_day_with_filed_leave(spark, odd_dir, odd_database):
-    filed = {row[:3] for row in odd_database.sql(expected_sql("documented_leave_days")).fetchall()}
+    on_file = {
+        row[:3] for row in odd_database.sql(expected_sql("documented_leave_days")).fetchall()
+    }
     spells = unfiled_absences(spark, odd_dir).collect()
-    ends = {(s.client_id, s.emp_id, end) for s in spells for end in (s.start_date, s.end_date)}
-    assert ends and not ends & filed
-    assert not any("holiday" in spell.absence_type for spell in spells)
+    days = {
+        (s.client_id, s.emp_id, s.spell_start + timedelta(n))
+        for s in spells
+        for n in range((s.spell_end - s.spell_start).days + 1)
+    }
+    assert days and not days & on_file
+    assert not any(spell.spell_type == "holiday" for spell in spells)
+
+
+def test_leave_is_no_drop_and_leaves_less_to_judge_by(spark):
+    # The recent window is the 45 weekdays from 31 March on.
+    before, recent = dates("2024-09-02", "2025-03-28"), dates("2025-03-31", "2025-05-30")
+    punches = [row for emp in "abc" for row in shifts(emp, before + recent)]
+    punches += shifts("away", before) + shifts("back", before + recent[-5:-4])
+    staff = workforce(spark, punches)
+    ranges = filed(
+        spark, ("away", "2025-03-31", "2025-05-30"), ("back", "2025-03-31", "2025-05-23")
+    )
+    runs = streaks.off_day_runs(streaks.off_days(staff.schedules))
+    metrics = leave.with_adjusted_measures(
+        streaks.with_expected_days(
+            staff.window_presence, streaks.expected_days(staff.schedules), runs
+        ),
+        staff.schedules,
+        staff.workdays,
+        leave.leave_days(ranges, staff.clients),
+    )
+    scores = staff.flight_scores(metrics).where("emp_id IN ('away', 'back')")
+    # Back for one of five days due: (0.7 * 80 + 0.2 * 10) points, damped by 5 of 10 days.
+    assert values(
+        scores, "emp_id", "presence_drop", "risk_score"
+    ) == [("away", 0, 0), ("back", 80, 29)]
 
 
 def test_inferred_absences_only_ever_raise_presence(spark, odd_dir, odd_database):
@@ -110,11 +177,36 @@ def test_a_quiet_season_is_no_withdrawal_but_withdrawal_still_shows(spark):
     assert max(row.risk_score for row in scores) >= 50
 
 
-def test_cohorts_too_small_for_a_season_keep_their_plain_scores(spark, odd_dir, odd_database):
+def test_small_clients_get_their_own_season_or_that_of_their_pool(spark):
+    busy, quiet = dates("2024-05-01", "2025-02-27"), dates("2025-02-28", "2025-05-30")
+    punches = []
+    for client, size in (("trio", 3), ("solo", 1)):
+        for number in range(size):
+            punches += shifts(f"e{number}", busy, client_id=client)
+            punches += shifts(f"e{number}", quiet, "10:30", "15:00", client_id=client)
+    for number in range(6):
+        punches += shifts(f"e{number}", busy + quiet, client_id="steady")
+    plain = derive(workforce(spark, punches).flight_risk, industry="client_id = 'steady'")
+
+    def highest(scores):
+        return dict(values(scores.groupBy("client_id").max("risk_score")))
+
+    before, after = highest(plain), highest(net_of_season(plain))
+    assert before["trio"] >= 25 and after["trio"] < 10
+    assert after["solo"] == before["solo"]
+    assert highest(net_of_season(plain, ["industry"])) == {"trio": 0, "solo": 0, "steady": 0}
+
+
+def test_every_plain_score_gets_a_seasonal_one(spark, odd_dir, odd_database):
     scores = seasonal_flight_risk(spark, odd_dir).collect()
     plain = odd_database.sql(expected_sql("flight_risk_report"))
     assert {(row.client_id, row.emp_id, row.plain_score) for row in scores} == set(
         plain.select("client_id, emp_id, risk_score").fetchall()
     )
-    small = [row for row in scores if row.cohort_size < 5]
-    assert small and all(row.risk_score == row.plain_score for row in small)
+
+
+def test_trades_in_their_quiet_months_score_lower(spark, data_root):
+    scores = industry_seasonal_flight_risk(spark, str(data_root / "sf0.1")).collect()
+    assert len(scores) == len({(row.client_id, row.emp_id) for row in scores})
+    quiet = [row for row in scores if row.seasonal_hours_change < -0.03]
+    assert sum(row.risk_score for row in quiet) < 0.7 * sum(row.plain_score for row in quiet)

@@ -29,6 +29,16 @@ def test_queries_can_be_listed_and_run(spark, odd_dir, capsys):
     assert "baseline_start" in capsys.readouterr().out
 
 
+def test_the_dashboard_and_absences_can_be_published_and_listed(spark, odd_dir, tmp_path, capsys):
+    where = ["--tables", odd_dir, "--warehouse", str(tmp_path / "warehouse")]
+    main([*where, "publish-dashboard"])
+    main([*where, "dashboard", "--client-id", "odd", "--model", "fraud"])
+    listing = capsys.readouterr().out
+    assert "|fraud" in listing and "|flight" not in listing
+    main([*where, "absences"])
+    assert "recall" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("arguments", [["seed"], ["--warehouse", "w", "configure", "no-value"]])
 def test_incomplete_commands_are_refused(arguments):
     with pytest.raises(SystemExit) as exit_info:

@@ -2,9 +2,13 @@
 
 import pyarrow as pa
 import pytest
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from shiftsignal.functions.frames import derive
+from shiftsignal.queries import common
 from shiftsignal.queries.catalog import all_queries
 from shiftsignal.queries.expected import STATED, expected_sql
+from tests.builders import values
 from tests.compare import assert_same_rows
 
 # Jobs whose result SQL cannot state. Their own tests use brute force or held-out accuracy.
@@ -12,6 +16,7 @@ TESTED_ELSEWHERE = {
     "behaviour_anomaly_scores",
     "burnout_case_model",
     "detect_legit_absences",
+    "industry_seasonal_flight_risk",
     "peer_percentiles_approx",
     "presence_net_of_inferred_absences",
     "refine_flight_weights",
@@ -21,6 +26,22 @@ TESTED_ELSEWHERE = {
     "unfiled_absences",
 }
 
+# Jobs of a single stage, and the table that each writes.
+WRITERS = {
+    "daily_sessions": "sessions",
+    "org_work_calendar": "org_calendar",
+    "dept_work_calendar": "dept_calendar",
+    "employee_work_calendar": "employee_calendar",
+    "window_metrics": "window_metrics",
+    "backfill_window_metrics": "window_metrics",
+    "period_metrics": "period_metrics",
+    "flight_report_v1": "flight_report",
+    "integrity_report": "fraud_report",
+    "workload_report": "burnout_report",
+    "flight_risk_report": "flight_report",
+    "burnout_risk_report": "burnout_report",
+}
+
 
 @pytest.mark.parametrize("name", sorted(all_queries().keys() - TESTED_ELSEWHERE))
 def test_result_is_as_stated(spark, odd_dir, odd_database, name):
@@ -29,6 +50,33 @@ def test_result_is_as_stated(spark, odd_dir, odd_database, name):
     assert_same_rows(all_queries()[name](spark, odd_dir).toArrow(), expected)
 
 
+@pytest.mark.parametrize("name", WRITERS)
+def test_a_writer_replaces_the_stale_rows_of_its_own_clients_only(
+    spark, odd_dir, warehouse, monkeypatch, name
+):
+    monkeypatch.setattr(common, "scratch_warehouse", lambda _: warehouse)
+    publish, table = common.publish, WRITERS[name]
+
+    def publish_over_stale_rows(written, rows, punches):
+        stale = [{"client_id": client} for client in ("odd", "someone else")]
+        blank = pa.Table.from_pylist(
+            stale, pa.schema(f.with_nullable(True) for f in to_arrow_schema(rows.schema))
+        )
+        with warehouse.run("stale") as run:
+            run.append(
+                table,
+                derive(spark.createDataFrame(blank), computed_at="CAST(NULL AS timestamp_ntz)"),
+            )
+        return publish(written, rows, punches)
+
+    query = all_queries()[name]
+    monkeypatch.setattr(f"{query.__module__}.publish", publish_over_stale_rows)
+    query(spark, odd_dir)
+    stored = warehouse.read(table)
+    assert values(stored.where("computed_at IS NULL"), "client_id") == [("someone else",)]
+    assert stored.where("client_id = 'odd'").count() > 0
+
+
 def test_only_jobs_without_sql_are_left_out():
     assert all_queries().keys() - STATED.keys() == TESTED_ELSEWHERE
 

@@ -159,3 +159,15 @@ def test_every_eligible_employee_gets_a_finite_anomaly_score(spark, odd_dir, odd
     scores = learning.behaviour_anomaly_scores(spark, odd_dir).toPandas()
     assert len(scores) == len(odd_database.sql(with_stated_results("FROM behaviour_changes")))
     assert np.isfinite(scores.anomaly_score).all()
+
+
+@pytest.mark.parametrize(
+    "query", [learning.turnover_probability_model, learning.burnout_case_model]
+)
+def test_models_of_the_given_tables_rival_the_rule_and_are_calibrated(spark, data_root, query):
+    rows = query(spark, str(data_root / "sf0.1")).where("label IS NOT NULL").toPandas()
+    held_out, trained = rows[rows.held_out], rows[~rows.held_out]
+    assert auc(
+        held_out.probability, held_out.label
+    ) >= auc(held_out.rule_score, held_out.label) - 0.1
+    assert trained.probability.mean() == pytest.approx(trained.label.mean(), abs=0.03)

@@ -3,9 +3,10 @@
 import pytest
 
 from shiftsignal.operators import seeds
+from shiftsignal.operators.settings import ignored_settings
 from shiftsignal.parameters import FRAUD_MODEL, Policy, declare, weights_of
 from shiftsignal.plans import configure
-from tests.builders import frame, setting, settings, values
+from tests.builders import frame, setting, settings, table, values
 
 
 @pytest.mark.parametrize(
@@ -55,3 +56,13 @@ def test_seeding_twice_equals_seeding_once_and_spares_clients(warehouse):
     assert {("acme", "recent_months", "4"), (None, "recent_months", "3")} <= set(config)
     assert len(config) == 1 + len(seeds.GENERAL_SETTINGS) + len(seeds.MODEL_SETTINGS)
     assert (len(interventions), len(bands)) == (21, 33)
+
+
+def test_the_audit_names_the_reader_that_ignores_a_setting(spark):
+    config = [setting(value, "calendar_work_threshold_pct", value) for value in ("37", "37.5", "x")]
+    assert values(
+        ignored_settings(table(spark, "risk_config", config)), "client_id", "ignored_by"
+    ) == [
+        ("37.5", "company calendar"),
+        ("x", "every job"),
+    ]
