@@ -9,8 +9,8 @@ all their windows of that size. The cost thus follows the logarithm of the range
 verbatim copy still always has an equal fingerprint. Words and shingles that many items share, such
 as instructions, weigh less. Case, punctuation and white space do not matter.
 
-The index goes to the documents, which are never shuffled. A benchmark too large for one index is
-cut into shards, with one pass for each; the result is the same.
+The index goes to the documents, which are not shuffled. A benchmark too large for one index is cut
+into shards, with one pass over the documents for each. The result is the same.
 """
 
 import math
@@ -18,19 +18,25 @@ from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shiftsignal.functions.frames import aggregate, union_all
 from shiftsignal.llm.arrays import bounds_of, locate, ranges
 from shiftsignal.llm.simhash import MAX_WEIGHT, MAX_WINDOW, HammingIndex, window_fingerprints
 from shiftsignal.llm.texts import Hashes, plain_words, text_udf
+from shiftsignal.sources.scratch import materialize
 
 _LEAK = pa.struct({"item_id": pa.int64(), "first_word": pa.int64(), "similarity": pa.float64()})
 _LEAKS = "array<struct<item_id: long, first_word: long, similarity: double>>"
 
+# The column with the findings of earlier passes, under a name that no table has.
+_EARLIER = f"earlier_{uuid4().hex}"
+
 
 @dataclass(frozen=True)
 class LeakSettings:
@@ -62,27 +68,44 @@ def find_leaks(
     counts. Every row is judged on its own, and null or empty texts have no leaks. Repeated items
     count once, and those without an id are reported with a null one.
     """
-    return docs.withColumn("leaks", _leaks(benchmark, settings))
+    rows, leaks = _search(docs, benchmark, settings)
+    return rows.withColumn("leaks", leaks).drop(_EARLIER)
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = LeakSettings()
 ) -> DataFrame:
     """The rows in which ``find_leaks`` finds nothing, unchanged."""
-    return docs.where(F.size(_leaks(benchmark, settings)) == 0)
+    rows, leaks = _search(docs, benchmark, settings)
+    return rows.where(F.size(leaks) == 0).drop(_EARLIER)
 
 
-def _leaks(benchmark: DataFrame, settings: LeakSettings) -> Column:
+def _search(
+    docs: DataFrame, benchmark: DataFrame, settings: LeakSettings
+) -> tuple[DataFrame, Column]:
+    """The documents, and an expression for their leaks. Only one shard is in memory at a time."""
     items = benchmark.where("text IS NOT NULL").selectExpr("bigint(item_id)", "text").distinct()
     item_count, chars = items.selectExpr("count(*)", "sum(length(text) + 1)").first()
     weights = _learn_weights(items, item_count, settings.shingle_words)
     shards = math.ceil((chars or 1) / settings.shard_chars)
-    found = []
-    for shard in range(shards):
+
+    def leaks_of(shard: int) -> Column:
         rows = items.where(f"pmod(xxhash64(item_id, text), {shards}) = {shard}").collect()
         matcher = partial(_Matcher, [tuple(row) for row in rows], weights, settings)
-        found.append(text_udf(matcher, _LEAKS)("text"))
-    return F.array_sort(F.concat(*found))
+        return text_udf(matcher, _LEAKS)("text")
+
+    if shards == 1:
+        return docs, F.array_sort(leaks_of(0))
+    key = F.expr("struct(doc_id, xxhash64(text) AS text_hash)")
+    passes = (
+        materialize(docs.select(key.alias("key"), F.explode(leaks_of(shard)).alias("leak")))
+        for shard in range(1, shards)
+    )
+    earlier = aggregate(union_all(passes), ["key"], leaks="collect_set(leak)")
+    earlier = earlier.select(F.struct("*").alias(_EARLIER)).hint("shuffle_hash")
+    found = F.coalesce(F.col(_EARLIER)["leaks"], F.array())
+    joined = docs.join(earlier, key == F.col(_EARLIER)["key"], "left")
+    return joined, F.array_sort(F.concat(found, leaks_of(0)))
 
 
 @dataclass(frozen=True)
