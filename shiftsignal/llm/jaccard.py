@@ -9,8 +9,9 @@
    a link count and one spanning edge per text.
 5. The spanning edges are joined into classes.
 
-Copies cost linear work, however many there are. Counting the links among n *different* texts of one
-bucket takes n² comparisons, which run as matrix products in tiles of bounded size.
+Copies cost linear work, however many there are, and so do texts that only share some boilerplate.
+Counting the links among n *different* near copies takes n² comparisons, which run as matrix
+products in tiles of bounded size.
 """
 
 from dataclasses import dataclass
@@ -32,6 +33,9 @@ from shiftsignal.sources.scratch import materialize
 # The number of shingles that one matrix product of a tile covers.
 _PRODUCT_COLUMNS = 4096
 
+# Beyond so many blocks, shuffling a cell's n-grams once is cheaper than sending its texts to tiles.
+_CROWDED_BLOCKS = 4
+
 
 @dataclass(frozen=True)
 class JaccardSettings:
@@ -183,9 +187,19 @@ def _cells(texts: DataFrame) -> DataFrame:
 def _tiles(cells: DataFrame, docs: DataFrame, settings: JaccardSettings) -> DataFrame:
     """The members of each cell with their texts, once for every tile of their block."""
     load = f"greatest(count(*) / {settings.block_texts}, sum(shingles) / {settings.block_shingles})"
-    sized = with_totals(cells, ["anchor"], spread_by="node", blocks=f"ceil({load})")
+    with_blocks = partial(with_totals, spread_by="node", blocks=f"ceil({load})")
     needed = join_by_id(docs, project(cells, doc_id="node"), "left_semi")
-    bodies = needed.withColumnRenamed("doc_id", "node").dropDuplicates(["node", "text_hash"])
+    bodies = materialize(
+        needed.withColumnRenamed("doc_id", "node").dropDuplicates(["node", "text_hash"])
+    )
+    sized = materialize(with_blocks(cells, ["anchor"]))
+    crowded = sized.where(f"blocks > {_CROWDED_BLOCKS}")
+    if not crowded.isEmpty():
+        loners = _loners(bodies.join(crowded, ["node", "text_hash"], "left_semi"), settings)
+        marked = sized.join(project(loners, "node", loner="true"), "node", "left")
+        thinned = marked.where(f"loner IS NULL OR blocks <= {_CROWDED_BLOCKS}")
+        sized = with_blocks(materialize(thinned.select(*cells.columns)), ["anchor"])
+
     members = derive(
         bodies.join(sized.hint("shuffle_hash"), ["node", "text_hash"]),
         block="pmod(xxhash64(node), blocks)",
@@ -199,6 +213,26 @@ def _tiles(cells: DataFrame, docs: DataFrame, settings: JaccardSettings) -> Data
     )
 
 
+def _loners(bodies: DataFrame, settings: JaccardSettings) -> DataFrame:
+    """The texts with too many n-grams of their own to be linked with any other of these texts."""
+
+    def distinct_shingles(texts: list[str]) -> pa.Array:
+        shingles = spaced_words(texts).shingles(settings.shingle_words)
+        sets = [np.unique(shingles.of(text).view(np.int64)) for text in range(len(texts))]
+        return pa.array(sets, pa.list_(pa.int64()))
+
+    listed = text_udf(lambda: distinct_shingles, "array<long>")("text").alias("listed")
+    rows = project(
+        bodies.select("node", listed), "node", size="size(listed)", shingle="explode(listed)"
+    )
+    holders = aggregate(rows, ["shingle"], texts="count(*)", node="min(node)", size="min(size)")
+    # A text's similarity to any other is at most the share of its n-grams that others hold.
+    bounds = aggregate(
+        holders.where("texts = 1"), ["node"], most="(min(size) - count(*)) / min(size)"
+    )
+    return bounds.where(f"most < {settings.threshold}D")
+
+
 def _verify(settings: JaccardSettings, tile: pa.Table) -> pa.Table:
     """For each linked text of a tile, its number of linked documents and a spanning edge."""
     tile = tile.sort_by("node")

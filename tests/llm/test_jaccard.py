@@ -5,7 +5,7 @@ from itertools import combinations
 
 import pytest
 
-from shiftsignal.llm import joins
+from shiftsignal.llm import jaccard, joins
 from shiftsignal.llm.components import connected_components
 from shiftsignal.llm.jaccard import JaccardSettings, drop_near_duplicates, jaccard_join
 from tests.builders import frame, values
@@ -44,6 +44,19 @@ def test_links_and_classes_equal_brute_force_when_cells_are_tiled(spark):
     assert values(found) == brute_force(rows)
 
 
+def test_texts_that_only_share_boilerplate_are_not_paired(spark, monkeypatch):
+    passage = words("boilerplate", 100)
+    listed = [passage + words(n, 30) for n in range(300)] + [passage + words(0, 31), passage]
+    rows = list(enumerate(map(" ".join, listed)))
+    tiled, tiles = [], jaccard._tiles
+    monkeypatch.setattr(jaccard, "_tiles", lambda *given: tiled.append(tiles(*given)) or tiled[0])
+
+    assert values(
+        jaccard_join(texts(spark, rows), JaccardSettings(block_texts=8))
+    ) == brute_force(rows)
+    assert tiled[0].count() < len(rows)
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_IDS", 0)
     first, near, other = (" ".join(w) for w in (words(1, 99), words(1, 100), words(2, 50)))
