@@ -222,8 +222,9 @@ def _loners(bodies: DataFrame, settings: JaccardSettings) -> DataFrame:
         return pa.array(sets, pa.list_(pa.int64()))
 
     listed = text_udf(lambda: distinct_shingles, "array<long>")("text").alias("listed")
-    rows = project(
-        bodies.select("node", listed), "node", size="size(listed)", shingle="explode(listed)"
+    # No list is empty. Before a plain explode Spark would test that, computing each list twice.
+    rows = bodies.select("node", listed).selectExpr(
+        "node", "size(listed) AS size", "explode_outer(listed) AS shingle"
     )
     holders = aggregate(rows, ["shingle"], texts="count(*)", node="min(node)", size="min(size)")
     # A text's similarity to any other is at most the share of its n-grams that others hold.

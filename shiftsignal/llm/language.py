@@ -8,6 +8,7 @@ text also serves in short excerpts, because whole texts are too easy to teach an
 ones.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -139,15 +140,11 @@ def train(docs: DataFrame, settings: LanguageSettings = LanguageSettings()) -> L
     idf = (np.log((1 + sum(text_counts)) / (1 + frequencies)) + 1).astype(np.float32)
 
     sample = _sample(labelled, {row.lang: row.chars for row in totals}, settings)
-    numbered = [(text, languages.index(lang)) for _, lang, text in sample]
-    # A language's first text is always trained on, even if it is its only one.
-    firsts = {language: place for place, (_, language) in reversed(list(enumerate(numbered)))}
-    calibrates = [
-        place % _CALIBRATION_SHARE == 0 and place != firsts[language]
-        for place, (_, language) in enumerate(numbered)
-    ]
-    held_out = [row for row, chosen in zip(numbered, calibrates) if chosen]
-    fitted = [row for row, chosen in zip(numbered, calibrates) if not chosen]
+    fitted, held_out, seen = [], [], Counter()
+    for _, lang, text in sample:
+        seen[lang] += 1
+        part = fitted if seen[lang] % _CALIBRATION_SHARE else held_out
+        part.append((text, languages.index(lang)))
 
     random = np.random.default_rng(settings.seed)
     weights = _fit_ftrl(_examples(fitted, idf, random), len(languages), settings, random)
