@@ -1,6 +1,6 @@
 """Approximate search for the largest inner products, in a forest of hash-prefix trees.
 
-A tree is a sorted array of 64-bit strings, one per vector, whose bits say on which side of random
+A tree is a sorted array of 56-bit strings, one per vector, whose bits say on which side of random
 hyperplanes the vector lies (Bawa, Condie and Ganesan, "LSH Forest", 2005). A query descends to its
 longest matching prefix, and then climbs all trees in step, scoring the rows that each shorter
 prefix adds. It stops once a row better than its k-th best would very probably have shown up
@@ -22,10 +22,9 @@ from pyspark.sql import DataFrame
 from shiftsignal.functions.frames import derive, project
 from shiftsignal.llm.arrays import ranges, to_matrix
 
-_HASH_BITS = 64
-
-# Queries that descend together; their ranges at all depths take about 70 kB each.
-_DESCENT_QUERIES = 128
+# The number of its tree goes before each hash string, so that all trees are one sorted array.
+_HASH_BITS = 56
+_MAX_TREES = 1 << (64 - _HASH_BITS)
 
 
 @dataclass(frozen=True)
@@ -42,10 +41,14 @@ class ForestSettings:
 
     trees: int = 64
     recall: float = 0.95
-    shard_values: int = 1 << 20
+    shard_values: int = 1 << 21
     block_values: int = 1 << 16
     seed: int = 0
 
+    def __post_init__(self):
+        if not 1 <= self.trees <= _MAX_TREES:
+            raise ValueError(f"A forest has from 1 to {_MAX_TREES} trees.")
+
 
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, k: int, settings: ForestSettings = ForestSettings()
@@ -128,66 +131,73 @@ class Forest:
         self._recall = settings.recall
         norms = np.linalg.norm(self._vectors, axis=1)
         self._shortest, self._longest = norms.min(), norms.max()
-        shape = (settings.trees, vectors.shape[1], _HASH_BITS)
-        self._planes = np.random.default_rng(settings.seed).standard_normal(shape)
+        self._rough = (self._vectors / self._longest).astype(np.float32)
+        shape = (settings.trees, vectors.shape[1], 64)
+        self._planes = np.random.default_rng(settings.seed).standard_normal(shape, np.float32)
         strings = self._strings(self._vectors)
-        self._rows = np.argsort(strings, axis=1)
-        self._trees = np.take_along_axis(strings, self._rows, axis=1)
+        self._rows = np.argsort(strings, axis=1).astype(np.int32)
+        self._trees = np.take_along_axis(strings, self._rows, axis=1).ravel()
 
     def search(
         self, ids: np.ndarray, queries: np.ndarray, k: int
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each query in turn, the ids and scores of its best rows."""
-        for start in range(0, len(ids), _DESCENT_QUERIES):
-            batch = queries[start : start + _DESCENT_QUERIES].astype(np.float64)
-            for own_id, query, first, last in zip(ids[start:], batch, *self._descend(batch)):
-                yield self._ascend(own_id, query, first, last, k)
+        queries = queries.astype(np.float64)
+        for own_id, query, strings in zip(ids, queries, self._strings(queries).T.copy()):
+            unseen = self._ids != own_id
+            best, scores = self._ids[:0], np.empty(0)
+            norm = np.linalg.norm(query)
+            for depth, places in self._climb(strings):
+                reached = np.zeros(len(unseen), bool)
+                reached[self._rows.take(places)] = True
+                rows = np.flatnonzero(reached & unseen)
+                unseen &= ~reached
+                if len(best) == k:
+                    rows = self._contenders(rows, query / norm, scores[-1] / norm)
+                # Unlike a matrix product, this sums every row in one order, so equal vectors tie.
+                exact = np.einsum("ij,j->i", self._vectors.take(rows, axis=0), query)
+                best, scores = _best(np.append(best, self._ids[rows]), np.append(scores, exact), k)
+                if len(best) == k and self._missed(scores[-1], norm, depth) < 1 - self._recall:
+                    break
+            yield best, scores
 
     def _strings(self, vectors: np.ndarray) -> np.ndarray:
         """The hash string of every vector, by tree."""
-        bits = [np.packbits(vectors @ planes > 0, axis=1) for planes in self._planes]
-        return np.stack(bits).view(np.uint64)[:, :, 0]
-
-    def _descend(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """By query, depth and tree, the range of places whose strings share that many bits."""
-        free = np.array([2**bits - 1 for bits in range(_HASH_BITS, -1, -1)], np.uint64)
-        first = np.empty((len(queries), len(free), len(self._trees)), np.int64)
-        last = np.empty_like(first)
-        for number, (tree, strings) in enumerate(zip(self._trees, self._strings(queries))):
-            base = number * len(tree)
-            first[:, :, number] = base + np.searchsorted(tree, strings[:, None] & ~free, "left")
-            last[:, :, number] = base + np.searchsorted(tree, strings[:, None] | free, "right")
-        return first, last
-
-    def _ascend(
-        self, own_id: int, query: np.ndarray, first: np.ndarray, last: np.ndarray, k: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Shorten the prefix in all trees at once, from the longest match until it is enough."""
-        unseen = self._ids != own_id
-        ids, scores = self._ids[:0], np.empty(0)
-        norm = np.linalg.norm(query)
-        done_first = done_last = first[-1]
-        for depth in np.flatnonzero(np.diff((last - first).sum(axis=1), append=0))[::-1]:
-            if len(ids) == k and self._missed(scores[-1], norm, depth + 1) < 1 - self._recall:
-                break
-            starts = np.concatenate([first[depth], done_last])
-            stops = np.concatenate([done_first, last[depth]])
-            done_first, done_last = first[depth], last[depth]
-            reached = np.zeros_like(unseen)
-            reached[self._rows.take(ranges(starts, stops - starts))] = True
-            rows = np.flatnonzero(reached & unseen)
-            unseen[rows] = False
-            # Unlike a matrix product, this sums every row in one order, so equal vectors tie.
-            products = np.einsum("ij,j->i", self._vectors.take(rows, axis=0), query)
-            ids, scores = _best(np.append(ids, self._ids[rows]), np.append(scores, products), k)
-        return ids, scores
+        scaled = (vectors / np.abs(vectors).max(axis=1, keepdims=True)).astype(np.float32)
+        bits = np.stack([np.packbits(scaled @ planes > 0) for planes in self._planes])
+        numbers = np.arange(len(bits), dtype=np.uint64)[:, None]
+        return numbers << _HASH_BITS | bits.view(np.uint64) >> (64 - _HASH_BITS)
+
+    def _climb(self, strings: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Ever shorter prefix lengths, each with the places of all trees that it newly matches.
+
+        A binary search descends to the longest match in each tree. The strings just outside the
+        matched ranges then tell the next shorter length at which half of them match too.
+        """
+        first = last = self._trees.searchsorted(strings)
+        depth = _HASH_BITS + 1
+        while depth > 0:
+            outside = self._trees.take([first - 1, last], mode="wrap") ^ strings
+            median = int(np.sort(outside, axis=None)[len(strings) - 1])
+            depth = max(min(depth - 1, _HASH_BITS - median.bit_length()), 0)
+            free = np.uint64((1 << (_HASH_BITS - depth)) - 1)
+            starts = np.concatenate([self._trees.searchsorted(strings & ~free), last])
+            stops = np.concatenate([first, self._trees.searchsorted(strings | free, "right")])
+            first, last = starts[: len(strings)], stops[len(strings) :]
+            yield depth, ranges(starts, stops - starts)
+
+    def _contenders(self, rows: np.ndarray, direction: np.ndarray, least: float) -> np.ndarray:
+        """Those rows whose product may reach ``least``, in single precision with its error."""
+        rough = self._rough.take(rows, axis=0) @ direction.astype(np.float32)
+        error = (len(direction) + 2) * np.finfo(np.float32).eps
+        return rows[~(rough < least / self._longest - error)]
 
     def _missed(self, score: float, query_norm: float, depth: int) -> float:
         """The most likely it is that a row with this score shares ``depth`` bits in no tree."""
         scale = query_norm * (self._longest if score > 0 else self._shortest)
         cosine = min(max(score / scale, -1.0), 1.0) if 0 < scale < math.inf else -1.0
         same_bit = 1 - math.acos(cosine) / math.pi
-        return (1 - same_bit**depth) ** len(self._trees)
+        return (1 - same_bit**depth) ** len(self._planes)
 
 
 def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
