@@ -129,14 +129,14 @@ class Warehouse:
                 run.rewrite(table, self.read(table))
 
     def merge_recent(self, table: str, max_runs: int) -> None:
-        """Join the runs since the last merge once there are more than ``max_runs``.
+        """Join the runs since the last merge once there are ``max_runs`` of them.
 
         That costs only what they wrote. The whole table is compacted after ``max_runs`` merges.
         """
         live = self._live_runs(table)
         merged = self._merges(table).keys() & live
         recent = [run for run in live[1:] if run > max(merged, default=0)]
-        if len(recent) <= max_runs:
+        if len(recent) < max_runs:
             return
         if len(merged) >= max_runs:
             self.compact(table)

@@ -107,7 +107,7 @@ def test_merging_recent_runs_leaves_the_older_ones_alone(warehouse):
         # Only the third merge is due to compact the whole table.
         assert any(
             str(oldest.parent) + "/" in file for file in current.inputFiles()
-        ) == (number < 18)
+        ) == (number < 15)
 
 
 def test_reading_one_client_skips_the_other_buckets(warehouse):
