@@ -1,4 +1,4 @@
-"""Planted cases for what reviewers see beside the scores. The people are made up."""
+"""Planted cases for what is shown beside the scores. The people are made up."""
 
 from datetime import datetime
 
