@@ -8,7 +8,10 @@ needs a folder per client. So each run only adds folders, and readers skip what
     <table>/replaced/run=7/    the keys whose earlier rows no longer count
     <table>/rewritten/run=7    present if none of the earlier rows count
     <table>/merged/7-from-3    present if run 7 holds all that still counts of runs 3 to 6
-    _committed/7-<label>       created last; until then all of the above is ignored
+    _committed/0/7-<label>     created last; until then all of the above is ignored
+
+Commit markers lie in pages of a thousand runs, and a reader lists only the pages of the runs that
+still count. A stream that has run for years thus reads no more markers than a new one.
 
 The tables in ``PARTS`` are further split into folders by client bucket or month, which readers of a
 few clients or days skip. A run fails if another one committed to any of its tables meanwhile.
@@ -21,6 +24,7 @@ import re
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timezone
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +41,8 @@ log = logging.getLogger(__name__)
 
 CLIENT_BUCKETS = 16
 
+RUNS_PER_PAGE = 1000
+
 # The tables that are read by client or by date, and the number of the part that a row belongs to.
 PARTS = {
     "live_sessions": "year(work_day) * 100 + month(work_day)",
@@ -73,21 +79,31 @@ class Warehouse:
         """Write any number of tables. They change together, and only if the block succeeds."""
         if not re.fullmatch(r"[\w.-]+", label):
             raise ValueError(f"{label!r} cannot be part of a file name.")
-        seen = self._committed().keys()
-        run = Run(self, max(self._runs_in("_started"), default=0) + 1)
-        if not self.root.create_marker(f"_started/run={run.number}"):
+        started = self._runs_in(f"_started/{max(self._pages('_started'), default=0)}")
+        run = Run(self, max(started, default=0) + 1)
+        page = run.number // RUNS_PER_PAGE
+        seen = self._committed([page - 1, page]).keys()
+        if not self.root.create_marker(f"_started/{page}/run={run.number}"):
             raise ConflictingRun(f"Another job is writing to {self.root.path}.")
         yield run
-        if meanwhile := self._committed().keys() - seen:
+        # Runs watch only their neighbouring pages, so one that falls further behind must give up.
+        if self.root.has(f"_started/{page + 2}"):
+            raise ConflictingRun(f"Too many jobs have started since this one; run {label} again.")
+        if meanwhile := self._committed([page - 1, page, page + 1]).keys() - seen:
             for table in sorted(run.tables):
                 if meanwhile & self._runs_in(f"{table}/rows"):
                     raise ConflictingRun(f"Another job changed {table}; run {label} again.")
-        self.root.create_marker(f"_committed/{run.number}-{label}")
+        self.root.create_marker(f"_committed/{page}/{run.number}-{label}")
         log.info("Committed run %d (%s) in %s.", run.number, label, self.root.path)
 
+    def history(self) -> Iterator[tuple[int, str]]:
+        """The committed runs with their labels, latest first. Pages are listed as needed."""
+        for page in sorted(self._pages("_committed"), reverse=True):
+            yield from sorted(self._committed([page]).items(), reverse=True)
+
     def last_run(self, label: str) -> int:
         """The number of the latest committed run with this label; 0 if there is none."""
-        return max((run for run, name in self._committed().items() if name == label), default=0)
+        return next((run for run, name in self.history() if name == label), 0)
 
     def has(self, table: str, since: int = 0) -> bool:
         """Whether the table exists, or with ``since``, was written by that run or a later one."""
@@ -160,8 +176,12 @@ class Warehouse:
             if run not in live and run < max(live, default=0)
         ]
 
-    def _committed(self) -> dict[int, str]:
-        markers = (re.fullmatch(r"(\d+)-(.+)", name) for name in self.root.names_in("_committed"))
+    def _pages(self, folder: str) -> list[int]:
+        return [int(name) for name in self.root.names_in(folder) if name.isdigit()]
+
+    def _committed(self, pages: Sequence[int]) -> dict[int, str]:
+        names = (name for page in pages for name in self.root.names_in(f"_committed/{page}"))
+        markers = (re.fullmatch(r"(\d+)-(.+)", name) for name in names)
         return {int(marker[1]): marker[2] for marker in markers if marker}
 
     def _runs_in(self, folder: str) -> set[int]:
@@ -179,13 +199,14 @@ class Warehouse:
         runs = self._runs_in(f"{table}/rows")
         covers = {}
         if runs:
-            runs &= self._committed().keys()
             covers = self._merges(table) | dict.fromkeys(self._runs_in(f"{table}/rewritten"), 0)
         if table in self._opening:
             runs.add(0)
+        committed_on = cache(lambda page: self._committed([page]))
         live = []
         for run in sorted(runs, reverse=True):
-            if not live or run < covers.get(live[-1], live[-1]):
+            counts = not live or run < covers.get(live[-1], live[-1])
+            if counts and (run == 0 or run in committed_on(run // RUNS_PER_PAGE)):
                 live.append(run)
         return live[::-1]
 

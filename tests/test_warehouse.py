@@ -19,6 +19,12 @@ def replace(warehouse, clients, *pairs):
         run.replace("numbers", rows(warehouse, *pairs), keys)
 
 
+def idle(warehouse, runs):
+    for _ in range(runs):
+        with warehouse.run("idle"):
+            pass
+
+
 def files_of(warehouse):
     found = Path(warehouse.root.path).rglob("*.parquet")
     return {(path, path.stat().st_mtime_ns) for path in found}
@@ -94,6 +100,32 @@ def test_an_append_that_a_compaction_overtook_fails_and_can_be_repeated(warehous
     assert values(warehouse.read("numbers")) == [("a", 1), ("b", 2), ("c", 3)]
 
 
+def test_markers_of_runs_that_no_longer_count_are_not_listed(warehouse, monkeypatch):
+    monkeypatch.setattr("shiftsignal.sources.warehouse.RUNS_PER_PAGE", 2)
+    replace(warehouse, [], ("a", 1))
+    idle(warehouse, 18)
+    with warehouse.run("afresh") as run:
+        run.rewrite("numbers", rows(warehouse, ("b", 2)))
+
+    listed, names_in = [], warehouse.root.names_in
+    monkeypatch.setattr(warehouse.root, "names_in", lambda own: listed.append(own) or names_in(own))
+    replace(warehouse, [], ("c", 3))
+    assert values(warehouse.read("numbers")) == [("b", 2), ("c", 3)]
+    assert warehouse.last_run("afresh") == 20
+    pages = {folder for folder in listed if folder.startswith(("_started/", "_committed/"))}
+    assert pages == {"_started/10", "_committed/9", "_committed/10", "_committed/11"}
+
+
+@pytest.mark.parametrize("runs_between", [0, 1, 2, 5])
+def test_overlapping_runs_conflict_across_pages(warehouse, monkeypatch, runs_between):
+    monkeypatch.setattr("shiftsignal.sources.warehouse.RUNS_PER_PAGE", 2)
+    with pytest.raises(ConflictingRun), warehouse.run("slow") as run:
+        run.append("numbers", rows(warehouse, ("a", 1)))
+        idle(warehouse, runs_between)
+        replace(warehouse, [], ("b", 2))
+    assert values(warehouse.read("numbers")) == [("b", 2)]
+
+
 def test_merging_recent_runs_leaves_the_older_ones_alone(warehouse):
     replace(warehouse, [], ("a", 1), ("b", 2), ("c", 3))
     [(oldest, _), *_] = files_of(warehouse)
