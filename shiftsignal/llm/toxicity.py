@@ -18,7 +18,7 @@ backoff form of an n-gram model. All labelled texts are counted, and the table g
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from shiftsignal.functions.frames import aggregate, derive, project
 from shiftsignal.functions.joins import lookup_join
-from shiftsignal.llm.arrays import locate
+from shiftsignal.llm.arrays import bounds_of, locate, to_struct
 from shiftsignal.llm.fitting import binary_labels, fit_logistic, histogram
 from shiftsignal.llm.joins import join_by_id
 from shiftsignal.llm.texts import Hashes, plain_words, slices, text_udf
@@ -42,6 +42,9 @@ _WORD_MASK = -(1 << 32)
 # A task passes its counts on whenever it has gathered so many bigrams.
 _PENDING_BIGRAMS = 1 << 21
 
+# Beside a table of weights too large to send, tasks get a bitmap of this many bits (16 MB).
+_SIEVE_BITS = 1 << 27
+
 # Ratios per word are heavy-tailed. The calibration sees them linearly up to about this size only.
 _SQUASHED = "asinh(evidence / 0.01)"
 
@@ -289,20 +292,46 @@ def _evidence_by_lookup(docs: DataFrame, weights: DataFrame) -> DataFrame:
     return docs.withColumn("evidence", evidence).drop("text")
 
 
+def _sieve(weights: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
+    """A test of fixed size that all features with a weight pass, and few of the others."""
+    slots = project(weights, slot=f"((shiftright(feature, 32) * 3) ^ feature) & {_SIEVE_BITS - 1}")
+    cells = derive(slots, cell="shiftright(slot, 6)")
+    filled = aggregate(cells, ["cell"], bits="bit_or(shiftleft(1L, int(slot & 63)))").toArrow()
+    bitmap = np.zeros(_SIEVE_BITS // 64, np.int64)
+    bitmap[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
+
+    def passes(features: np.ndarray) -> np.ndarray:
+        slot = ((features >> 32) * 3 ^ features) & (_SIEVE_BITS - 1)
+        return (bitmap[slot >> 6] >> (slot & 63)) & 1 == 1
+
+    return passes
+
+
 def _evidence_by_join(docs: DataFrame, weights: DataFrame) -> DataFrame:
-    def list_bigrams(texts: list[str]) -> pa.Array:
+    """Shuffle only the features that may have a weight, each once per text with its share of it."""
+    may_weigh, end_of_text = _sieve(weights), _TEXT_BORDER << 32
+
+    def list_features(texts: list[str]) -> pa.Array:
         bigrams = _bigrams(texts)
-        return pa.ListArray.from_arrays(bigrams.bounds.astype(np.int32), bigrams.values)
+        features, shares = [], []
+        for own in map(bigrams.of, range(len(texts))):
+            both = np.concatenate([own & _WORD_MASK, own])
+            kept = both[may_weigh(both) | (both == end_of_text)]
+            distinct, counts = np.unique(kept, return_counts=True)
+            features.append(distinct)
+            shares.append(counts / len(own))
+        entries = to_struct(feature=np.concatenate(features), share=np.concatenate(shares))
+        return pa.ListArray.from_arrays(bounds_of([*map(len, features)]).astype(np.int32), entries)
 
     others = [name for name in docs.columns if name != "text"]
-    listed = F.explode(text_udf(lambda: list_bigrams, "array<long>")("text")).alias("bigram")
-    bigrams = docs.select(*others, F.xxhash64("text").alias("text_hash"), listed)
-    features = derive(bigrams, feature=f"explode(array(bigram & {_WORD_MASK}, bigram))")
+    listed = text_udf(lambda: list_features, "array<struct<feature: long, share: double>>")("text")
+    features = docs.select(*others, F.xxhash64("text").alias("text_hash"), F.inline_outer(listed))
     weighted = lookup_join(features, weights, ["feature"], "left", spread_by="doc_id, text_hash")
+    # Every row ends once, which tells how many equal rows were summed.
     texts = aggregate(
         weighted,
         [*others, "text_hash"],
-        evidence="nvl(sum(weight), 0) / count_if(feature = bigram)",
-        repeats=f"int(count_if(feature = {_TEXT_BORDER << 32}))",
+        total="nvl(sum(weight * share), 0)",
+        repeats=f"int(count_if(feature = {end_of_text}))",
     )
-    return project(texts, *others, evidence="explode(array_repeat(evidence, repeats))")
+    return project(texts, *others, evidence="explode(array_repeat(total / repeats, repeats))")

@@ -7,6 +7,7 @@ from collections import Counter
 from dataclasses import replace
 from itertools import pairwise
 
+import numpy as np
 import pytest
 
 from shiftsignal.llm import toxicity
@@ -107,6 +108,14 @@ def test_odd_rows_score_alike_by_lookup_and_by_join(spark, model):
     assert all(0 <= row[2] <= 1 for row in scored)
 
 
+def test_the_sieve_passes_every_weight_and_hardly_any_other_bigram(model):
+    may_weigh = toxicity._sieve(model.weights)
+    weighted = model.weights.toArrow()["feature"].to_numpy()
+    others = np.setdiff1d(toxicity._bigrams([prose(2, 20_000)]).values, weighted)
+    assert len(weighted) and may_weigh(weighted).all()
+    assert may_weigh(others).mean() < 0.001
+
+
 def test_without_toxic_labels_nothing_is_toxic(spark, docs):
     model = toxicity.train(docs, labels(spark, [(n, 0) for n in range(1, 6)]))
     assert values(model.score(docs).select("predicted").distinct()) == [(0,)]
