@@ -28,6 +28,33 @@ URL_RULES = (
     urls.Rule("block", "com", "/de/"),
 )
 
+# What ``jaccard_join`` returns, for DuckDB, from all pairs of documents that share an n-gram.
+NEAR_COPY_CLASSES_SQL = r"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id, regexp_extract_all(lower(text), '[^\s\v\x1c-\x1f\x85\pZ]+') AS words
+    FROM documents
+), shingles AS (
+    SELECT DISTINCT doc_id, unnest(list_transform(
+        range(1, greatest(len(words) - 3, 2)), lambda i: array_to_string(words[i:i + 4], ' ')
+    )) AS shingle
+    FROM texts WHERE len(words) > 0
+), sized AS (
+    SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles
+), links AS MATERIALIZED (
+    SELECT a.doc_id, b.doc_id AS other
+    FROM sized a JOIN sized b ON a.shingle = b.shingle AND a.doc_id != b.doc_id
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size
+    HAVING 5 * count(*) >= 4 * (a.size + b.size - count(*))
+), reached AS (
+    SELECT doc_id, doc_id AS origin FROM documents
+    UNION
+    SELECT other, origin FROM reached JOIN links USING (doc_id)
+)
+SELECT doc_id, min(origin) AS class_id,
+    (SELECT count(*) FROM links WHERE links.doc_id = reached.doc_id) AS n_links
+FROM reached GROUP BY doc_id
+"""
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``<folder>/<name>.parquet``."""
@@ -78,7 +105,7 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page is allowed, by ``URL_RULES`` or else by the purity of its path template.
 
     A page whose path ends in a document's number takes that document's label: it is bad if of low
-    quality or toxic. Other pages are unlabelled.
+    quality or toxic. Of the other pages, those with a suspect word in their host count as bad.
     """
     number = "regexp_extract(url, '://[^/?#]*[^?#]*/([0-9]+)(/|[.]html?)?([?#]|$)', 1)"
     pages = project(
@@ -91,7 +118,7 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     labels = aggregate(
         read_table(spark, folder, "labels"), ["doc_id"], bad="int(max(quality = 0 OR toxic = 1))"
     )
-    return urls.judge_urls(pages.join(labels, "doc_id", "left"), URL_RULES)
+    return urls.judge_urls(urls.with_seed_labels(pages.join(labels, "doc_id", "left")), URL_RULES)
 
 
 def chat_digests(records: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from typing import Literal, NamedTuple
 from pyspark.sql import DataFrame
 
 from shiftsignal.functions.frames import aggregate, derive, project
-from shiftsignal.functions.text import literal
+from shiftsignal.functions.text import literal, one_of
 from shiftsignal.llm.joins import with_totals
 from shiftsignal.sources.scratch import materialize
 
@@ -31,6 +31,15 @@ _PARTS = 64
 
 _COUNTS = ("urls", "labelled", "bad")
 
+# Words by which gambling, adult, pill-selling, advertising and pirate sites name themselves.
+SUSPECT_WORDS = (
+    *("bets", "betting", "casino", "jackpot", "poker", "slots"),
+    *("adult", "escort", "porn", "xxx"),
+    *("cialis", "pills", "viagra"),
+    *("ads", "adserver", "spam"),
+    *("keygen", "warez"),
+)
+
 
 class Rule(NamedTuple):
     """A verdict for a host and all its subdomains, on the paths that start with ``path``."""
@@ -59,6 +68,17 @@ class TemplateSettings:
     reject_purity: float = 0.6
 
 
+def with_seed_labels(pages: DataFrame, words: Sequence[str] = SUSPECT_WORDS) -> DataFrame:
+    """Mark as ``bad`` the unlabelled pages whose host has one of the words, in any case.
+
+    Only a whole run of letters counts, so "roads" is not "ads". A given label always stays, and a
+    seed is only a vote: the tree blocks a template once enough of its pages agree.
+    """
+    host = f"lower(regexp_extract(url, {_HOST_AND_PATH}, 1))"
+    suspect = f"exists(split({host}, '[^a-z]+'), word -> {one_of('word', words)})"
+    return derive(pages, bad=f"coalesce(bad, if({suspect}, 1, NULL))")
+
+
 def judge_urls(
     pages: DataFrame, rules: Sequence[Rule] = (), settings: TemplateSettings = TemplateSettings()
 ) -> DataFrame:

@@ -3,12 +3,14 @@
 import random
 from itertools import combinations
 
+import duckdb
 import pytest
 
-from shiftsignal.llm import jaccard, joins
+from shiftsignal.llm import jaccard, joins, queries
 from shiftsignal.llm.components import connected_components
 from shiftsignal.llm.jaccard import JaccardSettings, drop_near_duplicates, jaccard_join
 from tests.builders import frame, values
+from tests.compare import assert_same_rows
 from tests.llm.corpus import edited, texts, with_clashes, words
 
 
@@ -44,6 +46,15 @@ def test_links_and_classes_equal_brute_force_when_cells_are_tiled(spark):
     assert values(found) == brute_force(rows)
 
 
+def test_the_classes_of_the_documents_equal_their_sql(spark, data_root):
+    folder = data_root / "sf0.01"
+    with duckdb.connect(config={"temp_directory": ""}) as database:
+        database.read_parquet(str(folder / "documents.parquet")).create_view("documents")
+        expected = database.sql(queries.NEAR_COPY_CLASSES_SQL).to_arrow_table()
+    assert any(expected["n_links"].to_pylist())
+    assert_same_rows(queries.jaccard_join(spark, str(folder)).toArrow(), expected)
+
+
 def test_texts_that_only_share_boilerplate_are_not_paired(spark, monkeypatch):
     passage = words("boilerplate", 100)
     listed = [passage + words(n, 30) for n in range(300)] + [passage + words(0, 31), passage]

@@ -1,7 +1,7 @@
 """URL rules, and templates learned from planted labels."""
 
 from shiftsignal.llm.queries import URL_RULES
-from shiftsignal.llm.urls import TemplateSettings, judge_urls
+from shiftsignal.llm.urls import TemplateSettings, judge_urls, with_seed_labels
 from tests.builders import frame, values
 from tests.llm.corpus import runs_python, with_clashes, words
 
@@ -53,5 +53,23 @@ def test_templates_generalise_merge_and_reject(spark):
     ]
 
 
+def test_suspect_words_block_a_host_unless_its_labels_say_otherwise(spark):
+    # Made-up hosts, each with the label of its pages and their number.
+    hosts = {
+        "Lucky-CASINO.test": (None, 30),
+        "roads.test": (None, 30),
+        "adult-learning.test": (0, 300),
+        "poker.test": (None, 1),
+    }
+    rows = [
+        (n, f"http://{host}/casino/{n}", bad if n % 3 else None)
+        for host, (bad, count) in hosts.items()
+        for n in range(count)
+    ]
+    judged = judge_urls(with_seed_labels(pages(spark, [*rows, (0, None, None)])))
+    blocked = judged.where("verdict = 'block'").groupBy("host").count()
+    assert values(blocked) == [("lucky-casino.test", 30)]
+
+
 def test_an_empty_table_has_no_verdicts(spark):
     assert values(judge_urls(pages(spark, []), URL_RULES)) == []
