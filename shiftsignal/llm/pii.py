@@ -9,8 +9,9 @@ is used.
 E-mail and IP addresses, card numbers and international phone numbers are *base* kinds: they stay
 exactly if they pass their check, whatever the classifier says.
 
-Only the candidates leave the scan. Both models are fitted on the counts of their feature patterns
-over the whole corpus, of which there is a fixed number.
+The corpus is scanned twice and never shuffled. The first scan counts the candidates' feature
+patterns, of which there is a fixed number, and both models are fitted on those counts. The second
+decides within each row.
 """
 
 from collections.abc import Iterable
@@ -18,13 +19,12 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from shiftsignal.functions.frames import aggregate, derive, project
+from shiftsignal.functions.frames import derive, project
 from shiftsignal.functions.text import literal
 from shiftsignal.llm.fitting import fit_logistic, histogram, sigmoid
-from shiftsignal.llm.pii_kinds import KINDS
-from shiftsignal.sources.scratch import materialize
+from shiftsignal.llm.lambdas import let, running, struct_of
+from shiftsignal.llm.pii_kinds import KINDS, Kind
 
 LABELERS = ("regex", "gazetteer", "context")
 
@@ -45,7 +45,7 @@ _SURROUNDINGS = {
     "closing": r"if(after RLIKE '^($|[.,;!?\n])', 0, if(startswith(after, ' '), 1, 2))",
 }
 
-_DOCUMENT = ["doc_id", "text_hash"]
+_FEATURES = ("kind", *LABELERS, *_SURROUNDINGS)
 
 
 @dataclass(frozen=True)
@@ -65,79 +65,45 @@ class SpanModel:
         return f"1 / (1 + exp(-{_by_kind(sums)}))"
 
 
-def find_personal_data(docs: DataFrame) -> DataFrame:
+def find_personal_data(docs: DataFrame, model: SpanModel | None = None) -> DataFrame:
     """For every row ``doc_id`` and ``spans``, ordered by start and then by kind.
 
     A span has ``start`` and ``end`` (code points from 0, the end excluded), ``kind``, ``base`` and
     ``probability``. Spans of different kinds may overlap. Null and empty texts have none. Rows with
     null or repeated ids get the spans of their own text. Only ``doc_id`` and ``text`` are read.
+    Without a ``model``, one is fitted on these documents; with one, they may also be a stream.
     """
-    rows = project(docs, "doc_id", text_hash="xxhash64(text)")
-    return _with_spans(rows, docs).select("doc_id", "spans")
+    return project(docs, "doc_id", spans=_spans(model or fit_span_model(candidates(docs))))
 
 
-def redact(docs: DataFrame) -> DataFrame:
-    """The same rows, with each span of ``text`` replaced by its kind, as in ``[EMAIL]``.
+def redact(docs: DataFrame, model: SpanModel | None = None) -> DataFrame:
+    """The same rows, with each span of ``find_personal_data`` replaced by its kind: ``[EMAIL]``.
 
     Overlapping spans are replaced together, by the kind of the first. A null text stays null.
     """
-    rows = _with_spans(project(docs, "doc_id", text_hash="xxhash64(text)", row="struct(*)"), docs)
     # In UTF-32 a piece is found at once, where UTF-8 would be read from its start for every span.
     # The byte-order mark keeps the decoder from taking one that belongs to the text.
     piece = "decode(X'0000FEFF' || substring(wide, 4 * {0} + 1, 4 * ({1} - {0})), 'UTF-32')"
-    opening = "filter(spans, span -> span.start >= span.covered)"
-    marked = f"{piece.format('span.covered', 'span.start')} || '[' || upper(span.kind) || ']'"
-    rest = piece.format("array_max(spans.end)", "length(row.text)")
-    redacted = f"""transform(
-        array(encode(row.text, 'UTF-32')),
-        wide -> array_join(transform({opening}, span -> {marked}), '') || {rest})[0]"""
-    text = F.expr(f"if(size(spans) = 0, row.text, {redacted})")
-    return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    marked = f"{piece.format('covered[i]', 'span.start')} || '[' || upper(span.kind) || ']'"
+    pieces = f"transform(spans, (span, i) -> if(span.start < covered[i], '', {marked}))"
+    redacted = let(
+        f"array_join({pieces}, '') || {piece.format('covered[size(spans)]', 'length(text)')}",
+        wide="encode(text, 'UTF-32')",
+        covered=running("greatest({}, {})", "array(0) || spans.end"),
+    )
+    spans = _spans(model or fit_span_model(candidates(docs)))
+    return derive(docs, text=let(f"if(size(spans) = 0, text, {redacted})", spans=spans))
 
 
 def candidates(docs: DataFrame) -> DataFrame:
     """Every candidate span, with the number of its ``kind``, its check, votes and surroundings."""
-    searches = ", ".join(
-        f"""struct({number} AS kind, {literal(kind.pattern)} AS pattern, if({kind.possible},
-            regexp_extract_all(text, {literal(kind.pattern)}, 0), array()) AS matches)"""
-        for number, kind in enumerate(KINDS.values())
-    )
-    texts = project(
-        docs, "doc_id", "text", text_hash="xxhash64(text)", has_digit="text RLIKE '[0-9]'"
-    )
-    found = project(
-        texts, "*", f"inline(filter(array({searches}), kind -> size(kind.matches) > 0))"
-    )
-    # The texts between the matches give each match its context and, summed up, its place.
-    each_match = f"""inline(transform(matches, (value, i) -> struct(
-        i AS number, value AS value, length(gaps[i]) + length(value) AS advance,
-        right(gaps[i], {_CONTEXT_CHARS}) AS before,
-        left(gaps[i + 1], {_CONTEXT_CHARS}) AS after)))"""
-    matches = project(derive(found, gaps="split(text, pattern)"), *_DOCUMENT, "kind", each_match)
-
-    votes = {
-        labeler: _by_kind(
-            f"CASE WHEN {vote.no} THEN -1 WHEN {vote.yes} THEN 1 ELSE 0 END"
-            for vote in (getattr(kind, labeler) for kind in KINDS.values())
-        )
-        for labeler in LABELERS
-    }
-    voted = project(
-        matches,
-        *(*_DOCUMENT, "kind", "number", "advance"),
-        size="length(value)",
-        checked=_by_kind(kind.checked or "NULL" for kind in KINDS.values()),
-        **votes,
-        **_SURROUNDINGS,
-    )
-    end = "int(sum(advance) OVER (PARTITION BY doc_id, text_hash, kind ORDER BY number))"
-    placed = derive(voted.distinct(), end=end)
-    return derive(placed, start="`end` - size").drop("number", "advance", "size")
+    # Before a plain inline Spark would test for an empty list, and so search each text twice.
+    return docs.selectExpr("doc_id", f"inline_outer({_candidates()})").where("kind IS NOT NULL")
 
 
 def fit_span_model(voted: DataFrame) -> SpanModel:
     """Estimate the reliabilities from ``candidates``, and train the classifier on soft labels."""
-    patterns = histogram(voted.select("kind", *LABELERS, *_SURROUNDINGS))
+    patterns = histogram(voted.select(*_FEATURES))
     reliabilities, weights = [], []
     for kind in range(len(KINDS)):
         own = patterns[patterns[:, 0] == kind, 1:]
@@ -167,23 +133,54 @@ def _estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray
     return reliability
 
 
-def _with_spans(rows: DataFrame, docs: DataFrame) -> DataFrame:
-    """Join the accepted spans. Each also says how far earlier ones have ``covered`` the text."""
-    voted = materialize(candidates(docs))
-    scored = derive(voted, probability=fit_span_model(voted).probability())
-    earlier = """PARTITION BY doc_id, text_hash ORDER BY start, kind
-        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"""
-    accepted = derive(
-        scored.where("coalesce(checked, probability >= 0.5)"),
-        covered=f"coalesce(max(`end`) OVER ({earlier}), 0)",
+def _spans(model: SpanModel) -> str:
+    """An expression for the accepted spans of ``text``, in order."""
+    probability = let(model.probability(), **{name: f"found.{name}" for name in _FEATURES})
+    span = {
+        "start": "found.start",
+        "end": "found.end",
+        "kind": f"array({', '.join(map(literal, KINDS))})[found.kind]",
+        "base": "found.checked IS NOT NULL",
+        "probability": "chance",
+    }
+    judged = let(
+        f"if(coalesce(found.checked, chance >= 0.5), {struct_of(span)}, NULL)", chance=probability
+    )
+    return f"array_compact(transform(sort_array({_candidates()}), found -> {judged}))"
+
+
+def _candidates() -> str:
+    """An expression for the candidates in ``text``, as structs that sort by start and kind."""
+    of_kinds = ", ".join(_candidates_of(*numbered) for numbered in enumerate(KINDS.values()))
+    return let(f"concat({of_kinds})", has_digit="text RLIKE '[0-9]'")
+
+
+def _candidates_of(number: int, kind: Kind) -> str:
+    votes = {labeler: getattr(kind, labeler) for labeler in LABELERS}
+    fields = {
+        "start": "ends[i] - length(value)",
+        "kind": str(number),
+        "end": "ends[i]",
+        "checked": kind.checked or "boolean(NULL)",
+        **{
+            labeler: f"CASE WHEN {vote.no} THEN -1 WHEN {vote.yes} THEN 1 ELSE 0 END"
+            for labeler, vote in votes.items()
+        },
+        **_SURROUNDINGS,
+    }
+    # The texts between the matches give each match its context and, summed up, its place.
+    described = let(
+        struct_of(fields),
+        before=f"right(gaps[i], {_CONTEXT_CHARS})",
+        after=f"left(gaps[i + 1], {_CONTEXT_CHARS})",
+    )
+    placed = let(
+        f"transform(matches, (value, i) -> {described})",
+        gaps=f"split(text, {literal(kind.pattern)})",
+        ends=running("{} + {}", "transform(matches, (own, i) -> length(gaps[i]) + length(own))"),
     )
-    span = f"""struct(start, `end`, {_by_kind(map(literal, KINDS))} AS kind,
-        checked IS NOT NULL AS base, probability, covered)"""
-    ordered = f"sort_array(collect_list(struct(start, kind, {span} AS span))).span"
-    spans = aggregate(accepted, _DOCUMENT, spans=ordered).toDF("own_id", "own_hash", "spans")
-    own = F.expr("doc_id <=> own_id AND text_hash = own_hash")
-    joined = rows.join(spans.hint("shuffle_hash"), own, "left")
-    return derive(joined, spans="coalesce(spans, array())")
+    search = f"if({kind.possible}, regexp_extract_all(text, {literal(kind.pattern)}, 0), array())"
+    return f"flatten(transform(filter(array({search}), own -> size(own) > 0), matches -> {placed}))"
 
 
 def _by_kind(expressions: Iterable[str]) -> str:

@@ -110,3 +110,18 @@ def test_odd_rows_and_empty_tables(spark):
     assert redacted.columns == docs.columns
     assert values(redacted) == expected
     assert values(pii.find_personal_data(texts(spark, []))) == []
+
+
+def test_a_fitted_model_redacts_a_stream_without_a_shuffle(spark, tmp_path):
+    docs = texts(spark, [(1, "We met Dr. Zbigniew Nowak, z@example.org"), (2, "Nothing here.")])
+    model = pii.fit_span_model(pii.candidates(docs))
+    landing, output = str(tmp_path / "landing"), str(tmp_path / "output")
+    docs.write.parquet(landing)
+    plan = pii.redact(spark.read.parquet(landing), model)._jdf.queryExecution().executedPlan()
+    assert "Exchange" not in plan.toString()
+
+    stream = pii.redact(spark.readStream.schema(docs.schema).parquet(landing), model).writeStream
+    stream = stream.trigger(availableNow=True).option("checkpointLocation", str(tmp_path / "state"))
+    stream.start(output, format="parquet").awaitTermination()
+    expected = [(1, "We met Dr. [NAME], [EMAIL]"), (2, "Nothing here.")]
+    assert values(spark.read.parquet(output)) == expected
