@@ -1,20 +1,20 @@
 """Finding the items of a benchmark inside documents, verbatim or lightly edited.
 
-Windows of the items' sizes slide over every document, word by word. A window whose SimHash is
-within a Hamming radius of an item's is a candidate, and the passage of exactly the item's length
-around it is then compared with the item by the weighted Jaccard similarity of their word shingles.
+A passage starts at any word of a document, and has as many words as the item unless the document
+ends first. It is compared with the item by the weighted Jaccard similarity of their word shingles.
+Shingles that many items share, such as instructions, weigh less. Case, punctuation and white space
+do not matter.
 
-Items of similar length share one window size, at least four fifths of their own, and are indexed by
-all their windows of that size. The cost thus follows the logarithm of the range of lengths, and a
-verbatim copy still always has an equal fingerprint. Words and shingles that many items share, such
-as instructions, weigh less. Case, punctuation and white space do not matter.
+A passage can only reach the threshold if it holds that share of the item's weight. An index of the
+items' shingles finds all places where so much comes together, and only those are compared. The
+result is that of comparing every passage with every item.
 
 The index goes to the documents, which are not shuffled. A benchmark too large for one index is cut
 into shards, with one pass over the documents for each. The result is the same.
 """
 
 import math
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -27,10 +27,11 @@ from pyspark.sql import functions as F
 
 from shiftsignal.functions.frames import aggregate, union_all
 from shiftsignal.llm.arrays import bounds_of, locate, ranges
-from shiftsignal.llm.simhash import MAX_WEIGHT, MAX_WINDOW, HammingIndex, window_fingerprints
 from shiftsignal.llm.texts import Hashes, plain_words, text_udf
 from shiftsignal.sources.scratch import materialize
 
+MAX_WEIGHT = 8
+
 _LEAK = pa.struct({"item_id": pa.int64(), "first_word": pa.int64(), "similarity": pa.float64()})
 _LEAKS = "array<struct<item_id: long, first_word: long, similarity: double>>"
 
@@ -43,15 +44,12 @@ class LeakSettings:
     """What counts as a leak.
 
     Attributes:
-        radius: The most bits by which a candidate's fingerprint differs. One changed word in thirty
-            moves about six.
-        shingle_words: The length of the shingles by which candidates are verified.
-        threshold: The least weighted similarity of a leak.
+        shingle_words: The length of the shingles by which passages are found and compared.
+        threshold: The least weighted similarity of a leak; above 0.
         min_words: Shorter items, such as "yes", occur by chance and prove no leak.
         shard_chars: The amount of benchmark text in one index, which bounds what a task is sent.
     """
 
-    radius: int = 8
     shingle_words: int = 3
     threshold: float = 0.5
     min_words: int = 5
@@ -110,7 +108,7 @@ def _search(
 
 @dataclass(frozen=True)
 class _Weights:
-    """The weights of the common words and shingles, by sorted hash. All others have the most."""
+    """The weights of the common shingles, by sorted hash. All others have the most."""
 
     hashes: np.ndarray
     values: np.ndarray
@@ -125,15 +123,14 @@ class _Weights:
 def _learn_weights(items: DataFrame, item_count: int, shingle_words: int) -> _Weights:
     """Weigh by inverse frequency: 1 for what all items hold, and 1 more for each halving.
 
-    Only what one item in 128 holds weighs less than the most. That is at most 128 times the words
-    and shingles of an average item, whatever the size of the benchmark.
+    Only what one item in 128 holds weighs less than the most. That is at most 128 times the
+    shingles of an average item, whatever the size of the benchmark.
     """
 
     def features(texts: list[str]) -> pa.Array:
-        words = plain_words(texts)
-        shingles = words.shingles(shingle_words)
-        both = [np.union1d(words.of(i), shingles.of(i)).view(np.int64) for i in range(len(texts))]
-        return pa.array(both, pa.list_(pa.int64()))
+        shingles = plain_words(texts).shingles(shingle_words)
+        distinct = [np.unique(shingles.of(i)).view(np.int64) for i in range(len(texts))]
+        return pa.array(distinct, pa.list_(pa.int64()))
 
     listed = F.explode(text_udf(lambda: features, "array<long>")("text")).alias("feature")
     counts = items.select(listed).groupBy("feature").count().where("count > 1")
@@ -142,14 +139,6 @@ def _learn_weights(items: DataFrame, item_count: int, shingle_words: int) -> _We
     return _Weights(common["feature"].to_numpy(), common["weight"].to_numpy())
 
 
-def _window_size(words: int) -> int:
-    """The largest size up to ``words`` on a ladder whose steps grow by a quarter."""
-    size = 1
-    while (larger := size + max(1, size // 4)) <= min(words, MAX_WINDOW):
-        size = larger
-    return size
-
-
 class _Matcher:
     """The index over one shard of the benchmark; called with texts, it gives their leaks."""
 
@@ -159,56 +148,104 @@ class _Matcher:
         weights: Callable[[np.ndarray], np.ndarray],
         settings: LeakSettings,
     ):
-        self._weights, self._settings = weights, settings
-        self._item_ids = [item_id for item_id, _ in items]
-        self._items = plain_words([text for _, text in items])
+        # An item with fewer words than a shingle is one shingle of its own size.
         by_size = defaultdict(list)
-        for item, length in enumerate(self._items.lengths):
+        for item, length in zip(items, plain_words([text for _, text in items]).lengths):
             if length >= max(settings.min_words, 1):
-                by_size[_window_size(length)].append(item)
-        self._windows = {size: self._index(size, members) for size, members in by_size.items()}
+                by_size[min(length, settings.shingle_words)].append(item)
+        self._indexes = []
+        for size, members in by_size.items():
+            item_ids, texts = zip(*members)
+            index = _ShingleIndex(plain_words(texts).shingles(size), weights, settings.threshold)
+            self._indexes.append((size, item_ids, index))
 
     def __call__(self, texts: list[str]) -> pa.Array:
         words = plain_words(texts)
-        best: list[dict[int, tuple]] = [{} for _ in texts]
-        for text, item, start in sorted(set(self._candidates(words))):
+        leaks: list[list[tuple]] = [[] for _ in texts]
+        for size, item_ids, index in self._indexes:
+            for (text, item), passage in index.best_passages(words.shingles(size)).items():
+                leaks[text].append((item_ids[item], *passage))
+        return pa.array(leaks, pa.list_(_LEAK))
+
+
+class _ShingleIndex:
+    """Lists items under their shingles, and finds all passages that are similar enough to one.
+
+    An item is not listed under the shingles that it shares most widely, so that an instruction does
+    not lead to every item. Every passage is presumed to hold those, which can only add candidates.
+    """
+
+    def __init__(
+        self, items: Hashes, weights: Callable[[np.ndarray], np.ndarray], threshold: float
+    ):
+        self._items, self._weights, self._threshold = items, weights, threshold
+        owners, item_count = items.owners, len(items.lengths)
+        self._keys, keys, counts = np.unique(items.values, return_inverse=True, return_counts=True)
+        self._key_weights = weights(self._keys)
+
+        keys = keys[np.lexsort((-counts[keys], owners))]
+        sums = bounds_of(self._key_weights[keys])
+        least = np.floor(threshold * np.diff(sums[items.bounds]))
+        so_far = sums[1:] - sums[items.bounds[owners]]
+        # A quarter of the least weight is left to be found, which chance hits seldom add up to.
+        presumed = (counts[keys] > 1) & (so_far <= 0.75 * least[owners])
+        self._needed = least - np.bincount(owners, self._key_weights[keys] * presumed)
+
+        entries = np.unique((keys * item_count + owners)[~presumed])
+        self._listed = entries % item_count
+        self._bounds = bounds_of(np.bincount(entries // item_count, minlength=len(self._keys)))
+
+    def best_passages(self, shingles: Hashes) -> dict[tuple[int, int], tuple[int, float]]:
+        """By text and leaked item, the start and the similarity of the first best passage."""
+        best = {}
+        for text, item, first, last in self._candidates(shingles):
             wanted = self._items.of(item)
-            passage = words.of(text)[start : start + len(wanted)]
-            similarity = self._similarity(passage, wanted)
-            if similarity >= self._settings.threshold and (
-                item not in best[text] or similarity > best[text][item][-1]
-            ):
-                best[text][item] = (self._item_ids[item], start, similarity)
-        return pa.array([list(leaks.values()) for leaks in best], pa.list_(_LEAK))
-
-    def _index(self, size: int, items: list[int]) -> tuple[HammingIndex, np.ndarray, np.ndarray]:
-        """All windows of one size of some items, with the item and the offset of each."""
-        fingerprints = [
-            window_fingerprints(words, self._weights(words), [size])[0]
-            for words in map(self._items.of, items)
-        ]
-        counts = np.array([len(windows) for windows in fingerprints])
-        index = HammingIndex(np.concatenate(fingerprints), self._settings.radius)
-        return index, np.repeat(items, counts), ranges(np.zeros_like(counts), counts)
-
-    def _candidates(self, words: Hashes) -> Iterator[tuple[int, int, int]]:
-        """A text, an item, and the word at which the item would start, for every near window."""
-        if not self._windows:
-            return
-        by_size = window_fingerprints(words.values, self._weights(words.values), [*self._windows])
-        for fingerprints, (size, (index, items, offsets)) in zip(by_size, self._windows.items()):
-            places, found = index.near(fingerprints)
-            texts = np.searchsorted(words.bounds, places, "right") - 1
-            in_one_text = places + size <= words.bounds[texts + 1]
-            starts = np.maximum(places - offsets[found] - words.bounds[texts], 0)
-            yield from zip(*(each[in_one_text].tolist() for each in (texts, items[found], starts)))
-
-    def _similarity(self, passage: np.ndarray, item: np.ndarray) -> float:
-        """The weight of the shingles in both, over that of the shingles in either."""
-        both = Hashes(np.concatenate([passage, item]), bounds_of([len(passage), len(item)]))
-        shingles = both.shingles(self._settings.shingle_words)
-        weights = self._weights(shingles.values)
-        weighted = list(zip(shingles.values.tolist(), weights.tolist()))
-        shared = Counter(weighted[: shingles.bounds[1]]) & Counter(weighted[shingles.bounds[1] :])
-        common = sum(weight * count for (_, weight), count in shared.items())
-        return common / (weights.sum() - common)
+            stretch = shingles.of(text)[first : last + len(wanted)]
+            similarities = self._similarities(stretch, wanted, last - first + 1)
+            start, similarity = first + int(similarities.argmax()), float(similarities.max())
+            if similarity >= self._threshold and similarity > best.get((text, item), (0, 0))[1]:
+                best[text, item] = (start, similarity)
+        return best
+
+    def _candidates(self, shingles: Hashes) -> Iterator[tuple[int, int, int, int]]:
+        """A text, an item, and the first and last word of a range in which a leak may start."""
+        places, keys = locate(self._keys, shingles.values)
+        counts = self._bounds[keys + 1] - self._bounds[keys]
+        items = self._listed[ranges(self._bounds[keys], counts)]
+        order = np.argsort(items, kind="stable")
+        items, places, keys = items[order], places.repeat(counts)[order], keys.repeat(counts)[order]
+        texts = np.searchsorted(shingles.bounds, places, "right") - 1
+        sizes = self._items.lengths[items]
+
+        # With the hits of one item after another on a line, a passage's hits are neighbours.
+        line = items * len(shingles.values) + places
+        ends = np.searchsorted(line, line + np.minimum(sizes, shingles.bounds[texts + 1] - places))
+        sums = bounds_of(self._key_weights[keys])
+        enough = sums[ends] - sums[:-1] >= self._needed[items]
+        texts, items, places, sizes = (each[enough] for each in (texts, items, places, sizes))
+
+        places = places - shingles.bounds[texts]
+        opens = (np.diff(texts, prepend=-1) != 0) | (np.diff(items, prepend=-1) != 0)
+        opens |= np.diff(places, prepend=0) > sizes
+        firsts, lasts = np.maximum(places - sizes + 1, 0)[opens], places[np.roll(opens, -1)]
+        return zip(*(each.tolist() for each in (texts[opens], items[opens], firsts, lasts)))
+
+    def _similarities(self, stretch: np.ndarray, item: np.ndarray, passages: int) -> np.ndarray:
+        """For a stretch's first passages, the weight of the shingles in both over that in either.
+
+        A shingle is shared at most as often as the item has it. So it counts for the passages that
+        reach it, and that start too late to hold so many earlier copies of it.
+        """
+        order = np.argsort(stretch, kind="stable")
+        ordered, wanted = stretch[order], np.sort(item)
+        copies = np.searchsorted(wanted, ordered, "right") - np.searchsorted(wanted, ordered)
+        earlier = np.arange(len(order)) - copies
+        repeated = earlier >= np.searchsorted(ordered, ordered)
+        since = np.maximum(order - len(item) + 1, (order[np.maximum(earlier, 0)] + 1) * repeated)
+
+        weights = self._weights(stretch)
+        gained = np.bincount(since, weights[order], len(stretch))
+        sums, starts = bounds_of(weights), np.arange(passages)
+        common = np.cumsum(gained)[starts] - sums[starts]
+        own = sums[np.minimum(starts + len(item), len(stretch))] - sums[starts]
+        return common / (own + self._weights(item).sum() - common)

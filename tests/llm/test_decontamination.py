@@ -1,5 +1,9 @@
 """SimHash windows and the Hamming index against brute force, and planted leaks."""
 
+from collections import Counter
+from math import floor, log2
+from random import Random
+
 import numpy as np
 import pytest
 
@@ -15,6 +19,36 @@ def benchmark(spark, items):
     return frame(spark, "item_id long, text string", items)
 
 
+def compare_all_passages(docs, items, settings):
+    """The leaks among lists of words, from every passage and every item."""
+
+    def shingles(listed):
+        size = settings.shingle_words
+        return Counter(tuple(listed[i : i + size]) for i in range(max(len(listed) - size + 1, 1)))
+
+    holders = Counter(shingle for item in items for shingle in shingles(item))
+    common = {s: min(1 + floor(log2(len(items) / n)), 8) for s, n in holders.items() if n > 1}
+
+    def weight(counts):
+        return sum(common.get(shingle, 8) * count for shingle, count in counts.items())
+
+    leaks = []
+    for item_id, item in enumerate(items):
+        wanted = shingles(item)
+        for doc_id, doc in enumerate(docs):
+            passages = (shingles(doc[start : start + len(item)]) for start in range(len(doc)))
+            scores = [weight(passage & wanted) / weight(passage | wanted) for passage in passages]
+            if len(item) >= settings.min_words and max(scores) >= settings.threshold:
+                leaks.append((doc_id, item_id, scores.index(max(scores)), max(scores)))
+    return sorted(leaks)
+
+
+def leaks_among(spark, docs, items, settings=LeakSettings()):
+    docs, items = (list(enumerate(map(" ".join, each))) for each in (docs, items))
+    found = find_leaks(texts(spark, docs).coalesce(1), benchmark(spark, items), settings)
+    return values(found, "doc_id", "inline(leaks)")
+
+
 @pytest.fixture
 def items(spark):
     odd = [(0, " ".join(ITEMS[0])), (50, None), (51, ""), (52, "th"), (None, prose("no id", 20))]
@@ -74,6 +108,37 @@ def test_most_items_with_a_changed_word_are_found(spark, items):
     assert all(doc == item and 0.5 <= similarity < 1 for doc, item, _, similarity in found)
 
 
+def test_edited_and_shortened_items_are_found_as_by_comparing_all_passages(spark):
+    listed = [ITEMS[n] for n in range(12)]
+    docs = [
+        words(n, 7) + quote + words(-n, n % 3 * 5)
+        for n, item in enumerate(listed)
+        for quote in (
+            edited(item, n, 1),
+            edited(item, n, 2),
+            item[: len(item) * 4 // 5],
+            item[:4] + item[5:],
+            [*item[:4], "added", *item[4:]],
+        )
+    ]
+    expected = compare_all_passages(docs, listed, LeakSettings())
+    assert len(expected) > 40
+    assert leaks_among(spark, docs, listed) == expected
+
+
+@pytest.mark.parametrize(
+    "settings",
+    [LeakSettings(), LeakSettings(threshold=0.3, min_words=1), LeakSettings(shingle_words=1)],
+)
+def test_repeated_and_shared_shingles_count_as_by_comparing_all_passages(spark, settings):
+    draw = Random(0)
+    listed = [draw.choices("abc", k=length) for length in range(1, 21)]
+    docs = [draw.choices("abc", k=length) for length in range(1, 90, 2)]
+    expected = compare_all_passages(docs, listed, settings)
+    assert expected
+    assert leaks_among(spark, docs, listed, settings) == expected
+
+
 def test_an_instruction_that_all_items_share_is_no_leak(spark):
     instruction = " ".join(words("instruction", 40))
     shared = benchmark(spark, [(n, f"{instruction} {prose(n, 12, 'bb')}") for n in range(200)])
