@@ -139,6 +139,13 @@ def test_repeated_and_shared_shingles_count_as_by_comparing_all_passages(spark,
     assert leaks_among(spark, docs, listed, settings) == expected
 
 
+def test_a_document_that_is_most_of_an_item_is_a_leak(spark):
+    item = words("long item", 51)
+    docs = [item[:50], item[1:], item[9:43], item[5:32], item[5:31]]
+    expected = [(n, 0, 0, shingles / 49) for n, shingles in enumerate([48, 48, 32, 25])]
+    assert leaks_among(spark, docs, [item]) == expected
+
+
 def test_an_instruction_that_all_items_share_is_no_leak(spark):
     instruction = " ".join(words("instruction", 40))
     shared = benchmark(spark, [(n, f"{instruction} {prose(n, 12, 'bb')}") for n in range(200)])
