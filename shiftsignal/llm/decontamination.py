@@ -3,7 +3,7 @@
 A passage starts at any word of a document, and has as many words as the item unless the document
 ends first. It is compared with the item by the weighted Jaccard similarity of their word shingles.
 Shingles that many items share, such as instructions, weigh less. Case, punctuation and white space
-do not matter.
+do not matter. In scripts without spaces, such as Chinese, every letter counts as a word.
 
 A passage can only reach the threshold if it holds that share of the item's weight. An index of the
 items' shingles finds all places where so much comes together, and only those are compared. The
@@ -18,6 +18,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from unicodedata import east_asian_width
 from uuid import uuid4
 
 import numpy as np
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 
 from shiftsignal.functions.frames import aggregate, union_all
 from shiftsignal.llm.arrays import bounds_of, locate, ranges
-from shiftsignal.llm.texts import Hashes, plain_words, text_udf
+from shiftsignal.llm.texts import Hashes, plain_words, split_words, text_udf
 from shiftsignal.sources.scratch import materialize
 
 MAX_WEIGHT = 8
@@ -46,13 +47,16 @@ class LeakSettings:
     Attributes:
         shingle_words: The length of the shingles by which passages are found and compared.
         threshold: The least weighted similarity of a leak; above 0.
-        min_words: Shorter items, such as "yes", occur by chance and prove no leak.
+        min_words: An item with so many runs of letters and digits is searched for.
+        min_letters: So is one with so many letters and digits, where an East Asian syllable counts
+            as three. Items with neither, such as "yes", occur by chance and prove no leak.
         shard_chars: The amount of benchmark text in one index, which bounds what a task is sent.
     """
 
     shingle_words: int = 3
     threshold: float = 0.5
     min_words: int = 5
+    min_letters: int = 20
     shard_chars: int = 500_000
 
 
@@ -128,7 +132,7 @@ def _learn_weights(items: DataFrame, item_count: int, shingle_words: int) -> _We
     """
 
     def features(texts: list[str]) -> pa.Array:
-        shingles = plain_words(texts).shingles(shingle_words)
+        shingles = split_words(texts).shingles(shingle_words)
         distinct = [np.unique(shingles.of(i)).view(np.int64) for i in range(len(texts))]
         return pa.array(distinct, pa.list_(pa.int64()))
 
@@ -139,6 +143,11 @@ def _learn_weights(items: DataFrame, item_count: int, shingle_words: int) -> _We
     return _Weights(common["feature"].to_numpy(), common["weight"].to_numpy())
 
 
+def _letters(text: str) -> int:
+    """The number of letters and digits; a wide one is a whole syllable, and counts as three."""
+    return sum(3 if east_asian_width(letter) == "W" else 1 for letter in text if letter.isalnum())
+
+
 class _Matcher:
     """The index over one shard of the benchmark; called with texts, it gives their leaks."""
 
@@ -150,17 +159,19 @@ class _Matcher:
     ):
         # An item with fewer words than a shingle is one shingle of its own size.
         by_size = defaultdict(list)
-        for item, length in zip(items, plain_words([text for _, text in items]).lengths):
-            if length >= max(settings.min_words, 1):
+        texts = [text for _, text in items]
+        measured = zip(items, plain_words(texts).lengths, split_words(texts).lengths)
+        for item, runs, length in measured:
+            if runs and (runs >= settings.min_words or _letters(item[1]) >= settings.min_letters):
                 by_size[min(length, settings.shingle_words)].append(item)
         self._indexes = []
         for size, members in by_size.items():
             item_ids, texts = zip(*members)
-            index = _ShingleIndex(plain_words(texts).shingles(size), weights, settings.threshold)
+            index = _ShingleIndex(split_words(texts).shingles(size), weights, settings.threshold)
             self._indexes.append((size, item_ids, index))
 
     def __call__(self, texts: list[str]) -> pa.Array:
-        words = plain_words(texts)
+        words = split_words(texts)
         leaks: list[list[tuple]] = [[] for _ in texts]
         for size, item_ids, index in self._indexes:
             for (text, item), passage in index.best_passages(words.shingles(size)).items():

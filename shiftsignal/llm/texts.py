@@ -22,6 +22,18 @@ SLICE_ROWS = 1 << 12
 # The base of the polynomial hashes. It is odd, and so has an inverse modulo 2**64.
 _BASE = 0x9E3779B97F4A7C15
 
+# The code points at which the scripts without spaces between their words start and stop, in order.
+_UNSPACED = (
+    *(0x0E00, 0x0F00),  # Thai and Lao
+    *(0x1000, 0x10A0),  # Myanmar
+    *(0x1780, 0x1800),  # Khmer
+    *(0x3000, 0x3130),  # Kana and Bopomofo
+    *(0x31A0, 0xA4D0),  # Their extensions, Han and Yi
+    *(0xF900, 0xFB00),  # Han compatibility forms
+    *(0xFF66, 0xFFA0),  # Half-width kana
+    *(0x20000, 0x40000),  # Rare Han
+)
+
 
 def slices(column: pa.Array) -> Iterator[tuple[slice, list[str]]]:
     """Consecutive ranges of rows with their texts. Null is empty; broken UTF-8 becomes U+FFFD."""
@@ -60,10 +72,16 @@ class Characters:
         alphabet = np.arange(self.codes.max(initial=0) + 1, dtype=np.uint32)
         return test(alphabet.view("U1")).take(self.codes)
 
-    def runs(self, inside: np.ndarray) -> "Hashes":
-        """A hash of every run of characters marked ``inside``; line feeds must not be marked."""
+    def runs(self, inside: np.ndarray, alone: np.ndarray | None = None) -> "Hashes":
+        """A hash of every run of characters marked ``inside``; line feeds must not be marked.
+
+        A character that is also marked ``alone`` is a run of its own.
+        """
         size = len(self.codes)
-        starts = np.flatnonzero(np.diff(inside, prepend=False) & inside)
+        breaks = np.diff(inside, prepend=False)
+        if alone is not None:
+            breaks |= alone | np.roll(alone, 1)
+        starts = np.flatnonzero(breaks & inside)
         powers = np.cumprod(np.full(size, _BASE, np.uint64))
         sums = np.add.reduceat((self.codes + 1) * inside * powers, starts)
         unshifted = sums * powers[size - 1 - starts] * pow(_BASE, -size, 1 << 64)
@@ -113,3 +131,13 @@ def plain_words(texts: Sequence[str]) -> Hashes:
     """The runs of letters and digits, in lower case; punctuation only separates them."""
     characters = Characters([text.lower() for text in texts])
     return characters.runs(characters.where(np.strings.isalnum))
+
+
+def split_words(texts: Sequence[str]) -> Hashes:
+    """Like ``plain_words``, but in scripts without spaces, such as Chinese, a letter is a word."""
+
+    def unspaced(alphabet: np.ndarray) -> np.ndarray:
+        return np.searchsorted(_UNSPACED, alphabet.view(np.uint32), "right") % 2 == 1
+
+    characters = Characters([text.lower() for text in texts])
+    return characters.runs(characters.where(np.strings.isalnum), characters.where(unspaced))

@@ -146,6 +146,26 @@ def test_a_document_that_is_most_of_an_item_is_a_leak(spark):
     assert leaks_among(spark, docs, [item]) == expected
 
 
+def test_long_items_of_few_words_are_found_but_trivial_ones_are_not(spark):
+    # Questions and answers made up for the test.
+    chinese = "一列火车每小时行驶八十公里，五小时后它一共行驶了多少公里？"
+    japanese, thai = "日本で一番高い山は何ですか", "แม่น้ำสายใดยาวที่สุดในประเทศไทย"
+    english = "Define electroencephalographic hypersynchrony"
+    listed = [chinese, japanese, thai, english, "以上都不对", "none of these"]
+    docs = [
+        f"请问{chinese}答案是四百",
+        f"请问{chinese.replace('八', '九')}答案是四百五十",
+        f"では{japanese}と聞いた",
+        f"ถาม{thai}ตอบ",
+        f"First: {english}. Then rest.",
+        "以上都不对, none of these",
+    ]
+    found = leaks_among(spark, [[doc] for doc in docs], [[item] for item in listed])
+    assert [(doc, item, similarity == 1) for doc, item, _, similarity in found] == [
+        (0, 0, True), (1, 0, False), (2, 1, True), (3, 2, True), (4, 3, True)
+    ]
+
+
 def test_an_instruction_that_all_items_share_is_no_leak(spark):
     instruction = " ".join(words("instruction", 40))
     shared = benchmark(spark, [(n, f"{instruction} {prose(n, 12, 'bb')}") for n in range(200)])
