@@ -7,6 +7,9 @@ The tree is grown from the root, one level of path segments at a time:
 - frequent siblings whose share of bad labels is statistically like their parent's merge into one
   branch, ``~``, and their subtrees are pooled. Those that differ keep their name.
 
+Every branch grows to the end of its paths. Segments that all its URLs share take one step together,
+and so do all the remaining ones once too few URLs go on for any segment to be frequent.
+
 A template is rejected if its smoothed share of bad labels is high. Only DataFrame functions are
 used. URLs are counted by shape before anything else, and every join on a host or parent is salted.
 """
@@ -18,7 +21,7 @@ from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame
 
-from shiftsignal.functions.frames import aggregate, derive, project
+from shiftsignal.functions.frames import aggregate, derive, project, union_all
 from shiftsignal.functions.text import literal, one_of
 from shiftsignal.llm.joins import with_totals
 from shiftsignal.sources.scratch import materialize
@@ -54,14 +57,14 @@ class TemplateSettings:
     """How the tree generalises and rejects.
 
     Attributes:
-        depth: The number of levels; all deeper segments together are the wildcard ``**``.
+        depth: If given, the number of levels; all deeper segments together are the wildcard ``**``.
         min_urls: A segment with fewer URLs is a variable.
         significance: By so many standard errors a branch must differ from its parent to stay apart.
         smoothing: The weight, in labels, of the rest of the host and of the rest of the corpus.
         reject_purity: The smoothed share of bad labels above which a template is blocked.
     """
 
-    depth: int = 6
+    depth: int | None = None
     min_urls: int = 5
     significance: float = 2.5
     smoothing: float = 4.0
@@ -106,7 +109,7 @@ def judge_urls(
     )
 
 
-def _parsed(pages: DataFrame, depth: int) -> DataFrame:
+def _parsed(pages: DataFrame, depth: int | None) -> DataFrame:
     host, path = (f"regexp_extract(nvl(url, ''), {_HOST_AND_PATH}, {group})" for group in (1, 2))
     split = project(
         pages,
@@ -116,19 +119,21 @@ def _parsed(pages: DataFrame, depth: int) -> DataFrame:
         path=path,
         part=f"pmod(hash(page_id, url), {_PARTS})",
     )
-    shallow = f"regexp_replace(path, '(?s)^((?:/++[^/]++){{{depth}}})/++.+', '$1/**')"
-    general = f"regexp_replace(regexp_replace({shallow}, {_HEX_ID}, '{{id}}'), '[0-9]+', '{{n}}')"
+    kept = "path"
+    if depth is not None:
+        kept = f"regexp_replace(path, '(?s)^((?:/++[^/]++){{{depth}}})/++.+', '$1/**')"
+    general = f"regexp_replace(regexp_replace({kept}, {_HEX_ID}, '{{id}}'), '[0-9]+', '{{n}}')"
     return derive(split, shape=f"trim(BOTH '/' FROM regexp_replace({general}, '//+', '/'))")
 
 
 def _templates(shapes: DataFrame, settings: TemplateSettings) -> DataFrame:
     """The ``template`` of each shape, and the template's smoothed share of bad labels."""
-    levels, corpus_share = shapes.selectExpr(
-        "nvl(max(size(split(shape, '/'))), 0)", "nvl(sum(bad) / (sum(labelled) + 1), 0D)"
-    ).first()
-    tree = derive(shapes, template="''")
-    for level in range(levels):
-        tree = materialize(_grown(tree, level, settings))
+    corpus_share = shapes.selectExpr("nvl(sum(bad) / (sum(labelled) + 1), 0D)").first()[0]
+    growing, finished = derive(shapes, template="''", ahead="shape"), []
+    while not growing.where("ahead != ''").isEmpty():
+        finished.append(growing.where("ahead = ''"))
+        growing = materialize(_grown(growing, settings))
+    tree = union_all([*finished, growing])
 
     tree = with_totals(tree, ["host", "template"], spread_by="shape, part", **_sums("own"))
     tree = with_totals(tree, ["host"], spread_by="shape, part", **_sums("host"))
@@ -139,12 +144,22 @@ def _templates(shapes: DataFrame, settings: TemplateSettings) -> DataFrame:
     return project(tree, "host", "shape", "part", "template", purity=purity)
 
 
-def _grown(tree: DataFrame, level: int, settings: TemplateSettings) -> DataFrame:
-    """Extend each template by the branch that its next segment joins."""
-    nodes = derive(tree, segment=f"split_part(shape, '/', {level + 1})")
+def _grown(tree: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """The shapes with segments ``ahead``, each template extended by the branch that they join."""
+    nodes = derive(tree, segment="substring_index(ahead, '/', 1)")
     parent = ["host", "template"]
     nodes = with_totals(nodes, [*parent, "segment"], spread_by="shape, part", **_sums("own"))
-    nodes = with_totals(nodes, parent, spread_by="shape, part", **_sums("all"))
+    # The leading segments that the first and the last path share are those that all share.
+    first, last = (f"split({end}(ahead || '/'), '/')" for end in ("min", "max"))
+    alike = f"zip_with({first}, {last}, (one, other) -> one <=> other AND one != '')"
+    nodes = with_totals(
+        nodes,
+        parent,
+        spread_by="shape, part",
+        **_sums("all"),
+        deeper_urls="sum(if(ahead != '', urls, 0))",
+        shared=f"int(array_position({alike}, false)) - 1",
+    )
 
     # The variance of the branch's bad labels, had it drawn its labels from the parent's at random.
     share = "try_divide(all_bad, all_labelled)"
@@ -152,12 +167,18 @@ def _grown(tree: DataFrame, level: int, settings: TemplateSettings) -> DataFrame
     variance = f"own_labelled * {share} * (1 - {share}) * {undrawn}"
     surprise = f"abs(own_bad - own_labelled * {share}) - 0.5"
     differs = f"{surprise} > {settings.significance} * sqrt({variance})"
+    few = f"deeper_urls < {settings.min_urls}"
+    steps = f"if({few}, size(split(ahead, '/')), greatest(shared, 1))"
+    taken = "substring_index(ahead, '/', steps)"
     branch = f"""CASE
-        WHEN segment = '' THEN ''
-        WHEN own_urls < {settings.min_urls} THEN '/*'
-        WHEN own_urls = all_urls OR {differs} THEN '/' || segment
+        WHEN own_urls < {settings.min_urls} THEN repeat('/*', steps)
+        WHEN own_urls = all_urls OR {differs} THEN '/' || {taken}
         ELSE '/~' END"""
-    return derive(nodes, template=f"template || {branch}").select(*tree.columns)
+    return derive(
+        derive(nodes.where("ahead != ''"), steps=steps),
+        template=f"template || {branch}",
+        ahead=f"substring(ahead, length({taken}) + 2)",
+    ).select(*tree.columns)
 
 
 def _sums(prefix: str) -> dict[str, str]:

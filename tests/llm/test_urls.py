@@ -53,6 +53,26 @@ def test_templates_generalise_merge_and_reject(spark):
     ]
 
 
+def test_branches_are_told_apart_at_any_depth(spark):
+    stems = {"seven.test": "/a/b/c/d/e/f", "long.test": "/a" * 5_000}
+    rows = [
+        (n, f"http://{host}{stem}/{name}/{n}", bad)
+        for host, stem in stems.items()
+        for name, bad in (("news", 0), ("news-ads", 1))
+        for n in range(30)
+    ]
+    rows += [(0, "http://seven.test/a/b", None), (0, "http://rare.test" + "/a" * 5_000, None)]
+    judged = judge_urls(pages(spark, rows))
+    # The page that ends at /a/b makes "c" one branch among others, and it is like its parent.
+    stems["seven.test"] = "/a/b/~/d/e/f"
+    assert values(judged.groupBy("host", "template", "verdict").count()) == sorted([
+        *((host, f"{stem}/news/{{n}}", "allow", 30) for host, stem in stems.items()),
+        *((host, f"{stem}/news-ads/{{n}}", "block", 30) for host, stem in stems.items()),
+        ("seven.test", "/a/b", "allow", 1),
+        ("rare.test", "/*" * 5_000, "allow", 1),
+    ])
+
+
 def test_suspect_words_block_a_host_unless_its_labels_say_otherwise(spark):
     # Made-up hosts, each with the label of its pages and their number.
     hosts = {
