@@ -10,6 +10,11 @@ def literal(text: str) -> str:
     return "'" + re.sub(r"[\\']|(?<=\$)\{", r"\\\g<0>", text) + "'"
 
 
+def quoted(column: str) -> str:
+    """A column's name as SQL reads it, whatever characters it holds."""
+    return "`" + column.replace("`", "``") + "`"
+
+
 def one_of(value: str, texts: Iterable[str]) -> str:
     """Whether ``value`` equals one of the texts."""
     listed = ", ".join(map(literal, texts))
