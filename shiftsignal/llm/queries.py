@@ -3,20 +3,28 @@
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shiftsignal.functions.arithmetic import double
 from shiftsignal.functions.frames import aggregate, derive, project
+from shiftsignal.functions.ranks import with_places
+from shiftsignal.functions.text import literal
 from shiftsignal.llm import (
     bpe,
     chat,
     decontamination,
     jaccard,
     language,
+    merkle,
+    mixing,
     neighbours,
     pii,
     quality,
     toxicity,
     urls,
+    whitening,
 )
+from shiftsignal.sources.scratch import materialize
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 
@@ -55,6 +63,37 @@ SELECT doc_id, min(origin) AS class_id,
 FROM reached GROUP BY doc_id
 """
 
+# What ``source_mix`` returns, for DuckDB. The level is the highest that results from clamping the
+# sources in the order in which they fill up, and each source's documents are sorted as a whole.
+SOURCE_MIX_SQL = r"""
+WITH measured AS (
+    SELECT doc_id, source,
+        len(regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')) AS size,
+        ('0x' || md5(concat_ws(':', '0', doc_id, text))[:15])::BIGINT AS draw
+    FROM documents
+), sources AS (
+    SELECT source, sum(size)::BIGINT AS source_size,
+        (row_number() OVER (ORDER BY source NULLS LAST) - 1) % 3 + 1 AS weight
+    FROM measured GROUP BY source
+), levels AS (
+    SELECT (sum(source_size) OVER () - 3 * (sum(source_size) OVER filled - source_size))
+        / (sum(weight) OVER () - (sum(weight) OVER filled - weight)) AS level
+    FROM sources WINDOW filled AS (ORDER BY source_size / weight ROWS UNBOUNDED PRECEDING)
+), targets AS (
+    SELECT *, least(3 * source_size, weight * level) AS target,
+        coalesce(floor(target / nullif(source_size, 0)), 0)::BIGINT AS whole,
+        target - whole * source_size AS rest
+    FROM sources, (SELECT max(level) AS level FROM levels)
+), counted AS (
+    SELECT doc_id, size, source_size, target, m.source, whole + (
+        sum(size) OVER (PARTITION BY m.source ORDER BY draw)
+        - sum(size) OVER (PARTITION BY m.source, draw) / 2 < rest
+    )::INT AS copies
+    FROM measured m JOIN targets t ON m.source IS NOT DISTINCT FROM t.source
+)
+SELECT doc_id, size, source_size, target, size * copies AS taken, copies, source FROM counted
+"""
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``<folder>/<name>.parquet``."""
@@ -175,5 +214,49 @@ def language_guesses(spark: SparkSession, folder: str) -> DataFrame:
     return guesses.selectExpr("doc_id", f"{held_out} AS held_out", "lang_pred", "score")
 
 
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's value on the 32 main components, on a grid of 1/64, at a variance of 1."""
+    vectors = read_table(spark, folder, "embeddings")
+    settings = whitening.WhiteningSettings(components=32, scale=64, offset=1_000_000)
+    model = whitening.fit(vectors, settings)
+    shares = f"CAST(array({', '.join(map(double, model.explained))}) AS array<double>)"
+    return project(
+        model.transform(vectors).selectExpr("vec_id", "deviation", "posexplode(whitened)"),
+        "vec_id",
+        component="pos + 1",
+        n=f"{model.count}L",
+        deviation="deviation",
+        whitened="col",
+        explained=f"get({shares}, pos)",
+        identity_error=double(model.identity_error(vectors)),
+    )
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """The words taken from each document by a mix as large as the corpus, of three epochs at most.
+
+    In the order of their names, with null last, the sources weigh 1, 2, 3, 1, 2, 3 and so on.
+    """
+    docs = read_table(spark, folder, "documents")
+    sources = materialize(docs.select("source").distinct())
+    in_order = with_places(sources, [], [F.asc_nulls_last("source")])
+    weights = project(in_order, "source", weight="place % 3 + 1")
+    return mixing.plan_mix(docs, weights, mixing.MixSettings(budget=1, max_epochs=3)).shares()
+
+
+def manifest_audit(docs: DataFrame, copy: DataFrame) -> DataFrame:
+    """Build the documents' manifest, and tell for each whether a copy of them holds it intact."""
+    manifest = merkle.build(docs)
+    siblings = "array_join(transform(proof, step -> step.before || step.after), '')"
+    return project(
+        manifest.verify(copy),
+        *("doc_id", "leaf", "subroot"),
+        root=literal(manifest.root or ""),
+        proof_sha256=f"sha2({siblings}, 256)",
+        folded_root="folded_root",
+        verified="verified",
+    )
+
+
 def _in_fold(fold: int, folds: int) -> str:
     return f"(crc32(string(doc_id)) % {folds} = {fold})"
