@@ -5,9 +5,22 @@ from datetime import datetime
 import pytest
 
 from shiftsignal.functions.dates import months_before
-from shiftsignal.operators import reviews
+from shiftsignal.functions.frames import derive
+from shiftsignal.operators import cases, reviews
+from shiftsignal.operators.sessions import paired_session_days
 from shiftsignal.plans import dashboard, history
-from tests.builders import dates, day, frame, punch, setting, shifts, values, workforce
+from tests.builders import (
+    dates,
+    day,
+    frame,
+    punch,
+    records,
+    setting,
+    shifts,
+    table,
+    values,
+    workforce,
+)
 
 YEAR = dates("2024-06-03", "2025-05-30")
 STEADY = [row for emp_id in "abc" for row in shifts(emp_id, YEAR)]
@@ -78,6 +91,35 @@ def test_a_recent_role_change_and_illness_are_flagged(spark):
     ]
 
 
+def test_the_evidence_lists_a_cases_findings_beside_those_of_its_peers(spark):
+    on, earlier = day("2025-05-06"), day("2025-01-07")
+    punches = [punch("case", on, at) for at in ("08:00", "08:10", "09:00", "09:10", "10:00:30")]
+    punches += [punch("case", on, "10:10", door_id="Remote")] * 2 + [punch("case", earlier)]
+    punches += shifts("case", [day("2025-05-07")]) + shifts("usual", [on])
+    punches += shifts("brief", [on], end="09:30") + shifts("stranger", [on], end="09:30")
+    standing = [("case", "Sales", 71, "High Risk"), ("stranger", "Lab", 0, "Low Risk")]
+    standing += [(emp_id, "Sales", 5, "Low Risk") for emp_id in ("usual", "brief")]
+    columns = "emp_id string, department string, risk_score int, risk_type string"
+    scores = derive(
+        frame(spark, columns, standing),
+        client_id="'acme'",
+        emp_role="'Clerk'",
+        peer_group_type="'dept_only'",
+        recent_start="DATE '2025-03-01'",
+        recent_end="DATE '2025-05-30'",
+    )
+    together = records(spark, {"client_id": "acme", "emp_id": "case", "work_day": on})
+    rows = table(spark, "attendance", punches)
+    evidence = cases.case_evidence(scores, paired_session_days(rows), together, rows)
+
+    alone = [(finding, 0) for finding in ("door_mismatch", "pingpong", "remote", "shared_arrival")]
+    assert values(evidence, "finding", "peers_alike") == [*alone, ("short_day", 1)]
+    times = "08:00:00,08:10:00,09:00:00,09:10:00,10:00:30,10:10:00"
+    assert set(values(evidence.drop("finding", "peers_alike"))) == {
+        ("acme", "case", on, 71, "High Risk", 3, 30, times, 2)
+    }
+
+
 def test_the_dashboard_is_listed_by_any_combination_of_filters(spark, warehouse):
     fading = shifts("fading", YEAR[:-22] + YEAR[-22::4], department="Lab")
     dashboard.publish_dashboard(warehouse, workforce(spark, STEADY + fading))

@@ -11,7 +11,7 @@ from shiftsignal.parameters import FRAUD_MODEL
 from shiftsignal.queries import fraud as fraud_queries
 from shiftsignal.queries.expected import expected_sql
 from shiftsignal.schemas import WINDOW_BOUNDS
-from tests.builders import day, frame, records, seconds, settings, table, values
+from tests.builders import day, frame, records, seconds, setting, settings, table, values
 
 
 @pytest.fixture(scope="module")
@@ -150,6 +150,22 @@ def test_percentile_steps(spark, defaults):
     assert percentiles == [pytest.approx((59.8, 69.1, 0, 100, 0))]
 
 
+def test_each_conversion_scores_the_same_zscores_its_own_way(spark, defaults):
+    scores = derive(scored_zscores(spark, defaults, 2.0, 1.4, 0.3, -1.0, 0.0), emp_id="'e'")
+    shown = ("conversion", "risk_score", "risk_type", "plain_score", "level_changed")
+    # The weights are 35, 25 and 15 of 95. Two percentiles of 90 or more earn a bonus of 3.
+    assert values(fraud.by_conversion(scores, defaults), *shown) == [
+        ("linear", 63, "High Risk", 67, False),  # 90, 78 and 56
+        ("normal", 73, "High Risk", 67, False),  # 97.7, 91.9 and 61.8
+        ("stepped", 67, "High Risk", 67, False),  # 97.7, 84.1 and 56
+        ("strict", 39, "Low Risk", 67, True),  # 84.1, 28 and 6
+    ]
+    steep = settings(spark, setting("acme", "fraud_risk_percentile_slope", "200"))
+    linear = fraud.by_conversion(scores, steep).where("conversion = 'linear'")
+    # Three percentiles of 100 give 78.9 points, and a bonus of 5.
+    assert values(linear, *shown) == [("linear", 84, "Critical Risk", 67, True)]
+
+
 def test_peers_without_spread_give_way_to_the_whole_client(spark):
     rows = [("acme", emp, "Lab", "Clerk", 3, 0.1) for emp in "abc"]
     rows.append(("acme", "d", "Sales", "Clerk", 3, 0.5))
