@@ -10,12 +10,21 @@ from shiftsignal.learning import classifiers
 from shiftsignal.learning.outcomes import OUTCOMES, with_label
 from shiftsignal.operators.dashboards import FILTERS
 from shiftsignal.operators.settings import Settings
-from shiftsignal.plans import absences, client_calls, configure, dashboard, history, loads, rescore
+from shiftsignal.plans import (
+    absences,
+    client_calls,
+    configure,
+    dashboard,
+    history,
+    loads,
+    purge,
+    rescore,
+)
 from shiftsignal.queries.catalog import all_queries
 from shiftsignal.schemas import EMPLOYEE
 from shiftsignal.session import build_session
 from shiftsignal.sources.tables import Tables
-from shiftsignal.sources.warehouse import Warehouse
+from shiftsignal.sources.warehouse import Warehouse, client_list
 from shiftsignal.streaming import ingest, punches
 from shiftsignal.streaming.runner import read_arrivals
 
@@ -27,6 +36,9 @@ _LISTINGS = {
     "flight-listing": client_calls.flight_listing,
 }
 
+# The tables that a stream writes through Spark's own sink.
+_SINKS = {"ingested_punches": ingest.ingested_punches, "ingested_rejects": ingest.ingested_rejects}
+
 # Each stream and the table whose rows land in its folder.
 _STREAM_INPUTS = {
     "staged-rows": "attendance_staging",
@@ -79,6 +91,14 @@ def _rescore(warehouse: Warehouse, options: Options) -> None:
     rescore.rescore(warehouse, options.generation, options.clients or None)
 
 
+def _purge(warehouse: Warehouse, options: Options) -> None:
+    """Remove clients' punches and all that follows from them, and print the unused folders."""
+    purge.purge_clients(warehouse, client_list(warehouse.spark, options.clients))
+    for table in purge.PURGED_TABLES:
+        for folder in warehouse.unused_folders(table):
+            print(folder)
+
+
 def _report(warehouse: Warehouse, options: Options) -> DataFrame:
     """Read one client's stored report."""
     if options.report in _LISTINGS:
@@ -140,11 +160,13 @@ def _stream(warehouse: Warehouse, options: Options) -> None:
 
 def _table(warehouse: Warehouse, options: Options) -> DataFrame:
     """Read the current rows of a stored table."""
+    if options.name in _SINKS:
+        return _SINKS[options.name](warehouse)
     return warehouse.read(options.name)
 
 
 def _compact(warehouse: Warehouse, options: Options) -> None:
-    """Rewrite a table as one run, and print the folders that are no longer read."""
+    """Rewrite a table as a whole, and print the folders that are no longer read."""
     warehouse.compact(options.name)
     for folder in warehouse.unused_folders(options.name):
         print(folder)
@@ -195,6 +217,7 @@ def _parser() -> argparse.ArgumentParser:
     scoring.add_argument("clients", nargs="*", help="all clients if none is named")
     for scorer in (load, scoring):
         scorer.add_argument("--generation", choices=rescore.GENERATIONS, default="v2")
+    command("purge", _purge).add_argument("clients", nargs="+")
     report = command("report", _report)
     report.add_argument("report", choices=[*rescore.REPORTS, *_LISTINGS])
     report.add_argument("client")

@@ -3,8 +3,9 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, GroupedData, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def _named(expressions: Mapping[str, str]) -> list[str]:
@@ -33,6 +34,11 @@ def aggregate(rows: DataFrame, keys: Sequence[str], /, **aggregates: str) -> Dat
     return summarize(rows.groupBy(*keys), **aggregates)
 
 
+def observe(rows: DataFrame, observation: Observation, aggregates: Mapping[str, str]) -> DataFrame:
+    """The same rows, which leave the named aggregates in ``observation`` as they pass."""
+    return rows.observe(observation, *map(F.expr, _named(aggregates)))
+
+
 def fan_out(
     rows: DataFrame, kept: Sequence[str], variants: Iterable[Mapping[str, str]]
 ) -> DataFrame:
@@ -75,3 +81,9 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def literal_rows(spark: SparkSession, rows: Iterable[Mapping[str, str]]) -> DataFrame:
     """A few rows given as SQL literals. Unlike ``createDataFrame`` it needs no Python workers."""
     return fan_out(spark.range(1, numPartitions=1), [], rows)
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table without rows, which the optimizer removes from any plan that uses it."""
+    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
+    return spark.range(1).selectExpr(*nulls).where("false")

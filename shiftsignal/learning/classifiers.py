@@ -4,6 +4,7 @@ One model serves all clients. It sees behaviour only: never an id, a review date
 """
 
 import logging
+from uuid import uuid4
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftsignal.functions.arithmetic import clamp, double
-from shiftsignal.functions.frames import aggregate, derive, project
+from shiftsignal.functions.frames import aggregate, derive, literal_rows, project
 from shiftsignal.functions.text import literal
 from shiftsignal.learning.outcomes import AUC, score_histogram
 from shiftsignal.operators.flight import SIGNALS
@@ -103,7 +104,10 @@ def train(warehouse: Warehouse, model: str, labelled: DataFrame) -> DataFrame:
     predicted = predict(fitted, rows)
     with warehouse.run(f"train-{model}") as run, parallel_actions(warehouse.spark) as submit:
         writer = fitted.write().session(warehouse.spark)
-        submit(writer.save, _model_path(warehouse, model, run.number))
+        folder = f"models/{model}/{uuid4().hex}"
+        submit(writer.save, warehouse.root / folder)
+        entry = literal_rows(run.spark, [{"model": literal(model), "folder": literal(folder)}])
+        submit(run.upsert, "current_models", entry, ["model"])
         quality = project(held_out_quality(predicted), f"{literal(model)} AS model", "*")
         stored = run.append("model_quality", run.stamped(quality))
         if log.isEnabledFor(logging.INFO):
@@ -113,11 +117,7 @@ def train(warehouse: Warehouse, model: str, labelled: DataFrame) -> DataFrame:
 
 def load_model(warehouse: Warehouse, model: str) -> PipelineModel:
     """The ``flight`` or ``burnout`` model that was trained last, for ``predict``."""
-    run = warehouse.last_run(f"train-{model}")
-    if not run:
+    saved = warehouse.read("current_models").collect() if warehouse.has("current_models") else []
+    if model not in dict(saved):
         raise LookupError(f"No {model} model has been trained yet.")
-    return PipelineModel.load(_model_path(warehouse, model, run))
-
-
-def _model_path(warehouse: Warehouse, model: str, run: int) -> str:
-    return warehouse.root / f"models/{model}/{run}"
+    return PipelineModel.load(warehouse.root / dict(saved)[model])

@@ -6,6 +6,7 @@ not by the client's size, and small enough to travel with each employee. ``is_wo
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shiftsignal import parameters
 from shiftsignal.functions.arithmetic import percent
@@ -15,9 +16,13 @@ from shiftsignal.functions.joins import hash_join, join_by_employee, lookup_join
 from shiftsignal.operators.day_sets import came_on, work_days
 from shiftsignal.operators.settings import Settings
 from shiftsignal.schemas import CLIENT, EMPLOYEE, WINDOWS
+from shiftsignal.session import shuffle_partitions
 
 COVERAGE_COLUMNS = ["calendar_date", "present_emp", "active_emp", "coverage_pct", "is_workday"]
 
+# A task unfolds the days of about so many employees of one client at most.
+EMPLOYEES_PER_TASK = 2000
+
 
 def daily_presence(sessions: DataFrame) -> DataFrame:
     """How many of a client's employees were present, for each day on which any was."""
@@ -139,10 +144,21 @@ def weekday_pattern_calendar(schedules: DataFrame, workdays: DataFrame) -> DataF
     return _day_by_day(employees, workdays, usual=is_usual("calendar_date"))
 
 
+def spread_by_client(employees: DataFrame) -> DataFrame:
+    """Send employees to the task of their client's bucket, so that it writes few buckets' files.
+
+    Those of a large client, by its ``active_emp``, are dealt over that task and the next ones.
+    """
+    tasks = shuffle_partitions(employees.sparkSession)
+    piece = f"pmod(hash(emp_id), ceil(active_emp / {EMPLOYEES_PER_TASK}))"
+    task = f"int(pmod(hash(client_id) + {piece}, {tasks}))"
+    return employees.repartitionById(tasks, F.expr(task))
+
+
 def _day_by_day(employees: DataFrame, workdays: DataFrame, usual: str) -> DataFrame:
-    """Employees are joined and spread evenly before they unfold, so the grid is never shuffled."""
+    """Employees are joined and laid out before they unfold, so the grid is never shuffled."""
     dates = derive(
-        lookup_join(employees, workdays).repartition(*EMPLOYEE),
+        spread_by_client(lookup_join(employees, workdays)),
         calendar_date="explode(sequence(calendar_start, calendar_end))",
     )
     return project(

@@ -25,15 +25,34 @@ STAGE_INPUTS = {
 # The readiness check asks for more tenure than the period stage, to count only firm baselines.
 FIRM_TENURE_MONTHS = 6
 
-_FRACTIONS = ("presence_pct_r", "presence_pct_b", "absence_pct_r", "absence_pct_b")
-_NUMBERS = ("workdays_r", "presence_r", *_FRACTIONS)
+FRACTIONS = ("presence_pct_r", "presence_pct_b", "absence_pct_r", "absence_pct_b")
+_NUMBERS = ("workdays_r", "presence_r", *FRACTIONS)
 CRITICAL_FIELDS = ("emp_id", "recent_start", *_NUMBERS)
 
 
+def calendar_sizes(clients: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The company calendars and the employee calendars of ``client_spans``, for counting only.
+
+    The first have a row per date of the span, and the second one per date and employee.
+    """
+    dates = "bigint(datediff(calendar_end, calendar_start) + 1)"
+    return (
+        project(clients, "client_id", stands_for=dates),
+        project(clients, "client_id", stands_for=f"{dates} * active_emp"),
+    )
+
+
 def rows_per_client(clients: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per client that occurs anywhere, with its number of rows in each named table."""
+    """One row per client that occurs anywhere, with its number of rows in each named table.
+
+    In a table with the column ``stands_for``, each row counts as so many.
+    """
+
+    def size(rows: DataFrame) -> str:
+        return "sum(stands_for)" if "stands_for" in rows.columns else "count(*)"
+
     sizes = union_all(
-        aggregate(rows, CLIENT, origin=literal(name), size="count(*)")
+        aggregate(rows, CLIENT, origin=literal(name), size=size(rows))
         for name, rows in {**tables, "": clients}.items()
     )
     counts = {name: f"sum(if(origin = {literal(name)}, size, 0))" for name in tables}
@@ -109,7 +128,7 @@ def check_period_metrics(metrics: DataFrame) -> DataFrame:
         {
             "field_name": literal(field),
             "missing": f"{field} IS NULL",
-            "stray": f"{field} < 0 OR {field} > 1" if field in _FRACTIONS else "false",
+            "stray": f"{field} < 0 OR {field} > 1" if field in FRACTIONS else "false",
             "number": f"double({field if field in _NUMBERS else 'NULL'})",
         }
         for field in CRITICAL_FIELDS

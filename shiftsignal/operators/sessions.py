@@ -23,9 +23,6 @@ SESSION_COLUMNS = [
     "any_remote",
 ]
 
-# What has to be known about some punches of a day to merge them with the others.
-PART_COLUMNS = [*EMPLOYEE_DAY, "first_time", "last_time", "in_door", "out_door", "punches"]
-
 # What metrics need. Unlike the doors, the times are aggregated without sorting the punches.
 TIME_COLUMNS = ["first_time", "last_time", "punches"]
 DOOR_COLUMNS = ["in_door", "out_door", "any_remote"]
@@ -49,17 +46,20 @@ PINGPONG_SESSIONS = 3
 BUSY_BADGE_PUNCHES = 100_000
 
 
-def _sessions(
-    rows: DataFrame, first_time: str, last_time: str, in_door: str, out_door: str, punches: str
-) -> DataFrame:
+def daily_sessions(punches: DataFrame) -> DataFrame:
+    """One session per employee and date, from the first punch to the last; also for a stream.
+
+    It has the ``TIME_COLUMNS`` and ``SESSION_COLUMNS``. Punches in the same second are told apart
+    by their doors, so row order never matters.
+    """
     days = aggregate(
-        rows,
+        punches.withColumnRenamed("event_date", "work_day"),
         EMPLOYEE_DAY,
-        first_time=f"min({first_time})",
-        last_time=f"max({last_time})",
-        in_door=f"min(struct({first_time}, {in_door} AS door)).door",
-        out_door=f"max(struct({last_time}, {out_door} AS door)).door",
-        punches=punches,
+        first_time="min(event_time)",
+        last_time="max(event_time)",
+        in_door="min(struct(event_time, door_id)).door_id",
+        out_door="max(struct(event_time, door_id)).door_id",
+        punches="count(*)",
     )
     return derive(
         days,
@@ -70,32 +70,6 @@ def _sessions(
     )
 
 
-def daily_sessions(punches: DataFrame) -> DataFrame:
-    """One session per employee and date, from the first punch to the last.
-
-    It has the ``PART_COLUMNS`` and ``SESSION_COLUMNS``. Punches in the same second are told apart
-    by their doors, so row order never matters.
-    """
-    days = punches.withColumnRenamed("event_date", "work_day")
-    return _sessions(days, "event_time", "event_time", "door_id", "door_id", "count(*)")
-
-
-def revise_sessions(sessions: DataFrame, punches: DataFrame) -> DataFrame:
-    """What ``daily_sessions`` would give for the punches behind ``sessions`` and these ones."""
-    lone_punches = project(
-        punches,
-        *EMPLOYEE,
-        work_day="event_date",
-        first_time="event_time",
-        last_time="event_time",
-        in_door="door_id",
-        out_door="door_id",
-        punches="1L",
-    )
-    parts = lone_punches.unionByName(sessions.select(*PART_COLUMNS))
-    return _sessions(parts, "first_time", "last_time", "in_door", "out_door", "sum(punches)")
-
-
 def single_session_days(sessions: DataFrame) -> DataFrame:
     """Daily sessions in the layout of ``paired_session_days``; such a day has no breaks."""
     return project(

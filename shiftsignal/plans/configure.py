@@ -11,15 +11,18 @@ from shiftsignal.operators.interventions import resolve_bands
 from shiftsignal.operators.settings import global_changes, merge_config
 from shiftsignal.plans.parallel import parallel_actions
 from shiftsignal.sources.scratch import checkpoint
-from shiftsignal.sources.warehouse import Warehouse
+from shiftsignal.sources.warehouse import Run, Warehouse
 
 
 def upsert_settings(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
     """Merge rows into ``risk_config``; returns the new table with the ``action`` taken on each."""
-    merged = checkpoint(merge_config(warehouse.read("risk_config"), changes))
-    with warehouse.run("upsert-settings") as run:
+
+    def merge(run: Run) -> DataFrame:
+        merged = checkpoint(merge_config(run.read("risk_config"), changes))
         run.rewrite("risk_config", merged.drop("action"))
-    return merged
+        return merged
+
+    return warehouse.transact("upsert-settings", merge)
 
 
 def set_values(

@@ -7,7 +7,7 @@ from shiftsignal.operators import burnout, dashboards, flight, history
 from shiftsignal.plans.workforce import Workforce
 from shiftsignal.schemas import EMPLOYEE
 from shiftsignal.sources.scratch import checkpoint
-from shiftsignal.sources.warehouse import Warehouse
+from shiftsignal.sources.warehouse import Run, Warehouse
 
 ALERT_KEY = [*EMPLOYEE, "model", "as_of"]
 ALERT_COLUMNS = [*ALERT_KEY, "department", "risk_score", "risk_type", "previous_type"]
@@ -53,7 +53,11 @@ def raise_alerts(
 ) -> DataFrame:
     """Add the alerts in ``past_scores`` to ``risk_alerts``; returns those not raised before."""
     alerts = join_by_employee(history.level_alerts(scores, months), profiles).select(*ALERT_COLUMNS)
-    if warehouse.has("risk_alerts"):
-        alerts = merge_join(alerts, warehouse.read("risk_alerts"), ALERT_KEY, "anti")
-    with warehouse.run("alerts") as run:
-        return run.append("risk_alerts", run.stamped(alerts))
+
+    def add_new(run: Run) -> DataFrame:
+        new = alerts
+        if run.has("risk_alerts"):
+            new = merge_join(alerts, run.read("risk_alerts"), ALERT_KEY, "anti")
+        return run.append("risk_alerts", run.stamped(new))
+
+    return warehouse.transact("alerts", add_new)

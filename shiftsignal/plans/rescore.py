@@ -11,33 +11,35 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from shiftsignal.functions.frames import aggregate, literal_rows, project
-from shiftsignal.functions.text import literal
+from shiftsignal.functions.frames import aggregate, project
 from shiftsignal.operators import checks, employees, fraud, periods, scoring, window_scores, windows
 from shiftsignal.operators.day_sets import day_sets
 from shiftsignal.operators.interventions import Playbook
 from shiftsignal.operators.settings import Settings
+from shiftsignal.plans.guards import Guard
 from shiftsignal.plans.parallel import parallel_actions
 from shiftsignal.plans.workforce import Workforce
 from shiftsignal.schemas import EMPLOYEE, WINDOW_BOUNDS
 from shiftsignal.sources.scratch import checkpoint
-from shiftsignal.sources.warehouse import Run, Warehouse
+from shiftsignal.sources.warehouse import Reader, Run, Warehouse, client_list
 
 log = logging.getLogger(__name__)
 
 REPORTS = {"flight": "flight_report", "burnout": "burnout_report", "fraud": "fraud_report"}
 SCORE_TABLES = ("window_metrics", "period_metrics", "fraud_metrics", *REPORTS.values())
+CALENDARS = ("employee_calendar", "dept_calendar", "org_calendar")
+DERIVED_TABLES = ("sessions", *CALENDARS, *SCORE_TABLES)
 
 NamedTables = Iterable[tuple[str, DataFrame]]
 
-Generation = Callable[[Workforce, Warehouse], NamedTables]
+Generation = Callable[[Workforce, Run], NamedTables]
 """Yields some of the ``SCORE_TABLES``, so that one is written while the next is prepared."""
 
 
-def first_generation(workforce: Workforce, warehouse: Warehouse) -> NamedTables:
+def first_generation(workforce: Workforce, run: Run) -> NamedTables:
     """Window metrics with adjusted presence, and three reports with suggested interventions."""
     settings = workforce.settings
-    playbook = Playbook(warehouse.read("interventions"), warehouse.read("risk_interventions"))
+    playbook = Playbook(run.read("interventions"), run.read("risk_interventions"))
     measured = employees.with_latest_attributes(workforce.window_metrics, workforce.profiles)
     metrics = windows.adjust_presence(checkpoint(measured))
     yield "window_metrics", windows.stored_layout(metrics)
@@ -46,7 +48,7 @@ def first_generation(workforce: Workforce, warehouse: Warehouse) -> NamedTables:
     yield "fraud_report", playbook.report(window_scores.integrity_scores(metrics, settings))
 
 
-def second_generation(workforce: Workforce, _: Warehouse) -> NamedTables:
+def second_generation(workforce: Workforce, _: Run) -> NamedTables:
     """Period metrics, window metrics rewritten from them, fraud metrics and three reports."""
     metrics = workforce.model_inputs
     restated = windows.adjust_presence(windows.from_period_metrics(metrics))
@@ -73,38 +75,43 @@ def rescore(
     """Rebuild every derived table from the stored punches, for the named clients or for all."""
     if client_ids is not None and not (client_ids and all(c.strip(" ") for c in client_ids)):
         raise ValueError("Name at least one client, and no blank one.")
-    with warehouse.run(f"rescore-{generation}") as run:
+
+    def score(run: Run) -> None:
         if client_ids is None:
-            punches, clients = warehouse.read("attendance"), None
+            punches, clients = run.read("attendance"), None
         else:
-            punches = warehouse.read_clients("attendance", client_ids)
-            clients = literal_rows(warehouse.spark, ({"client_id": literal(c)} for c in client_ids))
-        rebuild(run, stored_workforce(warehouse, punches), clients, GENERATIONS[generation])
+            punches = run.read_clients("attendance", client_ids)
+            clients = client_list(run.spark, client_ids)
+        rebuild(run, stored_workforce(run, punches), clients, GENERATIONS[generation])
+
+    warehouse.transact(f"rescore-{generation}", score)
 
 
-def stored_workforce(warehouse: Warehouse, punches: DataFrame | None = None) -> Workforce:
+def stored_workforce(reader: Reader, punches: DataFrame | None = None) -> Workforce:
     """The workforce behind some or all stored punches, under the stored settings and roster."""
-    punches = warehouse.read("attendance") if punches is None else punches
-    return Workforce(punches, Settings(warehouse.read("risk_config")), warehouse.read("employees"))
+    punches = reader.read("attendance") if punches is None else punches
+    return Workforce(punches, Settings(reader.read("risk_config")), reader.read("employees"))
 
 
 def rebuild(run: Run, workforce: Workforce, clients: DataFrame | None, score: Generation) -> None:
-    """Write sessions, the three calendars and the ``SCORE_TABLES``.
+    """Write the ``DERIVED_TABLES``, and check them against each other as they are written.
 
     A table that this generation does not fill is cleared, so that no row of an earlier one stays.
     """
-    with parallel_actions(run.warehouse.spark) as submit:
+    guard = Guard(run)
+    with parallel_actions(run.spark) as submit:
         submit(workforce.settings.prepare)
         submit(_describe_employees, workforce)
         workforce.use_sessions(run.replace("sessions", workforce.sessions, clients))
-    with parallel_actions(run.warehouse.spark) as submit:
+    with parallel_actions(run.spark) as submit:
         stored_days = submit(checkpoint, day_sets(workforce.sessions))
         workforce.packed_calendars = checkpoint(workforce.packed_calendars)
         workforce.day_sets = stored_days.result()
-        submit(store_tables, run, _calendars(workforce), clients)
-        written = store_tables(run, score(workforce, run.warehouse), clients)
+        calendars = submit(store_tables, run, _calendars(workforce), clients)
+        written = store_tables(run, score(workforce, run), clients)
         for table in set(SCORE_TABLES) - written.keys():
             submit(run.delete, table, clients)
+        submit(guard.conclude, "sessions", *calendars.result(), *written)
         expected = workforce.spans if clients is None else clients
         warn_about_missing_clients(expected, {table: written[table] for table in REPORTS.values()})
 
@@ -122,7 +129,7 @@ def _calendars(workforce: Workforce) -> NamedTables:
 
 def store_tables(run: Run, tables: NamedTables, clients: DataFrame | None) -> dict[str, DataFrame]:
     """Replace the clients' rows in several tables at once, noting the run time in each row."""
-    with parallel_actions(run.warehouse.spark) as submit:
+    with parallel_actions(run.spark) as submit:
         writes = {
             table: submit(run.replace, table, run.stamped(rows), clients) for table, rows in tables
         }
@@ -145,4 +152,4 @@ def warn_about_missing_clients(clients: DataFrame, reports: Mapping[str, DataFra
 def update_adjusted_presence(warehouse: Warehouse) -> None:
     """Restate presence in the stored window metrics, leaving all other columns as they are."""
     with warehouse.run("adjust-presence") as run:
-        run.rewrite("window_metrics", windows.adjust_presence(warehouse.read("window_metrics")))
+        run.rewrite("window_metrics", windows.adjust_presence(run.read("window_metrics")))

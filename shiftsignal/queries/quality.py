@@ -2,25 +2,29 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shiftsignal.functions.frames import project
 from shiftsignal.operators import checks
 from shiftsignal.operators.employees import clients_in
-from shiftsignal.queries.common import open_workforce
+from shiftsignal.operators.sessions import TIME_COLUMNS
+from shiftsignal.plans import rescore
+from shiftsignal.queries.common import open_tables, open_workforce, scratch_warehouse
 from shiftsignal.queries.second_generation import period_metrics
+from shiftsignal.schemas import EMPLOYEE_DAY
 from shiftsignal.sources.scratch import checkpoint, materialize
 
 
 def stage_guards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which stage lacked input or wrote nothing, for every client that any table knows."""
     workforce = open_workforce(spark, data_dir, described=True)
-    workforce.use_sessions(materialize(workforce.sessions))
-    workforce.packed_calendars = checkpoint(workforce.packed_calendars)
+    workforce.use_sessions(materialize(workforce.sessions.select(*EMPLOYEE_DAY, *TIME_COLUMNS)))
     workforce.period_metrics = checkpoint(workforce.period_metrics)
+    company_days, employee_days = checks.calendar_sizes(workforce.clients)
     stages = {
-        "attendance": workforce.punches,
+        "attendance": project(workforce.sessions, "client_id", stands_for="punches"),
         "daily_sessions": workforce.sessions,
-        "org_work_calendar": workforce.calendar,
-        "employee_work_calendar": workforce.employee_calendar,
-        "window_metrics": workforce.window_metrics,
+        "org_work_calendar": company_days,
+        "employee_work_calendar": employee_days,
+        "window_metrics": workforce.window_presence,
         "period_metrics": workforce.period_metrics,
         **{f"{model}_risk_report": scores for model, scores in workforce.risks.items()},
     }
@@ -28,15 +32,20 @@ def stage_guards(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.stage_guards(known, stages)
 
 
+def audit_stage_writes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rescore everyone, and list the rows, gaps and stray values that each table's write saw."""
+    inputs = open_tables(spark, data_dir).pick("attendance", "risk_config", "employees")
+    warehouse = scratch_warehouse(spark, inputs)
+    rescore.rescore(warehouse)
+    return warehouse.read("stage_log").drop("run_label", "computed_at")
+
+
 def check_period_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each client has calendars and sessions for the period stage, and who qualifies."""
     workforce = open_workforce(spark, data_dir)
+    _, employee_days = checks.calendar_sizes(workforce.clients)
     return checks.check_period_inputs(
-        workforce.roster,
-        workforce.calendar,
-        workforce.days,
-        workforce.employee_calendar,
-        workforce.periods,
+        workforce.roster, workforce.calendar, workforce.days, employee_days, workforce.periods
     )
 
 

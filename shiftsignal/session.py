@@ -14,6 +14,10 @@ SQL_DEFAULTS = {
     "spark.sql.codegen.useIdInClassName": "false",
     # On text keys, the extra hash map that Spark generates for each aggregation only costs time.
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    # Streams remember every employee's every day, which is more than the executors' heaps hold.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 # These take effect only when the session is started.
@@ -33,6 +37,11 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions of a shuffle, which tells how much data the session is meant for."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def build_session(master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master`` it runs where ``spark-submit`` says."""
     settings = STARTUP_DEFAULTS | (conf or {})

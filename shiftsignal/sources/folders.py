@@ -1,14 +1,19 @@
 """Folders on whatever file system the cluster uses: HDFS, an object store or a shared mount."""
 
 import re
+from contextlib import closing
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_MARKER = "marker.json"
+
 
 class Folder:
     """The few file operations that Spark's readers and writers do not offer."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
         self.path = str(path).rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._file_util = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
@@ -31,9 +36,22 @@ class Folder:
         listing = self._arrays.toString(self._file_util.stat2Paths(self._files.listStatus(path)))
         return re.findall(rf"/{re.escape(subfolder)}/([\w=.-]+)[,}}]", listing)
 
-    def create_marker(self, name: str) -> bool:
-        """Create an empty file; false if it was there already."""
-        return self._files.createNewFile(self._hadoop_path(self / name))
+    def create_marker(self, name: str, text: str) -> bool:
+        """Create a folder that holds ``text``, at one stroke; false if another text came first.
+
+        The folder is filled under another name and then renamed. HDFS and POSIX file systems do
+        that atomically, and never in place of a folder with content.
+        """
+        draft = f"{name}-{uuid4().hex}"
+        with closing(self._files.create(self._hadoop_path(self / f"{draft}/{_MARKER}"))) as stream:
+            stream.write(text.encode())
+        self._files.rename(self._hadoop_path(self / draft), self._hadoop_path(self / name))
+        return self.read_marker(name) == text
+
+    def read_marker(self, name: str) -> str:
+        """The text that ``create_marker`` stored."""
+        with closing(self._files.open(self._hadoop_path(self / f"{name}/{_MARKER}"))) as stream:
+            return bytes(stream.readAllBytes()).decode()
 
     def create_temporary(self, name: str) -> str:
         """Create a new subfolder that lasts until the application ends."""

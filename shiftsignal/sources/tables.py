@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shiftsignal.functions.frames import no_rows
 from shiftsignal.schemas import INPUT_TABLES
 from shiftsignal.sources.folders import Folder
 
@@ -27,9 +28,5 @@ class Tables:
 
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
-    """An input table without rows, which the optimizer removes from any plan that uses it."""
-    nulls = (
-        f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}"
-        for field in INPUT_TABLES[name]
-    )
-    return spark.range(1).selectExpr(*nulls).where("false")
+    """An input table without rows."""
+    return no_rows(spark, INPUT_TABLES[name])

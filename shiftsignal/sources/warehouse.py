@@ -1,309 +1,235 @@
-"""The sink of all jobs: insert-only Parquet tables whose rows are replaced by key.
+"""The sink of all jobs: partitioned Parquet tables that change together or not at all.
 
-Reloading a client must not rewrite other clients, must be able to leave the client with no rows,
-and must not show half its result after a failure. Overwriting partitions gives none of these, and
-needs a folder per client. So each run only adds folders, and readers skip what it replaced::
-
-    <table>/rows/run=7/        the rows that run 7 wrote
-    <table>/replaced/run=7/    the keys whose earlier rows no longer count
-    <table>/rewritten/run=7    present if none of the earlier rows count
-    <table>/merged/7-from-3    present if run 7 holds all that still counts of runs 3 to 6
-    _committed/0/7-<label>     created last; until then all of the above is ignored
-
-Commit markers lie in pages of a thousand runs, and a reader lists only the pages of the runs that
-still count. A stream that has run for years thus reads no more markers than a new one.
-
-The tables in ``PARTS`` are further split into folders by client bucket or month, which readers of a
-few clients or days skip. A run fails if another one committed to any of its tables meanwhile.
-Nothing is ever deleted: ``compact`` and ``merge_recent`` join a table's runs, and
-``unused_folders`` lists what a retention policy may then remove.
+A run only writes new folders. It ends by adding one marker, ``_commits/<number>``, which names the
+folders that every table now consists of. So a failed job changes nothing, and a client can be left
+without rows. A run fails if a table that it has read or written was changed since it began.
+Nothing is ever deleted: ``unused_folders`` lists what a retention policy may remove.
 """
 
+import json
 import logging
-import re
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timezone
-from functools import cache
+from typing import TypeVar
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, Observation, SparkSession
 
-from shiftsignal.functions.frames import derive, literal_rows, project, union_all
-from shiftsignal.functions.joins import BROADCAST_ROWS, LOOKUP_SALTS
-from shiftsignal.functions.text import literal
+from shiftsignal.functions.frames import derive, literal_rows, observe
+from shiftsignal.functions.text import literal, one_of
 from shiftsignal.schemas import INPUT_TABLES
+from shiftsignal.session import shuffle_partitions
+from shiftsignal.sources import partitioned
 from shiftsignal.sources.folders import Folder
+from shiftsignal.sources.partitioned import Table
 from shiftsignal.sources.tables import empty_table
 
 log = logging.getLogger(__name__)
 
-CLIENT_BUCKETS = 16
+Result = TypeVar("Result")
+
 
-RUNS_PER_PAGE = 1000
+class ConflictingRun(RuntimeError):
+    """Another job changed a table that this one has read or written. Nothing was committed."""
 
-# The tables that are read by client or by date, and the number of the part that a row belongs to.
-PARTS = {
-    "live_sessions": "year(work_day) * 100 + month(work_day)",
-    **dict.fromkeys(
-        (
-            *("attendance", "sessions", "seen_days", "live_calendar"),
-            *("flight_report", "burnout_report", "fraud_report", "risk_dashboard"),
-        ),
-        f"pmod(hash(client_id), {CLIENT_BUCKETS})",
-    ),
-}
 
+def client_list(spark: SparkSession, client_ids: Collection[str]) -> DataFrame:
+    """One or more client ids as the keys of a read or a change."""
+    return literal_rows(spark, ({"client_id": literal(client_id)} for client_id in client_ids))
 
-class ConflictingRun(RuntimeError):
-    """Another job changed a table while this one was writing it. Nothing was committed."""
 
+class Reader:
+    """Reads the stored tables: a ``Warehouse`` the latest ones, and a ``Run`` its own."""
+
+    def __init__(self, root: Folder, opening: Mapping[str, DataFrame], buckets: int):
+        self.spark, self.root, self.opening, self.buckets = root.spark, root, opening, buckets
+
+    def _stored(self, table: str) -> Table | None:
+        raise NotImplementedError
 
-class Warehouse:
+    def has(self, table: str) -> bool:
+        """Whether the table exists, even without rows."""
+        return self._stored(table) is not None or table in self.opening
+
+    def read(self, table: str, near: DataFrame | None = None) -> DataFrame:
+        """The table's rows. With ``near``, only the partitions of such rows are opened."""
+        if stored := self._stored(table):
+            wanted = None if near is None else partitioned.locate(stored, near)[0]
+            return partitioned.scan(self.root, stored, wanted)
+        if table in self.opening:
+            return self.opening[table]
+        if table in INPUT_TABLES:
+            return empty_table(self.spark, table)
+        raise LookupError(f"No job has written {table} to {self.root.path} yet.")
+
+    def read_clients(self, table: str, client_ids: Collection[str]) -> DataFrame:
+        """The rows of a few clients, read from their buckets only."""
+        near = client_list(self.spark, client_ids) if client_ids else None
+        return self.read(table, near).where(one_of("client_id", client_ids))
+
+
+class Warehouse(Reader):
     """The tables under ``root``, starting from the ``opening`` tables, which are only read.
 
-    Give the same ``opening`` tables each time: the runs only record what changed since.
+    An opening table is copied into the warehouse when it is first changed. ``buckets`` is the
+    number of partitions of a large table, by default that of the session's shuffles. A table keeps
+    its buckets until it is rewritten as a whole.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, opening: Mapping[str, DataFrame] | None = None
+        self,
+        spark: SparkSession,
+        root: str,
+        opening: Mapping[str, DataFrame] | None = None,
+        buckets: int | None = None,
     ):
-        self.spark = spark
-        self.root = Folder(spark, root)
-        self._opening = dict(opening or {})
-        self._schemas: dict[str, StructType] = {}
+        super().__init__(Folder(spark, root), opening or {}, buckets or shuffle_partitions(spark))
+        self._known: tuple[int, dict[str, Table]] = (0, {})
 
     @contextmanager
     def run(self, label: str) -> Iterator["Run"]:
-        """Write any number of tables. They change together, and only if the block succeeds."""
-        if not re.fullmatch(r"[\w.-]+", label):
-            raise ValueError(f"{label!r} cannot be part of a file name.")
-        started = self._runs_in(f"_started/{max(self._pages('_started'), default=0)}")
-        run = Run(self, max(started, default=0) + 1)
-        page = run.number // RUNS_PER_PAGE
-        seen = self._committed([page - 1, page]).keys()
-        if not self.root.create_marker(f"_started/{page}/run={run.number}"):
-            raise ConflictingRun(f"Another job is writing to {self.root.path}.")
-        yield run
-        # Runs watch only their neighbouring pages, so one that falls further behind must give up.
-        if self.root.has(f"_started/{page + 2}"):
-            raise ConflictingRun(f"Too many jobs have started since this one; run {label} again.")
-        if meanwhile := self._committed([page - 1, page, page + 1]).keys() - seen:
-            for table in sorted(run.tables):
-                if meanwhile & self._runs_in(f"{table}/rows"):
-                    raise ConflictingRun(f"Another job changed {table}; run {label} again.")
-        self.root.create_marker(f"_committed/{page}/{run.number}-{label}")
-        log.info("Committed run %d (%s) in %s.", run.number, label, self.root.path)
-
-    def history(self) -> Iterator[tuple[int, str]]:
-        """The committed runs with their labels, latest first. Pages are listed as needed."""
-        for page in sorted(self._pages("_committed"), reverse=True):
-            yield from sorted(self._committed([page]).items(), reverse=True)
-
-    def last_run(self, label: str) -> int:
-        """The number of the latest committed run with this label; 0 if there is none."""
-        return next((run for run, name in self.history() if name == label), 0)
-
-    def has(self, table: str, since: int = 0) -> bool:
-        """Whether the table exists, or with ``since``, was written by that run or a later one."""
-        return any(run >= since for run in self._live_runs(table))
-
-    def read(self, table: str, since: int = 0, near: DataFrame | None = None) -> DataFrame:
-        """The table's current rows; with ``since`` only those from that run or a later one.
-
-        With ``near``, only the ``PARTS`` that these rows would be stored in need to be returned.
-        """
-        runs = [run for run in self._live_runs(table) if run >= since]
-        if not runs:
-            if table in INPUT_TABLES:
-                return empty_table(self.spark, table)
-            raise LookupError(f"No job has written {table} to {self.root.path} yet.")
-        wanted = "true"
-        if near is not None and table in PARTS:
-            parts = near.selectExpr(f"collect_set({PARTS[table]})").first()[0]
-            wanted = f"{{}} IN ({', '.join(map(str, sorted(parts))) or 'NULL'})"
-        replacing = sorted(self._runs_in(f"{table}/replaced").intersection(runs[1:]))
-        if not replacing:
-            return self._rows(table, runs, wanted).drop("run")
-
-        earlier = self._rows(table, [run for run in runs if run < replacing[-1]], wanted)
-        latest = self._rows(table, [run for run in runs if run >= replacing[-1]], wanted)
-        keys = self._scan(f"{table}/replaced", replacing).where(wanted.format(PARTS.get(table)))
-        return _without_replaced(earlier, keys).unionByName(latest).drop("run")
+        """Change any number of tables together, and only if the block succeeds.
 
-    def read_clients(self, table: str, client_ids: Collection[str]) -> DataFrame:
-        """The current rows of a few clients, read from their buckets only."""
-        listed = ({"client_id": literal(client_id)} for client_id in client_ids)
-        near = literal_rows(self.spark, listed) if client_ids else None
-        return self.read(table, near=near).where(F.col("client_id").isin(*client_ids))
-
-    def compact(self, table: str, max_runs: int = 1) -> None:
-        """Rewrite the table as one run, if reading it takes more than ``max_runs``."""
-        if len(self._live_runs(table)) > max_runs:
-            with self.run("compact") as run:
-                run.rewrite(table, self.read(table))
-
-    def merge_recent(self, table: str, max_runs: int) -> None:
-        """Join the runs since the last merge once there are ``max_runs`` of them.
-
-        That costs only what they wrote. The whole table is compacted after ``max_runs`` merges.
+        Read whatever the change depends on through the run, so that it notices other jobs.
         """
-        live = self._live_runs(table)
-        merged = self._merges(table).keys() & live
-        recent = [run for run in live[1:] if run > max(merged, default=0)]
-        if len(recent) < max_runs:
-            return
-        if len(merged) >= max_runs:
-            self.compact(table)
-            return
-        with self.run("merge") as run:
-            self.root.create_marker(f"{table}/merged/{run.number}-from-{recent[0]}")
-            rows = self.read(table, since=recent[0])
-            if replacing := sorted(self._runs_in(f"{table}/replaced").intersection(recent)):
-                keys = self._scan(f"{table}/replaced", replacing).drop("run").distinct()
-                run.replace(table, rows, keys)
-            else:
-                run.append(table, rows)
+        run = Run(self, label, *self._latest())
+        yield run
+        while run.changed and not self._commit(run):
+            log.info("Another job committed just before %s; checking that one too.", label)
+
+    def transact(self, label: str, job: Callable[["Run"], Result], attempts: int = 5) -> Result:
+        """Do ``job`` in a run. If that conflicts with another, do it again on the new tables."""
+        try:
+            with self.run(label) as run:
+                return job(run)
+        except ConflictingRun as conflict:
+            if attempts <= 1:
+                raise
+            log.info("%s Starting again.", conflict)
+        return self.transact(label, job, attempts - 1)
+
+    def compact(self, table: str) -> None:
+        """Rewrite a table as a whole, in the present number of buckets."""
+        self.transact("compact", lambda run: run.rewrite(table, run.read(table)))
 
     def unused_folders(self, table: str) -> list[str]:
-        """The folders of failed runs and of those before the last rewrite, which are not read."""
-        live = self._live_runs(table)
-        return [
-            self.root / f"{table}/{part}/run={run}"
-            for part in ("rows", "replaced")
-            for run in sorted(self._runs_in(f"{table}/{part}"))
-            if run not in live and run < max(live, default=0)
-        ]
-
-    def _pages(self, folder: str) -> list[int]:
-        return [int(name) for name in self.root.names_in(folder) if name.isdigit()]
-
-    def _committed(self, pages: Sequence[int]) -> dict[int, str]:
-        names = (name for page in pages for name in self.root.names_in(f"_committed/{page}"))
-        markers = (re.fullmatch(r"(\d+)-(.+)", name) for name in names)
-        return {int(marker[1]): marker[2] for marker in markers if marker}
-
-    def _runs_in(self, folder: str) -> set[int]:
-        runs = (re.fullmatch(r"run=(\d+)", name) for name in self.root.names_in(folder))
-        return {int(run[1]) for run in runs if run}
-
-    def _merges(self, table: str) -> dict[int, int]:
-        """The runs that merged earlier ones, each with the first of those."""
-        names = self.root.names_in(f"{table}/merged")
-        markers = (re.fullmatch(r"(\d+)-from-(\d+)", name) for name in names)
-        return {int(marker[1]): int(marker[2]) for marker in markers if marker}
-
-    def _live_runs(self, table: str) -> list[int]:
-        """The committed runs that no later one rewrote or merged. Run 0 is the opening table."""
-        runs = self._runs_in(f"{table}/rows")
-        covers = {}
-        if runs:
-            covers = self._merges(table) | dict.fromkeys(self._runs_in(f"{table}/rewritten"), 0)
-        if table in self._opening:
-            runs.add(0)
-        committed_on = cache(lambda page: self._committed([page]))
-        live = []
-        for run in sorted(runs, reverse=True):
-            counts = not live or run < covers.get(live[-1], live[-1])
-            if counts and (run == 0 or run in committed_on(run // RUNS_PER_PAGE)):
-                live.append(run)
-        return live[::-1]
-
-    def _rows(self, table: str, runs: list[int], wanted: str = "true") -> DataFrame:
-        """The rows of some runs; ``wanted`` is a condition in which ``{}`` is a row's part."""
-        found = []
-        if 0 in runs:
-            opening = self._opening[table].where(wanted.format(PARTS.get(table)))
-            found.append(project(opening, "*", run="0"))
-        if written := [run for run in runs if run > 0]:
-            stored = self._scan(f"{table}/rows", written)
-            found.append(stored.where(wanted.format("part")).drop("part"))
-        return union_all(found)
-
-    def _scan(self, folder: str, runs: list[int]) -> DataFrame:
-        reader = self.spark.read.option("basePath", self.root / folder)
-        if folder in self._schemas:
-            reader = reader.schema(self._schemas[folder])
-        return reader.parquet(*(self.root / f"{folder}/run={run}" for run in runs))
-
-    def _write(self, folder: str, run: int, rows: DataFrame, part: str | None = None) -> DataFrame:
-        own = f"{folder}/run={run}"
-        if part is None:
-            rows.write.parquet(self.root / own)
-        else:
-            # Rebalancing gives a part few files, and spreads one that is too large over several.
-            spread = derive(rows, part=part).hint("rebalance", "part")
-            in_order = spread.sortWithinPartitions("part", "client_id")
-            in_order.write.partitionBy("part").parquet(self.root / own)
-            if not any(name.startswith("part=") for name in self.root.names_in(own)):
-                rows.limit(0).write.parquet(self.root / f"{own}/part=0")
-        self._schemas[folder] = rows.schema
-        return self.spark.read.schema(rows.schema).parquet(self.root / own).drop("part")
-
-
-def _without_replaced(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows whose key no later ``run`` has replaced."""
-    names = [name for name in keys.columns if name != "run"]
-    if keys.count() <= BROADCAST_ROWS:
-        keys = keys.hint("broadcast")
-    elif "emp_id" in names:
-        keys = keys.hint("merge")
-    else:
-        # A client or batch may hold much of the table, so its rows are spread by their content.
-        rows = derive(rows, salt=f"hash(*) & {LOOKUP_SALTS - 1}")
-        keys = derive(keys, salt=f"explode(sequence(0, {LOOKUP_SALTS - 1}))").hint("merge")
-        names.append("salt")
-    same_key = [f"kept.{key} <=> gone.{key}" for key in names]
-    outdated = F.expr(" AND ".join([*same_key, "kept.run < gone.run"]))
-    return rows.alias("kept").join(keys.alias("gone"), outdated, "left_anti").drop("salt")
-
-
-class Run:
-    """One all-or-nothing change. It writes a table at most once, and returns the rows as stored."""
-
-    def __init__(self, warehouse: Warehouse, number: int):
-        self.warehouse = warehouse
-        self.number = number
-        self.tables: set[str] = set()
-        self.started_at = datetime.now(timezone.utc)
+        """The partitions that were replaced, or written by a run that can no longer commit."""
+        stored = self._stored(table)
+        return sorted(
+            self.root / f"{table}/{folder}/{name}"
+            for folder in self.root.names_in(table)
+            if stored and int(folder.partition("-")[0]) <= stored.run
+            for name in self.root.names_in(f"{table}/{folder}")
+            if name.startswith("part=")
+            and int(name.removeprefix("part=")) not in stored.folders.get(folder, ())
+        )
+
+    def _stored(self, table: str) -> Table | None:
+        return self._latest()[1].get(table)
+
+    def _latest(self) -> tuple[int, dict[str, Table]]:
+        """The last commit and its tables. Markers have no gaps, so a binary search finds it."""
+
+        def is_free(number: int) -> bool:
+            return not self.root.has(f"_commits/{number}")
+
+        (number, tables), reach = self._known, 1
+        while not is_free(number + reach):
+            reach *= 2
+        if reach > 1:
+            number += bisect_left(range(number + 1, number + reach), True, key=is_free)
+            listed = json.loads(self.root.read_marker(f"_commits/{number}"))["tables"]
+            tables = {entry["name"]: Table(**entry) for entry in listed}
+            self._known = number, tables
+        return number, tables
+
+    def _commit(self, run: "Run") -> bool:
+        """Add the run's changes to the latest tables; false if another job took the next marker."""
+        latest, tables = self._latest()
+        if stale := sorted(table for table in run.used if tables.get(table) != run.base.get(table)):
+            raise ConflictingRun(f"Another job changed {', '.join(stale)} during {run.label}.")
+        listed = [table._asdict() for table in (tables | run.changed).values()]
+        marker = json.dumps({"label": run.label, "id": uuid4().hex, "tables": listed})
+        if created := self.root.create_marker(f"_commits/{latest + 1}", marker):
+            log.info("Committed %s as number %d in %s.", run.label, latest + 1, self.root.path)
+        return created
+
+
+class Run(Reader):
+    """One all-or-nothing change. It sees the tables as it found them, with its own changes.
+
+    Writes return their new rows as stored. Different tables may be written from different threads.
+    A run's ``number`` is above that of every run whose changes it sees.
+    """
 
-    def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Add rows to those that the table has."""
-        self.tables.add(table)
-        return self.warehouse._write(f"{table}/rows", self.number, rows, PARTS.get(table))
+    def __init__(self, warehouse: Warehouse, label: str, latest: int, base: dict[str, Table]):
+        super().__init__(warehouse.root, warehouse.opening, warehouse.buckets)
+        self.label, self.number, self.base = label, latest + 1, base
+        self.started_at = datetime.now(timezone.utc)
+        self.used: set[str] = set()
+        self.changed: dict[str, Table] = {}
+        self._watches: dict[str, Callable[[DataFrame], DataFrame]] = {}
 
     def rewrite(self, table: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table."""
-        if self.warehouse.has(table):
-            self.warehouse.root.create_marker(f"{table}/rewritten/run={self.number}")
-        return self.append(table, rows)
+        self.used.add(table)
+        self.changed[table] = self._write(table, rows, None)
+        return self.read(table)
+
+    def append(self, table: str, rows: DataFrame) -> DataFrame:
+        """Add rows to those that the table has."""
+        return self._change(table, rows, lambda _: None)
 
     def replace(self, table: str, rows: DataFrame, keys: DataFrame | None) -> DataFrame:
         """Remove the stored rows that match a row of ``keys``, or all for None, and add ``rows``.
 
-        The columns of ``keys`` are the key, and must be the same each time for a table.
+        Null matches null. If the table has a ``client_id``, that must be a column of ``keys``.
         """
         if keys is None:
             return self.rewrite(table, rows)
-        self._retire(table, keys)
-        return self.append(table, rows)
+        return self._change(table, rows, lambda _: keys)
 
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Add ``rows`` in place of the stored rows that have the same ``key``."""
-        stored = self.append(table, rows)
-        self._retire(table, stored.select(*key))
-        return stored
+        """Add ``rows``, which are computed once, in place of stored rows with the same ``key``."""
+        return self._change(table, rows, lambda stored: stored.select(*key))
 
     def delete(self, table: str, keys: DataFrame | None) -> None:
         """Replace the matching rows by none; a table that does not exist is left so."""
-        if runs := self.warehouse._live_runs(table):
-            self.replace(table, self.warehouse._rows(table, runs[-1:]).drop("run").limit(0), keys)
+        if self.has(table):
+            self.replace(table, self.read(table, near=keys).limit(0), keys)
+
+    def watch(self, table: str, /, **aggregates: str) -> Observation:
+        """Have the next write to a table compute aggregates of its new rows, without another pass.
+
+        They are taken in the tasks that write the files, which Spark counts once even if retried.
+        """
+        observation = Observation()
+        self._watches[table] = lambda rows: observe(rows, observation, aggregates)
+        return observation
 
     def stamped(self, rows: DataFrame, column: str = "computed_at") -> DataFrame:
         """``rows`` with the time of this run, in UTC."""
         return derive(rows, **{column: f"TIMESTAMP_NTZ '{self.started_at:%Y-%m-%d %H:%M:%S}'"})
 
-    def _retire(self, table: str, keys: DataFrame) -> None:
-        if self.warehouse.has(table):
-            self.warehouse._write(f"{table}/replaced", self.number, keys)
+    def _stored(self, table: str) -> Table | None:
+        self.used.add(table)
+        return self.changed.get(table) or self.base.get(table)
+
+    def _write(self, table: str, rows: DataFrame, old: Table | None) -> Table:
+        buckets = old.buckets if old else partitioned.bucket_count(table, rows, self.buckets)
+        layout = Table(table, self.number, rows.schema.jsonValue(), buckets, {})
+        return partitioned.write(self.root, layout, rows, self._watches.pop(table, None))
+
+    def _change(
+        self, table: str, rows: DataFrame, keys_of: Callable[[DataFrame], DataFrame | None]
+    ) -> DataFrame:
+        old = self._stored(table)
+        new = self._write(table, rows, old)
+        added = partitioned.scan(self.root, new)
+        if self.has(table):
+            earlier = old or self.opening[table]
+            new = partitioned.keep_others(self.root, new, earlier, keys_of(added))
+        self.changed[table] = new
+        return added

@@ -1,5 +1,5 @@
-"""Structured Streaming jobs that keep warehouse tables current as files land in a folder.
+"""Structured Streaming jobs that keep tables current as files land in a folder.
 
-Punches arrive weeks late and none may be dropped, so no watermark could ever bound a state store.
-These jobs keep their state in the tables that they write, and merge each micro-batch into them.
+Punches arrive weeks late and none may be dropped, so no stream has a watermark. What they remember
+lies in Spark's state store, which ``session.SQL_DEFAULTS`` keeps on disk rather than on the heap.
 """

@@ -8,13 +8,14 @@ from shiftsignal.functions.joins import hash_join, lookup_join
 from shiftsignal.operators import punches
 from shiftsignal.operators.requests import batch_date_hints
 from shiftsignal.plans import loads
-from shiftsignal.plans.parallel import parallel_actions
 from shiftsignal.plans.workforce import Workforce
 from shiftsignal.schemas import BATCH
-from shiftsignal.sources.scratch import materialize
+from shiftsignal.sources.tables import empty_table
 from shiftsignal.sources.warehouse import Run, Warehouse
 from shiftsignal.streaming import runner
 
+_SINK = "ingested"
+
 
 def ingest_staged_rows(
     warehouse: Warehouse, staged: DataFrame, calls: DataFrame, every: str | None = None
@@ -22,27 +23,47 @@ def ingest_staged_rows(
     """Add every staged row, called for or not, to ``ingested_punches`` or ``ingested_rejects``.
 
     Nothing is replaced. The static ``calls`` only say in which format a batch has its dates.
+
+    The two tables are the two partitions of one Parquet sink. A row is thus parsed once, both grow
+    together, and Spark's own log of the sink's files leaves out those of a repeated micro-batch.
     """
-    hints, call_count = batch_date_hints(calls), calls.count()
+    judged = _judged(staged, calls, calls.count())
+    sink = judged.writeStream.format("parquet").option("path", warehouse.root / _SINK)
+    return runner.start(warehouse, "staged-rows", sink.partitionBy("outcome"), every)
+
+
+def ingested_punches(warehouse: Warehouse) -> DataFrame:
+    """The punches that ``ingest_staged_rows`` has accepted so far, each with its batch."""
+    return punches.accepted_punches(_ingested(warehouse, "accepted"), "batch_id")
+
+
+def ingested_rejects(warehouse: Warehouse) -> DataFrame:
+    """The rows that it has rejected so far, with the reason and the time in UTC."""
+    return punches.rejected_rows(_ingested(warehouse, "rejected"), "created_at")
+
+
+def _judged(staged: DataFrame, calls: DataFrame, call_count: int) -> DataFrame:
+    raw, hints = punches.staged_as_raw(staged), batch_date_hints(calls)
+    hinted = lookup_join(raw, hints, BATCH, "left", spread_by="row_no", lookup_rows=call_count)
+    return derive(
+        punches.judge_rows(derive(hinted, request_id="bigint(NULL)", entry_point="'v2'")),
+        created_at="timestampadd(SECOND, unix_seconds(now()), TIMESTAMP_NTZ '1970-01-01')",
+        outcome="if(reason IS NULL, 'accepted', 'rejected')",
+    )
 
-    def write(run: Run, batch: DataFrame) -> None:
-        raw = punches.staged_as_raw(batch)
-        hinted = lookup_join(raw, hints, BATCH, "left", spread_by="row_no", lookup_rows=call_count)
-        uncalled = derive(hinted, request_id="bigint(NULL)", entry_point="'v2'")
-        judged = materialize(punches.judge_rows(uncalled))
-        with parallel_actions(warehouse.spark) as submit:
-            submit(run.append, "ingested_punches", punches.accepted_punches(judged, "batch_id"))
-            run.append("ingested_rejects", run.stamped(punches.rejected_rows(judged), "created_at"))
 
-    grown = ["ingested_punches", "ingested_rejects"]
-    handle = runner.once_per_batch(warehouse, "staged-rows", write, grown)
-    return runner.start(warehouse, "staged-rows", staged, handle, every)
+def _ingested(warehouse: Warehouse, outcome: str) -> DataFrame:
+    spark = warehouse.spark
+    rows = _judged(empty_table(spark, "attendance_staging"), empty_table(spark, "load_requests"), 0)
+    if warehouse.root.has(_SINK):
+        rows = spark.read.schema(rows.schema).parquet(warehouse.root / _SINK)
+    return rows.where(f"outcome = '{outcome}'")
 
 
 def batch_summary(warehouse: Warehouse) -> DataFrame:
     """What ``ingest_staged_rows`` has made of each batch so far."""
     loaded = aggregate(
-        warehouse.read("ingested_punches"),
+        ingested_punches(warehouse),
         BATCH,
         loaded_rows="count(*)",
         employees="count(DISTINCT emp_id)",
@@ -50,7 +71,7 @@ def batch_summary(warehouse: Warehouse) -> DataFrame:
         date_max="max(event_date)",
     )
     rejected = aggregate(
-        warehouse.read("ingested_rejects"),
+        ingested_rejects(warehouse),
         BATCH,
         rejected_rows="count(*)",
         bad_dates="count_if(reason = 'Unparseable date')",
@@ -81,7 +102,5 @@ def serve_load_calls(
 
     def handle(batch: DataFrame, _: int) -> None:
         loads.ingest(warehouse, batch, lines, also=rebuild)
-        for table in (*loads.INGEST_TABLES, "sessions", "org_calendar"):
-            warehouse.merge_recent(table, runner.MAX_RUNS_PER_TABLE)
 
-    return runner.start(warehouse, "load-calls", calls, handle, every)
+    return runner.start(warehouse, "load-calls", calls.writeStream.foreachBatch(handle), every)

@@ -4,10 +4,10 @@ import logging
 
 import pytest
 
-from shiftsignal.plans import client_calls, configure, history, loads, rescore
+from shiftsignal.plans import client_calls, configure, history, loads, purge, rescore
 from shiftsignal.schemas import CSV_FIELDS
 from shiftsignal.sources.tables import Tables
-from shiftsignal.sources.warehouse import Warehouse
+from shiftsignal.sources.warehouse import Warehouse, client_list
 from tests.builders import dates, day, setting, shifts, table, values
 
 YEAR = dates("2024-06-03", "2025-05-30")
@@ -140,6 +140,58 @@ def test_rescoring_some_clients_replaces_only_theirs_even_by_no_rows(spark, tmp_
     assert "1 client(s) got no rows in flight_report, for example 'a'." in caplog.messages
 
 
+def test_a_purge_clears_its_clients_from_all_tables_or_from_none(spark, tmp_path, monkeypatch):
+    punches = [row | {"client_id": client} for client in ("a", "A", "b") for row in STAFF[:4]]
+    config = [setting("a", "recent_months", "4")]
+    opening = {
+        "attendance": table(spark, "attendance", punches),
+        "risk_config": table(spark, "risk_config", config),
+    }
+    warehouse = Warehouse(spark, str(tmp_path), opening)
+    with warehouse.run("sessions") as run:
+        run.rewrite("sessions", rescore.stored_workforce(run).sessions)
+    before, gone = values(purge.stored_rows(warehouse)), client_list(spark, ["a", "b", "unknown"])
+
+    def fail(*_):
+        raise ConnectionError("The cluster is gone.")
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(warehouse.root, "create_marker", fail)
+        purge.purge_clients(warehouse, gone)
+    assert values(purge.stored_rows(warehouse)) == before
+    purge.purge_clients(warehouse, gone)
+    assert values(purge.stored_rows(warehouse)) == [("A", "attendance", 4), ("A", "sessions", 2)]
+    assert values(warehouse.read("risk_config")) == [("a", "recent_months", "4")]
+
+
+def test_a_loader_that_is_overtaken_serves_only_what_is_left(spark, tmp_path, monkeypatch):
+    batches = staged("acme", "b", STAFF[:4]) + staged("other", "c", STAFF[:2])
+    opening = {"attendance_staging": table(spark, "attendance_staging", batches)}
+    calls = [
+        {"request_id": number, "client_id": client, "entry_point": "v2", "batch_id": batch}
+        for number, client, batch in ((1, "acme", "b"), (2, "acme", "b"), (3, "other", "c"))
+    ]
+
+    def load(waiting):
+        warehouse = Warehouse(spark, str(tmp_path), opening)
+        loads.ingest(warehouse, table(spark, "load_requests", waiting), table(spark, "csv_lines"))
+        return warehouse
+
+    def judge_and_be_overtaken(*arguments):
+        monkeypatch.undo()
+        judged = loads.Calls(*arguments)
+        load(calls[:1])
+        return judged
+
+    monkeypatch.setattr(loads, "Calls", judge_and_be_overtaken)
+    warehouse = load(calls)
+    ledger = loads.call_ledger(warehouse)
+    assert values(ledger, "request_id", "status", "rows_loaded", "times_logged") == [
+        (1, "ok", 4, 1), (2, "empty_source", 0, 1), (3, "ok", 2, 1)
+    ]
+    assert [warehouse.read(name).count() for name in ("attendance", "attendance_staging")] == [6, 0]
+
+
 def test_rerunning_history_replaces_its_dates_and_repeats_no_alert(spark, odd_dir, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), Tables(spark, odd_dir).present())
     workforce = rescore.stored_workforce(warehouse)
@@ -172,5 +224,5 @@ def test_superseded_calls_are_staged_parsed_and_counted(spark, warehouse, monkey
 
     logged = values(warehouse.read("load_log"), "request_id", "rows_loaded", "rows_rejected")
     assert logged == [(1, 2, 1), (2, 4, 1), (3, 6, 1)]
-    assert spark.read.parquet(warehouse.root / "attendance_staging/rows/run=1").count() == 2 + 6
+    assert spark.read.parquet(warehouse.root / "attendance_staging/*/part=*").count() == 2 + 6
     assert [warehouse.read(name).count() for name in ("attendance", "attendance_rejects")] == [6, 1]

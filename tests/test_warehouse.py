@@ -4,25 +4,22 @@ from pathlib import Path
 
 import pytest
 
+from shiftsignal.functions import joins
 from shiftsignal.plans.parallel import parallel_actions
+from shiftsignal.sources import partitioned
 from shiftsignal.sources.warehouse import ConflictingRun, Warehouse
 from tests.builders import files_read, frame, sql_conf, values
+from tests.traffic import shuffles
 
 
 def rows(warehouse, *pairs):
-    return frame(warehouse.spark, "client_id string, n int", pairs)
+    return frame(warehouse.spark, "client_id string, n int", pairs).coalesce(1)
 
 
-def replace(warehouse, clients, *pairs):
+def replace(warehouse, clients, *pairs, table="numbers"):
     keys = frame(warehouse.spark, "client_id string", [(client,) for client in clients])
     with warehouse.run("test") as run:
-        run.replace("numbers", rows(warehouse, *pairs), keys)
-
-
-def idle(warehouse, runs):
-    for _ in range(runs):
-        with warehouse.run("idle"):
-            pass
+        return run.replace(table, rows(warehouse, *pairs), keys)
 
 
 def files_of(warehouse):
@@ -30,26 +27,52 @@ def files_of(warehouse):
     return {(path, path.stat().st_mtime_ns) for path in found}
 
 
-def test_replacing_touches_neither_other_clients_nor_their_files(warehouse):
+def reopened(warehouse, **options):
+    return Warehouse(warehouse.spark, warehouse.root.path, **options)
+
+
+@pytest.mark.parametrize("table", ["numbers", "sessions"])
+def test_replacing_touches_neither_other_clients_nor_any_file(warehouse, table):
     awkward = [("a", 1), ("a", 1), ("A", 2), ("a ", 3), ("", 4), (None, 5), ("../x", 6)]
-    replace(warehouse, [], *awkward)
-    before = files_of(warehouse)
-    replace(warehouse, ["A", None, "../x", "new"], ("A", 20), (None, 50), ("new", 70))
+    replace(warehouse, [], *awkward, table=table)
+    before, new = files_of(warehouse), [(None, 50), ("A", 20), ("new", 70)]
+    assert values(replace(warehouse, ["A", None, "../x", "new"], *new, table=table)) == new
 
     expected = [(None, 50), ("", 4), ("A", 20), ("a", 1), ("a", 1), ("a ", 3), ("new", 70)]
-    assert values(warehouse.read("numbers")) == expected
-    assert values(Warehouse(warehouse.spark, warehouse.root.path).read("numbers")) == expected
+    assert values(warehouse.read(table)) == values(reopened(warehouse).read(table)) == expected
     assert before <= files_of(warehouse)
 
 
-def test_opening_tables_are_replaced_by_key_too(spark, warehouse):
-    opened = Warehouse(spark, warehouse.root.path, {"numbers": rows(warehouse, ("a", 1), ("b", 2))})
+def test_only_a_clients_bucket_is_rewritten_and_a_read_is_one_scan(warehouse):
+    replace(warehouse, [], *((f"client {n}", n) for n in range(200)), table="sessions")
+    before = set(warehouse.read("sessions").inputFiles())
+    replace(warehouse, ["client 7"], ("client 7", -1), table="sessions")
+    replace(warehouse, ["client 7"], table="sessions")
+
+    current = reopened(warehouse).read("sessions")
+    assert values(current, "n") == [(n,) for n in range(200) if n != 7]
+    assert (len(before), len(before - set(current.inputFiles())), files_read(current)) == (8, 1, 8)
+    assert current._jdf.queryExecution().optimizedPlan().nodeName() == "LogicalRelation"
+    one = warehouse.read_clients("sessions", ["client 8"])
+    assert (values(one), files_read(one)) == ([("client 8", 8)], 1)
+
+
+def test_an_emptied_table_keeps_its_columns_and_refuses_others(warehouse):
+    replace(warehouse, [], ("a", 1))
+    replace(warehouse, ["a"])
+    emptied = reopened(warehouse).read("numbers")
+    assert (emptied.dtypes, values(emptied)) == ([("client_id", "string"), ("n", "int")], [])
+    with pytest.raises(ValueError, match="other columns"), warehouse.run("test") as run:
+        run.append("numbers", rows(warehouse, ("a", 1)).withColumnRenamed("n", "m"))
+
+
+def test_opening_tables_are_replaced_by_key_too(warehouse):
+    opened = reopened(warehouse, opening={"numbers": rows(warehouse, ("a", 1), ("b", 2))})
     replace(opened, ["a"])
     replace(opened, ["a"], ("a", 3))
     with opened.run("test") as run:
         run.append("numbers", rows(opened, ("b", 4)))
     assert values(opened.read("numbers")) == [("a", 3), ("b", 2), ("b", 4)]
-    assert values(opened.read("numbers", since=2)) == [("a", 3), ("b", 4)]
 
 
 def test_a_failed_run_changes_no_table(warehouse):
@@ -58,29 +81,37 @@ def test_a_failed_run_changes_no_table(warehouse):
         with warehouse.run("doomed") as run, parallel_actions(warehouse.spark) as submit:
             run.rewrite("numbers", rows(warehouse, ("a", 2)))
             run.rewrite("others", rows(warehouse, ("a", 2)))
+            assert values(run.read("numbers")) == [("a", 2)]
             submit(divmod, 1, 0)
 
     assert values(warehouse.read("numbers")) == [("a", 1)]
     assert not warehouse.has("others")
-    assert warehouse.last_run("doomed") == 0
     replace(warehouse, ["b"], ("b", 3))
     assert values(warehouse.read("numbers")) == [("a", 1), ("b", 3)]
 
 
-def test_compacting_keeps_the_rows_and_frees_the_older_folders(warehouse):
-    replace(warehouse, [], ("a", 1), ("b", 2))
-    replace(warehouse, ["a"], ("a", 3))
-    warehouse.compact("numbers", max_runs=2)
-    assert warehouse.unused_folders("numbers") == []
-
-    warehouse.compact("numbers")
-    current = warehouse.read("numbers")
-    unused = warehouse.unused_folders("numbers")
-    assert values(current) == [("a", 3), ("b", 2)]
-    assert len(unused) == 3
+def test_compacting_changes_the_buckets_and_frees_the_older_folders(warehouse):
+    pairs = [(f"client {n}", n) for n in range(10, 99)]
+    replace(reopened(warehouse, buckets=2), [], *pairs, table="sessions")
+    with warehouse.run("test") as run:
+        run.upsert("sessions", rows(warehouse, pairs[0]), ["client_id"])
+        assert warehouse.unused_folders("sessions") == []
+    assert len(warehouse.unused_folders("sessions")) == 1
+
+    warehouse.compact("sessions")
+    current, unused = warehouse.read("sessions"), warehouse.unused_folders("sessions")
+    assert (values(current), files_read(current), len(unused)) == (pairs, 8, 4)
     assert not any(folder in file for folder in unused for file in current.inputFiles())
 
 
+def test_many_small_changes_leave_few_files(warehouse, monkeypatch):
+    monkeypatch.setattr(partitioned, "FILES_PER_PART", 2)
+    for n in range(6):
+        replace(warehouse, [], ("a", n))
+        assert len(warehouse.read("numbers").inputFiles()) <= 3
+    assert values(warehouse.read("numbers")) == [("a", n) for n in range(6)]
+
+
 def test_a_missing_input_is_empty_and_a_missing_result_an_error(warehouse):
     assert warehouse.read("employees").count() == 0
     with pytest.raises(LookupError):
@@ -88,82 +119,69 @@ def test_a_missing_input_is_empty_and_a_missing_result_an_error(warehouse):
 
 
 def test_an_append_that_a_compaction_overtook_fails_and_can_be_repeated(warehouse):
-    replace(warehouse, [], ("a", 1))
-    replace(warehouse, [], ("b", 2))
+    replace(warehouse, [], ("a", 1), ("b", 2))
     with pytest.raises(ConflictingRun), warehouse.run("slow") as run:
         run.append("numbers", rows(warehouse, ("c", 3)))
-        warehouse.compact("numbers")
+        reopened(warehouse).compact("numbers")
     with warehouse.run("slow") as run:
         run.append("numbers", rows(warehouse, ("c", 3)))
-        with warehouse.run("elsewhere") as other:
-            other.append("others", rows(warehouse))
+        replace(reopened(warehouse), [], ("d", 4), table="others")
     assert values(warehouse.read("numbers")) == [("a", 1), ("b", 2), ("c", 3)]
+    assert values(warehouse.read("others")) == [("d", 4)]
+
+
+def test_a_job_starts_again_if_a_table_that_it_only_read_was_changed(warehouse):
+    attempts = []
+
+    def copy(run):
+        seen = run.read("numbers") if run.has("numbers") else rows(warehouse)
+        attempts.append(values(seen))
+        if len(attempts) < 3:
+            replace(reopened(warehouse), ["a"], ("a", len(attempts)))
+        run.rewrite("copy", seen)
 
+    with pytest.raises(ConflictingRun, match="numbers"):
+        warehouse.transact("copy", copy, attempts=1)
+    assert not warehouse.has("copy")
+    warehouse.transact("copy", copy)
+    assert attempts == [[], [("a", 1)], [("a", 2)]]
+    assert values(warehouse.read("copy")) == [("a", 2)]
 
-def test_markers_of_runs_that_no_longer_count_are_not_listed(warehouse, monkeypatch):
-    monkeypatch.setattr("shiftsignal.sources.warehouse.RUNS_PER_PAGE", 2)
+
+def test_of_jobs_that_commit_in_the_same_instant_one_gets_the_marker(warehouse):
+    for number in range(5):
+        with parallel_actions(warehouse.spark) as submit:
+            tries = [submit(warehouse.root.create_marker, f"m/{number}", text) for text in "abcdef"]
+        winners = [text for text, won in zip("abcdef", tries) if won.result()]
+        assert winners == [warehouse.root.read_marker(f"m/{number}")]
+
+
+def test_the_latest_of_many_commits_is_found_without_listing_them(warehouse, monkeypatch):
     replace(warehouse, [], ("a", 1))
-    idle(warehouse, 18)
-    with warehouse.run("afresh") as run:
-        run.rewrite("numbers", rows(warehouse, ("b", 2)))
-
-    listed, names_in = [], warehouse.root.names_in
-    monkeypatch.setattr(warehouse.root, "names_in", lambda own: listed.append(own) or names_in(own))
-    replace(warehouse, [], ("c", 3))
-    assert values(warehouse.read("numbers")) == [("b", 2), ("c", 3)]
-    assert warehouse.last_run("afresh") == 20
-    pages = {folder for folder in listed if folder.startswith(("_started/", "_committed/"))}
-    assert pages == {"_started/10", "_committed/9", "_committed/10", "_committed/11"}
-
-
-@pytest.mark.parametrize("runs_between", [0, 1, 2, 5])
-def test_overlapping_runs_conflict_across_pages(warehouse, monkeypatch, runs_between):
-    monkeypatch.setattr("shiftsignal.sources.warehouse.RUNS_PER_PAGE", 2)
-    with pytest.raises(ConflictingRun), warehouse.run("slow") as run:
-        run.append("numbers", rows(warehouse, ("a", 1)))
-        idle(warehouse, runs_between)
-        replace(warehouse, [], ("b", 2))
-    assert values(warehouse.read("numbers")) == [("b", 2)]
-
-
-def test_merging_recent_runs_leaves_the_older_ones_alone(warehouse):
-    replace(warehouse, [], ("a", 1), ("b", 2), ("c", 3))
-    [(oldest, _), *_] = files_of(warehouse)
-    expected = {"a": 1, "b": 2, "c": 3}
-    for number, client in enumerate("aabdddaee", 10):
-        expected[client] = number
-        replace(warehouse, [client], *[(client, number)] * (client != "b"))
-        warehouse.merge_recent("numbers", max_runs=2)
-        current = warehouse.read("numbers")
-        assert values(current) == sorted(row for row in expected.items() if row != ("b", 12))
-        # Only the third merge is due to compact the whole table.
-        assert any(
-            str(oldest.parent) + "/" in file for file in current.inputFiles()
-        ) == (number < 15)
-
-
-def test_reading_one_client_skips_the_other_buckets(warehouse):
-    with warehouse.run("test") as run:
-        run.append("flight_report", rows(warehouse, *((f"client {n}", n) for n in range(200))))
-        run.append("fraud_report", rows(warehouse))
-    reopened = Warehouse(warehouse.spark, warehouse.root.path)
-    one = reopened.read_clients("flight_report", ["client 7"])
-    assert values(one) == [("client 7", 7)]
-    assert (files_read(one), files_read(reopened.read("flight_report"))) == (1, 16)
-    assert reopened.read("fraud_report").columns == ["client_id", "n"]
+    marker = warehouse.root.read_marker("_commits/1")
+    for number in range(2, 1000):
+        Path(warehouse.root / f"_commits/{number}").mkdir()
+    warehouse.root.create_marker("_commits/1000", marker)
+
+    later, asked, has = reopened(warehouse), [], warehouse.root.has
+    monkeypatch.setattr(later.root, "has", lambda name: asked.append(name) or has(name))
+    replace(later, [], ("b", 2))
+    assert len(asked) < 25 and warehouse.root.has("_commits/1001")
+    assert values(warehouse.read("numbers")) == [("a", 1), ("b", 2)]
 
 
-def test_a_large_client_is_spread_when_many_clients_were_replaced(spark, warehouse, monkeypatch):
-    monkeypatch.setattr("shiftsignal.sources.warehouse.BROADCAST_ROWS", 0)
+def test_a_large_client_is_spread_when_many_clients_are_replaced(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
     skewed = spark.range(60_000).selectExpr(
         "string(id * sign(id % 3)) AS client_id", "int(id) AS n"
     )
     with warehouse.run("test") as run:
         run.append("numbers", skewed)
-    replace(warehouse, ["1.0"])
-    with sql_conf(
-        spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}
-    ):
-        tasks = warehouse.read("numbers").selectExpr("spark_partition_id() AS task")
-        sizes = [size for _, size in values(tasks.groupBy("task").count())]
-    assert sum(sizes) == 59_999 and max(sizes) < 6_000
+    small_tasks = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with sql_conf(spark, small_tasks), shuffles(spark) as traffic:
+        replace(warehouse, ["1.0"])
+    assert warehouse.read("numbers").count() == 59_999 and 0 < traffic.fullest_task < 6_000
