@@ -3,10 +3,12 @@
 from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shiftsignal.functions.arithmetic import percent, truncated
 from shiftsignal.functions.frames import aggregate, derive, fan_out, project, union_all
-from shiftsignal.functions.joins import hash_join, join_by_employee, lookup_join
+from shiftsignal.functions.joins import join_by_employee, lookup_join
+from shiftsignal.functions.ranks import with_places
 from shiftsignal.functions.text import literal, one_of, template
 from shiftsignal.operators import burnout, flight, fraud, scoring
 from shiftsignal.operators.sessions import SESSION_COLUMNS
@@ -97,7 +99,8 @@ def listings(
     """Each ``listing`` with the dashboard rows that pass all its filters, and their ``list_rank``.
 
     A filter is one of ``FILTERS`` with the exact texts that it accepts. Ranks count within client
-    and model, from the highest score. Only those with equal scores are ever sorted in one task.
+    and model, from the highest score and then by employee. They are computed at once, in ranges of
+    equal size, however many of a client's employees share a score.
     """
     passed = []
     for name, filters in named_filters.items():
@@ -107,12 +110,9 @@ def listings(
         passed.append(f"if({' AND '.join(tests) or 'true'}, {literal(name)}, NULL)")
     rows = derive(dashboard, listing=f"explode(array_compact(array({', '.join(passed)})))")
 
-    tie = ["listing", "client_id", "model", "risk_score"]
-    from_top = "OVER (PARTITION BY listing, client_id, model ORDER BY risk_score DESC)"
-    ties = derive(aggregate(rows, tie, tied="count(*)"), above=f"sum(tied) {from_top} - tied")
-    place = f"row_number() OVER (PARTITION BY {', '.join(tie)} ORDER BY emp_id)"
-    return hash_join(rows, ties, tie).selectExpr(
-        *("listing", "client_id", "model", "emp_id", f"int(above + {place}) AS list_rank"),
+    order = [F.desc("risk_score"), "emp_id"]
+    return with_places(rows, ["client_id", "listing", "model"], order).selectExpr(
+        *("listing", "client_id", "model", "emp_id", "int(place + 1) AS list_rank"),
         *(*ATTRIBUTES, "risk_score", "risk_type", "previous_score", "trend"),
     )
 

@@ -5,13 +5,13 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 
 from shiftsignal.functions.frames import project
-from shiftsignal.functions.joins import hash_join, lookup_join
+from shiftsignal.functions.joins import hash_join
 from shiftsignal.operators import dashboards, history
 from shiftsignal.operators.sessions import TIME_COLUMNS
 from shiftsignal.plans.parallel import parallel_actions
 from shiftsignal.plans.workforce import Workforce
-from shiftsignal.schemas import ATTRIBUTES, EMPLOYEE
-from shiftsignal.sources.scratch import checkpoint
+from shiftsignal.schemas import ATTRIBUTES, EMPLOYEE, EMPLOYEE_DAY
+from shiftsignal.sources.scratch import checkpoint, materialize
 from shiftsignal.sources.warehouse import Warehouse
 
 _KEY = [*EMPLOYEE, "model"]
@@ -21,29 +21,25 @@ def publish_dashboard(warehouse: Warehouse, workforce: Workforce) -> None:
     """Replace the clients' rows of ``risk_dashboard``: every score, and how it moved in a month.
 
     The previous scores, peers included, are those of the punches up to a month before the last.
+    Both months are scored from the same sessions.
     """
-    workforce.settings.prepare()
-    workforce.settle_profiles()
-    cutoffs = checkpoint(history.monthly_snapshots(workforce.clients, 2).where("months_back = 1"))
-    dated = lookup_join(
-        workforce.punches, cutoffs, spread_by="emp_id, event_time", lookup_rows=cutoffs.count()
-    )
-    earlier = Workforce(
-        dated.where("event_date <= as_of").select(*workforce.punches.columns),
-        workforce.settings,
-        workforce.roster,
-    )
+    with parallel_actions(warehouse.spark) as submit:
+        submit(workforce.settings.prepare)
+        sessions = submit(materialize, workforce.sessions.select(*EMPLOYEE_DAY, *TIME_COLUMNS))
+        workforce.postings = checkpoint(workforce.postings)
+        workforce.settle_profiles()
+        months = history.monthly_snapshots(workforce.clients, 2)
+        cutoffs = checkpoint(months.where("months_back = 1").select("client_id", "as_of"))
+    workforce.use_sessions(sessions.result())
     with parallel_actions(warehouse.spark) as submit:
         current = submit(_scores, workforce)
-        earlier.settle_profiles()
-        previous = project(_scores(earlier), *_KEY, previous_score="risk_score")
+        previous = project(_scores(workforce.as_of(cutoffs)), *_KEY, previous_score="risk_score")
     rows = history.with_trend(hash_join(current.result(), previous, _KEY, "left"))
     with warehouse.run("dashboard") as run:
         run.replace("risk_dashboard", run.stamped(rows), cutoffs.select("client_id"))
 
 
 def _scores(workforce: Workforce) -> DataFrame:
-    workforce.share_sessions(*TIME_COLUMNS)
     columns = [*EMPLOYEE, *ATTRIBUTES, "risk_score", "risk_type"]
     return dashboards.stack_models(workforce.risks, columns)
 

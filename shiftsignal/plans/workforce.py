@@ -4,7 +4,7 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
-from shiftsignal.functions.frames import project, shared
+from shiftsignal.functions.frames import aggregate, project, shared
 from shiftsignal.functions.joins import hash_join, lookup_join
 from shiftsignal.operators import (
     absences,
@@ -20,7 +20,7 @@ from shiftsignal.operators import (
 from shiftsignal.operators.day_sets import day_sets, work_days
 from shiftsignal.operators.sessions import daily_sessions, single_session_days
 from shiftsignal.operators.settings import Settings
-from shiftsignal.schemas import CLIENT, EMPLOYEE, EMPLOYEE_DAY
+from shiftsignal.schemas import ATTRIBUTES, CLIENT, EMPLOYEE, EMPLOYEE_DAY
 from shiftsignal.sources.scratch import checkpoint
 from shiftsignal.sources.tables import empty_table
 
@@ -61,6 +61,25 @@ class Workforce:
         part.packed_calendars, part.profiles = self.packed_calendars, self.profiles
         return part
 
+    def as_of(self, cutoffs: DataFrame) -> "Workforce":
+        """The workforce as it stood on each client's date ``as_of``, from the stages at hand.
+
+        Sessions and postings are cut, not computed again. The profiles have only the attributes.
+        """
+        cutoff_count = cutoffs.count()
+
+        def until_then(rows: DataFrame, day: str) -> DataFrame:
+            dated = lookup_join(rows, cutoffs, spread_by=f"emp_id, {day}", lookup_rows=cutoff_count)
+            return dated.where(f"{day} <= as_of").select(*rows.columns)
+
+        then = Workforce(until_then(self.punches, "event_date"), self.settings, self.roster)
+        then.use_sessions(until_then(self.sessions, "work_day"))
+        days = {"first_day": "min(work_day)", "last_day": "max(work_day)"}
+        then.spans = shared(aggregate(then.sessions, EMPLOYEE, **days), EMPLOYEE)
+        described = employees.profiles(until_then(self.postings, "first_day"))
+        then.profiles = described.select(*EMPLOYEE, *ATTRIBUTES)
+        return then
+
     @cached_property
     def roster(self) -> DataFrame:
         """The employees' start dates. Without them, everyone starts with their first punch."""

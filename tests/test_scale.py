@@ -6,11 +6,14 @@ import pytest
 
 from shiftsignal.functions import joins
 from shiftsignal.functions.frames import aggregate, project
+from shiftsignal.operators import calendars, dashboards
 from shiftsignal.queries.catalog import all_queries
 from shiftsignal.queries.expected import expected_sql
+from shiftsignal.schemas import ATTRIBUTES
 from shiftsignal.sources import scratch
-from tests.builders import sql_conf, values
+from tests.builders import punch, sql_conf, values, workforce
 from tests.compare import assert_same_rows
+from tests.traffic import shuffles
 
 DAY_SHUFFLE = "Exchange hashpartitioning(client_id, emp_id, work_day, 8)"
 
@@ -58,7 +61,8 @@ def test_the_top_employees_are_cut_down_before_the_shuffle(spark, odd_dir):
 
 
 @pytest.mark.parametrize(
-    "name", ["normalize_punches", "assign_interventions", "dept_work_calendar"]
+    "name",
+    ["normalize_punches", "assign_interventions", "dept_work_calendar", "risk_dashboard_listing"],
 )
 def test_results_are_the_same_when_nothing_is_small_enough_to_broadcast(
     spark, odd_dir, odd_database, monkeypatch, name
@@ -93,6 +97,35 @@ def test_adaptive_execution_can_split_what_salting_leaves_too_large(spark):
         assert any("skew=true" in step for step in executed_steps(joined))
 
 
+def test_a_client_with_one_score_for_everyone_is_ranked_in_balanced_tasks(spark):
+    dashboard = project(
+        spark.range(120_000),
+        client_id="if(id < 100000, 'large', string(id % 7))",
+        emp_id="string(id)",
+        model="'burnout'",
+        risk_score="int(if(id < 99990, 0, id % 5))",
+        **dict.fromkeys([*ATTRIBUTES, "risk_type", "previous_score", "trend"], "''"),
+    )
+    fixed_tasks = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "12"}
+    with sql_conf(spark, fixed_tasks), shuffles(spark) as traffic:
+        ranked = dashboards.listings(dashboard, {"all": {}}).select("emp_id", "list_rank").toArrow()
+    assert 0 < traffic.fullest_task < 15_000
+    rank = "row_number() OVER (PARTITION BY client_id ORDER BY risk_score DESC, emp_id)"
+    assert_same_rows(ranked, project(dashboard, "emp_id", list_rank=rank).toArrow())
+
+
+def test_the_employee_calendar_reaches_its_buckets_unshuffled(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(calendars, "EMPLOYEES_PER_TASK", 10)
+    people = [(f"client {n}", "a") for n in range(60)] + [("large", f"e{n}") for n in range(40)]
+    ends = ("2024-01-01", "2024-12-31")
+    staff = workforce(spark, [punch(emp, on, client_id=own) for own, emp in people for on in ends])
+    with shuffles(spark) as traffic, warehouse.run("test") as run:
+        stored = run.rewrite("employee_calendar", staff.employee_calendar)
+    assert stored.count() == 100 * 366 and traffic.rows < 3_000
+    # A file for each bucket, and three more for the further pieces of the large client.
+    assert len(stored.inputFiles()) == 8 + 3
+
+
 def test_scratch_files_go_to_the_folder_that_the_session_names(spark, tmp_path):
     with sql_conf(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
         before = scratch.shared_folder(spark)
