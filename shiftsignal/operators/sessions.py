@@ -4,6 +4,8 @@ This is the only step that shuffles in proportion to the punches. It aggregates
 so a shared badge with millions of punches sends no more than a row per day from each task.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from shiftsignal.functions.dates import at_minute, minute_of_day
@@ -45,15 +47,23 @@ PINGPONG_SESSIONS = 3
 # A badge with more punches than this, such as one shared by all visitors, gets special handling.
 BUSY_BADGE_PUNCHES = 100_000
 
+# The most door names, over all clients, that are ranked and broadcast.
+RANKED_DOORS = 100_000
 
-def daily_sessions(punches: DataFrame) -> DataFrame:
-    """One session per employee and date, from the first punch to the last; also for a stream.
 
-    It has the ``TIME_COLUMNS`` and ``SESSION_COLUMNS``. Punches in the same second are told apart
-    by their doors, so row order never matters.
-    """
-    days = aggregate(
-        punches.withColumnRenamed("event_date", "work_day"),
+def door_ranks(punches: DataFrame) -> DataFrame | None:
+    """Each ``door_id`` with its ``rank`` among all, from 1; None if too many to broadcast."""
+    doors = punches.select("door_id").where("door_id IS NOT NULL").distinct()
+    listed = aggregate(doors.limit(RANKED_DOORS + 1), [], doors="sort_array(collect_list(door_id))")
+    ranks = project(listed.selectExpr("posexplode(doors)"), door_id="col", rank="pos + 1L")
+    ranks = checkpoint(ranks)
+    return ranks if ranks.count() <= RANKED_DOORS else None
+
+
+def _days_by_door_text(punches: DataFrame) -> DataFrame:
+    """Spark can keep the least of some texts only by sorting the rows, here all punches."""
+    return aggregate(
+        punches,
         EMPLOYEE_DAY,
         first_time="min(event_time)",
         last_time="max(event_time)",
@@ -61,6 +71,35 @@ def daily_sessions(punches: DataFrame) -> DataFrame:
         out_door="max(struct(event_time, door_id)).door_id",
         punches="count(*)",
     )
+
+
+def _days_by_door_rank(punches: DataFrame, ranks: DataFrame) -> DataFrame:
+    """A time and a door's rank make one number, which Spark aggregates in a hash table."""
+    look_up = partial(lookup_join, how="left", lookup_rows=RANKED_DOORS)
+    key = "shiftleft(bigint(event_time), 32) + coalesce(rank, 0)"
+    days = aggregate(
+        look_up(punches, ranks, ["door_id"]),
+        EMPLOYEE_DAY,
+        first_time=f"int(shiftright(min({key}), 32))",
+        last_time=f"int(shiftright(max({key}), 32))",
+        in_rank=f"min({key}) & {2**32 - 1}",
+        out_rank=f"max({key}) & {2**32 - 1}",
+        punches="count(*)",
+    )
+    for end in ("in", "out"):
+        days = look_up(days, ranks.toDF(f"{end}_door", f"{end}_rank"), [f"{end}_rank"])
+    return days.select(*EMPLOYEE_DAY, "first_time", "last_time", "in_door", "out_door", "punches")
+
+
+def daily_sessions(punches: DataFrame, ranks: DataFrame | None = None) -> DataFrame:
+    """One session per employee and date, from the first punch to the last; also for a stream.
+
+    It has the ``TIME_COLUMNS`` and ``SESSION_COLUMNS``. Punches in the same second are told apart
+    by their doors, so row order never matters. The punches' ``door_ranks`` change nothing in the
+    result, but save sorting the punches where the doors are used.
+    """
+    rows = punches.withColumnRenamed("event_date", "work_day")
+    days = _days_by_door_text(rows) if ranks is None else _days_by_door_rank(rows, ranks)
     return derive(
         days,
         session_start=at_minute("work_day", "first_time"),

@@ -102,6 +102,7 @@ def rebuild(run: Run, workforce: Workforce, clients: DataFrame | None, score: Ge
     with parallel_actions(run.spark) as submit:
         submit(workforce.settings.prepare)
         submit(_describe_employees, workforce)
+        workforce.rank_doors()
         workforce.use_sessions(run.replace("sessions", workforce.sessions, clients))
     with parallel_actions(run.spark) as submit:
         stored_days = submit(checkpoint, day_sets(workforce.sessions))

@@ -18,7 +18,7 @@ from shiftsignal.operators import (
     windows,
 )
 from shiftsignal.operators.day_sets import day_sets, work_days
-from shiftsignal.operators.sessions import daily_sessions, single_session_days
+from shiftsignal.operators.sessions import daily_sessions, door_ranks, single_session_days
 from shiftsignal.operators.settings import Settings
 from shiftsignal.schemas import ATTRIBUTES, CLIENT, EMPLOYEE, EMPLOYEE_DAY
 from shiftsignal.sources.scratch import checkpoint
@@ -42,6 +42,10 @@ class Workforce:
         """Let all stages read these sessions, also to learn who came when."""
         self.sessions = self.days = sessions
 
+    def rank_doors(self) -> None:
+        """List the doors now. That costs a scan of one column, and pays if the doors are needed."""
+        self.sessions = daily_sessions(self.punches, door_ranks(self.punches))
+
     def share_sessions(self, *columns: str) -> None:
         """Keep only these columns of the sessions, laid out by employee once for all stages."""
         narrow = project(self.sessions, *EMPLOYEE_DAY, *columns)

@@ -12,6 +12,10 @@ def _punches(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_tables(spark, data_dir)["attendance"]
 
 
+def _sessions(punches: DataFrame) -> DataFrame:
+    return sessions.daily_sessions(punches, sessions.door_ranks(punches))
+
+
 def _profiles(punches: DataFrame) -> DataFrame:
     return employees.profiles(employees.postings(punches))
 
@@ -19,7 +23,7 @@ def _profiles(punches: DataFrame) -> DataFrame:
 def daily_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one session per employee and day, with its length, doors and remote flag."""
     punches = _punches(spark, data_dir)
-    rows = project(sessions.daily_sessions(punches), *EMPLOYEE, *sessions.SESSION_COLUMNS)
+    rows = project(_sessions(punches), *EMPLOYEE, *sessions.SESSION_COLUMNS)
     return publish("sessions", rows, punches)
 
 
@@ -31,7 +35,7 @@ def paired_session_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """All daily sessions with attributes; ``client_calls.sessions_report`` orders one client's."""
     punches = _punches(spark, data_dir)
-    return dashboards.session_listing(sessions.daily_sessions(punches), _profiles(punches))
+    return dashboards.session_listing(_sessions(punches), _profiles(punches))
 
 
 def employee_attributes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,6 +97,7 @@ def serve_load_calls(
     """
 
     def rebuild(run: Run, workforce: Workforce, clients: DataFrame) -> None:
+        workforce.rank_doors()
         workforce.use_sessions(run.replace("sessions", workforce.sessions, clients))
         run.replace("org_calendar", run.stamped(workforce.calendar), clients)
 

@@ -6,12 +6,13 @@ import pytest
 
 from shiftsignal.functions import joins
 from shiftsignal.functions.frames import aggregate, project
-from shiftsignal.operators import calendars, dashboards
+from shiftsignal.operators import calendars, dashboards, sessions
 from shiftsignal.queries.catalog import all_queries
 from shiftsignal.queries.expected import expected_sql
 from shiftsignal.schemas import ATTRIBUTES
 from shiftsignal.sources import scratch
-from tests.builders import punch, sql_conf, values, workforce
+from shiftsignal.sources.tables import Tables
+from tests.builders import punch, sql_conf, table, values, workforce
 from tests.compare import assert_same_rows
 from tests.traffic import shuffles
 
@@ -126,6 +127,17 @@ def test_the_employee_calendar_reaches_its_buckets_unshuffled(spark, warehouse,
     assert len(stored.inputFiles()) == 8 + 3
 
 
+def test_ranked_doors_give_the_same_sessions_without_sorting(spark, odd_dir, monkeypatch):
+    tied = [None, "", "a", "A", "\uffff", "\U0001f600"]
+    pairs = [punch(f"{a}|{b}", "2025-01-06", door_id=d) for a in tied for b in tied for d in (a, b)]
+    punches = Tables(spark, odd_dir)["attendance"].unionByName(table(spark, "attendance", pairs))
+    ranked = sessions.daily_sessions(punches, sessions.door_ranks(punches))
+    assert_same_rows(ranked.toArrow(), sessions.daily_sessions(punches).toArrow())
+    assert not any(step.startswith("Sort") for step in executed_steps(ranked))
+    monkeypatch.setattr(sessions, "RANKED_DOORS", 4)
+    assert sessions.door_ranks(punches) is None
+
+
 def test_scratch_files_go_to_the_folder_that_the_session_names(spark, tmp_path):
     with sql_conf(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
         before = scratch.shared_folder(spark)
