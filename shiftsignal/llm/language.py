@@ -16,7 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from shiftsignal.functions.frames import aggregate, derive
@@ -34,6 +34,7 @@ _FEATURES = 1 << _FEATURE_BITS
 _MAX_LANGUAGES = 1000
 
 _EXCERPT_WORDS = (2, 4, 8, 32)
+_FEW_TEXTS = 32
 _CALIBRATION_SHARE = 5
 _TEMPERATURES = np.geomspace(0.1, 10, 201)
 
@@ -123,23 +124,28 @@ class LanguageModel:
 def train(docs: DataFrame, settings: LanguageSettings = LanguageSettings()) -> LanguageModel:
     """Learn from ``text`` and ``lang``; rows where either is null are ignored.
 
-    ``doc_id`` only helps to draw the sample, and repeated rows weigh more.
+    ``doc_id`` only helps to draw the sample, and repeated rows weigh more. The sample holds a text
+    of every language, however few and long its texts are. More than a thousand languages are an
+    error, and a model of an empty table calls every text undetermined.
     """
     labelled = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang", "text")
-    labelled = derive(labelled, chars="greatest(length(text), 200)")
-    by_language = aggregate(labelled, ["lang"], texts="count(*)", chars="sum(chars)")
+    draw = f"pmod(xxhash64({settings.seed}, doc_id, text), {1 << 52}) / {1 << 52}"
+    labelled = derive(labelled, chars="greatest(length(text), 200)", draw=draw)
+    by_language = aggregate(
+        labelled, ["lang"], texts="count(*)", chars="sum(chars)", first_draw="min(draw)"
+    )
     totals = sorted(by_language.limit(_MAX_LANGUAGES + 1).collect())
     if len(totals) > _MAX_LANGUAGES:
         raise ValueError(f"The column lang has more than {_MAX_LANGUAGES} values.")
     if not totals:
         nothing = np.empty(0)
         return LanguageModel((), nothing, nothing, nothing, nothing, 1.0)
-    languages, text_counts, _ = zip(*totals)
+    languages, text_counts, *_ = zip(*totals)
 
     frequencies = sum_over(labelled.select("text"), (_FEATURES,), _add_document_frequencies)
     idf = (np.log((1 + sum(text_counts)) / (1 + frequencies)) + 1).astype(np.float32)
 
-    sample = _sample(labelled, {row.lang: row.chars for row in totals}, settings)
+    sample = _sample(labelled, totals, settings)
     fitted, held_out, seen = [], [], Counter()
     for _, lang, text in sample:
         seen[lang] += 1
@@ -189,13 +195,13 @@ def _add_document_frequencies(frequencies: np.ndarray, batch: pa.RecordBatch) ->
         frequencies += np.bincount(_term_counts(texts).features, minlength=_FEATURES)
 
 
-def _sample(labelled: DataFrame, chars: dict[str, int], settings: LanguageSettings) -> list[tuple]:
+def _sample(labelled: DataFrame, totals: list[Row], settings: LanguageSettings) -> list[tuple]:
     """Rows of a random draw, language and text, in the order of the draw."""
-    budget = settings.sample_chars / len(chars)
-    # A first draw leaves about twice the budget, so the window below sorts a bounded amount.
-    rates = F.create_map(*(F.lit(x) for lang in chars for x in (lang, 2 * budget / chars[lang])))
-    draw = f"pmod(xxhash64({settings.seed}, doc_id, text), {1 << 52}) / {1 << 52}"
-    drawn = derive(labelled, draw=draw).where(F.col("draw") < rates[F.col("lang")])
+    budget = settings.sample_chars / len(totals)
+    # A first cut leaves about twice the budget, so the window below sorts a bounded amount.
+    cuts = {row.lang: max(2 * budget / row.chars, row.first_draw) for row in totals}
+    by_language = F.create_map(*(F.lit(x) for entry in cuts.items() for x in entry))
+    drawn = labelled.where(F.col("draw") <= by_language[F.col("lang")])
     before = "sum(chars) OVER (PARTITION BY lang ORDER BY draw ROWS UNBOUNDED PRECEDING) - chars"
     within = derive(drawn, before=before).where(f"before < {budget}")
     return sorted(within.select("draw", "lang", "text").collect())
@@ -204,11 +210,12 @@ def _sample(labelled: DataFrame, chars: dict[str, int], settings: LanguageSettin
 def _examples(
     rows: list[tuple[str, int]], idf: np.ndarray, random: np.random.Generator
 ) -> list[_Example]:
-    """Each text as a whole and in a few excerpts."""
-    examples = []
+    """Each text as a whole and in a few excerpts; in more where its language has few texts."""
+    examples, text_counts = [], Counter(language for _, language in rows)
     for text, language in rows:
         words = text.split()
         sizes = [size for size in _EXCERPT_WORDS if size < len(words)]
+        sizes *= max(_FEW_TEXTS // text_counts[language], 1)
         starts = [random.integers(len(words) - size + 1) for size in sizes]
         excerpts = [" ".join(words[start : start + size]) for start, size in zip(starts, sizes)]
         features, values, bounds = _tf_idf([text, *excerpts], idf)

@@ -1,8 +1,13 @@
 """Language identification on held-out texts in made-up languages."""
 
+from collections import defaultdict
+from math import copysign, exp, sqrt
+
+import numpy as np
 import pytest
 
-from shiftsignal.llm import language
+from shiftsignal.functions.frames import derive
+from shiftsignal.llm import language, queries
 from shiftsignal.llm.language import LanguageSettings
 from tests.builders import frame, values
 from tests.llm.corpus import SYLLABLES, prose, texts, with_clashes
@@ -45,6 +50,51 @@ def test_a_stronger_l1_penalty_leaves_fewer_weights(docs, model):
     assert 0 < len(sparse.active) < len(model.active) / 2
 
 
+def test_a_language_with_one_long_text_is_learned(spark):
+    rows = [(n, prose(n, 60), "aa") for n in range(200)] + [(200, prose(0, 300_000, "dd"), "dd")]
+    model = language.train(labelled(spark, rows), LanguageSettings(sample_chars=6_000))
+    unseen = texts(spark, [(1, prose("new", 40)), (2, prose("new", 40, "dd"))])
+    assert values(model.predict(unseen), "doc_id", "lang_pred") == [(1, "aa"), (2, "dd")]
+
+
+def test_the_weights_equal_those_of_following_the_leader_one_weight_at_a_time():
+    settings, random = LanguageSettings(), np.random.default_rng(0)
+    examples = [
+        language._Example(random.choice(12, 4, replace=False), random.random(4), n % 3)
+        for n in range(30)
+    ]
+    adjusted, squared = defaultdict(float), defaultdict(float)
+
+    def weight(key):
+        resistance = (settings.smoothing + sqrt(squared[key])) / settings.rate + settings.l2
+        return -copysign(max(abs(adjusted[key]) - settings.l1, 0), adjusted[key]) / resistance
+
+    order = np.random.default_rng(1)
+    for place in [n for _ in range(settings.epochs) for n in order.permutation(30)]:
+        features, amounts, label = examples[place]
+        odds = [exp(sum(x * weight((f, c)) for f, x in zip(features, amounts))) for c in range(3)]
+        for feature, amount in zip(features, amounts):
+            for key in ((feature, c) for c in range(3)):
+                gradient = amount * (odds[key[1]] / sum(odds) - (key[1] == label))
+                pull = (sqrt(squared[key] + gradient**2) - sqrt(squared[key])) / settings.rate
+                adjusted[key] += gradient - pull * weight(key)
+                squared[key] += gradient**2
+
+    found = language._fit_ftrl(examples, 3, settings, np.random.default_rng(1))[:12]
+    assert np.allclose(found, [[weight((f, c)) for c in range(3)] for f in range(12)], atol=1e-4)
+
+
+def test_held_out_languages_are_guessed_without_their_labels(spark, data_root, tmp_path):
+    folder = str(data_root / "sf0.001")
+    given = queries.read_table(spark, folder, "documents")
+    mislabelled = derive(given, lang="if(crc32(string(doc_id)) % 4 = 2, 'xx', lang)")
+    mislabelled.write.parquet(str(tmp_path / "documents.parquet"))
+    guesses = values(queries.language_guesses(spark, folder))
+    assert guesses == values(queries.language_guesses(spark, str(tmp_path)))
+    truth = dict(values(given, "doc_id", "lang"))
+    assert np.mean([truth[doc_id] == guess for doc_id, held, guess, _ in guesses if held]) > 0.95
+
+
 def test_odd_rows(spark, model):
     # Only the whole of the last text is mostly in the third language.
     bodies = [None, "", "12 + 3 \u20ac!", prose(1, 50, "aa") + prose(2, 200_000, "cc")]
