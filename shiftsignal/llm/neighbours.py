@@ -7,19 +7,20 @@ prefix adds. It stops once a row better than its k-th best would very probably h
 (Aumüller and others, "PUFFINN", 2019). So recall holds on any data, and only the work varies: a few
 rows per query on clustered vectors, a large share of them on vectors without structure.
 
-Rows are dealt to shards by id, so equal vectors make no hot key. Each task grows the forest of one
-shard and answers one block of queries from it.
+Rows are dealt to shards by id, so equal vectors make no hot key. A row is shuffled once, and
+a task grows the forest of its shard once. Then all queries stream past it, a batch at a time.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from shiftsignal.functions.frames import derive, project
+from shiftsignal.functions.frames import aggregate, derive, project
 from shiftsignal.llm.arrays import ranges, to_matrix
 
 # The number of its tree goes before each hash string, so that all trees are one sorted array.
@@ -35,7 +36,7 @@ class ForestSettings:
         trees: More trees let a query stop at longer prefixes, and so score fewer rows.
         recall: The least chance of each true neighbour to be found. With 1 the search is exact.
         shard_values: The components of all vectors in a shard, which bounds a task's memory.
-        block_values: The same for a block of queries.
+        block_values: The same for the queries that a task hashes at a time.
         seed: Determines the hyperplanes.
     """
 
@@ -59,20 +60,18 @@ def nearest_neighbours(
     inner product in double precision, and ties go to the smaller id. A query never finds its own
     id, and only meets vectors of its own length. Rows without an id, and vectors that are null,
     empty, zero or not finite, take no part. A repeated id counts once, with its best score.
+    An empty table gives no rows.
     """
     vectors, queries = _usable(vectors), _usable(queries)
-    shards, blocks = _parts(vectors, settings.shard_values), _parts(queries, settings.block_values)
-    indexed = derive(vectors, shard=_own_part(shards), block=_every_part(blocks))
-    asked = derive(queries, shard=_every_part(shards), block=_own_part(blocks))
-    task = ["width", "shard", "block"]
-    found = (
-        indexed.groupBy(*task)
-        .cogroup(asked.groupBy(*task))
-        .applyInArrow(
-            lambda shard, block: _search(shard, block, k, settings),
-            "query_id long, vec_id long, score double",
-        )
+    shards = math.ceil((vectors.selectExpr("sum(width)").first()[0] or 1) / settings.shard_values)
+    indexed = derive(vectors, shard=f"int(pmod(xxhash64(vec_id), {shards}))", asks="false")
+    asked = derive(queries, shard=f"explode(sequence(0, {shards - 1}))", asks="true")
+    dealt = indexed.unionByName(asked).repartitionById(shards, "shard")
+    found = dealt.sortWithinPartitions("width", "asks").mapInArrow(
+        lambda batches: _search(batches, k, settings), "query_id long, vec_id long, score double"
     )
+    # Several queries with one id may find the same row.
+    found = aggregate(found.repartition("query_id"), ["query_id", "vec_id"], score="max(score)")
     rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)"
     best = derive(found, rank=rank).where(f"rank <= {k}")
     return best.select("query_id", "rank", "vec_id", "score")
@@ -95,31 +94,41 @@ def _usable(rows: DataFrame) -> DataFrame:
     return derive(usable, width="size(vector)")
 
 
-def _parts(rows: DataFrame, values_per_part: int) -> int:
-    values = rows.selectExpr("sum(width)").first()[0] or 1
-    return math.ceil(values / values_per_part)
-
-
-def _own_part(parts: int) -> str:
-    return f"int(pmod(xxhash64(vec_id), {parts}))"
-
-
-def _every_part(parts: int) -> str:
-    return f"explode(sequence(0, {parts - 1}))"
-
-
-def _search(shard: pa.Table, block: pa.Table, k: int, settings: ForestSettings) -> pa.Table:
-    """The best rows of one shard for one block of queries."""
-    schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
-    if not len(shard) or not len(block):
-        return schema.empty_table()
-    forest = Forest(shard["vec_id"].to_numpy(), to_matrix(shard["vector"]), settings)
-    query_ids = block["vec_id"].to_numpy()
-    ids, scores = zip(*forest.search(query_ids, to_matrix(block["vector"]), k))
-    askers = np.repeat(query_ids, [len(found) for found in ids])
-    pairs = pa.table([askers, np.concatenate(ids), np.concatenate(scores)], schema=schema)
-    once = pairs.group_by(["query_id", "vec_id"], use_threads=False).aggregate([("score", "max")])
-    return once.rename_columns({"score_max": "score"})
+def _search(
+    batches: Iterator[pa.RecordBatch], k: int, settings: ForestSettings
+) -> Iterator[pa.RecordBatch]:
+    """The best rows of one shard for all queries. Of each width, its rows come before those."""
+    for _, pieces in groupby(_uniform_pieces(batches), lambda piece: piece["width"][0]):
+        indexed, forest = [], None
+        for piece in pieces:
+            if not piece["asks"][0].as_py():
+                indexed.append(piece)
+            elif indexed:
+                forest = forest or Forest(*_arrays(pa.Table.from_batches(indexed)), settings)
+                yield from _answers(forest, *_arrays(piece), k, settings.block_values)
+
+
+def _uniform_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches, cut wherever the width changes or the queries begin."""
+    for batch in batches:
+        kinds = 2 * batch["width"].to_numpy() + batch["asks"].to_numpy(zero_copy_only=False)
+        for start, stop in pairwise([*np.flatnonzero(np.diff(kinds, prepend=0)), len(batch)]):
+            yield batch[start:stop]
+
+
+def _arrays(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    return rows["vec_id"].to_numpy(), to_matrix(rows["vector"])
+
+
+def _answers(
+    forest: "Forest", query_ids: np.ndarray, queries: np.ndarray, k: int, block_values: int
+) -> Iterator[pa.RecordBatch]:
+    size = max(block_values // queries.shape[1], 1)
+    for block in (slice(start, start + size) for start in range(0, len(queries), size)):
+        ids, scores = zip(*forest.search(query_ids[block], queries[block], k))
+        askers = np.repeat(query_ids[block], [len(found) for found in ids])
+        columns = [askers, np.concatenate(ids), np.concatenate(scores)]
+        yield pa.record_batch(columns, ["query_id", "vec_id", "score"])
 
 
 class Forest:

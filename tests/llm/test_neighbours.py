@@ -5,10 +5,11 @@ import math
 import numpy as np
 import pytest
 
-from shiftsignal.llm import neighbours
+from shiftsignal.llm import neighbours, queries
 from shiftsignal.llm.neighbours import Forest, ForestSettings, measure_recall, nearest_neighbours
 from tests.builders import frame, values
 from tests.llm.corpus import with_clashes
+from tests.traffic import shuffles
 
 
 def table(spark, rows):
@@ -57,11 +58,11 @@ def test_ties_and_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [9.0] * 3]
     rows = [*usable, *enumerate(unusable, 10), (None, [9.0, 9.0])]
     vectors = with_clashes(table(spark, rows), "shard", "score", "vector", "rank")
-    queries = vectors.where("vec_id = 0 OR vec_id >= 10")
+    asked = vectors.where("vec_id = 0 OR vec_id >= 10")
     expected = [(0, 1, 3, 2.0), (0, 2, 5, 2.0), (0, 3, 4, -1.0)]
-    assert values(nearest_neighbours(vectors, queries, 20)) == expected
-    assert values(nearest_neighbours(vectors, queries, 2)) == expected[:2]
-    assert measure_recall(vectors, queries, 2) == 1
+    assert values(nearest_neighbours(vectors, asked, 20)) == expected
+    assert values(nearest_neighbours(vectors, asked, 2)) == expected[:2]
+    assert measure_recall(vectors, asked, 2) == 1
 
 
 def test_among_many_equal_vectors_the_smallest_ids_win(spark):
@@ -71,5 +72,25 @@ def test_among_many_equal_vectors_the_smallest_ids_win(spark):
     assert values(found, "rank", "vec_id") == [(1, 0), (2, 2), (3, 3)]
 
 
+def test_each_row_is_shuffled_once_however_many_queries_there_are(spark):
+    vectors = table(spark, enumerate(np.random.default_rng(3).standard_normal((900, 4)).tolist()))
+    settings = ForestSettings(shard_values=1_200, block_values=8)
+    with shuffles(spark) as traffic:
+        found = values(nearest_neighbours(vectors, vectors.where("vec_id < 40"), 1, settings))
+    # Every query goes to three shards and comes back with a row; a few rows are partial counts.
+    assert len(found) == 40 and 0 < traffic.rows - (900 + 40 * 3 * 2) <= 16
+
+
+def test_the_ready_made_search_finds_nine_in_ten_true_neighbours(spark, data_root):
+    folder = str(data_root / "sf0.001")
+    given = values(queries.read_table(spark, folder, "embeddings"), "vec_id", "embedding")
+    matrix = np.array([vector for _, vector in given])
+    products = matrix @ matrix.T
+    np.fill_diagonal(products, -np.inf)
+    truth = {(q, v) for q in range(0, len(matrix), 20) for v in np.argsort(-products[q])[:20]}
+    found = values(queries.nearest_neighbours(spark, folder), "query_id", "vec_id")
+    assert len(found) == len(truth) and len(truth & set(found)) >= 0.9 * len(truth)
+
+
 def test_an_empty_table_has_no_neighbours(spark):
     assert values(nearest_neighbours(table(spark, []), table(spark, []), 5)) == []
