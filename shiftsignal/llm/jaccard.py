@@ -10,8 +10,14 @@
 5. The spanning edges are joined into classes.
 
 Copies cost linear work, however many there are, and so do texts that only share some boilerplate.
-Counting the links among n *different* near copies takes n² comparisons, which run as matrix
-products in tiles of bounded size.
+In a crowded cell, every text is first compared with just one of them, and those that are close to
+it form its *circle*. Pairs within a circle are never verified:
+
+- If only classes are wanted, being linked with the centre is close enough.
+- If links are counted, close means within half the distance that the threshold allows. The Jaccard
+  distance obeys the triangle inequality, so all texts of such a circle are linked with each other.
+
+Only the texts outside a cell's circle are compared with all others, in tiles of bounded size.
 """
 
 from dataclasses import dataclass
@@ -24,6 +30,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from shiftsignal.functions.frames import aggregate, derive, project
+from shiftsignal.functions.text import quoted
 from shiftsignal.llm.arrays import mix, to_lists, to_matrix, to_struct
 from shiftsignal.llm.components import connected_components
 from shiftsignal.llm.joins import join_by_id, with_totals
@@ -36,6 +43,8 @@ _PRODUCT_COLUMNS = 4096
 # Beyond so many blocks, shuffling a cell's n-grams once is cheaper than sending its texts to tiles.
 _CROWDED_BLOCKS = 4
 
+_EDGES = "node long, other long, links long"
+
 
 @dataclass(frozen=True)
 class JaccardSettings:
@@ -74,26 +83,29 @@ def jaccard_join(docs: DataFrame, settings: JaccardSettings = JaccardSettings())
     ``class_id`` is the smallest id that a chain of links reaches. A text shorter than an n-gram is
     one n-gram. A null or blank text has none, and stands alone. Rows with the same id are one
     document, which has the one of their texts with the smallest hash. Rows without an id take no
-    part. Only ``doc_id`` and ``text`` are read.
+    part, and an empty table gives no rows. Only ``doc_id`` and ``text`` are read.
     """
-    return _classes(docs, settings).select("doc_id", "class_id", "n_links")
+    halfway = (1 + settings.threshold) / 2
+    return _classes(docs, settings, halfway).select("doc_id", "class_id", "n_links")
 
 
 def drop_near_duplicates(
     docs: DataFrame, settings: JaccardSettings = JaccardSettings()
 ) -> DataFrame:
     """Keep one row of each class, with the smallest id. Rows without an id are kept unjudged."""
-    unusual = materialize(_classes(docs, settings).where("doc_id != class_id OR n_rows > 1"))
+    classes = _classes(docs, settings, settings.threshold).drop("n_links")
+    unusual = materialize(classes.where("doc_id != class_id OR n_rows > 1"))
     kept = join_by_id(docs, unusual.select("doc_id"), "left_anti")
     repeated = unusual.where("doc_id = class_id").select("doc_id")
     if not repeated.isEmpty():
         rows = join_by_id(docs, repeated, "left_semi")
         once = aggregate(rows, ["doc_id"], row="min_by(struct(*), xxhash64(text))")
         kept = kept.unionByName(once.select("row.*"))
-    return kept.select(*(f"`{name}`" for name in docs.columns))
+    return kept.select(*map(quoted, docs.columns))
 
 
-def _classes(docs: DataFrame, settings: JaccardSettings) -> DataFrame:
+def _classes(docs: DataFrame, settings: JaccardSettings, closeness: float) -> DataFrame:
+    """Classes and links, where texts with this similarity to a centre count as all linked."""
     named = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
     docs = derive(named, doc_id="bigint(doc_id)", text_hash="xxhash64(text)")
     signed = materialize(_signed(docs, settings))
@@ -104,9 +116,7 @@ def _classes(docs: DataFrame, settings: JaccardSettings) -> DataFrame:
         first="min_by(struct(doc_id AS node, text_hash, shingles, bands), doc_id)",
     )
     texts = materialize(copies.select("copies", "first.*"))
-    tiles = _tiles(materialize(_cells(texts)), docs, settings).groupBy("anchor", "low", "high")
-    edges = "node long, other long, links long"
-    verified = materialize(tiles.applyInArrow(lambda tile: _verify(settings, tile), edges))
+    verified = materialize(_edges(materialize(_cells(texts)), docs, settings, closeness))
 
     linked = aggregate(verified, ["node"], own_links="sum(links)")
     found = linked.join(connected_components(verified), "node").withColumnRenamed("node", "doc_id")
@@ -184,30 +194,94 @@ def _cells(texts: DataFrame) -> DataFrame:
     return cells.join(texts, "node")
 
 
-def _tiles(cells: DataFrame, docs: DataFrame, settings: JaccardSettings) -> DataFrame:
-    """The members of each cell with their texts, once for every tile of their block."""
-    load = f"greatest(count(*) / {settings.block_texts}, sum(shingles) / {settings.block_shingles})"
-    with_blocks = partial(with_totals, spread_by="node", blocks=f"ceil({load})")
+def _edges(
+    cells: DataFrame, docs: DataFrame, settings: JaccardSettings, closeness: float
+) -> DataFrame:
+    """Spanning edges from ``node`` to ``other``. A node's ``links`` add up over its edges."""
     needed = join_by_id(docs, project(cells, doc_id="node"), "left_semi")
     bodies = materialize(
         needed.withColumnRenamed("doc_id", "node").dropDuplicates(["node", "text_hash"])
     )
-    sized = materialize(with_blocks(cells, ["anchor"]))
-    crowded = sized.where(f"blocks > {_CROWDED_BLOCKS}")
-    if not crowded.isEmpty():
-        loners = _loners(bodies.join(crowded, ["node", "text_hash"], "left_semi"), settings)
-        marked = sized.join(project(loners, "node", loner="true"), "node", "left")
-        thinned = marked.where(f"loner IS NULL OR blocks <= {_CROWDED_BLOCKS}")
-        sized = with_blocks(materialize(thinned.select(*cells.columns)), ["anchor"])
-
-    members = derive(
+
+    def verified(members: DataFrame) -> DataFrame:
+        tiles = _tiles(members, bodies).groupBy("anchor", "low", "high")
+        return tiles.applyInArrow(lambda tile: _verify(settings, tile), _EDGES)
+
+    sized = materialize(_by_cell(cells, blocks=_blocks("true", settings)))
+    is_crowded = f"blocks > {_CROWDED_BLOCKS}"
+    crowded = sized.where(is_crowded)
+    if crowded.isEmpty():
+        return verified(derive(sized, circle="node", settled="false", settled_blocks="0L"))
+
+    loners = _loners(bodies.join(crowded, ["node", "text_hash"], "left_semi"), settings)
+    crowded = materialize(crowded.join(loners, "node", "left_anti"))
+    circles = materialize(_circles(crowded.drop("blocks"), bodies, settings, closeness))
+    members = sized.where(f"NOT {is_crowded}").unionByName(crowded)
+    members = members.join(circles.select("node", "centre"), "node", "left")
+    mixed = _by_cell(
+        materialize(derive(members, circle="coalesce(centre, node)")),
+        having="mixed",
+        mixed="min(circle) < max(circle)",
+        main="min_by(circle, node)",
+    )
+    laid_out = _by_cell(
+        materialize(derive(mixed, settled=f"{is_crowded} AND circle = main").drop("blocks")),
+        blocks=_blocks("NOT settled", settings),
+        settled_blocks=_blocks("settled", settings),
+    )
+    within = with_totals(circles, ["centre"], spread_by="node", together="sum(copies)")
+    spokes = project(within, "node", other="centre", links="together - copies")
+    return verified(laid_out).unionByName(spokes)
+
+
+def _by_cell(members: DataFrame, **totals: str) -> DataFrame:
+    return with_totals(members, ["anchor"], spread_by="node", **totals)
+
+
+def _blocks(counted: str, settings: JaccardSettings) -> str:
+    """The number of blocks that those members of a cell need for which ``counted`` holds."""
+    by_texts = f"count_if({counted}) / {settings.block_texts}"
+    by_shingles = f"sum(if({counted}, shingles, 0)) / {settings.block_shingles}"
+    return f"ceil(greatest({by_texts}, {by_shingles}))"
+
+
+def _circles(
+    crowded: DataFrame, bodies: DataFrame, settings: JaccardSettings, closeness: float
+) -> DataFrame:
+    """Each text close to the first of one of its cells, with the smallest such ``centre``."""
+
+    def close_to_first(block: pa.Table) -> pa.Table:
+        block = block.sort_by("node")
+        shared = _shared_shingles(block["text"].combine_chunks(), settings.shingle_words)
+        similarities = shared[0] / (shared[0, 0] + shared.diagonal() - shared[0])
+        return block.select(["node", "centre", "copies"]).filter(similarities >= closeness)
+
+    sized = _by_cell(crowded, blocks=_blocks("true", settings), centre="min(node)")
+    own = "array(pmod(xxhash64(node), blocks))"
+    members = project(
         bodies.join(sized.hint("shuffle_hash"), ["node", "text_hash"]),
-        block="pmod(xxhash64(node), blocks)",
-        partner="explode(sequence(0, blocks - 1))",
+        *("anchor", "node", "centre", "copies", "text"),
+        block=f"explode(if(node = centre, sequence(0, blocks - 1), {own}))",
+    )
+    blocks = members.groupBy("anchor", "block")
+    close = blocks.applyInArrow(close_to_first, "node long, centre long, copies long")
+    return aggregate(close, ["node"], centre="min(centre)", copies="min(copies)")
+
+
+def _tiles(members: DataFrame, bodies: DataFrame) -> DataFrame:
+    """The members of each cell with their texts, once for every tile of their block.
+
+    Those that are ``settled`` in the cell's circle fill the last blocks, which share no tile.
+    """
+    place = "pmod(xxhash64(node), if(settled, settled_blocks, blocks))"
+    placed = derive(
+        bodies.join(members.hint("shuffle_hash"), ["node", "text_hash"]),
+        block=f"{place} + if(settled, blocks, 0)",
+        partner="explode(sequence(0, blocks - 1 + if(settled, 0, settled_blocks)))",
     )
     return project(
-        members,
-        *("anchor", "node", "block", "copies", "bands", "cell_bands", "text"),
+        placed,
+        *("anchor", "node", "circle", "block", "copies", "bands", "cell_bands", "text"),
         low="least(block, partner)",
         high="greatest(block, partner)",
     )
@@ -255,7 +329,10 @@ def _verify(settings: JaccardSettings, tile: pa.Table) -> pa.Table:
 
 
 def _candidates(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of rows from the tile's two blocks whose first common bucket is in its cell."""
+    """The pairs of rows from the tile's two blocks whose first common bucket is in its cell.
+
+    Pairs within a circle are left out.
+    """
     bands = to_matrix(tile["bands"])
     listed = tile["cell_bands"].combine_chunks()
     in_cell = np.zeros(bands.shape, bool)
@@ -266,6 +343,8 @@ def _candidates(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
     same = bands[left, None] == bands[None, right]
     owned = same.any(axis=2) & in_cell[left[:, None], same.argmax(axis=2)]
+    circles = tile["circle"].to_numpy()
+    owned &= circles[left, None] != circles[None, right]
     first, second = np.nonzero(np.triu(owned, 1) if low == high else owned)
     return left[first], right[second]
 

@@ -2,6 +2,7 @@
 
 import random
 from itertools import combinations
+from sys import intern
 
 import duckdb
 import pytest
@@ -18,14 +19,17 @@ def brute_force(rows):
     sets = {}
     for doc_id, text in rows:
         split = (text or "").lower().split()
-        sets[doc_id] = {tuple(split[i : i + 5]) for i in range(max(len(split) - 4, 1))} - {()}
+        starts = range(max(len(split) - 4, 1))
+        sets[doc_id] = {intern(" ".join(split[i : i + 5])) for i in starts} - {""}
     links, classes = dict.fromkeys(sets, 0), {doc_id: {doc_id} for doc_id in sets}
     for a, b in combinations(sets, 2):
-        if sets[a] and 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b]):
+        common = len(sets[a] & sets[b])
+        if sets[a] and 5 * common >= 4 * (len(sets[a]) + len(sets[b]) - common):
             links[a] += 1
             links[b] += 1
-            merged = classes[a] | classes[b]
-            classes.update(dict.fromkeys(merged, merged))
+            if classes[a] is not classes[b]:
+                merged = classes[a] | classes[b]
+                classes.update(dict.fromkeys(merged, merged))
     return sorted((doc_id, min(classes[doc_id]), links[doc_id]) for doc_id in sets)
 
 
@@ -68,15 +72,35 @@ def test_texts_that_only_share_boilerplate_are_not_paired(spark, monkeypatch):
     assert tiled[0].count() < len(rows)
 
 
+@pytest.mark.parametrize("count_links", [True, False])
+def test_a_crowd_of_near_copies_is_not_tiled_with_itself(spark, monkeypatch, count_links):
+    original, most_edits = words("original", 400), 3 if count_links else 7
+    listed = [original, *(edited(original, n, 1 + n % most_edits) for n in range(400))]
+    # The first of these is linked with few of the crowd, and the second only with the first.
+    listed += [listed[1] + words("tail", 99), listed[1] + words("tail", 150), listed[2]]
+    rows = list(enumerate(map(" ".join, listed)))
+    tiled, tiles = [], jaccard._tiles
+    monkeypatch.setattr(jaccard, "_tiles", lambda *given: tiled.append(tiles(*given)) or tiled[0])
+
+    docs, settings, expected = texts(spark, rows), JaccardSettings(block_texts=8), brute_force(rows)
+    if count_links:
+        assert values(jaccard_join(docs, settings)) == expected
+    else:
+        firsts = [(doc_id,) for doc_id, class_id, _ in expected if doc_id == class_id]
+        assert values(drop_near_duplicates(docs, settings), "doc_id") == firsts == [(0,)]
+    # Tiling the crowd with itself would take fifty rows for each text.
+    assert tiled[0].count() < 6 * len(rows)
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_IDS", 0)
     first, near, other = (" ".join(w) for w in (words(1, 99), words(1, 100), words(2, 50)))
     rows = [(3, first), (3, first), (7, near), (8, first), (9, other), (10, None), (None, other)]
-    docs = with_clashes(texts(spark, rows), "class_id", "node", "row", "text_hash", "a.b")
+    docs = with_clashes(texts(spark, rows), "class_id", "node", "row", "text_hash", "a.b", "`" * 2)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     expected = [(None, other), (3, first), (9, other), (10, None)]
-    assert values(kept) == [row + ("own",) * 5 for row in expected]
+    assert values(kept) == [row + ("own",) * 6 for row in expected]
 
 
 def test_an_empty_table_has_no_classes(spark):
