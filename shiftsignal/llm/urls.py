@@ -1,14 +1,15 @@
 """Filtering pages by their URL: by explicit rules, and else by a tree of path templates per host.
 
-The tree is grown from the root, one level of path segments at a time:
+The tree is grown from the root:
 
 - numbers and ids within a segment become ``{n}`` and ``{id}``;
 - a segment that few URLs of its parent have is a variable, such as a title, and becomes ``*``;
 - frequent siblings whose share of bad labels is statistically like their parent's merge into one
   branch, ``~``, and their subtrees are pooled. Those that differ keep their name.
 
-Every branch grows to the end of its paths. Segments that all its URLs share take one step together,
-and so do all the remaining ones once too few URLs go on for any segment to be frequent.
+Every branch grows to the end of its paths. One pass counts the prefixes of all lengths, and names
+each path down to the first place where several segments really merge. Only there do the counts
+below change. So the number of passes is that of the merges along a path, whatever its depth.
 
 A template is rejected if its smoothed share of bad labels is high. Only DataFrame functions are
 used. URLs are counted by shape before anything else, and every join on a host or parent is salted.
@@ -22,8 +23,9 @@ from typing import Literal, NamedTuple
 from pyspark.sql import DataFrame
 
 from shiftsignal.functions.frames import aggregate, derive, project, union_all
-from shiftsignal.functions.text import literal, one_of
+from shiftsignal.functions.text import literal
 from shiftsignal.llm.joins import with_totals
+from shiftsignal.llm.lambdas import let, running
 from shiftsignal.sources.scratch import materialize
 
 _HOST_AND_PATH = literal("://([^/?#]*)([^?#]*)")
@@ -34,14 +36,7 @@ _PARTS = 64
 
 _COUNTS = ("urls", "labelled", "bad")
 
-# Words by which gambling, adult, pill-selling, advertising and pirate sites name themselves.
-SUSPECT_WORDS = (
-    *("bets", "betting", "casino", "jackpot", "poker", "slots"),
-    *("adult", "escort", "porn", "xxx"),
-    *("cialis", "pills", "viagra"),
-    *("ads", "adserver", "spam"),
-    *("keygen", "warez"),
-)
+_FORK = ["host", "parent"]
 
 
 class Rule(NamedTuple):
@@ -71,17 +66,6 @@ class TemplateSettings:
     reject_purity: float = 0.6
 
 
-def with_seed_labels(pages: DataFrame, words: Sequence[str] = SUSPECT_WORDS) -> DataFrame:
-    """Mark as ``bad`` the unlabelled pages whose host has one of the words, in any case.
-
-    Only a whole run of letters counts, so "roads" is not "ads". A given label always stays, and a
-    seed is only a vote: the tree blocks a template once enough of its pages agree.
-    """
-    host = f"lower(regexp_extract(url, {_HOST_AND_PATH}, 1))"
-    suspect = f"exists(split({host}, '[^a-z]+'), word -> {one_of('word', words)})"
-    return derive(pages, bad=f"coalesce(bad, if({suspect}, 1, NULL))")
-
-
 def judge_urls(
     pages: DataFrame, rules: Sequence[Rule] = (), settings: TemplateSettings = TemplateSettings()
 ) -> DataFrame:
@@ -91,7 +75,7 @@ def judge_urls(
     The host follows the first ``://``, with A to Z in lower case. A null URL, or one without
     ``://``, has an empty host and path. Of the rules that fit, the longest decides, and ``block``
     wins a tie; ``rule`` is null where the template decides. Without labels no template is blocked.
-    Repeated rows count, and are returned, as often as they come.
+    Repeated rows count, and are returned, as often as they come. No pages give no rows.
     """
     parsed = materialize(_parsed(pages, settings.depth))
     shapes = aggregate(
@@ -145,21 +129,50 @@ def _templates(shapes: DataFrame, settings: TemplateSettings) -> DataFrame:
 
 
 def _grown(tree: DataFrame, settings: TemplateSettings) -> DataFrame:
-    """The shapes with segments ``ahead``, each template extended by the branch that they join."""
-    nodes = derive(tree, segment="substring_index(ahead, '/', 1)")
-    parent = ["host", "template"]
-    nodes = with_totals(nodes, [*parent, "segment"], spread_by="shape, part", **_sums("own"))
-    # The leading segments that the first and the last path share are those that all share.
-    first, last = (f"split({end}(ahead || '/'), '/')" for end in ("min", "max"))
-    alike = f"zip_with({first}, {last}, (one, other) -> one <=> other AND one != '')"
-    nodes = with_totals(
-        nodes,
-        parent,
-        spread_by="shape, part",
-        **_sums("all"),
-        deeper_urls="sum(if(ahead != '', urls, 0))",
-        shared=f"int(array_position({alike}, false)) - 1",
+    """The shapes with segments ``ahead``, each template extended as far as the next merge."""
+    steps = _steps(tree)
+    named = steps.join(_branches(steps, settings), [*_FORK, "segment", "part"])
+    paths = aggregate(
+        named,
+        ["host", "shape_hash", "part"],
+        whole="first(whole, true)",
+        branches="sort_array(collect_list(if(segment = '', NULL, struct(level, branch, merges))))",
+    ).where("whole.ahead != ''")
+    first_merge = "nullif(int(array_position(branches.merges, true)), 0)"
+    paths = paths.selectExpr("whole.*", "branches", f"nvl({first_merge}, size(branches)) AS taken")
+    return derive(
+        paths,
+        template="template || array_join(slice(branches.branch, 1, taken), '')",
+        ahead="substring(ahead, length(substring_index(ahead, '/', taken)) + 2)",
+    ).select(*tree.columns)
+
+
+def _steps(tree: DataFrame) -> DataFrame:
+    """A row for each ``segment`` ahead of a shape, with a hash of the way to it, its ``parent``.
+
+    A last row with an empty segment stands for the end of the path, and holds the ``whole`` shape.
+    """
+    terms = "transform(segments, (segment, level) -> xxhash64(start, level, segment))"
+    steps = let(
+        "transform(segments, (segment, level) -> struct(level AS level, segment AS segment,"
+        " start ^ nvl(get(hashes, level - 1), 0) AS parent))",
+        segments="split(if(ahead = '', '', ahead || '/'), '/')",
+        start="xxhash64(template)",
+        hashes=running("{} ^ {}", terms),
     )
+    hashed = derive(tree, shape_hash="xxhash64(shape)").selectExpr("*", f"inline({steps})")
+    return project(
+        hashed,
+        *(*_FORK, "segment", "level", "shape_hash", "part", *_COUNTS),
+        whole=f"if(segment = '', struct({', '.join(tree.columns)}), NULL)",
+    )
+
+
+def _branches(steps: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """The ``branch`` that each segment joins, and whether it ``merges`` with others there."""
+    counted = aggregate(steps, [*_FORK, "segment"], **_sums("own"), parts="collect_set(part)")
+    totals = {f"all_{count}": f"sum(own_{count})" for count in _COUNTS}
+    segments = with_totals(materialize(counted), _FORK, spread_by="segment", **totals)
 
     # The variance of the branch's bad labels, had it drawn its labels from the parent's at random.
     share = "try_divide(all_bad, all_labelled)"
@@ -167,18 +180,16 @@ def _grown(tree: DataFrame, settings: TemplateSettings) -> DataFrame:
     variance = f"own_labelled * {share} * (1 - {share}) * {undrawn}"
     surprise = f"abs(own_bad - own_labelled * {share}) - 0.5"
     differs = f"{surprise} > {settings.significance} * sqrt({variance})"
-    few = f"deeper_urls < {settings.min_urls}"
-    steps = f"if({few}, size(split(ahead, '/')), greatest(shared, 1))"
-    taken = "substring_index(ahead, '/', steps)"
     branch = f"""CASE
-        WHEN own_urls < {settings.min_urls} THEN repeat('/*', steps)
-        WHEN own_urls = all_urls OR {differs} THEN '/' || {taken}
+        WHEN segment = '' THEN ''
+        WHEN own_urls < {settings.min_urls} THEN '/*'
+        WHEN own_urls = all_urls OR {differs} THEN '/' || segment
         ELSE '/~' END"""
-    return derive(
-        derive(nodes.where("ahead != ''"), steps=steps),
-        template=f"template || {branch}",
-        ahead=f"substring(ahead, length({taken}) + 2)",
-    ).select(*tree.columns)
+    # Below a branch with too few URLs everything is a variable, pooled or not.
+    merges = f"count(*) > 1 AND sum(own_urls) >= {settings.min_urls}"
+    named = derive(segments, branch=branch)
+    pooled = with_totals(named, [*_FORK, "branch"], spread_by="segment", merges=merges)
+    return project(pooled, *_FORK, "segment", "branch", "merges", part="explode(parts)")
 
 
 def _sums(prefix: str) -> dict[str, str]:

@@ -1,7 +1,12 @@
 """URL rules, and templates learned from planted labels."""
 
+from collections import defaultdict
+from math import sqrt
+from random import Random
+
+from shiftsignal.llm import urls
 from shiftsignal.llm.queries import URL_RULES
-from shiftsignal.llm.urls import TemplateSettings, judge_urls, with_seed_labels
+from shiftsignal.llm.urls import Rule, TemplateSettings, judge_urls
 from tests.builders import frame, values
 from tests.llm.corpus import runs_python, with_clashes, words
 
@@ -73,22 +78,56 @@ def test_branches_are_told_apart_at_any_depth(spark):
     ])
 
 
-def test_suspect_words_block_a_host_unless_its_labels_say_otherwise(spark):
-    # Made-up hosts, each with the label of its pages and their number.
-    hosts = {
-        "Lucky-CASINO.test": (None, 30),
-        "roads.test": (None, 30),
-        "adult-learning.test": (0, 300),
-        "poker.test": (None, 1),
-    }
-    rows = [
-        (n, f"http://{host}/casino/{n}", bad if n % 3 else None)
-        for host, (bad, count) in hosts.items()
-        for n in range(count)
-    ]
-    judged = judge_urls(with_seed_labels(pages(spark, [*rows, (0, None, None)])))
-    blocked = judged.where("verdict = 'block'").groupBy("host").count()
-    assert values(blocked) == [("lucky-casino.test", 30)]
+def plain_templates(members, template="", settings=TemplateSettings()):
+    """Each id among one host's (id, segments, label), with its template; one level at a time."""
+
+    def tally(group):
+        labels = [bad for _, _, bad in group if bad is not None]
+        return len(labels), sum(labels)
+
+    by_segment, branches = defaultdict(list), defaultdict(list)
+    for page_id, segments, bad in members:
+        if segments:
+            by_segment[segments[0]].append((page_id, segments[1:], bad))
+        else:
+            yield page_id, template
+    all_labelled, all_bad = tally(members)
+    for segment, group in by_segment.items():
+        (labelled, bad), share = tally(group), all_bad / max(all_labelled, 1)
+        variance = labelled * share * (1 - share) * (1 - labelled / max(all_labelled, 1))
+        differs = abs(bad - labelled * share) - 0.5 > settings.significance * sqrt(variance)
+        name = segment if differs or len(group) == len(members) else "~"
+        branches["*" if len(group) < settings.min_urls else name] += group
+    for name, group in branches.items():
+        yield from plain_templates(group, f"{template}/{name}")
+
+
+def assert_plain_tree(spark, members):
+    rows = [(n, "/".join(["http://site.test", *segments]), bad) for n, segments, bad in members]
+    expected = sorted(plain_templates(members))
+    assert values(judge_urls(pages(spark, rows)), "page_id", "template") == expected
+    return {name for _, template in expected for name in template.split("/")}
+
+
+def test_the_tree_equals_one_grown_a_level_at_a_time(spark):
+    draw = Random(0)
+    names, weights = ["news", "ads", "tag", *"pqrstuvw"], [12, 9, 6, *[1] * 8]
+    paths = [draw.choices(names, weights, k=draw.randint(0, 4)) for _ in range(700)]
+    labels = [draw.choice([None, *[int("ads" in path[:3])] * 3]) for path in paths]
+    assert {"*", "~", "ads"} <= assert_plain_tree(spark, list(zip(range(700), paths, labels)))
+
+
+def test_a_crawler_trap_takes_one_pass_however_deep_it_is(spark, monkeypatch):
+    passes, grown = [], urls._grown
+    monkeypatch.setattr(urls, "_grown", lambda *given: passes.append(1) or grown(*given))
+    assert_plain_tree(spark, [(depth, ["a"] * depth, None) for depth in range(201)])
+    assert len(passes) == 1
+
+
+def test_block_wins_among_equally_long_rules(spark):
+    rules = [Rule("allow", "a.test", "/"), Rule("block", "test", "/xy")]
+    judged = judge_urls(pages(spark, [(1, "http://a.test/xy", None)]), rules)
+    assert values(judged, "rule", "verdict") == [("test/xy", "block")]
 
 
 def test_an_empty_table_has_no_verdicts(spark):
