@@ -68,7 +68,7 @@ def gather_turns(rows: DataFrame) -> DataFrame:
 def format_records(
     records: DataFrame, template: Template = Template(), layouts: Layouts = LAYOUTS
 ) -> DataFrame:
-    """``conv_id``, ``fingerprint``, ``layout``, ``text`` and ``segments`` for every JSON record.
+    """``conv_id``, ``fingerprint``, ``layout``, ``text`` and ``segments`` for every record.
 
     ``segments`` is the text in pieces, each with a flag ``loss``: the mask, in a form that does not
     depend on the tokenizer. It covers exactly the texts of the trained role. A record that

@@ -1,21 +1,66 @@
 """Turning chat records of many layouts into canonical turns, with DataFrame functions only.
 
-A record is a JSON text. Its *fingerprint* is a hash of the paths of its nested fields, and selects
-one of the declared layouts. A layout says where the turns are, and is compiled to an expression.
+A record is a JSON text, a variant or a struct. Its *fingerprint* is a hash of the paths of its
+nested fields, and selects one of the declared layouts. A layout says where the turns are, and is
+compiled to an expression.
 """
 
 import hashlib
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import combinations
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, DataType, NullType, StringType, StructType, VariantType
 
 from shiftsignal.functions.frames import derive, project
-from shiftsignal.functions.text import literal, one_of
+from shiftsignal.functions.text import literal, one_of, quoted
 
 TURNS = "array<struct<role: string, text: string>>"
 
+# Spark's usual JSON parser gives up on a longer string.
+_JSON_STRING_CHARS = 20_000_000
+
+
+@dataclass(frozen=True)
+class Value:
+    """A part of a record: an expression and its type. What a record lacks reads as null."""
+
+    sql: str
+    kind: DataType
+
+    def field(self, path: str) -> "Value":
+        """The value under a path such as ``data.question``."""
+        if isinstance(self.kind, VariantType):
+            inner = f"try_variant_get({self.sql}, {literal('$.' + path)}, 'variant')"
+            return Value(inner, self.kind)
+        name, _, rest = path.partition(".")
+        if not isinstance(self.kind, StructType) or name not in self.kind.names:
+            return Value("NULL", NullType())
+        inner = Value(f"{self.sql}.{quoted(name)}", self.kind[name].dataType)
+        return inner.field(rest) if rest else inner
+
+    def text(self) -> str:
+        """An expression for the value as text."""
+        return f"try_cast({self.sql} AS string)"
+
+    def each(self, name: str, convert: Callable[["Value"], str]) -> str:
+        """An expression for the converted elements of a list; null if the value is none."""
+        if isinstance(self.kind, ArrayType):
+            elements, kind = self.sql, self.kind.elementType
+        else:
+            variant = self.sql if isinstance(self.kind, VariantType) else "NULL"
+            elements, kind = f"try_cast({variant} AS array<variant>)", VariantType()
+        return f"transform({elements}, {name} -> {convert(Value(name, kind))})"
+
+    def holds(self, path: str) -> str:
+        """Whether a struct has a value under a path; ``a[].b`` asks for a list of such structs."""
+        outer, _, inner = path.partition("[].")
+        value = self.field(outer)
+        element = Value("element", getattr(value.kind, "elementType", NullType()))
+        declared = not inner or not isinstance(element.field(inner).kind, NullType)
+        return f"{value.sql} IS NOT NULL" if declared else "false"
+
 
 @dataclass(frozen=True)
 class Turn:
@@ -33,9 +78,9 @@ class Turn:
         """The paths that it reads, and whether a record must have them."""
         return {self.path: not self.optional} | dict.fromkeys(self.extra, False)
 
-    def turns(self) -> str:
-        """An expression for its turns in the variant ``record``."""
-        text, *extras = (_get("record", path, "string") for path in (self.path, *self.extra))
+    def turns(self, record: Value) -> str:
+        """An expression for its turns in a record."""
+        text, *extras = (record.field(path).text() for path in (self.path, *self.extra))
         parts = ", ".join([text, *(f"nullif({extra}, '')" for extra in extras)])
         turn = f"array(struct({literal(self.role)} AS role, concat_ws('\\n\\n', {parts}) AS text))"
         return f"if({text} IS NULL, array(), {turn})" if self.optional else turn
@@ -59,18 +104,20 @@ class TurnList:
         nested = (f"{self.path}[].{key}" for key in (self.role_key, self.text_key))
         return dict.fromkeys([self.path, *nested], True)
 
-    def turns(self) -> str:
-        """An expression for its turns in the variant ``record``."""
-        role, text = (_get("turn", key, "string") for key in (self.role_key, self.text_key))
+    def turns(self, record: Value) -> str:
+        """An expression for its turns in a record."""
+        return record.field(self.path).each("turn", self._turn)
+
+    def _turn(self, turn: Value) -> str:
+        role, content = turn.field(self.role_key).text(), turn.field(self.text_key)
+        text = content.text()
         if self.roles:
             cases = " ".join(f"WHEN {literal(a)} THEN {literal(b)}" for a, b in self.roles.items())
             role = f"CASE {role} {cases} ELSE {role} END"
         if self.part_key:
-            parts = _get("turn", self.text_key, "array<variant>")
-            texts = f"transform({parts}, part -> {_get('part', self.part_key, 'string')})"
-            text = f"coalesce(array_join({texts}, ''), {text})"
-        turn = f"struct(coalesce({role}, '') AS role, coalesce({text}, '') AS text)"
-        return f"transform({_get('record', self.path, 'array<variant>')}, turn -> {turn})"
+            parts = content.each("part", lambda part: part.field(self.part_key).text())
+            text = f"coalesce(array_join({parts}, ''), {text})"
+        return f"struct(coalesce({role}, '') AS role, coalesce({text}, '') AS text)"
 
 
 Layouts = Mapping[str, Sequence[Turn | TurnList]]
@@ -102,19 +149,28 @@ def canonical_turns(records: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame
     Fields that no layout reads, such as ids and ratings, are no part of the fingerprint. A null
     role or text is empty. A record that is null, is not JSON, or has the fields of no layout or of
     several, is kept with a null layout and null turns. Every row is converted on its own.
+
+    A struct, as Spark reads it from files of several layouts, has those fields that are not null.
+    Its texts may have any length. A JSON text must fit a variant, which holds 128 MB; a very long
+    one that cannot be parsed is an error, as it may well be valid.
     """
-    known = {path for parts in layouts.values() for part in parts for path in part.paths()}
-    depth = max(path.count(".") for path in known) + 1
-    # The intersection keeps the order of its first argument.
-    ordered = f"array({', '.join(map(literal, sorted(known)))})"
-    paths = f"array_intersect({ordered}, {_field_paths('record', literal(''), depth)})"
-    parsed = project(records, "conv_id", record="try_parse_json(record)")
+    known = sorted({path for parts in layouts.values() for part in parts for path in part.paths()})
+    is_json = isinstance(records.schema["record"].dataType, StringType)
+    parsed = project(records, "conv_id", record=_parse_json("record") if is_json else "record")
+    record = Value("record", parsed.schema["record"].dataType)
+    if isinstance(record.kind, VariantType):
+        found = _field_paths("record", literal(""), max(path.count(".") for path in known) + 1)
+        # The intersection keeps the order of its first argument.
+        paths = f"array_intersect(array({', '.join(map(literal, known))}), {found})"
+    else:
+        held = (f"if({record.holds(path)}, {literal(path)}, NULL)" for path in known)
+        paths = f"array({', '.join(held)})"
     hashed = derive(parsed, fingerprint=f"left(sha2(array_join({paths}, ','), 256), 16)")
 
     selects = {name: one_of("fingerprint", _fingerprints(parts)) for name, parts in layouts.items()}
     names = " ".join(f"WHEN {selects[name]} THEN {literal(name)}" for name in layouts)
     turns = " ".join(
-        f"WHEN {selects[name]} THEN concat({', '.join(part.turns() for part in parts)})"
+        f"WHEN {selects[name]} THEN concat({', '.join(part.turns(record) for part in parts)})"
         for name, parts in layouts.items()
     )
     return project(
@@ -122,8 +178,12 @@ def canonical_turns(records: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame
     )
 
 
-def _get(variant: str, path: str, kind: str) -> str:
-    return f"try_variant_get({variant}, {literal('$.' + path)}, '{kind}')"
+def _parse_json(text: str) -> str:
+    unlimited = f"map('maxStringLen', '{2**31 - 1}')"
+    patiently = f"get(from_json('[' || {text} || ']', 'array<variant>', {unlimited}), 0)"
+    failure = "raise_error('A very long JSON record cannot be parsed; pass it as a struct.')"
+    is_long = f"octet_length({text}) > {_JSON_STRING_CHARS}"
+    return f"coalesce(try_parse_json({text}), if({is_long}, nvl({patiently}, {failure}), NULL))"
 
 
 def _field_paths(variant: str, prefix: str, depth: int) -> str:

@@ -5,20 +5,18 @@ ends first. It is compared with the item by the weighted Jaccard similarity of t
 Shingles that many items share, such as instructions, weigh less. Case, punctuation and white space
 do not matter. In scripts without spaces, such as Chinese, every letter counts as a word.
 
-A passage can only reach the threshold if it holds that share of the item's weight. An index of the
-items' shingles finds all places where so much comes together, and only those are compared. The
-result is that of comparing every passage with every item.
+Which passages are compared is decided by SimHash windows; see ``passages``. This module brings the
+items and the documents together, in one of two ways with the same result:
 
-The index goes to the documents, which are not shuffled. A benchmark too large for one index is cut
-into shards, with one pass over the documents for each. The result is the same.
+- A benchmark of up to ``shard_chars`` goes to every task, and the documents are scanned once.
+- A larger one stays a table. A scan emits those shingles of the documents that pass a sieve of the
+  benchmark's, and a join tells which texts hold enough of which items in one place. A second scan
+  fetches just those texts, and a third hands out the findings. No size of benchmark takes more.
 """
 
 import math
-from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator
 from functools import partial
-from unicodedata import east_asian_width
 from uuid import uuid4
 
 import numpy as np
@@ -26,237 +24,198 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shiftsignal.functions.frames import aggregate, union_all
-from shiftsignal.llm.arrays import bounds_of, locate, ranges
-from shiftsignal.llm.texts import Hashes, plain_words, split_words, text_udf
+from shiftsignal.functions.frames import aggregate, derive, project
+from shiftsignal.functions.joins import lookup_join, merge_join
+from shiftsignal.llm.arrays import bounds_of, to_struct
+from shiftsignal.llm.joins import with_totals
+from shiftsignal.llm.passages import MATCHES, PRESUMED_SHARE, LeakSettings, Matcher, Weights
+from shiftsignal.llm.simhash import MAX_WEIGHT
+from shiftsignal.llm.texts import slices, split_words, text_udf
 from shiftsignal.sources.scratch import materialize
 
-MAX_WEIGHT = 8
+# Columns that join findings to documents, under names that no table has.
+_KEY, _FOUND = (f"{name}_{uuid4().hex}" for name in ("key", "found"))
 
-_LEAK = pa.struct({"item_id": pa.int64(), "first_word": pa.int64(), "similarity": pa.float64()})
-_LEAKS = "array<struct<item_id: long, first_word: long, similarity: double>>"
+_TEXT_KEY = "unhex(md5(text))"
 
-# The column with the findings of earlier passes, under a name that no table has.
-_EARLIER = f"earlier_{uuid4().hex}"
-
-
-@dataclass(frozen=True)
-class LeakSettings:
-    """What counts as a leak.
-
-    Attributes:
-        shingle_words: The length of the shingles by which passages are found and compared.
-        threshold: The least weighted similarity of a leak; above 0.
-        min_words: An item with so many runs of letters and digits is searched for.
-        min_letters: So is one with so many letters and digits, where an East Asian syllable counts
-            as three. Items with neither, such as "yes", occur by chance and prove no leak.
-        shard_chars: The amount of benchmark text in one index, which bounds what a task is sent.
-    """
-
-    shingle_words: int = 3
-    threshold: float = 0.5
-    min_words: int = 5
-    min_letters: int = 20
-    shard_chars: int = 500_000
+# The sieve has a long for each listed shingle, but no more than make 16 MB.
+_SIEVE_LONGS = 1 << 21
 
 
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = LeakSettings()
 ) -> DataFrame:
-    """Add, or replace, the column ``leaks``: the best passage for each item found in ``text``.
+    """Add, or replace, the columns ``leaks`` and ``short_items``, by what is found in ``text``.
+
+    ``benchmark`` has ``item_id`` and ``text``. A leak is an item's best passage: a struct of
+    ``item_id``, ``first_word`` (from 0) and ``similarity``. Of equally good passages the first
+    counts. ``short_items`` has the ids of the short items that occur verbatim, which may be chance.
+    Both lists are ordered by item.
 
-    ``benchmark`` has ``item_id`` and ``text``. A leak is a struct of ``item_id``, ``first_word``
-    (from 0) and ``similarity``; the list is ordered by item, and of equally good passages the first
-    counts. Every row is judged on its own, and null or empty texts have no leaks. Repeated items
-    count once, and those without an id are reported with a null one.
+    Every row is judged on its own and as a whole, and null or empty texts hold nothing. Repeated
+    items count once, those without an id are reported with a null one, and those without a letter
+    or digit are never found. Either table may be empty.
     """
-    rows, leaks = _search(docs, benchmark, settings)
-    return rows.withColumn("leaks", leaks).drop(_EARLIER)
+    rows, matches = _search(docs, benchmark, settings)
+    long_ones = F.filter(matches, lambda match: ~match["short"])
+    found = {
+        "leaks": F.array_sort(F.transform(long_ones, lambda match: match.dropFields("short"))),
+        "short_items": F.array_sort(F.filter(matches, lambda match: match["short"]))["item_id"],
+    }
+    return rows.withColumns(found).drop(_KEY, _FOUND)
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = LeakSettings()
+    docs: DataFrame,
+    benchmark: DataFrame,
+    settings: LeakSettings = LeakSettings(),
+    short_items_count: bool = False,
 ) -> DataFrame:
-    """The rows in which ``find_leaks`` finds nothing, unchanged."""
-    rows, leaks = _search(docs, benchmark, settings)
-    return rows.where(F.size(leaks) == 0).drop(_EARLIER)
+    """The rows in which ``find_leaks`` finds no leak, and if they count, no short item either."""
+    rows, matches = _search(docs, benchmark, settings)
+    counts = F.exists(matches, lambda match: ~match["short"] | F.lit(short_items_count))
+    return rows.where(~counts).drop(_KEY, _FOUND)
 
 
 def _search(
     docs: DataFrame, benchmark: DataFrame, settings: LeakSettings
 ) -> tuple[DataFrame, Column]:
-    """The documents, and an expression for their leaks. Only one shard is in memory at a time."""
+    """The documents, and an expression for their ``MATCHES``."""
     items = benchmark.where("text IS NOT NULL").selectExpr("bigint(item_id)", "text").distinct()
     item_count, chars = items.selectExpr("count(*)", "sum(length(text) + 1)").first()
     weights = _learn_weights(items, item_count, settings.shingle_words)
     shards = math.ceil((chars or 1) / settings.shard_chars)
-
-    def leaks_of(shard: int) -> Column:
-        rows = items.where(f"pmod(xxhash64(item_id, text), {shards}) = {shard}").collect()
-        matcher = partial(_Matcher, [tuple(row) for row in rows], weights, settings)
-        return text_udf(matcher, _LEAKS)("text")
-
     if shards == 1:
-        return docs, F.array_sort(leaks_of(0))
-    key = F.expr("struct(doc_id, xxhash64(text) AS text_hash)")
-    passes = (
-        materialize(docs.select(key.alias("key"), F.explode(leaks_of(shard)).alias("leak")))
-        for shard in range(1, shards)
-    )
-    earlier = aggregate(union_all(passes), ["key"], leaks="collect_set(leak)")
-    earlier = earlier.select(F.struct("*").alias(_EARLIER)).hint("shuffle_hash")
-    found = F.coalesce(F.col(_EARLIER)["leaks"], F.array())
-    joined = docs.join(earlier, key == F.col(_EARLIER)["key"], "left")
-    return joined, F.array_sort(F.concat(found, leaks_of(0)))
-
-
-@dataclass(frozen=True)
-class _Weights:
-    """The weights of the common shingles, by sorted hash. All others have the most."""
+        matcher = partial(Matcher, [tuple(row) for row in items.collect()], weights, settings)
+        return docs, text_udf(matcher, MATCHES)("text")
 
-    hashes: np.ndarray
-    values: np.ndarray
+    items = materialize(derive(items, item="monotonically_increasing_id()"))
+    texts = project(docs, "text", key=_TEXT_KEY)
+    suspects = materialize(_suspects(texts, materialize(_listing(items, weights, settings))))
+    found = materialize(_matches(texts, suspects, items, shards, weights, settings))
+    keyed, findings = derive(docs, **{_KEY: _TEXT_KEY}), found.toDF(_KEY, _FOUND)
+    joined = lookup_join(keyed, findings, [_KEY], "left", spread_by=None, lookup_rows=found.count())
+    return joined, F.coalesce(_FOUND, F.array())
 
-    def __call__(self, hashes: np.ndarray) -> np.ndarray:
-        weights = np.full(len(hashes), MAX_WEIGHT)
-        common, places = locate(self.hashes, hashes.view(np.int64))
-        weights[common] = self.values[places]
-        return weights
 
-
-def _learn_weights(items: DataFrame, item_count: int, shingle_words: int) -> _Weights:
+def _learn_weights(items: DataFrame, item_count: int, shingle_words: int) -> Weights:
     """Weigh by inverse frequency: 1 for what all items hold, and 1 more for each halving.
 
-    Only what one item in 128 holds weighs less than the most. That is at most 128 times the
-    shingles of an average item, whatever the size of the benchmark.
+    Only what one item in 128 holds weighs less than the most. That is at most 128 times the words
+    and shingles of an average item, whatever the size of the benchmark.
     """
 
     def features(texts: list[str]) -> pa.Array:
-        shingles = split_words(texts).shingles(shingle_words)
-        distinct = [np.unique(shingles.of(i)).view(np.int64) for i in range(len(texts))]
-        return pa.array(distinct, pa.list_(pa.int64()))
+        words = split_words(texts)
+        shingles = words.shingles(shingle_words)
+        distinct = (np.union1d(words.of(i), shingles.of(i)) for i in range(len(texts)))
+        return pa.array([own.view(np.int64) for own in distinct], pa.list_(pa.int64()))
 
     listed = F.explode(text_udf(lambda: features, "array<long>")("text")).alias("feature")
     counts = items.select(listed).groupBy("feature").count().where("count > 1")
     weighted = counts.selectExpr("feature", f"1 + floor(log2({item_count} / count)) AS weight")
     common = weighted.where(f"weight < {MAX_WEIGHT}").toArrow().sort_by("feature")
-    return _Weights(common["feature"].to_numpy(), common["weight"].to_numpy())
-
-
-def _letters(text: str) -> int:
-    """The number of letters and digits; a wide one is a whole syllable, and counts as three."""
-    return sum(3 if east_asian_width(letter) == "W" else 1 for letter in text if letter.isalnum())
-
-
-class _Matcher:
-    """The index over one shard of the benchmark; called with texts, it gives their leaks."""
-
-    def __init__(
-        self,
-        items: Sequence[tuple[int | None, str]],
-        weights: Callable[[np.ndarray], np.ndarray],
-        settings: LeakSettings,
-    ):
-        # An item with fewer words than a shingle is one shingle of its own size.
-        by_size = defaultdict(list)
-        texts = [text for _, text in items]
-        measured = zip(items, plain_words(texts).lengths, split_words(texts).lengths)
-        for item, runs, length in measured:
-            if runs and (runs >= settings.min_words or _letters(item[1]) >= settings.min_letters):
-                by_size[min(length, settings.shingle_words)].append(item)
-        self._indexes = []
-        for size, members in by_size.items():
-            item_ids, texts = zip(*members)
-            index = _ShingleIndex(split_words(texts).shingles(size), weights, settings.threshold)
-            self._indexes.append((size, item_ids, index))
-
-    def __call__(self, texts: list[str]) -> pa.Array:
-        words = split_words(texts)
-        leaks: list[list[tuple]] = [[] for _ in texts]
-        for size, item_ids, index in self._indexes:
-            for (text, item), passage in index.best_passages(words.shingles(size)).items():
-                leaks[text].append((item_ids[item], *passage))
-        return pa.array(leaks, pa.list_(_LEAK))
+    return Weights(common["feature"].to_numpy(), common["weight"].to_numpy())
 
 
-class _ShingleIndex:
-    """Lists items under their shingles, and finds all passages that are similar enough to one.
+def _listing(items: DataFrame, weigh: Weights, settings: LeakSettings) -> DataFrame:
+    """Each ``item`` under its shingles, with their ``weight`` and what a leak has ``needed``.
 
-    An item is not listed under the shingles that it shares most widely, so that an instruction does
-    not lead to every item. Every passage is presumed to hold those, which can only add candidates.
+    The shingles that an item shares most widely are presumed to be there, and are not listed.
     """
 
-    def __init__(
-        self, items: Hashes, weights: Callable[[np.ndarray], np.ndarray], threshold: float
-    ):
-        self._items, self._weights, self._threshold = items, weights, threshold
-        owners, item_count = items.owners, len(items.lengths)
-        self._keys, keys, counts = np.unique(items.values, return_inverse=True, return_counts=True)
-        self._key_weights = weights(self._keys)
-
-        keys = keys[np.lexsort((-counts[keys], owners))]
-        sums = bounds_of(self._key_weights[keys])
-        least = np.floor(threshold * np.diff(sums[items.bounds]))
-        so_far = sums[1:] - sums[items.bounds[owners]]
-        # A quarter of the least weight is left to be found, which chance hits seldom add up to.
-        presumed = (counts[keys] > 1) & (so_far <= 0.75 * least[owners])
-        self._needed = least - np.bincount(owners, self._key_weights[keys] * presumed)
-
-        entries = np.unique((keys * item_count + owners)[~presumed])
-        self._listed = entries % item_count
-        self._bounds = bounds_of(np.bincount(entries // item_count, minlength=len(self._keys)))
-
-    def best_passages(self, shingles: Hashes) -> dict[tuple[int, int], tuple[int, float]]:
-        """By text and leaked item, the start and the similarity of the first best passage."""
-        best = {}
-        for text, item, first, last in self._candidates(shingles):
-            wanted = self._items.of(item)
-            stretch = shingles.of(text)[first : last + len(wanted)]
-            similarities = self._similarities(stretch, wanted, last - first + 1)
-            start, similarity = first + int(similarities.argmax()), float(similarities.max())
-            if similarity >= self._threshold and similarity > best.get((text, item), (0, 0))[1]:
-                best[text, item] = (start, similarity)
-        return best
-
-    def _candidates(self, shingles: Hashes) -> Iterator[tuple[int, int, int, int]]:
-        """A text, an item, and the first and last word of a range in which a leak may start."""
-        places, keys = locate(self._keys, shingles.values)
-        counts = self._bounds[keys + 1] - self._bounds[keys]
-        items = self._listed[ranges(self._bounds[keys], counts)]
-        order = np.argsort(items, kind="stable")
-        items, places, keys = items[order], places.repeat(counts)[order], keys.repeat(counts)[order]
-        texts = np.searchsorted(shingles.bounds, places, "right") - 1
-        sizes = self._items.lengths[items]
-
-        # With the hits of one item after another on a line, a passage's hits are neighbours.
-        line = items * len(shingles.values) + places
-        ends = np.searchsorted(line, line + np.minimum(sizes, shingles.bounds[texts + 1] - places))
-        sums = bounds_of(self._key_weights[keys])
-        enough = sums[ends] - sums[:-1] >= self._needed[items]
-        texts, items, places, sizes = (each[enough] for each in (texts, items, places, sizes))
-
-        places = places - shingles.bounds[texts]
-        opens = (np.diff(texts, prepend=-1) != 0) | (np.diff(items, prepend=-1) != 0)
-        opens |= np.diff(places, prepend=0) > sizes
-        firsts, lasts = np.maximum(places - sizes + 1, 0)[opens], places[np.roll(opens, -1)]
-        return zip(*(each.tolist() for each in (texts[opens], items[opens], firsts, lasts)))
-
-    def _similarities(self, stretch: np.ndarray, item: np.ndarray, passages: int) -> np.ndarray:
-        """For a stretch's first passages, the weight of the shingles in both over that in either.
-
-        A shingle is shared at most as often as the item has it. So it counts for the passages that
-        reach it, and that start too late to hold so many earlier copies of it.
-        """
-        order = np.argsort(stretch, kind="stable")
-        ordered, wanted = stretch[order], np.sort(item)
-        copies = np.searchsorted(wanted, ordered, "right") - np.searchsorted(wanted, ordered)
-        earlier = np.arange(len(order)) - copies
-        repeated = earlier >= np.searchsorted(ordered, ordered)
-        since = np.maximum(order - len(item) + 1, (order[np.maximum(earlier, 0)] + 1) * repeated)
-
-        weights = self._weights(stretch)
-        gained = np.bincount(since, weights[order], len(stretch))
-        sums, starts = bounds_of(weights), np.arange(passages)
-        common = np.cumsum(gained)[starts] - sums[starts]
-        own = sums[np.minimum(starts + len(item), len(stretch))] - sums[starts]
-        return common / (own + self._weights(item).sum() - common)
+    def shingled(texts: list[str]) -> pa.Array:
+        sizes = [size for _, size, _ in settings.shingling(texts)]
+        by_size = {size: split_words(texts).shingles(size) for size in set(sizes)}
+        own = [by_size[size].of(text) for text, size in enumerate(sizes)]
+        return to_struct(
+            size=sizes,
+            shingle=pa.array([each.view(np.int64) for each in own], pa.list_(pa.int64())),
+            weight=pa.array([weigh(each) for each in own], pa.list_(pa.int64())),
+        )
+
+    cut = text_udf(lambda: shingled, "size long, shingle array<long>, weight array<long>")
+    rows = items.select("item", cut("text").alias("cut")).select("item", "cut.*")
+    rows = rows.selectExpr(
+        "item", "size", "size(shingle) AS length", "inline(arrays_zip(shingle, weight))"
+    )
+    counted = derive(
+        with_totals(materialize(rows), ["shingle"], spread_by="item", holders="count(*)"),
+        least=f"floor({settings.threshold}D * sum(weight) OVER (PARTITION BY item))",
+        so_far="sum(weight) OVER (PARTITION BY item ORDER BY holders DESC, shingle)",
+    )
+    presumed = f"(holders > 1 AND so_far <= {PRESUMED_SHARE} * least)"
+    needed = f"least - sum(if({presumed}, weight, 0)) OVER (PARTITION BY item)"
+    listed = derive(counted, needed=needed).where(f"NOT {presumed}")
+    return listed.select("shingle", "item", "size", "length", "weight", "needed").distinct()
+
+
+def _suspects(texts: DataFrame, listing: DataFrame) -> DataFrame:
+    """The ``key`` of each text with each ``item`` of which it holds enough to leak it."""
+    sizes, entries = listing.selectExpr("collect_set(size)", "count(*)").first()
+    sieve = texts.sparkSession.sparkContext.broadcast(_sieve(listing, entries))
+
+    def sifted(part: list[str]) -> pa.Array:
+        words, found = split_words(part), [np.empty((3, 0), np.int64)]
+        for shingles in map(words.shingles, sizes):
+            kept = np.flatnonzero(_passes(sieve.value, shingles.values))
+            owners, values = shingles.owners[kept], shingles.values[kept].view(np.int64)
+            found.append(np.stack([owners, values, kept - shingles.bounds[owners]]))
+        found = np.concatenate(found, axis=1)
+        owners, values, places = found[:, np.argsort(found[0], kind="stable")]
+        bounds = bounds_of(np.bincount(owners, minlength=len(part))).astype(np.int32)
+        return pa.ListArray.from_arrays(bounds, to_struct(shingle=values, place=places))
+
+    sift = text_udf(lambda: sifted, "array<struct<shingle: long, place: long>>")
+    hits = texts.select("key", F.inline(sift("text")))
+    met = lookup_join(hits, listing, ["shingle"], spread_by="key, place", lookup_rows=entries)
+    # Stretches of twice the item's length overlap by half, so each passage lies within one.
+    stretched = derive(met, stretch="explode(array(place DIV length, place DIV length + 1))")
+    held = aggregate(stretched, ["key", "item", "stretch"], enough="sum(weight) >= max(needed)")
+    return held.where("enough").select("key", "item").distinct()
+
+
+def _sieve(listing: DataFrame, entries: int) -> np.ndarray:
+    """A Bloom filter of the listed shingles, each of which sets two bits of one long."""
+    sieve = np.zeros(min(1 << entries.bit_length(), _SIEVE_LONGS), np.int64)
+    marks = project(
+        listing,
+        slot=f"shiftright(shingle, 12) & {len(sieve) - 1}",
+        bits="shiftleft(1L, int(shingle & 63)) | shiftleft(1L, int(shiftright(shingle, 6) & 63))",
+    )
+    filled = aggregate(marks, ["slot"], bits="bit_or(bits)").toArrow()
+    sieve[filled["slot"].to_numpy()] = filled["bits"].to_numpy()
+    return sieve.view(np.uint64)
+
+
+def _passes(sieve: np.ndarray, shingles: np.ndarray) -> np.ndarray:
+    bits = sieve[(shingles >> 12) & (len(sieve) - 1)]
+    return (bits >> (shingles & 63)) & (bits >> ((shingles >> 6) & 63)) & 1
+
+
+def _matches(
+    texts: DataFrame,
+    suspects: DataFrame,
+    items: DataFrame,
+    shards: int,
+    weigh: Weights,
+    settings: LeakSettings,
+) -> DataFrame:
+    """The ``matches`` by ``key``. A text meets its suspected items a shard's worth at most."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, part in slices(batch["text"]):
+                found = [
+                    Matcher([tuple(item.values()) for item in own], weigh, settings)([text])
+                    for own, text in zip(batch["items"][rows].to_pylist(), part)
+                ]
+                yield pa.record_batch({"key": batch["key"][rows], "found": pa.concat_arrays(found)})
+
+    keys, count = suspects.select("key"), suspects.count()
+    bodies = lookup_join(texts, keys, ["key"], "semi", spread_by=None, lookup_rows=count)
+    dealt = derive(merge_join(suspects, items, ["item"]), shard=f"pmod(xxhash64(item), {shards})")
+    listed = aggregate(dealt, ["key", "shard"], items="collect_list(struct(item_id, text))")
+    cases = merge_join(listed, bodies.dropDuplicates(["key"]), ["key"])
+    searched = cases.mapInArrow(search, f"key binary, found {MATCHES}").where("size(found) > 0")
+    return aggregate(searched, ["key"], matches="flatten(collect_list(found))")

@@ -128,15 +128,19 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each document holds items of the benchmark, which ones, and how closely."""
+    """Whether each document holds items of the benchmark, which ones, and how closely.
+
+    Items too short to prove a leak are listed apart, and do not make a document contaminated.
+    """
     docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
     return project(
-        decontamination.find_leaks(docs, benchmark).select("doc_id", "leaks"),
+        decontamination.find_leaks(docs, benchmark).select("doc_id", "leaks", "short_items"),
         "doc_id",
         contaminated="size(leaks) > 0",
         n_items="size(leaks)",
         similarity="coalesce(array_max(leaks.similarity), 0D)",
         items="array_join(CAST(leaks.item_id AS array<string>), ',')",
+        short_items="array_join(CAST(short_items AS array<string>), ',')",
     )
 
 
@@ -160,8 +164,15 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return urls.judge_urls(pages.join(labels, "doc_id", "left"), URL_RULES)
 
 
+def formatted_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``chat_digests`` of the conversations in a table with a row per turn."""
+    messages = "transform(turns, turn -> struct(turn.role AS role, turn.text AS content))"
+    gathered = chat.gather_turns(read_table(spark, folder, "conversations"))
+    return chat_digests(project(gathered, "conv_id", record=f"struct({messages} AS messages)"))
+
+
 def chat_digests(records: DataFrame) -> DataFrame:
-    """Format JSON records, and give counts and digests of what can be read back from the result."""
+    """Format records, and give counts and digests of what can be read back from the result."""
     listing = "array_join(transform(turns, turn -> turn.role || '\\n' || turn.text || '\\n'), '')"
     return project(
         chat.read_back(chat.format_records(records)),

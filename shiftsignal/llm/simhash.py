@@ -86,8 +86,10 @@ class _BlockTable:
         self._bitmap = np.zeros(1 << (width - 3), np.uint8)
         np.bitwise_or.at(self._bitmap, keys >> 3, (128 >> (keys & 7)).astype(np.uint8))
         self._slots = 1 << min(len(keys).bit_length(), width)
-        self._bounds = bounds_of(np.bincount(keys % self._slots, minlength=self._slots))
-        self._entries = (np.argsort(keys % self._slots) // len(masks)).astype(np.int32)
+        slots = keys & (self._slots - 1)
+        self._bounds = bounds_of(np.bincount(slots, minlength=self._slots)).astype(np.int32)
+        listed = np.argsort(slots) // len(masks)
+        self._entries = listed.astype(np.min_scalar_type(len(fingerprints)))
 
     def listed(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of places that include every query with all fingerprints listed under its block."""

@@ -2,9 +2,12 @@
 
 import json
 import random
+from hashlib import sha256
 
 import pytest
+from pyspark.errors import PySparkException
 
+from shiftsignal.llm import queries
 from shiftsignal.llm.chat import Template, format_records, gather_turns, read_back
 from shiftsignal.llm.chat_layouts import Turn, canonical_turns
 from tests.builders import frame, values
@@ -54,6 +57,37 @@ def test_each_layout_is_selected_by_its_field_paths(spark):
     assert found == [(n, layout, turns) for n, (_, layout, turns) in enumerate(cases)]
 
 
+def test_structs_have_the_fingerprints_and_turns_of_their_json(spark, tmp_path):
+    listed = [
+        messages([("user", [{"text": "Q"}, {"text": "?"}]), (None, None)]),
+        {"system": "S", "conversations": [{"from": "gpt", "value": "A", "stars": 5}]},
+        {"completion": "A", "prompt": "Q"},
+        {"question": "Q", "context": "C", "answer": 4},
+        {"prompt": "Q", "completion": "A", "response": "B"},
+        None,
+    ]
+    lines = (json.dumps({"conv_id": n, "record": record}) for n, record in enumerate(listed))
+    (tmp_path / "mixed.json").write_text("\n".join(lines))
+    typed = values(canonical_turns(spark.read.json(str(tmp_path / "mixed.json"))))
+    assert typed == values(canonical_turns(records(spark, listed)))
+    assert [row[2] for row in typed][:5] == ["messages", "speakers", "completion", "question", None]
+
+
+def test_a_turn_of_21_million_characters_is_not_lost(spark, tmp_path):
+    text = "long " * 4_200_000
+    digests = (sha256(each.encode()).hexdigest() for each in (f"assistant\n{text}\n", text))
+    expected = [(0, 1, next(digests), len(text), next(digests))]
+    turn = ("0L AS conv_id", "0 AS turn", "'assistant' AS role", "repeat('long ', 4200000) AS text")
+    spark.range(1).selectExpr(*turn).write.parquet(str(tmp_path / "conversations.parquet"))
+    as_json = queries.read_table(spark, str(tmp_path), "conversations").selectExpr(
+        "conv_id", "to_json(struct(array(struct(role, text AS content)) AS messages)) AS record"
+    )
+    for found in queries.formatted_conversations(spark, tmp_path), queries.chat_digests(as_json):
+        assert values(found.drop("formatted_chars", "layout")) == expected
+    with pytest.raises(PySparkException, match="very long JSON"):
+        values(canonical_turns(as_json.selectExpr("conv_id", "'{' || record AS record")), "layout")
+
+
 def test_a_layout_of_nested_fields_can_be_declared(spark):
     layouts = {"ticket": [Turn("user", "ticket.body.text"), Turn("assistant", "reply")]}
     rows = records(spark, [{"ticket": {"body": {"text": "Q"}}, "reply": "A"}])

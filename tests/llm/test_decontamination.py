@@ -1,5 +1,6 @@
 """SimHash windows and the Hamming index against brute force, and planted leaks."""
 
+import re
 from collections import Counter
 from math import floor, log2
 from random import Random
@@ -7,6 +8,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from shiftsignal.llm import queries
 from shiftsignal.llm.decontamination import LeakSettings, drop_contaminated, find_leaks
 from shiftsignal.llm.simhash import MAX_WEIGHT, MAX_WINDOW, HammingIndex, window_fingerprints
 from tests.builders import frame, values
@@ -177,11 +179,51 @@ def test_an_instruction_that_all_items_share_is_no_leak(spark):
     assert values(found, "doc_id", "leaks.item_id") == [(1, []), (2, [7])]
 
 
+@pytest.mark.parametrize("settings", [LeakSettings(), LeakSettings(shard_chars=10)])
+def test_short_items_are_reported_apart_and_no_id_is_needed(spark, settings):
+    # Questions made up for the test.
+    listed = benchmark(spark, [(1, "Who wrote Moby Dick?"), (2, "yes"), (3, "?!")])
+    bodies = ["So who wrote Moby Dick", "Who wrote Moby Duck?", "Yes. Who wrote 'Moby Dick'? Yes"]
+    docs = frame(spark, "text string", [(body,) for body in bodies])
+    assert values(find_leaks(docs, listed, settings)) == [
+        (bodies[0], [], [1]), (bodies[1], [], []), (bodies[2], [], [1, 2])
+    ]
+    assert values(drop_contaminated(docs, listed, short_items_count=True)) == [(bodies[1],)]
+
+
+def test_windows_find_nearly_all_leaks_of_the_given_items_at_any_benchmark_size(spark, data_root):
+    given = queries.read_table(spark, str(data_root / "sf0.1"), "benchmark")
+    listed = [text.split() for _, text in values(given, "item_id", "text")]
+    docs = [item[: len(item) * 7 // 10] for item in listed]
+    for n, item in enumerate(listed):
+        quotes = (edited(item, n, 2), edited(item, n, len(item) // 9), item[len(item) // 5 :])
+        docs += [words(n, 30) + quote + words(-n, 30) for quote in quotes]
+    found = leaks_among(spark, docs, listed)
+    every = leaks_among(spark, docs, listed, LeakSettings(radius=None))
+    assert set(found) <= set(every) and len(found) >= 0.98 * len(every) > 700
+    assert leaks_among(spark, docs, listed, LeakSettings(shard_chars=500)) == found
+
+
+def test_the_ready_made_job_flags_the_documents_that_quote_an_item(spark, data_root):
+    folder = str(data_root / "sf0.01")
+
+    def plain(name):
+        rows = queries.read_table(spark, folder, name).collect()
+        return [(row[0], re.sub(r"[\W_]+", " ", f" {row.text.lower()} ")) for row in rows]
+
+    docs, listed = plain("documents"), plain("benchmark")
+    quoting = sorted((doc_id,) for doc_id, text in docs if any(item in text for _, item in listed))
+    flagged = queries.benchmark_leaks(spark, folder).where("contaminated")
+    assert values(flagged, "doc_id") == quoting != []
+
+
 def test_odd_rows_and_empty_tables(spark, items):
     leak = " ".join(ITEMS[3])
     clean = [(None, "th th"), (1, None), (2, ""), (3, "?!"), (3, "?!")]
     rows = [*clean, (None, leak), (4, leak), (4, leak), (5, prose("no id", 20))]
     docs = with_clashes(texts(spark, rows).coalesce(1), "leaks", "item_id")
-    assert values(drop_contaminated(docs, items)) == [(*row, "own", "own") for row in clean]
+    for settings in (LeakSettings(), LeakSettings(shard_chars=3000)):
+        kept = drop_contaminated(docs, items, settings)
+        assert values(kept) == [(*row, "own", "own") for row in clean]
     assert values(drop_contaminated(docs, benchmark(spark, []))) == values(docs)
     assert values(find_leaks(texts(spark, []), items)) == []
