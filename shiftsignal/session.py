@@ -18,6 +18,10 @@ SQL_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # Counting the rows of that state would take a second lookup for every change.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A micro-batch may touch a year or two of weekly folders; that is not worth a listing job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
 }
 
 # These take effect only when the session is started.
