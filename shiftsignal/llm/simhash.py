@@ -88,7 +88,7 @@ class _BlockTable:
         self._slots = 1 << min(len(keys).bit_length(), width)
         slots = keys & (self._slots - 1)
         self._bounds = bounds_of(np.bincount(slots, minlength=self._slots)).astype(np.int32)
-        listed = np.argsort(slots) // len(masks)
+        listed = np.sort(slots << 32 | np.arange(len(fingerprints)).repeat(len(masks))) & 0xFFFFFFFF
         self._entries = listed.astype(np.min_scalar_type(len(fingerprints)))
 
     def listed(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -103,5 +103,7 @@ class _BlockTable:
 
 def _masks(width: int, most_bits: int) -> np.ndarray:
     """All values of this width with at most so many bits set."""
-    chosen = (bits for count in range(most_bits + 1) for bits in combinations(range(width), count))
-    return np.array([sum(1 << bit for bit in bits) for bits in chosen], np.int64)
+    masks = np.zeros(1, np.int64)
+    for _ in range(most_bits):
+        masks = np.union1d(masks, masks[:, None] | 1 << np.arange(width))
+    return masks
