@@ -101,11 +101,12 @@ def train(warehouse: Warehouse, model: str, labelled: DataFrame) -> DataFrame:
     """
     rows = checkpoint(derive(labelled, held_out=HELD_OUT))
     fitted = fit(rows.where("label IS NOT NULL AND NOT held_out"), estimator_for(model))
-    predicted = predict(fitted, rows)
+    folder = f"models/{model}/{uuid4().hex}"
+    fitted.write().session(warehouse.spark).save(warehouse.root / folder)
+    # A model that was just fitted refers to its session through its training summary, and Spark
+    # cannot send a session to the executors once it has observed a write. The saved model has none.
+    predicted = predict(PipelineModel.load(warehouse.root / folder), rows)
     with warehouse.run(f"train-{model}") as run, parallel_actions(warehouse.spark) as submit:
-        writer = fitted.write().session(warehouse.spark)
-        folder = f"models/{model}/{uuid4().hex}"
-        submit(writer.save, warehouse.root / folder)
         entry = literal_rows(run.spark, [{"model": literal(model), "folder": literal(folder)}])
         submit(run.upsert, "current_models", entry, ["model"])
         quality = project(held_out_quality(predicted), f"{literal(model)} AS model", "*")

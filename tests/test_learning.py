@@ -4,6 +4,8 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
@@ -93,6 +95,8 @@ def test_without_labels_no_weights_are_proposed(spark):
 )
 def test_models_are_accurate_on_held_out_employees_and_can_be_reloaded(warehouse, model, label):
     labelled = employees(warehouse.spark, 1200, label)
+    # Training must work in a session in which a rebuild has observed its writes.
+    labelled.observe(Observation(), F.count("*")).count()
     predicted = classifiers.train(warehouse, model, labelled)
     rows = predicted.toPandas()
     held_out, training = rows[rows.held_out], rows[~rows.held_out]
