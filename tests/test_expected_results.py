@@ -3,6 +3,7 @@
 import pyarrow as pa
 import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructField, StructType
 
 from shiftsignal.functions.frames import derive
 from shiftsignal.queries import common
@@ -59,14 +60,10 @@ def test_a_writer_replaces_the_stale_rows_of_its_own_clients_only(
 
     def publish_over_stale_rows(written, rows, punches):
         stale = [{"client_id": client} for client in ("odd", "someone else")]
-        blank = pa.Table.from_pylist(
-            stale, pa.schema(f.with_nullable(True) for f in to_arrow_schema(rows.schema))
-        )
+        layout = StructType([StructField(field.name, field.dataType) for field in rows.schema])
+        blank = spark.createDataFrame(pa.Table.from_pylist(stale, to_arrow_schema(layout)), layout)
         with warehouse.run("stale") as run:
-            run.append(
-                table,
-                derive(spark.createDataFrame(blank), computed_at="CAST(NULL AS timestamp_ntz)"),
-            )
+            run.append(table, derive(blank, computed_at="CAST(NULL AS timestamp_ntz)"))
         return publish(written, rows, punches)
 
     query = all_queries()[name]
