@@ -1,7 +1,8 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate, redact and encode.
 
 A stage takes a session, the documents that the stage before it kept, and the folder of the tables.
-All but the last return the columns of ``documents``.
+All but the last return the columns of ``documents``, further ones included. Every stage reads whole
+texts of any length, and turns an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,17 +14,27 @@ from shiftsignal.sources.scratch import materialize
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Co-train the quality classifier on these documents, and drop those that it rejects."""
+    """Co-train the quality classifier on these documents, and drop those that it rejects.
+
+    Null and blank texts are rejected, and repeated rows share their verdict.
+    """
     return quality.train(docs, read_table(spark, sf_dir, "labels")).drop_rejected(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of copies and near copies."""
+    """Keep the document with the smallest id of each group of copies and near copies.
+
+    Of repeated rows one stays. Null and blank texts, and rows without an id, are kept.
+    """
     return jaccard.drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the benchmark."""
+    """Drop the documents that hold an item of the benchmark.
+
+    Null texts are kept, and repeated rows share their verdict. An item of under five words and
+    twenty letters also occurs by chance, and drops nothing; ``find_leaks`` lists where it occurs.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
