@@ -109,7 +109,7 @@ def encode(docs: DataFrame, codec: Codec) -> DataFrame:
     """Add, or replace, the column ``ids``: the tokens of the whole ``text``.
 
     Every row is encoded on its own, and a null text as the empty one. No special tokens are added,
-    but those that a text spells out get their ids.
+    but those that a text spells out get their ids. An empty table gives no rows.
     """
     return docs.withColumn("ids", text_udf(codec.text_encoder, "array<int>")("text"))
 

@@ -73,7 +73,8 @@ class QualityModel:
         """For every row ``doc_id``, ``score``, ``keep``, ``content_score`` and ``metadata_score``.
 
         Scores are probabilities of good quality, and a row is kept from 0.5 on. A null or blank
-        text scores 0. A null category is a category like any other. Repeated rows score alike.
+        text scores 0. A null category is a category like any other. Repeated rows score alike, and
+        an empty table gives no rows.
         """
         scored = docs.select("doc_id", self._scores().alias("scores")).select("doc_id", "scores.*")
         keep = (F.col("score") >= 0.5).alias("keep")

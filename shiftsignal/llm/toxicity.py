@@ -88,7 +88,8 @@ class ToxicityModel:
         """For every row ``doc_id``, ``score`` (0 to 1), ``predicted`` and ``log_ratio`` per word.
 
         Only ``text`` enters the score. A null text is empty; like a text of unknown words it holds
-        no evidence, and gets a low score. Repeated rows are scored alike.
+        no evidence, and gets a low score. Repeated rows are scored alike, a score of exactly 0.5
+        predicts 1, and an empty table gives no rows.
         """
         scored = project(
             _evidence(docs.select("doc_id", "text"), self.weights, self.settings),
