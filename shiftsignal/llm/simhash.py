@@ -1,7 +1,6 @@
 """SimHash fingerprints of sliding windows, and an index that finds all fingerprints near one."""
 
 from collections.abc import Sequence
-from itertools import combinations
 
 import numpy as np
 
@@ -16,7 +15,7 @@ MAX_WINDOW = 0xFFFF // (2 * MAX_WEIGHT)
 _STRETCH = 2048
 
 # The lowest bit and the width of each block of a fingerprint.
-_BLOCKS = ((0, 22), (22, 21), (43, 21))
+_BLOCKS = ((0, 16), (16, 16), (32, 16), (48, 16))
 
 
 def _vote_table() -> np.ndarray:
@@ -55,8 +54,8 @@ def window_fingerprints(
 class HammingIndex:
     """Multi-index hashing (Norouzi, Punjani and Fleet, 2012) over 64-bit fingerprints.
 
-    Two fingerprints at most ``radius`` bits apart differ by at most a third of that in one of three
-    blocks. Each block's table lists a fingerprint under every value that close to its own, so three
+    Two fingerprints at most ``radius`` bits apart differ by at most a fourth of that in one of four
+    blocks. Each block's table lists a fingerprint under every value that close to its own, so four
     lookups are certain to meet all of a query's neighbours.
     """
 
