@@ -23,6 +23,7 @@ from typing import Literal, NamedTuple
 from pyspark.sql import DataFrame
 
 from shiftsignal.functions.frames import aggregate, derive, project, union_all
+from shiftsignal.functions.joins import merge_join
 from shiftsignal.functions.text import literal
 from shiftsignal.llm.joins import with_totals
 from shiftsignal.llm.lambdas import let, running
@@ -131,7 +132,7 @@ def _templates(shapes: DataFrame, settings: TemplateSettings) -> DataFrame:
 def _grown(tree: DataFrame, settings: TemplateSettings) -> DataFrame:
     """The shapes with segments ``ahead``, each template extended as far as the next merge."""
     steps = _steps(tree)
-    named = steps.join(_branches(steps, settings), [*_FORK, "segment", "part"])
+    named = merge_join(steps, _branches(steps, settings), [*_FORK, "segment", "part"])
     paths = aggregate(
         named,
         ["host", "shape_hash", "part"],
