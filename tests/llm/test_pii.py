@@ -5,10 +5,11 @@ All names, addresses, numbers and credentials here are made up for the tests.
 
 import random
 import re
+from math import prod
 
 import numpy as np
 
-from shiftsignal.llm import pii
+from shiftsignal.llm import pii, queries
 from shiftsignal.llm.pii_kinds import KINDS
 from tests.builders import frame, values
 from tests.llm.corpus import prose, runs_python, texts, with_clashes
@@ -96,6 +97,32 @@ def test_reliabilities_are_recovered_without_true_labels(spark):
     assert outvoted.selectExpr(model.probability()).first()[0] > 0.5
 
 
+def test_reliabilities_equal_those_of_bayes_rule_applied_candidate_by_candidate():
+    votes = np.random.default_rng(1).choice([-1, 0, 1], (150, 3), p=[0.1, 0.3, 0.6])
+    trust = [0.85] * 3
+    for _ in range(100):
+        right, cast = [17.0] * 3, [20] * 3
+        for row in votes.tolist():
+            likelihood = {
+                truth: prod(r if vote == truth else 1 - r for vote, r in zip(row, trust) if vote)
+                for truth in (-1, 1)
+            }
+            for labeler, vote in enumerate(row):
+                right[labeler] += likelihood.get(vote, 0) / sum(likelihood.values())
+                cast[labeler] += abs(vote)
+        trust = [min(max(hits / total, 0.55), 0.99) for hits, total in zip(right, cast)]
+    patterns, counts = np.unique(votes, axis=0, return_counts=True)
+    assert np.allclose(pii._estimate_reliabilities(patterns, counts), trust)
+
+
+def test_the_ready_made_job_counts_each_documents_addresses(spark, data_root):
+    folder, email = str(data_root / "sf0.01"), r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"
+    given = values(queries.read_table(spark, folder, "documents"), "doc_id", "text")
+    expected = [(doc_id, len(re.findall(email, text))) for doc_id, text in given]
+    assert any(count for _, count in expected)
+    assert values(queries.personal_data(spark, folder), "doc_id", "n_email") == expected
+
+
 def test_odd_rows_and_empty_tables(spark):
     long_runs = f"{'1' * 200_000} x {'a' * 200_000} {'1 ' * 100_000}x a@{'b.' * 50_000}c"
     rows = [(None, "a@b.co"), (1, None), (2, ""), (3, "x a@b.co"), (3, "x a@b.co"), (3, "y")]

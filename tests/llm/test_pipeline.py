@@ -55,6 +55,15 @@ def test_each_stage_acts_on_its_own_cases_only(spark, tmp_path):
     assert values(encode(spark, docs, str(tmp_path)), "doc_id", "ids") == expected
 
 
+def test_each_filter_copes_with_null_and_very_long_texts_of_its_own(spark, tmp_path):
+    odd = BLANK | {600: prose("long", 150_000), 601: f"{prose('long', 150_000)} {ITEM}"}
+    docs = materialize(write_tables(spark, tmp_path, (CLEAN | JUNK | odd).items()))
+    survivors = ([600, 601], [500, 501, 600], [500, 501, 600])
+    for (_, stage), kept in zip(corpus_pipeline.STAGES, survivors):
+        found = stage(spark, docs, str(tmp_path)).where("doc_id >= 500")
+        assert values(found, "doc_id") == [(doc_id,) for doc_id in kept]
+
+
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
     write_tables(spark, tmp_path, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

@@ -1,8 +1,11 @@
 """The co-trained quality classifier on made-up prose, and on junk that is corrupted on purpose."""
 
+import numpy as np
 import pytest
 
-from shiftsignal.llm import quality
+from shiftsignal.llm import quality, queries
+from shiftsignal.llm.quality import QualitySettings
+from shiftsignal.llm.quality_views import VIEWS, describe
 from tests.builders import frame, values
 from tests.llm.corpus import prose, with_clashes, words
 
@@ -67,3 +70,42 @@ def test_without_both_classes_every_text_is_kept(spark, known):
 def test_an_empty_table_has_no_scores(spark):
     docs = documents(spark, [])
     assert values(quality.train(docs, labels(spark, [(1, 1)])).score(docs)) == []
+
+
+def test_an_exchange_equals_fitting_each_view_on_the_others_confident_labels(spark):
+    docs = documents(spark, map(document, range(400))).coalesce(2)
+    known = labels(spark, [(n, int(is_good(n))) for n in range(120)])
+    before, after = (quality.train(docs, known, QualitySettings(exchanges=n)) for n in (0, 1))
+    settings = before.settings
+    hashes = ", ".join(f"xxhash64('{name}', {name})" for name in settings.categories)
+    fitted = docs.where(f"doc_id >= 120 OR pmod(xxhash64(text), {settings.calibration_share}) > 0")
+    ids, bodies, categories = zip(*values(fitted, "doc_id", "text", f"array({hashes})"))
+    features = describe(list(bodies), np.array(categories))[0].astype(float)
+    chances = 1 / (1 + np.exp(-before.log_odds(before.margins(features))))
+    sure = {True: chances >= settings.confidence, False: 1 - chances >= settings.confidence}
+
+    for own, view in enumerate(VIEWS):
+        bad, good = (
+            features[:, view][
+                [
+                    is_good(n) == label
+                    if n < 120
+                    else sure[label][row, 1 - own] and not sure[not label][row, own]
+                    for row, n in enumerate(ids)
+                ]
+            ]
+            for label in (False, True)
+        )
+        scatter = np.cov(np.vstack([bad - bad.mean(0), good - good.mean(0)]).T, bias=True)
+        scatter += settings.shrinkage * 255**2 * np.eye(len(scatter))
+        gap = good.mean(0) - bad.mean(0)
+        direction = np.linalg.solve(scatter, gap)
+        assert after.fitted_on[own] == len(bad) + len(good) > before.fitted_on[own]
+        assert np.allclose(after.discriminants[own, view], 2 * direction / (direction @ gap))
+
+
+def test_the_ready_made_scores_agree_with_the_given_labels(spark, data_root):
+    folder = str(data_root / "sf0.01")
+    given = queries.read_table(spark, folder, "labels")
+    judged = queries.quality_scores(spark, folder).join(given, "doc_id")
+    assert judged.selectExpr("avg(int(int(keep) = quality))").first()[0] > 0.95

@@ -10,7 +10,8 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
-from shiftsignal.llm import toxicity
+from shiftsignal.functions.frames import derive
+from shiftsignal.llm import queries, toxicity
 from tests.builders import frame, values
 from tests.llm.corpus import prose, texts, with_clashes, words
 
@@ -124,3 +125,17 @@ def test_without_toxic_labels_nothing_is_toxic(spark, docs):
 def test_an_empty_table_has_no_scores(spark):
     empty = texts(spark, [])
     assert values(toxicity.train(empty, labels(spark, [])).score(empty)) == []
+
+
+def test_held_out_labels_change_no_score(spark, data_root, tmp_path):
+    folder = data_root / "sf0.01"
+    given = queries.read_table(spark, str(folder), "labels")
+    flipped = derive(given, toxic="if(crc32(string(doc_id)) % 5 = 0, 1 - toxic, toxic)")
+    flipped.write.parquet(str(tmp_path / "labels.parquet"))
+    (tmp_path / "documents.parquet").symlink_to(folder / "documents.parquet")
+    first, second = (
+        values(queries.toxicity_scores(spark, str(each)), "doc_id", "score", "predicted")
+        for each in (folder, tmp_path)
+    )
+    assert np.allclose(first, second, rtol=0, atol=1e-9)
+    assert {(score >= 0.5, predicted) for _, score, predicted in first} == {(False, 0), (True, 1)}
