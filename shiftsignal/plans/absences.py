@@ -5,28 +5,35 @@ import logging
 from pyspark.sql import DataFrame
 
 from shiftsignal.operators import absences, leave
+from shiftsignal.plans.rescore import stored_workforce
 from shiftsignal.plans.workforce import Workforce
 from shiftsignal.sources.scratch import checkpoint, materialize
-from shiftsignal.sources.warehouse import Warehouse
+from shiftsignal.sources.warehouse import Run, Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def detect_absences(warehouse: Warehouse, workforce: Workforce, filed: DataFrame) -> DataFrame:
+def detect_absences(
+    warehouse: Warehouse, workforce: Workforce | None = None, filed: DataFrame | None = None
+) -> DataFrame:
     """Replace the clients' ``absence_spells`` and ``absence_days``, and return the spells.
 
     The ``filed`` ranges change neither. They only yield the recall and precision that are logged
-    and added to ``absence_quality``.
+    and added to ``absence_quality``. By default both inputs are the stored ones; the tables are
+    then replaced as a whole, and the job starts again if a load or a purge overtakes it.
     """
-    workforce.day_sets = checkpoint(workforce.day_sets)
-    spells = materialize(workforce.absence_spells)
-    clients = workforce.clients.select("client_id")
-    with warehouse.run("absences") as run:
+
+    def detect(run: Run) -> DataFrame:
+        staff = workforce or stored_workforce(run)
+        staff.day_sets = checkpoint(staff.day_sets)
+        spells = materialize(staff.absence_spells)
+        clients = staff.clients.select("client_id") if workforce else None
         stored = run.replace("absence_spells", run.stamped(spells.drop("missed")), clients)
         days = run.replace("absence_days", run.stamped(absences.absence_days(spells)), clients)
-        quality = absences.agreement_with_filed_leave(
-            days, leave.leave_days(filed, workforce.clients)
-        )
+        ranges = run.read("absence") if filed is None else filed
+        quality = absences.agreement_with_filed_leave(days, leave.leave_days(ranges, staff.clients))
         found = run.append("absence_quality", run.stamped(quality)).first()
-    log.info("Against filed leave: recall %s, precision %s.", found.recall, found.precision)
-    return stored.select(*absences.SPELL_COLUMNS)
+        log.info("Against filed leave: recall %s, precision %s.", found.recall, found.precision)
+        return stored.select(*absences.SPELL_COLUMNS)
+
+    return warehouse.transact("absences", detect)

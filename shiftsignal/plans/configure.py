@@ -1,6 +1,6 @@
 """Changing the stored settings and interventions. Every job here can be repeated safely."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
@@ -16,9 +16,13 @@ from shiftsignal.sources.warehouse import Run, Warehouse
 
 def upsert_settings(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
     """Merge rows into ``risk_config``; returns the new table with the ``action`` taken on each."""
+    return _merge_settings(warehouse, lambda _: changes)
 
+
+def _merge_settings(warehouse: Warehouse, changes: Callable[[DataFrame], DataFrame]) -> DataFrame:
     def merge(run: Run) -> DataFrame:
-        merged = checkpoint(merge_config(run.read("risk_config"), changes))
+        stored = run.read("risk_config")
+        merged = checkpoint(merge_config(stored, changes(stored)))
         run.rewrite("risk_config", merged.drop("action"))
         return merged
 
@@ -31,7 +35,7 @@ def set_values(
     """Store settings for one client or, without one, as global values that leave clients' own."""
     rows = seeds.setting_rows(warehouse.spark, values)
     if client_id is None:
-        return upsert_settings(warehouse, global_changes(warehouse.read("risk_config"), rows))
+        return _merge_settings(warehouse, lambda stored: global_changes(stored, rows))
     return upsert_settings(warehouse, derive(rows, client_id=literal(client_id)))
 
 

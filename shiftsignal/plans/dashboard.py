@@ -9,21 +9,34 @@ from shiftsignal.functions.joins import hash_join
 from shiftsignal.operators import dashboards, history
 from shiftsignal.operators.sessions import TIME_COLUMNS
 from shiftsignal.plans.parallel import parallel_actions
+from shiftsignal.plans.rescore import stored_workforce
 from shiftsignal.plans.workforce import Workforce
 from shiftsignal.schemas import ATTRIBUTES, EMPLOYEE, EMPLOYEE_DAY
 from shiftsignal.sources.scratch import checkpoint, materialize
-from shiftsignal.sources.warehouse import Warehouse
+from shiftsignal.sources.warehouse import Run, Warehouse
 
 _KEY = [*EMPLOYEE, "model"]
 
 
-def publish_dashboard(warehouse: Warehouse, workforce: Workforce) -> None:
+def publish_dashboard(warehouse: Warehouse, workforce: Workforce | None = None) -> None:
     """Replace the clients' rows of ``risk_dashboard``: every score, and how it moved in a month.
 
     The previous scores, peers included, are those of the punches up to a month before the last.
-    Both months are scored from the same sessions.
+    Without a ``workforce`` the whole table is made from the stored punches, and made again if a
+    load or a purge changes those meanwhile.
     """
-    with parallel_actions(warehouse.spark) as submit:
+
+    def publish(run: Run) -> None:
+        rows, clients = _scores_with_trend(workforce or stored_workforce(run))
+        run.replace("risk_dashboard", run.stamped(rows), clients if workforce else None)
+
+    warehouse.transact("dashboard", publish)
+
+
+def _scores_with_trend(workforce: Workforce) -> tuple[DataFrame, DataFrame]:
+    """The dashboard's rows, and the clients scored. Both months come from the same sessions."""
+    spark = workforce.punches.sparkSession
+    with parallel_actions(spark) as submit:
         submit(workforce.settings.prepare)
         sessions = submit(materialize, workforce.sessions.select(*EMPLOYEE_DAY, *TIME_COLUMNS))
         workforce.postings = checkpoint(workforce.postings)
@@ -31,12 +44,11 @@ def publish_dashboard(warehouse: Warehouse, workforce: Workforce) -> None:
         months = history.monthly_snapshots(workforce.clients, 2)
         cutoffs = checkpoint(months.where("months_back = 1").select("client_id", "as_of"))
     workforce.use_sessions(sessions.result())
-    with parallel_actions(warehouse.spark) as submit:
+    with parallel_actions(spark) as submit:
         current = submit(_scores, workforce)
         previous = project(_scores(workforce.as_of(cutoffs)), *_KEY, previous_score="risk_score")
     rows = history.with_trend(hash_join(current.result(), previous, _KEY, "left"))
-    with warehouse.run("dashboard") as run:
-        run.replace("risk_dashboard", run.stamped(rows), cutoffs.select("client_id"))
+    return rows, cutoffs.select("client_id")
 
 
 def _scores(workforce: Workforce) -> DataFrame:

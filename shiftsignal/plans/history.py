@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from shiftsignal.functions.joins import join_by_employee, merge_join
 from shiftsignal.operators import burnout, dashboards, flight, history
+from shiftsignal.plans.rescore import stored_workforce
 from shiftsignal.plans.workforce import Workforce
 from shiftsignal.schemas import EMPLOYEE
 from shiftsignal.sources.scratch import checkpoint
@@ -40,9 +41,7 @@ def backfill_history(
     Only the rows of the same clients and as-of dates are replaced. Older rows stay, with the
     ``months_back`` that they had when they were written.
     """
-    dates = history.monthly_snapshots(workforce.clients, months).select("client_id", "as_of")
-    with warehouse.run("history") as run:
-        return run.replace("risk_history", run.stamped(past_scores(workforce, months)), dates)
+    return warehouse.transact("history", lambda run: _store_scores(run, workforce, months))
 
 
 def raise_alerts(
@@ -52,12 +51,29 @@ def raise_alerts(
     months: int = history.MONTHS_OF_HISTORY,
 ) -> DataFrame:
     """Add the alerts in ``past_scores`` to ``risk_alerts``; returns those not raised before."""
-    alerts = join_by_employee(history.level_alerts(scores, months), profiles).select(*ALERT_COLUMNS)
+    return warehouse.transact("alerts", lambda run: _add_alerts(run, scores, profiles, months))
+
+
+def update_history(warehouse: Warehouse, months: int = history.MONTHS_OF_HISTORY) -> DataFrame:
+    """Backfill the scores of the stored punches and raise their alerts; returns the new alerts.
+
+    Both tables change together, and the job starts again if a load or a purge overtakes it.
+    """
 
-    def add_new(run: Run) -> DataFrame:
-        new = alerts
-        if run.has("risk_alerts"):
-            new = merge_join(alerts, run.read("risk_alerts"), ALERT_KEY, "anti")
-        return run.append("risk_alerts", run.stamped(new))
+    def update(run: Run) -> DataFrame:
+        workforce = stored_workforce(run)
+        return _add_alerts(run, _store_scores(run, workforce, months), workforce.profiles, months)
 
-    return warehouse.transact("alerts", add_new)
+    return warehouse.transact("history", update)
+
+
+def _store_scores(run: Run, workforce: Workforce, months: int) -> DataFrame:
+    dates = history.monthly_snapshots(workforce.clients, months).select("client_id", "as_of")
+    return run.replace("risk_history", run.stamped(past_scores(workforce, months)), dates)
+
+
+def _add_alerts(run: Run, scores: DataFrame, profiles: DataFrame, months: int) -> DataFrame:
+    alerts = join_by_employee(history.level_alerts(scores, months), profiles).select(*ALERT_COLUMNS)
+    if run.has("risk_alerts"):
+        alerts = merge_join(alerts, run.read("risk_alerts"), ALERT_KEY, "anti")
+    return run.append("risk_alerts", run.stamped(alerts))
