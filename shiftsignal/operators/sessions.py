@@ -60,7 +60,7 @@ def door_ranks(punches: DataFrame) -> DataFrame | None:
     return ranks if ranks.count() <= RANKED_DOORS else None
 
 
-def _days_by_door_text(punches: DataFrame) -> DataFrame:
+def _days_by_door_text(punches: DataFrame, count: str) -> DataFrame:
     """Spark can keep the least of some texts only by sorting the rows, here all punches."""
     return aggregate(
         punches,
@@ -69,11 +69,11 @@ def _days_by_door_text(punches: DataFrame) -> DataFrame:
         last_time="max(event_time)",
         in_door="min(struct(event_time, door_id)).door_id",
         out_door="max(struct(event_time, door_id)).door_id",
-        punches="count(*)",
+        punches=count,
     )
 
 
-def _days_by_door_rank(punches: DataFrame, ranks: DataFrame) -> DataFrame:
+def _days_by_door_rank(punches: DataFrame, ranks: DataFrame, count: str) -> DataFrame:
     """A time and a door's rank make one number, which Spark aggregates in a hash table."""
     look_up = partial(lookup_join, how="left", lookup_rows=RANKED_DOORS)
     key = "shiftleft(bigint(event_time), 32) + coalesce(rank, 0)"
@@ -84,22 +84,28 @@ def _days_by_door_rank(punches: DataFrame, ranks: DataFrame) -> DataFrame:
         last_time=f"int(shiftright(max({key}), 32))",
         in_rank=f"min({key}) & {2**32 - 1}",
         out_rank=f"max({key}) & {2**32 - 1}",
-        punches="count(*)",
+        punches=count,
     )
     for end in ("in", "out"):
         days = look_up(days, ranks.toDF(f"{end}_door", f"{end}_rank"), [f"{end}_rank"])
     return days.select(*EMPLOYEE_DAY, "first_time", "last_time", "in_door", "out_door", "punches")
 
 
-def daily_sessions(punches: DataFrame, ranks: DataFrame | None = None) -> DataFrame:
+def daily_sessions(
+    punches: DataFrame, ranks: DataFrame | None = None, count: str = "count(*)"
+) -> DataFrame:
     """One session per employee and date, from the first punch to the last; also for a stream.
 
     It has the ``TIME_COLUMNS`` and ``SESSION_COLUMNS``. Punches in the same second are told apart
     by their doors, so row order never matters. The punches' ``door_ranks`` change nothing in the
-    result, but save sorting the punches where the doors are used.
+    result, but save sorting the punches where the doors are used. ``count`` is the aggregate that
+    counts a day's punches, for rows that stand for several.
     """
     rows = punches.withColumnRenamed("event_date", "work_day")
-    days = _days_by_door_text(rows) if ranks is None else _days_by_door_rank(rows, ranks)
+    if ranks is None:
+        days = _days_by_door_text(rows, count)
+    else:
+        days = _days_by_door_rank(rows, ranks, count)
     return derive(
         days,
         session_start=at_minute("work_day", "first_time"),

@@ -27,16 +27,18 @@ def purge_clients(
     """Take the rows with one of these ``client_id`` out of all the tables at once.
 
     Only the clients' buckets are rewritten. The files that held the rows stay until they are
-    removed; ``Warehouse.unused_folders`` lists them.
+    removed; ``Warehouse.unused_folders`` lists them. Where punch streams run as well, use
+    ``streaming.handover.purge_live_clients``.
     """
     keys = checkpoint(clients.select("client_id").distinct())
+    warehouse.transact("purge", lambda run: delete_clients(run, keys, tables))
 
-    def purge(run: Run) -> None:
-        with parallel_actions(run.spark) as submit:
-            for table in tables:
-                submit(run.delete, table, keys)
 
-    warehouse.transact("purge", purge)
+def delete_clients(run: Run, keys: DataFrame, tables: Collection[str] = PURGED_TABLES) -> None:
+    """The same as part of a larger change."""
+    with parallel_actions(run.spark) as submit:
+        for table in tables:
+            submit(run.delete, table, keys)
 
 
 def stored_rows(reader: Reader, tables: Collection[str] = PURGED_TABLES) -> DataFrame:

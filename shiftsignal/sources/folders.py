@@ -53,6 +53,12 @@ class Folder:
         with closing(self._files.open(self._hadoop_path(self / f"{name}/{_MARKER}"))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
+    def create_empty(self) -> bool:
+        """Create this folder unless it exists; false if it already has content."""
+        path = self._hadoop_path(self.path)
+        self._files.mkdirs(path)
+        return len(self._files.listStatus(path)) == 0
+
     def create_temporary(self, name: str) -> str:
         """Create a new subfolder that lasts until the application ends."""
         if self.has(name):
