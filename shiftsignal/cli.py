@@ -25,7 +25,7 @@ from shiftsignal.schemas import EMPLOYEE
 from shiftsignal.session import build_session
 from shiftsignal.sources.tables import Tables
 from shiftsignal.sources.warehouse import Warehouse, client_list
-from shiftsignal.streaming import ingest, punches
+from shiftsignal.streaming import handover, ingest, punches
 from shiftsignal.streaming.runner import read_arrivals
 
 Options = argparse.Namespace
@@ -93,8 +93,12 @@ def _rescore(warehouse: Warehouse, options: Options) -> None:
 
 def _purge(warehouse: Warehouse, options: Options) -> None:
     """Remove clients' punches and all that follows from them, and print the unused folders."""
-    purge.purge_clients(warehouse, client_list(warehouse.spark, options.clients))
-    for table in purge.PURGED_TABLES:
+    clients = client_list(warehouse.spark, options.clients)
+    if options.landing:
+        handover.purge_live_clients(warehouse, clients, options.landing)
+    else:
+        purge.purge_clients(warehouse, clients)
+    for table in (*purge.PURGED_TABLES, "live_sessions", "live_calendar"):
         for folder in warehouse.unused_folders(table):
             print(folder)
 
@@ -108,14 +112,12 @@ def _report(warehouse: Warehouse, options: Options) -> DataFrame:
 
 def _history(warehouse: Warehouse, options: Options) -> DataFrame:
     """Backfill monthly scores, and list the alerts that are new."""
-    workforce = rescore.stored_workforce(warehouse)
-    scores = history.backfill_history(warehouse, workforce, options.months)
-    return history.raise_alerts(warehouse, scores, workforce.profiles, options.months)
+    return history.update_history(warehouse, options.months)
 
 
 def _publish_dashboard(warehouse: Warehouse, _: Options) -> None:
     """Score the stored punches under all three models, and publish the scores with their trends."""
-    dashboard.publish_dashboard(warehouse, rescore.stored_workforce(warehouse))
+    dashboard.publish_dashboard(warehouse)
 
 
 def _dashboard(warehouse: Warehouse, options: Options) -> DataFrame:
@@ -126,8 +128,7 @@ def _dashboard(warehouse: Warehouse, options: Options) -> DataFrame:
 
 def _absences(warehouse: Warehouse, _: Options) -> DataFrame:
     """Infer and store absences, and list how well each run so far agreed with the filed leave."""
-    workforce = rescore.stored_workforce(warehouse)
-    absences.detect_absences(warehouse, workforce, warehouse.read("absence"))
+    absences.detect_absences(warehouse)
     return warehouse.read("absence_quality")
 
 
@@ -148,7 +149,10 @@ def _predict(warehouse: Warehouse, options: Options) -> DataFrame:
 
 def _stream(warehouse: Warehouse, options: Options) -> None:
     """Process the Parquet files that land in a folder."""
-    rows = read_arrivals(warehouse.spark, _STREAM_INPUTS[options.stream], options.folder)
+    if _STREAM_INPUTS[options.stream] == "attendance":
+        rows = handover.read_punches(warehouse, options.folder)
+    else:
+        rows = read_arrivals(warehouse.spark, _STREAM_INPUTS[options.stream], options.folder)
     start, *static = {
         "staged-rows": (ingest.ingest_staged_rows, warehouse.read("load_requests")),
         "load-calls": (ingest.serve_load_calls, warehouse.read("csv_lines")),
@@ -158,6 +162,11 @@ def _stream(warehouse: Warehouse, options: Options) -> None:
     start(warehouse, rows, *static, every=options.every).awaitTermination()
 
 
+def _hand_over(warehouse: Warehouse, options: Options) -> None:
+    """Let the punch streams go on from stored sessions, with the punches of a new folder."""
+    handover.hand_over(warehouse, options.landing, options.table)
+
+
 def _table(warehouse: Warehouse, options: Options) -> DataFrame:
     """Read the current rows of a stored table."""
     if options.name in _SINKS:
@@ -217,7 +226,9 @@ def _parser() -> argparse.ArgumentParser:
     scoring.add_argument("clients", nargs="*", help="all clients if none is named")
     for scorer in (load, scoring):
         scorer.add_argument("--generation", choices=rescore.GENERATIONS, default="v2")
-    command("purge", _purge).add_argument("clients", nargs="+")
+    purging = command("purge", _purge)
+    purging.add_argument("clients", nargs="+")
+    purging.add_argument("--landing", help="also purge the punch streams; their new folder")
     report = command("report", _report)
     report.add_argument("report", choices=[*rescore.REPORTS, *_LISTINGS])
     report.add_argument("client")
@@ -234,6 +245,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("stream", choices=_STREAM_INPUTS)
     stream.add_argument("folder")
     stream.add_argument("--every", help='keep running, e.g. "1 minute"; else stop when caught up')
+    handing = command("hand-over", _hand_over)
+    handing.add_argument("landing")
+    handing.add_argument("--table", choices=["sessions", "live_sessions"], default="sessions")
     command("table", _table).add_argument("name")
     command("compact", _compact).add_argument("name")
     return parser
