@@ -1,17 +1,10 @@
-"""Joining pairs of employees into the groups that chains of pairs connect.
-
-This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
-analysis", 2020). Every step merges each node into its neighbour with the smallest hash, which
-shrinks any graph by a constant share on average. A chain of n employees thus takes about log n
-steps, a group where all know each other takes one, and no step gathers a group in one task.
-"""
-
-from itertools import count
+"""Joining pairs of employees into the groups that chains of pairs connect."""
 
 from pyspark.sql import DataFrame
 
-from shiftsignal.functions.frames import aggregate, derive, fan_out, project
-from shiftsignal.functions.joins import lookup_join, with_group_totals
+from shiftsignal.functions.frames import aggregate, derive, fan_out
+from shiftsignal.functions.graphs import merge_linked
+from shiftsignal.functions.joins import with_group_totals
 from shiftsignal.schemas import CLIENT, EMPLOYEE
 from shiftsignal.sources.scratch import checkpoint
 
@@ -26,31 +19,6 @@ def connected_groups(pairs: DataFrame) -> DataFrame:
     both_ways = [{"node": "emp_a", "other": "emp_b"}, {"node": "emp_b", "other": "emp_a"}]
     links = checkpoint(fan_out(pairs, CLIENT, both_ways))
     members = derive(aggregate(links, _NODE, partners="int(count(*))"), emp_id="node")
-    for step in count():
-        link_count = links.count()
-        if link_count == 0:
-            break
-        leaders = _leaders(links, step)
-        members = lookup_join(members, leaders, _NODE, "left", lookup_rows=link_count)
-        members = derive(members, node="coalesce(leader, node)").drop("leader")
-        links = checkpoint(_contract(links, leaders, link_count))
-
     totals = {"group_id": "min(emp_id)", "group_size": "int(count(*))"}
-    grouped = with_group_totals(checkpoint(members), [(_NODE, totals)])
+    grouped = with_group_totals(merge_linked(members, links, "emp_id", CLIENT), [(_NODE, totals)])
     return grouped.select(*EMPLOYEE, *totals, "partners")
-
-
-def _leaders(links: DataFrame, step: int) -> DataFrame:
-    """For each node, which of itself and its neighbours has the smallest hash in this step."""
-    own, neighbour = (
-        f"struct(xxhash64({step}, {end}) AS draw, {end} AS id)" for end in ("node", "other")
-    )
-    return aggregate(links, _NODE, leader=f"min(least({own}, {neighbour})).id")
-
-
-def _contract(links: DataFrame, leaders: DataFrame, link_count: int) -> DataFrame:
-    """Replace both ends of every link by their leaders: rename one end, turn the link, repeat."""
-    for _ in range(2):
-        led = lookup_join(links, leaders, _NODE, spread_by="other", lookup_rows=link_count)
-        links = project(led, "client_id", node="other", other="leader")
-    return links.where("node != other").distinct()
