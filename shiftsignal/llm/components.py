@@ -1,16 +1,9 @@
-"""Connected components of a graph of integer ids, by repeated contraction.
-
-In each step every node takes the name of the first among itself and its neighbours. Ordering by id
-collapses stars at once, and ordering by a fresh hash shrinks even a long chain by a constant share,
-so the steps take turns. No step gathers a component in one task.
-"""
-
-from itertools import count
+"""Naming the classes of documents that chains of links connect."""
 
 from pyspark.sql import DataFrame
 
-from shiftsignal.functions.frames import aggregate, fan_out, project
-from shiftsignal.functions.joins import lookup_join
+from shiftsignal.functions.frames import fan_out, project
+from shiftsignal.functions.graphs import merge_linked
 from shiftsignal.llm.joins import with_totals
 from shiftsignal.sources.scratch import materialize
 
@@ -22,31 +15,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     both_ways = [{"node": "node", "other": "other"}, {"node": "other", "other": "node"}]
     links = materialize(fan_out(edges.where("node != other"), [], both_ways).distinct())
-    members = project(links, "node", member="node").distinct()
-    for step in count():
-        link_count = links.count()
-        if link_count == 0:
-            break
-        leaders = _leaders(links, step)
-        led = lookup_join(
-            members, leaders, ["node"], "left", spread_by="member", lookup_rows=link_count
-        )
-        members = project(led, "member", node="coalesce(leader, node)")
-        links = materialize(_contract(links, leaders, link_count))
-
-    named = with_totals(materialize(members), ["node"], spread_by="member", component="min(member)")
+    merged = merge_linked(project(links, "node", member="node").distinct(), links, "member")
+    named = with_totals(merged, ["node"], spread_by="member", component="min(member)")
     return project(named, "component", node="member")
-
-
-def _leaders(links: DataFrame, step: int) -> DataFrame:
-    order = f"xxhash64({step}, {{}})" if step % 2 else "{}"
-    first = f"if({order.format('node')} <= {order.format('other')}, node, other)"
-    return aggregate(links, ["node"], leader=f"min_by({first}, {order.format(first)})")
-
-
-def _contract(links: DataFrame, leaders: DataFrame, link_count: int) -> DataFrame:
-    """Rename one end of every link, turn the link round, and do the same again."""
-    for _ in range(2):
-        led = lookup_join(links, leaders, ["node"], spread_by="other", lookup_rows=link_count)
-        links = project(led, node="other", other="leader")
-    return links.where("node != other").distinct()
