@@ -23,7 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftsignal.functions.frames import aggregate, derive, project
-from shiftsignal.functions.joins import merge_join
+from shiftsignal.functions.joins import lookup_join, merge_join
 from shiftsignal.functions.ranks import with_places
 from shiftsignal.functions.text import literal, quoted
 from shiftsignal.llm.lambdas import let, struct_of
@@ -167,6 +167,31 @@ class Manifest:
         strangers = merge_join(shown, self._stored("shards", 0), ["digest"], "anti")
         return project(strangers, "doc_id", leaf="digest")
 
+    def changes_since(self, earlier: "Manifest") -> DataFrame:
+        """Each ``doc_id`` whose rows differ from an earlier manifest's; no text is read.
+
+        ``gained`` and ``lost`` count its rows, and ``change`` is ``added`` or ``removed`` if only
+        one of them is above 0, else ``changed``. Null is an id like any other. Blocks that have the
+        same place and digest in both manifests are skipped, so a few edits shuffle a few blocks.
+        """
+        if self.settings != earlier.settings:
+            raise ValueError("Only manifests with the same settings can be compared.")
+        new = derive(self._leaves_unmatched_in(earlier), sign="1")
+        old = derive(earlier._leaves_unmatched_in(self), sign="-1")
+        versions = aggregate(new.unionByName(old), ["doc_id", "digest"], net="sum(sign)")
+        counts = {"gained": "sum(greatest(net, 0))", "lost": "sum(greatest(-net, 0))"}
+        change = "CASE WHEN lost = 0 THEN 'added' WHEN gained = 0 THEN 'removed' ELSE 'changed' END"
+        return derive(aggregate(versions.where("net != 0"), ["doc_id"], **counts), change=change)
+
+    def _leaves_unmatched_in(self, other: "Manifest") -> DataFrame:
+        ours, theirs = self._stored("shards", 1), other._stored("shards", 1)
+        unmatched = merge_join(ours, theirs, ["tree", "place", "digest"], "anti")
+        blocks = materialize(project(unmatched, "tree", block="place"))
+        leaves = derive(self._stored("shards", 0), block=f"place DIV {self.settings.block}")
+        return lookup_join(
+            leaves, blocks, blocks.columns, "semi", spread_by=None, lookup_rows=blocks.count()
+        )
+
     def _stored(self, forest: str, number: int) -> DataFrame:
         return self.spark.read.parquet(_level_path(f"{self.path}/{forest}", number, self.settings))
 

@@ -88,6 +88,26 @@ class Mix:
             source="source",
         )
 
+    def report(self) -> DataFrame:
+        """Per source what was planned and what the mix holds, to review before writing any text.
+
+        ``taken`` counts words and ``copies`` rows, repeats included; ``left_out`` counts the rows
+        that are never taken. ``epochs`` is null for a source without words.
+        """
+        totals = aggregate(
+            derive(self.shares(), source_key=_SOURCE_KEY),
+            ["source_key"],
+            taken="sum(taken)",
+            copies="sum(copies)",
+            left_out="count_if(copies = 0)",
+        )
+        return project(
+            hash_join(self.recipe, totals, ["source_key"]),
+            *("source", "weight", "source_size", "target", "clamped"),
+            *("taken", "copies", "left_out"),
+            epochs="try_divide(taken, source_size)",
+        )
+
     def repeat(self, docs: DataFrame) -> DataFrame:
         """The mixed corpus: a row per copy, which the added or replaced column ``epoch`` numbers.
 

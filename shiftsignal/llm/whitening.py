@@ -12,15 +12,16 @@ No vector is shuffled. Fitting scans the vectors twice, and only the sums reach
 number follows from the dimension.
 """
 
+import json
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from shiftsignal.functions.frames import aggregate, project
 from shiftsignal.llm.arrays import to_lists
@@ -118,6 +119,11 @@ class Whitening:
         covariance = moments[:size, :size] - np.outer(means, means)
         return float(np.abs(covariance - np.eye(size)).max(initial=0))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder, so that later vectors can be put in the same space."""
+        described = json.dumps(asdict(self), default=np.ndarray.tolist)
+        spark.createDataFrame(pa.table({"value": [described]})).write.text(path)
+
     def _project(self, centred: np.ndarray) -> np.ndarray:
         _, remainders = _centre(self.count, self.sums)
         return (centred - remainders / self.count) @ self.axes / np.sqrt(self.variances)
@@ -151,6 +157,15 @@ def fit(vectors: DataFrame, settings: WhiteningSettings = WhiteningSettings()) -
     return Whitening(settings, count, sums, variances[kept], axes * signs, float(matrix.trace()))
 
 
+def load(spark: SparkSession, path: str) -> Whitening:
+    """The model that ``Whitening.save`` wrote, to the last bit."""
+    fields = json.loads(spark.read.text(path).first().value)
+    arrays = {name: np.array(fields[name], float) for name in ("variances", "axes")}
+    arrays["axes"] = arrays["axes"].reshape(len(fields["sums"]), len(fields["variances"]))
+    typed = {"settings": WhiteningSettings(**fields["settings"]), "sums": tuple(fields["sums"])}
+    return Whitening(**fields | arrays | typed)
+
+
 def covariance(
     vectors: DataFrame, settings: WhiteningSettings, count: int, sums: tuple[int, ...]
 ) -> np.ndarray:

@@ -141,3 +141,29 @@ def test_an_empty_table_has_no_root_and_blocks_are_bounded(spark):
     assert manifest.root is None and values(manifest.verify(nothing)) == []
     with pytest.raises(ValueError):
         ManifestSettings(stride=5)
+
+
+def test_two_manifests_tell_which_documents_differ(spark):
+    small_blocks = ManifestSettings(fanout=2, stride=3)
+
+    def manifest_of(rows):
+        return merkle.build(frame(spark, DOCUMENTS, rows), settings=small_blocks)
+
+    def row(doc_id, lang="aa", text="same"):
+        return doc_id, "site", lang, 4, text
+
+    kept = [row(n) for n in range(40) if n not in (3, 30, 35)] + [row(90, None), row(None, "bb")]
+    before = manifest_of([*kept, row(3), row(30), row(35), row(None, "bb")])
+    after = manifest_of([*kept, row(3, text=None), row(35, "cc"), row(39), row(50)])
+    assert values(after.changes_since(before)) == [
+        (None, 0, 1, "removed"),
+        (3, 1, 1, "changed"),
+        (30, 0, 1, "removed"),
+        (35, 1, 1, "changed"),
+        (39, 1, 0, "added"),
+        (50, 1, 0, "added"),
+    ]
+    assert values(after.changes_since(after)) == []
+    assert values(after.changes_since(manifest_of([])), "sum(gained)", "sum(lost)") == [(43, 0)]
+    with pytest.raises(ValueError, match="same settings"):
+        after.changes_since(merkle.build(frame(spark, DOCUMENTS, [])))

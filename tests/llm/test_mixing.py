@@ -106,3 +106,16 @@ def test_the_ready_made_mix_is_as_stated_on_odd_rows(spark, data_root, tmp_path)
         database.register("documents", docs.toArrow())
         expected = database.sql(queries.SOURCE_MIX_SQL).to_arrow_table()
     assert_same_rows(queries.source_mix(spark, str(tmp_path)).toArrow(), expected)
+
+
+def test_the_report_tells_what_the_mix_holds_of_each_source(spark):
+    docs = corpus(spark, {"tiny": [10], None: [10] * 9, "blank": [0], "unweighted": [10]})
+    mix = mixing.plan_mix(docs, weighing(spark, ("tiny", 5.0), (None, 1.0), ("blank", 1.0)))
+    report = mix.report()
+    assert values(report, "source", "taken", "copies", "left_out", "round(epochs, 2)") == [
+        (None, 80, 8, 1, 0.89),
+        ("blank", 0, 0, 1, None),
+        ("tiny", 30, 3, 0, 3),
+        ("unweighted", 0, 0, 1, 0),
+    ]
+    assert mix.repeat(docs).count() == 11 and not runs_python(report)

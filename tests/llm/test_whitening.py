@@ -115,3 +115,16 @@ def test_only_directions_with_variance_are_components_even_if_tied(spark, vector
 def test_the_ready_made_job_gives_no_rows_for_no_vectors(spark, tmp_path):
     table(spark, [None]).write.parquet(str(tmp_path / "embeddings.parquet"))
     assert values(queries.whitened_embeddings(spark, str(tmp_path))) == []
+
+
+@pytest.mark.parametrize("fitted", [correlated(50, 4), [[1.0] * 4] * 2, []])
+def test_a_saved_model_whitens_later_vectors_alike(spark, tmp_path, fitted):
+    model = whitening.fit(table(spark, fitted), WhiteningSettings(components=3, offset=10**18))
+    model.save(spark, str(tmp_path / "model"))
+    loaded = whitening.load(spark, str(tmp_path / "model"))
+    assert (loaded.settings, loaded.sums) == (model.settings, model.sums)
+    assert np.array_equal(loaded.axes, model.axes)
+    assert np.array_equal(loaded.variances, model.variances)
+    later = table(spark, correlated(9, 4))
+    columns = ("vec_id", "transform(whitened, value -> round(value, 9))", "deviation")
+    assert values(loaded.transform(later), *columns) == values(model.transform(later), *columns)
