@@ -1,6 +1,7 @@
 """Language identification on held-out texts in made-up languages."""
 
 from collections import defaultdict
+from dataclasses import replace
 from math import copysign, exp, sqrt
 
 import numpy as np
@@ -114,3 +115,8 @@ def test_too_little_to_learn_from(spark, rows, guess):
     model = language.train(labelled(spark, rows))
     assert values(model.predict(texts(spark, [(1, "other")]))) == [(1, *guess)]
     assert values(model.predict(texts(spark, []))) == []
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(spark, model):
+    undecided = replace(model, weights=0 * model.weights, intercepts=0 * model.intercepts)
+    assert values(undecided.predict(texts(spark, [(1, prose(1, 20, "dd"))]))) == [(1, "aa", 0.25)]

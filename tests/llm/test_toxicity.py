@@ -139,3 +139,8 @@ def test_held_out_labels_change_no_score(spark, data_root, tmp_path):
     )
     assert np.allclose(first, second, rtol=0, atol=1e-9)
     assert {(score >= 0.5, predicted) for _, score, predicted in first} == {(False, 0), (True, 1)}
+
+
+def test_a_score_of_exactly_one_half_predicts_toxic(spark, model):
+    scored = replace(model, slope=0.0, intercept=0.0).score(texts(spark, [(1, text(1)), (2, None)]))
+    assert values(scored, "score", "predicted") == [(0.5, 1)] * 2
