@@ -32,6 +32,8 @@ _MAX_MARGIN = 3
 _DEFAULT_CALIBRATION = np.array([3.0, 0.0])
 _DEFAULT_BLEND = np.array([1.0, 0.25, 0.0])
 
+_SCORES = "score double, content_score double, metadata_score double"
+
 
 @dataclass(frozen=True)
 class QualitySettings:
@@ -76,9 +78,7 @@ class QualityModel:
         text scores 0. A null category is a category like any other. Repeated rows score alike, and
         an empty table gives no rows.
         """
-        scored = docs.select("doc_id", self._scores().alias("scores")).select("doc_id", "scores.*")
-        keep = (F.col("score") >= 0.5).alias("keep")
-        return scored.select("doc_id", "score", keep, "content_score", "metadata_score")
+        return _listed(docs, self._scores())
 
     def drop_rejected(self, docs: DataFrame) -> DataFrame:
         """The rows that ``score`` keeps, unchanged."""
@@ -94,14 +94,13 @@ class QualityModel:
         return margins * self.calibrations[:, 0] + self.calibrations[:, 1]
 
     def _scores(self) -> Column:
-        def probabilities(features: np.ndarray, has_words: np.ndarray) -> pa.Array:
-            log_odds = self.log_odds(self.margins(features))
-            score = sigmoid(log_odds @ self.blend[:-1] + self.blend[-1]) * has_words
-            content, metadata = sigmoid(log_odds.T) * has_words
-            return to_struct(score=score, content_score=content, metadata_score=metadata)
+        return _from_features(self._probabilities, _SCORES, self.settings)
 
-        returns = "score double, content_score double, metadata_score double"
-        return _from_features(probabilities, returns, self.settings)
+    def _probabilities(self, features: np.ndarray, has_words: np.ndarray) -> pa.Array:
+        log_odds = self.log_odds(self.margins(features))
+        score = sigmoid(log_odds @ self.blend[:-1] + self.blend[-1]) * has_words
+        content, metadata = sigmoid(log_odds.T) * has_words
+        return to_struct(score=score, content_score=content, metadata_score=metadata)
 
 
 def train(
@@ -112,6 +111,31 @@ def train(
     Null and contradictory labels are ignored, and so are texts without words. Without labels of
     both classes there is nothing to tell apart, and the model keeps every text that has words.
     """
+    return _co_train(_store_features(docs, labels, settings), settings)
+
+
+def train_and_score(
+    docs: DataFrame, labels: DataFrame, settings: QualitySettings = QualitySettings()
+) -> DataFrame:
+    """The same as ``train(docs, labels).score(docs)``, but each text is read and described once."""
+    stored = _store_features(docs, labels, settings)
+    model = _co_train(stored, settings)
+
+    def probabilities(features: pa.Array) -> pa.Array:
+        has_words = features.is_valid().to_numpy(zero_copy_only=False)
+        return model._probabilities(_unpacked(features.fill_null(bytes(WIDTH))), has_words)
+
+    return _listed(stored, F.arrow_udf(probabilities, _SCORES)("features"))
+
+
+def _listed(rows: DataFrame, scores: Column) -> DataFrame:
+    scored = rows.select("doc_id", scores.alias("scores")).select("doc_id", "scores.*")
+    keep = (F.col("score") >= 0.5).alias("keep")
+    return scored.select("doc_id", "score", keep, "content_score", "metadata_score")
+
+
+def _store_features(docs: DataFrame, labels: DataFrame, settings: QualitySettings) -> DataFrame:
+    """Every row's ``label`` and packed ``features``, which are null for a text without words."""
 
     def packed(features: np.ndarray, has_words: np.ndarray) -> pa.Array:
         return pa.array([row.tobytes() for row in features], pa.binary(), mask=~has_words)
@@ -123,7 +147,11 @@ def train(
         F.expr(f"pmod(xxhash64(text), {settings.calibration_share}) = 0 AS set_aside"),
     )
     known = materialize(binary_labels(labels, "quality"))
-    stored = materialize(join_by_id(described, known, "left")).where("features IS NOT NULL")
+    return materialize(join_by_id(described, known, "left"))
+
+
+def _co_train(described: DataFrame, settings: QualitySettings) -> QualityModel:
+    stored = described.where("features IS NOT NULL")
     calibrates = F.expr("set_aside AND label IS NOT NULL")
     fitting, calibrating = (
         stored.where(chosen).select("features", "label") for chosen in (~calibrates, calibrates)

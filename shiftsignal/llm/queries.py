@@ -189,7 +189,7 @@ def chat_digests(records: DataFrame) -> DataFrame:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's probability of good quality, overall and by view, and whether it is kept."""
     docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
-    return quality.train(docs, labels).score(docs)
+    return quality.train_and_score(docs, labels)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

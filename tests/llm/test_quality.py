@@ -109,3 +109,13 @@ def test_the_ready_made_scores_agree_with_the_given_labels(spark, data_root):
     given = queries.read_table(spark, folder, "labels")
     judged = queries.quality_scores(spark, folder).join(given, "doc_id")
     assert judged.selectExpr("avg(int(int(keep) = quality))").first()[0] > 0.95
+
+
+def test_scoring_the_stored_features_equals_scoring_the_texts(spark):
+    odd = [(None, prose(1, 80), None, None), (3, None, None, None), (4, " ", "site1", "aa")] * 2
+    docs = with_clashes(documents(spark, [*map(document, range(200)), *odd]), "features", "label")
+    known = labels(spark, [(n, int(is_good(n))) for n in range(100)] * 2)
+    columns = ("doc_id", "keep", *(f"round({view}score, 9)" for view in ("", "content_")))
+    once = values(quality.train_and_score(docs, known), *columns)
+    assert len(once) == 206 and once == values(quality.train(docs, known).score(docs), *columns)
+    assert values(quality.train_and_score(documents(spark, []), known)) == []
