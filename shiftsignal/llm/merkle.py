@@ -22,7 +22,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shiftsignal.functions.frames import aggregate, derive, project
+from shiftsignal.functions.frames import aggregate, derive, project, union_all
 from shiftsignal.functions.joins import lookup_join, merge_join
 from shiftsignal.functions.ranks import with_places
 from shiftsignal.functions.text import literal, quoted
@@ -80,6 +80,26 @@ def folded(leaf: str, proof: str) -> str:
     return f"aggregate({proof}, {leaf}, (node, step) -> {parent})"
 
 
+def check_proofs(
+    docs: DataFrame, root: str | None, settings: ManifestSettings = ManifestSettings()
+) -> DataFrame:
+    """Add or replace ``verified``: whether each row's own ``proof`` leads from it to ``root``.
+
+    This is for whoever receives a part of a corpus with its proofs, and trusts only the published
+    root. It needs no manifest, shuffles nothing, and also runs on a stream. Every row is judged on
+    its own, repeated ones too. A null proof, step or root verifies nothing.
+
+    The proofs are not trusted either: a step must consist of at most ``fanout - 1`` whole digests.
+    Otherwise a document that quotes a digest could pose as a node above any row with that leaf.
+    """
+    digests = literal(f"\\A(?:[0-9a-f]{{{_DIGEST_CHARS}}})*+\\z")
+    step_is_sound = f"""step.before RLIKE {digests} AND step.after RLIKE {digests}
+        AND length(step.before) + length(step.after) < {settings.fanout * _DIGEST_CHARS}"""
+    leads_to_root = f"{folded(settings.leaf, 'proof')} = {literal(root or '')}"
+    verified = f"coalesce(forall(proof, step -> {step_is_sound}) AND {leads_to_root}, false)"
+    return derive(docs, verified=verified)
+
+
 def build(
     docs: DataFrame, path: str | None = None, settings: ManifestSettings = ManifestSettings()
 ) -> "Manifest":
@@ -183,6 +203,37 @@ class Manifest:
         change = "CASE WHEN lost = 0 THEN 'added' WHEN gained = 0 THEN 'removed' ELSE 'changed' END"
         return derive(aggregate(versions.where("net != 0"), ["doc_id"], **counts), change=change)
 
+    def damaged_blocks(self) -> DataFrame:
+        """The blocks of the manifest itself that no longer hash to the stored node above them.
+
+        That tells a manifest with lost or altered files from a corpus that was changed. A block is
+        named by ``forest``, ``level``, ``tree`` and ``place``; an intact manifest has no such row.
+        A subroot that differs between the forests is listed at the last level of its shard.
+        """
+        found = []
+        for forest, count in self._level_counts.items():
+            for number in range(count):
+                below, above = self._link(forest, number)
+                both = merge_join(below, above, ["tree", "place"], "full")
+                level = str(number * self.settings.stride)
+                named = derive(both, forest=literal(forest), level=level)
+                found.append(named.where("NOT digest <=> expected"))
+        return union_all(rows.select("forest", "level", "tree", "place") for rows in found)
+
+    def _link(self, forest: str, number: int) -> tuple[DataFrame, DataFrame]:
+        """The digests that follow from a stored level, and those ``expected`` from above it."""
+        nodes = self._stored(forest, number)
+        if number + 1 < self._level_counts[forest]:
+            digest = f"{_subtree(self.settings)}.nodes[0]"
+            nodes = derive(_blocks(nodes, [], self.settings), digest=digest)
+            above = project(self._stored(forest, number + 1), "tree", "place", expected="digest")
+        elif forest == "shards":
+            above = project(self._stored("top", 0), tree="shard", place="0L", expected="digest")
+        else:
+            summary = self.spark.read.parquet(f"{self.path}/summary").where("root IS NOT NULL")
+            above = project(summary, tree="''", place="0L", expected="root")
+        return nodes.select("tree", "place", "digest"), above
+
     def _leaves_unmatched_in(self, other: "Manifest") -> DataFrame:
         ours, theirs = self._stored("shards", 1), other._stored("shards", 1)
         unmatched = merge_join(ours, theirs, ["tree", "place", "digest"], "anti")

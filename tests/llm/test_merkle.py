@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from shiftsignal.functions.frames import derive
 from shiftsignal.llm import merkle, queries
 from shiftsignal.llm.merkle import ManifestSettings
 from tests.builders import frame, values
@@ -167,3 +168,46 @@ def test_two_manifests_tell_which_documents_differ(spark):
     assert values(after.changes_since(manifest_of([])), "sum(gained)", "sum(lost)") == [(43, 0)]
     with pytest.raises(ValueError, match="same settings"):
         after.changes_since(merkle.build(frame(spark, DOCUMENTS, [])))
+
+
+def test_a_recipient_checks_documents_by_their_proofs_and_the_root_alone(spark):
+    # Made-up forgeries. One hides behind a real document that quotes the forged row's leaf.
+    forged = (77, "web", "l0", 4, "forged")
+    quoting = (None, None, None, None, leaf_of(forged))
+    root, proven = plain_manifest([*shards_of(20, 1), quoting, (5, "", "l1", 0, "long " * 10**6)])
+    proofs = {row: proof for row, _, proof in proven}
+    honest, proof = proven[3][0], proven[3][2]
+    through_the_quote = [("----64:", ""), *proofs[quoting]]
+    refused = [(*forged, through_the_quote), (*forged, proof), (*honest, proof[:-1])]
+    refused += [(*honest, None), (*honest, []), (*honest, [None]), (*honest, [(None, "")])]
+    accepted = [(*row, proof) for row, proof in proofs.items()] * 2
+
+    columns = f"{DOCUMENTS}, proof array<struct<before: string, after: string>>"
+    for rows, verdict in ((accepted, True), (refused, False)):
+        given = with_clashes(frame(spark, columns, rows), "verified", "step", "node")
+        assert values(merkle.check_proofs(given, root), "verified") == [(verdict,)] * len(rows)
+        assert merkle.check_proofs(given, None).where("verified").isEmpty()
+    merely_folded = merkle.folded(ManifestSettings().leaf, "proof")
+    assert values(frame(spark, columns, refused[:1]), merely_folded) == [(root,)]
+    assert values(merkle.check_proofs(frame(spark, columns, []), root)) == []
+
+
+def test_damage_to_the_manifest_itself_is_located(spark, tmp_path):
+    settings, path = ManifestSettings(fanout=2, stride=3), tmp_path / "manifest"
+    manifest = merkle.build(frame(spark, DOCUMENTS, shards_of(30, 1)), str(path), settings)
+    assert values(manifest.damaged_blocks()) == []
+
+    # Made-up damage to a copy: one leaf is overwritten, one block lost, and the root replaced.
+    copy = tmp_path / "copy"
+    for folder in (*path.glob("*/level=*"), path / "summary"):
+        rows, name = spark.read.parquet(str(folder)), folder.relative_to(path).as_posix()
+        if name == "shards/level=0":
+            rows = derive(rows.where("place < 24"), digest="if(place = 9, 'x', digest)")
+        elif name == "summary":
+            rows = derive(rows, root="'x'")
+        rows.write.parquet(str(copy / name))
+    assert values(merkle.Manifest(spark, str(copy)).damaged_blocks()) == [
+        ("shards", 0, "=l0", 1),
+        ("shards", 0, "=l0", 3),
+        ("top", 3, "", 0),
+    ]
