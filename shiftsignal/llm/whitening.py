@@ -98,6 +98,32 @@ class Whitening:
 
         return _inputs(vectors).mapInArrow(whiten, _WHITENED)
 
+    def restore(self, whitened: DataFrame) -> DataFrame:
+        """``vec_id`` and the ``embedding`` that each vector of the column ``whitened`` stands for.
+
+        With all components that is the original to half a step of the grid, and with fewer its
+        projection on those kept. So a centroid found among whitened vectors can be compared with
+        raw ones. The embedding is null for a vector that is null, has not one entry per component,
+        or holds a null or non-finite one. Every row gives one, and other columns are ignored.
+        """
+        size, grid = len(self.variances), self.settings
+        mean = np.array([(total - grid.offset * self.count) / self.count for total in self.sums])
+
+        def unwhiten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                usable = pc.list_value_length(batch["whitened"]).fill_null(-1).to_numpy() == size
+                entries = batch["whitened"].filter(usable).flatten().to_numpy(zero_copy_only=False)
+                entries = entries.reshape(usable.sum(), size)
+                finite = np.isfinite(entries).all(axis=1)
+                usable[usable] = finite
+                points = entries[finite] * np.sqrt(self.variances) @ self.axes.T + mean
+                places = pa.array(np.cumsum(usable) - 1, mask=~usable)
+                restored = to_lists((points + 0.5) / grid.scale).take(places)
+                yield pa.record_batch([batch["vec_id"], restored], ["vec_id", "embedding"])
+
+        rows = project(whitened, vec_id="bigint(vec_id)", whitened="whitened::array<double>")
+        return rows.mapInArrow(unwhiten, "vec_id long, embedding array<double>")
+
     def identity_error(self, vectors: DataFrame) -> float:
         """How far any entry of the whitened vectors' covariance is from the identity matrix.
 

@@ -128,3 +128,27 @@ def test_a_saved_model_whitens_later_vectors_alike(spark, tmp_path, fitted):
     later = table(spark, correlated(9, 4))
     columns = ("vec_id", "transform(whitened, value -> round(value, 9))", "deviation")
     assert values(loaded.transform(later), *columns) == values(model.transform(later), *columns)
+
+
+@pytest.mark.parametrize("components", [5, 2])
+def test_restored_vectors_lack_only_the_variance_of_the_dropped_components(spark, components):
+    vectors = correlated(200, 5)
+    settings = WhiteningSettings(components, offset=10**18)
+    model = whitening.fit(table(spark, vectors), settings)
+    restored = values(model.restore(model.transform(table(spark, vectors))))
+    steps_off = (np.array([embedding for _, embedding in restored]) - vectors) * settings.scale
+    lost = np.square(steps_off).sum(axis=1).mean() / model.total_variance
+    assert lost == pytest.approx(1 - model.explained.sum(), abs=1e-5)
+    assert components < 5 or np.abs(steps_off).max() < 0.501
+
+
+def test_unusable_vectors_are_restored_to_null_and_the_origin_to_the_mean(spark):
+    model = whitening.fit(table(spark, [[0.0, 3.0], [4.0, 3.0]]), WhiteningSettings(scale=1))
+    rows = [(None, [0.0]), (1, [1.0]), (1, [1.0])]
+    rows += [(2, bad) for bad in (None, [], [None], [nan], [inf], [1.0] * 5000)]
+    columns = "vec_id long, whitened array<double>"
+    given = with_clashes(frame(spark, columns, rows), "embedding").coalesce(1)
+    expected = [(None, [2.5, 3.5]), (1, [4.5, 3.5]), (1, [4.5, 3.5])] + [(2, None)] * 6
+    assert values(model.restore(given)) == expected
+    assert values(model.restore(given.where("vec_id = 2"))) == [(2, None)] * 6
+    assert values(model.restore(frame(spark, columns, []))) == []
