@@ -3,9 +3,12 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shiftsignal.functions.frames import literal_rows
+from shiftsignal.functions.text import literal
 from shiftsignal.learning import classifiers
 from shiftsignal.learning.outcomes import OUTCOMES, with_label
 from shiftsignal.operators.dashboards import FILTERS
@@ -15,6 +18,7 @@ from shiftsignal.plans import (
     client_calls,
     configure,
     dashboard,
+    erasure,
     history,
     loads,
     purge,
@@ -23,6 +27,7 @@ from shiftsignal.plans import (
 from shiftsignal.queries.catalog import all_queries
 from shiftsignal.schemas import EMPLOYEE
 from shiftsignal.session import build_session
+from shiftsignal.sources import file_sink
 from shiftsignal.sources.tables import Tables
 from shiftsignal.sources.warehouse import Warehouse, client_list
 from shiftsignal.streaming import handover, ingest, punches
@@ -39,6 +44,9 @@ _LISTINGS = {
 # The tables that a stream writes through Spark's own sink.
 _SINKS = {"ingested_punches": ingest.ingested_punches, "ingested_rejects": ingest.ingested_rejects}
 
+# The tables from which a command removes people's data.
+_ERASABLE = sorted({*purge.PURGED_TABLES, *erasure.PERSONAL_TABLES, "live_calendar"})
+
 # Each stream and the table whose rows land in its folder.
 _STREAM_INPUTS = {
     "staged-rows": "attendance_staging",
@@ -98,9 +106,33 @@ def _purge(warehouse: Warehouse, options: Options) -> None:
         handover.purge_live_clients(warehouse, clients, options.landing)
     else:
         purge.purge_clients(warehouse, clients)
-    for table in (*purge.PURGED_TABLES, "live_sessions", "live_calendar"):
-        for folder in warehouse.unused_folders(table):
-            print(folder)
+    _print_unused(warehouse)
+
+
+def _erase(warehouse: Warehouse, options: Options) -> None:
+    """Remove some employees of a client, rescore the others, and print the unused folders."""
+    client = literal(options.client)
+    keys = ({"client_id": client, "emp_id": literal(emp_id)} for emp_id in options.employees)
+    erasure.erase_employees(warehouse, literal_rows(warehouse.spark, keys))
+    _print_unused(warehouse)
+
+
+def _expire(warehouse: Warehouse, options: Options) -> None:
+    """Remove the punches before a date, rescore their clients, and print the unused folders."""
+    erasure.expire_punches(warehouse, options.before)
+    _print_unused(warehouse)
+
+
+def _archive(warehouse: Warehouse, _: Options) -> None:
+    """Gather the files of the staged-row stream in a table, and print those no longer read."""
+    ingest.archive_ingested_rows(warehouse)
+    _print_unused(warehouse, [file_sink.ARCHIVE])
+
+
+def _print_unused(warehouse: Warehouse, tables: Sequence[str] = _ERASABLE) -> None:
+    folders = (folder for table in tables for folder in warehouse.unused_folders(table))
+    for path in (*folders, *file_sink.unused_files(warehouse)):
+        print(path)
 
 
 def _report(warehouse: Warehouse, options: Options) -> DataFrame:
@@ -229,6 +261,10 @@ def _parser() -> argparse.ArgumentParser:
     purging = command("purge", _purge)
     purging.add_argument("clients", nargs="+")
     purging.add_argument("--landing", help="also purge the punch streams; their new folder")
+    erasing = command("erase", _erase)
+    erasing.add_argument("client")
+    erasing.add_argument("employees", nargs="+")
+    command("expire", _expire).add_argument("before", type=date.fromisoformat, help="yyyy-mm-dd")
     report = command("report", _report)
     report.add_argument("report", choices=[*rescore.REPORTS, *_LISTINGS])
     report.add_argument("client")
@@ -248,6 +284,7 @@ def _parser() -> argparse.ArgumentParser:
     handing = command("hand-over", _hand_over)
     handing.add_argument("landing")
     handing.add_argument("--table", choices=["sessions", "live_sessions"], default="sessions")
+    command("archive", _archive)
     command("table", _table).add_argument("name")
     command("compact", _compact).add_argument("name")
     return parser

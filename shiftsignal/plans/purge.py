@@ -9,17 +9,24 @@ from shiftsignal.functions.text import literal
 from shiftsignal.plans.parallel import parallel_actions
 from shiftsignal.plans.rescore import DERIVED_TABLES
 from shiftsignal.schemas import CLIENT
+from shiftsignal.sources import file_sink
 from shiftsignal.sources.scratch import checkpoint
 from shiftsignal.sources.warehouse import Reader, Run, Warehouse
 
-# What the batch jobs store about a client's people. Settings, the roster, waiting batches and the
-# load log are not among them, so the client can be loaded again, and no call is served twice.
-PURGED_TABLES = (
-    *("attendance", "attendance_rejects", *DERIVED_TABLES),
+# What other jobs than a rebuild publish about employees.
+PUBLISHED_TABLES = (
     *("risk_history", "risk_alerts", "risk_dashboard", "fraud_findings"),
     *("absence_spells", "absence_days"),
 )
 
+# What is stored about a client's people. Settings, the roster, waiting batches and the load log are
+# not among them, so the client can be loaded again, and no call is served twice.
+PURGED_TABLES = (
+    *("attendance", "attendance_rejects", file_sink.ARCHIVE),
+    *DERIVED_TABLES,
+    *PUBLISHED_TABLES,
+)
+
 
 def purge_clients(
     warehouse: Warehouse, clients: DataFrame, tables: Collection[str] = PURGED_TABLES
@@ -31,11 +38,16 @@ def purge_clients(
     ``streaming.handover.purge_live_clients``.
     """
     keys = checkpoint(clients.select("client_id").distinct())
-    warehouse.transact("purge", lambda run: delete_clients(run, keys, tables))
+    warehouse.transact("purge", lambda run: delete_rows(run, keys, tables))
+
 
+def delete_rows(run: Run, keys: DataFrame, tables: Collection[str] = PURGED_TABLES) -> None:
+    """Delete the rows that match ``keys`` from several tables, as part of a larger change.
 
-def delete_clients(run: Run, keys: DataFrame, tables: Collection[str] = PURGED_TABLES) -> None:
-    """The same as part of a larger change."""
+    What the staged-row stream has ingested so far is archived first, and so can be deleted too.
+    """
+    if file_sink.ARCHIVE in tables:
+        file_sink.archive(run)
     with parallel_actions(run.spark) as submit:
         for table in tables:
             submit(run.delete, table, keys)

@@ -8,17 +8,18 @@ none; None stands for everyone.
 
 import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from shiftsignal.functions.frames import aggregate, project
+from shiftsignal.functions.frames import aggregate, project, union_all
 from shiftsignal.operators import checks, employees, fraud, periods, scoring, window_scores, windows
 from shiftsignal.operators.day_sets import day_sets
 from shiftsignal.operators.interventions import Playbook
 from shiftsignal.operators.settings import Settings
 from shiftsignal.plans.guards import Guard
 from shiftsignal.plans.parallel import parallel_actions
-from shiftsignal.plans.workforce import Workforce
+from shiftsignal.plans.workforce import Workforce, of_clients
 from shiftsignal.schemas import EMPLOYEE, WINDOW_BOUNDS
 from shiftsignal.sources.scratch import checkpoint
 from shiftsignal.sources.warehouse import Reader, Run, Warehouse, client_list
@@ -87,6 +88,36 @@ def rescore(
     warehouse.transact(f"rescore-{generation}", score)
 
 
+def rebuild_clients(run: Run, clients: DataFrame) -> int:
+    """Rebuild some clients from their stored punches, each by its ``generation``; counts them."""
+    clients = checkpoint(clients.select("client_id", "generation"))
+    tally = aggregate(clients, ["generation"], clients="count(*)").collect()
+    if not tally:
+        return 0
+
+    client_count = sum(row.clients for row in tally)
+    if len(tally) == 1:
+        score = GENERATIONS[tally[0].generation]
+    else:
+        score = partial(_both_generations, clients=clients, client_count=client_count)
+    punches = of_clients(run.read("attendance", near=clients), clients, client_count)
+    rebuild(run, stored_workforce(run, punches), clients.select("client_id"), score)
+    return client_count
+
+
+def _both_generations(
+    workforce: Workforce, run: Run, clients: DataFrame, client_count: int
+) -> NamedTables:
+    """Score each of the ``clients`` by its own ``generation``."""
+    jobs = []
+    with parallel_actions(run.spark) as submit:
+        for name, score in GENERATIONS.items():
+            part = workforce.only(clients.where(f"generation = '{name}'"), client_count)
+            jobs.append(submit(dict, score(part, run)))
+    for table in SCORE_TABLES:
+        yield table, union_all(job.result()[table] for job in jobs if table in job.result())
+
+
 def stored_workforce(reader: Reader, punches: DataFrame | None = None) -> Workforce:
     """The workforce behind some or all stored punches, under the stored settings and roster."""
     punches = reader.read("attendance") if punches is None else punches

@@ -27,6 +27,7 @@ from shiftsignal.queries.common import (
 )
 from shiftsignal.schemas import ATTRIBUTES, EMPLOYEE, WINDOW_BOUNDS
 from shiftsignal.sources.scratch import checkpoint
+from shiftsignal.sources.warehouse import Warehouse
 
 _SEASONAL_COLUMNS = [
     "cohort_size",
@@ -165,6 +166,11 @@ def rescore_clients_v2(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = open_tables(spark, data_dir).pick("attendance", "risk_config", "employees")
     warehouse = scratch_warehouse(spark, inputs)
     rescore.rescore(warehouse, "v2")
+    return stored_risks(warehouse)
+
+
+def stored_risks(warehouse: Warehouse) -> DataFrame:
+    """Each eligible employee's three scores and levels, as the warehouse has them."""
     return dashboards.side_by_side(
         warehouse.read("window_metrics").select(*EMPLOYEE, "department", "emp_role"),
         {model: warehouse.read(table) for model, table in rescore.REPORTS.items()},

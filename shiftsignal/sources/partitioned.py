@@ -19,7 +19,10 @@ from shiftsignal.session import shuffle_partitions
 from shiftsignal.sources.folders import Folder
 
 # These tables are large or change often, and get all buckets. Others get one for so many of them.
-FINE = ("attendance", "attendance_staging", "sessions", "employee_calendar", "live_calendar")
+FINE = (
+    *("attendance", "attendance_staging", "ingested_rows"),
+    *("sessions", "employee_calendar", "live_calendar"),
+)
 COARSE_FACTOR = 64
 
 # The buckets of these tables are split again by the week of ``work_day``.
@@ -126,7 +129,7 @@ def _without(rows: DataFrame, keys: DataFrame, count: int) -> DataFrame:
     """The rows that match none of the keys. As structs, keys are equal even where they are null."""
     key = f"struct({', '.join(keys.columns)})"
     keyed, listed = derive(rows, _key=key), project(keys, _key=key)
-    # A client or a batch may hold much of the table, so its rows are spread by their content.
-    spread = None if "emp_id" in keys.columns else "*"
+    # A client, a batch or a shared badge's punches may be much of the table; spread those rows.
+    spread = None if "emp_id" in keys.columns and "event_time" not in rows.columns else "*"
     kept = joins.lookup_join(keyed, listed, ["_key"], "anti", spread_by=spread, lookup_rows=count)
     return kept.drop("_key")

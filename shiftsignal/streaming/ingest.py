@@ -10,12 +10,11 @@ from shiftsignal.operators.requests import batch_date_hints
 from shiftsignal.plans import loads
 from shiftsignal.plans.workforce import Workforce
 from shiftsignal.schemas import BATCH
+from shiftsignal.sources import file_sink
 from shiftsignal.sources.tables import empty_table
 from shiftsignal.sources.warehouse import Run, Warehouse
 from shiftsignal.streaming import runner
 
-_SINK = "ingested"
-
 
 def ingest_staged_rows(
     warehouse: Warehouse, staged: DataFrame, calls: DataFrame, every: str | None = None
@@ -28,8 +27,16 @@ def ingest_staged_rows(
     together, and Spark's own log of the sink's files leaves out those of a repeated micro-batch.
     """
     judged = _judged(staged, calls, calls.count())
-    sink = judged.writeStream.format("parquet").option("path", warehouse.root / _SINK)
-    return runner.start(warehouse, "staged-rows", sink.partitionBy("outcome"), every)
+    sink = judged.writeStream.format("parquet").option("path", warehouse.root / file_sink.FOLDER)
+    return runner.start(warehouse, "staged-rows", sink.partitionBy(file_sink.PARTITION), every)
+
+
+def archive_ingested_rows(warehouse: Warehouse) -> int:
+    """Gather the sink's small files in the clients' buckets, and return how many there were.
+
+    No reader sees a change, and the stream may keep running.
+    """
+    return warehouse.transact("archive-sink", file_sink.archive)
 
 
 def ingested_punches(warehouse: Warehouse) -> DataFrame:
@@ -55,9 +62,7 @@ def _judged(staged: DataFrame, calls: DataFrame, call_count: int) -> DataFrame:
 def _ingested(warehouse: Warehouse, outcome: str) -> DataFrame:
     spark = warehouse.spark
     rows = _judged(empty_table(spark, "attendance_staging"), empty_table(spark, "load_requests"), 0)
-    if warehouse.root.has(_SINK):
-        rows = spark.read.schema(rows.schema).parquet(warehouse.root / _SINK)
-    return rows.where(f"outcome = '{outcome}'")
+    return file_sink.read(warehouse, rows.schema, outcome)
 
 
 def batch_summary(warehouse: Warehouse) -> DataFrame:
