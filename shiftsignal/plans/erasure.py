@@ -28,8 +28,6 @@ PERSONAL_TABLES = (
     *purge.PUBLISHED_TABLES,
 )
 
-_DAY = ["client_id", "event_date"]
-
 # A reject's line starts with its client, except for a malformed one, which is kept as it came.
 _AFTER_CLIENT = "if(reason = 'Malformed line', raw_line, substr(raw_line, length(client_id) + 1))"
 _REJECTED_EMPLOYEE = f"trim(BOTH ' \"' FROM split_part({_AFTER_CLIENT}, ',', 2))"
@@ -67,26 +65,17 @@ def expire_punches(warehouse: Warehouse, before: date) -> None:
     A client without such punches keeps all its rows, and one without later punches is left empty.
     Rejects, the live tables and what was published from the punches, such as past scores, stay.
     """
+    expired = f"event_date < DATE '{before.isoformat()}'"
 
     def expire(run: Run) -> None:
         file_sink.archive(run)
         if run.has(file_sink.ARCHIVE):
-            ingested = run.read(file_sink.ARCHIVE).where("reason IS NULL")
-            _delete_days(run, file_sink.ARCHIVE, ingested.select(*_DAY, "reason"), before)
-        days = _delete_days(run, "attendance", run.read("attendance").select(*_DAY), before)
-        _rescore(run, clients_in(days))
+            run.delete_where(file_sink.ARCHIVE, f"reason IS NULL AND {expired}")
+        _rescore(run, clients_in(run.delete_where("attendance", expired)))
 
     warehouse.transact("expire", expire)
 
 
-def _delete_days(run: Run, table: str, keys: DataFrame, before: date) -> DataFrame:
-    """Delete by the distinct keys of earlier dates, so that only their buckets are rewritten."""
-    expired = checkpoint(keys.where(f"event_date < DATE '{before.isoformat()}'").distinct())
-    if not expired.isEmpty():
-        run.delete(table, expired)
-    return expired
-
-
 def _rescore(run: Run, clients: DataFrame) -> None:
     """Rebuild the clients' derived tables, if any exist. Workload scores tell the generation."""
     if not run.has("sessions"):

@@ -9,10 +9,11 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Traffic:
-    """The ``rows`` that were written to shuffles, and the most that one task read from them."""
+    """The ``rows`` written to shuffles, the most that one task read, and their byte ``size``."""
 
     rows: int = 0
     fullest_task: int = 0
+    size: int = 0
 
 
 @contextmanager
@@ -32,6 +33,7 @@ def shuffles(spark: SparkSession) -> Iterator[Traffic]:
         if stage.stageId() <= before:
             break
         traffic.rows += stage.shuffleWriteRecords()
+        traffic.size += stage.shuffleWriteBytes()
         if stage.shuffleReadRecords() > traffic.fullest_task:
             for task in _each(store.taskList(stage.stageId(), stage.attemptId(), stage.numTasks())):
                 read = task.taskMetrics().get().shuffleReadMetrics().recordsRead()
