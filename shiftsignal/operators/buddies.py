@@ -25,14 +25,12 @@ _PAIR = [*EMPLOYEE, "partner"]
 
 def first_arrivals(punches: DataFrame) -> DataFrame:
     """The doors and time of each employee's first punches of a day, unless remote or unknown."""
-    per_door = aggregate(
-        punches.withColumnRenamed("event_date", "work_day"),
-        [*EMPLOYEE_DAY, "door_id"],
-        arrival="min(event_time)",
-    )
-    days = derive(per_door, earliest=f"min(arrival) OVER ({partition_by(EMPLOYEE_DAY)})")
-    on_site = days.where(f"arrival = earliest AND door_id != '' AND NOT {is_remote('door_id')}")
-    return on_site.drop("earliest")
+    timed = project(punches, *EMPLOYEE, "event_date AS work_day", "door_id", arrival="event_time")
+    # Spark applies a limit on the rank before the shuffle too, so few later punches travel.
+    place = f"rank() OVER (PARTITION BY {', '.join(EMPLOYEE_DAY)} ORDER BY arrival)"
+    first = derive(timed.where("arrival IS NOT NULL"), place=place).where("place = 1")
+    on_site = first.where(f"door_id != '' AND NOT {is_remote('door_id')}")
+    return on_site.drop("place").distinct()
 
 
 def buddy_pairs(
@@ -80,8 +78,29 @@ def _meetings(arrivals: DataFrame, max_gap: int, min_days: int, crowd_size: int)
     crowds = checkpoint(crowds.where(f"crowd > {crowd_size}"))
     if not crowds.isEmpty():
         return _meetings_among_crowds(arrivals, crowds, max_gap, min_days, crowd_size)
-    seekers, others = _in_nearby_cells(arrivals, max_gap), _in_own_cell(arrivals, max_gap)
-    return _meet(seekers, others, ["cell"], max_gap)
+    return _meetings_in_small_cells(arrivals, max_gap)
+
+
+def _meetings_in_small_cells(arrivals: DataFrame, max_gap: int) -> DataFrame:
+    """Without crowds a cell fits in a row, so the arrivals are shuffled once and not joined.
+
+    Two meet in the cell of the later one, for which the earlier one may have to be copied.
+    """
+    own, last = _slot("arrival", max_gap), _slot(f"arrival + {max_gap}", max_gap)
+    place = [*_PLACE, "slot"]
+    slots = derive(arrivals.dropna(subset=_PLACE), slot=f"explode(sequence({own}, {last}))")
+    placed = slots.repartition(*place)
+    cells = aggregate(
+        derive(placed, cell=_cell("slot")),
+        ["cell", *place],
+        present="collect_list(struct(emp_id, arrival))",
+    )
+    each = project(cells.where("size(present) > 1"), *place, "present", "inline(present)")
+    pairs = project(each, *place, "emp_id", "arrival", other="explode(present)")
+    close = pairs.where(f"""
+        emp_id < other.emp_id AND abs(arrival - other.arrival) <= {max_gap}
+        AND slot = {_slot("greatest(arrival, other.arrival)", max_gap)}""")
+    return project(close, *EMPLOYEE, "other.emp_id AS partner", "work_day")
 
 
 def _slot(time: str, max_gap: int) -> str:
