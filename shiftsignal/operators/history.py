@@ -7,9 +7,9 @@ from shiftsignal.functions.frames import aggregate, derive, pinned, project
 from shiftsignal.functions.joins import lookup_join
 from shiftsignal.functions.text import one_of
 from shiftsignal.operators import calendars, employees, periods, scoring
-from shiftsignal.operators.day_sets import last_day_until, work_days
+from shiftsignal.operators.day_sets import daily_headcounts, last_day_until
 from shiftsignal.operators.settings import Settings
-from shiftsignal.schemas import EMPLOYEE
+from shiftsignal.schemas import CLIENT, EMPLOYEE
 
 MONTHS_OF_HISTORY = 6
 
@@ -41,7 +41,7 @@ def period_metrics_as_of(
     spans_then = pinned(
         project(hired, *SNAPSHOT, "emp_id", "first_day", last_day=last_day_until("as_of"))
     )
-    presence = calendars.daily_presence(work_days(day_sets))
+    presence = daily_headcounts(day_sets, CLIENT, "present_emp")
     clients_then = employees.client_spans(spans_then, SNAPSHOT)
     workdays = calendars.workday_index(calendars.packed_calendars(presence, clients_then, settings))
     eligible = periods.employee_periods(spans_then, roster, workdays, settings, SNAPSHOT)
