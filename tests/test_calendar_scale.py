@@ -1,5 +1,6 @@
 """Calendars are counted from the employees' day sets, without a row per employee and day."""
 
+from shiftsignal.functions.frames import aggregate, project
 from shiftsignal.operators import calendars
 from shiftsignal.plans.workforce import Workforce
 from shiftsignal.sources.scratch import checkpoint
@@ -34,3 +35,14 @@ def test_company_calendars_shuffle_blocks_and_not_days(spark):
     found = calendar.select(["client_id", "calendar_date", "present_emp"])
     expected = calendars.daily_presence(staff.sessions).toArrow()
     assert_same_rows(found, expected.rename_columns(found.column_names))
+
+
+def test_department_calendars_shuffle_blocks_and_not_days(spark):
+    staff = irregular_staff(spark)
+    staff.postings = checkpoint(staff.postings)
+    key = ["client_id", "department", "calendar_date"]
+    with shuffles(spark) as traffic:
+        found = staff.dept_calendar.select(*key, "dept_present").toArrow()
+    assert traffic.rows < 5_000
+    days = project(staff.punches, "client_id", "department", calendar_date="event_date")
+    assert_same_rows(found, aggregate(days, key, dept_present="int(count(*))").toArrow())
