@@ -6,6 +6,7 @@ from shiftsignal.plans.workforce import Workforce
 from shiftsignal.sources.scratch import checkpoint
 from tests.builders import settings
 from tests.compare import assert_same_rows
+from tests.test_scale import executed_steps
 from tests.traffic import shuffles
 
 
@@ -46,3 +47,12 @@ def test_department_calendars_shuffle_blocks_and_not_days(spark):
     assert traffic.rows < 5_000
     days = project(staff.punches, "client_id", "department", calendar_date="event_date")
     assert_same_rows(found, aggregate(days, key, dept_present="int(count(*))").toArrow())
+
+
+def test_weekdays_are_counted_within_each_employees_row(spark):
+    staff = irregular_staff(spark)
+    found = staff.schedules.select("client_id", "emp_id", "days_by_weekday")
+    assert not any("work_day" in step for step in executed_steps(found))
+    counts = ", ".join(f"count_if(weekday(event_date) = {weekday})" for weekday in range(7))
+    expected = aggregate(staff.punches, ["client_id", "emp_id"], days_by_weekday=f"array({counts})")
+    assert sorted(found.collect()) == sorted(expected.collect())
