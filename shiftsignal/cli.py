@@ -25,10 +25,10 @@ from shiftsignal.plans import (
     rescore,
 )
 from shiftsignal.queries.catalog import all_queries
+from shiftsignal.queries.common import open_tables
 from shiftsignal.schemas import EMPLOYEE
 from shiftsignal.session import build_session
 from shiftsignal.sources import file_sink
-from shiftsignal.sources.tables import Tables
 from shiftsignal.sources.warehouse import Warehouse, client_list
 from shiftsignal.streaming import handover, ingest, punches
 from shiftsignal.streaming.runner import read_arrivals
@@ -293,7 +293,7 @@ def _parser() -> argparse.ArgumentParser:
 def _run(spark: SparkSession, options: Options) -> DataFrame | None:
     if options.command == "query":
         return all_queries()[options.name](spark, options.tables)
-    opening = Tables(spark, options.tables).present() if options.tables else None
+    opening = open_tables(spark, options.tables).present() if options.tables else None
     return options.handler(Warehouse(spark, options.warehouse, opening), options)
 
 
