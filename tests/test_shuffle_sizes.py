@@ -4,6 +4,8 @@ import pytest
 
 from shiftsignal import session
 from shiftsignal.queries.common import open_tables, open_workforce
+from shiftsignal.sources.warehouse import Warehouse
+from shiftsignal.streaming import punches, runner
 from tests.test_expiry_scale import many_punches
 from tests.test_scale import fullest_task
 
@@ -41,3 +43,14 @@ def test_the_partitions_follow_the_input_unless_the_caller_has_set_them(narrow,
     narrow.conf.set(INITIAL_PARTITIONS, "3")
     open_tables(narrow, folder)
     assert narrow.conf.get(INITIAL_PARTITIONS) == "3"
+
+
+def test_a_new_stream_spreads_its_state_by_the_size_of_the_input(narrow, folder, tmp_path):
+    open_tables(narrow, folder)
+    warehouse = Warehouse(narrow, str(tmp_path / "warehouse"))
+    arrivals = runner.read_arrivals(narrow, "attendance", f"{folder}/attendance.parquet")
+    stream = punches.keep_sessions_current(warehouse, arrivals)
+    stream.awaitTermination()
+    assert stream.lastProgress.stateOperators[0].numShufflePartitions > 2
+    assert warehouse.read("live_sessions").count() == 10_000
+    assert session.shuffle_partitions(narrow) == 2
