@@ -3,14 +3,22 @@
 import pytest
 
 from shiftsignal import session
+from shiftsignal.queries.catalog import all_queries
 from shiftsignal.queries.common import open_tables, open_workforce
 from shiftsignal.sources.warehouse import Warehouse
 from shiftsignal.streaming import punches, runner
 from tests.test_expiry_scale import many_punches
 from tests.test_scale import fullest_task
+from tests.traffic import shuffles
 
 INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
+SESSIONS = 80_000
+
+REPORTS = [
+    "workload_report",
+]
+
 
 @pytest.fixture
 def narrow(spark, monkeypatch):
@@ -54,3 +62,30 @@ def test_a_new_stream_spreads_its_state_by_the_size_of_the_input(narrow, folder,
     assert stream.lastProgress.stateOperators[0].numShufflePartitions > 2
     assert warehouse.read("live_sessions").count() == 10_000
     assert session.shuffle_partitions(narrow) == 2
+
+
+@pytest.fixture(scope="module")
+def lopsided_folder(spark, tmp_path_factory) -> str:
+    """Two punches on each of 400 days by 200 employees, half of whom work for one client."""
+    root = tmp_path_factory.mktemp("input")
+    punches = spark.range(2 * SESSIONS, numPartitions=2).selectExpr(
+        "string(if(id % 200 < 100, 0, id % 5 + 1)) AS client_id",
+        "string(id % 200) AS emp_id",
+        "DATE '2024-01-01' + int(id DIV 400) AS event_date",
+        "int(30000 + id DIV 200 % 2 * 30000 + pmod(hash(id), 3600)) AS event_time",
+        "'sales' AS department",
+        "'clerk' AS emp_role",
+        "'north' AS site_name",
+        "'main' AS door_id",
+    )
+    punches.write.parquet(str(root / "attendance.parquet"))
+    for name in ("risk_config", "employees", "emp_outcomes", "interventions", "risk_interventions"):
+        spark.range(0).write.parquet(str(root / f"{name}.parquet"))
+    return str(root)
+
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_no_step_of_a_report_gathers_the_sessions_in_few_tasks(narrow, lopsided_folder, name):
+    with shuffles(narrow) as traffic:
+        all_queries()[name](narrow, lopsided_folder).toArrow()
+    assert traffic.rows > SESSIONS and traffic.fullest_task < SESSIONS / 8
