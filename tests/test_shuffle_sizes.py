@@ -17,6 +17,7 @@ SESSIONS = 80_000
 
 REPORTS = [
     "workload_report",
+    "backfill_window_metrics",
 ]
 
 
