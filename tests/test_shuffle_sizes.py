@@ -18,6 +18,7 @@ SESSIONS = 80_000
 REPORTS = [
     "workload_report",
     "backfill_window_metrics",
+    "validate_risk_scores",
 ]
 
 
