@@ -19,6 +19,7 @@ REPORTS = [
     "workload_report",
     "backfill_window_metrics",
     "validate_risk_scores",
+    "risk_drivers",
 ]
 
 
