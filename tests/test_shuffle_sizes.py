@@ -20,6 +20,7 @@ REPORTS = [
     "backfill_window_metrics",
     "validate_risk_scores",
     "risk_drivers",
+    "flight_burnout_overlap",
 ]
 
 
