@@ -21,6 +21,7 @@ REPORTS = [
     "validate_risk_scores",
     "risk_drivers",
     "flight_burnout_overlap",
+    "fraud_peer_zscores",
 ]
 
 
