@@ -22,6 +22,7 @@ REPORTS = [
     "risk_drivers",
     "flight_burnout_overlap",
     "fraud_peer_zscores",
+    "risk_distribution",
 ]
 
 
