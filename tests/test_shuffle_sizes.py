@@ -23,6 +23,7 @@ REPORTS = [
     "flight_burnout_overlap",
     "fraud_peer_zscores",
     "risk_distribution",
+    "risk_level_actions",
 ]
 
 
