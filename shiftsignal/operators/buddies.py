@@ -33,6 +33,19 @@ def first_arrivals(punches: DataFrame) -> DataFrame:
     return on_site.drop("place").distinct()
 
 
+def candidate_arrivals(
+    usual: DataFrame, busy: DataFrame, max_gap: int = MAX_GAP_SECONDS
+) -> DataFrame:
+    """The ``first_arrivals`` that may have a partner, of the two parts from ``by_client_day``.
+
+    Most people come alone. Where a task holds a client's whole day, it sees that and drops them.
+    """
+    at_door = f"OVER ({partition_by(_PLACE)} ORDER BY arrival)"
+    nearest = f"least(arrival - lag(arrival) {at_door}, lead(arrival) {at_door} - arrival)"
+    accompanied = derive(first_arrivals(usual), gap=nearest).where(f"gap <= {max_gap}")
+    return accompanied.drop("gap").unionByName(first_arrivals(busy))
+
+
 def buddy_pairs(
     arrivals: DataFrame,
     max_gap: int = MAX_GAP_SECONDS,

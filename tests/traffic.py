@@ -9,11 +9,15 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Traffic:
-    """The ``rows`` written to shuffles, the most that one task read, and their byte ``size``."""
+    """The ``rows`` written to shuffles, the most that one task read, and their byte ``size``.
+
+    ``scanned`` counts the rows that were read from files.
+    """
 
     rows: int = 0
     fullest_task: int = 0
     size: int = 0
+    scanned: int = 0
 
 
 @contextmanager
@@ -34,6 +38,7 @@ def shuffles(spark: SparkSession) -> Iterator[Traffic]:
             break
         traffic.rows += stage.shuffleWriteRecords()
         traffic.size += stage.shuffleWriteBytes()
+        traffic.scanned += stage.inputRecords()
         if stage.shuffleReadRecords() > traffic.fullest_task:
             for task in _each(store.taskList(stage.stageId(), stage.attemptId(), stage.numTasks())):
                 read = task.taskMetrics().get().shuffleReadMetrics().recordsRead()
