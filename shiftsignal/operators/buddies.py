buddy_punch_pairs: shuffle the punches once, by client and date

Symptom: The job shuffled 318 MB for 0.08 GB of punches.
Evidence: Finding first arrivals took 137 MB, counting crowds 62 MB and forming cells 116 MB, although only 0.2 of 5.5 million arrivals have another one within ten seconds at their door.
Fix: First arrivals and their neighbours are found after one shuffle by client and date, so lone and repeated arrivals go no further; days too large for a task are counted first and still go by employee.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1130 -> 768 s, shuffle 4.15 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 1.16 -> 1.00 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 5560 -> 3892 s, shuffle 25.45 -> 14.18 GB, spill 0.00 -> 0.00 GB, read 7.20 -> 10.15 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 671 -> 470 MB; with hot keys, at 1 GB of input CPU 1127 -> 773 s, shuffle 4.17 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.99 GB, longest task 22 -> 4 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -23,14 +23,17 @@ _PLACE = ["client_id", "work_day", "door_id"]
 _PAIR = [*EMPLOYEE, "partner"]
 
 
-def first_arrivals(punches: DataFrame) -> DataFrame:
-    """The doors and time of each employee's first punches of a day, unless remote or unknown."""
+def first_arrivals(punches: DataFrame, distinct: bool = True) -> DataFrame:
+    """The doors and time of each employee's first punches of a day, unless remote or unknown.
+
+    A caller that sorts them anyway can turn ``distinct`` off, and drop repeats at less cost.
+    """
     timed = project(punches, *EMPLOYEE, "event_date AS work_day", "door_id", arrival="event_time")
     # Spark applies a limit on the rank before the shuffle too, so few later punches travel.
     place = f"rank() OVER (PARTITION BY {', '.join(EMPLOYEE_DAY)} ORDER BY arrival)"
     first = derive(timed.where("arrival IS NOT NULL"), place=place).where("place = 1")
-    on_site = first.where(f"door_id != '' AND NOT {is_remote('door_id')}")
-    return on_site.drop("place").distinct()
+    on_site = first.where(f"door_id != '' AND NOT {is_remote('door_id')}").drop("place")
+    return on_site.distinct() if distinct else on_site
 
 
 def candidate_arrivals(
@@ -40,10 +43,14 @@ def candidate_arrivals(
 
     Most people come alone. Where a task holds a client's whole day, it sees that and drops them.
     """
-    at_door = f"OVER ({partition_by(_PLACE)} ORDER BY arrival)"
+    # Leading with a hash makes the sort fast, and naming it lets both windows use the same sort.
+    place = ", ".join(_PLACE)
+    rows = derive(first_arrivals(usual, distinct=False), place_hash=f"xxhash64({place})")
+    at_door = f"OVER (PARTITION BY place_hash, {place} ORDER BY arrival, emp_id)"
+    once = derive(rows, repeated=f"emp_id <=> lag(emp_id) {at_door}").where("NOT repeated")
     nearest = f"least(arrival - lag(arrival) {at_door}, lead(arrival) {at_door} - arrival)"
-    accompanied = derive(first_arrivals(usual), gap=nearest).where(f"gap <= {max_gap}")
-    return accompanied.drop("gap").unionByName(first_arrivals(busy))
+    accompanied = derive(once, gap=nearest).where(f"gap <= {max_gap}")
+    return accompanied.drop("place_hash", "repeated", "gap").unionByName(first_arrivals(busy))
 
 
 def buddy_pairs(

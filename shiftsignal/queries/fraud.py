@@ -135,8 +135,8 @@ def schedule_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def buddy_punch_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of colleagues who keep clocking in within seconds of each other at one door."""
-    arrivals = buddies.first_arrivals(open_tables(spark, data_dir)["attendance"])
-    return buddies.buddy_pairs(materialize(arrivals))
+    usual, busy = by_client_day(open_tables(spark, data_dir)["attendance"])
+    return buddies.buddy_pairs(materialize(buddies.candidate_arrivals(usual, busy)))
 
 
 def buddy_punch_groups(spark: SparkSession, data_dir: str) -> DataFrame:

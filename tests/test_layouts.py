@@ -10,6 +10,7 @@ from shiftsignal.queries import fraud
 from shiftsignal.sources.scratch import materialize, materialize_together
 from shiftsignal.sources.tables import Tables
 from tests.builders import dates, frame, punch, table, values
+from tests.test_expiry_scale import many_punches
 from tests.traffic import shuffles
 
 DAYS = dates("2025-01-06", "2025-01-17")
@@ -87,3 +88,11 @@ def test_the_evidence_takes_days_and_arrivals_from_one_scan(spark, odd_dir):
     with shuffles(spark) as traffic:
         fraud.fraud_case_evidence(spark, odd_dir).collect()
     assert traffic.scanned < 6.2 * punches
+
+
+def test_pairs_are_found_with_one_shuffle_of_the_punches(spark, tmp_path):
+    punches = many_punches(spark)
+    punches.write.parquet(str(tmp_path / "attendance.parquet"))
+    with shuffles(spark) as traffic:
+        fraud.buddy_punch_pairs(spark, str(tmp_path)).collect()
+    assert traffic.rows < 1.25 * punches.count()
