flight_risk_context_flags: one shuffle for scores and role changes

Symptom: The job wrote 428 MB and read 444 MB of shuffle for 0.09 GB of input.
Evidence: Sessions and role changes each moved 5.6 to 5.8 million rows twice, first by day and then by employee, 364 MB in all.
Fix: The punches are shuffled once by employee and both steps read that shuffle; very busy badges are reduced beforehand, and role changes are sought only among employees with several roles, joined without a broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1287 -> 1278 s, shuffle 5.41 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.52 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 287 -> 336 MB; at 6 GB of input CPU 5326 -> 4226 s, shuffle 36.03 -> 13.44 GB, spill 0.00 -> 0.00 GB, read 7.87 -> 9.06 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 591 -> 692 MB; with hot keys, at 1 GB of input CPU 1304 -> 1244 s, shuffle 5.93 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 1.52 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 287 -> 336 MB.

@@ -41,6 +41,11 @@ def postings(punches: DataFrame) -> DataFrame:
     return pinned(held, free=posting)
 
 
+def role_counts(punches: DataFrame) -> DataFrame:
+    """How many ``punches`` each employee made under each ``emp_role``, as written."""
+    return aggregate(punches, [*EMPLOYEE, "emp_role"], punches="count(*)")
+
+
 def _or_not_reported(text: str) -> str:
     return f"if(trim({text}) = '', '{NOT_REPORTED}', {text})"
 

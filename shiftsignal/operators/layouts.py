@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from shiftsignal.functions.frames import aggregate
+from shiftsignal.functions.frames import aggregate, derive, fan_out, shared
 from shiftsignal.functions.joins import lookup_join
 from shiftsignal.schemas import EMPLOYEE
 from shiftsignal.session import fitted_partitions
@@ -28,27 +28,49 @@ def by_client_day(
     The first is shuffled by client and date, so steps by employee day or by door and day need no
     shuffle of their own. The second has the days with more than ``group_punches``, in no order.
     """
-    rows = punches.select(*EMPLOYEE, "event_date", "event_time", "door_id")
-    usual, busy = _split_off_busy(rows.where("event_time IS NOT NULL"), _CLIENT_DATE, group_punches)
+    timed = punches.where("event_time IS NOT NULL")
+    rows = timed.select(*EMPLOYEE, "event_date", "event_time", "door_id")
+    counts = aggregate(rows, _CLIENT_DATE, punches="count(*)")
+    usual, busy = _split_off_busy(rows, counts, group_punches)
     return _shuffled(usual, _CLIENT_DATE), rows.limit(0) if busy is None else materialize(busy)
 
 
+def by_employee(
+    punches: DataFrame, role_counts: DataFrame, group_punches: int = GROUP_PUNCHES
+) -> DataFrame:
+    """The times and roles of the punches, shuffled by employee once for all readers in a query.
+
+    A row stands for ``weight`` punches: of a badge whose ``role_counts`` add up to more than
+    ``group_punches``, only the first and last time of each date and role travel.
+    """
+    role_day = [*EMPLOYEE, "emp_role", "event_date"]
+    counts = aggregate(role_counts, EMPLOYEE, punches="sum(punches)")
+    usual, busy = _split_off_busy(punches.select(*role_day, "event_time"), counts, group_punches)
+    rows = derive(usual, weight="1L")
+    if busy is not None:
+        days = aggregate(
+            busy, role_day, since="min(event_time)", until="max(event_time)", made="count(*)"
+        )
+        ends = [{"event_time": "since", "weight": "made"}, {"event_time": "until", "weight": "0L"}]
+        rows = rows.unionByName(fan_out(days, role_day, ends))
+    return shared(_shuffled(rows, EMPLOYEE), EMPLOYEE)
+
+
 def _shuffled(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Shuffles are fitted to a row per employee and day, and a day has a punch in and one out."""
     return rows.repartition(2 * fitted_partitions(rows.sparkSession), *keys)
 
 
 def _split_off_busy(
-    rows: DataFrame, keys: Sequence[str], most: int
+    rows: DataFrame, counts: DataFrame, most: int
 ) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of the keys that have no more than ``most``, and the other rows if there are any."""
-    counts = aggregate(rows, keys, punches="count(*)")
+    """The rows whose key has up to ``most`` punches in ``counts``, and the others if any exist."""
     busy = checkpoint(counts.where(f"punches > {most}").drop("punches"))
     busy_count = busy.count()
     if busy_count == 0:
         return rows, None
     of_others, of_busy = (
-        lookup_join(rows, busy, keys, how, spread_by="event_time", lookup_rows=busy_count)
+        lookup_join(rows, busy, busy.columns, how, spread_by="event_time", lookup_rows=busy_count)
         for how in ("anti", "semi")
     )
     return of_others, of_busy

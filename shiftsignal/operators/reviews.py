@@ -98,12 +98,27 @@ def unscored_employees(
     return listed.select(*EMPLOYEE, "model", "reason", *facts)
 
 
-def role_changes(punches: DataFrame) -> DataFrame:
-    """The dates whose first reported role differs from that of the last date that had one."""
-    named = derive(punches, role="trim(emp_role)").where("role != ''")
+def _named_roles(rows: DataFrame) -> DataFrame:
+    return derive(rows, role="trim(emp_role)").where("role != ''")
+
+
+def role_changers(roles: DataFrame) -> DataFrame:
+    """The employees who reported more than one ``emp_role``; nobody else has ``role_changes``."""
+    held = aggregate(_named_roles(roles), EMPLOYEE, several="min(role) != max(role)")
+    return held.where("several").drop("several")
+
+
+def role_changes(punches: DataFrame, laid_out: bool = False) -> DataFrame:
+    """The dates whose first reported role differs from that of the last date that had one.
+
+    ``laid_out`` says that the punches are shuffled by employee already.
+    """
+    named = _named_roles(punches)
     roles = aggregate(named, [*EMPLOYEE, "event_date", "role"], since="min(event_time)")
+    if not laid_out:
+        roles = roles.repartition(*EMPLOYEE)
     days = aggregate(
-        roles.repartition(*EMPLOYEE).withColumnRenamed("event_date", "role_changed_on"),
+        roles.withColumnRenamed("event_date", "role_changed_on"),
         [*EMPLOYEE, "role_changed_on"],
         new_role="min(struct(since, role)).role",
     )

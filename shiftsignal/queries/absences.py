@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shiftsignal.functions.frames import project, shared
+from shiftsignal.functions.frames import derive, project, shared
+from shiftsignal.functions.joins import join_by_employee
 from shiftsignal.operators import absences, employees, flight, leave, reviews, streaks, windows
 from shiftsignal.operators.day_sets import day_sets
-from shiftsignal.operators.sessions import daily_sessions
+from shiftsignal.operators.layouts import by_employee
+from shiftsignal.operators.sessions import TIME_COLUMNS, daily_sessions
 from shiftsignal.plans.absences import detect_absences
 from shiftsignal.plans.workforce import Workforce
 from shiftsignal.queries.common import (
@@ -14,8 +16,8 @@ from shiftsignal.queries.common import (
     open_workforce,
     scratch_warehouse,
 )
-from shiftsignal.schemas import EMPLOYEE
-from shiftsignal.sources.scratch import checkpoint
+from shiftsignal.schemas import EMPLOYEE, EMPLOYEE_DAY
+from shiftsignal.sources.scratch import checkpoint, materialize_together
 
 
 def _filed(workforce: FolderWorkforce) -> DataFrame:
@@ -116,11 +118,20 @@ def flight_risk_context_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flight score with what else might explain it: a recent change of role, or illness."""
     workforce = open_workforce(spark, data_dir)
     workforce.periods = checkpoint(workforce.periods)
+    roles = checkpoint(employees.role_counts(workforce.punches))
+    punches = by_employee(workforce.punches, roles)
+    sessions = daily_sessions(derive(punches, door_id="string(NULL)"), count="sum(weight)")
+    workforce.sessions = sessions.select(*EMPLOYEE_DAY, *TIME_COLUMNS)
     scores = flight.flight_risk(workforce.period_metrics, workforce.settings)
-    flagged = reviews.with_context_flags(
+    of_changers = join_by_employee(punches, reviews.role_changers(roles), "semi")
+    scores, changes = materialize_together(
         scores.select(*EMPLOYEE, "risk_score", "risk_type", "absence_r"),
+        reviews.role_changes(of_changers, laid_out=True),
+    )
+    flagged = reviews.with_context_flags(
+        scores,
         workforce.periods,
-        reviews.role_changes(workforce.punches),
+        changes,
         documented_leave_days(spark, data_dir),
     )
     return flagged.selectExpr("* EXCEPT (absence_r)", "absence_r")

@@ -4,9 +4,11 @@ import random
 
 import pytest
 
-from shiftsignal.operators import buddies, layouts
-from shiftsignal.operators.sessions import paired_session_days
-from shiftsignal.queries import fraud
+from shiftsignal.operators import buddies, layouts, reviews
+from shiftsignal.operators.employees import role_counts
+from shiftsignal.operators.sessions import TIME_COLUMNS, daily_sessions, paired_session_days
+from shiftsignal.queries import absences, fraud
+from shiftsignal.schemas import EMPLOYEE, EMPLOYEE_DAY
 from shiftsignal.sources.scratch import materialize, materialize_together
 from shiftsignal.sources.tables import Tables
 from tests.builders import dates, frame, punch, table, values
@@ -96,3 +98,42 @@ def test_pairs_are_found_with_one_shuffle_of_the_punches(spark, tmp_path):
     with shuffles(spark) as traffic:
         fraud.buddy_punch_pairs(spark, str(tmp_path)).collect()
     assert traffic.rows < 1.25 * punches.count()
+
+
+@pytest.mark.parametrize("group_punches", [0, 100, 10_000])
+def test_sessions_and_role_changes_are_the_same_for_busy_badges(dirty_punches, group_punches):
+    roles = role_counts(dirty_punches)
+    rows = layouts.by_employee(dirty_punches, roles, group_punches)
+    known = dirty_punches.dropna(subset=EMPLOYEE)
+    sessions = daily_sessions(rows.selectExpr("*", "'' AS door_id"), count="sum(weight)")
+    times = [*EMPLOYEE_DAY, *TIME_COLUMNS]
+    assert values(sessions, *times) == values(daily_sessions(known), *times)
+    of_changers = rows.join(reviews.role_changers(roles), EMPLOYEE, "semi")
+    expected = values(reviews.role_changes(known))
+    assert expected and values(reviews.role_changes(of_changers, laid_out=True)) == expected
+
+
+def test_padded_and_blank_roles_are_no_other_roles(spark):
+    held = {"same": ["Clerk", " Clerk ", " ", None], "recased": ["Clerk", "clerk"], "none": [""]}
+    punches = [punch(emp, DAYS[0], emp_role=role) for emp in held for role in held[emp]]
+    changers = reviews.role_changers(role_counts(table(spark, "attendance", punches)))
+    assert values(changers, "emp_id") == [("recased",)]
+
+
+def test_a_busy_badge_shrinks_before_it_is_shuffled(spark):
+    visits = [punch("visitor", each, at) for each in DAYS for at in range(1_000)]
+    punches = materialize(table(spark, "attendance", visits))
+    with shuffles(spark) as traffic:
+        rows = values(layouts.by_employee(punches, role_counts(punches), 1_000))
+    assert len(rows) == 2 * len(DAYS) and traffic.rows < 500
+
+
+def test_context_flags_take_scores_and_roles_from_one_shuffle(spark, tmp_path):
+    punches = many_punches(spark).selectExpr("*", "string(month(event_date)) AS emp_role")
+    punches.write.parquet(str(tmp_path / "attendance.parquet"))
+    for name in ("risk_config", "employees", "absence", "client_absence_type", "absence_type"):
+        table(spark, name).write.parquet(str(tmp_path / f"{name}.parquet"))
+    with shuffles(spark) as traffic:
+        flags = absences.flight_risk_context_flags(spark, str(tmp_path))
+        roles = values(flags, "previous_role", "new_role")
+    assert roles == [("6", "7")] * 50 and traffic.rows < 1.25 * punches.count()
